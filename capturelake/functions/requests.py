@@ -60,14 +60,14 @@ def history_request_url(service: str) -> str:
 
 
 @sql_expression
-def crawl_request_url(service: str) -> str:
-    """The request to ``service`` for a row with the columns of a crawl lookup and one ``crawl_id``."""
+def crawl_request_query() -> str:
+    """The query string for a row with the columns of a crawl lookup; it is the same for each of its crawls."""
     pointer = "'filename', 'offset', 'length'"
     asked = "array_except(coalesce(field_names, array()), array('crawl_id', 'warc', 'response'))"
     needed = f"if(arrays_overlap(field_names, array({pointer}, 'warc', 'response')), array({pointer}), array())"
     names = f"array_distinct(concat({asked}, {needed}, array('url')))"
     condition = f"concat({_respelled('f.op', _CRAWL_SIGNS)}, {_respelled('f.field', _CRAWL_FIELDS)}, ':', f.operand)"
-    return f"{quote(service.rstrip('/'))} || '/' || crawl_id || '-index?' || " + _query_string(
+    return _query_string(
         "'url=' || url_encode(url_pattern)",
         "'output=json'",
         f"'fl=' || array_join(transform({names}, name -> {_respelled('name', _CRAWL_FIELDS)}), ',')",
@@ -77,6 +77,12 @@ def crawl_request_url(service: str) -> str:
     )
 
 
+@sql_expression
+def crawl_request_url(crawl_id: str, query: str, service: str) -> str:
+    """The request that puts a query string to the index of one crawl."""
+    return f"concat({quote(service.rstrip('/'))}, '/', {crawl_id}, '-index?', {query})"
+
+
 @sql_expression
 def replay_url(url: str, time: str, service: str = REPLAY_SERVICE) -> str:
     """Where ``service`` replays a capture's original bytes, without rewriting them."""

@@ -81,10 +81,10 @@ def pattern_scope(pattern: str) -> str:
 
 @sql_expression
 def pattern_stem(pattern: str) -> str:
-    """The text with which every key in the pattern's scope starts."""
-    domain = site_of.sql(url_key.sql(f"substr({pattern}, 3)"))
-    page = url_key.sql(rf"regexp_replace({pattern}, '\\*\\z', '')")
-    return f"if(startswith({pattern}, '*.'), {domain}, {page})"
+    """The text with which every key in the pattern's scope starts: the site for a domain, else the whole key."""
+    is_domain = f"startswith({pattern}, '*.')"
+    key = url_key.sql(rf"if({is_domain}, substr({pattern}, 3), regexp_replace({pattern}, '\\*\\z', ''))")
+    return f"split({key}, '[)]', if({is_domain}, 2, 1))[0]"
 
 
 @sql_expression

@@ -14,6 +14,7 @@ from capturelake.functions.times import Instant, to_utc, whole_seconds_between
 from capturelake.operators.relational import first_per, hashed_groups, newest, sort_key, splittable_join
 from capturelake.operators.selection import captured, has_time, is_success, with_urlkey
 from capturelake.operators.timeline import Timelines, following, previous, sum_before
+from capturelake.session import materialize
 
 PAGE_INSTANT = ["urlkey", "captured_at"]
 
@@ -31,7 +32,7 @@ def capture_gaps(captures: DataFrame) -> DataFrame:
     """Each instant at which a page was captured, with the next one and the ``gap_seconds`` until then."""
     timed = captures.where(has_time()).select(*PAGE_INSTANT)
     paired = Timelines.of(timed).look(timed.distinct(), next_at=following("captured_at"))
-    return paired.withColumn("gap_seconds", whole_seconds_between("captured_at", "next_at"))
+    return paired.select(*PAGE_INSTANT, "next_at", whole_seconds_between("captured_at", "next_at").alias("gap_seconds"))
 
 
 def content_versions(captures: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def nearest_captures(probes: DataFrame, captures: DataFrame) -> DataFrame:
     The earlier one wins a tie. ``gap_seconds`` is negative for an earlier capture. Probes without a time are left out.
     Both sides are merged into one timeline, so no probe is compared with more than its two neighbours.
     """
-    asked = with_urlkey(probes.where(has_time())).withColumn("_is_probe", F.lit(True))
+    asked = materialize(with_urlkey(probes.where(has_time()))).withColumn("_is_probe", F.lit(True))
     timed = captures.where(has_time()).select(*PAGE_INSTANT, "url")
     offered = first_per(timed, PAGE_INSTANT, ["url"]).selectExpr(
         *PAGE_INSTANT, "struct(captured_at, url) AS _capture", "false AS _is_probe"
@@ -109,19 +110,16 @@ def states_as_of(captures: DataFrame, moments: Sequence[Instant]) -> DataFrame:
 def vanished_pages(captures: DataFrame, service: str = REPLAY_SERVICE) -> DataFrame:
     """Pages that were once served and are now gone: since when, and where their last good snapshot is replayed."""
     answered = captures.where(has_time() & (F.col("statuscode") > 0)).select(*PAGE_INSTANT, "statuscode", "url")
-    statuses = first_per(answered, PAGE_INSTANT, ["statuscode", "url"])
-    last_good = previous(F.when(is_success(), F.struct("captured_at", "url")))
-    informed = Timelines.of(answered).look(statuses, good=last_good)
-    # Of the instants at which the page was gone, those after its last good one, and of these the first.
-    first_after_last_good = F.when(F.expr(_IS_GONE), F.struct("good.captured_at", newest()))
-    pages = hashed_groups(informed.where("good IS NOT NULL"), ["urlkey"]).agg(
-        F.max_by(F.struct("statuscode", "good"), "captured_at").alias("last"),
-        F.max_by("captured_at", first_after_last_good).alias("gone_since"),
+    last_status = F.min_by("statuscode", F.struct(newest(), "statuscode")).alias("statuscode")
+    gone_pages = hashed_groups(answered, ["urlkey"]).agg(last_status).where(_IS_GONE)
+    # Few pages are gone, so only theirs are reduced to one status per instant.
+    theirs = splittable_join(answered, gone_pages.selectExpr("urlkey", "statuscode AS last_status"), ["urlkey"])
+    statuses = first_per(theirs, PAGE_INSTANT, ["statuscode", "url"])
+
+    last_good = first_per(statuses.where(is_success()), ["urlkey"], [newest()]).select(
+        "urlkey", F.col("captured_at").alias("last_good_at"), replay_url("url", "captured_at", service).alias("replay_url")
     )
-    return pages.select("urlkey", "last.*", "gone_since").where(_IS_GONE).selectExpr(
-        "urlkey",
-        "statuscode AS last_status",
-        "good.captured_at AS last_good_at",
-        "gone_since",
-        f"{replay_url.sql('good.url', 'good.captured_at', service)} AS replay_url",
+    gone_later = splittable_join(statuses.where(_IS_GONE), last_good, ["urlkey"]).where("captured_at > last_good_at")
+    return first_per(gone_later, ["urlkey"], ["captured_at"]).selectExpr(
+        "urlkey", "last_status", "last_good_at", "captured_at AS gone_since", "replay_url"
     )

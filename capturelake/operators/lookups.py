@@ -4,11 +4,12 @@ Lookups that agree in all settings are one *question*, which is answered once. A
 whole top-level domain, so its matches are worked on in slices and only the leading rows of each slice ever meet.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from capturelake.functions.expression import quote
@@ -16,24 +17,29 @@ from capturelake.functions.patterns import anchored_regex
 from capturelake.functions.requests import DEFAULT_MAX_RESULTS
 from capturelake.operators.crawls import with_chosen_crawls
 from capturelake.operators.matching import match_captures, with_scope
-from capturelake.operators.ordering import MERGE_DEPTH, SLICE, with_position
-from capturelake.operators.relational import ascending, splittable_join
-from capturelake.operators.runs import IS_EDGE, Runs
-from capturelake.operators.selection import with_urlkey
-from capturelake.operators.thinning import collapse_value
+from capturelake.operators.ordering import MERGE_DEPTH, with_position
+from capturelake.operators.relational import ascending, sort_key, splittable_join
+from capturelake.operators.runs import IS_EDGE, PLACE, Runs
+from capturelake.operators.slices import SLICE
+from capturelake.operators.thinning import collapse_parts, collapse_value
 from capturelake.operators.validation import FILTER_FIELDS, accepted, check_crawl_lookups, check_history_lookups
 from capturelake.schemas import CRAWL_COLUMNS, CRAWL_ORDER, HISTORY_COLUMNS, HISTORY_ORDER
 from capturelake.session import materialize_and_measure
 
 # Up to this many lookups, their key ranges and crawls are handed to the scan so that it can skip the rest.
 _FEW_LOOKUPS = 20
+_SPELLED_OUT_FILTERS = 4
 
 _DEPTH = f"coalesce(try_add(skip_rows, max_results), {2**63 - 1})"
-_FILTERED_TEXT = f"CASE f.field {' '.join(f'WHEN {quote(name)} THEN string({name})' for name in FILTER_FIELDS)} END"
-_IS_WANTED = f"""
-    (from_ts IS NULL OR captured_at >= from_ts) AND (to_ts IS NULL OR captured_at <= to_ts)
-    AND forall(filters, f -> f.keeps_matches =
-        if(f.regex IS NULL, {_FILTERED_TEXT} = f.operand, regexp_instr({_FILTERED_TEXT}, f.regex) > 0))"""
+
+
+class _Extent(NamedTuple):
+    """The size of a set of lookups, and the most that any one of them asks for. The plan is built to fit."""
+
+    lookups: int
+    filters: int
+    collapses: int
+    depth: int
 
 
 def answer_history_lookups(lookups: DataFrame, captures: DataFrame) -> DataFrame:
@@ -42,17 +48,15 @@ def answer_history_lookups(lookups: DataFrame, captures: DataFrame) -> DataFrame
     A lookup selects by URL pattern, filters and period, applies its collapses in turn along the index order, puts the
     newest first if it asks for that, and then skips and limits.
     """
-    asked = _as_questions(accepted(check_history_lookups(lookups)))
-    asked, facts = materialize_and_measure(asked, passes=F.max(F.array_size("collapses")), **_size_facts())
-    captures = _narrowed(with_urlkey(captures).select(*HISTORY_COLUMNS), asked, facts["count"])
-    matches = match_captures(asked.drop("lookup_id").dropDuplicates(["question"]), captures).where(_IS_WANTED)
+    keys = ["question"]
+    collapses = F.expr(f"transform(collapses, entry -> {collapse_parts.sql('entry')})")
+    asked, extent = _stored(_as_questions(accepted(check_history_lookups(lookups))).withColumn("collapses", collapses))
+    matches = _matches(asked, extent, captures, keys, HISTORY_ORDER)
 
-    collapses = [_nth_collapse_value(number) for number in range(facts["passes"] or 0)]
-    runs = Runs(collapses, HISTORY_ORDER, within=["question"]) if collapses else None
-    by_recency = matches.withColumn("recency", F.expr("if(latest, -unix_micros(captured_at), 0)"))
-    answers = _limited(by_recency, ["question"], ["recency", *HISTORY_ORDER], facts["depth"], runs)
-    tagged = splittable_join(answers, asked.select("question", "lookup_id"), ["question"])
-    return tagged.select("lookup_id", "row_no", *HISTORY_COLUMNS)
+    runs = Runs([_nth_collapse_value(number) for number in range(extent.collapses)], HISTORY_ORDER, within=keys)
+    order = [F.expr("if(latest, -unix_micros(captured_at), 0)"), PLACE]
+    answers = _limited(runs.inside_slices(matches), keys, order, extent, runs.across_slices)
+    return _per_lookup(answers, asked, keys).select("lookup_id", "row_no", *HISTORY_COLUMNS)
 
 
 def answer_crawl_lookups(lookups: DataFrame, captures: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -61,23 +65,18 @@ def answer_crawl_lookups(lookups: DataFrame, captures: DataFrame, catalog: DataF
     The limit of a lookup holds for each of its crawls.
     """
     keys = ["question", "crawl_id"]
-    asked = _as_questions(accepted(check_crawl_lookups(lookups)).withColumn("skip_rows", F.lit(0)))
-    asked = with_chosen_crawls(asked, catalog).drop("crawl_ids")
-    asked, facts = materialize_and_measure(asked, **_size_facts())
-    captures = _narrowed(with_urlkey(captures).select("urlkey", *CRAWL_COLUMNS), asked, facts["count"])
-    questions = asked.drop("lookup_id").dropDuplicates(keys)
-    matches = match_captures(questions, captures, also_on=["crawl_id"]).where(_IS_WANTED)
-
-    answers = _limited(matches, keys, CRAWL_ORDER, facts["depth"])
-    tagged = splittable_join(answers, asked.select(*keys, "lookup_id"), keys)
-    return tagged.select("lookup_id", "row_no", *CRAWL_COLUMNS)
+    valid = accepted(check_crawl_lookups(lookups)).withColumn("skip_rows", F.lit(0))
+    asked, extent = _stored(with_chosen_crawls(_as_questions(valid), catalog).drop("crawl_ids"))
+    matches = _matches(asked, extent, captures, keys, CRAWL_ORDER)
+    answers = _limited(matches.withColumn(IS_EDGE, F.lit(False)), keys, CRAWL_ORDER, extent)
+    return _per_lookup(answers, asked, keys).select("lookup_id", "row_no", *CRAWL_COLUMNS)
 
 
 def _as_questions(lookups: DataFrame) -> DataFrame:
     """Fill in defaults, prepare filters and scope, and give lookups with equal settings the same ``question``."""
-    prepared = f"""transform(coalesce(filters, array()), f -> struct(
-        f.field AS field, f.operand AS operand, f.op IN ('eq', 'regex') AS keeps_matches,
-        if(f.op IN ('regex', 'not_regex'), {anchored_regex.sql("f.operand")}, NULL) AS regex))"""
+    prepared = f"""transform(filters, f -> struct(
+        f.field AS field, f.op IN ('eq', 'regex') AS keeps_matches, f.op IN ('regex', 'not_regex') AS is_regex,
+        if(f.op IN ('regex', 'not_regex'), {anchored_regex.sql("f.operand")}, f.operand) AS operand))"""
     filled = lookups.fillna({"max_results": DEFAULT_MAX_RESULTS, "skip_rows": 0}).where("max_results > 0")
     scoped = with_scope(filled).where("stem IS NOT NULL").drop("url_pattern", "field_names")
     settings = [
@@ -87,43 +86,64 @@ def _as_questions(lookups: DataFrame) -> DataFrame:
     return scoped.withColumns({"question": fingerprint, "filters": F.expr(prepared)})
 
 
-def _size_facts() -> dict[str, Column]:
-    return {"count": F.count("*"), "depth": F.expr(f"coalesce(max({_DEPTH}), 0)")}
+def _stored(asked: DataFrame) -> tuple[DataFrame, _Extent]:
+    collapses = "array_size(collapses)" if "collapses" in asked.columns else "0"
+    greatest = {"filters": "array_size(filters)", "collapses": collapses, "depth": _DEPTH}
+    measures = {name: F.expr(f"coalesce(max({value}), 0)") for name, value in greatest.items()}
+    stored, measured = materialize_and_measure(asked, lookups=F.count("*"), **measures)
+    return stored, _Extent(**measured)
 
 
-def _narrowed(captures: DataFrame, asked: DataFrame, count: int) -> DataFrame:
-    if count > _FEW_LOOKUPS:
-        return captures
-    ranges = [
-        F.col("urlkey").startswith(row.stem) & (F.col("crawl_id") == row.crawl_id if "crawl_id" in row else True)
-        for row in asked.take(_FEW_LOOKUPS)
-    ]
-    return captures.where(reduce(or_, ranges, F.lit(False)))
+def _matches(asked: DataFrame, extent: _Extent, captures: DataFrame, keys: list[str], order: Sequence[str]) -> DataFrame:
+    """Each question with the captures that lie in its scope and period and pass its filters, sliced along ``order``."""
+    if extent.lookups <= _FEW_LOOKUPS:
+        captures = captures.where(reduce(or_, map(_could_match, asked.take(_FEW_LOOKUPS)), F.lit(False)))
+    in_period = "(from_ts IS NULL OR captured_at >= from_ts) AND (to_ts IS NULL OR captured_at <= to_ts)"
+    # The first filters are spelled out, because a loop over the array would keep the join out of generated code.
+    tests = [_passes(f"get(filters, {number})") for number in range(min(extent.filters, _SPELLED_OUT_FILTERS))]
+    if extent.filters > _SPELLED_OUT_FILTERS:
+        tests.append(f"forall(coalesce(filters, array()), f -> {_passes('f')})")
+    questions = asked.drop("lookup_id").dropDuplicates(keys)
+    return match_captures(questions, captures, order, also_on=keys[1:]).where(" AND ".join([in_period, *tests]))
+
+
+def _could_match(lookup: Row) -> Column:
+    in_range = F.col("urlkey").startswith(lookup.stem)
+    return in_range & (F.col("crawl_id") == lookup.crawl_id) if "crawl_id" in lookup else in_range
+
+
+def _passes(entry: str) -> str:
+    """Whether a capture passes a prepared filter, if there is one. A null value passes none."""
+    text = f"CASE {entry}.field {' '.join(f'WHEN {quote(name)} THEN string({name})' for name in FILTER_FIELDS)} END"
+    fits = f"if({entry}.is_regex, regexp_instr({text}, {entry}.operand) > 0, {text} = {entry}.operand)"
+    return f"({entry} IS NULL OR {entry}.keeps_matches = {fits})"
 
 
 def _nth_collapse_value(number: int) -> Column:
     """What a lookup's collapse of this number compares. Without one, every row gets a value of its own."""
-    entry = f"get(collapses, {number})"
-    return F.expr(f"if({entry} IS NULL, {Runs.ROW_IDENTITY}, {collapse_value.sql(entry)})")
+    parts = f"get(collapses, {number})"
+    return F.expr(f"if({parts} IS NULL, string({PLACE}), {collapse_value.sql(parts)})")
 
 
 def _limited(
-    matches: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int, runs: Runs | None = None
+    sliced: DataFrame,
+    keys: list[str],
+    order: Sequence[Column | str],
+    extent: _Extent,
+    decide_edges: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Collapse, sort, skip and limit the matches of each question; ``depth`` is the greatest offset plus limit."""
-    if runs:
-        sliced = runs.inside_slices(matches)
-    else:
-        sliced = matches.withColumns({SLICE: F.spark_partition_id(), IS_EDGE: F.lit(False)})
-
+    """Sort, skip and limit the matches of each question."""
     # A row cannot be returned if its own slice has enough earlier rows that are sure to survive the collapses.
-    place_in_slice = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(IS_EDGE, *ascending(*order)))
-    leading = sliced.withColumn("place", place_in_slice).where(f"{IS_EDGE} OR place <= {_DEPTH}").drop("place")
+    rank_in_slice = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(IS_EDGE, *ascending(*order)))
+    leading = sliced.withColumn("rank", rank_in_slice).where(f"{IS_EDGE} OR rank <= {_DEPTH}").drop("rank")
 
-    if depth <= MERGE_DEPTH:
-        merged = leading.repartition(*keys)
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*ascending(*order)))
-        placed = (runs.across_slices(merged) if runs else merged).withColumn("place", place)
+    if extent.depth <= MERGE_DEPTH:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*ascending(*order)))
+        ranked = decide_edges(leading.repartition(*keys)).withColumn("rank", rank)
     else:
-        placed = with_position(runs.across_slices(leading) if runs else leading, order, "place", within=keys)
-    return placed.withColumn("row_no", F.expr("bigint(place) - skip_rows")).where("row_no BETWEEN 1 AND max_results")
+        ranked = with_position(materialize(decide_edges(leading).drop(SLICE)), order, "rank", within=keys)
+    return ranked.withColumn("row_no", F.expr("bigint(rank) - skip_rows")).where("row_no BETWEEN 1 AND max_results")
+
+
+def _per_lookup(answers: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
+    return splittable_join(answers, asked.select(*keys, "lookup_id"), keys)

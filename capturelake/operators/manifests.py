@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from capturelake.functions.requests import CRAWL_SERVICE, HISTORY_SERVICE, crawl_request_url, history_request_url
+from capturelake.functions.requests import (
+    CRAWL_SERVICE,
+    HISTORY_SERVICE,
+    crawl_request_query,
+    crawl_request_url,
+    history_request_url,
+)
 from capturelake.operators.crawls import with_chosen_crawls
+from capturelake.operators.relational import with_column_once
 from capturelake.operators.validation import accepted, check_crawl_lookups, check_history_lookups
 
 
@@ -15,5 +22,6 @@ def history_manifest(lookups: DataFrame, service: str = HISTORY_SERVICE) -> Data
 
 def crawl_manifest(lookups: DataFrame, catalog: DataFrame, service: str = CRAWL_SERVICE) -> DataFrame:
     """One ``request_url`` per valid crawl lookup and crawl that it chooses."""
-    per_crawl = with_chosen_crawls(accepted(check_crawl_lookups(lookups)), catalog)
-    return per_crawl.select("lookup_id", "crawl_id", crawl_request_url(service).alias("request_url"))
+    valid = with_column_once(accepted(check_crawl_lookups(lookups)), "query", crawl_request_query())
+    request_url = crawl_request_url("crawl_id", "query", service).alias("request_url")
+    return with_chosen_crawls(valid, catalog).select("lookup_id", "crawl_id", request_url)

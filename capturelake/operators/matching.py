@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from capturelake.functions.urls import enclosing_domains, in_scope, names_a_url, pattern_scope, pattern_stem, site_of
 from capturelake.operators.relational import first_per, newest, splittable_join, with_column_once
 from capturelake.operators.selection import with_urlkey
+from capturelake.operators.slices import SLICE, Slices
 
 _SCOPE = ["scope", "stem"]
 _SCOPE_KIND = "if(scope = 'folder', 'prefix', scope)"
@@ -44,14 +45,17 @@ def match_pages(scopes: DataFrame, pages: DataFrame) -> DataFrame:
     return splittable_join(offers, anchored, ["_anchor"]).where(in_scope("urlkey", *_SCOPE)).drop("_anchor")
 
 
-def match_captures(scopes: DataFrame, captures: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`match_pages` for a table with many rows per page; both sides must agree in ``also_on`` too.
+def match_captures(
+    scopes: DataFrame, captures: DataFrame, order: Sequence[str], also_on: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`match_pages` for an index with many rows per page; both sides must agree in ``also_on`` too.
 
-    Only the distinct keys offer anchors, so the captures themselves are shuffled once.
+    Only the distinct keys offer anchors. The captures are shuffled once, into slices along ``order``, and the matches
+    of each key are sent to its slices. So a hot page is spread out, and the result is already partitioned by ``SLICE``.
     """
-    keyed = with_urlkey(captures)
+    keyed, slices = with_urlkey(captures), Slices.of(captures, order, with_urlkey)
     matched = match_pages(scopes, keyed.select("urlkey").distinct()).drop(*_SCOPE)
-    return splittable_join(keyed, matched, ["urlkey", *also_on])
+    return slices.distribute(keyed).join(slices.replicate(matched), ["urlkey", SLICE, *also_on])
 
 
 def count_matches(lookups: DataFrame, captures: DataFrame) -> DataFrame:

@@ -6,42 +6,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capturelake.operators.relational import ascending, splittable_join
+from capturelake.operators.slices import SLICE, Slices
 from capturelake.schemas import INDEX_ORDER
 from capturelake.session import materialize
 
-SLICE = "_slice"
-
 # Up to this depth the leading rows of every partition are merged by one task; deeper positions are counted instead.
 MERGE_DEPTH = 10_000
 
 
-def range_sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut the rows into slices of similar size, numbered in ``SLICE`` so that the numbers follow ``order``.
-
-    Copies of one row are told apart by their input partition, so they too can fill several slices. The cuts come from
-    a sample and differ between evaluations: use the result once, or materialize it.
-    """
-    cut = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*ascending(*order), "_origin")
-    return cut.drop("_origin").withColumn(SLICE, F.spark_partition_id())
-
-
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], position: str, within: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows from 1 in ascending ``order``, separately for each value of the non-null columns ``within``.
 
     Each slice numbers its own rows and is then told how many lie before it. The sorted slices are written to the
-    shared folder in between, so that counting and numbering see the same cuts even after an executor is lost.
+    shared folder in between, so that counting and numbering see every copy of a row in the same slice.
     """
     full_order = [*within, *order]
-    ordered = range_sliced(rows, full_order).sortWithinPartitions(*ascending(*full_order))
+    ordered = Slices.of(rows, full_order).distribute(rows).sortWithinPartitions(*ascending(*full_order))
     serials = materialize(ordered.withColumn("_serial", F.monotonically_increasing_id()))
 
-    sizes = serials.groupBy(*within, SLICE).agg(F.count("*").alias("_size"), F.max("_serial").alias("_last_serial"))
+    groups = [*within, SLICE]
+    sizes = serials.groupBy(*groups).agg(F.count("*").alias("_size"), F.max("_serial").alias("_last_serial"))
     last_position = F.sum("_size").over(Window.partitionBy(*within).orderBy(SLICE))
-    shifts = sizes.select(*within, SLICE, (last_position - F.col("_last_serial")).alias("_shift"))
-    numbered = splittable_join(serials, shifts, [*within, SLICE])
-    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(position))
+    shifts = sizes.select(*groups, (last_position - F.col("_last_serial")).alias("_shift"))
+    # Without ``within`` there is one shift per shuffle partition, however many rows there are.
+    numbered = splittable_join(serials, shifts, groups) if within else serials.join(F.broadcast(shifts), groups)
+    return numbered.select(*rows.columns, F.expr("_serial + _shift").alias(position))
 
 
 def take_ordered(
@@ -66,7 +57,7 @@ def result_pages(captures: DataFrame, page_size: int) -> DataFrame:
     # Later columns of the index order only arrange rows that agree in these two.
     bound = ["urlkey", "captured_at"]
     numbered = with_position(captures.select(*bound), bound, "position")
-    total = numbered.agg(F.count("*")).scalar()
+    total = captures.agg(F.count("*")).scalar()
 
     place = (F.col("position") - 1) % page_size
     ends = numbered.where(place.isin(0, page_size - 1) | (F.col("position") == total))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 KEY_HASH = "_key_hash"
 
 
+def as_column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
 def ascending(*columns: Column | str) -> list[Column]:
     """Sort orders with nulls last, as in an index."""
     return [F.asc_nulls_last(column) for column in columns]
@@ -20,7 +24,8 @@ def newest(time: str = "captured_at") -> Column:
 
 def sort_key(*columns: Column | str) -> Column:
     """One value that compares as :func:`ascending` sorts."""
-    return F.struct(*(part for column in columns for part in (F.isnull(column), column)))
+    parts = [part for value in map(as_column, columns) for part in (F.isnull(value), value)]
+    return F.struct(*(part.alias(f"part{number}") for number, part in enumerate(parts)))
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -14,62 +14,62 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from capturelake.operators.ordering import SLICE, range_sliced
 from capturelake.operators.relational import ascending
+from capturelake.operators.slices import SLICE
 
 IS_EDGE = "_is_edge"
+# A number that grows along a sequence, through all its slices.
+PLACE = "_place"
+
+_SETTLED_GROUP_BITS = 12
 
 
 @dataclass(frozen=True)
 class Runs:
-    """The runs of equal ``values`` along ``order``, which end wherever one of the columns ``within`` changes."""
+    """The runs of equal ``values`` along ``order``, which end wherever one of the columns ``within`` changes.
+
+    While the work is under way, ``_passed`` counts the passes that a row is known to have survived, and ``_dropped``
+    says that it fell in the next one.
+    """
 
     values: Sequence[Column]
     order: Sequence[str]
     within: Sequence[str] = ()
 
-    # SQL for a text that no two rows share. A value can fall back on it to leave some sequences as they are.
-    ROW_IDENTITY = f"concat({SLICE}, ' ', _place)"
-
-    def first_rows(self, rows: DataFrame) -> DataFrame:
-        """Keep the first row of every run. Null equals null."""
-        return self.across_slices(self.inside_slices(rows))
+    def first_rows(self, sliced: DataFrame) -> DataFrame:
+        """Keep the first row of every run, null being equal to null. ``SLICE`` has to follow the order."""
+        return self.across_slices(self.inside_slices(sliced))
 
     def inside_slices(self, rows: DataFrame) -> DataFrame:
         """The first level. Every row that remains is sure to stay, unless it is marked ``IS_EDGE``."""
         window = Window.partitionBy(*self.within, SLICE).orderBy(*ascending(*self.order))
-        rows = range_sliced(rows, [*self.within, *self.order])
+        rows = rows.withColumn(PLACE, F.expr(f"shiftleft(bigint({SLICE}), 32)") + F.row_number().over(window))
         rows = rows.withColumns({"_passed": F.lit(0), "_dropped": F.lit(False), IS_EDGE: F.lit(False)})
-        rows = rows.withColumn("_place", F.row_number().over(window))
         for number, value in enumerate(self.values):
-            rows = self._with_neighbours(rows, window, number, value, "lag", "lead")
+            rows = _with_neighbours(rows, window, value, f"_passed >= {number}", "lag", "lead")
             at_edge = F.expr(f"{IS_EDGE} OR _value IS NOT NULL AND (_lag IS NULL OR _lead IS NULL)")
-            rows = self._decide(rows.withColumn(IS_EDGE, at_edge), f"_passed = {number} AND _lag IS NOT NULL")
-        return rows.where(f"{IS_EDGE} OR NOT _dropped")
+            rows = rows.withColumns({IS_EDGE: at_edge, **_verdict(f"_passed = {number} AND _lag IS NOT NULL")})
+            rows = rows.where(f"{IS_EDGE} OR NOT _dropped")
+        return rows.drop("_value", "_lag", "_lead")
 
     def across_slices(self, rows: DataFrame) -> DataFrame:
-        """The second level. The edges of a sequence meet in one group; all other rows stay with their slice."""
-        group = F.when(~F.col(IS_EDGE), F.col(SLICE))
-        window = Window.partitionBy(*self.within, "_group").orderBy(SLICE, "_place")
-        rows = rows.withColumn("_group", group)
+        """The second level. The edges of a sequence meet in one group; all other rows pass in small groups."""
+        window = Window.partitionBy(*self.within, "_group").orderBy(PLACE)
+        rows = rows.withColumn("_group", F.when(~F.col(IS_EDGE), F.shiftright(PLACE, _SETTLED_GROUP_BITS)))
         for number, value in enumerate(self.values):
-            rows = self._with_neighbours(rows, window, number, value, "lag", among=IS_EDGE)
-            rows = self._decide(rows, f"_passed = {number} AND NOT _dropped")
-        return rows.where("NOT _dropped").drop(SLICE, IS_EDGE, "_group", "_place", "_passed", "_dropped")
-
-    @staticmethod
-    def _with_neighbours(
-        rows: DataFrame, window: WindowSpec, number: int, value: Column, *directions: str, among: str = "true"
-    ) -> DataFrame:
-        """Give the rows that reached a pass their value, and those of the nearest rows that also reached it."""
-        rows = rows.withColumn("_value", F.when(F.expr(f"{among} AND _passed >= {number}"), F.struct(value)))
-        return rows.withColumns({f"_{way}": F.expr(f"{way}(_value) IGNORE NULLS").over(window) for way in directions})
-
-    @staticmethod
-    def _decide(rows: DataFrame, decidable: str) -> DataFrame:
-        return rows.withColumns(
-            {
-                "_dropped": F.expr(f"_dropped OR {decidable} AND _value <=> _lag"),
-                "_passed": F.expr(f"_passed + int({decidable} AND NOT _value <=> _lag)"),
-            }
-        ).drop("_value", "_lag", "_lead")
+            rows = _with_neighbours(rows, window, value, f"{IS_EDGE} AND _passed >= {number}", "lag")
+            rows = rows.withColumns(_verdict(f"_passed = {number} AND NOT _dropped"))
+        return rows.where("NOT _dropped").drop(IS_EDGE, "_group", "_passed", "_dropped", "_value", "_lag")
+
+
+def _with_neighbours(rows: DataFrame, window: WindowSpec, value: Column, takes_part: str, *ways: str) -> DataFrame:
+    """Give the rows that take part in a pass their ``_value``, and those of their nearest such neighbours."""
+    rows = rows.withColumn("_value", F.when(F.expr(takes_part), F.struct(value.alias("value"))))
+    return rows.withColumns({f"_{way}": F.expr(f"{way}(_value) IGNORE NULLS").over(window) for way in ways})
+
+
+def _verdict(decidable: str) -> dict[str, Column]:
+    return {
+        "_dropped": F.expr(f"_dropped OR {decidable} AND _value <=> _lag"),
+        "_passed": F.expr(f"_passed + int({decidable} AND NOT _value <=> _lag)"),
+    }

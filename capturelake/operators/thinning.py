@@ -15,6 +15,7 @@ from capturelake.functions.times import time_digits, utc_month, utc_year
 from capturelake.operators.relational import first_n_per, first_per, newest
 from capturelake.operators.runs import Runs
 from capturelake.operators.selection import has_time, is_success, with_urlkey
+from capturelake.operators.slices import Slices
 from capturelake.schemas import CDX_FIELDS, HISTORY_ORDER, INDEX_ORDER
 
 _PREFIX_LENGTH = "(?=0*[1-9])[0-9]{1,9}"
@@ -55,11 +56,17 @@ def distinct_on(captures: DataFrame, *keys: str) -> DataFrame:
 
 
 @sql_expression
-def collapse_value(collapse: str, columns: Sequence[str] = HISTORY_ORDER) -> str:
-    """The text that the collapse ``field`` or ``field:N`` compares; times are their 14 digits."""
+def collapse_parts(collapse: str) -> str:
+    """A valid collapse, ``field`` or ``field:N``, as a struct of its ``field`` and ``length``."""
+    length = f"int(split_part({collapse} || ':{2**31 - 1}', ':', 2))"
+    return f"struct(substring_index({collapse}, ':', 1) AS field, {length} AS length)"
+
+
+@sql_expression
+def collapse_value(parts: str, columns: Sequence[str] = HISTORY_ORDER) -> str:
+    """The text that a collapse with these :func:`collapse_parts` compares; times are their 14 digits."""
     cases = " ".join(f"WHEN '{field}' THEN {_as_text(name)}" for field, name in CDX_FIELDS.items() if name in columns)
-    length = f"coalesce(try_cast(substring_index({collapse}, ':', -1) AS int), {2**31 - 1})"
-    return f"substring(CASE substring_index({collapse}, ':', 1) {cases} END, 1, {length})"
+    return f"substring(CASE {parts}.field {cases} END, 1, {parts}.length)"
 
 
 def collapse(captures: DataFrame, *collapses: str, within_pages: bool = False) -> DataFrame:
@@ -75,10 +82,10 @@ def collapse(captures: DataFrame, *collapses: str, within_pages: bool = False) -
             raise ValueError(f"Cannot collapse by {entry!r}: use one of {fields}, with ':N' of at least 1 if wanted")
     if not collapses:
         return captures
-    values = [collapse_value(quote(entry), keyed.columns) for entry in collapses]
+    values = [collapse_value(collapse_parts.sql(quote(entry)), keyed.columns) for entry in collapses]
     order = _order_of(keyed)
     runs = Runs(values, order[1:], within=order[:1]) if within_pages else Runs(values, order)
-    return runs.first_rows(keyed).select(*captures.columns)
+    return runs.first_rows(Slices.of(captures, order, with_urlkey).distribute(keyed)).select(*captures.columns)
 
 
 def latest_snapshots(captures: DataFrame) -> DataFrame:

@@ -12,18 +12,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capturelake.functions.times import epoch_day
+from capturelake.operators.relational import as_column
+from capturelake.session import shuffle_partitions
 
 _LEAST_HOT_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
-class Look:
-    """An aggregate of ``value`` over all rows on one side of the current row, ignoring nulls."""
+class _Nearest:
+    """The closest non-null ``value`` on one side of the row."""
 
     value: Column | str
+    ahead: bool
+
+    def over(self, column: str, groups: Sequence[str], order: Sequence[str]) -> Column:
+        step = F.expr(f"{'lead' if self.ahead else 'lag'}({column}) IGNORE NULLS")
+        return step.over(Window.partitionBy(*groups).orderBy(*order))
+
+    def summary(self, column: str, order: Sequence[str]) -> Column:
+        return (F.min_by if self.ahead else F.max_by)(column, F.when(F.isnotnull(column), F.struct(*order)))
+
+    def combine(self, near: Column, far: Column) -> Column:
+        return F.coalesce(near, far)
+
+
+@dataclass(frozen=True)
+class _Running:
+    """An aggregate of ``value`` over all rows on one side of the row."""
+
+    value: Column | str
+    ahead: bool
     aggregate: Callable[[str], Column]
     combine: Callable[[Column, Column], Column]
-    ahead: bool = False
 
     def over(self, column: str, groups: Sequence[str], order: Sequence[str]) -> Column:
         # Looking ahead is looking back in reverse order: Spark needs quadratic time for a frame that shrinks.
@@ -31,37 +51,31 @@ class Look:
         return self.aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     def summary(self, column: str, order: Sequence[str]) -> Column:
-        """What a whole group of rows contributes to the rows outside it."""
-        if self.aggregate is not _nearest:
-            return self.aggregate(column)
-        return (F.min_by if self.ahead else F.max_by)(column, F.when(F.isnotnull(column), F.struct(*order)))
+        return self.aggregate(column)
 
 
-def _nearest(column: str) -> Column:
-    return F.last(column, ignorenulls=True)
+# A look can be taken ``over`` a window, can give the ``summary`` of a day for the other days, and can ``combine`` the two.
+Look = _Nearest | _Running
 
 
 def previous(value: Column | str) -> Look:
     """The last non-null value before the row."""
-    return Look(value, _nearest, F.coalesce)
+    return _Nearest(value, ahead=False)
 
 
 def following(value: Column | str) -> Look:
     """The first non-null value after the row."""
-    return Look(value, _nearest, F.coalesce, ahead=True)
-
-
-def greatest_before(value: Column | str) -> Look:
-    return Look(value, F.max, F.greatest)
+    return _Nearest(value, ahead=True)
 
 
 def least_after(value: Column | str) -> Look:
-    return Look(value, F.min, F.least, ahead=True)
+    """The least value of the later rows, null if there are none."""
+    return _Running(value, True, F.min, F.least)
 
 
 def sum_before(value: Column | str) -> Look:
     """The sum over the earlier rows, 0 if there are none."""
-    return Look(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return _Running(value, False, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
 @dataclass(frozen=True)
@@ -78,20 +92,20 @@ class Timelines:
 
         The sketch returns at most ``1 / share`` keys. It may name light keys too, which changes no result.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        share = max(0.5 / partitions, _LEAST_HOT_SHARE)
+        share = max(0.5 / shuffle_partitions(rows.sparkSession), _LEAST_HOT_SHARE)
         return cls(keys, time, rows.select(F.xxhash64(*keys).alias("hash")).freqItems(["hash"], share).first()[0])
 
     def look(self, rows: DataFrame, then_by: Sequence[str] = (), **looks: Look) -> DataFrame:
-        """Add one column per look. Rows of one instant are ordered by the columns ``then_by``."""
+        """Add one column per look. Rows of one instant are ordered by the columns ``then_by``.
+
+        The result keeps the helper columns ``_hash`` and ``_day``, so that a further look needs no further shuffle.
+        """
         order, timeline, groups = [self.time, *then_by], ["_hash", *self.keys], ["_hash", *self.keys, "_day"]
         is_hot = F.expr(f"_hash IN ({', '.join(f'{value}L' for value in self.hot_hashes) or 'NULL'})")
-        rows = rows.withColumn("_hash", F.xxhash64(*self.keys)).withColumns(
-            {
-                "_day": F.when(is_hot, epoch_day(self.time)).otherwise(0),
-                **{f"_own_{name}": _as_column(look.value) for name, look in looks.items()},
-            }
-        )
+        if "_day" not in rows.columns:
+            rows = rows.withColumn("_hash", F.xxhash64(*self.keys))
+            rows = rows.withColumn("_day", F.when(is_hot, epoch_day(self.time)).otherwise(0))
+        rows = rows.withColumns({f"_own_{name}": as_column(look.value) for name, look in looks.items()})
 
         summaries = [look.summary(f"_own_{name}", order).alias(name) for name, look in looks.items()]
         days = rows.where(is_hot).groupBy(*groups).agg(*summaries)
@@ -104,8 +118,4 @@ class Timelines:
             for name, look in looks.items()
         }
         helpers = [f"_{side}_{name}" for side in ("own", "far") for name in looks]
-        return rows.join(other_days, groups, "left").withColumns(results).drop("_hash", "_day", *helpers)
-
-
-def _as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+        return rows.join(other_days, groups, "left").withColumns(results).drop(*helpers)

@@ -18,6 +18,7 @@ from capturelake.functions.requests import (
     CRAWL_SERVICE,
     DEFAULT_MAX_RESULTS,
     HISTORY_SERVICE,
+    crawl_request_query,
     crawl_request_url,
     history_request_url,
 )
@@ -26,7 +27,7 @@ from capturelake.functions.urls import matches_pattern, names_a_url
 from capturelake.operators.content import BAD_POINTER, HAS_ADDRESS, HAS_POINTER, MISSING_FILE, NOT_STORED
 from capturelake.operators.crawls import catalog_entries, chosen_crawl_ids
 from capturelake.operators.selection import with_urlkey
-from capturelake.operators.thinning import collapse_value
+from capturelake.operators.thinning import collapse_parts, collapse_value
 from capturelake.operators.validation import CRAWL_FIELD_NAMES, HISTORY_FIELD_NAMES, is_valid_collapse
 from capturelake.schemas import CRAWL_COLUMNS, CRAWL_ORDER, HISTORY_COLUMNS, HISTORY_ORDER
 from capturelake.sources.http import DEFAULT_TIMEOUT_SECONDS, NO_ADDRESS
@@ -98,7 +99,7 @@ def _history_function(service: str) -> str:
     WITH selected AS (
         SELECT * FROM capturelake_history WHERE {_accepted(refusals)} AND {_IS_SELECTED}
     ), sliced AS (
-        SELECT *, spark_partition_id() AS slice, struct({collapse_value.sql("collapse")} AS text) AS value FROM (
+        SELECT *, spark_partition_id() AS slice, struct({collapse_value.sql(collapse_parts.sql("collapse"))} AS text) AS value FROM (
             SELECT /*+ REPARTITION_BY_RANGE(range_key, origin) */ *
             FROM (SELECT *, struct({range_key}) AS range_key, spark_partition_id() AS origin
                   FROM selected WHERE collapse IS NOT NULL))
@@ -157,7 +158,7 @@ def _crawl_function(service: str) -> str:
                   CASE WHEN NOT {HAS_POINTER} THEN '{BAD_POINTER}' WHEN bytes IS NULL THEN '{MISSING_FILE}'
                        WHEN bytes = X'' THEN '{NO_DATA}' WHEN record IS NULL THEN '{BAD_GZIP}' END AS error
            ) AS response,
-           if(debug, {crawl_request_url.sql(service)}, NULL) AS request_url
+           if(debug, {crawl_request_url.sql("crawl_id", crawl_request_query.sql(), service)}, NULL) AS request_url
     FROM parsed"""
 
 

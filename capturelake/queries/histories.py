@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from capturelake.operators import forecasts, histories, page_content
+from capturelake.operators.selection import with_urlkey
 from capturelake.sources.bodies import BodyTable
 from capturelake.sources.datasets import load
 
@@ -56,8 +57,8 @@ def pages_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_history_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every crawl capture, the history's snapshot of the same page that is closest in time."""
-    probes = load(spark, data_dir, "crawl_captures").select("crawl_id", "url", "captured_at").distinct()
-    return histories.nearest_captures(probes, _history(spark, data_dir))
+    probes = with_urlkey(load(spark, data_dir, "crawl_captures")).select("crawl_id", "url", "captured_at", "urlkey")
+    return histories.nearest_captures(probes.distinct(), _history(spark, data_dir)).drop("urlkey")
 
 
 def revisit_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

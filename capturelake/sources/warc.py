@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capturelake.functions.compression import Inflated, first_stream
+from capturelake.session import shuffle_partitions
 from capturelake.sources.http import Client
 from capturelake.storage import flat_map_rows, full_uri
 
@@ -97,7 +98,7 @@ class WarcFolder:
 
     def _spread(self, work: DataFrame, *keys: str) -> DataFrame:
         """Small rows stand for large reads here, so Spark must not merge partitions by their size."""
-        return work.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+        return work.repartition(shuffle_partitions(self.spark), *keys)
 
 
 @dataclass(frozen=True)
