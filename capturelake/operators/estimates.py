@@ -53,7 +53,10 @@ def frequent_digests(captures: DataFrame, share: float) -> DataFrame:
     groups = known.groupBy("group").agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(digest, {tracked}) AS sketch")
     )
-    whole = groups.agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    # Combining fails on a partition without sketches, so the groups are first brought together, and under a key.
+    whole = groups.repartition(1).groupBy(F.lit("all")).agg(
+        F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    )
     candidates = whole.selectExpr("rows", f"inline(approx_top_k_estimate(sketch, {listed})) AS (digest, captures)")
     return candidates.where(F.col("captures") >= F.col("rows") * 0.75 * share).drop("rows")
 

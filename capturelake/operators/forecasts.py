@@ -11,8 +11,9 @@ from capturelake.operators.histories import sightings
 from capturelake.operators.relational import first_per, hashed_groups, sort_key, splittable_join
 from capturelake.operators.selection import captured, is_success
 from capturelake.operators.timeline import Timelines, previous, sum_before
-from capturelake.session import materialize, materialize_and_measure
+from capturelake.session import materialize
 
+_CASE = ("urlkey", "captured_at", "previous_at", "changed")
 # If changes came at a steady rate, their odds would grow with rate times gap. So the features are the logarithms of
 # the gap and of several estimates of the rate, each drawn toward a slow default while the page is little known.
 _CHANGE_FEATURES = (
@@ -39,33 +40,29 @@ def forecast_changes(captures: DataFrame, learn_before: Instant) -> DataFrame:
     """
     successes = captures.where(is_success())
     timelines = Timelines.of(successes)
-    compared = timelines.look(sightings(successes), earlier=previous(F.struct("captured_at", "digest")))
+    compared = timelines.look(sightings(successes), earlier=previous("struct(captured_at, digest)"))
     visits = compared.where("earlier IS NOT NULL").selectExpr(
-        "urlkey",
-        "captured_at",
+        "*",
         "earlier.captured_at AS previous_at",
         "digest != earlier.digest AS changed",
         "unix_seconds(captured_at) - unix_seconds(earlier.captured_at) AS gap",
     )
     with_past = timelines.look(
         visits,
-        visits=sum_before(F.lit(1)),
-        changes=sum_before(F.expr("int(changed)")),
+        visits=sum_before("1"),
+        changes=sum_before("int(changed)"),
         span=sum_before("gap"),
-        quiet=sum_before(F.expr("if(changed, 0, gap)")),
+        quiet=sum_before("if(changed, 0, gap)"),
     ).selectExpr("*", "gap / 86400 AS gap_days", "span / 86400 AS days", "quiet / 86400 AS quiet_days")
 
+    cases = materialize(with_past.selectExpr(*_CASE, f"array({', '.join(_CHANGE_FEATURES)}) AS features"))
     is_example = captured(before=learn_before)
-    cases, examples = materialize_and_measure(
-        with_past.selectExpr(*visits.columns, f"array({', '.join(_CHANGE_FEATURES)}) AS features"),
-        all=F.count_if(is_example),
-        changed=F.count_if(is_example & F.col("changed")),
-    )
-    if 0 < examples["changed"] < examples["all"]:
+    examples, changed = cases.where(is_example).agg(F.count("*"), F.count_if("changed")).first()
+    if 0 < changed < examples:
         probability = _fitted_probability(cases.where(is_example))
     else:
-        probability = F.lit((examples["changed"] + 1) / (examples["all"] + 2))
-    return cases.where(~is_example).select(*visits.columns, probability.alias("probability"))
+        probability = F.lit((changed + 1) / (examples + 2))
+    return cases.where(~is_example).select(*_CASE, probability.alias("probability"))
 
 
 def _fitted_probability(examples: DataFrame) -> Column:
@@ -82,7 +79,7 @@ def known_media_types(captures: DataFrame) -> DataFrame:
     votes = captures.groupBy("urlkey", F.expr(f"if({is_telling}, lower(mimetype), NULL) AS type")).agg(
         F.count("*").alias("votes"), F.min("captured_at").alias("first_seen")
     )
-    favourite = F.min_by("type", sort_key(F.isnull("type"), -F.col("votes"), "type"))
+    favourite = F.min_by("type", sort_key("isnull(type)", "-votes", "type"))
     pages = hashed_groups(votes, ["urlkey"]).agg(favourite.alias("known_type"), F.min("first_seen").alias("first_seen"))
     return pages.select("urlkey", "known_type", "first_seen")
 
@@ -99,13 +96,13 @@ def predict_media_types(captures: DataFrame, learn_before: Instant) -> DataFrame
 
     tallies = _with_cues(examples).groupBy("cue", "known_type").count()
     rules = tallies.groupBy("cue").agg(
-        F.min_by("known_type", sort_key(-F.col("count"), "known_type")).alias("predicted_type"),
+        F.min_by("known_type", sort_key("-count", "known_type")).alias("predicted_type"),
         # Two imagined misses keep a cue that was seen only a few times from looking certain.
         (1 - F.max("count") / (F.sum("count") + 2)).alias("doubt"),
     )
     commonest = examples.agg(F.mode("known_type", deterministic=True)).scalar()
-    offers = splittable_join(_with_cues(others), rules, ["cue"], "left")
-    best = first_per(offers.select("urlkey", "known_type", "predicted_type", "doubt"), ["urlkey"], ["doubt", "predicted_type"])
+    offers = splittable_join(_with_cues(others), rules, ["cue"], "left").drop("cue")
+    best = first_per(offers, ["urlkey"], ["doubt", "predicted_type"])
     return best.select("urlkey", "known_type", F.coalesce("predicted_type", commonest).alias("predicted_type"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capturelake.operators.relational import splittable_join
-from capturelake.session import materialize, materialize_and_measure
+from capturelake.session import materialize
 
 _RANK_STEPS_PER_WRITE = 6
 
@@ -40,9 +40,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
             ranks = splittable_join(weighted, ranks, ["node"]).groupBy(F.expr("target AS node")).agg(
                 F.expr("1 + sum(weight * total) AS total"), F.expr("sum(weight * flow) AS flow")
             )
-        ranks, now = materialize_and_measure(ranks, flow=F.max("flow"), total=F.sum("total"))
-        if (now["flow"] or 0) <= tolerance / (1 + tolerance):
-            return nodes.join(ranks.select("node", (F.col("total") / now["total"]).alias("score")), "node")
+        ranks = materialize(ranks)
+        greatest_flow, grand_total = ranks.agg(F.max("flow"), F.sum("total")).first()
+        if (greatest_flow or 0) <= tolerance / (1 + tolerance):
+            return nodes.join(ranks.select("node", (F.col("total") / grand_total).alias("score")), "node")
 
 
 def chain_ends(steps: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -52,8 +53,7 @@ def chain_ends(steps: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     doubles the distance covered. Once an iteration ends no chain, no longer one can exist and the rest are loops.
     """
     columns = [*within, "node"]
-    count_open = F.count_if(~F.col("ended"))
-    chains, before = steps.selectExpr(*columns, "target", "1L AS hops", "false AS ended"), None
+    chains, open_before = steps.selectExpr(*columns, "target", "1L AS hops", "false AS ended"), None
     while True:
         onward = chains.selectExpr(*within, "node AS target", "struct(target, hops, ended) AS onward")
         advanced = splittable_join(chains.where("NOT ended"), onward, [*within, "target"], "left").selectExpr(
@@ -62,10 +62,11 @@ def chain_ends(steps: DataFrame, within: Sequence[str] = ()) -> DataFrame:
             "hops + coalesce(onward.hops, 0) AS hops",
             "coalesce(onward.ended, true) AS ended",
         )
-        chains, now = materialize_and_measure(advanced.unionByName(chains.where("ended")), open=count_open)
-        if now["open"] in (0, before):
+        chains = materialize(advanced.unionByName(chains.where("ended")))
+        still_open = chains.where("NOT ended").count()
+        if still_open in (0, open_before):
             return chains.selectExpr(*columns, "if(ended, target, NULL) AS target", "if(ended, hops, NULL) AS hops")
-        before = now["open"]
+        open_before = still_open
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

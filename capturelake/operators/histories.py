@@ -40,9 +40,9 @@ def content_versions(captures: DataFrame) -> DataFrame:
     evidence = captures.where(is_success() | F.expr(_IS_REVISIT))
     timelines = Timelines.of(evidence)
     compared = timelines.look(sightings(evidence), earlier=previous("digest"), next_at=following("captured_at"))
-    is_new = F.expr("bigint(NOT digest <=> earlier)")
+    is_new = "bigint(NOT digest <=> earlier)"
     numbered = timelines.look(compared, versions_before=sum_before(is_new))
-    return numbered.groupBy("urlkey", (F.col("versions_before") + is_new).alias("version_no"), "digest").agg(
+    return numbered.groupBy("urlkey", F.expr(f"versions_before + {is_new} AS version_no"), "digest").agg(
         F.min("captured_at").alias("valid_from"),
         F.max("captured_at").alias("last_seen"),
         F.max_by("next_at", "captured_at").alias("valid_to"),
@@ -110,7 +110,7 @@ def states_as_of(captures: DataFrame, moments: Sequence[Instant]) -> DataFrame:
 def vanished_pages(captures: DataFrame, service: str = REPLAY_SERVICE) -> DataFrame:
     """Pages that were once served and are now gone: since when, and where their last good snapshot is replayed."""
     answered = captures.where(has_time() & (F.col("statuscode") > 0)).select(*PAGE_INSTANT, "statuscode", "url")
-    last_status = F.min_by("statuscode", F.struct(newest(), "statuscode")).alias("statuscode")
+    last_status = F.min_by("statuscode", sort_key(newest(), "statuscode")).alias("statuscode")
     gone_pages = hashed_groups(answered, ["urlkey"]).agg(last_status).where(_IS_GONE)
     # Few pages are gone, so only theirs are reduced to one status per instant.
     theirs = splittable_join(answered, gone_pages.selectExpr("urlkey", "statuscode AS last_status"), ["urlkey"])

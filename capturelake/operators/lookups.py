@@ -18,13 +18,13 @@ from capturelake.functions.requests import DEFAULT_MAX_RESULTS
 from capturelake.operators.crawls import with_chosen_crawls
 from capturelake.operators.matching import match_captures, with_scope
 from capturelake.operators.ordering import MERGE_DEPTH, with_position
-from capturelake.operators.relational import ascending, sort_key, splittable_join
+from capturelake.operators.relational import ascending, newest, splittable_join
 from capturelake.operators.runs import IS_EDGE, PLACE, Runs
 from capturelake.operators.slices import SLICE
 from capturelake.operators.thinning import collapse_parts, collapse_value
 from capturelake.operators.validation import FILTER_FIELDS, accepted, check_crawl_lookups, check_history_lookups
 from capturelake.schemas import CRAWL_COLUMNS, CRAWL_ORDER, HISTORY_COLUMNS, HISTORY_ORDER
-from capturelake.session import materialize_and_measure
+from capturelake.session import materialize
 
 # Up to this many lookups, their key ranges and crawls are handed to the scan so that it can skip the rest.
 _FEW_LOOKUPS = 20
@@ -54,7 +54,7 @@ def answer_history_lookups(lookups: DataFrame, captures: DataFrame) -> DataFrame
     matches = _matches(asked, extent, captures, keys, HISTORY_ORDER)
 
     runs = Runs([_nth_collapse_value(number) for number in range(extent.collapses)], HISTORY_ORDER, within=keys)
-    order = [F.expr("if(latest, -unix_micros(captured_at), 0)"), PLACE]
+    order = [f"if(latest, {newest()}, 0)", PLACE]
     answers = _limited(runs.inside_slices(matches), keys, order, extent, runs.across_slices)
     return _per_lookup(answers, asked, keys).select("lookup_id", "row_no", *HISTORY_COLUMNS)
 
@@ -88,16 +88,16 @@ def _as_questions(lookups: DataFrame) -> DataFrame:
 
 def _stored(asked: DataFrame) -> tuple[DataFrame, _Extent]:
     collapses = "array_size(collapses)" if "collapses" in asked.columns else "0"
-    greatest = {"filters": "array_size(filters)", "collapses": collapses, "depth": _DEPTH}
-    measures = {name: F.expr(f"coalesce(max({value}), 0)") for name, value in greatest.items()}
-    stored, measured = materialize_and_measure(asked, lookups=F.count("*"), **measures)
-    return stored, _Extent(**measured)
+    stored = materialize(asked)
+    greatest = (f"coalesce(max({value}), 0)" for value in ("array_size(filters)", collapses, _DEPTH))
+    return stored, _Extent(*stored.selectExpr("count(*)", *greatest).first())
 
 
 def _matches(asked: DataFrame, extent: _Extent, captures: DataFrame, keys: list[str], order: Sequence[str]) -> DataFrame:
     """Each question with the captures that lie in its scope and period and pass its filters, sliced along ``order``."""
     if extent.lookups <= _FEW_LOOKUPS:
-        captures = captures.where(reduce(or_, map(_could_match, asked.take(_FEW_LOOKUPS)), F.lit(False)))
+        ranges = map(_could_match, asked.take(_FEW_LOOKUPS))
+        captures = with_urlkey(captures).where(reduce(or_, ranges, F.lit(False)))
     in_period = "(from_ts IS NULL OR captured_at >= from_ts) AND (to_ts IS NULL OR captured_at <= to_ts)"
     # The first filters are spelled out, because a loop over the array would keep the join out of generated code.
     tests = [_passes(f"get(filters, {number})") for number in range(min(extent.filters, _SPELLED_OUT_FILTERS))]
@@ -128,7 +128,7 @@ def _nth_collapse_value(number: int) -> Column:
 def _limited(
     sliced: DataFrame,
     keys: list[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     extent: _Extent,
     decide_edges: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capturelake.operators.relational import ascending, splittable_join
@@ -14,10 +14,8 @@ from capturelake.session import materialize
 MERGE_DEPTH = 10_000
 
 
-def with_position(
-    rows: DataFrame, order: Sequence[Column | str], position: str, within: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows from 1 in ascending ``order``, separately for each value of the non-null columns ``within``.
+def with_position(rows: DataFrame, order: Sequence[str], position: str, within: Sequence[str] = ()) -> DataFrame:
+    """Number the rows from 1 in ``order``, separately for each value of the non-null columns ``within``.
 
     Each slice numbers its own rows and is then told how many lie before it. The sorted slices are written to the
     shared folder in between, so that counting and numbering see every copy of a row in the same slice.
@@ -36,7 +34,7 @@ def with_position(
 
 
 def take_ordered(
-    rows: DataFrame, limit: int, order: Sequence[Column | str] = INDEX_ORDER, skip: int = 0, position: str = "row_no"
+    rows: DataFrame, limit: int, order: Sequence[str] = INDEX_ORDER, skip: int = 0, position: str = "row_no"
 ) -> DataFrame:
     """``ORDER BY order LIMIT limit OFFSET skip``, with each kept row's position from 1."""
     if limit < 0 or skip < 0:

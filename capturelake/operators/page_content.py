@@ -88,7 +88,7 @@ def line_differences(captures: DataFrame, bodies: DataFrame) -> DataFrame:
 
     # Bodies travel as they were served, and are decoded only where the served bytes differ.
     served = snapshots.join(bodies.dropDuplicates(address), address)
-    pairs = Timelines.of(snapshots).look(served, earlier=previous(F.struct("captured_at", "body")))
+    pairs = Timelines.of(snapshots).look(served, earlier=previous("struct(captured_at, body)"))
     changes = _line_changes(decoded("earlier.body"), decoded("body"))
     compared = with_column_once(pairs.where("earlier.body != body"), "changes", changes)
     return compared.where("changes IS NOT NULL").selectExpr(

@@ -1,31 +1,28 @@
-"""Grouping and joining in ways that stay balanced when one key holds a large share of all rows."""
+"""Grouping and joining in ways that stay balanced when one key holds a large share of all rows.
+
+An *order* is a sequence of column names or SQL expressions, each ascending with nulls last, as in an index.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-KEY_HASH = "_key_hash"
-
-
-def as_column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
+_KEY_HASH = "_key_hash"
 
 
-def ascending(*columns: Column | str) -> list[Column]:
-    """Sort orders with nulls last, as in an index."""
-    return [F.asc_nulls_last(column) for column in columns]
+def ascending(*order: str) -> list[Column]:
+    return [F.expr(value).asc_nulls_last() for value in order]
 
 
-def newest(time: str = "captured_at") -> Column:
-    """A value that is least for the latest time, for use in an ascending order."""
-    return -F.unix_micros(time)
+def newest(time: str = "captured_at") -> str:
+    """The part of an order that puts the latest time first."""
+    return f"-unix_micros({time})"
 
 
-def sort_key(*columns: Column | str) -> Column:
-    """One value that compares as :func:`ascending` sorts."""
-    parts = [part for value in map(as_column, columns) for part in (F.isnull(value), value)]
-    return F.struct(*(part.alias(f"part{number}") for number, part in enumerate(parts)))
+def sort_key(*order: str) -> Column:
+    """One value that compares as the order sorts."""
+    return F.expr(f"struct({', '.join(f'isnull({value}), {value}' for value in order)})")
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -34,36 +31,34 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     The optimizer copies a plain projection into every predicate that it pushes down, but not a generator.
     Predicates on other columns still reach the scan.
     """
-    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode_outer(array({name}))"))
 
 
 def hashed_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """``groupBy`` for aggregates that Spark evaluates by sorting; drop ``KEY_HASH`` from the result.
+    """``groupBy`` for aggregates that Spark evaluates by sorting. The result has a helper column before the keys.
 
     URLs and keys share long beginnings, so a leading hash lets the sort decide most comparisons from eight bytes.
     """
-    return rows.groupBy(F.xxhash64(*keys).alias(KEY_HASH), *keys)
+    return rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH), *keys)
 
 
-def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key in ascending ``order``, nulls last.
+def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key in ``order``.
 
     This is an aggregate, so each task sends one row per key to the shuffle however many it has read.
     """
     others = [name for name in rows.columns if name not in keys]
     if not others:
         return rows.distinct()
-    deciding = [column for column in order if not (isinstance(column, str) and column in keys)]
-    first = F.min_by(F.struct(*others), sort_key(*deciding))
-    return hashed_groups(rows, keys).agg(first.alias("_first")).select(*keys, "_first.*").select(*rows.columns)
+    first = F.min_by(F.struct(*others), sort_key(*(value for value in order if value not in keys)))
+    restored = (name if name in keys else f"_first.{name}" for name in rows.columns)
+    return hashed_groups(rows, keys).agg(first.alias("_first")).select(*restored)
 
 
-def first_n_per(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, position: str
-) -> DataFrame:
-    """The first ``count`` rows of each key in ascending ``order``, numbered from 1 in the column ``position``.
+def first_n_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, position: str) -> DataFrame:
+    """The first ``count`` rows of each key in ``order``, numbered from 1 in the column ``position``.
 
-    No task receives more than ``count`` rows of a key from each input partition.
+    The task that ranks a key receives at most ``count`` of its rows from each input partition.
     """
     if count < 0:
         raise ValueError(f"The number of rows cannot be negative: {count}")
@@ -85,6 +80,8 @@ def splittable_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     just aggregated by the join keys. Joining on a hash of the keys as well puts that shuffle back and speeds up the
     sort. Spark still broadcasts a side that it measures to be small.
     """
-    key_hash = F.xxhash64(F.lit("join"), *keys)
-    hashed = other.withColumn(KEY_HASH, key_hash)
-    return rows.withColumn(KEY_HASH, key_hash).join(hashed, [KEY_HASH, *keys], how).drop(KEY_HASH)
+    if unlike := [key for key in keys if rows.schema[key].dataType != other.schema[key].dataType]:
+        raise TypeError(f"Join keys need the same type on both sides to hash alike: {', '.join(unlike)}")
+    key_hash = F.expr(f"xxhash64('join', {', '.join(keys)})")
+    hashed = other.withColumn(_KEY_HASH, key_hash)
+    return rows.withColumn(_KEY_HASH, key_hash).join(hashed, [_KEY_HASH, *keys], how).drop(_KEY_HASH)

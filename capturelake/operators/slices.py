@@ -8,10 +8,10 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capturelake.operators.relational import as_column
+from capturelake.functions.expression import quote
 from capturelake.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -20,70 +20,68 @@ _SAMPLES_PER_SLICE = 100
 _LARGEST_SAMPLE = 200_000
 
 # The marks in a sortable text, in ascending order: the end of a value, a value, a null, and one that follows them all.
-_END, _VALUE, _NULL, _BEYOND = "\x00", "\x01", "\x02", "\x03"
+_END, _VALUE, _NULL, _BEYOND = "chr(0)", "chr(1)", "chr(2)", "chr(3)"
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Slices along ``order``, ascending with nulls last. Where the ``cuts`` lie affects the balance, not the result."""
+    """Slices along ``order``. Where the ``cuts`` lie affects the balance, never the result."""
 
-    order: Sequence[Column | str]
+    order: Sequence[str]
     cuts: Sequence[str]
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        order: Sequence[Column | str],
-        prepare: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+        cls, rows: DataFrame, order: Sequence[str], prepare: Callable[[DataFrame], DataFrame] = lambda sample: sample
     ) -> "Slices":
-        """One slice per shuffle partition, from a bounded sample. ``prepare`` adds costly columns to the sample alone."""
+        """One slice per shuffle partition, from a sample whose size does not grow with the table.
+
+        ``prepare`` can add a costly column of the order to the sample alone.
+        """
         count = shuffle_partitions(rows.sparkSession)
         wanted = min(count * _SAMPLES_PER_SLICE, _LARGEST_SAMPLE)
         sample = prepare(rows.sample(wanted / max(rows.count(), wanted), seed=0))
-        texts = sorted(sample.select(_row_text(sample, order)).toArrow()[0].to_pylist())
+        texts = sorted(sample.selectExpr(_row_text(sample, order)).toArrow()[0].to_pylist())
         return cls(order, sorted({texts[len(texts) * number // count] for number in range(1, count) if texts}))
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Give each row its ``SLICE`` and send it to that slice's partition."""
-        return self._placed(rows.withColumn("_text", _row_text(rows, self.order)), self._cuts_before(F.col("_text")))
+        return self._placed(rows, _row_text(rows, self.order), self._cuts_before("_text"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Send rows that have only the first order column to every slice that can hold their value of it."""
-        first, last = self._cuts_before(F.col("_text")), self._cuts_before(F.concat("_text", F.lit(_BEYOND)))
-        return self._placed(rows.withColumn("_text", _sortable_text(rows, self.order[:1])), F.explode(F.sequence(first, last)))
+        """Send rows that have only the first column of the order to every slice that can hold their value of it."""
+        first, last = self._cuts_before("_text"), self._cuts_before(f"_text || {_BEYOND}")
+        return self._placed(rows, _sortable_text(rows, self.order[:1]), f"explode(sequence({first}, {last}))")
 
-    def _placed(self, rows: DataFrame, number: Column) -> DataFrame:
-        return rows.withColumn(SLICE, number).drop("_text").repartitionById(len(self.cuts) + 1, SLICE)
+    def _placed(self, rows: DataFrame, text: str, number: str) -> DataFrame:
+        numbered = rows.withColumn("_text", F.expr(text)).withColumn(SLICE, F.expr(number))
+        return numbered.drop("_text").repartitionById(len(self.cuts) + 1, SLICE)
 
-    def _cuts_before(self, text: Column) -> Column:
+    def _cuts_before(self, text: str) -> str:
         """The number of cuts that are less than ``text``, by bisection."""
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<string>")
-        strides = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length() or 1))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) < text, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
+        cuts = f"from_json({quote(json.dumps(self.cuts))}, 'array<string>')"
+        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length() or 1)))
+        advance = f"(passed, stride) -> if(get({cuts}, passed + stride - 1) < {text}, passed + stride, passed)"
+        return f"aggregate(array({strides}), 0, {advance})"
 
 
-def _row_text(rows: DataFrame, order: Sequence[Column | str]) -> Column:
+def _row_text(rows: DataFrame, order: Sequence[str]) -> str:
     """Copies of one row are told apart by their input partition, so that they too can fill several slices."""
-    return _sortable_text(rows, [*order, F.spark_partition_id()])
+    return _sortable_text(rows, [*order, "spark_partition_id()"])
 
 
-def _sortable_text(rows: DataFrame, order: Sequence[Column | str]) -> Column:
-    """One text that compares as the columns sort. Inside a lambda, Spark compares texts far faster than structs."""
+def _sortable_text(rows: DataFrame, order: Sequence[str]) -> str:
+    """One text that compares as the order sorts. Inside a lambda, Spark compares texts far faster than structs."""
     parts = []
-    for value, (name, kind) in zip(map(as_column, order), rows.select(*order).dtypes):
+    for value, (_, kind) in zip(order, rows.selectExpr(*order).dtypes):
         if kind == "string":
-            text = F.replace(value, F.lit(_END), F.lit(_END + _BEYOND))
+            text = f"replace({value}, {_END}, {_END} || {_BEYOND})"
         elif kind == "binary":
-            text = F.hex(value)
+            text = f"hex({value})"
         elif kind in ("timestamp", "bigint", "int", "smallint", "tinyint", "boolean"):
-            number = F.unix_micros(value) if kind == "timestamp" else value.cast("bigint")
-            text = F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0")
+            number = f"unix_micros({value})" if kind == "timestamp" else f"bigint({value})"
+            text = f"lpad(hex({number} ^ {-(2**63)}), 16, '0')"
         else:
-            raise TypeError(f"Cannot slice by {name}: {kind} is neither text, bytes, a whole number nor a timestamp")
-        parts.append(F.coalesce(F.concat(F.lit(_VALUE), text, F.lit(_END)), F.lit(_NULL)))
-    return F.concat(*parts)
+            raise TypeError(f"Cannot slice by {value}: {kind} is neither text, bytes, a whole number nor a timestamp")
+        parts.append(f"coalesce(concat({_VALUE}, {text}, {_END}), {_NULL})")
+    return f"concat({', '.join(parts)})"

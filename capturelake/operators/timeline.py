@@ -2,7 +2,7 @@
 
 A plain window would send a whole page through one task. Here the few pages that outweigh a shuffle partition are cut
 into days. Each day is summed up in one row, the summaries tell every day what lies before or after it, and the window
-runs per day. All other pages take the plain window.
+runs per day. All other pages take the plain window. The values to look at are column names or SQL expressions.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capturelake.functions.times import epoch_day
-from capturelake.operators.relational import as_column
 from capturelake.session import shuffle_partitions
 
 _LEAST_HOT_SHARE = 1e-4
@@ -22,7 +21,7 @@ _LEAST_HOT_SHARE = 1e-4
 class _Nearest:
     """The closest non-null ``value`` on one side of the row."""
 
-    value: Column | str
+    value: str
     ahead: bool
 
     def over(self, column: str, groups: Sequence[str], order: Sequence[str]) -> Column:
@@ -40,7 +39,7 @@ class _Nearest:
 class _Running:
     """An aggregate of ``value`` over all rows on one side of the row."""
 
-    value: Column | str
+    value: str
     ahead: bool
     aggregate: Callable[[str], Column]
     combine: Callable[[Column, Column], Column]
@@ -58,22 +57,22 @@ class _Running:
 Look = _Nearest | _Running
 
 
-def previous(value: Column | str) -> Look:
+def previous(value: str) -> Look:
     """The last non-null value before the row."""
     return _Nearest(value, ahead=False)
 
 
-def following(value: Column | str) -> Look:
+def following(value: str) -> Look:
     """The first non-null value after the row."""
     return _Nearest(value, ahead=True)
 
 
-def least_after(value: Column | str) -> Look:
+def least_after(value: str) -> Look:
     """The least value of the later rows, null if there are none."""
     return _Running(value, True, F.min, F.least)
 
 
-def sum_before(value: Column | str) -> Look:
+def sum_before(value: str) -> Look:
     """The sum over the earlier rows, 0 if there are none."""
     return _Running(value, False, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
@@ -105,7 +104,7 @@ class Timelines:
         if "_day" not in rows.columns:
             rows = rows.withColumn("_hash", F.xxhash64(*self.keys))
             rows = rows.withColumn("_day", F.when(is_hot, epoch_day(self.time)).otherwise(0))
-        rows = rows.withColumns({f"_own_{name}": as_column(look.value) for name, look in looks.items()})
+        rows = rows.withColumns({f"_own_{name}": F.expr(look.value) for name, look in looks.items()})
 
         summaries = [look.summary(f"_own_{name}", order).alias(name) for name, look in looks.items()]
         days = rows.where(is_hot).groupBy(*groups).agg(*summaries)

@@ -9,10 +9,10 @@ from capturelake.operators.crawls import crawl_sequence
 from capturelake.operators.merging import identifies_history_capture, merge_crawls, merge_history
 from capturelake.operators.selection import has_time, with_calendar, with_urlkey
 from capturelake.schemas import CDX_FIELDS, CRAWL_COLUMNS, HISTORY_COLUMNS
-from capturelake.sinks.tables import Table, publish
+from capturelake.sinks.tables import publish
 from capturelake.sources import index_lines
 from capturelake.sources.catalog import read_catalog
-from capturelake.sources.datasets import KEYED_CRAWL_INDEX, read_table
+from capturelake.sources.datasets import crawl_index_table, read_table
 from capturelake.sources.index_lines import skipped, usable
 
 
@@ -88,7 +88,7 @@ def merge_crawl_lines(spark: SparkSession, index: str, lines: str, output: str,
     The first run starts the table from ``index``. Later runs read and write only the crawls that have new lines.
     Rows and lines without a time go to ``set_aside``.
     """
-    table = Table(spark, f"{output}/captures", f"{KEYED_CRAWL_INDEX}, action string", partition="crawl_id")
+    table = crawl_index_table(spark, f"{output}/captures", "action string")
     parsed = _parsed_crawl_lines(spark, lines, text_files)
     received = usable(parsed).where(has_time())
     if table.exists():

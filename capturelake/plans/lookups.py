@@ -84,7 +84,7 @@ def look_up_crawls_live(
     spark: SparkSession, lookups: str, catalog: str, service: str, output: str, client: Client = Client()
 ) -> DataFrame:
     """Put crawl lookups to an index service and write its answers to ``captures``; invalid ones go to ``refused``."""
-    manifest = crawl_manifest(_crawl_lookups(spark, lookups, output), read_catalog(spark, catalog), service)
+    manifest = crawl_manifest(_crawl_lookups(spark, lookups, output), read_catalog(spark, catalog, client), service)
     return publish(ask_crawl_service(manifest, client), f"{output}/captures")
 
 

@@ -1,63 +1,132 @@
-"""Both archives as SQL table functions.
+"""Both archives as SQL table functions, over stored tables or over the archives' services.
 
 ::
 
     SELECT url, octet_length(response.body)
     FROM history_index(url_pattern => 'portal.example/docs/*', collapse => 'digest', max_results => 500)
 
-The functions are written in SQL, so Spark folds their arguments into the plan: the URL pattern reaches the scan, and
-content is read only if the statement selects it, and then only for the captures that are returned.
+The functions are themselves written in SQL, so Spark folds their arguments into the plan: the URL pattern reaches the
+scan, and content is read only if the statement selects it, and then only for the captures that are returned.
+
+Each function is a chain of three named queries. ``returned`` has the captures, ``served`` adds their bytes and any
+error, and the last one decodes. The first two come in one form for a stored table and one for a service.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from capturelake.functions import requests
 from capturelake.functions.compression import compression_of, inflate_body, inflate_member
 from capturelake.functions.expression import quote, quote_all
 from capturelake.functions.records import record_fields
-from capturelake.functions.requests import (
-    CRAWL_SERVICE,
-    DEFAULT_MAX_RESULTS,
-    HISTORY_SERVICE,
-    crawl_request_query,
-    crawl_request_url,
-    history_request_url,
-)
 from capturelake.functions.times import utc_month, utc_year
-from capturelake.functions.urls import matches_pattern, names_a_url
+from capturelake.functions.urls import in_scope, names_a_url, pattern_scope, pattern_stem
 from capturelake.operators.content import BAD_POINTER, HAS_ADDRESS, HAS_POINTER, MISSING_FILE, NOT_STORED
 from capturelake.operators.crawls import catalog_entries, chosen_crawl_ids
 from capturelake.operators.selection import with_urlkey
 from capturelake.operators.thinning import collapse_parts, collapse_value
 from capturelake.operators.validation import CRAWL_FIELD_NAMES, HISTORY_FIELD_NAMES, is_valid_collapse
-from capturelake.schemas import CRAWL_COLUMNS, CRAWL_ORDER, HISTORY_COLUMNS, HISTORY_ORDER
-from capturelake.sources.http import DEFAULT_TIMEOUT_SECONDS, NO_ADDRESS
+from capturelake.schemas import CDX_FIELDS, CRAWL_COLUMNS, CRAWL_ORDER, HISTORY_COLUMNS, HISTORY_ORDER
+from capturelake.sources import index_lines
+from capturelake.sources.http import DEFAULT_TIMEOUT_SECONDS, NO_ADDRESS, Client
 from capturelake.sources.warc import BAD_GZIP, NO_DATA
 
-_SHARED_PARAMETERS = f"""
+_HISTORY, _CRAWL = ", ".join(HISTORY_COLUMNS), ", ".join(CRAWL_COLUMNS)
+
+_PARAMETERS = f"""
     url_pattern STRING,
-    max_results BIGINT DEFAULT {DEFAULT_MAX_RESULTS},
+    max_results BIGINT DEFAULT {requests.DEFAULT_MAX_RESULTS},
     debug BOOLEAN DEFAULT false,
     timeout BIGINT DEFAULT {DEFAULT_TIMEOUT_SECONDS},
     from_ts TIMESTAMP DEFAULT NULL,
     to_ts TIMESTAMP DEFAULT NULL,
     status INT DEFAULT NULL,
     media_type STRING DEFAULT NULL"""
+_HISTORY_PARAMETERS = f"{_PARAMETERS}, collapse STRING DEFAULT NULL, latest BOOLEAN DEFAULT false"
+_CRAWL_PARAMETERS = f"{_PARAMETERS}, crawl_ids ARRAY<STRING> DEFAULT NULL"
 
-_SHARED_REFUSALS = {
+_REFUSALS = {
     f"NOT {names_a_url.sql('url_pattern')}": "A URL pattern is required",
     "least(max_results, timeout) < 0": "max_results and timeout cannot be negative",
-    "debug IS NULL": "debug must be true or false",
+    "debug IS NULL OR timeout IS NULL": "debug and timeout cannot be null",
 }
+_HISTORY_REFUSALS = _REFUSALS | {f"NOT {is_valid_collapse.sql('collapse')}": "collapse must be field or field:N"}
 
 _IS_SELECTED = f"""
-    {matches_pattern.sql("urlkey", "url_pattern")}
+    {in_scope.sql("urlkey", "scope", "stem")}
     AND (from_ts IS NULL OR captured_at >= from_ts) AND (to_ts IS NULL OR captured_at <= to_ts)
     AND (status IS NULL OR statuscode = status) AND (media_type IS NULL OR mimetype = media_type)"""
+_SCOPE = f"{pattern_scope.sql('url_pattern')} AS scope, {pattern_stem.sql('url_pattern')} AS stem"
+_CHOSEN_CRAWLS = chosen_crawl_ids.sql("entries", "crawl_ids", "from_ts", "to_ts")
 
-_REQUEST_FILTERS = """filter(
+# The arguments as the columns of a lookup, from which a request is built.
+_FILTERS = """filter(
     array(struct('statuscode' AS field, 'eq' AS op, string(status) AS operand),
           struct('mimetype' AS field, 'eq' AS op, media_type AS operand)),
-    f -> f.operand IS NOT NULL)"""
+    f -> f.operand IS NOT NULL) AS filters"""
+_HISTORY_LOOKUP = f"""array({quote_all(HISTORY_FIELD_NAMES)}) AS field_names, {_FILTERS},
+                      0 AS skip_rows, array(collapse) AS collapses"""
+_CRAWL_LOOKUP = f"array({quote_all(CRAWL_FIELD_NAMES)}) AS field_names, {_FILTERS}"
+
+
+def register_table_functions(
+    spark: SparkSession,
+    history: DataFrame | str,
+    bodies: DataFrame | str,
+    crawls: DataFrame | str,
+    warcs: DataFrame | str,
+    catalog: DataFrame,
+    client: Client = Client(),
+) -> None:
+    """Register ``history_index(...)`` and ``crawl_index(...)``. Each source is a table or the address of a service.
+
+    Both take ``url_pattern`` and, by name, ``max_results`` (100; null lifts the limit of a stored index), ``from_ts``,
+    ``to_ts``, ``status``, ``media_type``, ``timeout`` (180 seconds per download) and ``debug``, which fills the last
+    column ``request_url``. ``history_index`` also takes ``collapse`` and ``latest``; ``crawl_index`` ``crawl_ids``.
+    """
+    entries = catalog_entries(catalog)
+    if isinstance(crawls, DataFrame):
+        crawls = with_urlkey(crawls.withColumn("entries", entries.scalar()))
+    sources = {"history": history, "bodies": bodies, "crawls": crawls, "warcs": warcs, "catalog": entries}
+    for name, source in sources.items():
+        if isinstance(source, DataFrame):
+            source.createOrReplaceTempView(f"capturelake_{name}")
+    spark.udf.register("capturelake_inflate_body", inflate_body)
+    spark.udf.register("capturelake_inflate_member", inflate_member)
+    spark.udf.register("capturelake_download", client.as_udf())
+    spark.sql(_history_function(history, bodies))
+    spark.sql(_crawl_function(crawls, warcs))
+
+
+def _history_function(index: DataFrame | str, bodies: DataFrame | str) -> str:
+    is_stored = isinstance(index, DataFrame)
+    request = requests.history_request_url.sql(requests.HISTORY_SERVICE if is_stored else index)
+    body = f"coalesce(capturelake_inflate_body(nvl2({compression_of.sql('bytes')}, bytes, NULL)), bytes)"
+    return f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION history_index({_HISTORY_PARAMETERS}) RETURNS TABLE RETURN
+        WITH returned AS ({_stored_history() if is_stored else _asked_history(request)}),
+             served AS ({_stored_bodies() if isinstance(bodies, DataFrame) else _replayed_bodies(bodies)})
+        SELECT url, captured_at, urlkey, mimetype, statuscode, digest, length,
+               struct({body} AS body, if({HAS_ADDRESS}, error, '{NO_ADDRESS}') AS error) AS response,
+               {utc_year.sql("captured_at")} AS year, {utc_month.sql("captured_at")} AS month,
+               if(debug, {request}, NULL) AS request_url
+        FROM (SELECT *, {_HISTORY_LOOKUP} FROM served)"""
+
+
+def _crawl_function(index: DataFrame | str, warcs: DataFrame | str) -> str:
+    is_stored = isinstance(index, DataFrame)
+    service = requests.CRAWL_SERVICE if is_stored else index
+    request = requests.crawl_request_url.sql("crawl_id", requests.crawl_request_query.sql(), service)
+    error = f"""CASE WHEN NOT {HAS_POINTER} THEN '{BAD_POINTER}' WHEN bytes IS NULL THEN error
+                     WHEN bytes = X'' THEN '{NO_DATA}' WHEN record IS NULL THEN '{BAD_GZIP}' END"""
+    return f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION crawl_index({_CRAWL_PARAMETERS}) RETURNS TABLE RETURN
+        WITH returned AS ({_stored_crawls() if is_stored else _asked_crawls(request)}),
+             served AS ({_stored_ranges() if isinstance(warcs, DataFrame) else _downloaded_ranges(warcs)})
+        SELECT {_CRAWL}, nvl2(record, warc, NULL) AS warc,
+               struct(response.body, response.headers, response.http_version, {error} AS error) AS response,
+               if(debug, {request}, NULL) AS request_url
+        FROM (SELECT *, {", ".join(record_fields("record"))}, {_CRAWL_LOOKUP}
+              FROM (SELECT *, capturelake_inflate_member(bytes) AS record FROM served))"""
 
 
 def _accepted(refusals: dict[str, str]) -> str:
@@ -69,8 +138,12 @@ def _accepted(refusals: dict[str, str]) -> str:
     return f"variant_get(CAST(CASE {cases} ELSE 'true' END AS VARIANT), '$', 'boolean')"
 
 
+def _nulls_last(columns: tuple[str, ...]) -> str:
+    return ", ".join(f"{name} NULLS LAST" for name in columns)
+
+
 def _limited(source: str, groups: list[str], order: str) -> str:
-    """The first ``max_results`` rows per group, all if that is null.
+    """The first ``max_results`` rows per group.
 
     Spark applies a limit of up to 1000 before the shuffle. For a larger one, each partition is cut down first.
     """
@@ -84,110 +157,93 @@ def _limited(source: str, groups: list[str], order: str) -> str:
         ) WHERE max_results IS NULL OR place <= max_results"""
 
 
-def _nulls_last(columns: tuple[str, ...]) -> str:
-    return ", ".join(f"{name} NULLS LAST" for name in columns)
+def _stored_history() -> str:
+    """The collapse works in slices and then on their edges, like :class:`capturelake.operators.runs.Runs`."""
+    order = _nulls_last(HISTORY_ORDER)
+    range_key = ", ".join(f"isnull({name}), {name}" for name in HISTORY_ORDER)
+    return f"""
+        WITH scoped AS (
+            SELECT {_HISTORY}, {_SCOPE} FROM capturelake_history WHERE {_accepted(_HISTORY_REFUSALS)}
+        ), sliced AS (
+            SELECT *, spark_partition_id() AS slice,
+                   struct({collapse_value.sql(collapse_parts.sql("collapse"))} AS text) AS value
+            FROM (SELECT /*+ REPARTITION_BY_RANGE(range_key) */ * FROM (
+                SELECT *, struct({range_key}, spark_partition_id()) AS range_key
+                FROM scoped WHERE collapse IS NOT NULL AND {_IS_SELECTED}))
+        ), inside_slices AS (
+            SELECT *, lag(value) OVER in_slice AS near, lead(value) OVER in_slice IS NULL AS is_last
+            FROM sliced WINDOW in_slice AS (PARTITION BY slice ORDER BY {order})
+        ), across_slices AS (
+            SELECT *, lag(value) OVER (PARTITION BY if(near IS NULL OR is_last, -1, slice) ORDER BY slice, is_last) far
+            FROM inside_slices WHERE is_last OR NOT value <=> near
+        ), collapsed AS (
+            SELECT {_HISTORY} FROM across_slices WHERE NOT value <=> coalesce(near, far)
+            UNION ALL SELECT {_HISTORY} FROM scoped WHERE collapse IS NULL AND {_IS_SELECTED}
+        )
+        {_limited("collapsed", [], f"if(latest, captured_at, NULL) DESC NULLS LAST, {order}")}"""
+
+
+def _stored_crawls() -> str:
+    selected = f"""(
+        SELECT urlkey, {_CRAWL} FROM (SELECT *, {_SCOPE} FROM capturelake_crawls WHERE {_accepted(_REFUSALS)})
+        WHERE {_IS_SELECTED} AND array_contains({_CHOSEN_CRAWLS}, crawl_id))"""
+    return _limited(selected, ["crawl_id"], _nulls_last(CRAWL_ORDER))
+
+
+def _answer_lines(lookups: str, request: str) -> str:
+    """Each row of ``lookups`` with every ``raw_line`` of the answer to its request."""
+    content = "nvl2(answer.error, raise_error('The index request failed: ' || answer.error), answer.content)"
+    return f"""
+        SELECT *, encode(line, 'ISO-8859-1') AS raw_line
+        FROM (SELECT *, capturelake_download({request}, NULL, NULL, timeout) AS answer FROM ({lookups}))
+        LATERAL VIEW explode(split(decode({content}, 'ISO-8859-1'), '\\n')) AS line"""
 
 
-def _history_function(service: str) -> str:
-    order = _nulls_last(HISTORY_ORDER)
-    range_key = ", ".join(f"{name} IS NULL, {name}" for name in HISTORY_ORDER)
-    refusals = _SHARED_REFUSALS | {f"NOT {is_valid_collapse.sql('collapse')}": "collapse must be field or field:N"}
+def _asked_history(request: str) -> str:
+    lines = _answer_lines(f"SELECT {_HISTORY_LOOKUP} FROM range(1) WHERE {_accepted(_HISTORY_REFUSALS)}", request)
+    line = index_lines.split_history_line.sql("raw_line", f"array({quote_all(CDX_FIELDS)})")
+    parsed = f"SELECT {', '.join(index_lines.history_fields('parts'))} FROM (SELECT {line} AS parts FROM ({lines}))"
+    return f"SELECT {_HISTORY} FROM ({parsed}) WHERE problem IS NULL"
+
+
+def _asked_crawls(request: str) -> str:
+    lookups = f"SELECT explode({_CHOSEN_CRAWLS}) AS crawl_id, {_CRAWL_LOOKUP} FROM capturelake_catalog"
+    lines = _answer_lines(f"{lookups} WHERE {_accepted(_REFUSALS)}", request)
+    split = f"SELECT *, {index_lines.split_crawl_line.sql('raw_line')} AS parts FROM ({lines})"
+    parsed = f"SELECT crawl_id, {', '.join(index_lines.crawl_fields('parts'))} FROM ({split})"
+    return f"SELECT {_CRAWL} FROM ({parsed}) WHERE problem IS NULL"
+
+
+def _stored_bodies() -> str:
     return f"""
-    CREATE OR REPLACE TEMPORARY FUNCTION history_index(
-        {_SHARED_PARAMETERS}, collapse STRING DEFAULT NULL, latest BOOLEAN DEFAULT false
-    ) RETURNS TABLE RETURN
-    WITH selected AS (
-        SELECT * FROM capturelake_history WHERE {_accepted(refusals)} AND {_IS_SELECTED}
-    ), sliced AS (
-        SELECT *, spark_partition_id() AS slice, struct({collapse_value.sql(collapse_parts.sql("collapse"))} AS text) AS value FROM (
-            SELECT /*+ REPARTITION_BY_RANGE(range_key, origin) */ *
-            FROM (SELECT *, struct({range_key}) AS range_key, spark_partition_id() AS origin
-                  FROM selected WHERE collapse IS NOT NULL))
-    ), inside_slices AS (
-        SELECT *, lag(value) OVER in_slice AS before, lead(value) OVER in_slice IS NULL AS is_last
-        FROM sliced WINDOW in_slice AS (PARTITION BY slice ORDER BY {order})
-    ), across_slices AS (
-        SELECT *, lag(value) OVER (PARTITION BY if(before IS NULL OR is_last, -1, slice) ORDER BY slice, is_last) AS far
-        FROM inside_slices WHERE is_last OR NOT value <=> before
-    ), collapsed AS (
-        SELECT {", ".join(HISTORY_COLUMNS)} FROM across_slices WHERE NOT value <=> coalesce(before, far)
-        UNION ALL SELECT {", ".join(HISTORY_COLUMNS)} FROM selected WHERE collapse IS NULL
-    ), returned AS (
-        {_limited("collapsed", [], f"if(latest, captured_at, NULL) DESC NULLS LAST, {order}")}
-    ), served AS (
-        SELECT url, captured_at, first(body) AS body
-        FROM capturelake_bodies LEFT SEMI JOIN returned USING (url, captured_at)
-        WHERE {HAS_ADDRESS} GROUP BY url, captured_at
-    )
-    SELECT url, captured_at, urlkey, mimetype, statuscode, digest, length,
-           struct(coalesce(capturelake_inflate_body(nvl2({compression_of.sql("body")}, body, NULL)), body) AS body,
-                  CASE WHEN NOT {HAS_ADDRESS} THEN '{NO_ADDRESS}' WHEN body IS NULL THEN '{NOT_STORED}' END AS error
-           ) AS response,
-           {utc_year.sql("captured_at")} AS year, {utc_month.sql("captured_at")} AS month,
-           if(debug, {history_request_url.sql(service)}, NULL) AS request_url
-    FROM (SELECT *, array({quote_all(HISTORY_FIELD_NAMES)}) AS field_names, {_REQUEST_FILTERS} AS filters,
-                 0 AS skip_rows, array(collapse) AS collapses
-          FROM returned LEFT JOIN served USING (url, captured_at))"""
-
-
-def _crawl_function(service: str) -> str:
+        SELECT *, nvl2(bytes, NULL, '{NOT_STORED}') AS error FROM returned LEFT JOIN (
+            SELECT url, captured_at, first(body) AS bytes
+            FROM capturelake_bodies LEFT SEMI JOIN returned USING (url, captured_at)
+            WHERE {HAS_ADDRESS} GROUP BY url, captured_at
+        ) USING (url, captured_at)"""
+
+
+def _stored_ranges() -> str:
     return f"""
-    CREATE OR REPLACE TEMPORARY FUNCTION crawl_index(
-        {_SHARED_PARAMETERS}, crawl_ids ARRAY<STRING> DEFAULT NULL
-    ) RETURNS TABLE RETURN
-    WITH selected AS (
-        SELECT urlkey, {", ".join(CRAWL_COLUMNS)} FROM capturelake_crawls
-        WHERE {_accepted(_SHARED_REFUSALS)} AND {_IS_SELECTED}
-          AND array_contains({chosen_crawl_ids.sql("entries", "crawl_ids", "from_ts", "to_ts")}, crawl_id)
-    ), returned AS (
-        {_limited("selected", ["crawl_id"], _nulls_last(CRAWL_ORDER))}
-    ), ranges AS (
-        SELECT filename, byte_offset, length,
-               first(substring(file_bytes, int(least(byte_offset, length(file_bytes))) + 1,
-                               int(least(length, length(file_bytes))))) AS bytes
-        FROM capturelake_warcs JOIN returned USING (filename)
-        WHERE {HAS_POINTER} GROUP BY filename, byte_offset, length
-    ), parsed AS (
-        SELECT *, {", ".join(record_fields("record"))},
-               array({quote_all(CRAWL_FIELD_NAMES)}) AS field_names, {_REQUEST_FILTERS} AS filters
-        FROM (SELECT *, capturelake_inflate_member(bytes) AS record
-              FROM returned LEFT JOIN ranges USING (filename, byte_offset, length))
-    )
-    SELECT {", ".join(CRAWL_COLUMNS)}, nvl2(record, warc, NULL) AS warc,
-           struct(response.body, response.headers, response.http_version,
-                  CASE WHEN NOT {HAS_POINTER} THEN '{BAD_POINTER}' WHEN bytes IS NULL THEN '{MISSING_FILE}'
-                       WHEN bytes = X'' THEN '{NO_DATA}' WHEN record IS NULL THEN '{BAD_GZIP}' END AS error
-           ) AS response,
-           if(debug, {crawl_request_url.sql("crawl_id", crawl_request_query.sql(), service)}, NULL) AS request_url
-    FROM parsed"""
+        SELECT *, '{MISSING_FILE}' AS error FROM returned LEFT JOIN (
+            SELECT filename, byte_offset, length,
+                   first(substring(file_bytes, int(least(byte_offset, length(file_bytes))) + 1,
+                                   int(least(length, length(file_bytes))))) AS bytes
+            FROM capturelake_warcs JOIN returned USING (filename)
+            WHERE {HAS_POINTER} GROUP BY filename, byte_offset, length
+        ) USING (filename, byte_offset, length)"""
 
 
-def register_table_functions(
-    spark: SparkSession,
-    history: DataFrame,
-    bodies: DataFrame,
-    crawls: DataFrame,
-    warc_files: DataFrame,
-    catalog: DataFrame,
-    history_service: str = HISTORY_SERVICE,
-    crawl_service: str = CRAWL_SERVICE,
-) -> None:
-    """Register ``history_index(...)`` and ``crawl_index(...)`` over these tables for the session.
+def _downloaded(url: str, byte_range: str) -> str:
+    fetched = f"SELECT *, capturelake_download({url}, {byte_range}, timeout) AS download FROM returned"
+    return f"SELECT *, download.content AS bytes, download.error FROM ({fetched})"
 
-    Both take ``url_pattern`` and, by name, ``max_results`` (100; null for all), ``from_ts``, ``to_ts``, ``status``,
-    ``media_type``, ``timeout`` (180; stored content never waits) and ``debug``, which fills the last column
-    ``request_url`` with the request that would put the same question to the service. ``history_index`` also takes
-    ``collapse`` and ``latest``, and ``crawl_index`` takes ``crawl_ids``.
-    """
-    views = {
-        "capturelake_history": with_urlkey(history).select(*HISTORY_COLUMNS),
-        "capturelake_bodies": bodies,
-        "capturelake_crawls": with_urlkey(crawls.withColumn("entries", catalog_entries(catalog).scalar())),
-        "capturelake_warcs": warc_files,
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    for name, function in {"capturelake_inflate_body": inflate_body, "capturelake_inflate_member": inflate_member}.items():
-        spark.udf.register(name, function)
-    spark.sql(_history_function(history_service))
-    spark.sql(_crawl_function(crawl_service))
+
+def _replayed_bodies(service: str) -> str:
+    url = requests.replay_url.sql("url", "captured_at", service)
+    return _downloaded(f"if({HAS_ADDRESS}, {url}, NULL)", "NULL, NULL")
+
+
+def _downloaded_ranges(service: str) -> str:
+    url = f"{quote(service.rstrip('/'))} || '/' || filename"
+    return _downloaded(f"if({HAS_POINTER}, {url}, NULL)", "byte_offset, length")

@@ -5,9 +5,26 @@ return what they read back. Where plain SQL can state a query's result, ``sql/<q
 and the tests hold the query against it.
 """
 
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions of this package's modules."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def equivalent_sql(name: str) -> str:
     """The statement in ``sql/<name>.sql``, with each ``{{other}}`` replaced by the statement of that name."""

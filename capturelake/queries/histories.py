@@ -73,8 +73,7 @@ def dead_page_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_change_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each visit since 2024, how likely the page was to have changed, as learned from the visits before 2024."""
-    forecast = forecasts.forecast_changes(_history(spark, data_dir), learn_before="2024-01-01")
-    return forecast.select("urlkey", "captured_at", "previous_at", "changed", "probability")
+    return forecasts.forecast_changes(_history(spark, data_dir), learn_before="2024-01-01")
 
 
 def media_type_from_url(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def latest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 largest captures of the history."""
     measured = _index(spark, data_dir, "length").where("length IS NOT NULL")
-    largest = take_ordered(measured, 100, [F.bitwise_not("length"), *INDEX_ORDER])
+    largest = take_ordered(measured, 100, ["~length", *INDEX_ORDER])
     return largest.selectExpr("int(row_no) AS place", "length", *INDEX_ORDER)
 
 

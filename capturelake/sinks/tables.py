@@ -48,6 +48,10 @@ class Table:
         """Whether anything was ever written here in this layout, completely or not."""
         return bool(self._started_versions())
 
+    def is_divided_by(self, column: str) -> bool:
+        folders = (f"{self.location}/{version}" for version in self.live_versions())
+        return any(storage.child_names(self.spark, folder, f"{column}=*") for folder in folders)
+
     def live_versions(self) -> list[str]:
         """The subfolders that make up the table, newest first. Any other may be cleared away."""
         live = []

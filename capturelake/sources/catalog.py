@@ -1,13 +1,18 @@
 """The catalog of crawls: a JSON array with the newest crawl first."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from capturelake.functions.expression import quote
 from capturelake.functions.times import parse_iso_seconds
+from capturelake.session import materialize
+from capturelake.sinks.tables import Table
 from capturelake.sources.datasets import read_table
+from capturelake.sources.http import Client, is_service
 from capturelake.sources.index_lines import STRICT_JSON
 
+_CATALOG = "pos int, crawl_id string, name string, from_ts timestamp, to_ts timestamp, is_latest boolean"
 _ENTRY = "id string, name string, `from` string, `to` string"
 _UNUSABLE = "The newest download of the crawl catalog is empty, is not a JSON array or has no entry with an id"
 
@@ -17,24 +22,38 @@ def parse_catalog(fetches: DataFrame) -> DataFrame:
 
     A download without any crawl fails the job: an older one would silently point at the wrong latest crawl.
     """
-    document = fetches.agg(F.from_json(F.max_by("catalog_json", "fetched_at"), "array<string>", STRICT_JSON).alias("all"))
-    crawls = document.selectExpr(
-        f"filter(transform(all, text -> from_json(text, {quote(_ENTRY)})), entry -> entry.id != '') AS crawls"
-    )
-    entries = crawls.selectExpr(f"posexplode(if(size(crawls) > 0, crawls, raise_error({quote(_UNUSABLE)}))) AS (pos, e)")
-    return entries.selectExpr(
-        "pos",
-        "e.id AS crawl_id",
-        "coalesce(e.name, '') AS name",
-        f"{parse_iso_seconds.sql('e.from')} AS from_ts",
-        f"{parse_iso_seconds.sql('e.to')} AS to_ts",
-        "pos = 0 AS is_latest",
+    texts = f"from_json(max_by(catalog_json, fetched_at), 'array<string>', {STRICT_JSON})"
+    crawls = f"filter(transform(texts, text -> from_json(text, {quote(_ENTRY)})), entry -> entry.id != '')"
+    return (
+        fetches.selectExpr(f"{texts} AS texts")
+        .selectExpr(f"posexplode(if(size({crawls}) > 0, {crawls}, raise_error({quote(_UNUSABLE)}))) AS (pos, entry)")
+        .selectExpr(
+            "pos",
+            "entry.id AS crawl_id",
+            "coalesce(entry.name, '') AS name",
+            f"{parse_iso_seconds.sql('entry.from')} AS from_ts",
+            f"{parse_iso_seconds.sql('entry.to')} AS to_ts",
+            "pos = 0 AS is_latest",
+        )
     )
 
 
-def read_catalog(spark: SparkSession, location: str) -> DataFrame:
-    """The catalog from a ``.json`` file or from a table of downloads."""
+def read_catalog(spark: SparkSession, location: str, client: Client = Client()) -> DataFrame:
+    """The catalog from an HTTP address, a ``.json`` file, a table of downloads or a catalog that was loaded before."""
+    if is_service(location):
+        return parse_catalog(_download(spark, location, client))
     if location.endswith(".json"):
         files = spark.read.text(location, wholetext=True)
-        return parse_catalog(files.selectExpr("_metadata.file_modification_time AS fetched_at", "value AS catalog_json"))
-    return parse_catalog(read_table(spark, location, "catalog_fetches"))
+        return parse_catalog(files.selectExpr("_metadata.file_modification_time fetched_at", "value catalog_json"))
+    loaded = Table(spark, location, _CATALOG)
+    return loaded.read() if loaded.was_started() else parse_catalog(read_table(spark, location, "catalog_fetches"))
+
+
+def _download(spark: SparkSession, url: str, client: Client) -> DataFrame:
+    """Fetched once and kept, so that all steps of a job see the same catalog."""
+
+    def fetch(request: dict) -> Iterator[tuple]:
+        yield request["fetched_at"], client.require(url).decode("utf-8", "replace")
+
+    now = spark.sql("SELECT current_timestamp() AS fetched_at")
+    return materialize(client.for_each(now, fetch, "fetched_at timestamp, catalog_json string"))

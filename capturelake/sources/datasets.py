@@ -5,7 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from capturelake import schemas
 from capturelake.sinks.tables import Table
 
-KEYED_CRAWL_INDEX = f"{schemas.CRAWL_INDEX}, urlkey string"
+
+def crawl_index_table(spark: SparkSession, location: str, *more_columns: str) -> Table:
+    """A crawl index as this library stores it: divided by crawl, and with the key of each URL."""
+    schema = ", ".join([schemas.CRAWL_INDEX, "urlkey string", *more_columns])
+    return Table(spark, location, schema, partition="crawl_id")
 
 
 def location_of(data_dir: str, name: str) -> str:
@@ -20,13 +24,12 @@ def locations(data_dir: str, *names: str) -> list[str]:
 def read_table(spark: SparkSession, location: str, kind: str) -> DataFrame:
     """Read plain Parquet, or a table that a job of this library wrote, as one of :data:`schemas.TABLES`.
 
-    Crawl indexes of this library store their keys, so URL patterns reach the scan there too.
+    Crawl indexes that are divided by crawl also store their keys, so URL patterns reach the scan there too.
     """
-    if kind == "crawl_captures":
-        table = Table(spark, location, KEYED_CRAWL_INDEX, partition="crawl_id")
-    else:
-        table = Table(spark, location, schemas.TABLES[kind])
-    return table.read() if table.was_started() else spark.read.schema(schemas.TABLES[kind]).parquet(location)
+    table = Table(spark, location, schemas.TABLES[kind])
+    if not table.was_started():
+        return spark.read.schema(schemas.TABLES[kind]).parquet(location)
+    return crawl_index_table(spark, location).read() if table.is_divided_by("crawl_id") else table.read()
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,11 +8,13 @@ import urllib.request
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import punctuation
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from capturelake.storage import flat_map_rows
 
@@ -39,6 +41,10 @@ class Download(NamedTuple):
     error: str | None
 
 
+def is_service(location: str) -> bool:
+    return location.startswith(("http://", "https://"))
+
+
 def http_get(url: str, byte_range: ByteRange | None, seconds: float) -> bytes:
     """The default transport. It never decodes content, and refuses a whole file in answer to a range."""
     request = urllib.request.Request(urllib.parse.quote(url, safe=punctuation), headers={"User-Agent": "capturelake"})
@@ -84,6 +90,13 @@ class Client:
                 return Download(None, verdict)
         return Download(None, TIMED_OUT % (self.timeout - seconds_left, self.timeout))
 
+    def require(self, url: str) -> bytes:
+        """Like :meth:`download`, for an answer without which the job cannot go on."""
+        content, error = self.download(url)
+        if error:
+            raise FetchError(f"The request {url} failed: {error}")
+        return content
+
     def for_each(self, requests: DataFrame, handle: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
         """Run ``handle``, which makes the request for one row, on every row of ``requests``."""
 
@@ -99,6 +112,22 @@ class Client:
 
         return flat_map_rows(requests.repartition(self.tasks, *requests.columns), handle_all, schema)
 
+    def as_udf(self) -> Callable[..., Column]:
+        """:meth:`download` as a function of URL, offset, length and timeout for SQL. A null URL is not requested."""
+        download_type = pa.struct([("content", pa.binary()), ("error", pa.string())])
+
+        def download_one(url: str | None, offset: int | None, length: int | None, timeout: int) -> Download | None:
+            return url and replace(self, timeout=timeout).download(url, None if offset is None else (offset, length))
+
+        @F.arrow_udf("content binary, error string")
+        def download_all(urls: pa.Array, offsets: pa.Array, lengths: pa.Array, timeouts: pa.Array) -> pa.Array:
+            with ThreadPoolExecutor(self.threads) as pool:
+                arguments = (column.to_pylist() for column in (urls, offsets, lengths, timeouts))
+                return pa.array(list(pool.map(download_one, *arguments)), download_type)
+
+        # Spark would evaluate a deterministic function once for a filter and again for the result.
+        return download_all.asNondeterministic()
+
 
 def _final_error(failures: list[str]) -> str | None:
     """Why a download stops after these failures; None if it goes on."""

@@ -8,18 +8,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capturelake.functions.expression import quote_all
+from capturelake.functions.expression import quote, quote_all, sql_expression
 from capturelake.functions.text import index_number, repair_utf8, repaired_byte_count
 from capturelake.functions.times import parse_time_digits
 from capturelake.operators.relational import with_column_once
 from capturelake.schemas import CDX_FIELDS
+from capturelake.storage import SOURCE_FILE
 
 # Numbers may be quoted, so they are read as text. The URL keeps its JSON type, because only text counts.
 _CRAWL_LINE = (
     "url: variant, timestamp: string, mime: string, status: string, "
     "digest: string, filename: string, offset: string, length: string"
 )
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_TOKEN = r"\S+"
 
 
 def _read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -28,7 +30,7 @@ def _read_lines(spark: SparkSession, location: str) -> DataFrame:
         "monotonically_increasing_id() AS line_id",
         "_metadata.file_modification_time AS received_at",
         "binary(value) AS raw_line",
-        "_metadata.file_path AS source_file",
+        f"{SOURCE_FILE} AS source_file",
     )
 
 
@@ -41,51 +43,77 @@ def read_history_files(spark: SparkSession, location: str, field_names: Sequence
 
 def read_crawl_files(spark: SparkSession, location: str) -> DataFrame:
     """JSON index files in one folder per crawl, named ``<id>`` or ``crawl_id=<id>``, in the form of ``crawl_lines``."""
-    folder = "url_decode(replace(split_part(source_file, '/', -2), '+', '%2B'))"
-    return _read_lines(spark, location).withColumn("crawl_id", F.expr(f"regexp_replace({folder}, '^crawl_id=', '')"))
+    crawl_id = F.expr("regexp_replace(split_part(source_file, '/', -2), '^crawl_id=', '')")
+    return _read_lines(spark, location).withColumn("crawl_id", crawl_id)
+
+
+@sql_expression
+def split_history_line(raw: str, field_names: str) -> str:
+    """A CDX line's ``tokens``, and the ``fields`` that they stand for."""
+    return f"""struct(regexp_extract_all({repair_utf8.sql(raw)}, {quote(_TOKEN)}, 0) AS tokens,
+                      array_intersect(array({quote_all(CDX_FIELDS)}), {field_names}) AS fields)"""
+
+
+def history_fields(parts: str) -> list[str]:
+    """Select items for the history columns and the ``problem`` of a line split by :func:`split_history_line`."""
+
+    def token(field: str) -> str:
+        return f"get({parts}.tokens, int(array_position({parts}.fields, '{field}')) - 1)"
+
+    def number(field: str, sql_type: str) -> str:
+        return f"nvl2({token(field)}, {index_number.sql(token(field), sql_type)}, NULL)"
+
+    return [
+        f"{token('urlkey')} AS urlkey",
+        f"{parse_time_digits.sql(token('timestamp'))} AS captured_at",
+        f"{token('original')} AS url",
+        f"{token('mimetype')} AS mimetype",
+        f"{number('statuscode', 'int')} AS statuscode",
+        f"{token('digest')} AS digest",
+        f"{number('length', 'bigint')} AS length",
+        f"""CASE WHEN size({parts}.tokens) = 0 THEN 'blank'
+                 WHEN size({parts}.tokens) < size({parts}.fields) THEN 'too_few_fields' END AS problem""",
+    ]
 
 
 def parse_history_lines(lines: DataFrame) -> DataFrame:
     """Add the history columns to each line, null for fields that it does not hold, and its ``problem``."""
-    split = f"""struct(regexp_extract_all({repair_utf8.sql("raw_line")}, '\\\\S+', 0) AS tokens,
-                       array_intersect(array({quote_all(CDX_FIELDS)}), field_names) AS fields)"""
-    token = {name: f"get(_line.tokens, int(array_position(_line.fields, '{field}')) - 1)"
-             for field, name in CDX_FIELDS.items()}
-    columns = token | {
-        "captured_at": parse_time_digits.sql(token["captured_at"]),
-        "statuscode": f"nvl2({token['statuscode']}, {index_number.sql(token['statuscode'], 'int')}, NULL)",
-        "length": f"nvl2({token['length']}, {index_number.sql(token['length'], 'bigint')}, NULL)",
-        "problem": """CASE WHEN size(_line.tokens) = 0 THEN 'blank'
-                           WHEN size(_line.tokens) < size(_line.fields) THEN 'too_few_fields' END""",
-    }
-    return _with_columns(with_column_once(lines, "_line", F.expr(split)), columns).drop("_line")
+    split = with_column_once(lines, "_parts", split_history_line("raw_line", "field_names"))
+    return split.selectExpr("*", *history_fields("_parts")).drop("_parts")
+
+
+@sql_expression
+def split_crawl_line(raw: str) -> str:
+    """A JSON line's object, followed by a null.
+
+    The JSON reader ignores whatever follows an object. As the first of two array elements, a line has to be just one.
+    """
+    return f"from_json(concat('[', {repair_utf8.sql(raw)}, ',null]'), 'array<struct<{_CRAWL_LINE}>>', {STRICT_JSON})"
+
+
+def crawl_fields(parts: str) -> list[str]:
+    """Select items for the crawl columns and the ``problem`` of a ``raw_line`` split by :func:`split_crawl_line`."""
+    entry = f"get({parts}, 0)"
+    url = f"if(schema_of_variant({entry}.url) = 'STRING', string({entry}.url), '')"
+    return [
+        f"{url} AS url",
+        f"{parse_time_digits.sql(f'{entry}.timestamp')} AS captured_at",
+        f"coalesce({entry}.mime, '') AS mimetype",
+        f"{index_number.sql(f'{entry}.status', 'int')} AS statuscode",
+        f"coalesce({entry}.digest, '') AS digest",
+        f"coalesce({entry}.filename, '') AS filename",
+        f"{index_number.sql(f'{entry}.offset', 'bigint')} AS byte_offset",
+        f"{index_number.sql(f'{entry}.length', 'bigint')} AS length",
+        f"""CASE WHEN substring(raw_line, 1, 1) != binary('{{') THEN 'not_an_object'
+                 WHEN NOT array_size({parts}) <=> 2 OR get({parts}, 1) IS NOT NULL THEN 'malformed_json'
+                 WHEN {url} = '' THEN 'no_url' END AS problem""",
+    ]
 
 
 def parse_crawl_lines(lines: DataFrame) -> DataFrame:
     """Add the crawl columns to each line, ``''`` or 0 for keys that it lacks, and its ``problem``."""
-    # The JSON reader ignores whatever follows an object. As the first of two array elements, a line must be one object.
-    wrapped = F.concat(F.lit("["), repair_utf8("raw_line"), F.lit(",null]"))
-    parsed = with_column_once(lines, "_json", F.from_json(wrapped, f"array<struct<{_CRAWL_LINE}>>", STRICT_JSON))
-    entry = "get(_json, 0)"
-    url = f"if(schema_of_variant({entry}.url) = 'STRING', string({entry}.url), '')"
-    columns = {
-        "url": url,
-        "captured_at": parse_time_digits.sql(f"{entry}.timestamp"),
-        "mimetype": f"coalesce({entry}.mime, '')",
-        "statuscode": index_number.sql(f"{entry}.status", "int"),
-        "digest": f"coalesce({entry}.digest, '')",
-        "filename": f"coalesce({entry}.filename, '')",
-        "byte_offset": index_number.sql(f"{entry}.offset", "bigint"),
-        "length": index_number.sql(f"{entry}.length", "bigint"),
-        "problem": f"""CASE WHEN substring(raw_line, 1, 1) != binary('{{') THEN 'not_an_object'
-                            WHEN NOT array_size(_json) <=> 2 OR get(_json, 1) IS NOT NULL THEN 'malformed_json'
-                            WHEN {url} = '' THEN 'no_url' END""",
-    }
-    return _with_columns(parsed, columns).drop("_json")
-
-
-def _with_columns(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items()))
+    split = with_column_once(lines, "_parts", split_crawl_line("raw_line"))
+    return split.selectExpr("*", *crawl_fields("_parts")).drop("_parts")
 
 
 def usable(parsed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from capturelake.operators.relational import splittable_join
 from capturelake.schemas import CDX_FIELDS, CRAWL_COLUMNS, HISTORY_COLUMNS
-from capturelake.sources.http import Client, FetchError
+from capturelake.sources.http import Client
 from capturelake.sources.index_lines import parse_crawl_lines, parse_history_lines, usable
 
 
@@ -19,10 +19,7 @@ def answer_lines(manifest: DataFrame, client: Client) -> DataFrame:
 
     def ask(request: dict) -> Iterator[tuple]:
         url = request["request_url"]
-        content, error = client.download(url)
-        if error:
-            raise FetchError(f"The index request {url} failed: {error}")
-        return ((url, number, line) for number, line in enumerate(content.split(b"\n"), 1) if line)
+        return ((url, number, line) for number, line in enumerate(client.require(url).split(b"\n"), 1) if line)
 
     requests = manifest.select("request_url").distinct()
     lines = client.for_each(requests, ask, "request_url string, line_no bigint, raw_line binary")

@@ -4,14 +4,10 @@ from pyspark.sql import SparkSession
 
 from capturelake.sources.bodies import BodyStore, BodyTable, ReplayService
 from capturelake.sources.datasets import read_table
-from capturelake.sources.http import Client
+from capturelake.sources.http import Client, is_service
 from capturelake.sources.warc import WarcFolder, WarcService, WarcStore, WarcTable
 
 
-def is_service(location: str) -> bool:
-    return location.startswith(("http://", "https://"))
-
-
 def open_bodies(spark: SparkSession, location: str, client: Client = Client(), selective: bool = True) -> BodyStore:
     """A replay service for an HTTP address, else a table of bodies."""
     if is_service(location):

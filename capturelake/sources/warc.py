@@ -8,6 +8,7 @@ import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import BinaryIO, Protocol
+from urllib.parse import unquote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from capturelake.functions.compression import Inflated, first_stream
 from capturelake.session import shuffle_partitions
 from capturelake.sources.http import Client
-from capturelake.storage import flat_map_rows, full_uri
+from capturelake.storage import SOURCE_FILE, flat_map_rows, full_uri
 
 NO_DATA, BAD_GZIP = "no_data", "bad_gzip"
 
@@ -92,8 +93,7 @@ class WarcFolder:
                 yield from _walk(file, row["filename"])
 
         listing = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
-        relative = f"substr(_metadata.file_path, {len(root.rstrip('/')) + 2})"
-        names = listing.selectExpr(f"url_decode(replace({relative}, '+', '%2B')) AS filename")
+        names = listing.selectExpr(f"substr({SOURCE_FILE}, {len(unquote(root).rstrip('/')) + 2}) AS filename")
         return flat_map_rows(self._spread(names, "filename"), walk_files, _SCAN_SCHEMA)
 
     def _spread(self, work: DataFrame, *keys: str) -> DataFrame:
@@ -129,13 +129,18 @@ def _spans(ranges: DataFrame) -> DataFrame:
     )
 
 
+def _stays_inside(filename: str) -> bool:
+    """Whether a name from an index can be that of a file below a folder."""
+    steps = filename.encode().split(b"/")
+    return len(filename) <= 1024 and all(0 < len(step) <= 255 and step != b".." and b"\0" not in step for step in steps)
+
+
 def _opened(root: str, rows: Iterator[dict]) -> Iterator[tuple[BinaryIO, dict]]:
-    """Open each row's file in turn. Names that are missing or would lead out of the folder are passed over."""
+    """Open each row's file in turn, passing over those that the folder does not hold."""
     file_system, base = FileSystem.from_uri(root)
     for row in rows:
-        steps = row["filename"].split("/")
-        path = "/".join([base.rstrip("/"), *steps])
-        if {"", ".."}.isdisjoint(steps) and "\0" not in path and file_system.get_file_info(path).is_file:
+        path = f"{base.rstrip('/')}/{row['filename']}"
+        if _stays_inside(row["filename"]) and file_system.get_file_info(path).is_file:
             with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as file:
                 yield file, row
 

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# SQL for the location of the file that a row was read from, without percent-encoding.
+SOURCE_FILE = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
 _BATCH_BYTES = 16 * 1024 * 1024
 _BATCH_ROWS = 10_000
 

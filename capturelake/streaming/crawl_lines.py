@@ -7,7 +7,7 @@ from capturelake import schemas
 from capturelake.operators.crawls import crawl_sequence
 from capturelake.plans.ingest import in_crawl_layout
 from capturelake.sinks.tables import Table
-from capturelake.sources.datasets import KEYED_CRAWL_INDEX
+from capturelake.sources.datasets import crawl_index_table
 from capturelake.sources.index_lines import parse_crawl_lines, skipped, usable
 from capturelake.streaming.runner import Pace, run_stream
 
@@ -17,7 +17,7 @@ def stream_crawl_lines(spark: SparkSession, lines: str, output: str, pace: Pace
 
     A micro-batch is compared only with the stored captures of the crawls that it names.
     """
-    captures = Table(spark, f"{output}/captures", KEYED_CRAWL_INDEX, partition="crawl_id")
+    captures = crawl_index_table(spark, f"{output}/captures")
     skipped_lines = Table(spark, f"{output}/skipped", f"{schemas.TABLES['crawl_lines']}, problem string")
 
     def apply(batch: DataFrame, tag: str) -> None:
@@ -25,7 +25,7 @@ def stream_crawl_lines(spark: SparkSession, lines: str, output: str, pace: Pace
         skipped_lines.append(skipped(parsed), tag)
         received = usable(parsed).select(*schemas.CRAWL_COLUMNS)
         stored = captures.read_or_empty().where(F.array_contains(crawl_sequence(batch), F.col("crawl_id")))
-        new = received.distinct().subtract(stored.select(*schemas.CRAWL_COLUMNS))
+        new = received.subtract(stored.select(*schemas.CRAWL_COLUMNS))
         captures.append(in_crawl_layout(new.hint("rebalance", "crawl_id")), tag)
 
     run_stream(spark, lines, "crawl_lines", output, apply, pace)

@@ -65,7 +65,7 @@ def content_change_alerts(arrivals: DataFrame, current: DataFrame) -> DataFrame:
 
     timelines = Timelines.of(arrivals)
     in_time = timelines.look(instants, overtaken=least_after("turn")).where("overtaken IS NULL OR overtaken >= turn")
-    replacements = timelines.look(in_time, replaced=previous(F.struct("captured_at", "digest")))
+    replacements = timelines.look(in_time, replaced=previous("struct(captured_at, digest)"))
     return replacements.where("digest != replaced.digest").selectExpr(
         *PAGE_INSTANT, "digest", "replaced.captured_at AS previous_at", "replaced.digest AS previous_digest"
     )

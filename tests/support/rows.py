@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,16 @@ def values(rows: DataFrame) -> list:
     return [value for (value,) in tuples(rows)]
 
 
+def run_sql(statement: str, data_dir: str) -> list[tuple]:
+    """The rows that DuckDB gives for a statement over a data folder."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in schemas.TABLES:
+            path = Path(data_dir, f"{name}.parquet")
+            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return tuples(connection.sql(statement).to_arrow_table())
+
+
 def assert_same_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     """The same rows equally often, in any order."""
     found, wanted = Counter(tuples(actual)), Counter(expected)

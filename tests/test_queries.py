@@ -1,34 +1,18 @@
 """Every query with an exact result against its SQL equivalent or its brute-force version, on both data folders."""
 
-import inspect
-import pkgutil
-from collections.abc import Callable
-from importlib import import_module
 from importlib.resources import files
-from pathlib import Path
-from types import ModuleType
 
-import duckdb
 import pytest
 
-from capturelake import queries, schemas
-from tests.support import brute_force
-from tests.support.rows import assert_same_rows, tuples
+from capturelake import queries
+from tests.support.brute_force import content, ingestion, lookups
+from tests.support.rows import assert_same_rows, run_sql
 
-
-def functions_in(package: ModuleType) -> dict[str, Callable]:
-    modules = [import_module(f"{package.__name__}.{found.name}") for found in pkgutil.iter_modules(package.__path__)]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-QUERIES = functions_in(queries)
+QUERIES = queries.by_name()
 STATED_IN_SQL = sorted(name for name in QUERIES if files(queries).joinpath("sql", f"{name}.sql").is_file())
-BRUTE_FORCE = {name: function for name, function in functions_in(brute_force).items() if name in QUERIES}
+BRUTE_FORCE = {
+    name: getattr(module, name) for module in (content, ingestion, lookups) for name in QUERIES if hasattr(module, name)
+}
 TESTED_BY_PROPERTIES = {
     "approx_crawl_overlap",
     "approx_distinct_pages",
@@ -41,15 +25,6 @@ TESTED_BY_PROPERTIES = {
 }
 
 
-def run_sql(statement: str, data_dir: str) -> list[tuple]:
-    with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
-        for name in schemas.TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return tuples(connection.sql(statement).to_arrow_table())
-
-
 def test_no_query_goes_untested():
     assert set(QUERIES) == {*STATED_IN_SQL, *BRUTE_FORCE, *TESTED_BY_PROPERTIES}
 
