@@ -72,6 +72,11 @@ def _selector_steps(selector: str) -> list[Step]:
     ]
 
 
+def _meets(step: Step, tag: str, attributes: str) -> bool:
+    name, wanted = step
+    return name in ("", tag) and (not wanted or bool(attributes) and wanted.items() <= _attributes(attributes).items())
+
+
 def _first_texts(html: str, selectors: Sequence[list[Step]]) -> list[str | None]:
     results: list[str | None] = [None] * len(selectors)
     # Per unanswered selector: its steps, the depths of the open elements that met them, and the text gathered.
@@ -92,10 +97,8 @@ def _first_texts(html: str, selectors: Sequence[list[Step]]) -> list[str | None]
         for steps, met, pieces in searches.values():
             if len(met) == len(steps):
                 pieces.append(text)
-            elif opens:
-                name, wanted = steps[len(met)]
-                if name in ("", tag) and (not wanted or attributes and wanted.items() <= _attributes(attributes).items()):
-                    met.append(len(open_tags))
+            elif opens and _meets(steps[len(met)], tag, attributes):
+                met.append(len(open_tags))
         if opens:
             open_tags.append(tag)
             open_counts[tag] += 1

@@ -67,4 +67,5 @@ def remaining_downloads(
     per_address = facts.where(HAS_ADDRESS).groupBy(*address).agg(
         F.expr("any(wanted) AND NOT any(settled) AS to_do"), F.sum("tries").alias("earlier_tries")
     )
-    return per_address.where("to_do").select(*address, replay_url(*address, service).alias("replay_url"), "earlier_tries")
+    remaining = per_address.where("to_do").withColumn("replay_url", replay_url(*address, service))
+    return remaining.select(*address, "replay_url", "earlier_tries")

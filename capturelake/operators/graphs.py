@@ -75,8 +75,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its least node. The large-star and small-star steps of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014), turn it into a star around that node without ever adding edges.
     """
-    ties = edges.where("source != target").selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-    ties = materialize(ties.distinct())
+    ordered = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    ties = materialize(ordered.where("high != low").distinct())
     while not _are_stars(ties):
         ties = materialize(_small_star(_large_star(ties)))
     centres = ties.selectExpr("low AS node", "low AS component").distinct()
@@ -101,5 +101,5 @@ def _small_star(ties: DataFrame) -> DataFrame:
 
 def _are_stars(ties: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
-    ends = ties.selectExpr("inline(array(struct(high AS node, true AS is_high), struct(low AS node, false AS is_high)))")
+    ends = ties.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
     return ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS inner")).where("inner").isEmpty()

@@ -116,8 +116,8 @@ def vanished_pages(captures: DataFrame, service: str = REPLAY_SERVICE) -> DataFr
     theirs = splittable_join(answered, gone_pages.selectExpr("urlkey", "statuscode AS last_status"), ["urlkey"])
     statuses = first_per(theirs, PAGE_INSTANT, ["statuscode", "url"])
 
-    last_good = first_per(statuses.where(is_success()), ["urlkey"], [newest()]).select(
-        "urlkey", F.col("captured_at").alias("last_good_at"), replay_url("url", "captured_at", service).alias("replay_url")
+    last_good = first_per(statuses.where(is_success()), ["urlkey"], [newest()]).selectExpr(
+        "urlkey", "captured_at AS last_good_at", f"{replay_url.sql('url', 'captured_at', service)} AS replay_url"
     )
     gone_later = splittable_join(statuses.where(_IS_GONE), last_good, ["urlkey"]).where("captured_at > last_good_at")
     return first_per(gone_later, ["urlkey"], ["captured_at"]).selectExpr(

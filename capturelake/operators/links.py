@@ -45,8 +45,11 @@ def follow_redirects(captures: DataFrame, store: WarcStore) -> DataFrame:
     order = ["captured_at", "url", *RECORD_ADDRESS, "statuscode"]
     earliest = first_per(readable.select("crawl_id", "urlkey", "location", *order), ["crawl_id", "urlkey"], order)
     redirect = F.when(F.col("statuscode").isin(*REDIRECT_STATUSES), F.col("location"))
-    resolved = earliest.withColumns({"redirects": redirect.isNotNull(), "url": resolve_url(F.col("url"), redirect)})
-    pages = materialize(resolved.select("crawl_id", "urlkey", "statuscode", "redirects", url_key("url").alias("target")))
+    resolved = earliest.withColumns(
+        {"redirects": redirect.isNotNull(), "location": resolve_url(F.col("url"), redirect)}
+    )
+    target = url_key("location").alias("target")
+    pages = materialize(resolved.select("crawl_id", "urlkey", "statuscode", "redirects", target))
 
     steps = pages.where("redirects").selectExpr("crawl_id", "urlkey AS node", "target")
     final_pages = pages.selectExpr("crawl_id", "urlkey AS target", "statuscode AS final_status", "true AS held")

@@ -20,6 +20,7 @@ from capturelake.operators.matching import match_captures, with_scope
 from capturelake.operators.ordering import MERGE_DEPTH, with_position
 from capturelake.operators.relational import ascending, newest, splittable_join
 from capturelake.operators.runs import IS_EDGE, PLACE, Runs
+from capturelake.operators.selection import with_urlkey
 from capturelake.operators.slices import SLICE
 from capturelake.operators.thinning import collapse_parts, collapse_value
 from capturelake.operators.validation import FILTER_FIELDS, accepted, check_crawl_lookups, check_history_lookups
@@ -93,7 +94,9 @@ def _stored(asked: DataFrame) -> tuple[DataFrame, _Extent]:
     return stored, _Extent(*stored.selectExpr("count(*)", *greatest).first())
 
 
-def _matches(asked: DataFrame, extent: _Extent, captures: DataFrame, keys: list[str], order: Sequence[str]) -> DataFrame:
+def _matches(
+    asked: DataFrame, extent: _Extent, captures: DataFrame, keys: list[str], order: Sequence[str]
+) -> DataFrame:
     """Each question with the captures that lie in its scope and period and pass its filters, sliced along ``order``."""
     if extent.lookups <= _FEW_LOOKUPS:
         ranges = map(_could_match, asked.take(_FEW_LOOKUPS))

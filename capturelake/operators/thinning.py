@@ -48,7 +48,7 @@ def distinct_on(captures: DataFrame, *keys: str) -> DataFrame:
     for key in keys:
         name, is_prefix, length = key.partition(":")
         if name not in known or is_prefix and not re.fullmatch(_PREFIX_LENGTH, length):
-            raise ValueError(f"Cannot thin by {key!r}: use one of {', '.join(known)}, with ':N' of at least 1 if wanted")
+            raise ValueError(f"Cannot thin by {key!r}: use one of {', '.join(known)}, or 'name:N' with N above 0")
         if key not in keyed.columns:
             derived[f"_{key}"] = F.expr(f"left({_as_text(known[name])}, {length})" if is_prefix else known[name])
     stored = [key for key in keys if key in keyed.columns]
@@ -79,7 +79,7 @@ def collapse(captures: DataFrame, *collapses: str, within_pages: bool = False) -
     for entry in collapses:
         if not re.fullmatch(COLLAPSE_SYNTAX, entry) or CDX_FIELDS[entry.partition(":")[0]] not in keyed.columns:
             fields = ", ".join(field for field, name in CDX_FIELDS.items() if name in keyed.columns)
-            raise ValueError(f"Cannot collapse by {entry!r}: use one of {fields}, with ':N' of at least 1 if wanted")
+            raise ValueError(f"Cannot collapse by {entry!r}: use one of {fields}, or 'name:N' with N above 0")
     if not collapses:
         return captures
     values = [collapse_value(collapse_parts.sql(quote(entry)), keyed.columns) for entry in collapses]

@@ -53,7 +53,7 @@ class _Running:
         return self.aggregate(column)
 
 
-# A look can be taken ``over`` a window, can give the ``summary`` of a day for the other days, and can ``combine`` the two.
+# A look can be taken ``over`` a window, give the ``summary`` of a day for the other days, and ``combine`` the two.
 Look = _Nearest | _Running
 
 

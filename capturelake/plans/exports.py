@@ -28,7 +28,7 @@ def export_urls(spark: SparkSession, index: str, catalog: str, url_pattern: str,
 def export_bodies(
     spark: SparkSession, index: str, bodies: str, output: str, as_files: bool = False, client: Client = Client()
 ) -> DataFrame:
-    """Write the decoded body of every page's latest successful snapshot to ``bodies``, and list the rest in ``missing``.
+    """Write the decoded body of every page's latest successful snapshot to ``bodies``; list the rest in ``missing``.
 
     With ``as_files`` each body is also saved as a file of its own, and the table ``files`` says where.
     """

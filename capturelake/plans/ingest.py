@@ -17,13 +17,15 @@ from capturelake.sources.index_lines import skipped, usable
 
 
 def _parsed_history_lines(spark: SparkSession, lines: str, text_files: bool, fields: Sequence[str]) -> DataFrame:
-    raw = index_lines.read_history_files(spark, lines, fields) if text_files else read_table(spark, lines, "history_lines")
-    return index_lines.parse_history_lines(raw)
+    if text_files:
+        return index_lines.parse_history_lines(index_lines.read_history_files(spark, lines, fields))
+    return index_lines.parse_history_lines(read_table(spark, lines, "history_lines"))
 
 
 def _parsed_crawl_lines(spark: SparkSession, lines: str, text_files: bool) -> DataFrame:
-    raw = index_lines.read_crawl_files(spark, lines) if text_files else read_table(spark, lines, "crawl_lines")
-    return index_lines.parse_crawl_lines(raw)
+    if text_files:
+        return index_lines.parse_crawl_lines(index_lines.read_crawl_files(spark, lines))
+    return index_lines.parse_crawl_lines(read_table(spark, lines, "crawl_lines"))
 
 
 def in_crawl_layout(captures: DataFrame) -> DataFrame:

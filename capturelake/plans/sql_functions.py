@@ -27,6 +27,8 @@ from capturelake.operators.thinning import collapse_parts, collapse_value
 from capturelake.operators.validation import CRAWL_FIELD_NAMES, HISTORY_FIELD_NAMES, is_valid_collapse
 from capturelake.schemas import CDX_FIELDS, CRAWL_COLUMNS, CRAWL_ORDER, HISTORY_COLUMNS, HISTORY_ORDER
 from capturelake.sources import index_lines
+from capturelake.sources.catalog import catalog_in
+from capturelake.sources.datasets import load
 from capturelake.sources.http import DEFAULT_TIMEOUT_SECONDS, NO_ADDRESS, Client
 from capturelake.sources.warc import BAD_GZIP, NO_DATA
 
@@ -97,6 +99,12 @@ def register_table_functions(
     spark.sql(_crawl_function(crawls, warcs))
 
 
+def register_data_folder(spark: SparkSession, data_dir: str) -> None:
+    """Register both functions over the tables of a data folder."""
+    names = ("history_captures", "replay_bodies", "crawl_captures", "warc_files")
+    register_table_functions(spark, *(load(spark, data_dir, name) for name in names), catalog_in(spark, data_dir))
+
+
 def _history_function(index: DataFrame | str, bodies: DataFrame | str) -> str:
     is_stored = isinstance(index, DataFrame)
     request = requests.history_request_url.sql(requests.HISTORY_SERVICE if is_stored else index)

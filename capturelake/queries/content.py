@@ -24,6 +24,7 @@ PAGE_PARTS = {
 }
 
 _CRAWL_CAPTURE = ("crawl_id", "url", "captured_at")
+_VERSIONS = ("warc.version AS warc_version", "response.http_version")
 _BODY_SIZE = "bigint(length(response.body))"
 
 
@@ -78,25 +79,23 @@ def warc_range_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = locations(data_dir, "crawl_captures", "warc_files")
     fetched = downloads.fetch_records(spark, *inputs, scratch_location(spark, "records"))
     summary = size_and_sha256("response.body")
-    return fetched.withColumns(summary).selectExpr(
-        *_CRAWL_CAPTURE, "record_size", "warc.version AS warc_version", "response.http_version", *summary, "response.error"
-    )
+    columns = (*_CRAWL_CAPTURE, "record_size", *_VERSIONS, *summary, "response.error")
+    return fetched.withColumns(summary).selectExpr(*columns)
 
 
 def warc_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions, HTTP status and body of every readable record."""
     summary = size_and_sha256("response.body")
     records = content.read_records(*_crawls_and_files(spark, data_dir)).withColumns(summary)
-    return records.selectExpr(
-        *RECORD_ADDRESS, "warc.version AS warc_version", "response.http_version", "http_status", *summary
-    )
+    return records.selectExpr(*RECORD_ADDRESS, *_VERSIONS, "http_status", *summary)
 
 
 def header_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every WARC and HTTP header of every readable record, one per row."""
     records = content.read_records(*_crawls_and_files(spark, data_dir))
-    blocks = records.selectExpr(*RECORD_ADDRESS, "stack(2, 'warc', warc.headers, 'http', response.headers) (block, all)")
-    return blocks.selectExpr(*RECORD_ADDRESS, "block", "explode(all) AS (header_name, header_value)")
+    both = "stack(2, 'warc', warc.headers, 'http', response.headers) AS (block, headers)"
+    blocks = records.selectExpr(*RECORD_ADDRESS, both)
+    return blocks.selectExpr(*RECORD_ADDRESS, "block", "explode(headers) AS (header_name, header_value)")
 
 
 def header_profile(spark: SparkSession, data_dir: str) -> DataFrame:

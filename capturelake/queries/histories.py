@@ -51,8 +51,8 @@ def page_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archive knew of every page at the start of 2015, 2020 and 2025."""
     columns = ("urlkey", "captured_at", "url", "statuscode", "digest")
-    states = histories.states_as_of(_history(spark, data_dir).select(*columns), ["2015-01-01", "2020-01-01", "2025-01-01"])
-    return states.select("as_of", *columns)
+    moments = ("2015-01-01", "2020-01-01", "2025-01-01")
+    return histories.states_as_of(_history(spark, data_dir).select(*columns), moments).select("as_of", *columns)
 
 
 def nearest_history_capture(spark: SparkSession, data_dir: str) -> DataFrame:

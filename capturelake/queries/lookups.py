@@ -6,10 +6,10 @@ from capturelake.operators.content import size_and_sha256
 from capturelake.operators.crawls import crawls_in_period
 from capturelake.operators.matching import count_matches
 from capturelake.plans import lookups
-from capturelake.plans.sql_functions import register_table_functions
+from capturelake.plans.sql_functions import register_data_folder
 from capturelake.session import scratch_location
-from capturelake.sources.catalog import read_catalog
-from capturelake.sources.datasets import load, location_of, locations
+from capturelake.sources.catalog import catalog_in
+from capturelake.sources.datasets import load, locations
 
 _HISTORY_INPUTS = ("history_lookups", "history_captures")
 _CRAWL_INPUTS = ("crawl_lookups", "crawl_captures", "catalog_fetches")
@@ -29,7 +29,7 @@ def lookup_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawls_for_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawls whose period overlaps each crawl lookup's time range."""
-    catalog = read_catalog(spark, location_of(data_dir, "catalog_fetches"))
+    catalog = catalog_in(spark, data_dir)
     return crawls_in_period(load(spark, data_dir, "crawl_lookups"), catalog).select("lookup_id", "crawl_id")
 
 
@@ -80,8 +80,7 @@ def latest_record_download(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One SQL statement over both archives: a page's yearly snapshots and a domain's captures in the latest crawl."""
-    tables = (load(spark, data_dir, name) for name in ("history_captures", "replay_bodies", "crawl_captures", "warc_files"))
-    register_table_functions(spark, *tables, read_catalog(spark, location_of(data_dir, "catalog_fetches")))
+    register_data_folder(spark, data_dir)
     return spark.sql(
         """
         SELECT 'history' AS archive, url, captured_at, statuscode, bigint(length(response.body)) AS body_size

@@ -62,7 +62,8 @@ def capture_pairs(spark: SparkSession, data_dir: str, size: int = 100) -> DataFr
 
 def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, which of the two archives hold its pages."""
-    return comparison.coverage_by_site(load(spark, data_dir, "history_captures"), load(spark, data_dir, "crawl_captures"))
+    history, crawls = load(spark, data_dir, "history_captures"), load(spark, data_dir, "crawl_captures")
+    return comparison.coverage_by_site(history, crawls)
 
 
 def crawl_churn(spark: SparkSession, data_dir: str) -> DataFrame:

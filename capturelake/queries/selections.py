@@ -18,8 +18,8 @@ from capturelake.operators.selection import (
     with_urlkey,
 )
 from capturelake.schemas import CRAWL_COLUMNS, HISTORY_COLUMNS, INDEX_ORDER
-from capturelake.sources.catalog import read_catalog
-from capturelake.sources.datasets import load, location_of
+from capturelake.sources.catalog import catalog_in
+from capturelake.sources.datasets import load
 
 _CRAWL_SUMMARY = ("crawl_id", "url", "captured_at", "statuscode")
 
@@ -36,13 +36,13 @@ def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_crawl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures of the catalog's first crawl, which is what a query without crawl or period reads."""
-    catalog = read_catalog(spark, location_of(data_dir, "catalog_fetches"))
+    catalog = catalog_in(spark, data_dir)
     return select_crawls(load(spark, data_dir, "crawl_captures"), catalog).select(*CRAWL_COLUMNS)
 
 
 def crawl_period_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl captures from May to October 2024, read only from the crawls that the catalog places in that period."""
-    catalog = read_catalog(spark, location_of(data_dir, "catalog_fetches"))
+    catalog = catalog_in(spark, data_dir)
     captures = load(spark, data_dir, "crawl_captures")
     return select_crawls(captures, catalog, since="2024-05-01", until="2024-10-31T23:59:59").select(*CRAWL_COLUMNS)
 
@@ -104,7 +104,8 @@ def status_type_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def media_type_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captures with a 2xx status and textual content other than HTML."""
     textual = like("mimetype", "text/%") | matches_regex("mimetype", r"application/(.*\+)?(xml|json)")
-    return _history(spark, data_dir).where(F.col("statuscode").between(200, 299) & ~like("mimetype", "%html%") & textual)
+    fits = F.col("statuscode").between(200, 299) & ~like("mimetype", "%html%") & textual
+    return _history(spark, data_dir).where(fits)
 
 
 def status_categories(spark: SparkSession, data_dir: str) -> DataFrame:

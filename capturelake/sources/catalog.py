@@ -8,7 +8,7 @@ from capturelake.functions.expression import quote
 from capturelake.functions.times import parse_iso_seconds
 from capturelake.session import materialize
 from capturelake.sinks.tables import Table
-from capturelake.sources.datasets import read_table
+from capturelake.sources.datasets import location_of, read_table
 from capturelake.sources.http import Client, is_service
 from capturelake.sources.index_lines import STRICT_JSON
 
@@ -49,6 +49,11 @@ def read_catalog(spark: SparkSession, location: str, client: Client = Client())
     return loaded.read() if loaded.was_started() else parse_catalog(read_table(spark, location, "catalog_fetches"))
 
 
+def catalog_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog of a data folder."""
+    return read_catalog(spark, location_of(data_dir, "catalog_fetches"))
+
+
 def _download(spark: SparkSession, url: str, client: Client) -> DataFrame:
     """Fetched once and kept, so that all steps of a job see the same catalog."""
 

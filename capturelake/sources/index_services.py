@@ -15,7 +15,7 @@ from capturelake.sources.index_lines import parse_crawl_lines, parse_history_lin
 
 
 def answer_lines(manifest: DataFrame, client: Client) -> DataFrame:
-    """Each manifest row with every ``raw_line`` of its answer and a ``line_no`` from 1. Equal requests are sent once."""
+    """Each manifest row with every ``raw_line`` of its answer and a ``line_no`` from 1. Equal requests go out once."""
 
     def ask(request: dict) -> Iterator[tuple]:
         url = request["request_url"]

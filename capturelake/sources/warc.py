@@ -8,7 +8,7 @@ import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import BinaryIO, Protocol
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ _LARGEST_VALUE = 2**31 - 2
 
 class WarcStore(Protocol):
     def read(self, ranges: DataFrame, inflate: bool = True) -> DataFrame:
-        """For distinct ``filename`` and ``byte_offset`` with a ``length``: the first gzip member there, or an ``error``.
+        """For distinct ``filename`` and ``byte_offset`` with a ``length``: the gzip member there, or an ``error``.
 
         The member is checked and given in ``data``, inflated or as stored, with its stored ``member_length``.
         Ranges of files that the store does not hold give no row.
@@ -55,8 +55,8 @@ class WarcTable:
 
         covered = f"""substring(file_bytes, int(least(start, {_LARGEST_VALUE})) + 1,
                                 int(least(last_start - start + longest, {_LARGEST_VALUE})))"""
-        spans = _spans(ranges).join(self.files, "filename")
-        return flat_map_rows(spans.selectExpr("filename", "start", "ranges", f"{covered} bytes"), read_spans, _READ_SCHEMA)
+        spans = _spans(ranges).join(self.files, "filename").withColumn("bytes", F.expr(covered))
+        return flat_map_rows(spans.select("filename", "start", "ranges", "bytes"), read_spans, _READ_SCHEMA)
 
     def scan(self) -> DataFrame:
         """Every member of every file; see :func:`_walk`."""
@@ -93,7 +93,9 @@ class WarcFolder:
                 yield from _walk(file, row["filename"])
 
         listing = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
-        names = listing.selectExpr(f"substr({SOURCE_FILE}, {len(unquote(root).rstrip('/')) + 2}) AS filename")
+        path = f"regexp_replace({SOURCE_FILE}, '^[^/]*(//[^/]*)?', '')"
+        folder = unquote(urlsplit(root).path).rstrip("/") + "/"
+        names = listing.selectExpr(f"substr({path}, {len(folder) + 1}) AS filename")
         return flat_map_rows(self._spread(names, "filename"), walk_files, _SCAN_SCHEMA)
 
     def _spread(self, work: DataFrame, *keys: str) -> DataFrame:

@@ -14,6 +14,7 @@ from capturelake.sinks.tables import Table, UpsertTable
 from capturelake.streaming.runner import Pace, run_stream
 
 _SIGHTING = "urlkey string, captured_at timestamp, digest string"
+_BEFORE_ALL_LOADS = -(2**63)
 _COUNTERS = ("captures", "errors", "total_length")
 
 
@@ -60,8 +61,9 @@ def content_change_alerts(arrivals: DataFrame, current: DataFrame) -> DataFrame:
     at once, without stepping through a page: none of the later instants may have been loaded earlier.
     """
     came = arrivals.selectExpr(*PAGE_INSTANT, "digest", "unix_micros(loaded_at) AS turn")
-    known = current.join(arrivals.select("urlkey").distinct(), "urlkey", "left_semi").withColumn("turn", F.lit(-(2**63)))
-    instants = first_per(came.unionByName(known), PAGE_INSTANT, ["turn", "digest"])
+    known = current.join(arrivals.select("urlkey").distinct(), "urlkey", "left_semi")
+    in_turn = came.unionByName(known.withColumn("turn", F.lit(_BEFORE_ALL_LOADS)))
+    instants = first_per(in_turn, PAGE_INSTANT, ["turn", "digest"])
 
     timelines = Timelines.of(arrivals)
     in_time = timelines.look(instants, overtaken=least_after("turn")).where("overtaken IS NULL OR overtaken >= turn")

@@ -21,21 +21,27 @@ HOSTS = (
     "forge.example", "shop.test", "test", "émile.test", "a.b.invalid", "",
 )
 PATHS = (
-    "", "/about", "/about/", "/about/team", "/docs", "/Docs/", "/docs-old", "/docs?lang=fr", "/docs/a.html", "/docs/b.pdf",
-    "/jobs/x1/apply", "/jobs/test-1/apply", "/p?z=1&b=2", "/p?b=2&z=1#f", '/q,"x" \\y', "/～", "/\U0001f600", "//",
-    "/line\nbreak ", "/cr\rlf\r\n",
+    "", "/about", "/about/", "/about/team", "/docs", "/Docs/", "/docs-old", "/docs?lang=fr", "/docs/a.html",
+    "/docs/b.pdf", "/jobs/x1/apply", "/jobs/test-1/apply", "/p?z=1&b=2", "/p?b=2&z=1#f", '/q,"x" \\y', "/～",
+    "/\U0001f600", "//", "/line\nbreak ", "/cr\rlf\r\n",
 )
 CRAWLS = ("CRAWL-2024-31", "CRAWL-2024-44", "CRAWL-2025-05", "odd id/=%[*]", "")
 DIGESTS = ("AAAA", "AAAA", "BBBB", "BBBB", "CCCC", "DDDD", "", "-")
-TYPES = ("text/html",) * 8 + ("warc/revisit",) * 2 + ("TEXT/HTML", "text/plain", "application/pdf", "application/ld+json", "unk", "")
+TYPES = ("text/html",) * 8 + ("warc/revisit",) * 2 + (
+    "TEXT/HTML", "text/plain", "application/pdf", "application/ld+json", "unk", ""
+)
 STATUSES = (200,) * 10 + (0, 100, 204, 301, 404, 404, 410, 503, None)
 ODD_NUMBERS = ("-", "007", "+5", "-1", "1.0", "n/a", "2147483648", "9223372036854775808", "٣")
-ODD_TIMES = ("-", "20241301000000", "20230229000000", "20240101240000", "20240101000060", "202401010000", "202401010000000")
+ODD_TIMES = (
+    "-", "20241301000000", "20230229000000", "20240101240000", "20240101000060", "202401010000", "202401010000000"
+)
 ODD_BYTES = (b"\xff", b"\xe2\x82", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"?", "é�".encode())
 CDX_FIELDS = ("urlkey", "timestamp", "original", "mimetype", "statuscode", "digest", "length")
 
 
-def warc_record(body: bytes = b"", headers: tuple[bytes, ...] = (), status: bytes = b"HTTP/1.1 200 OK", eol: bytes = b"\r\n") -> bytes:
+def warc_record(
+    body: bytes = b"", headers: tuple[bytes, ...] = (), status: bytes = b"HTTP/1.1 200 OK", eol: bytes = b"\r\n"
+) -> bytes:
     payload = eol.join([status, *headers, b"", body])
     block = [b"WARC/1.0", b"WARC-Type: response", b"Content-Length: %d" % len(payload), b"WARC-Record-ID: <urn:test>"]
     return eol.join([*block, b"", payload, b"", b""])
@@ -72,10 +78,13 @@ class _Archive:
 
     def page(self) -> bytes:
         count = self.pick(("12", "1,204", " 4.1k ", "2.0005K", "1.23456749m", "n/a", "", "1.", "1234567890123"))
-        link = self.pick(("https://", "HTTP://", "//", "/", " http://")) + self.pick(HOSTS) + self.pick(("/", "/a?x&amp;y"))
+        link = self.pick(
+            ("https://", "HTTP://", "//", "/", " http://")
+        ) + self.pick(HOSTS) + self.pick(("/", "/a?x&amp;y"))
         parts = [
             f"<SPAN ID=stars><b>{count}</b></SPAN>", "<span id='forks'>&lt;3&nbsp;", '<!-- <i id="stars">0</i> -->',
-            "<script>'<a href=\"http://no.test\" id=\"forks\">'</script>", '<a rel="releases"><em><span>4</span></em></a>',
+            "<script>'<a href=\"http://no.test\" id=\"forks\">'</script>",
+            '<a rel="releases"><em><span>4</span></em></a>',
             '<a rel="contributors x"><span>9</span></a>', f'<A HREF="{link}">x</A>', "<p>same", "<p>same", "", "text\r",
         ]
         return "\n".join(self.random.sample(parts, self.random.randint(4, len(parts)))).encode()
@@ -84,7 +93,15 @@ class _Archive:
         packed = member(body)
         return self.pick(
             (body,) * 5
-            + (packed, packed + b"tail", packed + packed, packed[:-3], packed[:-8] + b"\0" * 8, member(packed), member(b""))
+            + (
+                packed,
+                packed + b"tail",
+                packed + packed,
+                packed[:-3],
+                packed[:-8] + b"\0" * 8,
+                member(packed),
+                member(b""),
+            )
             + (zlib.compress(body, 1), zlib.compress(body, 3), zlib.compress(body, 9), b"", b"\x1f", body + b"\xe9")
         )
 
@@ -128,16 +145,23 @@ class _Archive:
         )
 
     def redirects(self) -> list[tuple[str, str]]:
-        chain = [(f"http://shop.test/go/{n}", self.pick((f"{n + 1}", f"/go/{n + 1}", f"../go/./{n + 1}#f"))) for n in range(21)]
+        chain = [
+            (f"http://shop.test/go/{n}", self.pick((f"{n + 1}", f"/go/{n + 1}", f"../go/./{n + 1}#f")))
+            for n in range(21)
+        ]
         loop = [(f"http://shop.test/loop/{n}", f"//www.shop.test/loop/{n % 3 + 1}") for n in range(4)]
         ends = {"21": "https://portal.example", "self": "", "none": "http:///x", "query": "?a=1"}
         return chain + loop + [(f"http://shop.test/go/{name}", target) for name, target in ends.items()]
 
     def crawls(self) -> tuple[list[dict], list[dict]]:
-        files = {f"warc/{n} a+b.warc.gz": member(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n\r\n") * (n % 2) for n in range(6)}
+        files = {
+            f"warc/{n} a+b.warc.gz": member(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n\r\n") * (n % 2) for n in range(6)
+        }
         captures = []
         for url, location in self.redirects() + [(self.url(), None) for _ in range(400)]:
-            name, body = self.pick(list(files)), self.pick((self.page(), self.page() * 9, member(self.page()), b"a\r\n\r\nb"))
+            name, body = self.pick(list(files)), self.pick(
+                (self.page(), self.page() * 9, member(self.page()), b"a\r\n\r\nb")
+            )
             packed = member(self.record(body, location))
             capture = {
                 "url": url, "captured_at": self.time(), "mimetype": self.pick(TYPES),
@@ -147,12 +171,15 @@ class _Archive:
             }
             files[name] += packed
             faults = (
-                {"filename": ""}, {"filename": "absent"}, {"filename": "empty"}, {"byte_offset": None}, {"byte_offset": -1},
+                {"filename": ""}, {"filename": "absent"}, {"filename": "empty"}, {"byte_offset": None},
+                {"byte_offset": -1},
                 {"byte_offset": 2**62}, {"byte_offset": capture["byte_offset"] + 1}, {"length": None}, {"length": 0},
                 {"length": len(packed) - 1}, {"length": len(packed) + 50}, {"length": 2**63 - 1},
             )
             faulty = capture | self.pick(faults)
-            captures += [capture] if location is not None else self.pick(([capture],) * 4 + ([faulty], [capture, faulty]))
+            captures += [capture] if location is not None else self.pick(
+                ([capture],) * 4 + ([faulty], [capture, faulty])
+            )
         first, second = list(files)[:2]
         files[first] = files[first][:-10]
         files[second] = files[second][:-700] + b"damage" + files[second][-694:]
@@ -171,30 +198,48 @@ class _Archive:
             "statuscode": self.wire(capture["statuscode"], ODD_NUMBERS), "digest": capture["digest"] or "-",
             "length": self.wire(capture["length"], ODD_NUMBERS),
         }
-        asked = self.pick((CDX_FIELDS,) * 4 + (("original", "urlkey", "timestamp", "urlkey"), ("length", "size", None), ()))
+        asked = self.pick(
+            (CDX_FIELDS,) * 4 + (("original", "urlkey", "timestamp", "urlkey"), ("length", "size", None), ())
+        )
         line = self.pick((" ", " ", "\t", " \v\f")).join(tokens[name] for name in CDX_FIELDS if name in asked).encode()
-        variants = (b"", b" \r", line[:20], b" " + line + b" extra\r", line + self.pick(ODD_BYTES), line + "\xa0x".encode())
+        variants = (
+            b"", b" \r", line[:20], b" " + line + b" extra\r", line + self.pick(ODD_BYTES), line + "\xa0x".encode()
+        )
         return {"field_names": list(asked), "raw_line": self.pick((line,) * 10 + variants)}
 
     def crawl_line(self, capture: dict) -> dict:
         entry = {
-            "url": capture["url"], "timestamp": self.wire(capture["captured_at"], ODD_TIMES), "mime": capture["mimetype"],
+            "url": capture["url"], "timestamp": self.wire(capture["captured_at"], ODD_TIMES),
+            "mime": capture["mimetype"],
             "status": self.wire(capture["statuscode"], ODD_NUMBERS), "digest": capture["digest"],
-            "filename": capture["filename"], "offset": self.wire(capture["byte_offset"], ("",)), "length": capture["length"],
+            "filename": capture["filename"], "offset": self.wire(capture["byte_offset"], ("",)),
+            "length": capture["length"],
         }
-        changes = ({"url": 12}, {"url": None}, {"mime": None}, {"URL": "x", "more": {"url": [1]}}, {"status": True}, {"status": 2.5})
+        changes = (
+            {"url": 12},
+            {"url": None},
+            {"mime": None},
+            {"URL": "x", "more": {"url": [1]}},
+            {"status": True},
+            {"status": 2.5},
+        )
         entry |= self.pick(({},) * 10 + changes)
         keys = self.random.sample(list(entry), len(entry) - self.chance(0.2))
         line = json.dumps({key: entry[key] for key in keys}, ensure_ascii=self.chance(0.5)).encode()
         variants = (
-            b"", b" " + line, line + b" \r", line[:-1], line + b"x", line + b"," + line, line + b"]", b"[" + line + b"]",
+            b"", b" " + line, line + b" \r", line[:-1], line + b"x", line + b"," + line, line + b"]",
+            b"[" + line + b"]",
             line.replace(b'"', b"'"), line.replace(b"://", b"://" + self.pick(ODD_BYTES)), line[:-1] + b",}", b"{}",
         )
         return {"crawl_id": capture["crawl_id"], "raw_line": self.pick((line,) * 20 + variants)}
 
     def lines(self, make, captures: list[dict]) -> list[dict]:
         return [
-            {"line_id": number, "received_at": utc("2026-01-01") + timedelta(hours=self.pick((0, 1, 2))), **make(capture)}
+            {
+                "line_id": number,
+                "received_at": utc("2026-01-01") + timedelta(hours=self.pick((0, 1, 2))),
+                **make(capture),
+            }
             for number, capture in enumerate(self.random.choices(captures, k=400))
         ]
 
@@ -203,15 +248,20 @@ class _Archive:
             "portal.example", "*.portal.example", "*.portal.example/*", "*.example", "*.test/*", "portal.example/*",
             "portal.example*", "portal.example/docs/*", "portal.example/docs*", "portal.example/docs?*", "*.",
             "https://www.Portal.example/about/", "portal.example:8080/*", "*.portal.example:8080", "forge.example//*",
-            "forge.example/p?z=1&b=2", "*.ÉMILE.test", "portal.example/*/team", "never.invalid/a b~*", "/x*", None, "", "*",
+            "forge.example/p?z=1&b=2", "*.ÉMILE.test", "portal.example/*/team", "never.invalid/a b~*", "/x*", None, "",
+            "*",
         )
         good_filters = (
             ("statuscode", "eq", "200"), ("statuscode", "ne", "0200"), ("statuscode", "not_regex", "[45].."),
             ("mimetype", "ne", "text/html"), ("mimetype", "regex", "text|text/.*"), ("url", "regex", "https://.*"),
             ("urlkey", "not_regex", r".*\?.*"), ("mimetype", "not_regex", ""), ("url", "ne", "a&b=(é"),
         )
-        bad_filters = (("size", "eq", "1"), ("url", "EQ", "x"), ("url", "eq", None), ("url", "regex", "(a"), (None, None, None))
-        filters = self.random.sample(good_filters, self.pick((0, 0, 1, 2))) + [self.pick(bad_filters)] * self.chance(0.05)
+        bad_filters = (
+            ("size", "eq", "1"), ("url", "EQ", "x"), ("url", "eq", None), ("url", "regex", "(a"), (None, None, None)
+        )
+        filters = self.random.sample(
+            good_filters, self.pick((0, 0, 1, 2))
+        ) + [self.pick(bad_filters)] * self.chance(0.05)
         return {
             "lookup_id": number,
             "url_pattern": self.pick(patterns),
@@ -222,15 +272,16 @@ class _Archive:
         }
 
     def history_lookup(self, number: int) -> dict:
-        collapses = ("digest", "digest:1", "timestamp:4", "timestamp:8", "timestamp", "urlkey", "urlkey:014", "original",
-                     "statuscode:1", "mimetype", "length:999999999")
+        collapses = (*CDX_FIELDS, "digest:1", "timestamp:4", "timestamp:8", "urlkey:014", "length:999999999")
         bad_collapses = (["month"], ["digest:0"], ["digest:"], ["digest:1234567890"], [None], ["digest\n"])
         names = (None, [], ["url", "response"], ["length", "month", "response", "length"], ["urlkey", "year"])
         return self.lookup(number) | {
             "field_names": self.pick(names * 8 + (["warc"], [None])),
             "skip_rows": self.pick((None,) * 8 + (0, 0, 2, 2, 30, -1)),
             "latest": self.pick((None, False, True)),
-            "collapses": self.pick((self.random.choices(collapses, k=self.pick((0, 1, 2, 3))),) * 60 + (None, *bad_collapses)),
+            "collapses": self.pick(
+                (self.random.choices(collapses, k=self.pick((0, 1, 2, 3))),) * 60 + (None, *bad_collapses)
+            ),
         }
 
     def crawl_lookup(self, number: int) -> dict:
@@ -245,13 +296,16 @@ class _Archive:
         return rows + [row | {"lookup_id": row["lookup_id"] + 1000} for row in rows[:40]]
 
     def attempts(self, captures: list[dict]) -> list[dict]:
-        failures = ("HTTP 503", "read timeout", "connection reset", "Gateway Timeout %s") * 2 + ("HTTP 404", "Connection refused", "", None, None)
+        failures = (
+            "HTTP 503", "read timeout", "connection reset", "Gateway Timeout %s"
+        ) * 2 + ("HTTP 404", "Connection refused", "", None, None)
         return self.with_copies(
             [
                 {
                     "fetch_id": number, "attempt": attempt, "url": self.pick((capture["url"],) * 20 + (None, "")),
                     "captured_at": capture["captured_at"], "started_at": utc("2026-01-01"),
-                    "elapsed_ms": self.pick((10,) * 9 + (None, 89_950, 179_999, 2**31 - 1)), "failure": self.pick(failures),
+                    "elapsed_ms": self.pick((10,) * 9 + (None, 89_950, 179_999, 2**31 - 1)),
+                    "failure": self.pick(failures),
                 }
                 for number, capture in enumerate(self.random.choices(captures, k=300))
                 for attempt in self.pick((range(1, 2), range(1, 4), range(1, 6), range(1, 8), (2, 3), (1, 3), (0, 1)))
@@ -282,7 +336,8 @@ def write_awkward_archive(folder: Path, seed: int = 1) -> None:
     crawls, files = archive.crawls()
     pages = (
         None, "", "<title></title><footer>cut &amp", "<footer> &am & <b>bold</b><br>next</FOOTER>after",
-        '<div class="ad x">no</div><DIV Class=ad><p>one<p>two</div>three', "<h1>no</h1><article><div><h1>yes</article>!",
+        '<div class="ad x">no</div><DIV Class=ad><p>one<p>two</div>three',
+        "<h1>no</h1><article><div><h1>yes</article>!",
         "<nav></nav><a>no</a><nav><style>a{}</style><a title='>'>a<!-- b -->c<script>d</script></a></nav></stray>",
     )
     tables = {
@@ -296,7 +351,9 @@ def write_awkward_archive(folder: Path, seed: int = 1) -> None:
         "crawl_lookups": archive.lookups(archive.crawl_lookup),
         "fetch_attempts": archive.attempts(history),
         "catalog_fetches": _catalog_fetches(),
-        "pages": [{"page_id": number, "url": html and archive.url(), "html": html} for number, html in enumerate(pages)],
+        "pages": [
+            {"page_id": number, "url": html and archive.url(), "html": html} for number, html in enumerate(pages)
+        ],
     }
     for name, rows in tables.items():
         for part in range(3):

@@ -7,7 +7,16 @@ from functools import cache
 from itertools import pairwise
 from urllib.parse import urljoin
 
-from tests.support.brute_force.parsing import Document, decoded, inflated, parse_record, repaired, site_of, summary, url_key
+from tests.support.brute_force.parsing import (
+    Document,
+    decoded,
+    inflated,
+    parse_record,
+    repaired,
+    site_of,
+    summary,
+    url_key,
+)
 from tests.support.brute_force.tables import UNKNOWN_DIGESTS, by, grouped, is_html_page, newest_first, pick, table
 from tests.support.rows import utc
 
@@ -222,7 +231,9 @@ def snapshot_diffs(data_dir):
             if earlier["body"] != later["body"]:
                 old, new = (Counter(filter(None, row["body"].split(b"\n"))) for row in (earlier, later))
                 growth = len(later["body"]) - len(earlier["body"])
-                yield *page, later["captured_at"], earlier["captured_at"], (new - old).total(), (old - new).total(), growth
+                yield *page, later[
+                    "captured_at"
+                ], earlier["captured_at"], (new - old).total(), (old - new).total(), growth
 
 
 def site_link_graph(data_dir):
@@ -244,7 +255,9 @@ def redirect_chains(data_dir):
     for page, row in pages.items():
         location = row["http"].get("Location", row["http"].get("location"))
         if row["statuscode"] in (301, 302, 303, 307, 308) and location is not None:
-            targets[page] = page[0], url_key(location if re.match(r"\w+://", location) else urljoin(row["url"], location))
+            targets[page] = page[0], url_key(
+                location if re.match(r"\w+://", location) else urljoin(row["url"], location)
+            )
     for start in targets:
         page, seen = start, set()
         while page in targets and page not in seen:

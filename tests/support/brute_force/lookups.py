@@ -55,7 +55,9 @@ def _valid(data_dir, archive):
 
 def lookup_validation(data_dir):
     for archive in _FIELD_NAMES:
-        yield from ((archive, row["lookup_id"], _problem(row, archive)) for row in table(data_dir, f"{archive}_lookups"))
+        yield from (
+            (archive, row["lookup_id"], _problem(row, archive)) for row in table(data_dir, f"{archive}_lookups")
+        )
 
 
 @cache
@@ -84,7 +86,9 @@ def _passes(row, entry):
     if row[entry["field"]] is None:
         return False
     text = str(row[entry["field"]])
-    fits = text == entry["operand"] if entry["op"] in ("eq", "ne") else bool(re.fullmatch(_as_java(entry["operand"]), text))
+    fits = text == entry["operand"] if entry["op"] in ("eq", "ne") else bool(
+        re.fullmatch(_as_java(entry["operand"]), text)
+    )
     return fits == (entry["op"] in ("eq", "regex"))
 
 
@@ -114,7 +118,9 @@ def _collapsed(rows, collapse):
 
 
 def history_answer(data_dir, lookup):
-    rows = sorted(_selected(data_dir, "history", lookup), key=by("urlkey captured_at url digest mimetype statuscode length"))
+    rows = sorted(
+        _selected(data_dir, "history", lookup), key=by("urlkey captured_at url digest mimetype statuscode length")
+    )
     for collapse in _listed(lookup, "collapses"):
         rows = _collapsed(rows, collapse)
     if lookup.get("latest"):
@@ -127,7 +133,9 @@ def crawl_answer(data_dir, lookup):
     order = by("urlkey captured_at url digest filename byte_offset length mimetype statuscode")
     crawls = grouped(sorted(_selected(data_dir, "crawl", lookup), key=order), "crawl_id")
     for crawl in _chosen_crawls(data_dir, lookup):
-        yield from (row | {"row_no": number} for number, row in enumerate(crawls.get((crawl,), [])[: _limit(lookup)], 1))
+        yield from (
+            row | {"row_no": number} for number, row in enumerate(crawls.get((crawl,), [])[: _limit(lookup)], 1)
+        )
 
 
 def history_lookup(data_dir):

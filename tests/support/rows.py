@@ -21,7 +21,9 @@ def utc(text: str) -> datetime:
 
 def _arrow(rows: Iterable[dict | tuple], schema: str) -> pa.Table:
     columns = to_arrow_schema(StructType.fromDDL(schemas.TABLES.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns
+    )
 
 
 def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> DataFrame:

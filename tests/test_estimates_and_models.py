@@ -21,7 +21,9 @@ def close_to(count: int):
 
 
 def test_distinct_pages(spark, data_dir):
-    timed = [row | {"period": str(time.year)} for row in table(data_dir, "history_captures") if (time := row["captured_at"])]
+    timed = [
+        row | {"period": str(time.year)} for row in table(data_dir, "history_captures") if (time := row["captured_at"])
+    ]
     periods = grouped(timed, "period") | {("all",): timed}
     expected = {
         period: (
@@ -47,7 +49,9 @@ def test_length_quantiles(spark, data_dir):
 
 
 def test_frequent_digests(spark, data_dir):
-    counts = Counter(row["digest"] for row in table(data_dir, "history_captures") if row["digest"] not in UNKNOWN_DIGESTS)
+    counts = Counter(
+        row["digest"] for row in table(data_dir, "history_captures") if row["digest"] not in UNKNOWN_DIGESTS
+    )
     found, total = dict(tuples(reports.approx_frequent_digests(spark, data_dir))), counts.total()
     assert {digest for digest, count in counts.items() if count >= 0.002 * total} <= found.keys()
     assert all(counts[digest] >= 0.001 * total >= abs(counts[digest] - count) for digest, count in found.items())
@@ -57,7 +61,9 @@ def test_crawl_overlap(spark, data_dir):
     crawls = grouped(table(data_dir, "crawl_captures"), "crawl_id")
     pages = {crawl: {url_key(row["url"]) for row in rows} - {None} for (crawl,), rows in crawls.items()}
     expected = {
-        (a, b): (close_to(either := len(pages[a] | pages[b])), pytest.approx(len(pages[a] & pages[b]) / either, abs=0.05))
+        (a, b): (
+            close_to(either := len(pages[a] | pages[b])), pytest.approx(len(pages[a] & pages[b]) / either, abs=0.05)
+        )
         for a, b in combinations(sorted(filter(pages.get, pages)), 2)
     }
     assert {row[:2]: row[2:] for row in tuples(reports.approx_crawl_overlap(spark, data_dir))} == expected
@@ -81,7 +87,9 @@ def visits(data_dir: str) -> list[tuple]:
         for row in table(data_dir, "history_captures")
         if row["statuscode"] == 200 and row["captured_at"] and row["digest"] not in UNKNOWN_DIGESTS
     )
-    seen = sorted((*key, min(row["digest"] for row in rows)) for key, rows in grouped(usable, "urlkey captured_at").items())
+    seen = sorted(
+        (*key, min(row["digest"] for row in rows)) for key, rows in grouped(usable, "urlkey captured_at").items()
+    )
     return [(*now[:2], before[1], now[2] != before[2]) for before, now in pairwise(seen) if before[0] == now[0]]
 
 

@@ -72,13 +72,17 @@ def test_relative_urls_are_resolved(apply):
 
 def test_time_digits_survive_a_trip_through_text(apply):
     # The third lies in the hour that the session's zone skips, the fourth in the hour that it repeats.
-    digits = ["20240120000000", "19691231235959", "20240310023000", "20241103040000", "00010101000000", "99991231235959"]
+    digits = [
+        "20240120000000", "19691231235959", "20240310023000", "20241103040000", "00010101000000", "99991231235959"
+    ]
     assert apply(times.time_digits(times.parse_time_digits.sql("x")), digits) == digits
     assert apply(times.parse_time_digits("x"), digits[:1]) == [utc("2024-01-20")]
 
 
 def test_impossible_times_are_null(apply):
-    texts = ["20230229000000", "20240101240000", "20240101000060", "00000101000000", "2024010100000", "20240101000000\n"]
+    texts = [
+        "20230229000000", "20240101240000", "20240101000060", "00000101000000", "2024010100000", "20240101000000\n"
+    ]
     assert apply(times.parse_time_digits("x"), texts) == [None] * len(texts)
 
 
@@ -133,7 +137,9 @@ def test_records_assembled_at_random(spark):
     pieces = (b"WARC/1.0", b"HTTP/1.1 ", b"200", b"\r\n", b"\r\n", b"\n", b"\r", b"A: b", b"Content-Length: 9", b"\xe9")
     records = [*assemble(pieces, 3000, 16), warc_record(b"x" * 500_000, (b"Long: " + b"\r-" * 100_000,))]
     parsed = parse_records(frame(spark, zip(records), "record binary")).select(
-        "record", "warc.*", "response.http_version", "http_status", F.col("response.headers").alias("http"), "response.body"
+        "record", "warc.*", "response.http_version", "http_status", F.col(
+            "response.headers"
+        ).alias("http"), "response.body"
     )
     expected = [
         tuple(tuple(part.items()) if isinstance(part, dict) else part for part in parsing.parse_record(record).values())

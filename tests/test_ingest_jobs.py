@@ -16,12 +16,16 @@ from capturelake.sources.datasets import load, location_of, locations, read_tabl
 from tests.support.rows import assert_same_rows, tuples, utc, values, write_parquet
 
 
-@pytest.mark.parametrize(("job", "name"), [(ingest.ingest_history, "history_lines"), (ingest.ingest_crawls, "crawl_lines")])
+@pytest.mark.parametrize(
+    ("job", "name"), [(ingest.ingest_history, "history_lines"), (ingest.ingest_crawls, "crawl_lines")]
+)
 def test_every_line_is_accounted_for_once_even_after_a_second_run(spark, awkward_dir, tmp_path, job, name):
     for _ in range(2):
         captures = job(spark, location_of(awkward_dir, name), str(tmp_path))
     skipped = Table(spark, f"{tmp_path}/skipped", "line_id bigint").read()
-    assert_same_rows(captures.select("line_id").union(skipped), tuples(load(spark, awkward_dir, name).select("line_id")))
+    assert_same_rows(
+        captures.select("line_id").union(skipped), tuples(load(spark, awkward_dir, name).select("line_id"))
+    )
 
 
 def test_history_lines_from_files_through_the_command_line(spark, tmp_path):
@@ -33,7 +37,9 @@ def test_history_lines_from_files_through_the_command_line(spark, tmp_path):
 
     options = f"--lines {tmp_path}/in --output {tmp_path}/out --text-files --fields original statuscode timestamp"
     main(["ingest-history", *options.split()])
-    captures = read_table(spark, f"{tmp_path}/out/captures", "history_captures").select("url", "captured_at", "statuscode")
+    captures = read_table(
+        spark, f"{tmp_path}/out/captures", "history_captures"
+    ).select("url", "captured_at", "statuscode")
     later = [("http://b.test/", utc(f"2024-01-20T10:30:0{second}"), 200) for second in (1, 2)]
     assert_same_rows(captures, [("http://a.test/?", utc("2024-01-20T10:30:00"), 0), *later])
     skipped = Table(spark, f"{tmp_path}/out/skipped", "raw_line binary, problem string").read()

@@ -8,7 +8,7 @@ from capturelake.operators.lookups import answer_crawl_lookups, answer_history_l
 from capturelake.operators.matching import match_pages, with_scope
 from capturelake.plans.lookups import look_up_history
 from capturelake.sinks.tables import Table
-from capturelake.sources.catalog import read_catalog
+from capturelake.sources.catalog import catalog_in
 from capturelake.sources.datasets import load, location_of
 from tests.support.brute_force.lookups import crawl_answer, history_answer
 from tests.support.brute_force.parsing import key_test
@@ -29,7 +29,11 @@ DEMANDING = [
 def test_a_few_history_lookups_with_no_practical_limit(spark, awkward_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "100000"})
     captures = load(spark, awkward_dir, "history_captures")
-    expected = [(ask["lookup_id"], *pick(row, f"row_no {HISTORY}")) for ask in DEMANDING for row in history_answer(awkward_dir, ask)]
+    expected = [
+        (ask["lookup_id"], *pick(row, f"row_no {HISTORY}"))
+        for ask in DEMANDING
+        for row in history_answer(awkward_dir, ask)
+    ]
     assert_same_rows(answer_history_lookups(frame(spark, DEMANDING, "history_lookups"), captures), expected)
 
     single = answer_history_lookups(frame(spark, DEMANDING[2:3], "history_lookups"), captures)
@@ -38,9 +42,13 @@ def test_a_few_history_lookups_with_no_practical_limit(spark, awkward_dir, confi
 
 
 def test_a_few_crawl_lookups_with_no_practical_limit(spark, awkward_dir):
-    catalog = read_catalog(spark, location_of(awkward_dir, "catalog_fetches"))
-    answers = answer_crawl_lookups(frame(spark, DEMANDING, "crawl_lookups"), load(spark, awkward_dir, "crawl_captures"), catalog)
-    expected = [(ask["lookup_id"], *pick(row, f"row_no {CRAWL}")) for ask in DEMANDING for row in crawl_answer(awkward_dir, ask)]
+    catalog = catalog_in(spark, awkward_dir)
+    answers = answer_crawl_lookups(
+        frame(spark, DEMANDING, "crawl_lookups"), load(spark, awkward_dir, "crawl_captures"), catalog
+    )
+    expected = [
+        (ask["lookup_id"], *pick(row, f"row_no {CRAWL}")) for ask in DEMANDING for row in crawl_answer(awkward_dir, ask)
+    ]
     assert_same_rows(answers, expected)
 
 
@@ -57,8 +65,12 @@ def test_only_invalid_lookups_give_no_captures_and_are_set_aside(spark, awkward_
 
 def test_random_patterns_find_exactly_their_keys(spark):
     random = Random(4)
-    patterns = {"".join(random.choices(("*.", "a", "a", "b", ".", "/", "/", ":1", "?", "*", "*"), k=4)) for _ in range(900)}
-    keys = {"".join(random.choices(("a", "a", "b", ",", ")/", ")/", "/", ":1", "?"), k=size)) for size in [2, 3, 4, 5] * 500}
+    patterns = {
+        "".join(random.choices(("*.", "a", "a", "b", ".", "/", "/", ":1", "?", "*", "*"), k=4)) for _ in range(900)
+    }
+    keys = {
+        "".join(random.choices(("a", "a", "b", ",", ")/", ")/", "/", ":1", "?"), k=size)) for size in [2, 3, 4, 5] * 500
+    }
     scopes = with_scope(frame(spark, zip(patterns), "url_pattern string"))
     matches = match_pages(scopes, frame(spark, zip(keys), "urlkey string")).select("url_pattern", "urlkey")
     assert_same_rows(matches, [(pattern, key) for pattern in patterns for key in filter(key_test(pattern), keys)])

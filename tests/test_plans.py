@@ -6,7 +6,7 @@ from capturelake import queries
 from capturelake.operators.crawls import select_crawls
 from capturelake.operators.selection import captured, url_matches
 from capturelake.plans.ingest import ingest_crawls
-from capturelake.sources.catalog import read_catalog
+from capturelake.sources.catalog import catalog_in
 from capturelake.sources.datasets import location_of, read_table
 from tests.support.rows import frame, plan_of, utc, values
 
@@ -40,7 +40,9 @@ def test_selections_reach_the_scan(plan, name, pushed):
     assert pushed in plan(name)
 
 
-@pytest.mark.parametrize("name", ["history_scan", "canonical_keys", "repair_text", "lookup_match_counts", "crawl_churn"])
+@pytest.mark.parametrize(
+    "name", ["history_scan", "canonical_keys", "repair_text", "lookup_match_counts", "crawl_churn"]
+)
 def test_metadata_queries_stay_in_the_jvm(plan, name):
     assert not any(operator in plan(name) for operator in ("Python", "MapInArrow"))
 
@@ -54,7 +56,9 @@ def test_unused_headers_are_not_parsed(plan):
     assert "map_from_entries" not in plan("body_size_stats")
 
 
-@pytest.mark.parametrize(("name", "operator"), [("first_per_digest", "partial_min_by"), ("latest_captures", "5, Partial")])
+@pytest.mark.parametrize(
+    ("name", "operator"), [("first_per_digest", "partial_min_by"), ("latest_captures", "5, Partial")]
+)
 def test_thinning_starts_before_the_shuffle(plan, name, operator):
     assert operator in plan(name)
 
@@ -69,7 +73,7 @@ def test_all_joins_are_on_keys(plan, cluster_like, name):
 def test_a_stored_crawl_index_is_pruned_by_crawl_and_key(spark, sample_dir, tmp_path):
     ingest_crawls(spark, location_of(sample_dir, "crawl_lines"), str(tmp_path))
     index = read_table(spark, f"{tmp_path}/captures", "crawl_captures")
-    catalog = read_catalog(spark, location_of(sample_dir, "catalog_fetches"))
+    catalog = catalog_in(spark, sample_dir)
     for selected in (select_crawls(index, catalog), select_crawls(index, catalog, since="2025-01-01")):
         scan = next(line for line in plan_of(selected.where(url_matches("a.test"))).splitlines() if "FileScan" in line)
         assert "EqualTo(urlkey,test,a)/)" in scan

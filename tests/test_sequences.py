@@ -86,10 +86,14 @@ def test_looks_cross_the_days_of_a_hot_page(spark):
         rows += [(page, time, value) for time, value in zip(times, series)]
         for at, total in zip(range(size), accumulate((value or 0 for value in series), initial=0)):
             before, after = list(filter(None, series[:at])), list(filter(None, series[at + 1 :]))
-            expected.append((page, times[at], (before or [None])[-1], (after or [None])[0], total, min(after, default=None)))
+            expected.append(
+                (page, times[at], (before or [None])[-1], (after or [None])[0], total, min(after, default=None))
+            )
 
     captures = frame(spark, rows, "urlkey string, captured_at timestamp, x int")
-    looked = Timelines.of(captures).look(captures, a=previous("x"), b=following("x"), c=sum_before("x"), d=least_after("x"))
+    looked = Timelines.of(captures).look(
+        captures, a=previous("x"), b=following("x"), c=sum_before("x"), d=least_after("x")
+    )
     assert_same_rows(looked.select("urlkey", "captured_at", *"abcd"), expected)
     assert max(values(looked.groupBy("urlkey", "_day").count().select("count"))) <= 24
 

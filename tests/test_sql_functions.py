@@ -3,9 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from capturelake.plans.sql_functions import register_table_functions
-from capturelake.sources.catalog import read_catalog
-from capturelake.sources.datasets import load, location_of
+from capturelake.plans.sql_functions import register_data_folder
 from tests.support.brute_force.content import record, snapshot
 from tests.support.brute_force.lookups import crawl_answer, history_answer
 from tests.support.brute_force.tables import CRAWL, HISTORY, pick
@@ -16,12 +14,13 @@ pytestmark = pytest.mark.usefixtures("cluster_like")
 
 @pytest.fixture(scope="module", autouse=True)
 def registered(spark, awkward_dir):
-    tables = (load(spark, awkward_dir, name) for name in ("history_captures", "replay_bodies", "crawl_captures", "warc_files"))
-    register_table_functions(spark, *tables, read_catalog(spark, location_of(awkward_dir, "catalog_fetches")))
+    register_data_folder(spark, awkward_dir)
 
 
 def test_schemas_come_without_rows(spark):
-    history, crawl = (spark.sql(f"FROM {name}('portal.example', max_results => 0)") for name in ("history_index", "crawl_index"))
+    history, crawl = (
+        spark.sql(f"FROM {name}('portal.example', max_results => 0)") for name in ("history_index", "crawl_index")
+    )
     assert history.schema.simpleString() == (
         "struct<url:string,captured_at:timestamp,urlkey:string,mimetype:string,statuscode:int,digest:string,"
         "length:bigint,response:struct<body:binary,error:string>,year:int,month:int,request_url:string>"
@@ -41,7 +40,11 @@ def test_schemas_come_without_rows(spark):
         ("'*.example', max_results => NULL", {"max_results": 10**9}),
         (
             "'*.example', latest => true, status => 404, to_ts => '2024-01-01T00:00:00Z'",
-            {"latest": True, "to_ts": utc("2024-01-01"), "filters": [{"field": "statuscode", "op": "eq", "operand": "404"}]},
+            {
+                "latest": True,
+                "to_ts": utc("2024-01-01"),
+                "filters": [{"field": "statuscode", "op": "eq", "operand": "404"}],
+            },
         ),
     ],
 )
@@ -54,13 +57,20 @@ def test_history_function_answers_like_a_lookup(spark, awkward_dir, arguments, l
 @pytest.mark.parametrize(
     ("arguments", "lookup"),
     [
-        ("crawl_ids => array('', 'CRAWL-2024-31'), max_results => 2000", {"crawl_ids": ["", "CRAWL-2024-31"], "max_results": 2000}),
+        (
+            "crawl_ids => array('', 'CRAWL-2024-31'), max_results => 2000",
+            {"crawl_ids": ["", "CRAWL-2024-31"], "max_results": 2000},
+        ),
         ("from_ts => '2021-01-01T00:00:00Z', max_results => 9", {"from_ts": utc("2021-01-01"), "max_results": 9}),
     ],
 )
 def test_crawl_function_answers_like_a_lookup(spark, awkward_dir, arguments, lookup):
-    result = spark.sql(f"SELECT {CRAWL.replace(' ', ', ')}, response.body, response.error FROM crawl_index('*.example', {arguments})")
-    rows = [(row, *record(awkward_dir, row)) for row in crawl_answer(awkward_dir, {"url_pattern": "*.example", **lookup})]
+    result = spark.sql(
+        f"SELECT {CRAWL.replace(' ', ', ')}, response.body, response.error FROM crawl_index('*.example', {arguments})"
+    )
+    rows = [
+        (row, *record(awkward_dir, row)) for row in crawl_answer(awkward_dir, {"url_pattern": "*.example", **lookup})
+    ]
     assert_same_rows(result, [(*pick(row, CRAWL), parsed.get("body"), error) for row, parsed, error in rows])
 
 

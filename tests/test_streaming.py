@@ -64,7 +64,9 @@ def test_history_streams(awkward_dir, run_with_a_crash, job, query):
 
 
 def test_crawl_line_stream(spark, awkward_dir, run_with_a_crash, tmp_path):
-    result = run_with_a_crash(stream_crawl_lines, three_deliveries(awkward_dir, "crawl_lines", "received_at"), "crawl_lines")
+    result = run_with_a_crash(
+        stream_crawl_lines, three_deliveries(awkward_dir, "crawl_lines", "received_at"), "crawl_lines"
+    )
     assert_same_rows(result.select(*CRAWL_COLUMNS), ingestion.stream_index_ingest(awkward_dir))
 
     loaded = {row[0] for row in ingestion.crawl_index_ingest(awkward_dir)}

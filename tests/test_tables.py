@@ -58,7 +58,9 @@ def test_partitions_are_replaced_one_by_one(table, rows):
 
 def test_upserts_are_applied_once_and_compacted(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), SCHEMA)
-    sums = UpsertTable(table, lambda all_rows: all_rows.groupBy("part").agg(F.sum("value").alias("value")), compact_after=2)
+    sums = UpsertTable(
+        table, lambda all_rows: all_rows.groupBy("part").agg(F.sum("value").alias("value")), compact_after=2
+    )
     for number in (0, 0, 1, 2, 2, 3):
         sums.upsert(rows(("a", 1), ("a", 1), (f"only {number}", 1)), tag=f"batch{number}")
     assert_same_rows(sums.read(), [("a", 8), *((f"only {number}", 1) for number in range(4))])
