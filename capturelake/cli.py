@@ -42,6 +42,7 @@ JOBS = (
     downloads.fetch_snapshots,
     downloads.fetch_records,
     downloads.plan_remaining_downloads,
+    downloads.mirror_bodies,
     exports.export_urls,
     exports.export_bodies,
     exports.export_warc_subset,

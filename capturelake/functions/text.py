@@ -35,6 +35,15 @@ def repaired_byte_count(raw: str, repaired: str) -> str:
     return f"length(replace(decode({raw}, 'ISO-8859-1'), '?')) - octet_length(replace({repaired}, '?'))"
 
 
+@sql_expression
+def strict_json(text: str, sql_type: str) -> str:
+    """A JSON document as ``sql_type``; null unless the text is exactly one well-formed value of that shape."""
+    # Spark ignores whatever follows a value. As the first of two array elements, a document can hide nothing.
+    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    pair = f"from_json(concat('[', {text}, ',null]'), 'array<{sql_type}>', {options})"
+    return f"get(get(filter(array({pair}), pair -> size(pair) = 2 AND pair[1] IS NULL), 0), 0)"
+
+
 @sql_expression
 def plain_number(text: str, sql_type: str) -> str:
     """The value of a run of ASCII digits that fits ``sql_type``; null for anything else."""

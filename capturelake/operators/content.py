@@ -34,10 +34,15 @@ def decoded(body: str) -> Column:
     return F.coalesce(_inflated(body), F.col(body))
 
 
-def body_encoding(body: str) -> Column:
-    """``gzip`` or ``zlib`` for a sound compressed body, ``broken`` for a damaged one, else ``plain``."""
-    compression = compression_of(body)
-    return F.when(compression.isNull(), "plain").when(_inflated(body).isNull(), "broken").otherwise(compression)
+def with_decoded_bodies(bodies: DataFrame) -> DataFrame:
+    """Replace ``body`` by its decoded bytes, and add its ``stored_size`` and ``encoding``.
+
+    The encoding is ``gzip`` or ``zlib`` for a sound compressed body, ``broken`` for a damaged one, else ``plain``.
+    """
+    compression = compression_of("body")
+    encoding = F.when(compression.isNull(), "plain").when(_inflated("body").isNull(), "broken").otherwise(compression)
+    stored_size = F.length("body").cast("bigint")
+    return bodies.withColumns({"encoding": encoding, "stored_size": stored_size, "body": decoded("body")})
 
 
 def size_and_sha256(content: Column | str, name: str = "body") -> dict[str, Column]:

@@ -17,7 +17,7 @@ from capturelake.functions.patterns import anchored_regex
 from capturelake.functions.requests import DEFAULT_MAX_RESULTS
 from capturelake.operators.crawls import with_chosen_crawls
 from capturelake.operators.matching import match_captures, with_scope
-from capturelake.operators.ordering import MERGE_DEPTH, with_position
+from capturelake.operators.ordering import with_position
 from capturelake.operators.relational import ascending, newest, splittable_join
 from capturelake.operators.runs import IS_EDGE, PLACE, Runs
 from capturelake.operators.selection import with_urlkey
@@ -25,11 +25,13 @@ from capturelake.operators.slices import SLICE
 from capturelake.operators.thinning import collapse_parts, collapse_value
 from capturelake.operators.validation import FILTER_FIELDS, accepted, check_crawl_lookups, check_history_lookups
 from capturelake.schemas import CRAWL_COLUMNS, CRAWL_ORDER, HISTORY_COLUMNS, HISTORY_ORDER
-from capturelake.session import materialize
+from capturelake.session import materialize, shuffle_partitions
 
 # Up to this many lookups, their key ranges and crawls are handed to the scan so that it can skip the rest.
 _FEW_LOOKUPS = 20
 _SPELLED_OUT_FILTERS = 4
+# The most leading rows of one question that a single task may have to merge; beyond it they are counted in slices.
+_MERGE_ROWS = 2_000_000
 
 _DEPTH = f"coalesce(try_add(skip_rows, max_results), {2**63 - 1})"
 
@@ -140,7 +142,7 @@ def _limited(
     rank_in_slice = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(IS_EDGE, *ascending(*order)))
     leading = sliced.withColumn("rank", rank_in_slice).where(f"{IS_EDGE} OR rank <= {_DEPTH}").drop("rank")
 
-    if extent.depth <= MERGE_DEPTH:
+    if extent.depth * shuffle_partitions(sliced.sparkSession) <= _MERGE_ROWS:
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*ascending(*order)))
         ranked = decide_edges(leading.repartition(*keys)).withColumn("rank", rank)
     else:

@@ -1,12 +1,17 @@
 """Bulk downloads of content, from stored copies or from the archives' services."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capturelake.functions.requests import REPLAY_SERVICE
 from capturelake.operators.content import attach_records, attach_snapshots
 from capturelake.operators.downloads import remaining_downloads
-from capturelake.sinks.tables import publish
+from capturelake.schemas import SNAPSHOT_ADDRESS, TABLES
+from capturelake.session import materialize
+from capturelake.sinks.tables import Table, publish
+from capturelake.sources.bodies import ReplayService
 from capturelake.sources.datasets import read_table
 from capturelake.sources.http import Client
 from capturelake.sources.stores import open_bodies, open_warcs
@@ -50,3 +55,34 @@ def plan_remaining_downloads(
         service,
     )
     return publish(remaining, f"{output}/manifest")
+
+
+def mirror_bodies(
+    spark: SparkSession, index: str, service: str, output: str, wave_size: int = 100_000, client: Client = Client()
+) -> DataFrame:
+    """Download the bodies of all successful captures into ``replay_bodies``, logging every try in ``fetch_attempts``.
+
+    The work is done in waves of about ``wave_size`` pages, and each wave is stored before the next begins. A lost
+    executor thus repeats part of one wave, and a new run fetches only what is neither stored nor refused.
+    """
+    bodies, log = (Table(spark, f"{output}/{name}", TABLES[name]) for name in ("replay_bodies", "fetch_attempts"))
+    captures = read_table(spark, index, "history_captures")
+    remaining = remaining_downloads(captures, bodies.read_or_empty(), log.read_or_empty()).select(*SNAPSHOT_ADDRESS)
+    # A turn between 0 and 1 mixes the sites in every wave. Sorted by it, a wave is read without the others.
+    turn = F.pmod(F.xxhash64(*SNAPSHOT_ADDRESS), 2**52) / 2**52
+    queue = materialize(remaining.withColumn("turn", turn).orderBy("turn"))
+
+    waves = math.ceil(queue.count() / wave_size)
+    for wave in range(waves):
+        addresses = queue.where((F.col("turn") >= wave / waves) & (F.col("turn") < (wave + 1) / waves)).drop("turn")
+        fetched = materialize(ReplayService(service, client).fetch(addresses))
+        bodies.append(fetched.where("error IS NULL").select(*SNAPSHOT_ADDRESS, "body"))
+        log.append(_log_rows(fetched))
+    return bodies.read_or_empty()
+
+
+def _log_rows(fetched: DataFrame) -> DataFrame:
+    tries = fetched.selectExpr(
+        "xxhash64(url, captured_at, attempts) AS fetch_id", *SNAPSHOT_ADDRESS, "posexplode(attempts) AS (number, made)"
+    )
+    return tries.selectExpr("fetch_id", "number + 1 AS attempt", *SNAPSHOT_ADDRESS, "made.*")

@@ -54,5 +54,5 @@ def export_warc_subset(
     """Copy the readable records that match a pattern, once each, into new WARC files that the table ``index`` lists."""
     captures = with_urlkey(read_table(spark, index, "crawl_captures")).where(url_matches(url_pattern))
     members = open_warcs(spark, warcs, client).read(materialize(wanted_ranges(captures)), inflate=False)
-    readable = members.where("error IS NULL").withColumnRenamed("data", "member")
+    readable = materialize(members.where("error IS NULL").withColumnRenamed("data", "member"))
     return publish(write_warc_files(readable, output, file_bytes), f"{output}/index")

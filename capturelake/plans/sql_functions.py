@@ -105,6 +105,15 @@ def register_data_folder(spark: SparkSession, data_dir: str) -> None:
     register_table_functions(spark, *(load(spark, data_dir, name) for name in names), catalog_in(spark, data_dir))
 
 
+def call_table_function(spark: SparkSession, function: str, url_pattern: str, **arguments) -> DataFrame:
+    """A registered function as a DataFrame. Here ``debug`` adds the column ``request_url``, which SQL always has."""
+    if function not in ("history_index", "crawl_index") or not all(map(str.isidentifier, arguments)):
+        raise ValueError(f"No such table function or parameter: {function}({', '.join(arguments)})")
+    arguments["url_pattern"] = url_pattern
+    rows = spark.sql(f"FROM {function}({', '.join(f'{name} => :{name}' for name in arguments)})", arguments)
+    return rows if arguments.get("debug") else rows.drop("request_url")
+
+
 def _history_function(index: DataFrame | str, bodies: DataFrame | str) -> str:
     is_stored = isinstance(index, DataFrame)
     request = requests.history_request_url.sql(requests.HISTORY_SERVICE if is_stored else index)

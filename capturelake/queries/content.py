@@ -34,12 +34,7 @@ def _crawls_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Wa
 
 def decode_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stored body was encoded, and the size and hash of what it decodes to."""
-    bodies = load(spark, data_dir, "replay_bodies").select(
-        *SNAPSHOT_ADDRESS,
-        content.body_encoding("body").alias("encoding"),
-        F.length("body").cast("bigint").alias("stored_size"),
-        content.decoded("body").alias("body"),
-    )
+    bodies = content.with_decoded_bodies(load(spark, data_dir, "replay_bodies"))
     # Repeats are dropped last, so that only the summaries are shuffled.
     return bodies.withColumns(size_and_sha256("body")).drop("body").distinct()
 

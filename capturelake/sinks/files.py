@@ -1,13 +1,15 @@
 """Exports for use outside Spark: CSV, one file per page body, and new WARC files.
 
-Files that tasks write themselves go to a subfolder that is new for each run. They count only once the caller has
-published the table that lists them, so a stopped run adds nothing to an export.
+A file that a task writes itself appears only once it is complete, under a name that follows from what is in it. So a
+repeated task or a repeated run writes the same files again instead of further ones.
 """
 
-import hashlib
+import math
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from itertools import accumulate, groupby
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -40,27 +42,13 @@ def csv_table(spark: SparkSession, location: str, schema: StructType | str) -> T
     return Table(spark, location, schema, file_format="csv", options=_CSV_OPTIONS)
 
 
-def _new_subfolder(kind: str) -> str:
-    return f"{kind}-{uuid.uuid4().hex}"
-
-
-def _write_whole(file_system: FileSystem, path: str, pieces: Iterable[bytes]) -> None:
-    """Let a file appear under its name only once it is complete."""
-    folder = path.rpartition("/")[0]
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(unfinished, compression=None) as stream:
-        stream.writelines(pieces)
-    file_system.move(unfinished, path)
-
-
 def write_body_files(snapshots: DataFrame, folder: str) -> DataFrame:
     """The ``file`` below ``folder`` of each ``url``, ``captured_at`` and ``body``; evaluating it writes the files.
 
-    A name holds the time, a readable trace of the URL and a SHA-256 of the exact address. So names cannot collide or
-    leave the folder, and a repeated task writes the same files again.
+    A name holds the time, a readable trace of the URL and a SHA-256 of the exact address, so names can neither collide
+    nor lead out of the folder.
     """
-    root, run = storage.full_uri(snapshots.sparkSession, folder), _new_subfolder("bodies")
+    root = storage.full_uri(snapshots.sparkSession, folder)
     address_hash = F.sha2(F.concat_ws(" ", F.unix_micros("captured_at"), "url"), 256)
     named = snapshots.withColumns({"hash": address_hash, "digits": time_digits("captured_at")})
 
@@ -68,7 +56,7 @@ def write_body_files(snapshots: DataFrame, folder: str) -> DataFrame:
         file_system, base = FileSystem.from_uri(root)
         for row in rows:
             trace = re.sub("[^A-Za-z0-9]+", "_", row["url"].partition("://")[2])[:60]
-            name = f"{run}/{row['hash'][:2]}/{row['hash'][2:4]}/{row['digits']}-{trace}-{row['hash']}"
+            name = f"content/{row['hash'][:2]}/{row['hash'][2:4]}/{row['digits']}-{trace}-{row['hash']}"
             _write_whole(file_system, f"{base}/{name}", [row["body"]])
             yield row["url"], row["captured_at"], name
 
@@ -77,35 +65,41 @@ def write_body_files(snapshots: DataFrame, folder: str) -> DataFrame:
 
 
 def write_warc_files(members: DataFrame, folder: str, file_bytes: int = WARC_FILE_BYTES) -> DataFrame:
-    """The new range of each gzip ``member``; evaluating it packs them into files of about ``file_bytes``.
+    """The old and new range of each gzip ``member``; evaluating it packs them into files of about ``file_bytes``.
 
-    A file is named after the records in it, so a repeated task writes the same files again instead of further ones.
+    The files of one set of records share a subfolder. ``members`` is read twice, first only for its sizes.
     """
-    root, run = storage.full_uri(members.sparkSession, folder), _new_subfolder("warc")
+    root = storage.full_uri(members.sparkSession, folder)
+    address_hash = F.xxhash64(*RECORD_ADDRESS, "member_length")
+    total_bytes, fingerprint = members.agg(F.sum("member_length"), F.hex(F.bit_xor(address_hash))).first()
+    file_count = math.ceil((total_bytes or 1) / file_bytes)
 
     def write(rows: Iterator[dict]) -> Iterator[tuple]:
         file_system, base = FileSystem.from_uri(root)
-        for group in _groups_of_size(rows, file_bytes):
-            addresses = [(row["filename"], row["byte_offset"]) for row in group]
-            name = f"{run}/{hashlib.sha256(repr(addresses).encode()).hexdigest()[:32]}.warc.gz"
-            _write_whole(file_system, f"{base}/{name}", (row["member"] for row in group))
-            offset = 0
-            for address, row in zip(addresses, group):
-                yield *address, name, offset, len(row["member"])
-                offset += len(row["member"])
-
-    ordered = members.select(*RECORD_ADDRESS, "member").sortWithinPartitions(*RECORD_ADDRESS)
+        for number, group in groupby(rows, lambda row: row["file"]):
+            name, records = f"warc-{fingerprint}-{file_count}/{number:05}.warc.gz", list(group)
+            _write_whole(file_system, f"{base}/{name}", (record["member"] for record in records))
+            offsets = accumulate((record["member_length"] for record in records), initial=0)
+            for record, offset in zip(records, offsets):
+                yield record["filename"], record["byte_offset"], name, offset, record["member_length"]
+
+    assigned = members.select(
+        *RECORD_ADDRESS, "member_length", "member", F.pmod(address_hash, file_count).alias("file")
+    )
+    ordered = assigned.repartition("file").sortWithinPartitions("file", *RECORD_ADDRESS)
     schema = "source_filename string, source_offset bigint, filename string, byte_offset bigint, length bigint"
     return storage.flat_map_rows(ordered, write, schema)
 
 
-def _groups_of_size(rows: Iterator[dict], file_bytes: int) -> Iterator[list[dict]]:
-    group, size = [], 0
-    for row in rows:
-        group.append(row)
-        size += len(row["member"])
-        if size >= file_bytes:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+def _write_whole(file_system: FileSystem, path: str, pieces: Iterable[bytes]) -> None:
+    folder = path.rpartition("/")[0]
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
+    file_system.create_dir(folder)
+    try:
+        with file_system.open_output_stream(unfinished, compression=None) as stream:
+            stream.writelines(pieces)
+        file_system.move(unfinished, path)
+    except OSError:
+        with suppress(OSError):
+            file_system.delete_file(unfinished)
+        raise

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 
 from capturelake.functions.requests import REPLAY_SERVICE, replay_url
 from capturelake.schemas import SNAPSHOT_ADDRESS
-from capturelake.sources.http import Client
+from capturelake.sources.http import Attempt, Client
+
+_DOWNLOAD_SCHEMA = (
+    "url string, captured_at timestamp, body binary, error string, "
+    "attempts array<struct<started_at: timestamp, elapsed_ms: int, failure: string>>"
+)
 
 
 class BodyStore(Protocol):
@@ -43,8 +48,11 @@ class ReplayService:
     client: Client = Client()
 
     def fetch(self, addresses: DataFrame) -> DataFrame:
+        """Also gives the ``attempts`` that each download took."""
+
         def download(row: dict) -> Iterator[tuple]:
-            yield row["url"], row["captured_at"], *self.client.download(row["request"])
+            attempts: list[Attempt] = []
+            yield row["url"], row["captured_at"], *self.client.download(row["request"], log=attempts.append), attempts
 
         requests = addresses.withColumn("request", replay_url(*SNAPSHOT_ADDRESS, self.service))
-        return self.client.for_each(requests, download, "url string, captured_at timestamp, body binary, error string")
+        return self.client.for_each(requests, download, _DOWNLOAD_SCHEMA)

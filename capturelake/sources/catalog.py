@@ -5,12 +5,12 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from capturelake.functions.expression import quote
+from capturelake.functions.text import strict_json
 from capturelake.functions.times import parse_iso_seconds
 from capturelake.session import materialize
 from capturelake.sinks.tables import Table
 from capturelake.sources.datasets import location_of, read_table
 from capturelake.sources.http import Client, is_service
-from capturelake.sources.index_lines import STRICT_JSON
 
 _CATALOG = "pos int, crawl_id string, name string, from_ts timestamp, to_ts timestamp, is_latest boolean"
 _ENTRY = "id string, name string, `from` string, `to` string"
@@ -22,7 +22,7 @@ def parse_catalog(fetches: DataFrame) -> DataFrame:
 
     A download without any crawl fails the job: an older one would silently point at the wrong latest crawl.
     """
-    texts = f"from_json(max_by(catalog_json, fetched_at), 'array<string>', {STRICT_JSON})"
+    texts = strict_json.sql("max_by(catalog_json, fetched_at)", "array<string>")
     crawls = f"filter(transform(texts, text -> from_json(text, {quote(_ENTRY)})), entry -> entry.id != '')"
     return (
         fetches.selectExpr(f"{texts} AS texts")

@@ -9,6 +9,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from string import punctuation
 from typing import NamedTuple
 
@@ -36,6 +37,12 @@ class FetchError(Exception):
     """One attempt at a request failed."""
 
 
+class Attempt(NamedTuple):
+    started_at: datetime
+    elapsed_ms: int
+    failure: str | None
+
+
 class Download(NamedTuple):
     content: bytes | None
     error: str | None
@@ -76,20 +83,33 @@ class Client:
     clock: Callable[[], float] = time.monotonic
     sleep: Callable[[float], None] = time.sleep
 
-    def download(self, url: str, byte_range: ByteRange | None = None) -> Download:
-        """Fetch under the download policy. A failure is returned, not raised."""
+    def download(
+        self, url: str, byte_range: ByteRange | None = None, log: Callable[[Attempt], None] = lambda attempt: None
+    ) -> Download:
+        """Fetch under the download policy, reporting each attempt to ``log``. A failure is returned, not raised."""
         deadline = self.clock() + self.timeout
         failures: list[str] = []
         while (seconds_left := deadline - self.clock()) > 0:
             self.sleep(WAITS_MS[len(failures)] / 1000)
-            try:
-                return Download(self.transport(url, byte_range, seconds_left), None)
-            except FetchError as error:
-                failures.append(str(error))
+            outcome = self._attempt(url, byte_range, seconds_left, log)
+            if outcome.error is None:
+                return outcome
+            failures.append(outcome.error)
             if verdict := _final_error(failures):
                 return Download(None, verdict)
         return Download(None, TIMED_OUT % (self.timeout - seconds_left, self.timeout))
 
+    def _attempt(
+        self, url: str, byte_range: ByteRange | None, seconds: float, log: Callable[[Attempt], None]
+    ) -> Download:
+        started_at, start = datetime.now(UTC), self.clock()
+        try:
+            outcome = Download(self.transport(url, byte_range, seconds), None)
+        except FetchError as error:
+            outcome = Download(None, str(error) or "Refused")
+        log(Attempt(started_at, int(1000 * (self.clock() - start)), outcome.error))
+        return outcome
+
     def require(self, url: str) -> bytes:
         """Like :meth:`download`, for an answer without which the job cannot go on."""
         content, error = self.download(url)
@@ -132,5 +152,5 @@ class Client:
 def _final_error(failures: list[str]) -> str | None:
     """Why a download stops after these failures; None if it goes on."""
     if not any(mark in failures[0] for mark in TRANSIENT_MARKS):
-        return failures[0] or "Refused"
+        return failures[0]
     return GAVE_UP % failures[-1] if len(failures) == len(WAITS_MS) else None

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capturelake.functions.expression import quote, quote_all, sql_expression
-from capturelake.functions.text import index_number, repair_utf8, repaired_byte_count
+from capturelake.functions.text import index_number, repair_utf8, repaired_byte_count, strict_json
 from capturelake.functions.times import parse_time_digits
 from capturelake.operators.relational import with_column_once
 from capturelake.schemas import CDX_FIELDS
@@ -20,7 +20,6 @@ _CRAWL_LINE = (
     "url: variant, timestamp: string, mime: string, status: string, "
     "digest: string, filename: string, offset: string, length: string"
 )
-STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _TOKEN = r"\S+"
 
 
@@ -84,16 +83,12 @@ def parse_history_lines(lines: DataFrame) -> DataFrame:
 
 @sql_expression
 def split_crawl_line(raw: str) -> str:
-    """A JSON line's object, followed by a null.
+    """A JSON line's object as a struct; null if the line is not exactly one object."""
+    return strict_json.sql(repair_utf8.sql(raw), f"struct<{_CRAWL_LINE}>")
 
-    The JSON reader ignores whatever follows an object. As the first of two array elements, a line has to be just one.
-    """
-    return f"from_json(concat('[', {repair_utf8.sql(raw)}, ',null]'), 'array<struct<{_CRAWL_LINE}>>', {STRICT_JSON})"
 
-
-def crawl_fields(parts: str) -> list[str]:
+def crawl_fields(entry: str) -> list[str]:
     """Select items for the crawl columns and the ``problem`` of a ``raw_line`` split by :func:`split_crawl_line`."""
-    entry = f"get({parts}, 0)"
     url = f"if(schema_of_variant({entry}.url) = 'STRING', string({entry}.url), '')"
     return [
         f"{url} AS url",
@@ -105,7 +100,7 @@ def crawl_fields(parts: str) -> list[str]:
         f"{index_number.sql(f'{entry}.offset', 'bigint')} AS byte_offset",
         f"{index_number.sql(f'{entry}.length', 'bigint')} AS length",
         f"""CASE WHEN substring(raw_line, 1, 1) != binary('{{') THEN 'not_an_object'
-                 WHEN NOT array_size({parts}) <=> 2 OR get({parts}, 1) IS NOT NULL THEN 'malformed_json'
+                 WHEN {entry} IS NULL THEN 'malformed_json'
                  WHEN {url} = '' THEN 'no_url' END AS problem""",
     ]
 

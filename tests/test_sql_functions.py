@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from capturelake.plans.sql_functions import register_data_folder
+from capturelake.plans.sql_functions import call_table_function, register_data_folder
 from tests.support.brute_force.content import record, snapshot
 from tests.support.brute_force.lookups import crawl_answer, history_answer
 from tests.support.brute_force.tables import CRAWL, HISTORY, pick
@@ -75,9 +75,12 @@ def test_crawl_function_answers_like_a_lookup(spark, awkward_dir, arguments, loo
 
 
 def test_debug_fills_in_the_request(spark):
-    call = "SELECT request_url FROM history_index('portal.example/*', max_results => 1, status => 200, debug => {})"
-    assert values(spark.sql(call.format("false"))) == [None]
-    assert values(spark.sql(call.format("true"))) == [
+    def call(**more):
+        return call_table_function(spark, "history_index", "portal.example/*", max_results=1, status=200, **more)
+
+    assert values(spark.sql("SELECT request_url FROM crawl_index('*.example', max_results => 1)")) == [None]
+    assert call(debug=True).columns == [*call().columns, "request_url"]
+    assert values(call(debug=True).select("request_url")) == [
         "https://history.example/search?url=portal.example%2F*&output=csv"
         "&fl=urlkey,timestamp,original,mimetype,statuscode,digest,length&limit=1&filter=statuscode%3A200"
     ]
