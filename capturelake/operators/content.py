@@ -59,7 +59,9 @@ def _outcomes(content: DataFrame, address: tuple[str, ...], fields: dict[str, Co
     for name, value in fields.items():
         content = content.withColumn(name, value)
     outcome = F.struct("error", *facts, *_returned(fields))
-    return with_column_once(content, "_outcome", outcome).select(*address, "_outcome")
+    outcomes = with_column_once(content, "_outcome", outcome).select(*address, "_outcome")
+    # Spark would judge inflated bytes by the size of their compressed source, and might broadcast them on that guess.
+    return outcomes.hint("merge") if "binary" in outcomes.schema.simpleString() else outcomes
 
 
 def _unpacked(joined: DataFrame, error: str, fields: dict[str, Column]) -> DataFrame:

@@ -52,14 +52,14 @@ def content_versions(captures: DataFrame) -> DataFrame:
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Link each revisit entry to the page's newest capture at or before it that holds content with its digest."""
-    keys, details = ["urlkey", "digest"], ["url", "statuscode", "mimetype"]
+    details = ["url", "statuscode", "mimetype"]
     known = captures.where(has_time() & is_known_digest("digest"))
     holds_content = F.expr(f"statuscode > 0 AND NOT {_IS_REVISIT}")
-    instants = hashed_groups(known, [*keys, "captured_at"]).agg(
+    instants = hashed_groups(known, [*PAGE_INSTANT, "digest"]).agg(
         F.expr(f"any({_IS_REVISIT}) AS revisited"),
         F.min_by(F.struct("captured_at", *details), F.when(holds_content, sort_key(*details))).alias("held"),
     )
-    revisits = Timelines.of(known, keys).look(instants, held_before=previous("held")).where("revisited")
+    revisits = Timelines.of(known).look(instants, apart=["digest"], held_before=previous("held")).where("revisited")
     return revisits.withColumn("original", F.coalesce("held", "held_before")).selectExpr(
         *PAGE_INSTANT,
         "digest",
@@ -83,7 +83,7 @@ def nearest_captures(probes: DataFrame, captures: DataFrame) -> DataFrame:
     )
     timelines = Timelines.of(timed.select("urlkey").unionByName(asked.select("urlkey")))
     merged = asked.unionByName(offered, allowMissingColumns=True)
-    flanked = timelines.look(merged, ["_is_probe"], _before=previous("_capture"), _after=following("_capture"))
+    flanked = timelines.look(merged, then_by=["_is_probe"], _before=previous("_capture"), _after=following("_capture"))
 
     now, before, after = (f"unix_micros({side}captured_at)" for side in ("", "_before.", "_after."))
     nearest = F.expr(f"if(_before IS NULL OR {after} - {now} < {now} - {before}, _after, _before)")

@@ -44,7 +44,7 @@ def track_page_values(
     Only these snapshots are fetched, decoded and parsed. One without a body keeps its row, with ``has_body`` false.
     """
     selected = captures.where(url_matches(url_pattern) & is_html_page() & captured(after=after))
-    yearly = distinct_on(selected.select(*PAGE_INSTANT, "url"), "urlkey", "year")
+    yearly = materialize(distinct_on(selected.select(*PAGE_INSTANT, "url"), "urlkey", "year"))
     read = with_snapshot_fields(yearly, store, texts=select_texts(repair_utf8("body"), selectors))
     return with_display_columns(read).selectExpr(
         "urlkey", "year", "display_url", "capture_date", "error IS NULL AS has_body", "texts.*"

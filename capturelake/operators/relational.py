@@ -8,7 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from capturelake.session import shuffle_partitions
+
 _KEY_HASH = "_key_hash"
+_SAMPLES_PER_PARTITION = 100
+_LARGEST_SAMPLE = 200_000
 
 
 def ascending(*order: str) -> list[Column]:
@@ -25,6 +29,12 @@ def sort_key(*order: str) -> Column:
     return F.expr(f"struct({', '.join(f'isnull({value}), {value}' for value in order)})")
 
 
+def partitioning_sample(rows: DataFrame) -> DataFrame:
+    """Enough random rows to see how a table would fill the shuffle partitions; their number does not grow with it."""
+    wanted = min(shuffle_partitions(rows.sparkSession) * _SAMPLES_PER_PARTITION, _LARGEST_SAMPLE)
+    return rows.sample(wanted / max(rows.count(), wanted), seed=0)
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value: later filters and joins use the result instead of computing it again.
 

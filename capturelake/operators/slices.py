@@ -5,22 +5,20 @@ run per slice without a second shuffle, and another table can be sent to the sli
 """
 
 import json
+from base64 import b64encode
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capturelake.functions.expression import quote
+from capturelake.operators.relational import partitioning_sample
 from capturelake.session import shuffle_partitions
 
 SLICE = "_slice"
 
-_SAMPLES_PER_SLICE = 100
-_LARGEST_SAMPLE = 200_000
-
-# The marks in a sortable text, in ascending order: the end of a value, a value, a null, and one that follows them all.
-_END, _VALUE, _NULL, _BEYOND = "chr(0)", "chr(1)", "chr(2)", "chr(3)"
+# The marks in sortable bytes, in ascending order: the end of a value, a value, a null, and one that follows them all.
+_END, _VALUE, _NULL, _BEYOND = "X'00'", "X'01'", "X'02'", "binary('~')"
 
 
 @dataclass(frozen=True)
@@ -28,54 +26,52 @@ class Slices:
     """Slices along ``order``. Where the ``cuts`` lie affects the balance, never the result."""
 
     order: Sequence[str]
-    cuts: Sequence[str]
+    cuts: Sequence[bytes]
 
     @classmethod
     def of(
         cls, rows: DataFrame, order: Sequence[str], prepare: Callable[[DataFrame], DataFrame] = lambda sample: sample
     ) -> "Slices":
-        """One slice per shuffle partition, from a sample whose size does not grow with the table.
-
-        ``prepare`` can add a costly column of the order to the sample alone.
-        """
+        """One slice per shuffle partition. ``prepare`` can add a costly column of the order to the sample alone."""
         count = shuffle_partitions(rows.sparkSession)
-        wanted = min(count * _SAMPLES_PER_SLICE, _LARGEST_SAMPLE)
-        sample = prepare(rows.sample(wanted / max(rows.count(), wanted), seed=0))
-        texts = sorted(sample.selectExpr(_row_text(sample, order)).toArrow()[0].to_pylist())
-        return cls(order, sorted({texts[len(texts) * number // count] for number in range(1, count) if texts}))
+        sample = prepare(partitioning_sample(rows))
+        points = sorted(sample.selectExpr(_row_bytes(sample, order)).toArrow()[0].to_pylist())
+        return cls(order, sorted({points[len(points) * number // count] for number in range(1, count) if points}))
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Give each row its ``SLICE`` and send it to that slice's partition."""
-        return self._placed(rows, _row_text(rows, self.order), self._cuts_before("_text"))
+        return self._placed(rows, _row_bytes(rows, self.order), self._cuts_before("_point"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Send rows that have only the first column of the order to every slice that can hold their value of it."""
-        first, last = self._cuts_before("_text"), self._cuts_before(f"_text || {_BEYOND}")
-        return self._placed(rows, _sortable_text(rows, self.order[:1]), f"explode(sequence({first}, {last}))")
+        first, last = self._cuts_before("_point"), self._cuts_before(f"_point || {_BEYOND}")
+        return self._placed(rows, _sortable_bytes(rows, self.order[:1]), f"explode(sequence({first}, {last}))")
 
-    def _placed(self, rows: DataFrame, text: str, number: str) -> DataFrame:
-        numbered = rows.withColumn("_text", F.expr(text)).withColumn(SLICE, F.expr(number))
-        return numbered.drop("_text").repartitionById(len(self.cuts) + 1, SLICE)
+    def _placed(self, rows: DataFrame, point: str, number: str) -> DataFrame:
+        numbered = rows.withColumn("_point", F.expr(point)).withColumn(SLICE, F.expr(number))
+        return numbered.drop("_point").repartitionById(len(self.cuts) + 1, SLICE)
 
-    def _cuts_before(self, text: str) -> str:
-        """The number of cuts that are less than ``text``, by bisection."""
-        cuts = f"from_json({quote(json.dumps(self.cuts))}, 'array<string>')"
+    def _cuts_before(self, point: str) -> str:
+        """The number of cuts that are less than ``point``, by bisection."""
+        cuts = f"from_json('{json.dumps([b64encode(cut).decode() for cut in self.cuts])}', 'array<binary>')"
         strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length() or 1)))
-        advance = f"(passed, stride) -> if(get({cuts}, passed + stride - 1) < {text}, passed + stride, passed)"
-        return f"aggregate(array({strides}), 0, {advance})"
+        advance = f"(passed, stride) -> if(get({cuts}, passed + stride - 1) < {point}, passed + stride, passed)"
+        # Unless the number is known not to be null, a join on it has Spark compute it a second time for a filter.
+        return f"coalesce(aggregate(array({strides}), 0, {advance}), 0)"
 
 
-def _row_text(rows: DataFrame, order: Sequence[str]) -> str:
+def _row_bytes(rows: DataFrame, order: Sequence[str]) -> str:
     """Copies of one row are told apart by their input partition, so that they too can fill several slices."""
-    return _sortable_text(rows, [*order, "spark_partition_id()"])
+    return _sortable_bytes(rows, [*order, "spark_partition_id()"])
 
 
-def _sortable_text(rows: DataFrame, order: Sequence[str]) -> str:
-    """One text that compares as the order sorts. Inside a lambda, Spark compares texts far faster than structs."""
+def _sortable_bytes(rows: DataFrame, order: Sequence[str]) -> str:
+    """Bytes that compare as the order sorts. Inside a lambda, Spark compares them far faster than a struct."""
     parts = []
     for value, (_, kind) in zip(order, rows.selectExpr(*order).dtypes):
         if kind == "string":
-            text = f"replace({value}, {_END}, {_END} || {_BEYOND})"
+            # A zero byte inside a value has to sort after the end of a value.
+            text = rf"if(contains(binary({value}), {_END}), regexp_replace({value}, '\\x00', '$0~'), {value})"
         elif kind == "binary":
             text = f"hex({value})"
         elif kind in ("timestamp", "bigint", "int", "smallint", "tinyint", "boolean"):
@@ -83,5 +79,5 @@ def _sortable_text(rows: DataFrame, order: Sequence[str]) -> str:
             text = f"lpad(hex({number} ^ {-(2**63)}), 16, '0')"
         else:
             raise TypeError(f"Cannot slice by {value}: {kind} is neither text, bytes, a whole number nor a timestamp")
-        parts.append(f"coalesce(concat({_VALUE}, {text}, {_END}), {_NULL})")
+        parts.append(f"coalesce(concat({_VALUE}, binary({text}), {_END}), {_NULL})")
     return f"concat({', '.join(parts)})"

@@ -5,16 +5,19 @@ into days. Each day is summed up in one row, the summaries tell every day what l
 runs per day. All other pages take the plain window. The values to look at are column names or SQL expressions.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from capturelake.functions.expression import quote_all
 from capturelake.functions.times import epoch_day
-from capturelake.session import shuffle_partitions
+from capturelake.operators.relational import partitioning_sample
 
-_LEAST_HOT_SHARE = 1e-4
+# A page is hot if the sample holds it this often: a third of a shuffle partition, or of a 2,000th part of the table.
+_HOT_SAMPLE_ROWS = 33
 
 
 @dataclass(frozen=True)
@@ -79,35 +82,31 @@ def sum_before(value: str) -> Look:
 
 @dataclass(frozen=True)
 class Timelines:
-    """The rows of each value of ``keys`` in order of ``time``. Neither may be null."""
+    """The rows of each ``urlkey`` in order of ``captured_at``. Which pages count as hot never changes a result."""
 
-    keys: Sequence[str]
-    time: str
-    hot_hashes: Sequence[int]
+    hot_pages: Sequence[str | None]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str] = ("urlkey",), time: str = "captured_at") -> "Timelines":
-        """Find the keys that fill more than half a shuffle partition, in one pass without shuffling the rows.
+    def of(cls, captures: DataFrame) -> "Timelines":
+        """Find the hot pages in a sample of bounded size."""
+        sampled = Counter(partitioning_sample(captures.select("urlkey")).toArrow()[0].to_pylist())
+        return cls([page for page, rows in sampled.items() if rows >= _HOT_SAMPLE_ROWS])
 
-        The sketch returns at most ``1 / share`` keys. It may name light keys too, which changes no result.
-        """
-        share = max(0.5 / shuffle_partitions(rows.sparkSession), _LEAST_HOT_SHARE)
-        return cls(keys, time, rows.select(F.xxhash64(*keys).alias("hash")).freqItems(["hash"], share).first()[0])
-
-    def look(self, rows: DataFrame, then_by: Sequence[str] = (), **looks: Look) -> DataFrame:
-        """Add one column per look. Rows of one instant are ordered by the columns ``then_by``.
+    def look(self, rows: DataFrame, apart: Sequence[str] = (), then_by: Sequence[str] = (), **looks: Look) -> DataFrame:
+        """Add one column per look. What a row with a null key or time sees is not defined.
 
-        The result keeps the helper columns ``_hash`` and ``_day``, so that a further look needs no further shuffle.
+        A page has a timeline of its own for each value of the columns ``apart``, and the columns ``then_by`` order the
+        rows of one instant. The result keeps ``_hash`` and ``_day``, so that a further look needs no further shuffle.
         """
-        order, timeline, groups = [self.time, *then_by], ["_hash", *self.keys], ["_hash", *self.keys, "_day"]
-        is_hot = F.expr(f"_hash IN ({', '.join(f'{value}L' for value in self.hot_hashes) or 'NULL'})")
+        order, timeline = ["captured_at", *then_by], ["_hash", "urlkey", *apart]
+        groups = [*timeline, "_day"]
         if "_day" not in rows.columns:
-            rows = rows.withColumn("_hash", F.xxhash64(*self.keys))
-            rows = rows.withColumn("_day", F.when(is_hot, epoch_day(self.time)).otherwise(0))
+            day = F.when(self._is_hot(), epoch_day("captured_at")).otherwise(0)
+            rows = rows.withColumns({"_hash": F.xxhash64("urlkey", *apart), "_day": day})
         rows = rows.withColumns({f"_own_{name}": F.expr(look.value) for name, look in looks.items()})
 
         summaries = [look.summary(f"_own_{name}", order).alias(name) for name, look in looks.items()]
-        days = rows.where(is_hot).groupBy(*groups).agg(*summaries)
+        days = rows.where(self._is_hot()).groupBy(*groups).agg(*summaries)
         other_days = days.select(
             *groups, *(look.over(name, timeline, ["_day"]).alias(f"_far_{name}") for name, look in looks.items())
         )
@@ -118,3 +117,7 @@ class Timelines:
         }
         helpers = [f"_{side}_{name}" for side in ("own", "far") for name in looks]
         return rows.join(other_days, groups, "left").withColumns(results).drop(*helpers)
+
+    def _is_hot(self) -> Column:
+        named = F.expr(f"urlkey IN ({quote_all(page for page in self.hot_pages if page is not None) or 'NULL'})")
+        return named | F.isnull("urlkey") if None in self.hot_pages else named

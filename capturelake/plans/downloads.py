@@ -40,7 +40,8 @@ def fetch_records(spark: SparkSession, index: str, warcs: str, output: str, clie
     ``warcs`` is a table of files, a folder of files or the address of a service that answers range requests.
     """
     captures = read_table(spark, index, "crawl_captures")
-    fetched = attach_records(captures, open_warcs(spark, warcs, client), record_size=F.length("record").cast("bigint"))
+    store = open_warcs(spark, warcs, client, selective=False)
+    fetched = attach_records(captures, store, record_size=F.length("record").cast("bigint"))
     return _publish_with_failures(fetched, captures.columns, output)
 
 

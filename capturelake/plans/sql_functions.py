@@ -241,13 +241,16 @@ def _stored_bodies() -> str:
 
 
 def _stored_ranges() -> str:
+    """Under a small limit, the wanted files are picked out as the table is scanned, so the others are not shuffled."""
     return f"""
         SELECT *, '{MISSING_FILE}' AS error FROM returned LEFT JOIN (
             SELECT filename, byte_offset, length,
                    first(substring(file_bytes, int(least(byte_offset, length(file_bytes))) + 1,
                                    int(least(length, length(file_bytes))))) AS bytes
             FROM capturelake_warcs JOIN returned USING (filename)
-            WHERE {HAS_POINTER} GROUP BY filename, byte_offset, length
+            WHERE {HAS_POINTER} AND (max_results IS NULL OR max_results > 1000
+                                     OR array_contains((SELECT collect_set(filename) FROM returned), filename))
+            GROUP BY filename, byte_offset, length
         ) USING (filename, byte_offset, length)"""
 
 

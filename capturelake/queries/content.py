@@ -29,7 +29,7 @@ _BODY_SIZE = "bigint(length(response.body))"
 
 
 def _crawls_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, WarcTable]:
-    return load(spark, data_dir, "crawl_captures"), WarcTable(load(spark, data_dir, "warc_files"))
+    return load(spark, data_dir, "crawl_captures"), WarcTable(load(spark, data_dir, "warc_files"), selective=False)
 
 
 def decode_bodies(spark: SparkSession, data_dir: str) -> DataFrame:

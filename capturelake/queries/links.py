@@ -8,9 +8,13 @@ from capturelake.sources.datasets import load
 from capturelake.sources.warc import WarcTable
 
 
+def _crawls_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, WarcTable]:
+    return load(spark, data_dir, "crawl_captures"), WarcTable(load(spark, data_dir, "warc_files"), selective=False)
+
+
 def site_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph of links between sites, from the archived HTML of all crawls."""
-    return links.site_links(load(spark, data_dir, "crawl_captures"), WarcTable(load(spark, data_dir, "warc_files")))
+    return links.site_links(*_crawls_and_files(spark, data_dir))
 
 
 def site_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +25,7 @@ def site_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each archived redirect ends within its crawl, loops and dead ends included."""
-    files = WarcTable(load(spark, data_dir, "warc_files"))
-    return links.follow_redirects(load(spark, data_dir, "crawl_captures"), files)
+    return links.follow_redirects(*_crawls_and_files(spark, data_dir))
 
 
 def mirror_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:

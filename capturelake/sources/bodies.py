@@ -5,11 +5,14 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from capturelake.functions.requests import REPLAY_SERVICE, replay_url
 from capturelake.schemas import SNAPSHOT_ADDRESS
 from capturelake.sources.http import Attempt, Client
 
+# An address is broadcast as a hash of eight bytes.
+_MOST_BROADCAST_ADDRESSES = 4_000_000
 _DOWNLOAD_SCHEMA = (
     "url string, captured_at timestamp, body binary, error string, "
     "attempts array<struct<started_at: timestamp, elapsed_ms: int, failure: string>>"
@@ -28,16 +31,24 @@ class BodyStore(Protocol):
 class BodyTable:
     """A table of ``url``, ``captured_at`` and ``body``, which may repeat rows.
 
-    Set ``selective`` to false when nearly every body is wanted: picking them out would cost more than it saves.
+    The wanted bodies are picked out as the table is scanned if they are few enough, and in a shuffle if not. Set
+    ``selective`` to false when nearly every body is wanted: picking them out would cost more than it saves.
     """
 
     bodies: DataFrame
     selective: bool = True
 
     def fetch(self, addresses: DataFrame) -> DataFrame:
-        bodies = self.bodies.dropDuplicates(list(SNAPSHOT_ADDRESS))
-        wanted = bodies.join(addresses, list(SNAPSHOT_ADDRESS), "left_semi") if self.selective else bodies
-        return wanted.selectExpr(*SNAPSHOT_ADDRESS, "body", "string(NULL) AS error")
+        address = list(SNAPSHOT_ADDRESS)
+        if not self.selective:
+            wanted = self.bodies.dropDuplicates(address)
+        elif addresses.count() <= _MOST_BROADCAST_ADDRESSES:
+            hashes = addresses.select(F.xxhash64(*address).alias("wanted"))
+            picked = self.bodies.join(F.broadcast(hashes), F.xxhash64(*address) == F.col("wanted"), "left_semi")
+            wanted = picked.dropDuplicates(address)
+        else:
+            wanted = self.bodies.dropDuplicates(address).join(addresses, address, "left_semi")
+        return wanted.selectExpr(*address, "body", "string(NULL) AS error")
 
 
 @dataclass(frozen=True)

@@ -28,6 +28,7 @@ _BLOCK_BYTES = 16 * 1024
 _BUFFER_BYTES = 1024 * 1024
 # Ranges that start within this many bytes of a file are read together. It bounds the list that one row holds.
 _SPAN_BYTES = 32 * 1024 * 1024
+_MOST_BROADCAST_RANGES = 300_000
 _LARGEST_VALUE = 2**31 - 2
 
 
@@ -42,9 +43,14 @@ class WarcStore(Protocol):
 
 @dataclass(frozen=True)
 class WarcTable:
-    """A table with one row of ``filename`` and ``file_bytes`` per file."""
+    """A table with one row of ``filename`` and ``file_bytes`` per file.
+
+    If the wanted ranges are few enough, they go to the files and no file is shuffled. Set ``selective`` to false when
+    most files are wanted, to save counting the ranges.
+    """
 
     files: DataFrame
+    selective: bool = True
 
     def read(self, ranges: DataFrame, inflate: bool = True) -> DataFrame:
         """A file meets the list of its ranges, not each range, and only the part that they cover goes to Python."""
@@ -55,8 +61,11 @@ class WarcTable:
 
         covered = f"""substring(file_bytes, int(least(start, {_LARGEST_VALUE})) + 1,
                                 int(least(last_start - start + longest, {_LARGEST_VALUE})))"""
-        spans = _spans(ranges).join(self.files, "filename").withColumn("bytes", F.expr(covered))
-        return flat_map_rows(spans.select("filename", "start", "ranges", "bytes"), read_spans, _READ_SCHEMA)
+        spans = _spans(ranges)
+        if self.selective and ranges.count() <= _MOST_BROADCAST_RANGES:
+            spans = F.broadcast(spans)
+        cut = spans.join(self.files, "filename").withColumn("bytes", F.expr(covered))
+        return flat_map_rows(cut.select("filename", "start", "ranges", "bytes"), read_spans, _READ_SCHEMA)
 
     def scan(self) -> DataFrame:
         """Every member of every file; see :func:`_walk`."""

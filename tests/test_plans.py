@@ -7,7 +7,7 @@ from capturelake.operators.crawls import select_crawls
 from capturelake.operators.selection import captured, url_matches
 from capturelake.plans.ingest import ingest_crawls
 from capturelake.sources.catalog import catalog_in
-from capturelake.sources.datasets import location_of, read_table
+from capturelake.sources.datasets import load, location_of, read_table
 from tests.support.rows import frame, plan_of, utc, values
 
 
@@ -31,7 +31,6 @@ def plan(spark, sample_dir):
         ("yearly_snapshots", "StringStartsWith(urlkey,example,portal:)"),
         ("archived_urls", "LessThan(captured_at,"),
         ("url_domain", "In(crawl_id,"),
-        ("page_metric_history", "StringStartsWith(urlkey,example,forge)/)"),
         ("content_filter", "EqualTo(statuscode,200)"),
         ("sql_table_functions", "EqualTo(urlkey,example,portal)/about)"),
     ],
@@ -47,6 +46,11 @@ def test_metadata_queries_stay_in_the_jvm(plan, name):
     assert not any(operator in plan(name) for operator in ("Python", "MapInArrow"))
 
 
+def test_a_whole_site_reaches_the_scan_as_one_prefix(spark, sample_dir):
+    site = load(spark, sample_dir, "history_captures").where(url_matches("forge.example/*"))
+    assert "StringStartsWith(urlkey,example,forge)/)" in plan_of(site)
+
+
 def test_unused_columns_are_not_read(plan):
     assert "ReadSchema: struct<urlkey:string,captured_at:timestamp,statuscode:int>" in plan("counts_by_year")
 

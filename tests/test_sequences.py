@@ -98,6 +98,13 @@ def test_looks_cross_the_days_of_a_hot_page(spark):
     assert max(values(looked.groupBy("urlkey", "_day").count().select("count"))) <= 24
 
 
+def test_without_hot_pages_a_look_is_a_plain_window(spark):
+    captures = spark.range(5000).selectExpr("string(id % 1000) AS urlkey", "timestamp_seconds(id) AS captured_at", "id")
+    looked = Timelines.of(captures).look(captures, before=previous("id"))
+    assert plan_of(looked).count("Exchange") == 1
+    assert_same_rows(looked.select("id", "before"), [(n, n - 1000 if n >= 1000 else None) for n in range(5000)])
+
+
 def test_a_hot_join_key_is_split_even_against_an_aggregate(spark, configure):
     configure(
         {
