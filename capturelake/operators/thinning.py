@@ -16,7 +16,7 @@ from capturelake.operators.relational import first_n_per, first_per, newest
 from capturelake.operators.runs import Runs
 from capturelake.operators.selection import has_time, is_success, with_urlkey
 from capturelake.operators.slices import Slices
-from capturelake.schemas import CDX_FIELDS, HISTORY_ORDER, INDEX_ORDER
+from capturelake.schemas import CDX_FIELDS, CRAWL_ORDER, HISTORY_ORDER, INDEX_ORDER
 
 _PREFIX_LENGTH = "(?=0*[1-9])[0-9]{1,9}"
 COLLAPSE_SYNTAX = f"(?:{'|'.join(CDX_FIELDS)})(?::{_PREFIX_LENGTH})?"
@@ -27,7 +27,9 @@ def _as_text(column: str) -> str:
 
 
 def _order_of(captures: DataFrame) -> list[str]:
-    return [name for name in HISTORY_ORDER if name in captures.columns]
+    """The index order as far as the table has its columns, extended so that ties never leave a choice."""
+    order = (*CRAWL_ORDER, "crawl_id") if "crawl_id" in captures.columns else (*HISTORY_ORDER, "loaded_at")
+    return [name for name in order if name in captures.columns]
 
 
 def distinct_on(captures: DataFrame, *keys: str) -> DataFrame:

@@ -10,22 +10,26 @@ from capturelake.operators.merging import identifies_history_capture, merge_craw
 from capturelake.operators.selection import has_time, with_calendar, with_urlkey
 from capturelake.schemas import CDX_FIELDS, CRAWL_COLUMNS, HISTORY_COLUMNS
 from capturelake.sinks.tables import publish
-from capturelake.sources import index_lines
 from capturelake.sources.catalog import read_catalog
-from capturelake.sources.datasets import crawl_index_table, read_table
-from capturelake.sources.index_lines import skipped, usable
+from capturelake.sources.datasets import crawl_index_table, read_table, spread
+from capturelake.sources.index_lines import (
+    parse_crawl_lines,
+    parse_history_lines,
+    read_crawl_files,
+    read_history_files,
+    skipped,
+    usable,
+)
 
 
 def _parsed_history_lines(spark: SparkSession, lines: str, text_files: bool, fields: Sequence[str]) -> DataFrame:
-    if text_files:
-        return index_lines.parse_history_lines(index_lines.read_history_files(spark, lines, fields))
-    return index_lines.parse_history_lines(read_table(spark, lines, "history_lines"))
+    raw = read_history_files(spark, lines, fields) if text_files else read_table(spark, lines, "history_lines")
+    return parse_history_lines(spread(raw, "line_id"))
 
 
 def _parsed_crawl_lines(spark: SparkSession, lines: str, text_files: bool) -> DataFrame:
-    if text_files:
-        return index_lines.parse_crawl_lines(index_lines.read_crawl_files(spark, lines))
-    return index_lines.parse_crawl_lines(read_table(spark, lines, "crawl_lines"))
+    raw = read_crawl_files(spark, lines) if text_files else read_table(spark, lines, "crawl_lines")
+    return parse_crawl_lines(spread(raw, "line_id"))
 
 
 def in_crawl_layout(captures: DataFrame) -> DataFrame:

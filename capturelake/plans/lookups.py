@@ -13,7 +13,7 @@ from capturelake.operators.validation import check_crawl_lookups, check_history_
 from capturelake.session import materialize
 from capturelake.sinks.tables import publish
 from capturelake.sources.catalog import read_catalog
-from capturelake.sources.datasets import read_table
+from capturelake.sources.datasets import read_table, spread
 from capturelake.sources.http import Client
 from capturelake.sources.index_services import ask_crawl_service, ask_history_service
 from capturelake.sources.stores import open_bodies, open_warcs
@@ -21,16 +21,20 @@ from capturelake.sources.stores import open_bodies, open_warcs
 NO_CAPTURE = "no_capture"
 
 
+def _read_lookups(spark: SparkSession, lookups: str, archive: str) -> DataFrame:
+    return spread(read_table(spark, lookups, f"{archive}_lookups"), "lookup_id")
+
+
 def _history_lookups(spark: SparkSession, lookups: str, output: str) -> DataFrame:
     """Read history lookups, and set those that will be refused aside."""
-    table = read_table(spark, lookups, "history_lookups")
+    table = _read_lookups(spark, lookups, "history")
     publish(refused(check_history_lookups(table)), f"{output}/refused")
     return table
 
 
 def _crawl_lookups(spark: SparkSession, lookups: str, output: str) -> DataFrame:
     """Read crawl lookups, and set those that will be refused aside."""
-    table = read_table(spark, lookups, "crawl_lookups")
+    table = _read_lookups(spark, lookups, "crawl")
     publish(refused(check_crawl_lookups(table)), f"{output}/refused")
     return table
 
@@ -48,14 +52,14 @@ def validate_lookups(spark: SparkSession, history_lookups: str, crawl_lookups: s
 
 def write_history_requests(spark: SparkSession, lookups: str, output: str, service: str = HISTORY_SERVICE) -> DataFrame:
     """Write the table ``manifest`` with one request to ``service`` per valid history lookup."""
-    return publish(history_manifest(read_table(spark, lookups, "history_lookups"), service), f"{output}/manifest")
+    return publish(history_manifest(_read_lookups(spark, lookups, "history"), service), f"{output}/manifest")
 
 
 def write_crawl_requests(
     spark: SparkSession, lookups: str, catalog: str, output: str, service: str = CRAWL_SERVICE
 ) -> DataFrame:
     """Write the table ``manifest`` with one request to ``service`` per valid crawl lookup and chosen crawl."""
-    manifest = crawl_manifest(read_table(spark, lookups, "crawl_lookups"), read_catalog(spark, catalog), service)
+    manifest = crawl_manifest(_read_lookups(spark, lookups, "crawl"), read_catalog(spark, catalog), service)
     return publish(manifest, f"{output}/manifest")
 
 
@@ -111,6 +115,6 @@ def download_latest_records(
 ) -> DataFrame:
     """Write to ``records`` the whole WARC record of the latest crawl's newest capture for each lookup's URL pattern."""
     latest_crawl = select_crawls(read_table(spark, index, "crawl_captures"), read_catalog(spark, catalog))
-    chosen = materialize(newest_matches(read_table(spark, lookups, "crawl_lookups"), latest_crawl))
+    chosen = materialize(newest_matches(_read_lookups(spark, lookups, "crawl"), latest_crawl))
     records = with_record_fields(chosen, open_warcs(spark, warcs, client), record=F.col("record"))
     return publish(records.withColumn("error", F.expr(f"nvl2(url, error, '{NO_CAPTURE}')")), f"{output}/records")

@@ -12,7 +12,7 @@ from capturelake.plans import downloads
 from capturelake.schemas import RECORD_ADDRESS, SNAPSHOT_ADDRESS
 from capturelake.session import scratch_location
 from capturelake.sources.bodies import BodyTable
-from capturelake.sources.datasets import load, locations
+from capturelake.sources.datasets import load, locations, spread
 from capturelake.sources.warc import WarcTable
 
 PAGE_PARTS = {
@@ -150,5 +150,5 @@ def digest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_html_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title, heading, first navigation link, advert and footer of every page."""
-    pages = load(spark, data_dir, "pages")
+    pages = spread(load(spark, data_dir, "pages"), "page_id")
     return pages.select("page_id", select_texts("html", PAGE_PARTS).alias("texts")).select("page_id", "texts.*")

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from capturelake import schemas
+from capturelake import schemas, storage
 from capturelake.sinks.tables import Table
 
+# The input per core below which spreading is not worth a shuffle, and above which Spark's own splits fill the cores.
+_SPREAD_BYTES_PER_CORE = range(32 * 1024, 128 * 1024 * 1024)
+
 
 def crawl_index_table(spark: SparkSession, location: str, *more_columns: str) -> Table:
     """A crawl index as this library stores it: divided by crawl, and with the key of each URL."""
@@ -35,3 +38,12 @@ def read_table(spark: SparkSession, location: str, kind: str) -> DataFrame:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
     return read_table(spark, location_of(data_dir, name), name)
+
+
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Let all cores share costly per-row work on a few compact files, which would fill only some of them."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) < cores and sum(storage.file_size(spark, file) for file in files) // cores in _SPREAD_BYTES_PER_CORE:
+        return rows.repartition(cores, by)
+    return rows

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,11 @@ def child_names(spark: SparkSession, location: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path, name_filter))
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    file_system, path = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """The location with its scheme, so that a task finds the same place as Spark's own readers and writers."""
     file_system, path = _resolve(spark, location)
