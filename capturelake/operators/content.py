@@ -79,9 +79,9 @@ def with_snapshot_fields(captures: DataFrame, store: BodyStore, **fields: Column
     return _unpacked(splittable_join(captures, outcomes, SNAPSHOT_ADDRESS, "left"), error, fields)
 
 
-def attach_snapshots(captures: DataFrame, store: BodyStore) -> DataFrame:
-    """Add ``response`` (body, error) to history captures."""
-    fetched = with_snapshot_fields(captures, store, body=F.col("body"))
+def attach_snapshots(captures: DataFrame, store: BodyStore, **fields: Column) -> DataFrame:
+    """Add ``response`` (body, error), and any further ``fields``, to history captures."""
+    fetched = with_snapshot_fields(captures, store, body=F.col("body"), **fields)
     return fetched.withColumn("response", F.struct("body", "error")).drop("body", "error")
 
 

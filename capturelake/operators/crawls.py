@@ -38,19 +38,19 @@ def catalog_entries(catalog: DataFrame) -> DataFrame:
     return catalog.agg(F.collect_list(F.struct("crawl_id", "from_ts", "to_ts", "is_latest")).alias("entries"))
 
 
-def _per_crawl(lookups: DataFrame, catalog: DataFrame, crawl_ids: Column) -> DataFrame:
-    informed = lookups.withColumn("_entries", catalog_entries(catalog).scalar())
-    return informed.withColumn("crawl_id", F.explode(crawl_ids)).drop("_entries")
+def _with_catalog(rows: DataFrame, catalog: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column whose ``value`` may use the catalog as ``_entries``."""
+    return rows.withColumn("_entries", catalog_entries(catalog).scalar()).withColumn(name, value).drop("_entries")
 
 
 def crawls_in_period(periods: DataFrame, catalog: DataFrame) -> DataFrame:
     """Repeat each row that has a ``from_ts`` or ``to_ts`` for every ``crawl_id`` that touches that period."""
-    return _per_crawl(periods, catalog, overlapping_crawl_ids("_entries", "from_ts", "to_ts"))
+    return _with_catalog(periods, catalog, "crawl_id", F.explode(overlapping_crawl_ids("_entries", "from_ts", "to_ts")))
 
 
 def with_chosen_crawls(lookups: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Repeat each crawl lookup for every ``crawl_id`` that it is to be put to."""
-    return _per_crawl(lookups, catalog, chosen_crawl_ids("_entries", "crawl_ids", "from_ts", "to_ts"))
+    """Replace each crawl lookup's ``crawl_ids`` by the distinct crawls that it is to be put to."""
+    return _with_catalog(lookups, catalog, "crawl_ids", chosen_crawl_ids("_entries", "crawl_ids", "from_ts", "to_ts"))
 
 
 def select_crawls(

@@ -33,6 +33,7 @@ _SPELLED_OUT_FILTERS = 4
 # The most leading rows of one question that a single task may have to merge; beyond it they are counted in slices.
 _MERGE_ROWS = 2_000_000
 
+# How many leading rows a lookup needs: those it skips and those it returns.
 _DEPTH = f"coalesce(try_add(skip_rows, max_results), {2**63 - 1})"
 
 
@@ -44,6 +45,12 @@ class _Extent(NamedTuple):
     collapses: int
     depth: int
 
+    @classmethod
+    def of(cls, asked: DataFrame) -> "_Extent":
+        collapses = "array_size(collapses)" if "collapses" in asked.columns else "0"
+        greatest = (f"coalesce(max({value}), 0)" for value in ("array_size(filters)", collapses, _DEPTH))
+        return cls(*asked.selectExpr("count(*)", *greatest).first())
+
 
 def answer_history_lookups(lookups: DataFrame, captures: DataFrame) -> DataFrame:
     """The captures that each valid history lookup returns, with its ``lookup_id`` and a ``row_no`` from 1.
@@ -51,15 +58,15 @@ def answer_history_lookups(lookups: DataFrame, captures: DataFrame) -> DataFrame
     A lookup selects by URL pattern, filters and period, applies its collapses in turn along the index order, puts the
     newest first if it asks for that, and then skips and limits.
     """
-    keys = ["question"]
     collapses = F.expr(f"transform(collapses, entry -> {collapse_parts.sql('entry')})")
-    asked, extent = _stored(_as_questions(accepted(check_history_lookups(lookups))).withColumn("collapses", collapses))
-    matches = _matches(asked, extent, captures, keys, HISTORY_ORDER)
+    asked = materialize(_as_questions(accepted(check_history_lookups(lookups))).withColumn("collapses", collapses))
+    extent = _Extent.of(asked)
+    matches = _matches(asked, extent, captures, HISTORY_ORDER)
 
-    runs = Runs([_nth_collapse_value(number) for number in range(extent.collapses)], HISTORY_ORDER, within=keys)
+    runs = Runs([_nth_collapse_value(number) for number in range(extent.collapses)], HISTORY_ORDER, within=["question"])
     order = [f"if(latest, {newest()}, 0)", PLACE]
-    answers = _limited(runs.inside_slices(matches), keys, order, extent, runs.across_slices)
-    return _per_lookup(answers, asked, keys).select("lookup_id", "row_no", *HISTORY_COLUMNS)
+    answers = _limited(runs.inside_slices(matches), ["question"], order, extent, runs.across_slices)
+    return _per_lookup(answers, asked).select("lookup_id", "row_no", *HISTORY_COLUMNS)
 
 
 def answer_crawl_lookups(lookups: DataFrame, captures: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -67,12 +74,13 @@ def answer_crawl_lookups(lookups: DataFrame, captures: DataFrame, catalog: DataF
 
     The limit of a lookup holds for each of its crawls.
     """
-    keys = ["question", "crawl_id"]
     valid = accepted(check_crawl_lookups(lookups)).withColumn("skip_rows", F.lit(0))
-    asked, extent = _stored(with_chosen_crawls(_as_questions(valid), catalog).drop("crawl_ids"))
-    matches = _matches(asked, extent, captures, keys, CRAWL_ORDER)
-    answers = _limited(matches.withColumn(IS_EDGE, F.lit(False)), keys, CRAWL_ORDER, extent)
-    return _per_lookup(answers, asked, keys).select("lookup_id", "row_no", *CRAWL_COLUMNS)
+    asked = materialize(with_chosen_crawls(_as_questions(valid), catalog))
+    extent = _Extent.of(asked)
+    matches = _matches(asked, extent, captures, CRAWL_ORDER).where("array_contains(crawl_ids, crawl_id)")
+
+    answers = _limited(matches.withColumn(IS_EDGE, F.lit(False)), ["question", "crawl_id"], CRAWL_ORDER, extent)
+    return _per_lookup(answers, asked).select("lookup_id", "row_no", *CRAWL_COLUMNS)
 
 
 def _as_questions(lookups: DataFrame) -> DataFrame:
@@ -89,16 +97,7 @@ def _as_questions(lookups: DataFrame) -> DataFrame:
     return scoped.withColumns({"question": fingerprint, "filters": F.expr(prepared)})
 
 
-def _stored(asked: DataFrame) -> tuple[DataFrame, _Extent]:
-    collapses = "array_size(collapses)" if "collapses" in asked.columns else "0"
-    stored = materialize(asked)
-    greatest = (f"coalesce(max({value}), 0)" for value in ("array_size(filters)", collapses, _DEPTH))
-    return stored, _Extent(*stored.selectExpr("count(*)", *greatest).first())
-
-
-def _matches(
-    asked: DataFrame, extent: _Extent, captures: DataFrame, keys: list[str], order: Sequence[str]
-) -> DataFrame:
+def _matches(asked: DataFrame, extent: _Extent, captures: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each question with the captures that lie in its scope and period and pass its filters, sliced along ``order``."""
     if extent.lookups <= _FEW_LOOKUPS:
         ranges = map(_could_match, asked.take(_FEW_LOOKUPS))
@@ -108,13 +107,13 @@ def _matches(
     tests = [_passes(f"get(filters, {number})") for number in range(min(extent.filters, _SPELLED_OUT_FILTERS))]
     if extent.filters > _SPELLED_OUT_FILTERS:
         tests.append(f"forall(coalesce(filters, array()), f -> {_passes('f')})")
-    questions = asked.drop("lookup_id").dropDuplicates(keys)
-    return match_captures(questions, captures, order, also_on=keys[1:]).where(" AND ".join([in_period, *tests]))
+    questions = asked.drop("lookup_id").dropDuplicates(["question"])
+    return match_captures(questions, captures, order).where(" AND ".join([in_period, *tests]))
 
 
 def _could_match(lookup: Row) -> Column:
     in_range = F.col("urlkey").startswith(lookup.stem)
-    return in_range & (F.col("crawl_id") == lookup.crawl_id) if "crawl_id" in lookup else in_range
+    return in_range & F.col("crawl_id").isin(lookup.crawl_ids) if "crawl_ids" in lookup else in_range
 
 
 def _passes(entry: str) -> str:
@@ -150,5 +149,5 @@ def _limited(
     return ranked.withColumn("row_no", F.expr("bigint(rank) - skip_rows")).where("row_no BETWEEN 1 AND max_results")
 
 
-def _per_lookup(answers: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
-    return splittable_join(answers, asked.select(*keys, "lookup_id"), keys)
+def _per_lookup(answers: DataFrame, asked: DataFrame) -> DataFrame:
+    return splittable_join(answers, asked.select("question", "lookup_id"), ["question"])

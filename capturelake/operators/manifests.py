@@ -23,5 +23,7 @@ def history_manifest(lookups: DataFrame, service: str = HISTORY_SERVICE) -> Data
 def crawl_manifest(lookups: DataFrame, catalog: DataFrame, service: str = CRAWL_SERVICE) -> DataFrame:
     """One ``request_url`` per valid crawl lookup and crawl that it chooses."""
     valid = with_column_once(accepted(check_crawl_lookups(lookups)), "query", crawl_request_query())
-    request_url = crawl_request_url("crawl_id", "query", service).alias("request_url")
-    return with_chosen_crawls(valid, catalog).select("lookup_id", "crawl_id", request_url)
+    per_crawl = with_chosen_crawls(valid, catalog).selectExpr("lookup_id", "query", "explode(crawl_ids) AS crawl_id")
+    return per_crawl.select(
+        "lookup_id", "crawl_id", crawl_request_url("crawl_id", "query", service).alias("request_url")
+    )

@@ -45,17 +45,15 @@ def match_pages(scopes: DataFrame, pages: DataFrame) -> DataFrame:
     return splittable_join(offers, anchored, ["_anchor"]).where(in_scope("urlkey", *_SCOPE)).drop("_anchor")
 
 
-def match_captures(
-    scopes: DataFrame, captures: DataFrame, order: Sequence[str], also_on: Sequence[str] = ()
-) -> DataFrame:
-    """Like :func:`match_pages` for an index with many rows per page; both sides must agree in ``also_on`` too.
+def match_captures(scopes: DataFrame, captures: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Like :func:`match_pages` for an index with many rows per page.
 
     Only the distinct keys offer anchors. The captures are shuffled once, into slices along ``order``, and the matches
     of each key are sent to its slices. So a hot page is spread out, and the result is already partitioned by ``SLICE``.
     """
     keyed, slices = with_urlkey(captures), Slices.of(captures, order, with_urlkey)
     matched = match_pages(scopes, keyed.select("urlkey").distinct()).drop(*_SCOPE)
-    return slices.distribute(keyed).join(slices.replicate(matched), ["urlkey", SLICE, *also_on])
+    return slices.distribute(keyed).join(slices.replicate(matched), ["urlkey", SLICE])
 
 
 def count_matches(lookups: DataFrame, captures: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Bulk downloads of content, from stored copies or from the archives' services."""
+"""Bulk downloads of content, from stored copies or from the archives' services.
+
+Fetched captures are stored with ``body_size`` and ``body_sha256``, so that they can be checked without reading bodies.
+"""
 
 import math
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capturelake.functions.requests import REPLAY_SERVICE
-from capturelake.operators.content import attach_records, attach_snapshots
+from capturelake.operators.content import attach_records, attach_snapshots, size_and_sha256
 from capturelake.operators.downloads import remaining_downloads
 from capturelake.schemas import SNAPSHOT_ADDRESS, TABLES
 from capturelake.session import materialize
@@ -30,7 +33,7 @@ def fetch_snapshots(spark: SparkSession, index: str, bodies: str, output: str, c
     ``bodies`` is a table or the address of a replay service. Pass ``<output>/failed`` as the index of a later try.
     """
     captures = read_table(spark, index, "history_captures")
-    fetched = attach_snapshots(captures, open_bodies(spark, bodies, client, selective=False))
+    fetched = attach_snapshots(captures, open_bodies(spark, bodies, client, selective=False), **size_and_sha256("body"))
     return _publish_with_failures(fetched, captures.columns, output)
 
 
@@ -41,7 +44,8 @@ def fetch_records(spark: SparkSession, index: str, warcs: str, output: str, clie
     """
     captures = read_table(spark, index, "crawl_captures")
     store = open_warcs(spark, warcs, client, selective=False)
-    fetched = attach_records(captures, store, record_size=F.length("record").cast("bigint"))
+    record_size = F.length("record").cast("bigint")
+    fetched = attach_records(captures, store, record_size=record_size, **size_and_sha256("response.body"))
     return _publish_with_failures(fetched, captures.columns, output)
 
 

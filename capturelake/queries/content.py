@@ -25,6 +25,7 @@ PAGE_PARTS = {
 
 _CRAWL_CAPTURE = ("crawl_id", "url", "captured_at")
 _VERSIONS = ("warc.version AS warc_version", "response.http_version")
+_FETCHED = ("body_size", "body_sha256", "response.error")
 _BODY_SIZE = "bigint(length(response.body))"
 
 
@@ -43,8 +44,7 @@ def snapshot_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history capture with the size and hash of its archived body, or why there is none."""
     inputs = locations(data_dir, "history_captures", "replay_bodies")
     fetched = downloads.fetch_snapshots(spark, *inputs, scratch_location(spark, "snapshots"))
-    summary = size_and_sha256("response.body")
-    return fetched.withColumns(summary).select("urlkey", *SNAPSHOT_ADDRESS, *summary, "response.error")
+    return fetched.select("urlkey", *SNAPSHOT_ADDRESS, *_FETCHED)
 
 
 def historic_snapshot_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +73,7 @@ def warc_range_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crawl capture with a summary of the record in its byte range, or why that cannot be read."""
     inputs = locations(data_dir, "crawl_captures", "warc_files")
     fetched = downloads.fetch_records(spark, *inputs, scratch_location(spark, "records"))
-    summary = size_and_sha256("response.body")
-    columns = (*_CRAWL_CAPTURE, "record_size", *_VERSIONS, *summary, "response.error")
-    return fetched.withColumns(summary).selectExpr(*columns)
+    return fetched.selectExpr(*_CRAWL_CAPTURE, "record_size", *_VERSIONS, *_FETCHED)
 
 
 def warc_to_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,15 @@ def test_a_few_crawl_lookups_with_no_practical_limit(spark, awkward_dir):
     assert_same_rows(answers, expected)
 
 
+def test_a_long_list_of_collapses(spark, awkward_dir):
+    collapses = ["original", "timestamp", "length", "mimetype", "statuscode", "digest"] * 2
+    ask = {"lookup_id": 1, "url_pattern": "*.example", "collapses": collapses}
+    answer = answer_history_lookups(
+        frame(spark, [ask], "history_lookups"), load(spark, awkward_dir, "history_captures")
+    )
+    assert_same_rows(answer, [(1, *pick(row, f"row_no {HISTORY}")) for row in history_answer(awkward_dir, ask)])
+
+
 def test_only_invalid_lookups_give_no_captures_and_are_set_aside(spark, awkward_dir, tmp_path):
     # Python accepts the second filter's expression, but Java does not.
     python_only = [{"field": "url", "op": "regex", "operand": "(?P<name>a)"}]
