@@ -23,7 +23,8 @@ def answer_lines(manifest: DataFrame, client: Client) -> DataFrame:
 
     requests = manifest.select("request_url").distinct()
     lines = client.for_each(requests, ask, "request_url string, line_no bigint, raw_line binary")
-    return splittable_join(manifest, lines, ["request_url"])
+    # Spark would judge the answers by the size of the requests, and might broadcast them on that guess.
+    return splittable_join(manifest, lines.hint("merge"), ["request_url"])
 
 
 def ask_history_service(manifest: DataFrame, client: Client = Client()) -> DataFrame:

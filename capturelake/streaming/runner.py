@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from capturelake import schemas
+from capturelake import schemas, storage
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,8 @@ def run_stream(
 
     Files are taken oldest first. Progress is kept beside the output, so the two can only be restarted together.
     """
+    if not storage.exists(spark, source):
+        raise FileNotFoundError(f"Nothing can arrive in {source}: it does not exist")
     reader = spark.readStream.schema(schemas.TABLES[kind]).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
