@@ -26,9 +26,12 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFra
 JOBS = (
     ingest.ingest_history,
     ingest.ingest_crawls,
+    ingest.index_warc_files,
     ingest.load_catalog,
     ingest.merge_history_lines,
     ingest.merge_crawl_lines,
+    ingest.compact_history,
+    ingest.compact_crawls,
     lookups.validate_lookups,
     lookups.write_history_requests,
     lookups.write_crawl_requests,

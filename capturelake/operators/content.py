@@ -16,7 +16,7 @@ from capturelake.operators.relational import splittable_join, with_column_once
 from capturelake.schemas import RECORD_ADDRESS, SNAPSHOT_ADDRESS
 from capturelake.sources.bodies import BodyStore
 from capturelake.sources.http import NO_ADDRESS
-from capturelake.sources.warc import BAD_GZIP, WarcFolder, WarcStore, WarcTable
+from capturelake.sources.warc import BAD_GZIP, WarcStore
 
 NOT_STORED, BAD_POINTER, MISSING_FILE = "Not stored", "bad_pointer", "missing_file"
 
@@ -125,16 +125,3 @@ def attach_records(captures: DataFrame, store: WarcStore, **fields: Column) -> D
     fetched = with_record_fields(captures, store, warc=F.col("warc"), response=F.col("response"), **fields)
     response = F.struct("response.body", "response.headers", "response.http_version", "error")
     return fetched.withColumn("response", response).drop("error")
-
-
-def list_members(files: WarcTable | WarcFolder, captures: DataFrame) -> DataFrame:
-    """Walk whole files: each member's range, size and type, whether it is ``broken`` and whether it is ``indexed``."""
-    members = parse_records(files.scan()).selectExpr(
-        *RECORD_ADDRESS,
-        "length",
-        "bigint(length(record)) AS record_size",
-        "warc.headers['WARC-Type'] AS record_type",
-        "record IS NULL AS broken",
-    )
-    indexed = captures.select(*RECORD_ADDRESS).distinct().withColumn("indexed", F.lit(True))
-    return members.join(indexed, list(RECORD_ADDRESS), "left").fillna(False, "indexed")

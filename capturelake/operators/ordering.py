@@ -14,15 +14,19 @@ from capturelake.session import materialize
 MERGE_DEPTH = 10_000
 
 
+def sorted_in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Like ``orderBy``, but copies of one row are spread over as many partitions as they fill."""
+    return Slices.of(rows, order).distribute(rows).drop(SLICE).sortWithinPartitions(*ascending(*order))
+
+
 def with_position(rows: DataFrame, order: Sequence[str], position: str, within: Sequence[str] = ()) -> DataFrame:
     """Number the rows from 1 in ``order``, separately for each value of the non-null columns ``within``.
 
     Each slice numbers its own rows and is then told how many lie before it. The sorted slices are written to the
     shared folder in between, so that counting and numbering see every copy of a row in the same slice.
     """
-    full_order = [*within, *order]
-    ordered = Slices.of(rows, full_order).distribute(rows).sortWithinPartitions(*ascending(*full_order))
-    serials = materialize(ordered.withColumn("_serial", F.monotonically_increasing_id()))
+    numbers = {SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    serials = materialize(sorted_in_slices(rows, [*within, *order]).withColumns(numbers))
 
     groups = [*within, SLICE]
     sizes = serials.groupBy(*groups).agg(F.count("*").alias("_size"), F.max("_serial").alias("_last_serial"))

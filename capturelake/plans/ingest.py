@@ -1,4 +1,4 @@
-"""Loading raw index lines and the crawl catalog, and merging new lines into a stored index."""
+"""Building and keeping up stored indexes: from raw lines or WARC files, by merging new lines, and by compacting."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from capturelake.operators.crawls import crawl_sequence
 from capturelake.operators.merging import identifies_history_capture, merge_crawls, merge_history
+from capturelake.operators.ordering import sorted_in_slices
 from capturelake.operators.selection import has_time, with_calendar, with_urlkey
-from capturelake.schemas import CDX_FIELDS, CRAWL_COLUMNS, HISTORY_COLUMNS
+from capturelake.operators.warc_files import index_responses
+from capturelake.schemas import CDX_FIELDS, CRAWL_COLUMNS, HISTORY_COLUMNS, INDEX_ORDER
 from capturelake.sinks.tables import publish
 from capturelake.sources.catalog import read_catalog
 from capturelake.sources.datasets import crawl_index_table, read_table, spread
@@ -20,6 +22,7 @@ from capturelake.sources.index_lines import (
     skipped,
     usable,
 )
+from capturelake.sources.stores import open_held_warcs
 
 
 def _parsed_history_lines(spark: SparkSession, lines: str, text_files: bool, fields: Sequence[str]) -> DataFrame:
@@ -63,6 +66,15 @@ def ingest_crawls(spark: SparkSession, lines: str, output: str, text_files: bool
     return publish(in_crawl_layout(captures), f"{output}/captures", partition="crawl_id")
 
 
+def index_warc_files(spark: SparkSession, warcs: str, output: str, crawl_pattern: str = "^([^/]*)/") -> DataFrame:
+    """Build the crawl index ``captures`` from a table or folder of WARC files that came without one.
+
+    The first group of ``crawl_pattern`` in a file's name is its crawl; by default that is its top folder.
+    """
+    captures = index_responses(open_held_warcs(spark, warcs), crawl_pattern)
+    return publish(in_crawl_layout(captures), f"{output}/captures", partition="crawl_id")
+
+
 def load_catalog(spark: SparkSession, downloads: str, output: str) -> DataFrame:
     """Replace the table ``catalog`` by the crawls of the newest download; an unusable download fails the job."""
     return publish(read_catalog(spark, downloads), f"{output}/catalog")
@@ -106,6 +118,18 @@ def merge_crawl_lines(spark: SparkSession, index: str, lines: str, output: str,
     return table.read()
 
 
+def compact_history(spark: SparkSession, index: str, output: str) -> DataFrame:
+    """Rewrite a history index as ``captures`` with one range of keys per file, so a URL pattern reads few files."""
+    captures = read_table(spark, index, "history_captures")
+    return publish(sorted_in_slices(captures, INDEX_ORDER), f"{output}/captures")
+
+
+def compact_crawls(spark: SparkSession, index: str, output: str) -> DataFrame:
+    """Rewrite a crawl index as ``captures`` with stored keys and one range of them per file of each crawl."""
+    captures = with_urlkey(read_table(spark, index, "crawl_captures"))
+    return publish(sorted_in_slices(captures, ["crawl_id", *INDEX_ORDER]), f"{output}/captures", partition="crawl_id")
+
+
 def _set_aside(stored: DataFrame, parsed: DataFrame, is_identified: Column) -> DataFrame:
     """The stored rows and the lines that cannot take part in a merge; only lines have a ``line_id``."""
     lines = parsed.where(F.col("problem").isNotNull() | ~is_identified)

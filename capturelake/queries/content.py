@@ -8,6 +8,7 @@ from capturelake.operators import content, page_content
 from capturelake.operators.content import size_and_sha256
 from capturelake.operators.downloads import download_outcomes
 from capturelake.operators.selection import in_years, is_html_page, is_success
+from capturelake.operators.warc_files import list_members
 from capturelake.plans import downloads
 from capturelake.schemas import RECORD_ADDRESS, SNAPSHOT_ADDRESS
 from capturelake.session import scratch_location
@@ -136,7 +137,7 @@ def body_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all held WARC files, with those that no index lists and the places where a file is damaged."""
     captures, files = _crawls_and_files(spark, data_dir)
-    return content.list_members(files, captures)
+    return list_members(files, captures)
 
 
 def digest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

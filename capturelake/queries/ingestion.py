@@ -21,6 +21,12 @@ def crawl_index_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return captures.select("line_id", *CRAWL_COLUMNS)
 
 
+def crawl_index_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A crawl index made from the held WARC files alone, for files whose index is lost or cannot be trusted."""
+    files, output = location_of(data_dir, "warc_files"), scratch_location(spark, "crawls")
+    return ingest.index_warc_files(spark, files, output, crawl_pattern="^crawls/([^/]*)/").select(*CRAWL_COLUMNS)
+
+
 def crawl_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawls of the newest catalog download with their periods, the latest one marked."""
     return ingest.load_catalog(spark, location_of(data_dir, "catalog_fetches"), scratch_location(spark, "catalog"))

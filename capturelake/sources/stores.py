@@ -15,10 +15,13 @@ def open_bodies(spark: SparkSession, location: str, client: Client = Client(), s
     return BodyTable(read_table(spark, location, "replay_bodies"), selective)
 
 
-def open_warcs(spark: SparkSession, location: str, client: Client = Client(), selective: bool = True) -> WarcStore:
-    """A range service for an HTTP address, a table of files for a location ending in ``.parquet``, else a folder."""
-    if is_service(location):
-        return WarcService(location, client)
+def open_held_warcs(spark: SparkSession, location: str, selective: bool = True) -> WarcTable | WarcFolder:
+    """A table of files for a location that ends in ``.parquet``, else a folder of files."""
     if location.rstrip("/").endswith(".parquet"):
         return WarcTable(read_table(spark, location, "warc_files"), selective)
     return WarcFolder(spark, location)
+
+
+def open_warcs(spark: SparkSession, location: str, client: Client = Client(), selective: bool = True) -> WarcStore:
+    """A range service for an HTTP address, else the files held at the location."""
+    return WarcService(location, client) if is_service(location) else open_held_warcs(spark, location, selective)

@@ -3,16 +3,14 @@
 Every host, page, header and corrupted byte here is made up for the tests.
 """
 
-import base64
 import gzip
-import hashlib
 import json
 import zlib
 from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
-from tests.support.brute_force.parsing import url_key
+from tests.support.brute_force.parsing import digest_of, url_key
 from tests.support.rows import utc, write_parquet
 
 HOT_URLS = ("http://portal.example/", "https://WWW.Portal.example:443", "http://guest@www2.portal.example/#top")
@@ -44,6 +42,7 @@ def warc_record(
 ) -> bytes:
     payload = eol.join([status, *headers, b"", body])
     block = [b"WARC/1.0", b"WARC-Type: response", b"Content-Length: %d" % len(payload), b"WARC-Record-ID: <urn:test>"]
+    block += [b"WARC-Target-URI: http://shop.test/", b"WARC-Date: 2024-01-02T03:04:05Z"]
     return eol.join([*block, b"", payload, b"", b""])
 
 
@@ -51,10 +50,6 @@ def member(record: bytes) -> bytes:
     return gzip.compress(record, mtime=0)
 
 
-def digest_of(body: bytes) -> str:
-    return base64.b32encode(hashlib.sha1(body).digest()).decode()
-
-
 class _Archive:
     def __init__(self, seed: int):
         self.random = Random(seed)
@@ -140,7 +135,7 @@ class _Archive:
         whole = warc_record(body, tuple(chosen), status, self.pick((b"\r\n", b"\r\n", b"\r\n", b"\n")))
         return self.pick(
             (whole,) * 12
-            + (whole[:30], whole[:110], whole[:-9], b"", whole.replace(b"WARC/1.0", b"ARC"))
+            + (whole[:30], whole[:180], whole[:-9], b"", whole.replace(b"WARC/1.0", b"ARC"))
             + tuple(whole.replace(b"Length: ", b"Length: " + odd, 1) for odd in (b"x", b"9" * 30, b"1\r\nWas: "))
         )
 

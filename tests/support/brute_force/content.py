@@ -1,5 +1,3 @@
-import base64
-import hashlib
 import re
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
@@ -10,8 +8,10 @@ from urllib.parse import urljoin
 from tests.support.brute_force.parsing import (
     Document,
     decoded,
+    digest_of,
     inflated,
     parse_record,
+    parse_time,
     repaired,
     site_of,
     summary,
@@ -151,11 +151,21 @@ def warc_file_scan(data_dir):
             yield name, offset, None, None, None, True, (name, offset) in indexed
 
 
+def crawl_index_rebuild(data_dir):
+    for name, offset, length, _, kind, *_ in warc_file_scan(data_dir):
+        row = record(data_dir, {"filename": name, "byte_offset": offset, "length": length})[0]
+        if kind == "response" and (url := row["warc"].get("WARC-Target-URI")):
+            time = parse_time(re.sub("[-T:]", "", row["warc"].get("WARC-Date", "")[:19]))
+            served_as = next((value for header, value in row["http"].items() if header.lower() == "content-type"), "")
+            content = served_as.split(";")[0].strip(" ").lower(), row["http_status"], digest_of(row["body"])
+            yield url, time, *content, name, offset, length, name.split("/")[1] if name.startswith("crawls/") else ""
+
+
 def digest_audit(data_dir):
     held = [("history", row, snapshot(data_dir, row)[0]) for row in table(data_dir, "history_captures")]
     held += [("crawl", row, row["body"]) for row in readable_captures(data_dir)]
     checked = {
-        (archive, *pick(row, "url captured_at digest"), base64.b32encode(hashlib.sha1(body).digest()).decode())
+        (archive, *pick(row, "url captured_at digest"), digest_of(body))
         for archive, row, body in held
         if body is not None and row["digest"] not in UNKNOWN_DIGESTS
     }

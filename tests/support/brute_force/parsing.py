@@ -1,3 +1,4 @@
+import base64
 import codecs
 import hashlib
 import re
@@ -86,6 +87,10 @@ def decoded(body: bytes) -> tuple[str, bytes]:
     return (kind, stream[0]) if stream else ("broken", body)
 
 
+def digest_of(body: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(body).digest()).decode()
+
+
 def summary(content: bytes | None) -> tuple:
     return (None, None) if content is None else (len(content), hashlib.sha256(content).hexdigest())
 

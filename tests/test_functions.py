@@ -11,7 +11,7 @@ from capturelake.functions.expression import quote
 from capturelake.functions.html import link_targets, select_texts
 from capturelake.functions.text import counter_value, repair_utf8
 from capturelake.operators.content import parse_records
-from tests.support.awkward_archive import digest_of, warc_record
+from tests.support.awkward_archive import warc_record
 from tests.support.brute_force import parsing
 from tests.support.rows import frame, tuples, utc, values
 
@@ -103,7 +103,7 @@ def test_counter_values(apply):
 
 def test_digests_are_standard_base32(apply):
     bodies = assemble([b"a", b"\0", b"\xff"], 300, 12)
-    assert apply(sha1_to_base32("sha1(x)"), bodies, "binary") == list(map(digest_of, bodies))
+    assert apply(sha1_to_base32("sha1(x)"), bodies, "binary") == list(map(parsing.digest_of, bodies))
 
 
 def test_quoted_text_is_taken_literally(spark):

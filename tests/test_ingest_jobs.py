@@ -4,6 +4,7 @@ import gzip
 import json
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -88,3 +89,17 @@ def test_a_later_crawl_merge_rewrites_only_crawls_with_new_lines(spark, awkward_
         assert (Counter(tuples(merged.drop("action"))) - Counter(tuples(first.drop("action")))).total() == 1
         assert merged.count() == first.count() + 1
         assert all("CRAWL-2024-31" in file for file in set(merged.inputFiles()) ^ set(first.inputFiles()))
+
+
+@pytest.mark.parametrize(
+    ("job", "name"), [(ingest.compact_history, "history_captures"), (ingest.compact_crawls, "crawl_captures")]
+)
+def test_compacting_keeps_all_rows_and_gives_each_file_a_range_of_keys(spark, sample_dir, tmp_path, job, name):
+    original = load(spark, sample_dir, name)
+    assert_same_rows(
+        job(spark, location_of(sample_dir, name), str(tmp_path)).select(*original.columns), tuples(original)
+    )
+    for folder in {file.parent for file in tmp_path.rglob("*.parquet")}:
+        files = map(pq.ParquetFile, sorted(folder.glob("*.parquet")))
+        keys = [key for file in files for key in file.read(["urlkey"])[0].to_pylist() if key is not None]
+        assert keys == sorted(keys)
