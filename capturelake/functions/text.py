@@ -17,6 +17,9 @@ _WELL_FORMED = "|".join(
 )
 _UP_TO_BAD_BYTE = rf"\G((?:{_WELL_FORMED})*+)[\x80-\xFF]"
 _DIGITS = r"\A[0-9]+\z"
+_JSON_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
+)
 
 
 @sql_expression
@@ -38,10 +41,12 @@ def repaired_byte_count(raw: str, repaired: str) -> str:
 @sql_expression
 def strict_json(text: str, sql_type: str) -> str:
     """A JSON document as ``sql_type``; null unless the text is exactly one well-formed value of that shape."""
-    # Spark ignores whatever follows a value. As the first of two array elements, a document can hide nothing.
-    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    pair = f"from_json(concat('[', {text}, ',null]'), 'array<{sql_type}>', {options})"
-    return f"get(get(filter(array({pair}), pair -> size(pair) = 2 AND pair[1] IS NULL), 0), 0)"
+    # Spark ignores whatever follows a value, and passes over some broken fields. So the document is read as the first
+    # of exactly two array elements, inside an object that has a place for the report of damage.
+    wrapped = f"""concat('{{"pair": [', {text}, ', null]}}')"""
+    parsed = f"from_json({wrapped}, 'pair array<{sql_type}>, damage string', {_JSON_OPTIONS})"
+    is_sound = "read -> read.damage IS NULL AND size(read.pair) = 2 AND read.pair[1] IS NULL"
+    return f"get(get(filter(array({parsed}), {is_sound}), 0).pair, 0)"
 
 
 @sql_expression

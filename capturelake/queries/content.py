@@ -1,5 +1,7 @@
 """Fetching, decoding and inspecting page bodies and WARC records."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from capturelake.schemas import RECORD_ADDRESS, SNAPSHOT_ADDRESS
 from capturelake.session import scratch_location
 from capturelake.sources.bodies import BodyTable
 from capturelake.sources.datasets import load, locations, spread
+from capturelake.sources.http import DEFAULT_TIMEOUT_SECONDS
 from capturelake.sources.warc import WarcTable
 
 PAGE_PARTS = {
@@ -59,9 +62,9 @@ def historic_snapshot_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fetch_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_retry_outcomes(spark: SparkSession, data_dir: str, timeout: int = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
     """How each logged download ends under the retry and timeout policy."""
-    return download_outcomes(load(spark, data_dir, "fetch_attempts"))
+    return download_outcomes(load(spark, data_dir, "fetch_attempts"), timeout)
 
 
 def resume_snapshot_download(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +150,7 @@ def digest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_content.digest_mismatches(history, bodies, *_crawls_and_files(spark, data_dir))
 
 
-def extract_html_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Title, heading, first navigation link, advert and footer of every page."""
+def extract_html_fields(spark: SparkSession, data_dir: str, selectors: Mapping[str, str] = PAGE_PARTS) -> DataFrame:
+    """One text per selector from every page: by default its title, heading, first link, advert and footer."""
     pages = spread(load(spark, data_dir, "pages"), "page_id")
-    return pages.select("page_id", select_texts("html", PAGE_PARTS).alias("texts")).select("page_id", "texts.*")
+    return pages.select("page_id", select_texts("html", selectors).alias("texts")).select("page_id", "texts.*")

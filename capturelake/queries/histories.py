@@ -1,7 +1,10 @@
 """How pages changed over time."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from capturelake.functions.times import Instant
 from capturelake.operators import forecasts, histories, page_content
 from capturelake.operators.selection import with_urlkey
 from capturelake.sources.bodies import BodyTable
@@ -19,12 +22,16 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "history_captures")
 
 
-def page_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counters that project pages showed since 2018, from one snapshot per page and year."""
+def page_metric_history(
+    spark: SparkSession,
+    data_dir: str,
+    url_pattern: str = "forge.example/*",
+    after: Instant = "2018-01-01",
+    selectors: Mapping[str, str] = PROJECT_COUNTERS,
+) -> DataFrame:
+    """The counters that project pages showed over the years, from one snapshot per page and year."""
     bodies = BodyTable(load(spark, data_dir, "replay_bodies"))
-    return page_content.track_page_values(
-        _history(spark, data_dir), bodies, "forge.example/*", PROJECT_COUNTERS, after="2018-01-01"
-    )
+    return page_content.track_page_values(_history(spark, data_dir), bodies, url_pattern, selectors, after)
 
 
 def metric_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,7 @@ def stream_change_alerts(spark: SparkSession, captures: str, output: str, pace:
     """Append to ``alerts`` whenever a page's newest capture has other content than the one before it.
 
     The table ``current`` remembers each page's newest capture. Late and repeated rows neither raise nor retract alerts.
+    Loads have to land in ``captures`` in order and each as a whole; rows within a micro-batch may be in any order.
     """
     alerts = Table(spark, f"{output}/alerts", f"{_SIGHTING}, previous_at timestamp, previous_digest string")
     current = UpsertTable(

@@ -20,6 +20,10 @@ def _history_lines(data_dir):
             }
 
 
+def _text(value):
+    return "" if value is None else str(value)
+
+
 def _crawl_lines(data_dir):
     for line in table(data_dir, "crawl_lines"):
         try:
@@ -30,10 +34,10 @@ def _crawl_lines(data_dir):
             yield line | {
                 "url": entry["url"],
                 "captured_at": parse_time(entry.get("timestamp")),
-                "mimetype": entry.get("mime") or "",
+                "mimetype": _text(entry.get("mime")),
                 "statuscode": parse_number(entry.get("status"), 32),
-                "digest": entry.get("digest") or "",
-                "filename": entry.get("filename") or "",
+                "digest": _text(entry.get("digest")),
+                "filename": _text(entry.get("filename")),
                 "byte_offset": parse_number(entry.get("offset"), 64),
                 "length": parse_number(entry.get("length"), 64),
             }

@@ -3,6 +3,7 @@
 import gzip
 import json
 from collections import Counter
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from capturelake.schemas import HISTORY_COLUMNS
 from capturelake.sinks.tables import Table
 from capturelake.sources.catalog import read_catalog
 from capturelake.sources.datasets import load, location_of, locations, read_table
+from tests.support.brute_force.ingestion import crawl_index_ingest
 from tests.support.rows import assert_same_rows, tuples, utc, values, write_parquet
 
 
@@ -47,6 +49,19 @@ def test_history_lines_from_files_through_the_command_line(spark, tmp_path):
     assert_same_rows(skipped, [(b"", "blank"), (b"short line", "too_few_fields")])
 
 
+def test_damaged_json_lines_are_never_half_read(spark, tmp_path):
+    # Corrupted lines, made up for the test.
+    random, lines = Random(1), []
+    for number in range(10_000):
+        line = bytearray(b'{"url": "http://a.test/", "mime": "text/html", "more": [1, {"y": null}], "length": 12}')
+        at = random.randrange(len(line))
+        line[at : at + random.choice((0, 1, 5, 200))] = random.choices(b'"\\{}],:\t\xff0', k=random.randint(0, 2))
+        lines.append((number, "CRAWL-1", utc("2026-01-01"), bytes(line)))
+    location = write_parquet(tmp_path / "crawl_lines.parquet", lines, "crawl_lines")
+    captures = ingest.ingest_crawls(spark, location, f"{tmp_path}/out").drop("urlkey")
+    assert_same_rows(captures, crawl_index_ingest(str(tmp_path)))
+
+
 def test_crawl_lines_from_one_folder_per_crawl(spark, tmp_path):
     for folder in ("CRAWL 1+2", "crawl_id=CRAWL-3"):
         (tmp_path / "in" / folder).mkdir(parents=True)
