@@ -12,6 +12,8 @@ from capturelake.functions.expression import sql_expression
 
 _GZIP_ONLY = zlib.MAX_WBITS | 16
 _GZIP_OR_ZLIB = zlib.MAX_WBITS | 32
+# A Spark row holds less than 2 GiB. A stream that inflates beyond this counts as damaged instead of ending the job.
+_LARGEST_CONTENT = 2_000_000_000
 
 
 class Inflated(NamedTuple):
@@ -19,19 +21,21 @@ class Inflated(NamedTuple):
     compressed_size: int
 
 
-def first_stream(blocks: Iterable[bytes], wbits: int = _GZIP_ONLY) -> Inflated | None:
+def first_stream(blocks: Iterable[bytes], wbits: int = _GZIP_ONLY, room: int = _LARGEST_CONTENT) -> Inflated | None:
     """Inflate the stream with which ``blocks`` start, taking no more blocks than it needs.
 
-    Gives None if that stream is cut, corrupt or fails its checksum.
+    Gives None, never a part, if that stream is cut, corrupt, fails its checksum or holds more than ``room`` bytes.
     """
     inflater = zlib.decompressobj(wbits)
     pieces, taken = [], 0
     for block in blocks:
         try:
-            pieces.append(inflater.decompress(block))
+            pieces.append(inflater.decompress(block, room + 1))
         except zlib.error:
             return None
-        taken += len(block)
+        taken, room = taken + len(block), room - len(pieces[-1])
+        if room < 0:
+            return None
         if inflater.eof:
             return Inflated(b"".join(pieces), taken - len(inflater.unused_data))
     return None

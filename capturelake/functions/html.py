@@ -27,6 +27,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 _ENTITY = re.compile(r"&(#\w+;?|[a-z0-9]++(?:;|(?!=)))", _FLAGS)
+_LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _END_OF_HIDDEN = {tag: re.compile(rf"</{tag}[\s/>]|\Z", _FLAGS) for tag in ("script", "style")}
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -47,9 +48,14 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
     yield html[position:], "", None
 
 
+def _decode_text(text: str) -> str:
+    """A number beyond Unicode is shortened first, because ``unescape`` fails on one with thousands of digits."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _decode_entity(entity: re.Match) -> str:
     """In attribute values only whole entity names count, which keeps ``?a=1&region=2`` intact."""
-    return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
+    return _decode_text(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -87,7 +93,7 @@ def _first_texts(html: str, selectors: Sequence[list[Step]]) -> list[str | None]
     def close_down_to(depth: int) -> None:
         for number, (steps, met, pieces) in list(searches.items()):
             if len(met) == len(steps) and met[-1] >= depth:
-                results[number] = "".join(map(unescape, pieces)).strip(_WHITE_SPACE)
+                results[number] = "".join(map(_decode_text, pieces)).strip(_WHITE_SPACE)
                 del searches[number]
             while met and met[-1] >= depth:
                 met.pop()

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from capturelake.functions import patterns, times, urls
+from capturelake.functions.compression import first_stream
 from capturelake.functions.digests import sha1_to_base32
 from capturelake.functions.expression import quote
 from capturelake.functions.html import link_targets, select_texts
 from capturelake.functions.text import counter_value, repair_utf8
 from capturelake.operators.content import parse_records
-from tests.support.awkward_archive import warc_record
+from tests.support.awkward_archive import member, warc_record
 from tests.support.brute_force import parsing
 from tests.support.rows import frame, tuples, utc, values
 
@@ -93,6 +94,13 @@ def test_repair_of_random_bytes(apply):
     assert apply(repair_utf8("x"), raw, "binary") == list(map(parsing.repaired, raw))
 
 
+def test_a_stream_is_inflated_whole_or_not_at_all():
+    packed = member(bytes(1000))
+    blocks = [packed[:15], packed[15:] + b"next member"]
+    assert first_stream(blocks, room=1000) == (bytes(1000), len(packed))
+    assert first_stream(blocks, room=999) is first_stream(blocks[:1]) is None
+
+
 def test_counter_values(apply):
     counters = {
         "4.1k": 4100, "1,204": 1204, "2M": 2_000_000, "0.5": 1, "0.49999999999": 0, "1.0000005m": 1_000_001,
@@ -158,6 +166,7 @@ def test_records_assembled_at_random(spark):
         ("br", "<br>void elements hold nothing", ""),
         ("p", "<!-- <p>no --><script>'<p>no</p>'</SCRIPT ><p>1 < 2<style>p{}</style>", "1 < 2"),
         ("p", "<p>&amp;lt; &#x41;&nbsp;", "&lt; A\xa0"),
+        pytest.param("p", f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="very long numbers"),
         ("p", '<p>cut off<a href="x>y', "cut off"),
         ("div div p", "<div><p>no</p></div><div><ul><div><i><p>yes", "yes"),
         ("a[href='/x?a&b c'][rel=up] span", '<a rel=up href="/x?a&amp;b c" rel=no><span>7</span></a>', "7"),
