@@ -6,7 +6,7 @@ from capturelake import schemas, storage
 from capturelake.sinks.tables import Table
 
 # The input per core below which spreading is not worth a shuffle, and above which Spark's own splits fill the cores.
-_SPREAD_BYTES_PER_CORE = range(256 * 1024, 128 * 1024 * 1024)
+_SPREAD_BYTES_PER_CORE = range(256 * 1024, 16 * 1024 * 1024)
 
 
 def crawl_index_table(spark: SparkSession, location: str, *more_columns: str) -> Table:

@@ -6,6 +6,7 @@ Every host, page, header and corrupted byte here is made up for the tests.
 import gzip
 import json
 import zlib
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -25,24 +26,60 @@ PATHS = (
 )
 CRAWLS = ("CRAWL-2024-31", "CRAWL-2024-44", "CRAWL-2025-05", "odd id/=%[*]", "")
 DIGESTS = ("AAAA", "AAAA", "BBBB", "BBBB", "CCCC", "DDDD", "", "-")
-TYPES = ("text/html",) * 8 + ("warc/revisit",) * 2 + (
-    "TEXT/HTML", "text/plain", "application/pdf", "application/ld+json", "unk", ""
-)
-STATUSES = (200,) * 10 + (0, 100, 204, 301, 404, 404, 410, 503, None)
+CDX_FIELDS = ("urlkey", "timestamp", "original", "mimetype", "statuscode", "digest", "length")
+
+ODD_TYPES = ("warc/revisit", "warc/revisit", "TEXT/HTML", "text/plain", "application/pdf", "application/ld+json", "")
+ODD_STATUSES = (0, 100, 204, 301, 404, 404, 410, 503, None)
 ODD_NUMBERS = ("-", "007", "+5", "-1", "1.0", "n/a", "2147483648", "9223372036854775808", "٣")
-ODD_TIMES = (
-    "-", "20241301000000", "20230229000000", "20240101240000", "20240101000060", "202401010000", "202401010000000"
-)
+ODD_TIMES = ("-", "20241301000000", "20230229000000", "20240101240000", "202401010000", "202401010000000")
 ODD_BYTES = (b"\xff", b"\xe2\x82", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"?", "é�".encode())
-CDX_FIELDS = ("urlkey", "timestamp", "original", "mimetype", "statuscode", "digest", "length")
+
+URL_PATTERNS = (
+    "portal.example", "*.portal.example", "*.portal.example/*", "*.example", "*.test/*", "portal.example/*",
+    "portal.example*", "portal.example/docs/*", "portal.example/docs*", "portal.example/docs?*", "*.",
+    "https://www.Portal.example/about/", "portal.example:8080/*", "*.portal.example:8080", "forge.example//*",
+    "forge.example/p?z=1&b=2", "*.ÉMILE.test", "portal.example/*/team", "never.invalid/a b~*", "/x*", None, "", "*",
+)
+GOOD_FILTERS = (
+    ("statuscode", "eq", "200"), ("statuscode", "ne", "0200"), ("statuscode", "not_regex", "[45].."),
+    ("mimetype", "ne", "text/html"), ("mimetype", "regex", "text|text/.*"), ("mimetype", "not_regex", ""),
+    ("url", "regex", "https://.*"), ("url", "ne", "a&b=(é"), ("urlkey", "not_regex", r".*\?.*"),
+)
+BAD_FILTERS = (("size", "eq", "1"), ("url", "EQ", "x"), ("url", "eq", None), ("url", "regex", "(a"), None)
+GOOD_COLLAPSES = (*CDX_FIELDS, "digest:1", "timestamp:4", "timestamp:8", "urlkey:014", "length:999999999")
+BAD_COLLAPSES = ("month", "digest:0", "digest:", "digest:1234567890", "digest\n", None)
+
+LOOSE_PAGES = (
+    None,
+    "",
+    "<title></title><footer>cut &amp",
+    "<footer> &am & <b>bold</b><br>next</FOOTER>after",
+    '<div class="ad x">no</div><DIV Class=ad><p>one<p>two</div>three',
+    "<h1>no</h1><article><div><h1>yes</article>!",
+    "<nav></nav><a>no</a><nav><style>a{}</style><a title='>'>a<!-- b -->c<script>d</script></a></nav></stray>",
+)
+CATALOG = (
+    {"id": "", "name": "announced"},
+    {"name": "no id"},
+    {"id": CRAWLS[1], "name": None, "from": "2024-07-01T00:00:00Z", "to": "2025-01-01T00:00:00+09:00", "more": [1]},
+    {"id": CRAWLS[2], "name": "newer, but not first", "from": "2025-01-01T00:00:01", "to": "2025-02-30T00:00:00"},
+    {"id": CRAWLS[0], "name": "listed twice", "from": "2024-01-01", "to": "2021-01-01T00:00:00"},
+    {"id": CRAWLS[0], "name": "listed twice", "from": "2020-01-01T00:00:00", "to": "2024-01-01T00:00:00"},
+)
 
 
 def warc_record(
     body: bytes = b"", headers: tuple[bytes, ...] = (), status: bytes = b"HTTP/1.1 200 OK", eol: bytes = b"\r\n"
 ) -> bytes:
     payload = eol.join([status, *headers, b"", body])
-    block = [b"WARC/1.0", b"WARC-Type: response", b"Content-Length: %d" % len(payload), b"WARC-Record-ID: <urn:test>"]
-    block += [b"WARC-Target-URI: http://shop.test/", b"WARC-Date: 2024-01-02T03:04:05Z"]
+    block = (
+        b"WARC/1.0",
+        b"WARC-Type: response",
+        b"Content-Length: %d" % len(payload),
+        b"WARC-Target-URI: http://shop.test/",
+        b"WARC-Date: 2024-01-02T03:04:05Z",
+        b"WARC-Record-ID: <urn:test>",
+    )
     return eol.join([*block, b"", payload, b"", b""])
 
 
@@ -50,278 +87,227 @@ def member(record: bytes) -> bytes:
     return gzip.compress(record, mtime=0)
 
 
-class _Archive:
-    def __init__(self, seed: int):
-        self.random = Random(seed)
-        self.pick = self.random.choice
+class _Archive(Random):
+    """The random choices from which the tables are made."""
+
+    def one_of(self, *options):
+        return self.choice(options)
+
+    def usually(self, usual, otherwise, share: float = 0.6):
+        return usual if self.random() < share else self.choice(otherwise)
 
-    def chance(self, share: float) -> bool:
-        return self.random.random() < share
+    def some_of(self, options, fewest: int = 0) -> list:
+        return self.sample(options, self.randint(fewest, len(options)))
+
+    def with_copies(self, rows: list[dict]) -> list[dict]:
+        rows = rows + self.choices(rows, k=len(rows) // 10) + [rows[0]] * (len(rows) // 5)
+        return self.sample(rows, len(rows))
 
     def url(self) -> str:
-        if self.chance(1 / 3):
-            return self.pick(HOT_URLS)
-        host = self.pick(("portal.example", "forge.example", self.pick(HOSTS), self.pick(HOSTS)))
-        return self.pick(("http://", "http://", "https://", "https://www.", "HTTP://", "")) + host + self.pick(PATHS)
+        scheme = self.usually("http://", ("https://", "https://www.", "HTTP://", ""), 0.4)
+        host = self.one_of("portal.example", "forge.example", self.choice(HOSTS), self.choice(HOSTS))
+        return self.usually(scheme + host + self.choice(PATHS), HOT_URLS, 2 / 3)
 
     def time(self) -> datetime | None:
         """Instants on and around the turn of a year, few enough to tie often."""
-        if self.chance(0.05):
-            return None
-        turn = utc(f"{self.pick((1969, 1997, 2000, 2015, 2018, 2020, 2021, 2023, 2024, 2025))}-01-01")
-        return turn + timedelta(seconds=self.pick((-1, 0, 0, 0.25, 1, 2, 86399, 86400, 200 * 86400)))
+        turn = utc(f"{self.one_of(1969, 1997, 2000, 2015, 2018, 2020, 2021, 2023, 2024, 2024, 2025)}-01-01")
+        seconds = self.one_of(-1, 0, 0, 0.25, 1, 2, 86399, 86400, 200 * 86400, 201 * 86400)
+        return self.usually(turn + timedelta(seconds=seconds), [None], 0.95)
 
     def page(self) -> bytes:
-        count = self.pick(("12", "1,204", " 4.1k ", "2.0005K", "1.23456749m", "n/a", "", "1.", "1234567890123"))
-        link = self.pick(
-            ("https://", "HTTP://", "//", "/", " http://")
-        ) + self.pick(HOSTS) + self.pick(("/", "/a?x&amp;y"))
-        parts = [
-            f"<SPAN ID=stars><b>{count}</b></SPAN>", "<span id='forks'>&lt;3&nbsp;", '<!-- <i id="stars">0</i> -->',
+        count = self.one_of("12", "1,204", " 4.1k ", "2.0005K", "1.23456749m", "n/a", "", "1.", "1234567890123")
+        start = self.one_of("https://", "HTTP://", "//", "/", " http://")
+        link = start + self.choice(HOSTS) + self.one_of("/", "/a?x&amp;y")
+        lines = (
+            f"<SPAN ID=stars><b>{count}</b></SPAN>",
+            "<span id='forks'>&lt;3&nbsp;",
+            '<!-- <i id="stars">0</i> -->',
             "<script>'<a href=\"http://no.test\" id=\"forks\">'</script>",
             '<a rel="releases"><em><span>4</span></em></a>',
-            '<a rel="contributors x"><span>9</span></a>', f'<A HREF="{link}">x</A>', "<p>same", "<p>same", "", "text\r",
-        ]
-        return "\n".join(self.random.sample(parts, self.random.randint(4, len(parts)))).encode()
+            '<a rel="contributors x"><span>9</span></a>',
+            f'<A HREF="{link}">x</A>',
+            *("<p>same", "<p>same", "", "text\r"),
+        )
+        return "\n".join(self.some_of(lines, fewest=4)).encode()
 
     def served(self, body: bytes) -> bytes:
         packed = member(body)
-        return self.pick(
-            (body,) * 5
-            + (
-                packed,
-                packed + b"tail",
-                packed + packed,
-                packed[:-3],
-                packed[:-8] + b"\0" * 8,
-                member(packed),
-                member(b""),
-            )
-            + (zlib.compress(body, 1), zlib.compress(body, 3), zlib.compress(body, 9), b"", b"\x1f", body + b"\xe9")
-        )
-
-    def with_copies(self, rows: list[dict]) -> list[dict]:
-        rows = rows + self.random.choices(rows, k=len(rows) // 10) + [rows[0]] * (len(rows) // 5)
-        return self.random.sample(rows, len(rows))
+        sound = (packed, packed + b"tail", packed + packed, member(packed), member(b""))
+        deflated = (zlib.compress(body, level) for level in (1, 3, 9))
+        damaged = (packed[:-3], packed[:-8] + bytes(8), b"", b"\x1f", body + b"\xe9")
+        return self.usually(body, (*sound, *deflated, *damaged), 0.3)
 
     def history(self) -> tuple[list[dict], list[dict]]:
         captures, bodies = [], {}
         for _ in range(900):
-            url, time, digest = self.url(), self.time(), self.pick((*DIGESTS, None))
-            if time and (url, time) not in bodies and self.chance(0.6):
+            url, time, digest = self.url(), self.time(), self.one_of(*DIGESTS, None)
+            if time and (url, time) not in bodies and self.random() < 0.6:
                 body = self.page()
                 bodies[url, time] = {"url": url, "captured_at": time, "body": self.served(body)}
-                digest = digest_of(body) if self.chance(0.3) else digest
+                digest = self.usually(digest, [digest_of(body)], 0.7)
             captures.append(
                 {
-                    "urlkey": url_key(url) or self.pick(("", "nohost", "test")), "captured_at": time, "url": url,
-                    "mimetype": self.pick((*TYPES, None)), "statuscode": self.pick(STATUSES), "digest": digest,
-                    "length": self.pick((None, 0, -3, 10, 11, 500, 2**40)),
-                    "loaded_at": (time or utc("2020-01-01")) + timedelta(days=self.pick((0, 0, 0, 1, 900))),
+                    "urlkey": url_key(url) or self.one_of("", "nohost", "test"),
+                    "captured_at": time,
+                    "url": url,
+                    "mimetype": self.usually("text/html", (*ODD_TYPES, "unk", None), 0.5),
+                    "statuscode": self.usually(200, ODD_STATUSES, 0.5),
+                    "digest": digest,
+                    "length": self.one_of(None, 0, -3, 10, 11, 500, 2**40),
+                    "loaded_at": (time or utc("2020-01-01")) + timedelta(days=self.usually(0, (1, 900))),
                 }
             )
         return self.with_copies(captures), self.with_copies(list(bodies.values()))
 
-    def record(self, body: bytes, location: str | None) -> bytes:
-        headers = [
-            self.pick((b"Content-Type: text/html; charset=x", b"content-type: text/html", b"Content-Type: TEXT/HTML")),
-            b"Content-Length: 5", b"Set-Cookie: a=1", b"Set-Cookie: b: 2", b"Vary: ", b"vary:  y ", b"Tight:value",
-            b" folded: on", b": nameless", b"Server: caf" + self.pick(ODD_BYTES),
-        ]
-        chosen = self.random.sample(headers, self.random.randint(0, len(headers)))
-        if location is not None:
-            return warc_record(body, (*chosen, self.pick((b"Location: ", b"location: ")) + location.encode()))
-        status = self.pick((b"HTTP/1.1 200 OK",) * 4 + (b"HTTP/2 404", b"HTTP/1.0 2000 x", b"HTTP/1.1", b"ICY 200 OK"))
-        whole = warc_record(body, tuple(chosen), status, self.pick((b"\r\n", b"\r\n", b"\r\n", b"\n")))
-        return self.pick(
-            (whole,) * 12
-            + (whole[:30], whole[:180], whole[:-9], b"", whole.replace(b"WARC/1.0", b"ARC"))
-            + tuple(whole.replace(b"Length: ", b"Length: " + odd, 1) for odd in (b"x", b"9" * 30, b"1\r\nWas: "))
+    def headers(self) -> tuple[bytes, ...]:
+        kind = self.usually(b"Content-Type: text/html; charset=x", (b"content-type: text/html", b"Content-Type: HTML"))
+        repeated = (b"Set-Cookie: a=1", b"Set-Cookie: b: 2", b"Vary: ", b"vary:  y ")
+        malformed = (b"Tight:value", b" folded: on", b": nameless", b"Server: caf" + self.choice(ODD_BYTES))
+        return tuple(self.some_of((kind, b"Content-Length: 5", *repeated, *malformed)))
+
+    def record(self, body: bytes) -> bytes:
+        status = self.usually(b"HTTP/1.1 200 OK", (b"HTTP/2 404", b"HTTP/1.0 2000 x", b"HTTP/1.1", b"ICY 200 OK"))
+        whole = warc_record(body, self.headers(), status, self.usually(b"\r\n", [b"\n"], 0.75))
+        cut = (b"", whole[:30], whole[:180], whole[:-9])
+        mislabelled = (whole.replace(b"Length: ", b"Length: " + odd, 1) for odd in (b"x", b"9" * 30, b"1\r\nWas: "))
+        return self.usually(whole, (*cut, *mislabelled, whole.replace(b"WARC/1.0", b"ARC")))
+
+    def redirects(self) -> dict[str, str]:
+        """A chain of 22 hops, a loop with a tail, and targets that are odd in themselves."""
+        chain = {f"go/{n}": self.one_of(f"{n + 1}", f"/go/{n + 1}", f"../go/./{n + 1}#f") for n in range(21)}
+        loop = {f"loop/{n}": f"//www.shop.test/loop/{n % 3 + 1}" for n in range(4)}
+        ends = {"go/21": "https://portal.example", "go/self": "", "go/none": "http:///x", "go/query": "?a=1"}
+        return {f"http://shop.test/{path}": target for path, target in (chain | loop | ends).items()}
+
+    def with_faulty_range(self, capture: dict) -> dict:
+        offset, length = capture["byte_offset"], capture["length"]
+        return capture | self.one_of(
+            {"filename": self.one_of("", "absent", "empty")},
+            {"byte_offset": self.one_of(None, -1, offset + 1, 2**62)},
+            {"length": self.one_of(None, 0, length - 1, length + 50, 2**63 - 1)},
         )
 
-    def redirects(self) -> list[tuple[str, str]]:
-        chain = [
-            (f"http://shop.test/go/{n}", self.pick((f"{n + 1}", f"/go/{n + 1}", f"../go/./{n + 1}#f")))
-            for n in range(21)
-        ]
-        loop = [(f"http://shop.test/loop/{n}", f"//www.shop.test/loop/{n % 3 + 1}") for n in range(4)]
-        ends = {"21": "https://portal.example", "self": "", "none": "http:///x", "query": "?a=1"}
-        return chain + loop + [(f"http://shop.test/go/{name}", target) for name, target in ends.items()]
-
     def crawls(self) -> tuple[list[dict], list[dict]]:
-        files = {
-            f"warc/{n} a+b.warc.gz": member(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n\r\n") * (n % 2) for n in range(6)
-        }
-        captures = []
-        for url, location in self.redirects() + [(self.url(), None) for _ in range(400)]:
-            name, body = self.pick(list(files)), self.pick(
-                (self.page(), self.page() * 9, member(self.page()), b"a\r\n\r\nb")
-            )
-            packed = member(self.record(body, location))
-            capture = {
-                "url": url, "captured_at": self.time(), "mimetype": self.pick(TYPES),
-                "statuscode": self.pick(STATUSES if location is None else (301, 302, 303, 307, 308)),
-                "digest": self.pick((*DIGESTS, digest_of(body))), "filename": name, "byte_offset": len(files[name]),
-                "length": len(packed), "crawl_id": self.pick(CRAWLS) if location is None else CRAWLS[1],
-            }
+        opening = member(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n\r\n")
+        files = {f"warc/{n} a+b.warc.gz": opening if n % 2 else b"" for n in range(6)}
+
+        def archived(url: str, status: int | None, crawl: str, record: bytes, digest: str) -> dict:
+            name, packed = self.choice(list(files)), member(record)
+            pointer = {"filename": name, "byte_offset": len(files[name]), "length": len(packed), "crawl_id": crawl}
             files[name] += packed
-            faults = (
-                {"filename": ""}, {"filename": "absent"}, {"filename": "empty"}, {"byte_offset": None},
-                {"byte_offset": -1},
-                {"byte_offset": 2**62}, {"byte_offset": capture["byte_offset"] + 1}, {"length": None}, {"length": 0},
-                {"length": len(packed) - 1}, {"length": len(packed) + 50}, {"length": 2**63 - 1},
-            )
-            faulty = capture | self.pick(faults)
-            captures += [capture] if location is not None else self.pick(
-                ([capture],) * 4 + ([faulty], [capture, faulty])
-            )
-        first, second = list(files)[:2]
-        files[first] = files[first][:-10]
-        files[second] = files[second][:-700] + b"damage" + files[second][-694:]
-        rows = [{"filename": name, "file_bytes": content} for name, content in (files | {"empty": b""}).items()]
-        return self.with_copies(captures), rows
+            kind = self.usually("text/html", ODD_TYPES)
+            return pointer | dict(url=url, captured_at=self.time(), mimetype=kind, statuscode=status, digest=digest)
 
-    def wire(self, value, odd: tuple[str, ...]) -> str:
-        if value is None or self.chance(0.1):
-            return self.pick(odd)
-        return f"{value:%Y%m%d%H%M%S}" if isinstance(value, datetime) else str(value)
+        captures = []
+        for url, target in self.redirects().items():
+            record = warc_record(b"", (*self.headers(), self.one_of(b"Location: ", b"location: ") + target.encode()))
+            captures.append(archived(url, self.one_of(301, 302, 303, 307, 308), CRAWLS[1], record, "-"))
+        for _ in range(400):
+            body = self.one_of(self.page(), self.page() * 9, member(self.page()), b"a\r\n\r\nb")
+            status, digest = self.usually(200, ODD_STATUSES), self.one_of(*DIGESTS, digest_of(body))
+            capture = archived(self.url(), status, self.choice(CRAWLS), self.record(body), digest)
+            faulty = self.with_faulty_range(capture)
+            captures += self.usually([capture], ([faulty], [capture, faulty]), 0.7)
+
+        cut, corrupt = list(files)[:2]
+        files[cut] = files[cut][:-10]
+        files[corrupt] = files[corrupt][:-700] + b"damage" + files[corrupt][-694:]
+        files["empty"] = b""
+        return self.with_copies(captures), [{"filename": name, "file_bytes": data} for name, data in files.items()]
+
+    def as_sent(self, value: datetime | int | None, odd: tuple[str, ...]) -> str:
+        text = f"{value:%Y%m%d%H%M%S}" if isinstance(value, datetime) else str(value)
+        return self.usually(text, odd, 0 if value is None else 0.9)
 
     def history_line(self, capture: dict) -> dict:
         tokens = {
-            "urlkey": capture["urlkey"], "timestamp": self.wire(capture["captured_at"], ODD_TIMES),
-            "original": capture["url"], "mimetype": capture["mimetype"] or "-",
-            "statuscode": self.wire(capture["statuscode"], ODD_NUMBERS), "digest": capture["digest"] or "-",
-            "length": self.wire(capture["length"], ODD_NUMBERS),
+            "urlkey": capture["urlkey"],
+            "timestamp": self.as_sent(capture["captured_at"], ODD_TIMES),
+            "original": capture["url"],
+            "mimetype": capture["mimetype"] or "-",
+            "statuscode": self.as_sent(capture["statuscode"], ODD_NUMBERS),
+            "digest": capture["digest"] or "-",
+            "length": self.as_sent(capture["length"], ODD_NUMBERS),
         }
-        asked = self.pick(
-            (CDX_FIELDS,) * 4 + (("original", "urlkey", "timestamp", "urlkey"), ("length", "size", None), ())
-        )
-        line = self.pick((" ", " ", "\t", " \v\f")).join(tokens[name] for name in CDX_FIELDS if name in asked).encode()
-        variants = (
-            b"", b" \r", line[:20], b" " + line + b" extra\r", line + self.pick(ODD_BYTES), line + "\xa0x".encode()
-        )
-        return {"field_names": list(asked), "raw_line": self.pick((line,) * 10 + variants)}
+        asked = self.usually(CDX_FIELDS, (("original", "urlkey", "timestamp", "urlkey"), ("length", "size", None), ()))
+        line = self.usually(" ", ("\t", " \v\f")).join(tokens[name] for name in CDX_FIELDS if name in asked).encode()
+        endings = (b" extra\r", self.choice(ODD_BYTES), "\xa0x".encode())
+        damaged = (b"", b" \r", line[:20], b" " + line, *(line + ending for ending in endings))
+        return {"field_names": list(asked), "raw_line": self.usually(line, damaged)}
 
     def crawl_line(self, capture: dict) -> dict:
         entry = {
-            "url": capture["url"], "timestamp": self.wire(capture["captured_at"], ODD_TIMES),
-            "mime": capture["mimetype"],
-            "status": self.wire(capture["statuscode"], ODD_NUMBERS), "digest": capture["digest"],
-            "filename": capture["filename"], "offset": self.wire(capture["byte_offset"], ("",)),
+            "url": self.usually(capture["url"], (12, None, ""), 0.9),
+            "timestamp": self.as_sent(capture["captured_at"], ODD_TIMES),
+            "mime": self.usually(capture["mimetype"], [None], 0.9),
+            "status": self.usually(self.as_sent(capture["statuscode"], ODD_NUMBERS), (True, 2.5), 0.9),
+            "digest": capture["digest"],
+            "filename": capture["filename"],
+            "offset": self.as_sent(capture["byte_offset"], ("",)),
             "length": capture["length"],
+            **self.usually({}, [{"URL": "x", "more": {"url": [1]}}]),
         }
-        changes = (
-            {"url": 12},
-            {"url": None},
-            {"mime": None},
-            {"URL": "x", "more": {"url": [1]}},
-            {"status": True},
-            {"status": 2.5},
-        )
-        entry |= self.pick(({},) * 10 + changes)
-        keys = self.random.sample(list(entry), len(entry) - self.chance(0.2))
-        line = json.dumps({key: entry[key] for key in keys}, ensure_ascii=self.chance(0.5)).encode()
-        variants = (
-            b"", b" " + line, line + b" \r", line[:-1], line + b"x", line + b"," + line, line + b"]",
-            b"[" + line + b"]",
-            line.replace(b'"', b"'"), line.replace(b"://", b"://" + self.pick(ODD_BYTES)), line[:-1] + b",}", b"{}",
-        )
-        return {"crawl_id": capture["crawl_id"], "raw_line": self.pick((line,) * 20 + variants)}
-
-    def lines(self, make, captures: list[dict]) -> list[dict]:
+        keys = self.sample(list(entry), self.usually(len(entry), [len(entry) - 1], 0.8))
+        line = json.dumps({key: entry[key] for key in keys}, ensure_ascii=self.one_of(True, False)).encode()
+        longer = (line + ending for ending in (b" \r", b"x", b"]", b"," + line))
+        altered = (line.replace(b'"', b"'"), line.replace(b"://", b"://" + self.choice(ODD_BYTES)), line[:-1] + b",}")
+        damaged = (b"", b"{}", b" " + line, line[:-1], b"[" + line + b"]", *longer, *altered)
+        return {"crawl_id": capture["crawl_id"], "raw_line": self.usually(line, damaged)}
+
+    def lines(self, make: Callable[[dict], dict], captures: list[dict]) -> list[dict]:
         return [
-            {
-                "line_id": number,
-                "received_at": utc("2026-01-01") + timedelta(hours=self.pick((0, 1, 2))),
-                **make(capture),
-            }
-            for number, capture in enumerate(self.random.choices(captures, k=400))
+            {"line_id": number, "received_at": utc("2026-01-01") + timedelta(hours=self.randrange(3)), **make(capture)}
+            for number, capture in enumerate(self.choices(captures, k=400))
         ]
 
     def lookup(self, number: int) -> dict:
-        patterns = (
-            "portal.example", "*.portal.example", "*.portal.example/*", "*.example", "*.test/*", "portal.example/*",
-            "portal.example*", "portal.example/docs/*", "portal.example/docs*", "portal.example/docs?*", "*.",
-            "https://www.Portal.example/about/", "portal.example:8080/*", "*.portal.example:8080", "forge.example//*",
-            "forge.example/p?z=1&b=2", "*.ÉMILE.test", "portal.example/*/team", "never.invalid/a b~*", "/x*", None, "",
-            "*",
-        )
-        good_filters = (
-            ("statuscode", "eq", "200"), ("statuscode", "ne", "0200"), ("statuscode", "not_regex", "[45].."),
-            ("mimetype", "ne", "text/html"), ("mimetype", "regex", "text|text/.*"), ("url", "regex", "https://.*"),
-            ("urlkey", "not_regex", r".*\?.*"), ("mimetype", "not_regex", ""), ("url", "ne", "a&b=(é"),
-        )
-        bad_filters = (
-            ("size", "eq", "1"), ("url", "EQ", "x"), ("url", "eq", None), ("url", "regex", "(a"), (None, None, None)
-        )
-        filters = self.random.sample(
-            good_filters, self.pick((0, 0, 1, 2))
-        ) + [self.pick(bad_filters)] * self.chance(0.05)
+        filters = self.sample(GOOD_FILTERS, self.one_of(0, 0, 1, 2))
         return {
             "lookup_id": number,
-            "url_pattern": self.pick(patterns),
-            "filters": self.pick(([dict(zip(("field", "op", "operand"), f)) for f in filters],) * 30 + (None, [None])),
-            "from_ts": self.time() if self.chance(0.3) else None,
-            "to_ts": self.time() if self.chance(0.3) else None,
-            "max_results": self.pick((None, None, 1, 3, 3, 20, 20, 1000, 1000, 0, -1)),
+            "url_pattern": self.choice(URL_PATTERNS),
+            "filters": self.usually(filters, (None, [*filters, self.choice(BAD_FILTERS)]), 0.85),
+            "from_ts": self.usually(None, [self.time()], 0.7),
+            "to_ts": self.usually(None, [self.time()], 0.7),
+            "max_results": self.usually(self.one_of(None, 1, 3, 20, 1000), (0, -1), 0.9),
         }
 
     def history_lookup(self, number: int) -> dict:
-        collapses = (*CDX_FIELDS, "digest:1", "timestamp:4", "timestamp:8", "urlkey:014", "length:999999999")
-        bad_collapses = (["month"], ["digest:0"], ["digest:"], ["digest:1234567890"], [None], ["digest\n"])
-        names = (None, [], ["url", "response"], ["length", "month", "response", "length"], ["urlkey", "year"])
+        names = self.one_of(None, [], ["url", "response"], ["month", "response", "month"], ["length", "urlkey", "year"])
+        collapses = self.choices(GOOD_COLLAPSES, k=self.randrange(4))
         return self.lookup(number) | {
-            "field_names": self.pick(names * 8 + (["warc"], [None])),
-            "skip_rows": self.pick((None,) * 8 + (0, 0, 2, 2, 30, -1)),
-            "latest": self.pick((None, False, True)),
-            "collapses": self.pick(
-                (self.random.choices(collapses, k=self.pick((0, 1, 2, 3))),) * 60 + (None, *bad_collapses)
-            ),
+            "field_names": self.usually(names, (["warc"], [None]), 0.95),
+            "skip_rows": self.usually(None, (0, 2, 2, 30, -1)),
+            "latest": self.one_of(None, False, True),
+            "collapses": self.usually(collapses, (None, [self.choice(BAD_COLLAPSES)]), 0.8),
         }
 
     def crawl_lookup(self, number: int) -> dict:
-        names = (None, [], ["mimetype", "warc", "url"], ["length", "statuscode", "length"], ["crawl_id", "response"])
+        names = self.one_of([], ["mimetype", "warc", "url"], ["length", "statuscode"] * 2, ["crawl_id", "response"])
         return self.lookup(number) | {
-            "field_names": self.pick(names * 8 + (["year"],)),
-            "crawl_ids": self.pick((None, None, [], [None], ["unknown"], [CRAWLS[0], None, CRAWLS[0], CRAWLS[3], ""])),
+            "field_names": self.usually(names, (None, ["year"]), 0.9),
+            "crawl_ids": self.one_of(None, None, [], [None], ["unknown"], [CRAWLS[0], None, CRAWLS[0], CRAWLS[3], ""]),
         }
 
-    def lookups(self, make) -> list[dict]:
+    def lookups(self, make: Callable[[int], dict]) -> list[dict]:
         rows = [make(number) for number in range(200)]
         return rows + [row | {"lookup_id": row["lookup_id"] + 1000} for row in rows[:40]]
 
     def attempts(self, captures: list[dict]) -> list[dict]:
-        failures = (
-            "HTTP 503", "read timeout", "connection reset", "Gateway Timeout %s"
-        ) * 2 + ("HTTP 404", "Connection refused", "", None, None)
-        return self.with_copies(
-            [
-                {
-                    "fetch_id": number, "attempt": attempt, "url": self.pick((capture["url"],) * 20 + (None, "")),
-                    "captured_at": capture["captured_at"], "started_at": utc("2026-01-01"),
-                    "elapsed_ms": self.pick((10,) * 9 + (None, 89_950, 179_999, 2**31 - 1)),
-                    "failure": self.pick(failures),
-                }
-                for number, capture in enumerate(self.random.choices(captures, k=300))
-                for attempt in self.pick((range(1, 2), range(1, 4), range(1, 6), range(1, 8), (2, 3), (1, 3), (0, 1)))
-            ]
-        )
-
-
-def _catalog_fetches() -> list[dict]:
-    entries = [
-        {"id": "", "name": "announced"},
-        {"name": "no id"},
-        {"id": CRAWLS[1], "name": None, "from": "2024-07-01T00:00:00Z", "to": "2025-01-01T00:00:00+09:00", "more": [1]},
-        {"id": CRAWLS[2], "name": "newer, but not first", "from": "2025-01-01T00:00:01", "to": "2025-02-30T00:00:00"},
-        {"id": CRAWLS[0], "name": "listed twice", "from": "2024-01-01", "to": "2021-01-01T00:00:00"},
-        {"id": CRAWLS[0], "name": "listed twice", "from": "2020-01-01T00:00:00", "to": "2024-01-01T00:00:00"},
-    ]
-    return [
-        {"fetched_at": utc("2025-01-01"), "catalog_json": "<h1>Busy</h1>"},
-        {"fetched_at": utc("2025-03-01"), "catalog_json": json.dumps(entries, indent=1)},
-        {"fetched_at": utc("2025-02-01"), "catalog_json": '[{"id": "older"}]'},
-    ]
+        passing = ("HTTP 503", "read timeout", "connection reset", "Gateway Timeout %s")
+        rows = [
+            {
+                "fetch_id": number,
+                "attempt": attempt,
+                "url": self.usually(capture["url"], (None, ""), 0.9),
+                "captured_at": capture["captured_at"],
+                "started_at": utc("2026-01-01"),
+                "elapsed_ms": self.usually(10, (None, 89_950, 179_999, 2**31 - 1), 0.7),
+                "failure": self.usually(self.choice(passing), ("HTTP 404", "Connection refused", "", None, None)),
+            }
+            for number, capture in enumerate(self.choices(captures, k=300))
+            for attempt in self.one_of(range(1, 2), range(1, 4), range(1, 6), range(1, 8), (2, 3), (1, 3), (0, 1))
+        ]
+        return self.with_copies(rows)
 
 
 def write_awkward_archive(folder: Path, seed: int = 1) -> None:
@@ -329,12 +315,6 @@ def write_awkward_archive(folder: Path, seed: int = 1) -> None:
     archive = _Archive(seed)
     history, bodies = archive.history()
     crawls, files = archive.crawls()
-    pages = (
-        None, "", "<title></title><footer>cut &amp", "<footer> &am & <b>bold</b><br>next</FOOTER>after",
-        '<div class="ad x">no</div><DIV Class=ad><p>one<p>two</div>three',
-        "<h1>no</h1><article><div><h1>yes</article>!",
-        "<nav></nav><a>no</a><nav><style>a{}</style><a title='>'>a<!-- b -->c<script>d</script></a></nav></stray>",
-    )
     tables = {
         "history_captures": history,
         "replay_bodies": bodies,
@@ -345,10 +325,12 @@ def write_awkward_archive(folder: Path, seed: int = 1) -> None:
         "history_lookups": archive.lookups(archive.history_lookup),
         "crawl_lookups": archive.lookups(archive.crawl_lookup),
         "fetch_attempts": archive.attempts(history),
-        "catalog_fetches": _catalog_fetches(),
-        "pages": [
-            {"page_id": number, "url": html and archive.url(), "html": html} for number, html in enumerate(pages)
+        "catalog_fetches": [
+            (utc("2025-01-01"), "<h1>Busy</h1>"),
+            (utc("2025-03-01"), json.dumps(CATALOG, indent=1)),
+            (utc("2025-02-01"), '[{"id": "older"}]'),
         ],
+        "pages": [(number, html and archive.url(), html) for number, html in enumerate(LOOSE_PAGES)],
     }
     for name, rows in tables.items():
         for part in range(3):
