@@ -99,6 +99,7 @@ def _argument(parameter: inspect.Parameter, options: dict):
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, in the active session or a new one."""
     parser = argparse.ArgumentParser(prog="capturelake", description="Spark jobs for web archives.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in JOBS:

@@ -17,6 +17,8 @@ _LARGEST_CONTENT = 2_000_000_000
 
 
 class Inflated(NamedTuple):
+    """What a stream holds, and how many bytes of the input it took up."""
+
     content: bytes
     compressed_size: int
 

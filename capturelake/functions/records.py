@@ -28,11 +28,13 @@ def _at_blank_line(data: str, cuts: list[str]) -> str:
 
 @sql_expression
 def before_blank_line(data: str) -> str:
+    """The header block with which the bytes start."""
     return _at_blank_line(data, [f"substring({data}, 1, {_bytes_before(data, blank)})" for blank in _BLANK_LINES])
 
 
 @sql_expression
 def after_blank_line(data: str) -> str:
+    """All bytes after the first header block and its blank line."""
     cuts = [f"substring({data}, {_bytes_before(data, blank)} + {len(blank) + 1})" for blank in _BLANK_LINES]
     return _at_blank_line(data, cuts)
 

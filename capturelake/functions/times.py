@@ -32,16 +32,19 @@ def epoch_day(time: str) -> str:
 
 @sql_expression
 def utc_date(time: str) -> str:
+    """The day in UTC."""
     return f"date_from_unix_date({epoch_day.sql(time)})"
 
 
 @sql_expression
 def utc_year(time: str) -> str:
+    """The year in UTC."""
     return f"year({utc_date.sql(time)})"
 
 
 @sql_expression
 def utc_month(time: str) -> str:
+    """The month in UTC, from 1 to 12."""
     return f"month({utc_date.sql(time)})"
 
 

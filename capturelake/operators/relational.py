@@ -16,6 +16,7 @@ _LARGEST_SAMPLE = 200_000
 
 
 def ascending(*order: str) -> list[Column]:
+    """The order as arguments for ``orderBy``."""
     return [F.expr(value).asc_nulls_last() for value in order]
 
 

@@ -65,10 +65,12 @@ def in_years(first: int | None = None, last: int | None = None) -> Column:
 
 
 def has_time() -> Column:
+    """Captures whose time is known."""
     return F.col("captured_at").isNotNull()
 
 
 def is_success() -> Column:
+    """Captures with status 200; other 2xx codes bring no whole page."""
     return F.col("statuscode") == 200
 
 

@@ -20,6 +20,7 @@ FILTER_FIELDS = ("url", "urlkey", "mimetype", "statuscode")
 
 @sql_expression
 def is_valid_collapse(entry: str) -> str:
+    """Whether the text is a CDX field, alone or with a positive prefix length."""
     syntax = quote(rf"\A{COLLAPSE_SYNTAX}\z")
     return f"{entry} RLIKE {syntax}"
 
@@ -62,8 +63,10 @@ def check_crawl_lookups(lookups: DataFrame) -> DataFrame:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The checked lookups that have no problem."""
     return checked.where("problem IS NULL").drop("problem")
 
 
 def refused(checked: DataFrame) -> DataFrame:
+    """The checked lookups that have a problem."""
     return checked.where("problem IS NOT NULL")

@@ -20,6 +20,8 @@ _DOWNLOAD_SCHEMA = (
 
 
 class BodyStore(Protocol):
+    """Anything that can give the bodies of history captures."""
+
     def fetch(self, addresses: DataFrame) -> DataFrame:
         """For distinct ``url`` and ``captured_at``: the ``body`` as served or an ``error``, or no row if unknown.
 

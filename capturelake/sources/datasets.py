@@ -21,6 +21,7 @@ def location_of(data_dir: str, name: str) -> str:
 
 
 def locations(data_dir: str, *names: str) -> list[str]:
+    """Where a data folder keeps each of several tables."""
     return [location_of(data_dir, name) for name in names]
 
 

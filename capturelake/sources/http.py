@@ -38,17 +38,22 @@ class FetchError(Exception):
 
 
 class Attempt(NamedTuple):
+    """One try at a request, as the download log records it."""
+
     started_at: datetime
     elapsed_ms: int
     failure: str | None
 
 
 class Download(NamedTuple):
+    """How a download ended: exactly one of the two is set."""
+
     content: bytes | None
     error: str | None
 
 
 def is_service(location: str) -> bool:
+    """Whether a location is an HTTP address rather than a place in storage."""
     return location.startswith(("http://", "https://"))
 
 

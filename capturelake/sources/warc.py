@@ -33,6 +33,8 @@ _LARGEST_VALUE = 2**31 - 2
 
 
 class WarcStore(Protocol):
+    """Anything that can give the records of crawl captures."""
+
     def read(self, ranges: DataFrame, inflate: bool = True) -> DataFrame:
         """For distinct ``filename`` and ``byte_offset`` with a ``length``: the gzip member there, or an ``error``.
 

@@ -22,6 +22,7 @@ def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)
 
@@ -36,6 +37,7 @@ def child_names(spark: SparkSession, location: str, pattern: str) -> list[str]:
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file that ``DataFrame.inputFiles`` names."""
     file_system, path = _resolve(spark, unquote(uri))
     return file_system.getFileStatus(path).getLen()
 

@@ -241,9 +241,8 @@ def snapshot_diffs(data_dir):
             if earlier["body"] != later["body"]:
                 old, new = (Counter(filter(None, row["body"].split(b"\n"))) for row in (earlier, later))
                 growth = len(later["body"]) - len(earlier["body"])
-                yield *page, later[
-                    "captured_at"
-                ], earlier["captured_at"], (new - old).total(), (old - new).total(), growth
+                times = later["captured_at"], earlier["captured_at"]
+                yield *page, *times, (new - old).total(), (old - new).total(), growth
 
 
 def site_link_graph(data_dir):

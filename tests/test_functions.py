@@ -144,10 +144,8 @@ def test_records_assembled_at_random(spark):
     # Corrupted records, made up for the test.
     pieces = (b"WARC/1.0", b"HTTP/1.1 ", b"200", b"\r\n", b"\r\n", b"\n", b"\r", b"A: b", b"Content-Length: 9", b"\xe9")
     records = [*assemble(pieces, 3000, 16), warc_record(b"x" * 500_000, (b"Long: " + b"\r-" * 100_000,))]
-    parsed = parse_records(frame(spark, zip(records), "record binary")).select(
-        "record", "warc.*", "response.http_version", "http_status", F.col(
-            "response.headers"
-        ).alias("http"), "response.body"
+    parsed = parse_records(frame(spark, zip(records), "record binary")).selectExpr(
+        "record", "warc.*", "response.http_version", "http_status", "response.headers AS http", "response.body"
     )
     expected = [
         tuple(tuple(part.items()) if isinstance(part, dict) else part for part in parsing.parse_record(record).values())

@@ -40,9 +40,8 @@ def test_history_lines_from_files_through_the_command_line(spark, tmp_path):
 
     options = f"--lines {tmp_path}/in --output {tmp_path}/out --text-files --fields original statuscode timestamp"
     main(["ingest-history", *options.split()])
-    captures = read_table(
-        spark, f"{tmp_path}/out/captures", "history_captures"
-    ).select("url", "captured_at", "statuscode")
+    stored = read_table(spark, f"{tmp_path}/out/captures", "history_captures")
+    captures = stored.select("url", "captured_at", "statuscode")
     later = [("http://b.test/", utc(f"2024-01-20T10:30:0{second}"), 200) for second in (1, 2)]
     assert_same_rows(captures, [("http://a.test/?", utc("2024-01-20T10:30:00"), 0), *later])
     skipped = Table(spark, f"{tmp_path}/out/skipped", "raw_line binary, problem string").read()
