@@ -29,13 +29,13 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _ENTITY = re.compile(r"&(#\w+;?|[a-z0-9]++(?:;|(?!=)))", _FLAGS)
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _END_OF_HIDDEN = {tag: re.compile(rf"</{tag}[\s/>]|\Z", _FLAGS) for tag in ("script", "style")}
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _CONDITION = r"""#([\w-]+)|\[([\w:-]+)=(?:"([^"]*)"|'([^']*)'|([\w-]+))\]"""
 _STEP = re.compile(rf"(?=\S)([A-Za-z][\w-]*+)?((?:{_CONDITION})*+)(?:\s+|\Z)")
 
 
-def _tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
+def markup_tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
     """Yield (text before, tag, attribute text). End tags have no attribute text; other markup has no tag either."""
     position = 0
     while markup := _MARKUP.search(html, position):
@@ -48,17 +48,18 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
     yield html[position:], "", None
 
 
-def _decode_text(text: str) -> str:
-    """A number beyond Unicode is shortened first, because ``unescape`` fails on one with thousands of digits."""
+def decode_text(text: str) -> str:
+    """Decode character references. A number beyond Unicode is shortened first, or ``unescape`` could fail on it."""
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _decode_entity(entity: re.Match) -> str:
     """In attribute values only whole entity names count, which keeps ``?a=1&region=2`` intact."""
-    return _decode_text(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
+    return decode_text(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
 
 
-def _attributes(text: str) -> dict[str, str]:
+def parse_attributes(text: str) -> dict[str, str]:
+    """The decoded values in a tag's attribute text, by lower-case name; the first of a repeated name counts."""
     found: dict[str, str] = {}
     for name, *spellings in _ATTRIBUTE.findall(text):
         found.setdefault(name.lower(), _ENTITY.sub(_decode_entity, "".join(spellings)))
@@ -80,7 +81,7 @@ def _selector_steps(selector: str) -> list[Step]:
 
 def _meets(step: Step, tag: str, attributes: str) -> bool:
     name, wanted = step
-    return name in ("", tag) and (not wanted or bool(attributes) and wanted.items() <= _attributes(attributes).items())
+    return name in ("", tag) and (not wanted or bool(attributes) and wanted.items() <= parse_attributes(attributes).items())
 
 
 def _first_texts(html: str, selectors: Sequence[list[Step]]) -> list[str | None]:
@@ -93,12 +94,12 @@ def _first_texts(html: str, selectors: Sequence[list[Step]]) -> list[str | None]
     def close_down_to(depth: int) -> None:
         for number, (steps, met, pieces) in list(searches.items()):
             if len(met) == len(steps) and met[-1] >= depth:
-                results[number] = "".join(map(_decode_text, pieces)).strip(_WHITE_SPACE)
+                results[number] = "".join(map(decode_text, pieces)).strip(_WHITE_SPACE)
                 del searches[number]
             while met and met[-1] >= depth:
                 met.pop()
 
-    for text, tag, attributes in _tokens(html):
+    for text, tag, attributes in markup_tokens(html):
         opens = tag and attributes is not None
         for steps, met, pieces in searches.values():
             if len(met) == len(steps):
@@ -108,7 +109,7 @@ def _first_texts(html: str, selectors: Sequence[list[Step]]) -> list[str | None]
         if opens:
             open_tags.append(tag)
             open_counts[tag] += 1
-        if open_counts[tag] and (not opens or tag in _VOID_TAGS):
+        if open_counts[tag] and (not opens or tag in VOID_TAGS):
             closed = None
             while closed != tag:
                 closed = open_tags.pop()
@@ -138,7 +139,7 @@ def select_texts(html: Column | str, selectors: Mapping[str, str]) -> Column:
 
 
 def _hrefs(html: str) -> list[str]:
-    anchors = (_attributes(attributes) for _, tag, attributes in _tokens(html) if tag == "a" and attributes)
+    anchors = (parse_attributes(attributes) for _, tag, attributes in markup_tokens(html) if tag == "a" and attributes)
     return list(dict.fromkeys(anchor["href"].strip(_WHITE_SPACE) for anchor in anchors if "href" in anchor))
 
 

@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregations.
 
 No node's neighbours are ever gathered in one row, and progress is written to the shared folder as it is made, so a
-lost executor costs only the steps since the last write.
+lost executor costs only the steps since the last write. Each write frees the one before it.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capturelake.operators.relational import splittable_join
-from capturelake.session import materialize
+from capturelake.session import Iteration, materialize
 
 _RANK_STEPS_PER_WRITE = 6
 
@@ -35,12 +35,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     weighted = materialize(weighted.unionByName(nodes.selectExpr("node", "node AS target", "0D AS weight")))
 
     ranks = weighted.where("node = target").select("node").distinct().selectExpr("node", "1D AS total", "1D AS flow")
+    progress = Iteration()
     while True:
         for _ in range(_RANK_STEPS_PER_WRITE):
             ranks = splittable_join(weighted, ranks, ["node"]).groupBy(F.expr("target AS node")).agg(
                 F.expr("1 + sum(weight * total) AS total"), F.expr("sum(weight * flow) AS flow")
             )
-        ranks = materialize(ranks)
+        ranks = progress.advance(ranks)
         greatest_flow, grand_total = ranks.agg(F.max("flow"), F.sum("total")).first()
         if (greatest_flow or 0) <= tolerance / (1 + tolerance):
             return nodes.join(ranks.select("node", (F.col("total") / grand_total).alias("score")), "node")
@@ -52,7 +53,7 @@ def chain_ends(steps: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     Both are null for a chain that runs into a loop. Each iteration lets a node take over its target's target, which
     doubles the distance covered. Once an iteration ends no chain, no longer one can exist and the rest are loops.
     """
-    columns = [*within, "node"]
+    columns, progress = [*within, "node"], Iteration()
     chains, open_before = steps.selectExpr(*columns, "target", "1L AS hops", "false AS ended"), None
     while True:
         onward = chains.selectExpr(*within, "node AS target", "struct(target, hops, ended) AS onward")
@@ -62,7 +63,7 @@ def chain_ends(steps: DataFrame, within: Sequence[str] = ()) -> DataFrame:
             "hops + coalesce(onward.hops, 0) AS hops",
             "coalesce(onward.ended, true) AS ended",
         )
-        chains = materialize(advanced.unionByName(chains.where("ended")))
+        chains = progress.advance(advanced.unionByName(chains.where("ended")))
         still_open = chains.where("NOT ended").count()
         if still_open in (0, open_before):
             return chains.selectExpr(*columns, "if(ended, target, NULL) AS target", "if(ended, hops, NULL) AS hops")
@@ -76,9 +77,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014), turn it into a star around that node without ever adding edges.
     """
     ordered = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-    ties = materialize(ordered.where("high != low").distinct())
+    progress = Iteration()
+    ties = progress.advance(ordered.where("high != low").distinct())
     while not _are_stars(ties):
-        ties = materialize(_small_star(_large_star(ties)))
+        ties = progress.advance(_small_star(_large_star(ties)))
     centres = ties.selectExpr("low AS node", "low AS component").distinct()
     return ties.selectExpr("high AS node", "low AS component").unionByName(centres)
 

@@ -5,10 +5,13 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from capturelake import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these settings: every job also runs in a session that was built elsewhere.
@@ -58,12 +61,45 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one session setting for the jobs that run inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the true size of the rows.
+    The shuffle files that led to them are of no more use, and are released at once.
     """
+    return _written_to(rows, scratch_location(rows.sparkSession, "step"))
+
+
+class Iteration:
+    """The state of a loop in the shared folder, where each step frees the one that it supersedes."""
+
+    def __init__(self) -> None:
+        self._location: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. What the previous call returned can no longer be read afterwards."""
+        location = scratch_location(rows.sparkSession, "step")
+        written = _written_to(rows, location)
+        if self._location:
+            file_system, superseded = storage.resolve(rows.sparkSession, self._location)
+            file_system.delete(superseded, True)
+        self._location = location
+        return written
+
+
+def _written_to(rows: DataFrame, location: str) -> DataFrame:
     spark = rows.sparkSession
-    location = scratch_location(spark, "step")
-    rows.write.parquet(location)
+    with configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.option("parquet.compression.codec.zstd.level", "1").parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)

@@ -16,20 +16,21 @@ _BATCH_BYTES = 16 * 1024 * 1024
 _BATCH_ROWS = 10_000
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def child_names(spark: SparkSession, location: str, pattern: str) -> list[str]:
     """The sorted names in a folder that fit a glob pattern; none if there is no such folder."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if not file_system.isDirectory(path):
         return []
     name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
@@ -38,13 +39,13 @@ def child_names(spark: SparkSession, location: str, pattern: str) -> list[str]:
 
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file that ``DataFrame.inputFiles`` names."""
-    file_system, path = _resolve(spark, unquote(uri))
+    file_system, path = resolve(spark, unquote(uri))
     return file_system.getFileStatus(path).getLen()
 
 
 def full_uri(spark: SparkSession, location: str) -> str:
     """The location with its scheme, so that a task finds the same place as Spark's own readers and writers."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
