@@ -81,7 +81,7 @@ def _selector_steps(selector: str) -> list[Step]:
 
 def _meets(step: Step, tag: str, attributes: str) -> bool:
     name, wanted = step
-    return name in ("", tag) and (not wanted or bool(attributes) and wanted.items() <= parse_attributes(attributes).items())
+    return name in ("", tag) and (not wanted or wanted.items() <= parse_attributes(attributes).items())
 
 
 def _first_texts(html: str, selectors: Sequence[list[Step]]) -> list[str | None]:
