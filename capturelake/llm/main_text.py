@@ -16,6 +16,10 @@ from pyspark.sql import Column
 from capturelake.llm.batches import map_texts
 from capturelake.llm.page_tree import HEADINGS, LANDMARKS, PROSE, Node, parse_page
 
+# A page without many links has a low threshold, which any line of text passes. So a further subtree also needs this
+# share of the best one's density sum.
+_LEAST_SHARE = 0.25
+
 
 def main_text(html: Column | str) -> Column:
     """The blocks of the main content in page order, one per line, with references decoded and white space collapsed.
@@ -71,7 +75,8 @@ def _dense_subtrees(nodes: list[Node]) -> set[Node]:
     for node in nodes:
         if node.parent in reached and density[node] >= threshold:
             reached.add(node)
-    return {best_below[node] for node in reached}
+    subtrees = {best_below[node] for node in reached}
+    return {node for node in subtrees if density_sum[node] >= _LEAST_SHARE * density_sum[path[0]]}
 
 
 def _completed(subtrees: set[Node], nodes: list[Node]) -> set[Node]:
