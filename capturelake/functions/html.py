@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 # One step of a selector: the tag it asks for, if any, and the attribute values it asks for.
 Step = tuple[str, dict[str, str]]
 
-_WHITE_SPACE = " \t\n\v\f\r"
+WHITE_SPACE = " \t\n\v\f\r"
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -25,7 +25,7 @@ _MARKUP = re.compile(
     r"|<(?:[!?]|/(?!\Z))[^>]*>?",
     _FLAGS,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 _ENTITY = re.compile(r"&(#\w+;?|[a-z0-9]++(?:;|(?!=)))", _FLAGS)
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _END_OF_HIDDEN = {tag: re.compile(rf"</{tag}[\s/>]|\Z", _FLAGS) for tag in ("script", "style")}
@@ -35,19 +35,23 @@ _CONDITION = r"""#([\w-]+)|\[([\w:-]+)=(?:"([^"]*)"|'([^']*)'|([\w-]+))\]"""
 _STEP = re.compile(rf"(?=\S)([A-Za-z][\w-]*+)?((?:{_CONDITION})*+)(?:\s+|\Z)")
 
 
-def markup_tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
-    """Yield (text before, tag, attribute text). End tags have no attribute text; other markup has no tag either."""
+def scan_markup(html: str) -> Iterator[tuple[str, str, re.Match | None]]:
+    """Yield (text before, tag, match). Its groups are slash, name and attribute text; the last text has no match."""
     position = 0
     while markup := _MARKUP.search(html, position):
-        slash, name, attributes, complete = markup.groups()
-        tag = name.lower() if complete else ""
-        yield html[position : markup.start()], tag, None if slash else attributes
+        tag = markup[2].lower() if markup[4] else ""
+        yield html[position : markup.start()], tag, markup
         position = markup.end()
-        if tag in _END_OF_HIDDEN and not slash:
+        if tag in _END_OF_HIDDEN and not markup[1]:
             position = _END_OF_HIDDEN[tag].search(html, position).start()
     yield html[position:], "", None
 
 
+def markup_tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
+    """Yield (text before, tag, attribute text). End tags have no attribute text; other markup has no tag either."""
+    return ((text, tag, markup[3] if tag and not markup[1] else None) for text, tag, markup in scan_markup(html))
+
+
 def decode_text(text: str) -> str:
     """Decode character references. A number beyond Unicode is shortened first, or ``unescape`` could fail on it."""
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
@@ -61,7 +65,7 @@ def _decode_entity(entity: re.Match) -> str:
 def parse_attributes(text: str) -> dict[str, str]:
     """The decoded values in a tag's attribute text, by lower-case name; the first of a repeated name counts."""
     found: dict[str, str] = {}
-    for name, *spellings in _ATTRIBUTE.findall(text):
+    for name, *spellings in ATTRIBUTE.findall(text):
         found.setdefault(name.lower(), _ENTITY.sub(_decode_entity, "".join(spellings)))
     return found
 
@@ -94,7 +98,7 @@ def _first_texts(html: str, selectors: Sequence[list[Step]]) -> list[str | None]
     def close_down_to(depth: int) -> None:
         for number, (steps, met, pieces) in list(searches.items()):
             if len(met) == len(steps) and met[-1] >= depth:
-                results[number] = "".join(map(decode_text, pieces)).strip(_WHITE_SPACE)
+                results[number] = "".join(map(decode_text, pieces)).strip(WHITE_SPACE)
                 del searches[number]
             while met and met[-1] >= depth:
                 met.pop()
@@ -140,7 +144,7 @@ def select_texts(html: Column | str, selectors: Mapping[str, str]) -> Column:
 
 def _hrefs(html: str) -> list[str]:
     anchors = (parse_attributes(attributes) for _, tag, attributes in markup_tokens(html) if tag == "a" and attributes)
-    return list(dict.fromkeys(anchor["href"].strip(_WHITE_SPACE) for anchor in anchors if "href" in anchor))
+    return list(dict.fromkeys(anchor["href"].strip(WHITE_SPACE) for anchor in anchors if "href" in anchor))
 
 
 @F.arrow_udf(ArrayType(StringType()))

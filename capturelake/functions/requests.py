@@ -2,10 +2,12 @@
 
 from capturelake.functions.expression import quote, quote_all, sql_expression
 from capturelake.functions.times import time_digits
+from capturelake.schemas import CDX_FIELDS
 
 HISTORY_SERVICE = "https://history.example/search"
 CRAWL_SERVICE = "https://index.example"
 REPLAY_SERVICE = "https://history.example/web"
+WARC_SERVICE = "https://data.example"
 
 DEFAULT_MAX_RESULTS = 100
 
@@ -59,6 +61,13 @@ def history_request_url(service: str) -> str:
     )
 
 
+@sql_expression
+def requested_fields(request_url: str) -> str:
+    """The fields that each line of the answer to a history request holds."""
+    listed = f"nullif(regexp_extract({request_url}, '&fl=([^&]*)'), '')"
+    return f"coalesce(split({listed}, ','), array({quote_all(CDX_FIELDS)}))"
+
+
 @sql_expression
 def crawl_request_query() -> str:
     """The query string for a row with the columns of a crawl lookup; it is the same for each of its crawls."""

@@ -8,11 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from capturelake.functions.expression import sql_expression
 from capturelake.session import shuffle_partitions
 
 _KEY_HASH = "_key_hash"
 _SAMPLES_PER_PARTITION = 100
 _LARGEST_SAMPLE = 200_000
+# A Bloom filter has at most two to this power words of 64 bits, which is 64 MB with their numbers.
+_FILTER_WORD_BITS = 22
+_LEAST_ROWS_PER_SALT = 10_000
 
 
 def ascending(*order: str) -> list[Column]:
@@ -30,10 +34,13 @@ def sort_key(*order: str) -> Column:
     return F.expr(f"struct({', '.join(f'isnull({value}), {value}' for value in order)})")
 
 
-def partitioning_sample(rows: DataFrame) -> DataFrame:
-    """Enough random rows to see how a table would fill the shuffle partitions; their number does not grow with it."""
+def partitioning_sample(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Enough random rows to see how a table would fill the shuffle partitions; their number does not grow with it.
+
+    If only ``size`` of the rows will be shuffled, the sample is made to hold enough of those.
+    """
     wanted = min(shuffle_partitions(rows.sparkSession) * _SAMPLES_PER_PARTITION, _LARGEST_SAMPLE)
-    return rows.sample(wanted / max(rows.count(), wanted), seed=0)
+    return rows.sample(wanted / max(rows.count() if size is None else size, wanted), seed=0)
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -96,3 +103,45 @@ def splittable_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     key_hash = F.expr(f"xxhash64('join', {', '.join(keys)})")
     hashed = other.withColumn(_KEY_HASH, key_hash)
     return rows.withColumn(_KEY_HASH, key_hash).join(hashed, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+@sql_expression
+def filter_word(*keys: str) -> str:
+    """The number of the word in which a Bloom filter notes a key."""
+    return f"shiftright(xxhash64({', '.join(keys)}), {64 - _FILTER_WORD_BITS})"
+
+
+@sql_expression
+def filter_bits(*keys: str) -> str:
+    """The three bits of that word which stand for the key."""
+    return " | ".join(f"shiftleft(1L, shiftright(hash({', '.join(keys)}), {shift}) & 63)" for shift in (0, 6, 12))
+
+
+def maybe_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in ``wanted``, and a few others, picked out without shuffling any of them.
+
+    The keys are broadcast as a Bloom filter of bounded size, so the plan is the same for any number of them. It lets
+    about one in forty other rows pass at thirty million keys, and more from there on.
+    """
+    words = wanted.groupBy(filter_word(*keys).alias("_word")).agg(F.bit_or(filter_bits(*keys)).alias("_bits"))
+    is_noted = f"_word = {filter_word.sql(*keys)} AND _bits | {filter_bits.sql(*keys)} = _bits"
+    return rows.join(F.broadcast(words), F.expr(is_noted), "left_semi")
+
+
+def join_bulky(rows: DataFrame, bulky: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join one row of ``bulky`` per key, shuffling it once both to remove its repeats and to join.
+
+    Adaptive execution cannot split such a join, so keys that would overfill a partition are salted. There are fewer of
+    them than partitions.
+    """
+    share = rows.agg(F.count("*")).scalar() / shuffle_partitions(rows.sparkSession)
+    salts = F.ceil(F.col("count") / F.greatest(share, F.lit(_LEAST_ROWS_PER_SALT))).cast("int").alias("_salts")
+    hot = rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).count().select(_KEY_HASH, salts).where("_salts > 1")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn(_KEY_HASH, F.xxhash64(*keys)).join(F.broadcast(hot), _KEY_HASH, "left")
+        return marked.fillna(1, "_salts").withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    on = [_KEY_HASH, *keys, "_salt"]
+    unique = salted(bulky, "explode(sequence(0, _salts - 1))").repartition(*on).dropDuplicates(on)
+    return salted(rows, "spark_partition_id() % _salts").join(unique.hint("merge"), on, "left").drop(_KEY_HASH, "_salt")

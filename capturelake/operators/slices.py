@@ -30,11 +30,19 @@ class Slices:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, order: Sequence[str], prepare: Callable[[DataFrame], DataFrame] = lambda sample: sample
+        cls,
+        rows: DataFrame,
+        order: Sequence[str],
+        prepare: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+        size: int | None = None,
     ) -> "Slices":
-        """One slice per shuffle partition. ``prepare`` can add a costly column of the order to the sample alone."""
+        """One slice per shuffle partition.
+
+        ``prepare`` can add a costly column of the order to the sample alone. If it also filters, ``size`` says how many
+        of all rows it would keep at most.
+        """
         count = shuffle_partitions(rows.sparkSession)
-        sample = prepare(partitioning_sample(rows))
+        sample = prepare(partitioning_sample(rows, size))
         points = sorted(sample.selectExpr(_row_bytes(sample, order)).toArrow()[0].to_pylist())
         return cls(order, sorted({points[len(points) * number // count] for number in range(1, count) if points}))
 

@@ -53,5 +53,9 @@ TABLES = {
     "crawl_lookups": f"{_LOOKUP}, crawl_ids array<string>",
     "warc_files": "filename string, file_bytes binary",
     "catalog_fetches": "fetched_at timestamp, catalog_json string",
+    "index_answers": "answer_id bigint, endpoint string, params array<string>, failure string, body binary",
+    "content_answers": (
+        "request_url string, byte_range string, attempt int, elapsed_ms int, failure string, body binary"
+    ),
     "pages": "page_id bigint, url string, html string",
 }

@@ -28,6 +28,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at the location."""
+    file_system, path = resolve(spark, location)
+    return file_system.isDirectory(path)
+
+
 def child_names(spark: SparkSession, location: str, pattern: str) -> list[str]:
     """The sorted names in a folder that fit a glob pattern; none if there is no such folder."""
     file_system, path = resolve(spark, location)
@@ -49,22 +55,26 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def flat_map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[tuple]], schema: str) -> DataFrame:
-    """Stream each partition through ``convert``, for work that reads, writes or downloads bytes.
+def bounded_arrays(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.StructArray]:
+    """The rows as Arrow arrays that are bounded in bytes, so that memory does not grow with their number."""
+    row_type = pa.struct(list(to_arrow_schema(schema)))
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += sum(len(value) for value in row if isinstance(value, bytes))
+        if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
+            yield pa.array(pending, row_type)
+            pending, size = [], 0
+    if pending:
+        yield pa.array(pending, row_type)
 
-    Results leave in Arrow batches that are bounded in bytes, so a task's memory does not grow with its partition.
-    """
-    row_type = pa.struct(list(to_arrow_schema(StructType.fromDDL(schema))))
+
+def flat_map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Stream each partition through ``convert``, for work that reads, writes or downloads bytes."""
+    columns = StructType.fromDDL(schema)
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for result in convert(row for batch in batches for row in batch.to_pylist()):
-            pending.append(result)
-            size += sum(len(value) for value in result if isinstance(value, bytes))
-            if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_struct_array(pa.array(pending, row_type))
-                pending, size = [], 0
-        if pending:
-            yield pa.RecordBatch.from_struct_array(pa.array(pending, row_type))
-
-    return rows.mapInArrow(convert_batches, schema)
+        results = convert(row for batch in batches for row in batch.to_pylist())
+        return map(pa.RecordBatch.from_struct_array, bounded_arrays(results, columns))
+
+    return rows.mapInArrow(convert_batches, columns)
