@@ -1,45 +1,57 @@
 """Inflation of page bodies and gzip members, for which Spark has no built-in function."""
 
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from capturelake.functions.expression import sql_expression
+from capturelake.storage import bounded_arrays
+
+# The error for a sound stream whose content no Spark row can hold.
+TOO_LARGE = "too_large"
 
 _GZIP_ONLY = zlib.MAX_WBITS | 16
 _GZIP_OR_ZLIB = zlib.MAX_WBITS | 32
-# A Spark row holds less than 2 GiB. A stream that inflates beyond this counts as damaged instead of ending the job.
-_LARGEST_CONTENT = 2_000_000_000
+_ROW_BYTES = 2_000_000_000
+_STEP_BYTES = 16 * 1024 * 1024
+_INFLATED = StructType([StructField("content", BinaryType()), StructField("size", LongType())])
 
 
 class Inflated(NamedTuple):
-    """What a stream holds, and how many bytes of the input it took up."""
+    """What a sound stream holds, if that was kept, its size, and how many bytes of the input it took up."""
 
-    content: bytes
+    content: bytes | None
+    size: int
     compressed_size: int
 
 
-def first_stream(blocks: Iterable[bytes], wbits: int = _GZIP_ONLY, room: int = _LARGEST_CONTENT) -> Inflated | None:
+def first_stream(blocks: Iterable[bytes], wbits: int = _GZIP_ONLY, keep: bool = True) -> Inflated | None:
     """Inflate the stream with which ``blocks`` start, taking no more blocks than it needs.
 
-    Gives None, never a part, if that stream is cut, corrupt, fails its checksum or holds more than ``room`` bytes.
+    Gives None, never a part, if that stream is cut, corrupt or fails its checksum. A stream of any size is verified to
+    its end, but its content is kept only if that is asked for and a row can hold it.
     """
-    inflater = zlib.decompressobj(wbits)
-    pieces, taken = [], 0
+    inflater, room = zlib.decompressobj(wbits), _ROW_BYTES if keep else -1
+    pieces, size, taken = [], 0, 0
     for block in blocks:
-        try:
-            pieces.append(inflater.decompress(block, room + 1))
-        except zlib.error:
-            return None
-        taken, room = taken + len(block), room - len(pieces[-1])
-        if room < 0:
-            return None
+        taken += len(block)
+        while not inflater.eof:
+            try:
+                piece = inflater.decompress(block, _STEP_BYTES)
+            except zlib.error:
+                return None
+            block, size = inflater.unconsumed_tail, size + len(piece)
+            pieces.append(piece)
+            if size > room:
+                pieces.clear()
+            if len(piece) < _STEP_BYTES:
+                break
         if inflater.eof:
-            return Inflated(b"".join(pieces), taken - len(inflater.unused_data))
+            return Inflated(b"".join(pieces) if size <= room else None, size, taken - len(inflater.unused_data))
     return None
 
 
@@ -50,18 +62,20 @@ def compression_of(body: str) -> str:
     return f"CASE WHEN {magic} = X'1F8B' THEN 'gzip' WHEN {magic} IN (X'7801', X'789C', X'78DA') THEN 'zlib' END"
 
 
-def _inflate_each(values: pa.Array, wbits: int) -> pa.Array:
-    streams = (first_stream([value], wbits) if value else None for value in values.to_pylist())
-    return pa.array([stream.content if stream else None for stream in streams], pa.binary())
+def _inflate_each(batches: Iterator[pa.Array], wbits: int) -> Iterator[pa.Array]:
+    """A small batch can hold a great deal, so the results leave in arrays that are bounded by their inflated size."""
+    for values in batches:
+        streams = (first_stream([value], wbits) if value else None for value in values.to_pylist())
+        yield from bounded_arrays((stream[:2] if stream else (None, None) for stream in streams), _INFLATED)
 
 
-@F.arrow_udf(BinaryType())
-def inflate_body(bodies: pa.Array) -> pa.Array:
-    """The first gzip or zlib stream of each value, inflated once; null if there is no sound one."""
+@F.arrow_udf(_INFLATED)
+def inflate_body(bodies: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The ``content`` and ``size`` of each value's first gzip or zlib stream. Only a sound stream has a size."""
     return _inflate_each(bodies, _GZIP_OR_ZLIB)
 
 
-@F.arrow_udf(BinaryType())
-def inflate_member(ranges: pa.Array) -> pa.Array:
-    """The gzip member with which each value starts, inflated; null if there is no sound one."""
+@F.arrow_udf(_INFLATED)
+def inflate_member(ranges: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The ``content`` and ``size`` of the gzip member with which each value starts. Only a sound one has a size."""
     return _inflate_each(ranges, _GZIP_ONLY)

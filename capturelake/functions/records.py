@@ -39,14 +39,22 @@ def after_blank_line(data: str) -> str:
     return _at_blank_line(data, cuts)
 
 
+def _joined_repeats(headers: str) -> str:
+    """One entry per name, where its first header stood. Sorting makes repeats neighbours, so this is not quadratic."""
+    by_name = f"sort_array(transform({headers}, (h, place) -> struct(h.name AS name, place, h.value AS value)))"
+    starts = "filter(sequence(0, size(by_name)), i -> NOT get(by_name, i - 1).name <=> get(by_name, i).name)"
+    values = "array_join(transform(sequence(starts[run], starts[run + 1] - 1), i -> by_name[i].value), ', ')"
+    entry = f"struct(by_name[starts[run]].place, struct(by_name[starts[run]].name AS name, {values} AS value) AS entry)"
+    entries = f"sort_array(transform(sequence(0, size(starts) - 2), run -> {entry})).entry"
+    return f"transform(array({by_name}), by_name -> transform(array({starts}), starts -> {entries})[0])[0]"
+
+
 @sql_expression
 def header_map(block: str) -> str:
     """The ``Name: value`` lines after a block's first line. Names keep their case; repeats are joined with commas."""
     lines = f"filter(split({block}, {_LINE_END}), (line, n) -> n > 0 AND contains(line, ': '))"
     header = "struct(substring_index(line, ': ', 1) AS name, substr(line, instr(line, ': ') + 2) AS value)"
-    joined = "struct(name, array_join(filter(headers, header -> header.name = name).value, ', ') AS value)"
-    entries = f"""if(size(array_distinct(headers.name)) = size(headers),
-                     headers, transform(array_distinct(headers.name), name -> {joined}))"""
+    entries = f"if(size(array_distinct(headers.name)) = size(headers), headers, {_joined_repeats('headers')})"
     # The array of one element gives the parsed lines a name, so that they are split only once.
     return f"transform(array(transform({lines}, line -> {header})), headers -> map_from_entries({entries}))[0]"
 

@@ -2,17 +2,21 @@
 
 Do this last, after selecting, thinning and limiting: each distinct page or record that is left is read exactly once.
 The ``with_..._fields`` functions take the values that the caller wants from the content and work them out where it is
-read, so that the bodies themselves never enter the join back to the captures. A capture whose content cannot be had
-keeps its row, with null fields and an ``error``. A field may use those before it; one whose name starts with an
-underscore is only a step on the way and is not returned.
+read, so that the bodies never enter the join back to the captures. If the bytes themselves are wanted, they are joined
+as they are stored and inflated afterwards. Either way no inflated content is shuffled.
+
+A capture whose content cannot be had keeps its row, with null fields and an ``error``. A field may use those before
+it; one whose name starts with an underscore is only a step on the way and is not returned.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capturelake.functions.compression import compression_of, inflate_body
+from capturelake.functions.compression import TOO_LARGE, compression_of, inflate_body, inflate_member
 from capturelake.functions.records import record_fields
-from capturelake.operators.relational import splittable_join, with_column_once
+from capturelake.operators.relational import join_bulky, splittable_join, with_column_once
 from capturelake.schemas import RECORD_ADDRESS, SNAPSHOT_ADDRESS
 from capturelake.sources.bodies import BodyStore
 from capturelake.sources.http import NO_ADDRESS
@@ -29,18 +33,28 @@ def _inflated(body: str) -> Column:
     return inflate_body(F.when(compression_of(body).isNotNull(), F.col(body)))
 
 
+def _is_too_large(inflated: Column) -> Column:
+    return inflated["size"].isNotNull() & inflated["content"].isNull()
+
+
 def decoded(body: str) -> Column:
-    """The body inflated once if it was served compressed; any other, and one that is damaged, as it is."""
-    return F.coalesce(_inflated(body), F.col(body))
+    """The body inflated once if it was served compressed; any other, and one that cannot be inflated, as it is."""
+    return F.coalesce(_inflated(body)["content"], F.col(body))
 
 
 def with_decoded_bodies(bodies: DataFrame) -> DataFrame:
     """Replace ``body`` by its decoded bytes, and add its ``stored_size`` and ``encoding``.
 
     The encoding is ``gzip`` or ``zlib`` for a sound compressed body, ``broken`` for a damaged one, else ``plain``.
+    A sound body whose content no row can hold stays as stored, with the encoding ``too_large``.
     """
-    compression = compression_of("body")
-    encoding = F.when(compression.isNull(), "plain").when(_inflated("body").isNull(), "broken").otherwise(compression)
+    compression, inflated = compression_of("body"), _inflated("body")
+    encoding = (
+        F.when(compression.isNull(), "plain")
+        .when(inflated["size"].isNull(), "broken")
+        .when(_is_too_large(inflated), TOO_LARGE)
+        .otherwise(compression)
+    )
     stored_size = F.length("body").cast("bigint")
     return bodies.withColumns({"encoding": encoding, "stored_size": stored_size, "body": decoded("body")})
 
@@ -54,14 +68,24 @@ def _returned(fields: dict[str, Column]) -> list[str]:
     return [name for name in fields if not name.startswith("_")]
 
 
-def _outcomes(content: DataFrame, address: tuple[str, ...], fields: dict[str, Column], *facts: str) -> DataFrame:
-    """Reduce fetched content to its address and one struct ``_outcome`` of the error, ``facts`` and ``fields``."""
+def _with_outcome(content: DataFrame, fields: dict[str, Column], *facts: str) -> DataFrame:
+    """Add one struct ``_outcome`` of the error, ``facts`` and ``fields`` to fetched content."""
     for name, value in fields.items():
         content = content.withColumn(name, value)
-    outcome = F.struct("error", *facts, *_returned(fields))
-    outcomes = with_column_once(content, "_outcome", outcome).select(*address, "_outcome")
-    # Spark would judge inflated bytes by the size of their compressed source, and might broadcast them on that guess.
-    return outcomes.hint("merge") if "binary" in outcomes.schema.simpleString() else outcomes
+    return with_column_once(content, "_outcome", F.struct("error", *facts, *_returned(fields)))
+
+
+def _holds_bytes(outcomes: DataFrame) -> bool:
+    return "binary" in outcomes.schema["_outcome"].simpleString()
+
+
+def _joined_as_stored(
+    captures: DataFrame, stored: DataFrame, address: tuple[str, ...], with_outcome: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The captures with their ``_outcome``, worked out after the join; it is null where nothing is stored."""
+    packed = captures.select(*address, F.struct("*").alias("_capture"))
+    met = join_bulky(packed, stored.withColumn("_is_stored", F.lit(True)), address)
+    return with_outcome(met).selectExpr("_capture.*", "if(_is_stored, _outcome, NULL) AS _outcome")
 
 
 def _unpacked(joined: DataFrame, error: str, fields: dict[str, Column]) -> DataFrame:
@@ -71,12 +95,21 @@ def _unpacked(joined: DataFrame, error: str, fields: dict[str, Column]) -> DataF
 
 def with_snapshot_fields(captures: DataFrame, store: BodyStore, **fields: Column) -> DataFrame:
     """Add ``fields``, which are expressions over the decoded ``body``, and ``error`` to history captures."""
+
+    def with_outcome(served: DataFrame) -> DataFrame:
+        error = F.coalesce("error", F.when(_is_too_large(_inflated("body")), TOO_LARGE))
+        return _with_outcome(served.withColumns({"body": decoded("body"), "error": error}), fields)
+
     fetched = store.fetch(captures.where(HAS_ADDRESS).select(*SNAPSHOT_ADDRESS).distinct())
-    outcomes = _outcomes(fetched.withColumn("body", decoded("body")), SNAPSHOT_ADDRESS, fields)
+    outcomes = with_outcome(fetched).select(*SNAPSHOT_ADDRESS, "_outcome")
+    if _holds_bytes(outcomes):
+        joined = _joined_as_stored(captures, fetched, SNAPSHOT_ADDRESS, with_outcome)
+    else:
+        joined = splittable_join(captures, outcomes.dropDuplicates(list(SNAPSHOT_ADDRESS)), SNAPSHOT_ADDRESS, "left")
     error = f"""CASE WHEN NOT {HAS_ADDRESS} THEN '{NO_ADDRESS}'
                      WHEN _outcome IS NULL THEN '{NOT_STORED}'
                      ELSE _outcome.error END"""
-    return _unpacked(splittable_join(captures, outcomes, SNAPSHOT_ADDRESS, "left"), error, fields)
+    return _unpacked(joined, error, fields)
 
 
 def attach_snapshots(captures: DataFrame, store: BodyStore, **fields: Column) -> DataFrame:
@@ -107,12 +140,24 @@ def read_records(captures: DataFrame, store: WarcStore) -> DataFrame:
 
 def with_record_fields(captures: DataFrame, store: WarcStore, **fields: Column) -> DataFrame:
     """Add ``fields``, which are expressions over the columns of :func:`parse_records`, and ``error`` to captures."""
-    outcomes = _outcomes(_read_and_parse(captures, store), RECORD_ADDRESS, fields, "member_length")
+
+    def with_outcome(members: DataFrame) -> DataFrame:
+        inflated = inflate_member("data")
+        error = F.coalesce("error", F.when(_is_too_large(inflated), TOO_LARGE))
+        records = members.withColumns({"record": inflated["content"], "error": error})
+        return _with_outcome(parse_records(records), fields, "member_length")
+
+    outcomes = _with_outcome(_read_and_parse(captures, store), fields, "member_length")
+    if _holds_bytes(outcomes):
+        stored = store.read(wanted_ranges(captures), inflate=False)
+        joined = _joined_as_stored(captures, stored, RECORD_ADDRESS, with_outcome)
+    else:
+        joined = splittable_join(captures, outcomes.select(*RECORD_ADDRESS, "_outcome"), RECORD_ADDRESS, "left")
     error = f"""CASE WHEN NOT {HAS_POINTER} THEN '{BAD_POINTER}'
                      WHEN _outcome IS NULL THEN '{MISSING_FILE}'
                      WHEN _outcome.member_length > length THEN '{BAD_GZIP}'
                      ELSE _outcome.error END"""
-    return _unpacked(splittable_join(captures, outcomes, RECORD_ADDRESS, "left"), error, fields)
+    return _unpacked(joined, error, fields)
 
 
 def readable_with_fields(captures: DataFrame, store: WarcStore, **fields: Column) -> DataFrame:

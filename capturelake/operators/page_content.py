@@ -15,7 +15,7 @@ from capturelake.functions.times import Instant, utc_date, utc_year
 from capturelake.functions.urls import without_scheme
 from capturelake.operators.content import HAS_ADDRESS, decoded, with_record_fields, with_snapshot_fields
 from capturelake.operators.histories import PAGE_INSTANT
-from capturelake.operators.relational import first_per, splittable_join, with_column_once
+from capturelake.operators.relational import first_per, maybe_matching, splittable_join, with_column_once
 from capturelake.operators.selection import captured, is_html_page, url_matches
 from capturelake.operators.thinning import distinct_on
 from capturelake.operators.timeline import Timelines, previous
@@ -87,7 +87,8 @@ def line_differences(captures: DataFrame, bodies: DataFrame) -> DataFrame:
     snapshots = materialize(first_per(held, PAGE_INSTANT, ["url"]))
 
     # Bodies travel as they were served, and are decoded only where the served bytes differ.
-    served = snapshots.join(bodies.dropDuplicates(address), address)
+    wanted = maybe_matching(bodies, snapshots, address).repartition(*address).dropDuplicates(address)
+    served = snapshots.join(wanted, address)
     pairs = Timelines.of(snapshots).look(served, earlier=previous("struct(captured_at, body)"))
     changes = _line_changes(decoded("earlier.body"), decoded("body"))
     compared = with_column_once(pairs.where("earlier.body != body"), "changes", changes)

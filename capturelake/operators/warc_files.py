@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capturelake.functions.compression import TOO_LARGE
 from capturelake.functions.digests import sha1_to_base32
 from capturelake.functions.expression import quote
 from capturelake.functions.times import parse_iso_seconds
 from capturelake.operators.content import parse_records
 from capturelake.schemas import RECORD_ADDRESS
-from capturelake.sources.warc import WarcFolder, WarcTable
+from capturelake.sources.warc import BAD_GZIP, WarcFolder, WarcTable
 
 
 def list_members(files: WarcTable | WarcFolder, captures: DataFrame) -> DataFrame:
@@ -16,30 +17,39 @@ def list_members(files: WarcTable | WarcFolder, captures: DataFrame) -> DataFram
     members = parse_records(files.scan()).selectExpr(
         *RECORD_ADDRESS,
         "length",
-        "bigint(length(record)) AS record_size",
+        "record_size",
         "warc.headers['WARC-Type'] AS record_type",
-        "record IS NULL AS broken",
+        "record_size IS NULL AS broken",
     )
     indexed = captures.select(*RECORD_ADDRESS).distinct().withColumn("indexed", F.lit(True))
     return members.join(indexed, list(RECORD_ADDRESS), "left").fillna(False, "indexed")
 
 
-def index_responses(files: WarcTable | WarcFolder, crawl_pattern: str) -> DataFrame:
-    """One crawl capture per response record that names its URL, up to the first damage in each file.
-
-    The crawl is the first group of ``crawl_pattern`` in the file's name. As in any crawl index, missing text is ``''``.
-    """
+def describe_ranges(files: WarcTable | WarcFolder) -> DataFrame:
+    """Ranges that cover every byte of the files: what an index needs of each record, or the ``problem`` with it."""
     content_type = "get(map_values(map_filter(response.headers, (name, value) -> lower(name) = 'content-type')), 0)"
     entry = f"""struct(
         warc.headers['WARC-Type'] AS record_type,
         warc.headers['WARC-Target-URI'] AS url,
         warc.headers['WARC-Date'] AS written_at,
         lower(trim(substring_index(coalesce({content_type}, ''), ';', 1))) AS mimetype,
-        sha1(response.body) AS sha1)"""
-    records = parse_records(files.scan()).selectExpr(
-        *RECORD_ADDRESS, "length", "http_status", f"inline(array({entry}))"
-    )
-    return records.where("record_type = 'response' AND url != ''").selectExpr(
+        sha1(response.body) AS sha1,
+        CASE WHEN record_size IS NULL THEN '{BAD_GZIP}' WHEN record IS NULL THEN '{TOO_LARGE}' END AS problem)"""
+    records = parse_records(files.scan(past_damage=True))
+    return records.selectExpr(*RECORD_ADDRESS, "length", "http_status", f"inline(array({entry}))")
+
+
+def unreadable_ranges(ranges: DataFrame) -> DataFrame:
+    """Those of :func:`describe_ranges` that may hide records."""
+    return ranges.where("problem IS NOT NULL").select(*RECORD_ADDRESS, "length", "problem")
+
+
+def index_responses(ranges: DataFrame, crawl_pattern: str) -> DataFrame:
+    """One crawl capture for each of :func:`describe_ranges` that is a response record and names its URL.
+
+    The crawl is the first group of ``crawl_pattern`` in the file's name. As in any crawl index, missing text is ``''``.
+    """
+    return ranges.where("record_type = 'response' AND url != ''").selectExpr(
         "url",
         f"{parse_iso_seconds.sql('written_at')} AS captured_at",
         "mimetype",

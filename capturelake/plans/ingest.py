@@ -9,9 +9,10 @@ from capturelake.operators.crawls import crawl_sequence
 from capturelake.operators.merging import identifies_history_capture, merge_crawls, merge_history
 from capturelake.operators.ordering import sorted_in_slices
 from capturelake.operators.selection import has_time, with_calendar, with_urlkey
-from capturelake.operators.warc_files import index_responses
+from capturelake.operators.warc_files import describe_ranges, index_responses, unreadable_ranges
 from capturelake.schemas import CDX_FIELDS, CRAWL_COLUMNS, HISTORY_COLUMNS, INDEX_ORDER
-from capturelake.sinks.tables import publish
+from capturelake.session import materialize
+from capturelake.sinks.tables import Table, publish
 from capturelake.sources.catalog import read_catalog
 from capturelake.sources.datasets import crawl_index_table, read_table, spread
 from capturelake.sources.index_lines import (
@@ -69,9 +70,12 @@ def ingest_crawls(spark: SparkSession, lines: str, output: str, text_files: bool
 def index_warc_files(spark: SparkSession, warcs: str, output: str, crawl_pattern: str = "^([^/]*)/") -> DataFrame:
     """Build the crawl index ``captures`` from a table or folder of WARC files that came without one.
 
-    The first group of ``crawl_pattern`` in a file's name is its crawl; by default that is its top folder.
+    The first group of ``crawl_pattern`` in a file's name is its crawl; by default that is its top folder. Reading
+    goes on behind damage, and every range of bytes that had to be skipped is listed in ``damaged``.
     """
-    captures = index_responses(open_held_warcs(spark, warcs), crawl_pattern)
+    ranges = materialize(describe_ranges(open_held_warcs(spark, warcs)))
+    publish(unreadable_ranges(ranges), f"{output}/damaged")
+    captures = index_responses(ranges, crawl_pattern)
     return publish(in_crawl_layout(captures), f"{output}/captures", partition="crawl_id")
 
 
@@ -95,7 +99,7 @@ def merge_history_lines(
     """
     stored = read_table(spark, index, "history_captures")
     parsed = _parsed_history_lines(spark, lines, text_files, fields)
-    publish(_set_aside(stored, parsed, identifies_history_capture()), f"{output}/set_aside")
+    _set_aside(stored, parsed, identifies_history_capture(), f"{output}/set_aside")
     merged = merge_history(stored, usable(parsed))
     return publish(merged.sortWithinPartitions("urlkey", "captured_at"), f"{output}/captures")
 
@@ -113,7 +117,7 @@ def merge_crawl_lines(spark: SparkSession, index: str, lines: str, output: str,
         stored = table.read().where(F.array_contains(crawl_sequence(received), F.col("crawl_id")))
     else:
         stored = read_table(spark, index, "crawl_captures")
-    publish(_set_aside(stored.select(*CRAWL_COLUMNS), parsed, has_time()), f"{output}/set_aside")
+    _set_aside(stored.select(*CRAWL_COLUMNS), parsed, has_time(), f"{output}/set_aside")
     table.replace_partitions(in_crawl_layout(merge_crawls(stored, received).hint("rebalance", "crawl_id")))
     return table.read()
 
@@ -130,7 +134,12 @@ def compact_crawls(spark: SparkSession, index: str, output: str) -> DataFrame:
     return publish(sorted_in_slices(captures, ["crawl_id", *INDEX_ORDER]), f"{output}/captures", partition="crawl_id")
 
 
-def _set_aside(stored: DataFrame, parsed: DataFrame, is_identified: Column) -> DataFrame:
-    """The stored rows and the lines that cannot take part in a merge; only lines have a ``line_id``."""
+def _set_aside(stored: DataFrame, parsed: DataFrame, is_identified: Column, location: str) -> None:
+    """Keep the stored rows and the lines that cannot take part in a merge; only lines have a ``line_id``.
+
+    What earlier runs set aside stays, since the merged index no longer has it, and is not added a second time.
+    """
     lines = parsed.where(F.col("problem").isNotNull() | ~is_identified)
-    return stored.where(~is_identified).unionByName(lines, allowMissingColumns=True).fillna("unidentified", "problem")
+    rows = stored.where(~is_identified).unionByName(lines, allowMissingColumns=True).fillna("unidentified", "problem")
+    table = Table(rows.sparkSession, location, rows.schema)
+    table.append(rows.exceptAll(table.read()) if table.exists() else rows)

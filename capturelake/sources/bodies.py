@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capturelake.functions.requests import REPLAY_SERVICE, replay_url
+from capturelake.operators.relational import maybe_matching
 from capturelake.schemas import SNAPSHOT_ADDRESS
 from capturelake.sources.http import Attempt, Client
 
-# An address is broadcast as a hash of eight bytes.
-_MOST_BROADCAST_ADDRESSES = 4_000_000
 _DOWNLOAD_SCHEMA = (
     "url string, captured_at timestamp, body binary, error string, "
     "attempts array<struct<started_at: timestamp, elapsed_ms: int, failure: string>>"
@@ -25,7 +24,7 @@ class BodyStore(Protocol):
     def fetch(self, addresses: DataFrame) -> DataFrame:
         """For distinct ``url`` and ``captured_at``: the ``body`` as served or an ``error``, or no row if unknown.
 
-        The result has one row per address at most, and may hold addresses that were not asked for.
+        The result may repeat rows, and may hold addresses that were not asked for.
         """
 
 
@@ -33,24 +32,16 @@ class BodyStore(Protocol):
 class BodyTable:
     """A table of ``url``, ``captured_at`` and ``body``, which may repeat rows.
 
-    The wanted bodies are picked out as the table is scanned if they are few enough, and in a shuffle if not. Set
-    ``selective`` to false when nearly every body is wanted: picking them out would cost more than it saves.
+    The wanted bodies are picked out as the table is scanned. Set ``selective`` to false when nearly every body is
+    wanted: picking them out would cost more than it saves.
     """
 
     bodies: DataFrame
     selective: bool = True
 
     def fetch(self, addresses: DataFrame) -> DataFrame:
-        address = list(SNAPSHOT_ADDRESS)
-        if not self.selective:
-            wanted = self.bodies.dropDuplicates(address)
-        elif addresses.count() <= _MOST_BROADCAST_ADDRESSES:
-            hashes = addresses.select(F.xxhash64(*address).alias("wanted"))
-            picked = self.bodies.join(F.broadcast(hashes), F.xxhash64(*address) == F.col("wanted"), "left_semi")
-            wanted = picked.dropDuplicates(address)
-        else:
-            wanted = self.bodies.dropDuplicates(address).join(addresses, address, "left_semi")
-        return wanted.selectExpr(*address, "body", "string(NULL) AS error")
+        wanted = maybe_matching(self.bodies, addresses, SNAPSHOT_ADDRESS) if self.selective else self.bodies
+        return wanted.selectExpr(*SNAPSHOT_ADDRESS, "body", "string(NULL) AS error")
 
 
 @dataclass(frozen=True)
@@ -61,11 +52,11 @@ class ReplayService:
     client: Client = Client()
 
     def fetch(self, addresses: DataFrame) -> DataFrame:
-        """Also gives the ``attempts`` that each download took."""
+        """Also gives the ``attempts`` that each download took, and their number ``tries``."""
 
         def download(row: dict) -> Iterator[tuple]:
             attempts: list[Attempt] = []
             yield row["url"], row["captured_at"], *self.client.download(row["request"], log=attempts.append), attempts
 
         requests = addresses.withColumn("request", replay_url(*SNAPSHOT_ADDRESS, self.service))
-        return self.client.for_each(requests, download, _DOWNLOAD_SCHEMA)
+        return self.client.for_each(requests, download, _DOWNLOAD_SCHEMA).withColumn("tries", F.size("attempts"))

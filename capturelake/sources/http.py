@@ -16,8 +16,9 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from capturelake.storage import flat_map_rows
+from capturelake.storage import bounded_arrays, flat_map_rows
 
 # The download policy: the wait before each of the five attempts, the time allowed for all of them together, the
 # words that mark a first failure as worth another attempt, and the messages with which a download gives up.
@@ -28,6 +29,9 @@ NO_ADDRESS = "Missing timestamp or URL"
 TIMED_OUT = "Timeout after %ds (limit: %ds)"
 GAVE_UP = f"Failed after {len(WAITS_MS)} retries: %s"
 
+DOWNLOAD_SCHEMA = "content binary, error string"
+_BLOCK_BYTES = 256 * 1024
+
 ByteRange = tuple[int, int]
 # Takes a URL, an optional (offset, length) and the seconds allowed. Returns the bytes or raises FetchError.
 Transport = Callable[[str, ByteRange | None, float], bytes]
@@ -58,7 +62,11 @@ def is_service(location: str) -> bool:
 
 
 def http_get(url: str, byte_range: ByteRange | None, seconds: float) -> bytes:
-    """The default transport. It never decodes content, and refuses a whole file in answer to a range."""
+    """The default transport. It never decodes content, and refuses a whole file in answer to a range.
+
+    The answer is read as it arrives and given up once ``seconds`` have passed, however steadily it trickles in.
+    """
+    deadline = time.monotonic() + seconds
     request = urllib.request.Request(urllib.parse.quote(url, safe=punctuation), headers={"User-Agent": "capturelake"})
     if byte_range:
         request.add_header("Range", f"bytes={byte_range[0]}-{sum(byte_range) - 1}")
@@ -66,7 +74,13 @@ def http_get(url: str, byte_range: ByteRange | None, seconds: float) -> bytes:
         with urllib.request.urlopen(request, timeout=seconds) as response:
             if byte_range and response.status != http.HTTPStatus.PARTIAL_CONTENT:
                 raise FetchError("The service ignored the byte range")
-            return response.read()
+            blocks = []
+            while block := response.read1(_BLOCK_BYTES):
+                if time.monotonic() > deadline:
+                    raise TimeoutError
+                blocks.append(block)
+            # Unlike ``read1``, this raises an error if the answer ended before its announced length.
+            return b"".join([*blocks, response.read()])
     except urllib.error.HTTPError as error:
         raise FetchError(f"HTTP {error.code} {error.reason}") from error
     except (ValueError, http.client.InvalidURL) as error:
@@ -126,29 +140,37 @@ class Client:
         """Run ``handle``, which makes the request for one row, on every row of ``requests``."""
 
         def handle_all(rows: Iterator[dict]) -> Iterator[tuple]:
-            under_way: deque[Future] = deque()
-            with ThreadPoolExecutor(self.threads) as pool:
-                for row in rows:
-                    under_way.append(pool.submit(lambda request: list(handle(request)), row))
-                    if len(under_way) > 2 * self.threads:
-                        yield from under_way.popleft().result()
-                for pending in under_way:
-                    yield from pending.result()
+            for results in self._in_threads(lambda request: list(handle(request)), rows):
+                yield from results
 
         return flat_map_rows(requests.repartition(self.tasks, *requests.columns), handle_all, schema)
 
+    def _in_threads(self, work: Callable, items: Iterable) -> Iterator:
+        """The results in order, with only a few of them held at a time."""
+        under_way: deque[Future] = deque()
+        with ThreadPoolExecutor(self.threads) as pool:
+            for item in items:
+                under_way.append(pool.submit(work, item))
+                if len(under_way) > 2 * self.threads:
+                    yield under_way.popleft().result()
+            for pending in under_way:
+                yield pending.result()
+
     def as_udf(self) -> Callable[..., Column]:
         """:meth:`download` as a function of URL, offset, length and timeout for SQL. A null URL is not requested."""
-        download_type = pa.struct([("content", pa.binary()), ("error", pa.string())])
-
-        def download_one(url: str | None, offset: int | None, length: int | None, timeout: int) -> Download | None:
-            return url and replace(self, timeout=timeout).download(url, None if offset is None else (offset, length))
-
-        @F.arrow_udf("content binary, error string")
-        def download_all(urls: pa.Array, offsets: pa.Array, lengths: pa.Array, timeouts: pa.Array) -> pa.Array:
-            with ThreadPoolExecutor(self.threads) as pool:
-                arguments = (column.to_pylist() for column in (urls, offsets, lengths, timeouts))
-                return pa.array(list(pool.map(download_one, *arguments)), download_type)
+        result = StructType.fromDDL(DOWNLOAD_SCHEMA)
+
+        def download_one(request: tuple[str | None, int | None, int | None, int]) -> Download:
+            url, offset, length, timeout = request
+            if not url:
+                return Download(None, None)
+            return replace(self, timeout=timeout).download(url, None if offset is None else (offset, length))
+
+        @F.arrow_udf(result)
+        def download_all(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for columns in batches:
+                requests = zip(*(column.to_pylist() for column in columns))
+                yield from bounded_arrays(self._in_threads(download_one, requests), result)
 
         # Spark would evaluate a deterministic function once for a filter and again for the result.
         return download_all.asNondeterministic()

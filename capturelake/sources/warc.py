@@ -4,26 +4,32 @@ A WARC file is a row of gzip members with one record each. Every store reads a r
 reaches, so a range that is far too long costs nothing extra.
 """
 
+import errno
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import BinaryIO, Protocol
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from capturelake.functions.compression import Inflated, first_stream
+from capturelake.functions.compression import TOO_LARGE, Inflated, first_stream
+from capturelake.operators.relational import maybe_matching
 from capturelake.session import shuffle_partitions
-from capturelake.sources.http import Client
-from capturelake.storage import SOURCE_FILE, flat_map_rows, full_uri
+from capturelake.sources.http import DOWNLOAD_SCHEMA, Client
+from capturelake.storage import SOURCE_FILE, bounded_arrays, flat_map_rows, full_uri
 
 NO_DATA, BAD_GZIP = "no_data", "bad_gzip"
 
 _READ_SCHEMA = "filename string, byte_offset bigint, member_length bigint, data binary, error string"
-_SCAN_SCHEMA = "filename string, byte_offset bigint, length bigint, record binary"
+_SCAN_SCHEMA = "filename string, byte_offset bigint, length bigint, record binary, record_size bigint"
 
+_MEMBER_START = b"\x1f\x8b\x08"
 _BLOCK_BYTES = 16 * 1024
 _BUFFER_BYTES = 1024 * 1024
 # Ranges that start within this many bytes of a file are read together. It bounds the list that one row holds.
@@ -47,8 +53,8 @@ class WarcStore(Protocol):
 class WarcTable:
     """A table with one row of ``filename`` and ``file_bytes`` per file.
 
-    If the wanted ranges are few enough, they go to the files and no file is shuffled. Set ``selective`` to false when
-    most files are wanted, to save counting the ranges.
+    If the wanted ranges are few enough, they go to the files and no file is shuffled; else only the wanted files are.
+    Set ``selective`` to false when most files are wanted, to save counting the ranges.
     """
 
     files: DataFrame
@@ -63,18 +69,20 @@ class WarcTable:
 
         covered = f"""substring(file_bytes, int(least(start, {_LARGEST_VALUE})) + 1,
                                 int(least(last_start - start + longest, {_LARGEST_VALUE})))"""
-        spans = _spans(ranges)
+        spans, files = _spans(ranges), self.files
         if self.selective and ranges.count() <= _MOST_BROADCAST_RANGES:
             spans = F.broadcast(spans)
-        cut = spans.join(self.files, "filename").withColumn("bytes", F.expr(covered))
+        elif self.selective:
+            files = maybe_matching(files, ranges, ["filename"])
+        cut = spans.join(files, "filename").withColumn("bytes", F.expr(covered))
         return flat_map_rows(cut.select("filename", "start", "ranges", "bytes"), read_spans, _READ_SCHEMA)
 
-    def scan(self) -> DataFrame:
+    def scan(self, past_damage: bool = False) -> DataFrame:
         """Every member of every file; see :func:`_walk`."""
 
         def walk_files(files: Iterator[dict]) -> Iterator[tuple]:
             for file in files:
-                yield from _walk(io.BytesIO(file["file_bytes"]), file["filename"])
+                yield from _walk(io.BytesIO(file["file_bytes"]), file["filename"], past_damage)
 
         return flat_map_rows(self.files.select("filename", "file_bytes"), walk_files, _SCAN_SCHEMA)
 
@@ -95,13 +103,13 @@ class WarcFolder:
 
         return flat_map_rows(self._spread(_spans(ranges), "filename", "start"), read_spans, _READ_SCHEMA)
 
-    def scan(self) -> DataFrame:
+    def scan(self, past_damage: bool = False) -> DataFrame:
         """Every member of every file; see :func:`_walk`."""
         root = full_uri(self.spark, self.location)
 
         def walk_files(files: Iterator[dict]) -> Iterator[tuple]:
             for file, row in _opened(root, files):
-                yield from _walk(file, row["filename"])
+                yield from _walk(file, row["filename"], past_damage)
 
         listing = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
         path = f"regexp_replace({SOURCE_FILE}, '^[^/]*(//[^/]*)?', '')"
@@ -109,6 +117,28 @@ class WarcFolder:
         names = listing.selectExpr(f"substr({path}, {len(folder) + 1}) AS filename")
         return flat_map_rows(self._spread(names, "filename"), walk_files, _SCAN_SCHEMA)
 
+    def as_udf(self) -> Callable[..., Column]:
+        """For SQL: the stored member at a file name, offset and length as ``content``, or an ``error``.
+
+        Both are null if the folder does not hold the file.
+        """
+        root, result = full_uri(self.spark, self.location), StructType.fromDDL(DOWNLOAD_SCHEMA)
+
+        def members(ranges: list[dict]) -> Iterator[tuple]:
+            for filename, of_file in groupby(ranges, lambda wanted: wanted["filename"] or ""):
+                for file, span in _opened(root, iter([{"filename": filename, "ranges": of_file}])):
+                    yield from (row[-2:] for row in _read_span(file, span, inflate=False))
+                yield from ((None, None) for _ in of_file)
+
+        @F.arrow_udf(result)
+        def read_ranges(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for columns in batches:
+                ranges = pa.table(list(columns), ["filename", "byte_offset", "length"]).to_pylist()
+                yield from bounded_arrays(members(ranges), result)
+
+        # Spark would evaluate a deterministic function once for a filter and again for the result.
+        return read_ranges.asNondeterministic()
+
     def _spread(self, work: DataFrame, *keys: str) -> DataFrame:
         """Small rows stand for large reads here, so Spark must not merge partitions by their size."""
         return work.repartition(shuffle_partitions(self.spark), *keys)
@@ -123,16 +153,32 @@ class WarcService:
 
     def read(self, ranges: DataFrame, inflate: bool = True) -> DataFrame:
         def download(wanted: dict) -> Iterator[tuple]:
-            filename, offset = wanted["filename"], wanted["byte_offset"]
-            content, error = self.client.download(f"{self.service.rstrip('/')}/{filename}", (offset, wanted["length"]))
-            if error:
-                yield filename, offset, None, None, error
-            else:
-                yield from _read_span(io.BytesIO(content), {"filename": filename, "ranges": [wanted]}, inflate, offset)
+            url = f"{self.service.rstrip('/')}/{wanted['filename']}"
+            answer = self.client.download(url, (wanted["byte_offset"], wanted["length"]))
+            return _member_in_answer(wanted, *answer, inflate)
 
         return self.client.for_each(ranges, download, _READ_SCHEMA)
 
 
+def members_in_answers(answers: DataFrame, inflate: bool) -> DataFrame:
+    """What :meth:`WarcStore.read` gives, from ranges that each come with the ``body`` that was sent or an ``error``."""
+
+    def read_answers(rows: Iterator[dict]) -> Iterator[tuple]:
+        for row in rows:
+            yield from _member_in_answer(row, row["body"], row["error"], inflate)
+
+    needed = answers.select("filename", "byte_offset", "length", "body", "error")
+    return flat_map_rows(needed, read_answers, _READ_SCHEMA)
+
+
+def _member_in_answer(wanted: dict, content: bytes | None, error: str | None, inflate: bool) -> Iterator[tuple]:
+    filename, offset = wanted["filename"], wanted["byte_offset"]
+    if error is not None:
+        yield filename, offset, None, None, error
+    else:
+        yield from _read_span(io.BytesIO(content), {"filename": filename, "ranges": [wanted]}, inflate, offset)
+
+
 def _spans(ranges: DataFrame) -> DataFrame:
     return ranges.groupBy("filename", F.expr(f"byte_offset div {_SPAN_BYTES} AS span")).agg(
         F.min("byte_offset").alias("start"),
@@ -142,25 +188,31 @@ def _spans(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _stays_inside(filename: str) -> bool:
-    """Whether a name from an index can be that of a file below a folder."""
-    steps = filename.encode().split(b"/")
-    return len(filename) <= 1024 and all(0 < len(step) <= 255 and step != b".." and b"\0" not in step for step in steps)
+def _holds(file_system: FileSystem, folder: str, filename: str) -> bool:
+    """Whether a name from an index is that of a file below the folder. No name may lead out of it."""
+    if "\0" in filename or not {"", ".."}.isdisjoint(filename.split("/")):
+        return False
+    try:
+        return file_system.get_file_info(f"{folder}/{filename}").is_file
+    except OSError as error:
+        if error.errno == errno.ENAMETOOLONG:
+            return False
+        raise
 
 
 def _opened(root: str, rows: Iterator[dict]) -> Iterator[tuple[BinaryIO, dict]]:
     """Open each row's file in turn, passing over those that the folder does not hold."""
     file_system, base = FileSystem.from_uri(root)
+    folder = base.rstrip("/")
     for row in rows:
-        path = f"{base.rstrip('/')}/{row['filename']}"
-        if _stays_inside(row["filename"]) and file_system.get_file_info(path).is_file:
-            with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as file:
+        if _holds(file_system, folder, row["filename"]):
+            with io.BufferedReader(file_system.open_input_file(f"{folder}/{row['filename']}"), _BUFFER_BYTES) as file:
                 yield file, row
 
 
-def _member_at(file: BinaryIO, start: int, end: int) -> Inflated | None:
+def _member_at(file: BinaryIO, start: int, end: int, keep: bool = True) -> Inflated | None:
     file.seek(start)
-    return first_stream(file.read(min(_BLOCK_BYTES, end - at)) for at in range(start, end, _BLOCK_BYTES))
+    return first_stream((file.read(min(_BLOCK_BYTES, end - at)) for at in range(start, end, _BLOCK_BYTES)), keep=keep)
 
 
 def _read_span(file: BinaryIO, span: dict, inflate: bool, origin: int = 0) -> Iterator[tuple]:
@@ -170,22 +222,43 @@ def _read_span(file: BinaryIO, span: dict, inflate: bool, origin: int = 0) -> It
         address, start = (span["filename"], wanted["byte_offset"]), wanted["byte_offset"] - origin
         if start >= size:
             yield *address, None, None, NO_DATA
-        elif (member := _member_at(file, start, min(size, start + wanted["length"]))) is None:
+        elif (member := _member_at(file, start, min(size, start + wanted["length"]), inflate)) is None:
             yield *address, None, None, BAD_GZIP
         elif inflate:
-            yield *address, member.compressed_size, member.content, None
+            yield *address, member.compressed_size, member.content, TOO_LARGE if member.content is None else None
+        elif member.compressed_size > _LARGEST_VALUE:
+            yield *address, member.compressed_size, None, TOO_LARGE
         else:
             file.seek(start)
             yield *address, member.compressed_size, file.read(member.compressed_size), None
 
 
-def _walk(file: BinaryIO, filename: str) -> Iterator[tuple]:
-    """A file's members from byte 0. The first place where no sound member starts gives a last row without record."""
+def _walk(file: BinaryIO, filename: str, past_damage: bool) -> Iterator[tuple]:
+    """A file's members from byte 0, each with its ``record_size`` and, if a row can hold it, its ``record``.
+
+    A place where no sound member starts gives a row with neither. That ends the walk, unless it is to go
+    ``past_damage``: then the row's ``length`` reaches to the next sound member, or to the end of the file.
+    """
     offset, size = 0, file.seek(0, io.SEEK_END)
     while offset < size:
-        member = _member_at(file, offset, size)
-        if member is None:
-            yield filename, offset, None, None
+        if member := _member_at(file, offset, size):
+            length = member.compressed_size
+            yield filename, offset, length, member.content, member.size
+        elif past_damage:
+            length = _next_member(file, offset + 1, size) - offset
+            yield filename, offset, length, None, None
+        else:
+            yield filename, offset, None, None, None
             return
-        yield filename, offset, member.compressed_size, member.content
-        offset += member.compressed_size
+        offset += length
+
+
+def _next_member(file: BinaryIO, start: int, size: int) -> int:
+    """Where the first sound member from ``start`` on begins; ``size`` if there is none."""
+    for block_start in range(start, size, _BLOCK_BYTES):
+        file.seek(block_start)
+        block, found = file.read(_BLOCK_BYTES + len(_MEMBER_START) - 1), -1
+        while (found := block.find(_MEMBER_START, found + 1)) >= 0:
+            if _member_at(file, block_start + found, size, keep=False):
+                return block_start + found
+    return size

@@ -94,11 +94,23 @@ def test_repair_of_random_bytes(apply):
     assert apply(repair_utf8("x"), raw, "binary") == list(map(parsing.repaired, raw))
 
 
-def test_a_stream_is_inflated_whole_or_not_at_all():
+def test_a_stream_is_inflated_whole_or_not_at_all(monkeypatch):
+    monkeypatch.setattr("capturelake.functions.compression._STEP_BYTES", 100)
     packed = member(bytes(1000))
     blocks = [packed[:15], packed[15:] + b"next member"]
-    assert first_stream(blocks, room=1000) == (bytes(1000), len(packed))
-    assert first_stream(blocks, room=999) is first_stream(blocks[:1]) is None
+    assert first_stream(blocks) == (bytes(1000), 1000, len(packed))
+    assert first_stream(blocks[:1]) is None
+
+    monkeypatch.setattr("capturelake.functions.compression._ROW_BYTES", 999)
+    assert first_stream(blocks) == (None, 1000, len(packed))
+    assert first_stream([packed[:-8] + bytes(8)]) is None
+
+
+def test_very_many_headers_with_repeats_keep_their_order(spark):
+    headers = [b"H%d: %d" % (number % 30_000, number) for number in range(32_000)]
+    records = frame(spark, [(warc_record(headers=tuple(headers)),)], "record binary")
+    expected = [(f"H{number}", ", ".join(map(str, range(number, 32_000, 30_000)))) for number in range(30_000)]
+    assert values(parse_records(records).select("response.headers")) == [tuple(expected)]
 
 
 def test_counter_values(apply):

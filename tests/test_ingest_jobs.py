@@ -89,6 +89,16 @@ def test_merging_the_same_history_lines_in_place_changes_nothing(spark, awkward_
 
     second = ingest.merge_history_lines(spark, f"{tmp_path}/captures", lines, str(tmp_path))
     assert_same_rows(second.select(*HISTORY_COLUMNS, "action"), [(*row, "kept") for row in first])
+    assert_same_rows(Table(spark, f"{tmp_path}/set_aside", "line_id bigint").read(), tuples(set_aside))
+
+
+def test_a_repeated_crawl_merge_neither_loses_nor_doubles_what_was_set_aside(spark, awkward_dir, tmp_path):
+    set_aside, runs = Table(spark, f"{tmp_path}/set_aside", "line_id bigint, url string"), []
+    for _ in range(2):
+        ingest.merge_crawl_lines(spark, *locations(awkward_dir, "crawl_captures", "crawl_lines"), str(tmp_path))
+        runs.append(Counter(tuples(set_aside.read())))
+    untimed = load(spark, awkward_dir, "crawl_captures").where("captured_at IS NULL").selectExpr("bigint(NULL)", "url")
+    assert runs[0] == runs[1] > Counter(tuples(untimed)) > Counter()
 
 
 def test_a_later_crawl_merge_rewrites_only_crawls_with_new_lines(spark, awkward_dir, tmp_path):
