@@ -1,7 +1,8 @@
 """Answering whole tables of lookups from a stored index, as an index server answers one.
 
-Lookups that agree in all settings are one *question*, which is answered once. A question may match a single page or a
-whole top-level domain, so its matches are worked on in slices and only the leading rows of each slice ever meet.
+Lookups that differ at most in offset and limit are one *question*. Its matches are ranked once, as deep as any of them
+needs, and each lookup then takes its own stretch of ranks. A question may match a single page or a whole top-level
+domain, so its matches are worked on in slices and only the leading rows of each slice ever meet.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,38 +10,38 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capturelake.functions.expression import quote
+from capturelake.functions.filters import is_regex_filter, passes_filter, passes_filters
 from capturelake.functions.patterns import anchored_regex
 from capturelake.functions.requests import DEFAULT_MAX_RESULTS
-from capturelake.operators.crawls import with_chosen_crawls
-from capturelake.operators.matching import match_captures, with_scope
+from capturelake.operators.crawls import crawl_sequence, with_chosen_crawls
+from capturelake.operators.matching import match_pages, with_scope
 from capturelake.operators.ordering import with_position
-from capturelake.operators.relational import ascending, newest, splittable_join
+from capturelake.operators.relational import ascending, first_n_per, maybe_matching, newest, splittable_join
 from capturelake.operators.runs import IS_EDGE, PLACE, Runs
 from capturelake.operators.selection import with_urlkey
-from capturelake.operators.slices import SLICE
+from capturelake.operators.slices import SLICE, Slices
 from capturelake.operators.thinning import collapse_parts, collapse_value
-from capturelake.operators.validation import FILTER_FIELDS, accepted, check_crawl_lookups, check_history_lookups
+from capturelake.operators.validation import accepted, check_crawl_lookups, check_history_lookups
 from capturelake.schemas import CRAWL_COLUMNS, CRAWL_ORDER, HISTORY_COLUMNS, HISTORY_ORDER
 from capturelake.session import materialize, shuffle_partitions
 
-# Up to this many lookups, their key ranges and crawls are handed to the scan so that it can skip the rest.
-_FEW_LOOKUPS = 20
-_SPELLED_OUT_FILTERS = 4
+# The scan is told this many key prefixes at most, cut to the greatest of these lengths at which they are so few.
+_SCAN_PREFIXES, _PREFIX_LENGTHS = 24, (0, 2, 6, 12, 24, 1024)
 # The most leading rows of one question that a single task may have to merge; beyond it they are counted in slices.
 _MERGE_ROWS = 2_000_000
 
 # How many leading rows a lookup needs: those it skips and those it returns.
 _DEPTH = f"coalesce(try_add(skip_rows, max_results), {2**63 - 1})"
+# Ranks are handed out in blocks of two to this power, so that a lookup needs a few blocks and most of each.
+_BLOCK_BITS = "least(int(log2(max_results)), 62)"
 
 
 class _Extent(NamedTuple):
-    """The size of a set of lookups, and the most that any one of them asks for. The plan is built to fit."""
+    """The most that any one of a set of lookups asks for. The plan is built to fit."""
 
-    lookups: int
     filters: int
     collapses: int
     depth: int
@@ -49,7 +50,7 @@ class _Extent(NamedTuple):
     def of(cls, asked: DataFrame) -> "_Extent":
         collapses = "array_size(collapses)" if "collapses" in asked.columns else "0"
         greatest = (f"coalesce(max({value}), 0)" for value in ("array_size(filters)", collapses, _DEPTH))
-        return cls(*asked.selectExpr("count(*)", *greatest).first())
+        return cls(*asked.selectExpr(*greatest).first())
 
 
 def answer_history_lookups(lookups: DataFrame, captures: DataFrame) -> DataFrame:
@@ -65,62 +66,82 @@ def answer_history_lookups(lookups: DataFrame, captures: DataFrame) -> DataFrame
 
     runs = Runs([_nth_collapse_value(number) for number in range(extent.collapses)], HISTORY_ORDER, within=["question"])
     order = [f"if(latest, {newest()}, 0)", PLACE]
-    answers = _limited(runs.inside_slices(matches), ["question"], order, extent, runs.across_slices)
-    return _per_lookup(answers, asked).select("lookup_id", "row_no", *HISTORY_COLUMNS)
+    ranked = _ranked(runs.inside_slices(matches), ["question"], order, extent, runs.across_slices)
+    return _per_lookup(ranked, asked).select("lookup_id", "row_no", *HISTORY_COLUMNS)
 
 
 def answer_crawl_lookups(lookups: DataFrame, captures: DataFrame, catalog: DataFrame) -> DataFrame:
     """The captures that each valid crawl lookup returns, with its ``lookup_id`` and a ``row_no`` from 1 per crawl.
 
-    The limit of a lookup holds for each of its crawls.
+    The limit of a lookup holds for each of its crawls. Crawls that no lookup chooses are not read.
     """
-    valid = accepted(check_crawl_lookups(lookups)).withColumn("skip_rows", F.lit(0))
+    valid = accepted(check_crawl_lookups(lookups)).withColumn("skip_rows", F.lit(0).cast("bigint"))
     asked = materialize(with_chosen_crawls(_as_questions(valid), catalog))
     extent = _Extent.of(asked)
-    matches = _matches(asked, extent, captures, CRAWL_ORDER).where("array_contains(crawl_ids, crawl_id)")
+    chosen = crawl_sequence(asked.select(F.explode("crawl_ids").alias("crawl_id")))
+    matches = _matches(asked, extent, captures.where(F.array_contains(chosen, F.col("crawl_id"))), CRAWL_ORDER)
 
-    answers = _limited(matches.withColumn(IS_EDGE, F.lit(False)), ["question", "crawl_id"], CRAWL_ORDER, extent)
-    return _per_lookup(answers, asked).select("lookup_id", "row_no", *CRAWL_COLUMNS)
+    ranked = _ranked(matches.withColumn(IS_EDGE, F.lit(False)), ["question", "crawl_id"], CRAWL_ORDER, extent)
+    return _per_lookup(ranked, asked).select("lookup_id", "row_no", *CRAWL_COLUMNS)
 
 
 def _as_questions(lookups: DataFrame) -> DataFrame:
-    """Fill in defaults, prepare filters and scope, and give lookups with equal settings the same ``question``."""
-    prepared = f"""transform(filters, f -> struct(
-        f.field AS field, f.op IN ('eq', 'regex') AS keeps_matches, f.op IN ('regex', 'not_regex') AS is_regex,
-        if(f.op IN ('regex', 'not_regex'), {anchored_regex.sql("f.operand")}, f.operand) AS operand))"""
+    """Fill in defaults, prepare filters and scope, and give lookups with an equal selection the same ``question``."""
+    operand = f"if({is_regex_filter.sql('f')}, {anchored_regex.sql('f.operand')}, f.operand)"
+    prepared = f"transform(filters, f -> struct(f.field AS field, f.op AS op, {operand} AS operand))"
     filled = lookups.fillna({"max_results": DEFAULT_MAX_RESULTS, "skip_rows": 0}).where("max_results > 0")
     scoped = with_scope(filled).where("stem IS NOT NULL").drop("url_pattern", "field_names")
-    settings = [
-        F.unix_micros(name) if kind == "timestamp" else name for name, kind in scoped.dtypes if name != "lookup_id"
-    ]
+    selection = scoped.drop("lookup_id", "max_results", "skip_rows").dtypes
+    settings = [F.unix_micros(name) if kind == "timestamp" else name for name, kind in selection]
     fingerprint = F.unhex(F.substring(F.sha2(F.to_json(F.struct(*settings)), 256), 1, 32))
     return scoped.withColumns({"question": fingerprint, "filters": F.expr(prepared)})
 
 
 def _matches(asked: DataFrame, extent: _Extent, captures: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each question with the captures that lie in its scope and period and pass its filters, sliced along ``order``."""
-    if extent.lookups <= _FEW_LOOKUPS:
-        ranges = map(_could_match, asked.take(_FEW_LOOKUPS))
-        captures = with_urlkey(captures).where(reduce(or_, ranges, F.lit(False)))
-    in_period = "(from_ts IS NULL OR captured_at >= from_ts) AND (to_ts IS NULL OR captured_at <= to_ts)"
-    # The first filters are spelled out, because a loop over the array would keep the join out of generated code.
-    tests = [_passes(f"get(filters, {number})") for number in range(min(extent.filters, _SPELLED_OUT_FILTERS))]
-    if extent.filters > _SPELLED_OUT_FILTERS:
-        tests.append(f"forall(coalesce(filters, array()), f -> {_passes('f')})")
-    questions = asked.drop("lookup_id").dropDuplicates(["question"])
-    return match_captures(questions, captures, order).where(" AND ".join([in_period, *tests]))
+    """Each question with the captures that lie in its scope and period and pass its filters, sliced along ``order``.
+
+    Questions first meet the pages. Only the captures of matched pages are then shuffled, into slices, and the matches
+    of each page are sent to its slices. So a hot page is spread out, and the result is partitioned by ``SLICE``.
+    """
+    in_reach = reduce(or_, map(F.col("urlkey").startswith, _key_prefixes(asked)), F.lit(False))
+    matched, keys = materialize(_matched_pages(asked, with_urlkey(captures).where(in_reach))), ["urlkey"]
+    if "crawl_ids" in matched.columns:
+        matched, keys = matched.withColumn("crawl_id", F.explode("crawl_ids")).drop("crawl_ids"), ["urlkey", "crawl_id"]
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return maybe_matching(with_urlkey(rows).where(in_reach), matched, keys)
+
+    size = matched.select("urlkey", "captures").distinct().agg(F.sum("captures")).first()[0] or 0
+    slices = Slices.of(captures, order, wanted, size)
+    met = slices.distribute(wanted(captures)).join(slices.replicate(matched.drop("captures")), [*keys, SLICE])
+    return met.where(_in_period("captured_at", "captured_at")).where(passes_filters("filters", extent.filters))
 
 
-def _could_match(lookup: Row) -> Column:
-    in_range = F.col("urlkey").startswith(lookup.stem)
-    return in_range & F.col("crawl_id").isin(lookup.crawl_ids) if "crawl_ids" in lookup else in_range
+def _key_prefixes(asked: DataFrame) -> list[str]:
+    """A few texts such that every wanted key starts with one of them; the fewer the sites, the longer they are."""
+    sized = asked.select("stem", F.explode(F.lit(list(_PREFIX_LENGTHS))).alias("size"))
+    prefixes = sized.select("size", F.left("stem", "size").alias("prefix")).distinct()
+    found = first_n_per(prefixes, ["size"], ["prefix"], _SCAN_PREFIXES + 1, "place").collect()
+    too_fine = {row.size for row in found if row.place > _SCAN_PREFIXES}
+    return [row.prefix for row in found if row.size == max(set(_PREFIX_LENGTHS) - too_fine)]
 
 
-def _passes(entry: str) -> str:
-    """Whether a capture passes a prepared filter, if there is one. A null value passes none."""
-    text = f"CASE {entry}.field {' '.join(f'WHEN {quote(name)} THEN string({name})' for name in FILTER_FIELDS)} END"
-    fits = f"if({entry}.is_regex, regexp_instr({text}, {entry}.operand) > 0, {text} = {entry}.operand)"
-    return f"({entry} IS NULL OR {entry}.keeps_matches = {fits})"
+def _matched_pages(asked: DataFrame, captures: DataFrame) -> DataFrame:
+    """Each question with the pages that can hold a match. Filters on the key are settled here, once per page."""
+    questions = asked.groupBy(*asked.drop("lookup_id", "max_results", "skip_rows").columns).agg(
+        F.expr(f"max({_DEPTH}) AS depth"), F.expr(f"collect_set({_BLOCK_BITS}) AS block_sizes")
+    )
+    pages = captures.groupBy("urlkey").agg(
+        F.count("*").alias("captures"), F.min("captured_at").alias("first"), F.max("captured_at").alias("last")
+    )
+    key_passes = f"forall(filters, f -> f.field != 'urlkey' OR {passes_filter.sql('f', fields=('urlkey',))})"
+    possible = match_pages(questions, pages).where(_in_period("first", "last")).where(f"{key_passes} IS NOT FALSE")
+    other_filters = F.expr("filter(filters, f -> f.field != 'urlkey')")
+    return possible.drop("scope", "stem", "first", "last").withColumn("filters", other_filters)
+
+
+def _in_period(first: str, last: str) -> str:
+    return f"(from_ts IS NULL OR {last} >= from_ts) AND (to_ts IS NULL OR {first} <= to_ts)"
 
 
 def _nth_collapse_value(number: int) -> Column:
@@ -129,25 +150,32 @@ def _nth_collapse_value(number: int) -> Column:
     return F.expr(f"if({parts} IS NULL, string({PLACE}), {collapse_value.sql(parts)})")
 
 
-def _limited(
+def _ranked(
     sliced: DataFrame,
     keys: list[str],
     order: Sequence[str],
     extent: _Extent,
     decide_edges: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Sort, skip and limit the matches of each question."""
+    """The leading matches of each question, down to its ``depth``, with their ``rank`` from 1."""
     # A row cannot be returned if its own slice has enough earlier rows that are sure to survive the collapses.
     rank_in_slice = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(IS_EDGE, *ascending(*order)))
-    leading = sliced.withColumn("rank", rank_in_slice).where(f"{IS_EDGE} OR rank <= {_DEPTH}").drop("rank")
+    leading = sliced.withColumn("rank", rank_in_slice).where(f"{IS_EDGE} OR rank <= depth").drop("rank")
 
     if extent.depth * shuffle_partitions(sliced.sparkSession) <= _MERGE_ROWS:
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*ascending(*order)))
-        ranked = decide_edges(leading.repartition(*keys)).withColumn("rank", rank)
+        ranked = decide_edges(leading.repartition(*keys)).withColumn("rank", rank.cast("bigint"))
     else:
         ranked = with_position(materialize(decide_edges(leading).drop(SLICE)), order, "rank", within=keys)
-    return ranked.withColumn("row_no", F.expr("bigint(rank) - skip_rows")).where("row_no BETWEEN 1 AND max_results")
-
-
-def _per_lookup(answers: DataFrame, asked: DataFrame) -> DataFrame:
-    return splittable_join(answers, asked.select("question", "lookup_id"), ["question"])
+    return ranked.where("rank <= depth")
+
+
+def _per_lookup(ranked: DataFrame, asked: DataFrame) -> DataFrame:
+    """A range join of ranks and lookups through blocks, in which a row meets few lookups that do not return it."""
+    blocks = f"sequence(shiftright(skip_rows, bits), shiftright({_DEPTH} - 1, bits))"
+    wants = asked.withColumn("bits", F.expr(_BLOCK_BITS)).selectExpr(
+        "question", "lookup_id", "skip_rows", "max_results", "bits", f"explode({blocks}) AS block"
+    )
+    offers = ranked.withColumn("bits", F.explode("block_sizes")).withColumn("block", F.expr("(rank - 1) >> bits"))
+    met = splittable_join(offers, wants, ["question", "bits", "block"])
+    return met.withColumn("row_no", F.expr("rank - skip_rows")).where("row_no BETWEEN 1 AND max_results")

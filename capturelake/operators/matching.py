@@ -5,15 +5,12 @@ its key, its enclosing domains, and its beginnings of those lengths that some pr
 thus follows the number of matches, not the number of patterns times the pages of their site.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capturelake.functions.urls import enclosing_domains, in_scope, names_a_url, pattern_scope, pattern_stem, site_of
 from capturelake.operators.relational import first_per, newest, splittable_join, with_column_once
 from capturelake.operators.selection import with_urlkey
-from capturelake.operators.slices import SLICE, Slices
 
 _SCOPE = ["scope", "stem"]
 _SCOPE_KIND = "if(scope = 'folder', 'prefix', scope)"
@@ -45,17 +42,6 @@ def match_pages(scopes: DataFrame, pages: DataFrame) -> DataFrame:
     return splittable_join(offers, anchored, ["_anchor"]).where(in_scope("urlkey", *_SCOPE)).drop("_anchor")
 
 
-def match_captures(scopes: DataFrame, captures: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Like :func:`match_pages` for an index with many rows per page.
-
-    Only the distinct keys offer anchors. The captures are shuffled once, into slices along ``order``, and the matches
-    of each key are sent to its slices. So a hot page is spread out, and the result is already partitioned by ``SLICE``.
-    """
-    keyed, slices = with_urlkey(captures), Slices.of(captures, order, with_urlkey)
-    matched = match_pages(scopes, keyed.select("urlkey").distinct()).drop(*_SCOPE)
-    return slices.distribute(keyed).join(slices.replicate(matched), ["urlkey", SLICE])
-
-
 def count_matches(lookups: DataFrame, captures: DataFrame) -> DataFrame:
     """Per lookup with a URL pattern: its scope, how many captures and pages match, and their first and last time."""
     scoped = with_scope(lookups.select("lookup_id", "url_pattern"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capturelake.functions.expression import quote, quote_all, sql_expression
+from capturelake.functions.filters import FILTER_FIELDS
 from capturelake.functions.patterns import valid_regex
 from capturelake.functions.urls import names_a_url
 from capturelake.operators.thinning import COLLAPSE_SYNTAX
@@ -15,8 +16,6 @@ _SHARED_FIELD_NAMES = ("url", "timestamp", "mimetype", "statuscode", "digest", "
 HISTORY_FIELD_NAMES = (*_SHARED_FIELD_NAMES, "urlkey", "year", "month")
 CRAWL_FIELD_NAMES = (*_SHARED_FIELD_NAMES, "filename", "offset", "crawl_id", "warc")
 
-FILTER_FIELDS = ("url", "urlkey", "mimetype", "statuscode")
-
 
 @sql_expression
 def is_valid_collapse(entry: str) -> str:
@@ -26,13 +25,15 @@ def is_valid_collapse(entry: str) -> str:
 
 
 @sql_expression
-def _is_valid_filter(entry: str) -> str:
+def is_valid_filter(entry: str) -> str:
+    """Whether a filter has a known field and operator, and an operand that suits the operator."""
     return f"""{entry}.field IN ({quote_all(FILTER_FIELDS)}) AND CASE
         WHEN {entry}.op IN ('eq', 'ne') THEN {entry}.operand
         WHEN {entry}.op IN ('regex', 'not_regex') THEN {valid_regex.sql(f"{entry}.operand")} END IS NOT NULL"""
 
 
-def _some_entry_fails(entries: str, test: str) -> str:
+def some_entry_fails(entries: str, test: str) -> str:
+    """SQL for whether ``test`` does not hold for some ``entry`` of an array."""
     return f"exists({entries}, entry -> ({test}) IS NOT TRUE)"
 
 
@@ -40,8 +41,8 @@ def _shared_problems(field_names: Sequence[str], least_limit: str) -> dict[str,
     return {
         "no_url": f"NOT {names_a_url.sql('url_pattern')}",
         "bad_limit": f"{least_limit} < 0",
-        "bad_field": _some_entry_fails("field_names", f"entry IN ({quote_all(field_names)})"),
-        "bad_filter": _some_entry_fails("filters", _is_valid_filter.sql("entry")),
+        "bad_field": some_entry_fails("field_names", f"entry IN ({quote_all(field_names)})"),
+        "bad_filter": some_entry_fails("filters", is_valid_filter.sql("entry")),
     }
 
 
@@ -53,7 +54,7 @@ def _with_first_problem(lookups: DataFrame, problems: dict[str, str]) -> DataFra
 def check_history_lookups(lookups: DataFrame) -> DataFrame:
     """Add the first ``problem`` of each history lookup, null for a valid one."""
     problems = _shared_problems(HISTORY_FIELD_NAMES, "least(max_results, skip_rows)")
-    problems["bad_collapse"] = _some_entry_fails("collapses", is_valid_collapse.sql("entry"))
+    problems["bad_collapse"] = some_entry_fails("collapses", is_valid_collapse.sql("entry"))
     return _with_first_problem(lookups, problems)
 
 

@@ -2,10 +2,12 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from capturelake.operators.lookups import answer_crawl_lookups, answer_history_lookups
 from capturelake.operators.matching import match_pages, with_scope
+from capturelake.plans.ingest import compact_crawls
 from capturelake.plans.lookups import look_up_history
 from capturelake.sinks.tables import Table
 from capturelake.sources.catalog import catalog_in
@@ -52,6 +54,33 @@ def test_a_few_crawl_lookups_with_no_practical_limit(spark, awkward_dir):
     assert_same_rows(answers, expected)
 
 
+def test_paging_lookups_share_one_ranking(spark, awkward_dir):
+    selection = {"url_pattern": "*.example", "collapses": ["digest"]}
+    asks = [selection | {"lookup_id": n, "skip_rows": 3 * n, "max_results": 1 + n % 40} for n in range(400)]
+    ranked = [pick(row, HISTORY) for row in history_answer(awkward_dir, selection | {"max_results": 10**6})]
+    pages = ((ask["lookup_id"], ranked[ask["skip_rows"] :][: ask["max_results"]]) for ask in asks)
+    captures = load(spark, awkward_dir, "history_captures")
+    answers = answer_history_lookups(frame(spark, asks, "history_lookups"), captures)
+    assert_same_rows(answers, [(ask, number, *row) for ask, rows in pages for number, row in enumerate(rows, 1)])
+
+    steps = (pq.read_table(file) for file in answers.inputFiles() if "/step-" in file)
+    matched = [key for step in steps if "urlkey" in step.column_names for key in step["urlkey"].to_pylist()]
+    assert len(matched) == len(set(matched)) > 0
+
+
+def test_a_thousand_lookups_still_prune_crawls_and_keys(spark, awkward_dir, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "100000"})
+    index = compact_crawls(spark, location_of(awkward_dir, "crawl_captures"), str(tmp_path))
+    # The files of all other crawls are spoilt for the test, so that reading any of them would fail.
+    for file in tmp_path.rglob("*.parquet"):
+        if "CRAWL-2024-44" not in str(file):
+            file.write_bytes(bytes(file.stat().st_size))
+    asks = [{"lookup_id": number, "url_pattern": f"portal.example/{number or ''}*"} for number in range(1000)]
+    answers = answer_crawl_lookups(frame(spark, asks, "crawl_lookups"), index, catalog_in(spark, awkward_dir))
+    assert "StringStartsWith(urlkey,example,port" in plan_of(answers)
+    assert_same_rows(answers, [(0, *pick(row, f"row_no {CRAWL}")) for row in crawl_answer(awkward_dir, asks[0])])
+
+
 def test_a_long_list_of_collapses(spark, awkward_dir):
     collapses = ["original", "timestamp", "length", "mimetype", "statuscode", "digest"] * 2
     ask = {"lookup_id": 1, "url_pattern": "*.example", "collapses": collapses}
