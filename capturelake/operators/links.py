@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from capturelake.functions.digests import is_known_digest
 from capturelake.functions.html import link_targets
+from capturelake.functions.hyperlinks import link_url
+from capturelake.functions.requests import REPLAY_SERVICE, replay_url
 from capturelake.functions.text import repair_utf8
 from capturelake.functions.urls import resolve_url, site_of, url_key
 from capturelake.operators.content import decoded, readable_with_fields
 from capturelake.operators.graphs import chain_ends, connected_components
-from capturelake.operators.relational import first_per, splittable_join, with_column_once
-from capturelake.operators.selection import is_html_page, with_urlkey
+from capturelake.operators.histories import nearest_captures, vanished_pages
+from capturelake.operators.relational import first_per, maybe_matching, splittable_join, with_column_once
+from capturelake.operators.selection import has_time, is_html_page, is_success, with_urlkey
 from capturelake.schemas import RECORD_ADDRESS
 from capturelake.session import materialize
 from capturelake.sources.warc import WarcStore
@@ -34,6 +37,32 @@ def site_links(captures: DataFrame, store: WarcStore) -> DataFrame:
     return ends.where("from_site != to_site").groupBy("from_site", "to_site").agg(F.count("*").alias("links"))
 
 
+def repair_dead_links(
+    captures: DataFrame, store: WarcStore, history: DataFrame, service: str = REPLAY_SERVICE
+) -> DataFrame:
+    """The links of crawled pages, relative ones too, to pages that the ``history`` shows to have gone from the web.
+
+    Each comes with the successful snapshot of its target that is closest to when the link was first seen.
+    """
+    pages = captures.where(is_html_page() & has_time()).groupBy("url", *RECORD_ADDRESS, "length")
+    seen = pages.agg(F.min("captured_at").alias("captured_at"))
+    parsed = readable_with_fields(seen, store, _html=decoded("response.body"), hrefs=link_targets(repair_utf8("_html")))
+    hrefs = with_urlkey(parsed).selectExpr("urlkey AS from_urlkey", "url", "captured_at", "explode(hrefs) AS href")
+    links = with_column_once(hrefs.withColumn("link", link_url("url", "href")), "urlkey", url_key("link"))
+
+    gone = materialize(vanished_pages(history).select("urlkey", "gone_since"))
+    suspects = maybe_matching(links.where("urlkey != from_urlkey"), gone, ["urlkey"]).groupBy("from_urlkey", "urlkey")
+    dead = splittable_join(suspects.agg(F.min("captured_at").alias("captured_at")), gone, ["urlkey"])
+    return nearest_captures(dead, maybe_matching(history.where(is_success()), gone, ["urlkey"])).selectExpr(
+        "from_urlkey",
+        "urlkey AS to_urlkey",
+        "captured_at AS linked_at",
+        "gone_since",
+        "nearest_at AS snapshot_at",
+        f"{replay_url.sql('nearest_url', 'nearest_at', service)} AS replay_url",
+    )
+
+
 def follow_redirects(captures: DataFrame, store: WarcStore) -> DataFrame:
     """Where each redirecting page of a crawl leads in the end, after any number of hops.
 

@@ -1,14 +1,24 @@
-"""Exports of capture lists, page bodies and WARC records."""
+"""Exports of capture lists, page bodies, WARC records and whole sites."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capturelake.operators.content import wanted_ranges, with_snapshot_fields
 from capturelake.operators.crawls import select_crawls
+from capturelake.operators.restoring import inner_links, restorable_pages, with_restored_content
 from capturelake.operators.selection import is_success, url_matches, with_urlkey
 from capturelake.operators.thinning import latest_snapshots
+from capturelake.operators.warc_records import plan_records, with_members
+from capturelake.schemas import SNAPSHOT_ADDRESS
 from capturelake.session import materialize
-from capturelake.sinks.files import WARC_FILE_BYTES, csv_table, write_body_files, write_warc_files
+from capturelake.sinks.files import (
+    WARC_FILE_BYTES,
+    read_csv,
+    write_body_files,
+    write_csv,
+    write_named_files,
+    write_warc_files,
+)
 from capturelake.sinks.tables import publish
 from capturelake.sources.catalog import read_catalog
 from capturelake.sources.datasets import read_table
@@ -20,9 +30,8 @@ def export_urls(spark: SparkSession, index: str, catalog: str, url_pattern: str,
     """Write URL and time of the latest crawl's successful captures that match a pattern to ``urls``, as CSV."""
     latest_crawl = select_crawls(read_table(spark, index, "crawl_captures"), read_catalog(spark, catalog))
     urls = with_urlkey(latest_crawl).where(is_success() & url_matches(url_pattern)).select("url", "captured_at")
-    export = csv_table(spark, f"{output}/urls", urls.schema)
-    export.replace(urls)
-    return export.read()
+    write_csv(urls, f"{output}/urls")
+    return read_csv(spark, f"{output}/urls", urls.schema)
 
 
 def export_bodies(
@@ -54,5 +63,46 @@ def export_warc_subset(
     """Copy the readable records that match a pattern, once each, into new WARC files that the table ``index`` lists."""
     captures = with_urlkey(read_table(spark, index, "crawl_captures")).where(url_matches(url_pattern))
     members = open_warcs(spark, warcs, client).read(materialize(wanted_ranges(captures)), inflate=False)
-    readable = materialize(members.where("error IS NULL").withColumnRenamed("data", "member"))
-    return publish(write_warc_files(readable, output, file_bytes), f"{output}/index")
+    readable = members.where("error IS NULL").selectExpr(
+        "filename AS source_filename", "byte_offset AS source_offset", "member_length", "data AS member"
+    )
+    written = write_warc_files(materialize(readable), ["source_filename", "source_offset"], output, file_bytes)
+    return publish(written, f"{output}/index")
+
+
+def pack_snapshots(
+    spark: SparkSession, index: str, bodies: str, output: str, file_bytes: int = WARC_FILE_BYTES
+) -> DataFrame:
+    """Pack the stored snapshots of a history into WARC files that the table ``index`` lists.
+
+    Each content is held by one response record; its other snapshots are revisit records that name that response.
+    """
+    stored = read_table(spark, bodies, "replay_bodies")
+    planned = materialize(plan_records(read_table(spark, index, "history_captures"), stored))
+    members = materialize(with_members(planned, stored).withColumn("member_length", F.length("member")))
+    return publish(write_warc_files(members, SNAPSHOT_ADDRESS, output, file_bytes), f"{output}/index")
+
+
+def restore_sites(
+    spark: SparkSession,
+    index: str,
+    bodies: str,
+    moment: str,
+    output: str,
+    url_pattern: str = "",
+    as_files: bool = False,
+) -> DataFrame:
+    """Write to ``pages`` every site, or what matches ``url_pattern``, as it stood at ``moment``, for offline browsing.
+
+    Links within a site lead to the files of the restored pages, and those to pages that could not be restored are
+    listed in ``missing``. With ``as_files`` the copy is also saved below ``sites``, in one folder per site.
+    """
+    captures, stored = read_table(spark, index, "history_captures"), read_table(spark, bodies, "replay_bodies")
+    selected = captures.where(url_matches(url_pattern)) if url_pattern else captures
+    pages = materialize(restorable_pages(selected, stored, moment))
+    links = materialize(inner_links(pages, stored))
+    publish(links.where("target_path IS NULL").select("urlkey", "target").distinct(), f"{output}/missing")
+    restored = publish(with_restored_content(pages, links, stored), f"{output}/pages")
+    if as_files:
+        write_named_files(restored.where("content IS NOT NULL"), f"{output}/sites")
+    return restored

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from capturelake.operators.content import size_and_sha256, with_record_fields
+from capturelake.operators.relational import splittable_join
 from capturelake.plans import exports
 from capturelake.session import scratch_location
 from capturelake.sources.datasets import locations
@@ -38,3 +39,23 @@ def warc_subset_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "length AS new_length",
         *summary,
     )
+
+
+def snapshot_warc_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored snapshots packed into WARC files: each one's record, and the body that the new files give for it."""
+    output = scratch_location(spark, "export")
+    index = exports.pack_snapshots(spark, *locations(data_dir, "history_captures", "replay_bodies"), output)
+
+    summary = size_and_sha256("response.body")
+    responses = with_record_fields(index.where("record_type = 'response'"), WarcFolder(spark, output), **summary)
+    return splittable_join(index, responses.select("payload_digest", *summary), ["payload_digest"]).select(
+        "url", "captured_at", "record_type", "payload_digest", "refers_to_url", "refers_to_at", *summary,
+        "filename", "byte_offset", "length",
+    )
+
+
+def site_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site restored as it stood at the start of 2025: each page's file, and how many link targets it lacks."""
+    inputs = locations(data_dir, "history_captures", "replay_bodies")
+    pages = exports.restore_sites(spark, *inputs, "2025-01-01", scratch_location(spark, "export"))
+    return pages.select("urlkey", "url", "captured_at", "file_path", "local_targets", "missing_targets")

@@ -23,6 +23,11 @@ def site_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.selectExpr("node AS site", "in_degree AS in_sites", "out_degree AS out_sites", "score")
 
 
+def link_rot_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links on crawled pages whose target has gone from the web, each with the snapshot to link to instead."""
+    return links.repair_dead_links(*_crawls_and_files(spark, data_dir), load(spark, data_dir, "history_captures"))
+
+
 def redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each archived redirect ends within its crawl, loops and dead ends included."""
     return links.follow_redirects(*_crawls_and_files(spark, data_dir))

@@ -7,7 +7,7 @@ repeated task or a repeated run writes the same files again instead of further o
 import math
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
 from itertools import accumulate, groupby
 
@@ -18,8 +18,7 @@ from pyspark.sql.types import StructType
 
 from capturelake import storage
 from capturelake.functions.times import time_digits
-from capturelake.schemas import RECORD_ADDRESS
-from capturelake.sinks.tables import Table
+from capturelake.session import materialize
 
 WARC_FILE_BYTES = 128 * 1024 * 1024
 
@@ -37,9 +36,33 @@ _CSV_OPTIONS = {
 }
 
 
-def csv_table(spark: SparkSession, location: str, schema: StructType | str) -> Table:
-    """A table of UTF-8 CSV files with a header line."""
-    return Table(spark, location, schema, file_format="csv", options=_CSV_OPTIONS)
+def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 2_000_000) -> None:
+    """Make ``folder`` hold just these rows, as UTF-8 CSV files with a header line that any tool can read.
+
+    Files have fixed names, and the rows are dealt over at least as many as an earlier export wrote. So a new export
+    takes the place of the old one file by file.
+    """
+    spark, rows = rows.sparkSession, materialize(rows)
+    root, header = storage.full_uri(spark, folder), ",".join(rows.columns)
+    earlier = storage.child_names(spark, folder, f"export-{'[0-9]' * 6}.csv")
+    file_count = max(1, math.ceil(rows.count() / rows_per_file), *(int(name[7:13]) + 1 for name in earlier))
+
+    def write(lines: Iterator[dict]) -> Iterator[tuple]:
+        file_system, base = FileSystem.from_uri(root)
+        for number, group in groupby(lines, lambda row: row["file"]):
+            _write_whole(file_system, f"{base}/export-{number:06}.csv", (row["line"] + b"\n" for row in group))
+            yield (number,)
+
+    line = F.to_csv(F.struct("*"), _CSV_OPTIONS).cast("binary")
+    lines = rows.select(F.pmod(F.xxhash64(*rows.columns), file_count), F.lit(False), line)
+    headers = spark.range(file_count).select("id", F.lit(True), F.lit(header.encode()))
+    dealt = headers.union(lines).toDF("file", "is_header", "line").repartition("file")
+    storage.flat_map_rows(dealt.sortWithinPartitions("file", F.desc("is_header")), write, "file bigint").count()
+
+
+def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows that :func:`write_csv` wrote."""
+    return spark.read.options(**_CSV_OPTIONS).csv(folder, schema)
 
 
 def write_body_files(snapshots: DataFrame, folder: str) -> DataFrame:
@@ -64,15 +87,32 @@ def write_body_files(snapshots: DataFrame, folder: str) -> DataFrame:
     return storage.flat_map_rows(named.select("url", "captured_at", "body", "hash", "digits"), write, schema)
 
 
-def write_warc_files(members: DataFrame, folder: str, file_bytes: int = WARC_FILE_BYTES) -> DataFrame:
-    """The old and new range of each gzip ``member``; evaluating it packs them into files of about ``file_bytes``.
+def write_named_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``content`` to its ``file_path`` below ``folder``."""
+    root = storage.full_uri(files.sparkSession, folder)
+
+    def write(rows: Iterator[dict]) -> Iterator[tuple]:
+        file_system, base = FileSystem.from_uri(root)
+        for row in rows:
+            _write_whole(file_system, f"{base}/{row['file_path']}", [row["content"]])
+            yield (row["file_path"],)
+
+    storage.flat_map_rows(files.select("file_path", "content"), write, "file_path string").count()
+
+
+def write_warc_files(
+    members: DataFrame, identity: Sequence[str], folder: str, file_bytes: int = WARC_FILE_BYTES
+) -> DataFrame:
+    """Each row with the new range of its gzip ``member``; evaluating it packs them into files of about ``file_bytes``.
 
-    The files of one set of records share a subfolder. ``members`` is read twice, first only for its sizes.
+    The columns ``identity`` tell the records apart, and the files of one set of records share a subfolder. ``members``
+    is read twice, first only for their ``member_length``.
     """
     root = storage.full_uri(members.sparkSession, folder)
-    address_hash = F.xxhash64(*RECORD_ADDRESS, "member_length")
-    total_bytes, fingerprint = members.agg(F.sum("member_length"), F.hex(F.bit_xor(address_hash))).first()
+    identity_hash = F.xxhash64(*identity, "member_length")
+    total_bytes, fingerprint = members.agg(F.sum("member_length"), F.hex(F.bit_xor(identity_hash))).first()
     file_count = math.ceil((total_bytes or 1) / file_bytes)
+    carried = members.drop("member", "member_length").schema
 
     def write(rows: Iterator[dict]) -> Iterator[tuple]:
         file_system, base = FileSystem.from_uri(root)
@@ -81,13 +121,11 @@ def write_warc_files(members: DataFrame, folder: str, file_bytes: int = WARC_FIL
             _write_whole(file_system, f"{base}/{name}", (record["member"] for record in records))
             offsets = accumulate((record["member_length"] for record in records), initial=0)
             for record, offset in zip(records, offsets):
-                yield record["filename"], record["byte_offset"], name, offset, record["member_length"]
+                yield *map(record.get, carried.names), name, offset, record["member_length"]
 
-    assigned = members.select(
-        *RECORD_ADDRESS, "member_length", "member", F.pmod(address_hash, file_count).alias("file")
-    )
-    ordered = assigned.repartition("file").sortWithinPartitions("file", *RECORD_ADDRESS)
-    schema = "source_filename string, source_offset bigint, filename string, byte_offset bigint, length bigint"
+    assigned = members.withColumn("file", F.pmod(identity_hash, file_count))
+    ordered = assigned.repartition("file").sortWithinPartitions("file", *identity)
+    schema = f"{carried.toDDL()}, filename string, byte_offset bigint, length bigint"
     return storage.flat_map_rows(ordered, write, schema)
 
 

@@ -3,10 +3,14 @@
 Every write goes to a new subfolder ``version=<number>-<mode>-<tag>`` of ordinary Spark output, and counts once Spark
 has put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a job may read the table that it replaces,
 and a stopped job leaves only an unmarked folder that readers pass over. A table has one writer at a time.
+
+Appended versions are gathered into larger ones as they pile up, so a table is read from a few folders however often it
+was written, and each row is copied only a few times.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +19,9 @@ from capturelake import storage
 
 # What a version does to those before it.
 _REPLACE, _REPLACE_PARTITIONS, _APPEND = "replace", "partitions", "append"
+# Followed by a number: the version holds the rows of all versions since that one.
+_GATHERED = "since"
+_MOST_APPENDS = 24
 
 
 @dataclass(frozen=True)
@@ -28,8 +35,6 @@ class Table:
     location: str
     schema: StructType | str
     partition: str | None = None
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         self._write(rows, _REPLACE, tag)
@@ -39,7 +44,12 @@ class Table:
         self._write(rows, _REPLACE_PARTITIONS, tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        self._write(rows, _APPEND, tag)
+        if not self.was_last_written_as(tag):
+            self._gather_appends()
+            self._write(rows, _APPEND, tag)
+
+    def was_last_written_as(self, tag: str | None) -> bool:
+        return tag in map(_tag_of, self.live_versions()[:1]) if tag else False
 
     def exists(self) -> bool:
         return bool(self.live_versions())
@@ -56,24 +66,52 @@ class Table:
         """The subfolders that make up the table, newest first. Any other may be cleared away."""
         live = []
         for version in reversed(self._started_versions()):
-            if storage.exists(self.spark, f"{self.location}/{version}/_SUCCESS"):
+            if (not live or _number_of(version) < _first_number_in(live[-1])) and self._is_complete(version):
                 live.append(version)
                 if _mode_of(version) == _REPLACE:
                     break
         return live
 
+    def delivered_versions(self, complete: bool) -> list[str]:
+        """The subfolders in which the table's rows first appeared, for a stream, which must not meet them twice.
+
+        Those that were gathered may have been cleared away. That is an error if the list has to be ``complete``.
+        """
+        starts = set(map(_first_number_in, self.live_versions()))
+        since_first = [version for version in self._started_versions() if starts and _number_of(version) >= min(starts)]
+        original = [version for version in since_first if _first_number_in(version) == _number_of(version)]
+        if complete and not starts <= set(map(_number_of, original)):
+            raise FileNotFoundError(f"Early writes to {self.location} were cleared away; stream from a copy of it")
+        return list(filter(self._is_complete, original))
+
     def read(self) -> DataFrame:
         versions = self.live_versions()
         if not versions:
             raise FileNotFoundError(f"No complete write to {self.location} was found")
+        return self._read(versions)
+
+    def read_or_empty(self) -> DataFrame:
+        return self.read() if self.exists() else self.spark.createDataFrame([], self.schema).limit(0)
+
+    def _read(self, versions: list[str]) -> DataFrame:
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        reader = self.spark.read.options(basePath=self.location, **self.options)
-        rows = reader.load(self._data_folders(versions), self.file_format, schema).selectExpr(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.location)
+        rows = reader.parquet(*self._data_folders(versions)).selectExpr(*schema.names)
         # Spark files an empty partition value under the name that it uses for null.
         return rows.fillna("", self.partition) if self.partition else rows
 
-    def read_or_empty(self) -> DataFrame:
-        return self.read() if self.exists() else self.spark.createDataFrame([], self.schema).limit(0)
+    def _is_complete(self, version: str) -> bool:
+        return storage.exists(self.spark, f"{self.location}/{version}/_SUCCESS")
+
+    def _gather_appends(self) -> None:
+        """Join the newest appends, as far back as none of them stands for more writes than the newer ones together."""
+        appends = list(takewhile(lambda name: _mode_of(name).startswith((_APPEND, _GATHERED)), self.live_versions()))
+        if len(appends) < _MOST_APPENDS:
+            return
+        writes = [_number_of(version) - _first_number_in(version) + 1 for version in appends]
+        count = next((count for count in range(4, len(appends)) if writes[count] > sum(writes[:count])), len(appends))
+        rows = self._read(appends[:count])
+        self._save(rows, f"{_GATHERED}{_first_number_in(appends[count - 1])}", _tag_of(appends[0]))
 
     def _started_versions(self) -> list[str]:
         return storage.child_names(self.spark, self.location, "version=[0-9]*-*-*")
@@ -90,12 +128,13 @@ class Table:
         return folders
 
     def _write(self, rows: DataFrame, mode: str, tag: str | None) -> None:
-        if tag and any(version.endswith(f"-{tag}") for version in self.live_versions()[:1]):
-            return
+        if not self.was_last_written_as(tag):
+            self._save(rows, mode, tag or "run")
+
+    def _save(self, rows: DataFrame, mode: str, tag: str) -> None:
         number = 1 + max(map(_number_of, self._started_versions()), default=0)
-        options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        folder = f"{self.location}/version={number:010}-{mode}-{tag or 'run'}"
-        rows.write.options(**options).save(folder, self.file_format, partitionBy=self.partition)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.location}/version={number:010}-{mode}-{tag}", partitionBy=self.partition)
 
 
 def _number_of(version: str) -> int:
@@ -106,6 +145,16 @@ def _mode_of(version: str) -> str:
     return version.split("-")[1]
 
 
+def _tag_of(version: str) -> str:
+    return version.split("-", 2)[2]
+
+
+def _first_number_in(version: str) -> int:
+    """The number of the first write whose rows a version took over, or else its own."""
+    mode = _mode_of(version)
+    return int(mode.removeprefix(_GATHERED)) if mode.startswith(_GATHERED) else _number_of(version)
+
+
 def publish(rows: DataFrame, location: str, partition: str | None = None) -> DataFrame:
     """Replace the table at ``location`` by ``rows``, and return what it now holds."""
     table = Table(rows.sparkSession, location, rows.schema, partition)

@@ -5,6 +5,7 @@ from functools import cache
 from itertools import pairwise
 from urllib.parse import urljoin
 
+from capturelake.queries import equivalent_sql
 from tests.support.brute_force.parsing import (
     Document,
     decoded,
@@ -18,7 +19,7 @@ from tests.support.brute_force.parsing import (
     url_key,
 )
 from tests.support.brute_force.tables import UNKNOWN_DIGESTS, by, grouped, is_html_page, newest_first, pick, table
-from tests.support.rows import utc
+from tests.support.rows import run_sql, utc
 
 TRANSIENT = ("503", "504", "Service Unavailable", "Gateway Timeout", "connection", "timeout")
 
@@ -151,10 +152,20 @@ def warc_file_scan(data_dir):
             yield name, offset, None, None, None, True, (name, offset) in indexed
 
 
+def sound_members(data_dir):
+    """The range of every member, found by trying each byte that no earlier member covers."""
+    for name, data in _files(data_dir).items():
+        offset, view = 0, memoryview(data)
+        while offset < len(data):
+            if member := data[offset] == 0x1F and inflated(view[offset:]):
+                yield name, offset, member[1]
+            offset += member[1] if member else 1
+
+
 def crawl_index_rebuild(data_dir):
-    for name, offset, length, _, kind, *_ in warc_file_scan(data_dir):
+    for name, offset, length in sound_members(data_dir):
         row = record(data_dir, {"filename": name, "byte_offset": offset, "length": length})[0]
-        if kind == "response" and (url := row["warc"].get("WARC-Target-URI")):
+        if row["warc"].get("WARC-Type") == "response" and (url := row["warc"].get("WARC-Target-URI")):
             time = parse_time(re.sub("[-T:]", "", row["warc"].get("WARC-Date", "")[:19]))
             served_as = next((value for header, value in row["http"].items() if header.lower() == "content-type"), "")
             content = served_as.split(";")[0].strip(" ").lower(), row["http_status"], digest_of(row["body"])
@@ -176,6 +187,10 @@ def _outcome(log):
     first = log[min(log)]
     if not first["url"] or first["captured_at"] is None:
         return 0, 0, "Missing timestamp or URL"
+    return policy_outcome(log)
+
+
+def policy_outcome(log):
     spent = 0
     for made, wait in enumerate((0, 100, 200, 400, 800)):
         if spent // 1000 >= 180:
@@ -256,6 +271,33 @@ def site_link_graph(data_dir):
     return [(*ends, count) for ends, count in sites.items() if ends[0] != ends[1]]
 
 
+def linked_keys(url, body):
+    """The keys that a page's links lead to. A dummy host and a mark in empty steps keep ``urljoin`` to the standard."""
+    base = re.fullmatch("(https?://[^/?#]*)(.*)", url, re.IGNORECASE | re.DOTALL)
+    for element in Document(repaired(body)).elements:
+        if element.tag == "a" and "href" in element.attributes:
+            href = (element.attributes["href"] or "").strip(" \t\n\v\f\r")
+            if href.lower().startswith(("http://", "https://", "//")):
+                yield url_key("https:" + href if href.startswith("//") else href)
+            elif base and not re.match("[a-z][a-z0-9+.-]*:", href, re.IGNORECASE):
+                path, href = (re.sub("/(?=/)", "/\ue000", text) for text in (base[2], href))
+                yield url_key(base[1] + urljoin("http://x" + path, href)[8:].replace("\ue000", ""))
+
+
+def link_rot_repair(data_dir):
+    gone = {row[0]: row[3] for row in run_sql(equivalent_sql("dead_page_recovery"), data_dir)}
+    good = [row for row in table(data_dir, "history_captures") if row["statuscode"] == 200 and row["captured_at"]]
+    snapshots, first_seen = grouped(good, "urlkey"), {}
+    for row in sorted(filter(is_html_page, readable_captures(data_dir)), key=by("captured_at")):
+        for target in linked_keys(row["url"], decoded(row["body"])[1]) if row["captured_at"] else ():
+            if target in gone and url_key(row["url"]) not in (None, target):
+                first_seen.setdefault((url_key(row["url"]), target), row["captured_at"])
+    for (source, target), seen in first_seen.items():
+        offered = (pick(row, "captured_at url") for row in snapshots[target,])
+        _, time, url = min((abs(time - seen), time, url) for time, url in offered)
+        yield source, target, seen, gone[target], time, f"https://history.example/web/{time:%Y%m%d%H%M%S}id_/{url}"
+
+
 def redirect_chains(data_dir):
     keyed = (row | {"urlkey": url_key(row["url"])} for row in readable_captures(data_dir) if url_key(row["url"]))
     order = by("captured_at url filename byte_offset statuscode")

@@ -2,12 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from capturelake.session import SHARED_FOLDER_SETTING, materialize, shared_folder
+from capturelake.session import SHARED_FOLDER_SETTING, Iteration, materialize, shared_folder
 from capturelake.sinks.tables import Table, UpsertTable
 from tests.support.rows import assert_same_rows, frame
 
@@ -67,6 +68,23 @@ def test_upserts_are_applied_once_and_compacted(spark, tmp_path, rows):
     assert len(table.live_versions()) == 2
 
 
+def test_appends_are_gathered_without_changing_rows_or_what_a_stream_is_given(table, rows, monkeypatch):
+    monkeypatch.setattr("capturelake.sinks.tables._MOST_APPENDS", 5)
+    for number in range(11):
+        for _ in range(2):
+            table.append(rows(("ab"[number % 2], number)), tag=f"batch{number}")
+    assert_same_rows(table.read(), [("ab"[number % 2], number) for number in range(11)])
+    assert len(table.live_versions()) <= 5 and len(table.delivered_versions(complete=True)) == 11
+
+
+def test_a_loop_frees_the_step_that_it_supersedes(spark):
+    progress = Iteration()
+    first = progress.advance(spark.range(3))
+    files = [Path(urlsplit(file).path) for file in first.inputFiles()]
+    assert_same_rows(progress.advance(first.where("id > 1")), [(2,)])
+    assert files and not any(file.exists() for file in files)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = spark.conf.get(SHARED_FOLDER_SETTING)
     assert {folder in file for file in materialize(spark.range(3)).inputFiles()} == {True}
