@@ -5,27 +5,32 @@ from pyspark.sql import functions as F
 
 from capturelake import schemas
 from capturelake.operators.crawls import crawl_sequence
+from capturelake.operators.relational import maybe_matching
 from capturelake.plans.ingest import in_crawl_layout
+from capturelake.session import Iteration
 from capturelake.sinks.tables import Table
 from capturelake.sources.datasets import crawl_index_table
 from capturelake.sources.index_lines import parse_crawl_lines, skipped, usable
-from capturelake.streaming.runner import Pace, run_stream
+from capturelake.streaming.runner import Pace, batch_tag, run_stream
 
 
 def stream_crawl_lines(spark: SparkSession, lines: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Add each capture to ``captures`` once, however often and however late it is sent; bad lines go to ``skipped``.
 
-    A micro-batch is compared only with the stored captures of the crawls that it names.
+    A micro-batch is compared only with the stored captures of the crawls that it names, and of those only the ones
+    with its URLs and times are shuffled.
     """
     captures = crawl_index_table(spark, f"{output}/captures")
     skipped_lines = Table(spark, f"{output}/skipped", f"{schemas.TABLES['crawl_lines']}, problem string")
+    batches = Iteration()
 
-    def apply(batch: DataFrame, tag: str) -> None:
-        parsed = parse_crawl_lines(batch)
+    def apply(batch: DataFrame, number: int) -> None:
+        parsed, tag = batches.advance(parse_crawl_lines(batch)), batch_tag(number)
         skipped_lines.append(skipped(parsed), tag)
         received = usable(parsed).select(*schemas.CRAWL_COLUMNS)
-        stored = captures.read_or_empty().where(F.array_contains(crawl_sequence(batch), F.col("crawl_id")))
-        new = received.distinct().subtract(stored.select(*schemas.CRAWL_COLUMNS))
+        stored = captures.read_or_empty().where(F.array_contains(crawl_sequence(received), F.col("crawl_id")))
+        alike = maybe_matching(stored, received, ["crawl_id", *schemas.SNAPSHOT_ADDRESS])
+        new = received.distinct().subtract(alike.select(*schemas.CRAWL_COLUMNS))
         captures.append(in_crawl_layout(new.hint("rebalance", "crawl_id")), tag)
 
     run_stream(spark, lines, "crawl_lines", output, apply, pace)

@@ -1,17 +1,17 @@
 """Tables that are kept up to date as history captures arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from capturelake.functions.digests import is_known_digest
 from capturelake.functions.times import utc_date
 from capturelake.functions.urls import site_of
 from capturelake.operators.histories import PAGE_INSTANT
-from capturelake.operators.relational import first_per, newest
+from capturelake.operators.relational import first_per, maybe_matching, newest
 from capturelake.operators.selection import has_time, is_success
 from capturelake.operators.timeline import Timelines, least_after, previous
 from capturelake.sinks.tables import Table, UpsertTable
-from capturelake.streaming.runner import Pace, run_stream
+from capturelake.streaming.runner import Pace, batch_tag, run_stream
 
 _SIGHTING = "urlkey string, captured_at timestamp, digest string"
 _BEFORE_ALL_LOADS = -(2**63)
@@ -25,8 +25,8 @@ def stream_latest_snapshots(spark: SparkSession, captures: str, output: str, pac
         merge=lambda rows: first_per(rows, ["urlkey"], [newest(), "url", "digest"]),
     )
 
-    def apply(batch: DataFrame, tag: str) -> None:
-        latest.upsert(batch.where(is_success() & has_time()).select(*PAGE_INSTANT, "url", "digest"), tag)
+    def apply(batch: DataFrame, number: int) -> None:
+        latest.upsert(batch.where(is_success() & has_time()).select(*PAGE_INSTANT, "url", "digest"), batch_tag(number))
 
     run_stream(spark, captures, "history_captures", output, apply, pace)
     return latest.read()
@@ -40,7 +40,7 @@ def stream_site_counts(spark: SparkSession, captures: str, output: str, pace: Pa
         merge=lambda rows: rows.groupBy("site", "month_start").agg(*(F.sum(name).alias(name) for name in _COUNTERS)),
     )
 
-    def apply(batch: DataFrame, tag: str) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         contributions = batch.where(has_time()).select(
             site_of("urlkey").alias("site"),
             F.trunc(utc_date("captured_at"), "month").alias("month_start"),
@@ -48,7 +48,7 @@ def stream_site_counts(spark: SparkSession, captures: str, output: str, pace: Pa
             F.expr("if(statuscode >= 400, 1L, 0L) AS errors"),
             F.expr("coalesce(length, 0) AS total_length"),
         )
-        counts.upsert(contributions, tag)
+        counts.upsert(contributions, batch_tag(number))
 
     run_stream(spark, captures, "history_captures", output, apply, pace)
     return counts.read()
@@ -61,8 +61,7 @@ def content_change_alerts(arrivals: DataFrame, current: DataFrame) -> DataFrame:
     at once, without stepping through a page: none of the later instants may have been loaded earlier.
     """
     came = arrivals.selectExpr(*PAGE_INSTANT, "digest", "unix_micros(loaded_at) AS turn")
-    known = current.join(arrivals.select("urlkey").distinct(), "urlkey", "left_semi")
-    in_turn = came.unionByName(known.withColumn("turn", F.lit(_BEFORE_ALL_LOADS)))
+    in_turn = came.unionByName(current.withColumn("turn", F.lit(_BEFORE_ALL_LOADS)))
     instants = first_per(in_turn, PAGE_INSTANT, ["turn", "digest"])
 
     timelines = Timelines.of(arrivals)
@@ -77,20 +76,52 @@ def stream_change_alerts(spark: SparkSession, captures: str, output: str, pace:
     """Append to ``alerts`` whenever a page's newest capture has other content than the one before it.
 
     The table ``current`` remembers each page's newest capture. Late and repeated rows neither raise nor retract alerts.
-    Loads have to land in ``captures`` in order and each as a whole; rows within a micro-batch may be in any order.
+    Files may hold the loads in any order: micro-batches are only ``staged``, and all that is available is then applied
+    in order of ``loaded_at``. Rows of a load that is no newer than one applied before would make the alerts wrong, so
+    they stop the job.
     """
+    staged = Table(spark, f"{output}/staged", f"{_SIGHTING}, loaded_at timestamp, batch bigint")
+    steps = Table(spark, f"{output}/step", "after bigint, through bigint, newest_load bigint")
     alerts = Table(spark, f"{output}/alerts", f"{_SIGHTING}, previous_at timestamp, previous_digest string")
     current = UpsertTable(
         Table(spark, f"{output}/current", f"{_SIGHTING}, loaded_at timestamp"),
         merge=lambda rows: first_per(rows, ["urlkey"], [newest(), "loaded_at", "digest"]),
     )
 
-    def apply(batch: DataFrame, tag: str) -> None:
+    def stage(batch: DataFrame, number: int) -> None:
         telling = batch.where(is_success() & has_time() & is_known_digest("digest"))
-        arrivals = telling.select(*PAGE_INSTANT, "digest", "loaded_at")
-        # The alerts come first: a replayed batch must still find the state from before it.
-        alerts.append(content_change_alerts(arrivals, current.read().drop("loaded_at")), tag)
+        numbered = telling.selectExpr(*PAGE_INSTANT, "digest", "loaded_at", f"{number}L AS batch")
+        staged.append(numbered, batch_tag(number))
+
+    def finish(step: Row) -> None:
+        if current.table.was_last_written_as(tag := batch_tag(step.through)):
+            return
+        arrivals = staged.read().where(F.col("batch").between(step.after + 1, step.through)).drop("batch")
+        known = current.merge(maybe_matching(current.table.read_or_empty(), arrivals, ["urlkey"]))
+        # The alerts come first: a repeated step must still find the state from before it.
+        alerts.append(content_change_alerts(arrivals, known.drop("loaded_at")), tag)
         current.upsert(arrivals, tag)
 
-    run_stream(spark, captures, "history_captures", output, apply, pace)
+    def apply_staged() -> None:
+        """A step is noted before it is taken, so that after a stop it is finished with the very same batches."""
+        last = steps.read().first() if steps.exists() else None
+        if last:
+            finish(last)
+        if step := _next_step(staged.read_or_empty(), last):
+            steps.replace(spark.range(1).selectExpr(*(f"{value}L AS {name}" for name, value in step.asDict().items())))
+            finish(step)
+
+    run_stream(spark, captures, "history_captures", output, stage, pace, apply_staged)
     return alerts.read_or_empty()
+
+
+def _next_step(staged: DataFrame, last: Row | None) -> Row | None:
+    """The batches that were staged since the last step and their newest load; None if they have no rows."""
+    after, load = last.through if last else -1, F.unix_micros("loaded_at")
+    pending = staged.where(F.col("batch") > after)
+    through, oldest_load, newest_load = pending.agg(F.max("batch"), F.min(load), F.max(load)).first()
+    if through is None:
+        return None
+    if last and oldest_load <= last.newest_load:
+        raise ValueError("Rows have arrived for a load that is no newer than one already applied; start a new output")
+    return Row(after=after, through=through, newest_load=newest_load)

@@ -1,36 +1,74 @@
-"""Reading a folder as a stream, and applying each micro-batch to a table exactly once."""
+"""Reading a location as a stream, and applying each micro-batch to a table exactly once."""
 
 import re
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from capturelake import schemas, storage
+from capturelake.functions.expression import quote
+from capturelake.sinks.tables import Table
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: every ``interval`` such as ``"10 minutes"``, or by default until no file is left."""
+    """How a stream runs: until no file is left, and with an ``interval`` such as ``"10 minutes"`` again and again."""
 
     interval: str | None = None
     files_per_batch: int | None = None
 
 
 def run_stream(
-    spark: SparkSession, source: str, kind: str, output: str, apply: Callable[[DataFrame, str], None], pace: Pace
+    spark: SparkSession,
+    source: str,
+    kind: str,
+    output: str,
+    apply: Callable[[DataFrame, int], None],
+    pace: Pace,
+    caught_up: Callable[[], None] = lambda: None,
 ) -> None:
-    """Call ``apply`` with each micro-batch of ``source``, a table of :data:`schemas.TABLES`, and the batch's tag.
+    """Call ``apply`` with each micro-batch of ``source``, a table of :data:`schemas.TABLES`, and the batch's number.
 
-    Files are taken oldest first. Progress is kept beside the output, so the two can only be restarted together.
+    The source is a file, a folder that may have ``key=value`` subfolders, or a table that a job of this library
+    writes. Files are taken oldest first, and ``caught_up`` is called whenever none is left. Progress is kept beside
+    the output, so the two can only be restarted together.
     """
     if not storage.exists(spark, source):
         raise FileNotFoundError(f"Nothing can arrive in {source}: it does not exist")
-    reader = spark.readStream.schema(schemas.TABLES[kind]).option("maxFileAge", "36500d")
+    pause = pace.interval and spark.sql(f"SELECT INTERVAL {quote(pace.interval)}").first()[0].total_seconds()
+    progress = f"{output}/progress"
+    while True:
+        arriving = _arriving(spark, source.rstrip("/"), kind, pace, from_start=not storage.exists(spark, progress))
+        if arriving is not None:
+            writer = arriving.writeStream.foreachBatch(apply).option("checkpointLocation", progress)
+            writer.trigger(availableNow=True).start().awaitTermination()
+        caught_up()
+        if not pace.interval:
+            return
+        time.sleep(pause)
+
+
+def batch_tag(number: int) -> str:
+    """The tag under which a micro-batch is written."""
+    return f"batch{number}"
+
+
+def _arriving(spark: SparkSession, source: str, kind: str, pace: Pace, from_start: bool) -> DataFrame | None:
+    """None for a table that has no complete write yet."""
+    schema = StructType.fromDDL(schemas.TABLES[kind])
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # Written as a glob, the source may be a single file as well as a folder.
-    arriving = reader.parquet(re.sub(r"(\w)/*$", r"[\1]", source))
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = arriving.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch{number}"))
-    writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start().awaitTermination()
+    if not storage.is_folder(spark, source):
+        # Spark streams a single file only if it is named by a glob.
+        return reader.parquet(re.sub(r"(\w)$", r"[\1]", source))
+
+    table, folders = Table(spark, source, schema), source
+    if table.was_started():
+        if not (versions := table.delivered_versions(complete=from_start)):
+            return None
+        folders = f"{source}/{{{','.join(versions)}}}"
+    return reader.option("basePath", source).parquet(folders).select(*schema.names)

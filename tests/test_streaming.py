@@ -6,15 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from capturelake.plans.ingest import ingest_history
 from capturelake.queries import equivalent_sql
 from capturelake.schemas import CRAWL_COLUMNS
 from capturelake.sinks.tables import Table
+from capturelake.sources.datasets import load, location_of
 from capturelake.streaming.crawl_lines import stream_crawl_lines
 from capturelake.streaming.history import stream_change_alerts, stream_latest_snapshots, stream_site_counts
 from capturelake.streaming.runner import Pace
 from tests.support.brute_force import ingestion
 from tests.support.brute_force.tables import grouped, table
-from tests.support.rows import assert_same_rows, run_sql, write_parquet
+from tests.support.rows import assert_same_rows, run_sql, values, write_parquet
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 
@@ -72,3 +74,46 @@ def test_crawl_line_stream(spark, awkward_dir, run_with_a_crash, tmp_path):
     loaded = {row[0] for row in ingestion.crawl_index_ingest(awkward_dir)}
     others = [(row["line_id"],) for row in table(awkward_dir, "crawl_lines") if row["line_id"] not in loaded]
     assert_same_rows(Table(spark, f"{tmp_path}/out/skipped", "line_id bigint").read(), others)
+
+
+def test_unordered_files_give_the_same_alerts_and_a_stale_load_is_refused(spark, awkward_dir, tmp_path):
+    rows = table(awkward_dir, "history_captures")
+    for part in range(3):
+        write_parquet(tmp_path / f"in/{part}.parquet", rows[part::3], "history_captures")
+    arguments = spark, f"{tmp_path}/in", f"{tmp_path}/out", ONE_FILE_AT_A_TIME
+    assert_same_rows(stream_change_alerts(*arguments), run_sql(equivalent_sql("stream_content_changes"), awkward_dir))
+
+    write_parquet(tmp_path / "in/stale.parquet", rows[:100], "history_captures")
+    with pytest.raises(ValueError, match="already applied"):
+        stream_change_alerts(*arguments)
+
+
+def test_alerts_are_not_doubled_if_more_arrives_after_a_stop_within_a_step(spark, awkward_dir, tmp_path, monkeypatch):
+    first, *later = three_deliveries(awkward_dir, "history_captures", "loaded_at")
+    arguments = spark, f"{tmp_path}/in", f"{tmp_path}/out"
+    write_parquet(tmp_path / "in/first.parquet", first, "history_captures")
+    with monkeypatch.context() as patch, pytest.raises(AttributeError, match="upsert"):
+        patch.delattr("capturelake.sinks.tables.UpsertTable.upsert")
+        stream_change_alerts(*arguments)
+    write_parquet(tmp_path / "in/later.parquet", sum(later, []), "history_captures")
+    assert_same_rows(stream_change_alerts(*arguments), run_sql(equivalent_sql("stream_content_changes"), awkward_dir))
+
+
+def test_folders_that_are_divided_by_a_column(spark, awkward_dir, tmp_path):
+    history = load(spark, awkward_dir, "history_captures").selectExpr("*", "'x' AS region")
+    history.write.parquet(f"{tmp_path}/history", partitionBy=["region", "statuscode"])
+    counts = stream_site_counts(spark, f"{tmp_path}/history", f"{tmp_path}/counts")
+    assert_same_rows(counts, run_sql(equivalent_sql("stream_monthly_counts"), awkward_dir))
+
+    lines = load(spark, awkward_dir, "crawl_lines").where("crawl_id LIKE 'CRAWL%'")
+    Table(spark, f"{tmp_path}/lines", lines.schema, partition="crawl_id").append(lines)
+    captures = stream_crawl_lines(spark, f"{tmp_path}/lines", f"{tmp_path}/index").select(*CRAWL_COLUMNS)
+    assert_same_rows(captures, [row for row in ingestion.stream_index_ingest(awkward_dir) if "CRAWL" in row[-1]])
+
+
+def test_only_complete_live_writes_of_a_table_are_streamed(spark, awkward_dir, tmp_path):
+    for _ in range(3):
+        loaded = ingest_history(spark, location_of(awkward_dir, "history_lines"), str(tmp_path))
+    max(tmp_path.glob("captures/*/_SUCCESS")).unlink()
+    counts = stream_site_counts(spark, f"{tmp_path}/captures", f"{tmp_path}/out")
+    assert sum(values(counts.select("captures"))) == loaded.where("captured_at IS NOT NULL").count() > 0
