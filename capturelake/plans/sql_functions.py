@@ -3,71 +3,47 @@
 ::
 
     SELECT url, octet_length(response.body)
-    FROM history_index(url_pattern => 'portal.example/docs/*', collapse => 'digest', max_results => 500)
+    FROM history_index('portal.example/docs/*', filters => array(('statuscode', 'ne', '404')), collapse => 'digest')
 
 The functions are themselves written in SQL, so Spark folds their arguments into the plan: the URL pattern reaches the
 scan, and content is read only if the statement selects it, and then only for the captures that are returned.
 
 Each function is a chain of three named queries. ``returned`` has the captures, ``served`` adds their bytes and any
-error, and the last one decodes. The first two come in one form for a stored table and one for a service.
+error, and the last one decodes. The first two come in one form for each kind of source.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from capturelake.functions import requests
-from capturelake.functions.compression import compression_of, inflate_body, inflate_member
+from capturelake.functions.compression import TOO_LARGE, compression_of, inflate_body, inflate_member
 from capturelake.functions.expression import quote, quote_all
+from capturelake.functions.filters import passes_filters
 from capturelake.functions.records import record_fields
 from capturelake.functions.times import utc_month, utc_year
-from capturelake.functions.urls import in_scope, names_a_url, pattern_scope, pattern_stem
+from capturelake.functions.urls import in_scope, pattern_scope, pattern_stem
 from capturelake.operators.content import BAD_POINTER, HAS_ADDRESS, HAS_POINTER, MISSING_FILE, NOT_STORED
 from capturelake.operators.crawls import catalog_entries, chosen_crawl_ids
+from capturelake.operators.relational import filter_bits, filter_word
 from capturelake.operators.selection import with_urlkey
 from capturelake.operators.thinning import collapse_parts, collapse_value
-from capturelake.operators.validation import CRAWL_FIELD_NAMES, HISTORY_FIELD_NAMES, is_valid_collapse
-from capturelake.schemas import CDX_FIELDS, CRAWL_COLUMNS, CRAWL_ORDER, HISTORY_COLUMNS, HISTORY_ORDER
+from capturelake.plans.sql_arguments import COLLAPSES, Signature, argument
+from capturelake.schemas import CRAWL_COLUMNS, CRAWL_ORDER, HISTORY_COLUMNS, HISTORY_ORDER, SNAPSHOT_ADDRESS
 from capturelake.sources import index_lines
 from capturelake.sources.catalog import catalog_in
 from capturelake.sources.datasets import load
-from capturelake.sources.http import DEFAULT_TIMEOUT_SECONDS, NO_ADDRESS, Client
-from capturelake.sources.warc import BAD_GZIP, NO_DATA
+from capturelake.sources.http import NO_ADDRESS, Client, is_service
+from capturelake.sources.warc import BAD_GZIP, NO_DATA, WarcFolder
 
 _HISTORY, _CRAWL = ", ".join(HISTORY_COLUMNS), ", ".join(CRAWL_COLUMNS)
+_FROM, _TO, _LIMIT = map(argument, ("from_ts", "to_ts", "max_results"))
 
-_PARAMETERS = f"""
-    url_pattern STRING,
-    max_results BIGINT DEFAULT {requests.DEFAULT_MAX_RESULTS},
-    debug BOOLEAN DEFAULT false,
-    timeout BIGINT DEFAULT {DEFAULT_TIMEOUT_SECONDS},
-    from_ts TIMESTAMP DEFAULT NULL,
-    to_ts TIMESTAMP DEFAULT NULL,
-    status INT DEFAULT NULL,
-    media_type STRING DEFAULT NULL"""
-_HISTORY_PARAMETERS = f"{_PARAMETERS}, collapse STRING DEFAULT NULL, latest BOOLEAN DEFAULT false"
-_CRAWL_PARAMETERS = f"{_PARAMETERS}, crawl_ids ARRAY<STRING> DEFAULT NULL"
-
-_REFUSALS = {
-    f"NOT {names_a_url.sql('url_pattern')}": "A URL pattern is required",
-    "least(max_results, timeout) < 0": "max_results and timeout cannot be negative",
-    "debug IS NULL OR timeout IS NULL": "debug and timeout cannot be null",
-}
-_HISTORY_REFUSALS = _REFUSALS | {f"NOT {is_valid_collapse.sql('collapse')}": "collapse must be field or field:N"}
-
+_SCOPE = f"{pattern_scope.sql('url_pattern')} AS scope, {pattern_stem.sql('url_pattern')} AS stem"
 _IS_SELECTED = f"""
     {in_scope.sql("urlkey", "scope", "stem")}
-    AND (from_ts IS NULL OR captured_at >= from_ts) AND (to_ts IS NULL OR captured_at <= to_ts)
-    AND (status IS NULL OR statuscode = status) AND (media_type IS NULL OR mimetype = media_type)"""
-_SCOPE = f"{pattern_scope.sql('url_pattern')} AS scope, {pattern_stem.sql('url_pattern')} AS stem"
-_CHOSEN_CRAWLS = chosen_crawl_ids.sql("entries", "crawl_ids", "from_ts", "to_ts")
-
-# The arguments as the columns of a lookup, from which a request is built.
-_FILTERS = """filter(
-    array(struct('statuscode' AS field, 'eq' AS op, string(status) AS operand),
-          struct('mimetype' AS field, 'eq' AS op, media_type AS operand)),
-    f -> f.operand IS NOT NULL) AS filters"""
-_HISTORY_LOOKUP = f"""array({quote_all(HISTORY_FIELD_NAMES)}) AS field_names, {_FILTERS},
-                      0 AS skip_rows, array(collapse) AS collapses"""
-_CRAWL_LOOKUP = f"array({quote_all(CRAWL_FIELD_NAMES)}) AS field_names, {_FILTERS}"
+    AND (from_ts IS NULL OR captured_at >= {_FROM}) AND (to_ts IS NULL OR captured_at <= {_TO})
+    AND (status IS NULL OR statuscode = {argument("status")})
+    AND (media_type IS NULL OR mimetype = {argument("media_type")})
+    AND {passes_filters.sql("filters", anchored=False)}"""
 
 
 def register_table_functions(
@@ -78,25 +54,28 @@ def register_table_functions(
     warcs: DataFrame | str,
     catalog: DataFrame,
     client: Client = Client(),
+    most_collapses: int = 3,
 ) -> None:
-    """Register ``history_index(...)`` and ``crawl_index(...)``. Each source is a table or the address of a service.
-
-    Both take ``url_pattern`` and, by name, ``max_results`` (100; null lifts the limit of a stored index), ``from_ts``,
-    ``to_ts``, ``status``, ``media_type``, ``timeout`` (180 seconds per download) and ``debug``, which fills the last
-    column ``request_url``. ``history_index`` also takes ``collapse`` and ``latest``; ``crawl_index`` ``crawl_ids``.
+    """Register ``history_index(...)`` and ``crawl_index(...)``, with the catalog as it is now.
+
+    Each source is a table or the address of a service; ``warcs`` may also be a folder of files. Both functions take
+    ``url_pattern`` and, by name, ``max_results`` (100; null lifts the limit of a stored index), ``from_ts``, ``to_ts``,
+    ``filters`` or their short forms ``status`` and ``media_type``, the ``field_names`` to ask a service for,
+    ``timeout`` (180 seconds per download) and ``debug``, which fills the last column ``request_url``. ``crawl_index``
+    also takes ``crawl_ids``. ``history_index`` also takes ``latest``, ``skip_rows``, and one ``collapse`` or a list of
+    ``collapses``, for which the function is built with ``most_collapses`` passes.
     """
-    entries = catalog_entries(catalog)
-    if isinstance(crawls, DataFrame):
-        crawls = with_urlkey(crawls.withColumn("entries", entries.scalar()))
-    sources = {"history": history, "bodies": bodies, "crawls": crawls, "warcs": warcs, "catalog": entries}
-    for name, source in sources.items():
+    crawls = with_urlkey(crawls) if isinstance(crawls, DataFrame) else crawls
+    for name, source in {"history": history, "bodies": bodies, "crawls": crawls, "warcs": warcs}.items():
         if isinstance(source, DataFrame):
             source.createOrReplaceTempView(f"capturelake_{name}")
+    if isinstance(warcs, str) and not is_service(warcs):
+        spark.udf.register("capturelake_read_range", WarcFolder(spark, warcs).as_udf())
     spark.udf.register("capturelake_inflate_body", inflate_body)
     spark.udf.register("capturelake_inflate_member", inflate_member)
     spark.udf.register("capturelake_download", client.as_udf())
-    spark.sql(_history_function(history, bodies))
-    spark.sql(_crawl_function(crawls, warcs))
+    spark.sql(_history_function(Signature.of_history(most_collapses), history, bodies, client))
+    spark.sql(_crawl_function(Signature.of_crawls(), crawls, warcs, _chosen_crawls(catalog), client))
 
 
 def register_data_folder(spark: SparkSession, data_dir: str) -> None:
@@ -106,164 +85,230 @@ def register_data_folder(spark: SparkSession, data_dir: str) -> None:
 
 
 def call_table_function(spark: SparkSession, function: str, url_pattern: str, **arguments) -> DataFrame:
-    """A registered function as a DataFrame. Here ``debug`` adds the column ``request_url``, which SQL always has."""
+    """A registered function as a DataFrame. Here ``debug`` adds the column ``request_url``, which SQL always has.
+
+    Filters are given as triples of texts.
+    """
     if function not in ("history_index", "crawl_index") or not all(map(str.isidentifier, arguments)):
         raise ValueError(f"No such table function or parameter: {function}({', '.join(arguments)})")
-    arguments["url_pattern"] = url_pattern
-    rows = spark.sql(f"FROM {function}({', '.join(f'{name} => :{name}' for name in arguments)})", arguments)
+    filters = ", ".join(f"({quote_all(entry)})" for entry in arguments.pop("filters", ()))
+    named = (f"{name} => :{name}" for name in ("url_pattern", *arguments))
+    call = f"FROM {function}({', '.join(named)}, filters => array({filters}))"
+    rows = spark.sql(call, {"url_pattern": url_pattern, **arguments})
     return rows if arguments.get("debug") else rows.drop("request_url")
 
 
-def _history_function(index: DataFrame | str, bodies: DataFrame | str) -> str:
+def _history_function(signature: Signature, index: DataFrame | str, bodies: DataFrame | str, client: Client) -> str:
     is_stored = isinstance(index, DataFrame)
     request = requests.history_request_url.sql(requests.HISTORY_SERVICE if is_stored else index)
-    body = f"coalesce(capturelake_inflate_body(nvl2({compression_of.sql('bytes')}, bytes, NULL)), bytes)"
+    returned = _stored_history(signature) if is_stored else _asked_history(signature, request)
+    error = f"""CASE WHEN NOT {HAS_ADDRESS} THEN '{NO_ADDRESS}'
+                     WHEN inflated.size > 0 AND inflated.content IS NULL THEN '{TOO_LARGE}' ELSE error END"""
     return f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION history_index({_HISTORY_PARAMETERS}) RETURNS TABLE RETURN
-        WITH returned AS ({_stored_history() if is_stored else _asked_history(request)}),
-             served AS ({_stored_bodies() if isinstance(bodies, DataFrame) else _replayed_bodies(bodies)})
+        CREATE OR REPLACE TEMPORARY FUNCTION history_index({signature.declaration()}) RETURNS TABLE RETURN
+        WITH returned AS ({signature.checked(returned, len(HISTORY_COLUMNS))}),
+             served AS ({_stored_bodies() if isinstance(bodies, DataFrame) else _replayed_bodies(bodies, client)})
         SELECT url, captured_at, urlkey, mimetype, statuscode, digest, length,
-               struct({body} AS body, if({HAS_ADDRESS}, error, '{NO_ADDRESS}') AS error) AS response,
+               struct(nvl2(inflated.size, inflated.content, bytes) AS body, {error} AS error) AS response,
                {utc_year.sql("captured_at")} AS year, {utc_month.sql("captured_at")} AS month,
-               if(debug, {request}, NULL) AS request_url
-        FROM (SELECT *, {_HISTORY_LOOKUP} FROM served)"""
+               if({argument("debug")}, {request}, NULL) AS request_url
+        FROM (SELECT *, capturelake_inflate_body(nvl2({compression_of.sql("bytes")}, bytes, NULL)) AS inflated,
+                     {signature.lookup()}
+              FROM served)"""
 
 
-def _crawl_function(index: DataFrame | str, warcs: DataFrame | str) -> str:
+def _crawl_function(
+    signature: Signature, index: DataFrame | str, warcs: DataFrame | str, chosen: str, client: Client
+) -> str:
     is_stored = isinstance(index, DataFrame)
     service = requests.CRAWL_SERVICE if is_stored else index
     request = requests.crawl_request_url.sql("crawl_id", requests.crawl_request_query.sql(), service)
-    error = f"""CASE WHEN NOT {HAS_POINTER} THEN '{BAD_POINTER}' WHEN bytes IS NULL THEN error
-                     WHEN bytes = X'' THEN '{NO_DATA}' WHEN record IS NULL THEN '{BAD_GZIP}' END"""
+    returned = _stored_crawls(chosen) if is_stored else _asked_crawls(signature, request, chosen)
+    error = f"""CASE WHEN NOT {HAS_POINTER} THEN '{BAD_POINTER}' WHEN bytes IS NULL THEN nvl(error, '{MISSING_FILE}')
+                     WHEN bytes = X'' THEN '{NO_DATA}' WHEN inflated.size IS NULL THEN '{BAD_GZIP}'
+                     WHEN inflated.content IS NULL THEN '{TOO_LARGE}' END"""
     return f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION crawl_index({_CRAWL_PARAMETERS}) RETURNS TABLE RETURN
-        WITH returned AS ({_stored_crawls() if is_stored else _asked_crawls(request)}),
-             served AS ({_stored_ranges() if isinstance(warcs, DataFrame) else _downloaded_ranges(warcs)})
-        SELECT {_CRAWL}, nvl2(record, warc, NULL) AS warc,
+        CREATE OR REPLACE TEMPORARY FUNCTION crawl_index({signature.declaration()}) RETURNS TABLE RETURN
+        WITH returned AS ({signature.checked(returned, len(CRAWL_COLUMNS))}),
+             served AS ({_stored_ranges() if isinstance(warcs, DataFrame) else _fetched_ranges(warcs, client)})
+        SELECT {_CRAWL}, nvl2(inflated.content, warc, NULL) AS warc,
                struct(response.body, response.headers, response.http_version, {error} AS error) AS response,
-               if(debug, {request}, NULL) AS request_url
-        FROM (SELECT *, {", ".join(record_fields("record"))}, {_CRAWL_LOOKUP}
-              FROM (SELECT *, capturelake_inflate_member(bytes) AS record FROM served))"""
+               if({argument("debug")}, {request}, NULL) AS request_url
+        FROM (SELECT *, {", ".join(record_fields("inflated.content"))}
+              FROM (SELECT *, capturelake_inflate_member(bytes) AS inflated, {signature.lookup()} FROM served))"""
 
 
-def _accepted(refusals: dict[str, str]) -> str:
-    """True, or an error with the first refusal that applies.
+def _chosen_crawls(catalog: DataFrame) -> str:
+    """The catalog is one small document, so it is written into the function and no call has to read it."""
+    entries = catalog_entries(catalog)
+    text, kind = entries.selectExpr("to_json(entries, map('timeZone', 'UTC'))").first()[0], entries.dtypes[0][1]
+    return chosen_crawl_ids.sql(f"from_json({quote(text)}, {quote(kind)})", "crawl_ids", _FROM, _TO)
 
-    A constant that cannot be cast fails while the plan is optimized, whereas ``raise_error`` would wait for a task.
-    """
-    cases = " ".join(f"WHEN {applies} THEN {quote(message)}" for applies, message in refusals.items())
-    return f"variant_get(CAST(CASE {cases} ELSE 'true' END AS VARIANT), '$', 'boolean')"
 
+def _stored_history(signature: Signature) -> str:
+    passes = range(signature.most_collapses)
+    parts = "".join(f", {collapse_parts.sql(f'get({COLLAPSES}, {number})')} AS collapse_{number}" for number in passes)
+    collapses_any = f"coalesce(size({COLLAPSES}), 0) > 0"
+    order = (f"if({argument('latest')}, -unix_micros(captured_at), 0)", *HISTORY_ORDER)
+    return f"""
+        WITH scoped AS (SELECT {_HISTORY}, {_SCOPE} FROM capturelake_history),
+             selected AS (SELECT {_HISTORY} FROM scoped WHERE {_IS_SELECTED}),
+             to_collapse AS (SELECT * {parts} FROM selected WHERE {collapses_any}),
+             collapsed AS (
+                 SELECT {_HISTORY} FROM ({_collapsed("to_collapse", passes)})
+                 UNION ALL SELECT * FROM selected WHERE NOT {collapses_any})
+        SELECT {_HISTORY} FROM ({_limited("collapsed", "''", order, f"nvl({argument('skip_rows')}, 0)")})"""
 
-def _nulls_last(columns: tuple[str, ...]) -> str:
-    return ", ".join(f"{name} NULLS LAST" for name in columns)
 
+def _stored_crawls(chosen: str) -> str:
+    return f"""
+        WITH scoped AS (SELECT *, {_SCOPE} FROM capturelake_crawls),
+             selected AS (SELECT urlkey, {_CRAWL} FROM scoped
+                          WHERE {_IS_SELECTED} AND array_contains({chosen}, crawl_id))
+        SELECT {_CRAWL} FROM ({_limited("selected", "crawl_id", CRAWL_ORDER, "0")})"""
 
-def _limited(source: str, groups: list[str], order: str) -> str:
-    """The first ``max_results`` rows per group.
 
-    Spark applies a limit of up to 1000 before the shuffle. For a larger one, each partition is cut down first.
-    """
-    per_group = f"PARTITION BY {', '.join(groups)}" if groups else ""
+def _nulls_last(order: tuple[str, ...]) -> str:
+    return ", ".join(f"{value} NULLS LAST" for value in order)
+
+
+def _sliced(source: str, order: tuple[str, ...]) -> str:
+    """The rows with a ``slice`` that follows the order. Copies of one row may fill several slices."""
+    range_key = ", ".join(f"isnull({value}), {value}" for value in order)
     return f"""
-        SELECT * FROM (
-            SELECT *, row_number() OVER ({per_group} ORDER BY {order}) AS place FROM (
-                SELECT *, row_number() OVER (PARTITION BY {", ".join([*groups, "salt"])} ORDER BY {order}) AS near_place
-                FROM (SELECT *, spark_partition_id() AS salt FROM {source})
-            ) WHERE coalesce(max_results, 0) <= 1000 OR near_place <= max_results
-        ) WHERE max_results IS NULL OR place <= max_results"""
-
-
-def _stored_history() -> str:
-    """The collapse works in slices and then on their edges, like :class:`capturelake.operators.runs.Runs`."""
-    order = _nulls_last(HISTORY_ORDER)
-    range_key = ", ".join(f"isnull({name}), {name}" for name in HISTORY_ORDER)
+        SELECT * EXCEPT (range_key), spark_partition_id() AS slice
+        FROM (SELECT /*+ REPARTITION_BY_RANGE(range_key) */ *
+              FROM (SELECT *, struct({range_key}, spark_partition_id()) AS range_key FROM {source}))"""
+
+
+def _collapsed(source: str, passes: range) -> str:
+    """The collapses work inside slices and then on their edges, as in :mod:`capturelake.operators.runs`."""
+    in_slice = f"(PARTITION BY slice ORDER BY {_nulls_last(HISTORY_ORDER)})"
+    among_edges = "(PARTITION BY if(is_edge, -1, slice) ORDER BY place)"
+    values = "".join(
+        f", struct(nvl2(collapse_{n}.field, {collapse_value.sql(f'collapse_{n}')}, string(place)) AS text) AS value_{n}"
+        for n in passes
+    )
+    rows = f"""SELECT *, 0 AS passed, false AS dropped, false AS is_edge {values}
+               FROM (SELECT *, shiftleft(bigint(slice), 32) + row_number() OVER {in_slice} AS place
+                     FROM ({_sliced(source, HISTORY_ORDER)}))"""
+
+    def judged(rows: str, neighbours: str, number: int, is_decidable: str) -> str:
+        repeats = f"value_{number} <=> before"
+        return f"""SELECT * EXCEPT (before, at_edge, passed, dropped, is_edge), is_edge OR at_edge AS is_edge,
+                          dropped OR passed = {number} AND {is_decidable} AND {repeats} AS dropped,
+                          passed + int(passed = {number} AND {is_decidable} AND NOT {repeats}) AS passed
+                   FROM (SELECT *, {neighbours} FROM ({rows}))"""
+
+    for number in passes:
+        value = f"if(passed >= {number}, value_{number}, NULL)"
+        before, after = (f"{way}({value}) IGNORE NULLS OVER {in_slice}" for way in ("lag", "lead"))
+        neighbours = f"{before} AS before, passed >= {number} AND ({before} IS NULL OR {after} IS NULL) AS at_edge"
+        rows = f"SELECT * FROM ({judged(rows, neighbours, number, 'before IS NOT NULL')}) WHERE is_edge OR NOT dropped"
+    for number in passes:
+        before = f"lag(if(is_edge AND passed >= {number}, value_{number}, NULL)) IGNORE NULLS OVER {among_edges}"
+        rows = judged(rows, f"{before} AS before, false AS at_edge", number, "NOT dropped")
+    return f"SELECT * FROM ({rows}) WHERE NOT dropped"
+
+
+def _limited(source: str, group: str, order: tuple[str, ...], skip: str) -> str:
+    """Offset and limit within each ``group``, at any depth without a task that sees more than one slice.
+
+    Every input partition gives its leading rows, and these are numbered in ordered slices. The last row of a slice
+    knows its size. Only those rows meet, to learn how many lie before their slices, and they carry that back.
+    """
+    by = _nulls_last(order)
     return f"""
-        WITH scoped AS (
-            SELECT {_HISTORY}, {_SCOPE} FROM capturelake_history WHERE {_accepted(_HISTORY_REFUSALS)}
-        ), sliced AS (
-            SELECT *, spark_partition_id() AS slice,
-                   struct({collapse_value.sql(collapse_parts.sql("collapse"))} AS text) AS value
-            FROM (SELECT /*+ REPARTITION_BY_RANGE(range_key) */ * FROM (
-                SELECT *, struct({range_key}, spark_partition_id()) AS range_key
-                FROM scoped WHERE collapse IS NOT NULL AND {_IS_SELECTED}))
-        ), inside_slices AS (
-            SELECT *, lag(value) OVER in_slice AS near, lead(value) OVER in_slice IS NULL AS is_last
-            FROM sliced WINDOW in_slice AS (PARTITION BY slice ORDER BY {order})
-        ), across_slices AS (
-            SELECT *, lag(value) OVER (PARTITION BY if(near IS NULL OR is_last, -1, slice) ORDER BY slice, is_last) far
-            FROM inside_slices WHERE is_last OR NOT value <=> near
-        ), collapsed AS (
-            SELECT {_HISTORY} FROM across_slices WHERE NOT value <=> coalesce(near, far)
-            UNION ALL SELECT {_HISTORY} FROM scoped WHERE collapse IS NULL AND {_IS_SELECTED}
+        WITH salted AS (SELECT *, {group} AS part, spark_partition_id() AS salt FROM {source}),
+        leading_rows AS (
+            SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY part, salt ORDER BY {by}) AS near FROM salted)
+            WHERE near <= int(least(try_add({skip}, {_LIMIT}), {2**31 - 1}))
+        ), numbered AS (
+            SELECT *, row_number() OVER in_slice AS place, lead(slice) OVER in_slice IS NULL AS is_last
+            FROM ({_sliced("leading_rows", ("part", *order))})
+            WINDOW in_slice AS (PARTITION BY part, slice ORDER BY {by})
+        ), told AS (
+            SELECT *, sum(if(is_last, place, NULL)) OVER (PARTITION BY part, if(is_last, -1, slice) ORDER BY slice)
+                      - place AS earlier
+            FROM numbered
         )
-        {_limited("collapsed", [], f"if(latest, captured_at, NULL) DESC NULLS LAST, {order}")}"""
-
-
-def _stored_crawls() -> str:
-    selected = f"""(
-        SELECT urlkey, {_CRAWL} FROM (SELECT *, {_SCOPE} FROM capturelake_crawls WHERE {_accepted(_REFUSALS)})
-        WHERE {_IS_SELECTED} AND array_contains({_CHOSEN_CRAWLS}, crawl_id))"""
-    return _limited(selected, ["crawl_id"], _nulls_last(CRAWL_ORDER))
+        SELECT * FROM (SELECT *, max(earlier) OVER (PARTITION BY part, slice) + place - {skip} AS row_no FROM told)
+        WHERE row_no >= 1 AND (max_results IS NULL OR row_no <= {_LIMIT})"""
 
 
 def _answer_lines(lookups: str, request: str) -> str:
-    """Each row of ``lookups`` with every ``raw_line`` of the answer to its request."""
+    """Each row of ``lookups`` with its ``request`` and every ``raw_line`` of the answer."""
     content = "nvl2(answer.error, raise_error('The index request failed: ' || answer.error), answer.content)"
     return f"""
         SELECT *, encode(line, 'ISO-8859-1') AS raw_line
-        FROM (SELECT *, capturelake_download({request}, NULL, NULL, timeout) AS answer FROM ({lookups}))
+        FROM (SELECT *, capturelake_download(request, NULL, NULL, {argument("timeout")}) AS answer
+              FROM (SELECT *, {request} AS request FROM ({lookups})))
         LATERAL VIEW explode(split(decode({content}, 'ISO-8859-1'), '\\n')) AS line"""
 
 
-def _asked_history(request: str) -> str:
-    lines = _answer_lines(f"SELECT {_HISTORY_LOOKUP} FROM range(1) WHERE {_accepted(_HISTORY_REFUSALS)}", request)
-    line = index_lines.split_history_line.sql("raw_line", f"array({quote_all(CDX_FIELDS)})")
+def _asked_history(signature: Signature, request: str) -> str:
+    lines = _answer_lines(f"SELECT {signature.lookup()} FROM range(1)", request)
+    line = index_lines.split_history_line.sql("raw_line", requests.requested_fields.sql("request"))
     parsed = f"SELECT {', '.join(index_lines.history_fields('parts'))} FROM (SELECT {line} AS parts FROM ({lines}))"
     return f"SELECT {_HISTORY} FROM ({parsed}) WHERE problem IS NULL"
 
 
-def _asked_crawls(request: str) -> str:
-    lookups = f"SELECT explode({_CHOSEN_CRAWLS}) AS crawl_id, {_CRAWL_LOOKUP} FROM capturelake_catalog"
-    lines = _answer_lines(f"{lookups} WHERE {_accepted(_REFUSALS)}", request)
+def _asked_crawls(signature: Signature, request: str, chosen: str) -> str:
+    lines = _answer_lines(f"SELECT *, {signature.lookup()} FROM (SELECT explode({chosen}) AS crawl_id)", request)
     split = f"SELECT *, {index_lines.split_crawl_line.sql('raw_line')} AS parts FROM ({lines})"
     parsed = f"SELECT crawl_id, {', '.join(index_lines.crawl_fields('parts'))} FROM ({split})"
     return f"SELECT {_CRAWL} FROM ({parsed}) WHERE problem IS NULL"
 
 
-def _stored_bodies() -> str:
-    return f"""
-        SELECT *, nvl2(bytes, NULL, '{NOT_STORED}') AS error FROM returned LEFT JOIN (
-            SELECT url, captured_at, first(body) AS bytes
-            FROM capturelake_bodies LEFT SEMI JOIN returned USING (url, captured_at)
-            WHERE {HAS_ADDRESS} GROUP BY url, captured_at
-        ) USING (url, captured_at)"""
-
-
-def _stored_ranges() -> str:
-    """Under a small limit, the wanted files are picked out as the table is scanned, so the others are not shuffled."""
+def _maybe_returned(table: str, *keys: str) -> str:
+    """The rows that a returned capture may want, picked out at the scan as by ``relational.maybe_matching``."""
+    word, bits = filter_word.sql(*keys), filter_bits.sql(*keys)
     return f"""
-        SELECT *, '{MISSING_FILE}' AS error FROM returned LEFT JOIN (
-            SELECT filename, byte_offset, length,
-                   first(substring(file_bytes, int(least(byte_offset, length(file_bytes))) + 1,
-                                   int(least(length, length(file_bytes))))) AS bytes
-            FROM capturelake_warcs JOIN returned USING (filename)
-            WHERE {HAS_POINTER} AND (max_results IS NULL OR max_results > 1000
-                                     OR array_contains((SELECT collect_set(filename) FROM returned), filename))
-            GROUP BY filename, byte_offset, length
-        ) USING (filename, byte_offset, length)"""
+        SELECT /*+ BROADCAST(noted) */ * FROM {table}
+        LEFT SEMI JOIN (SELECT {word} AS word, bit_or({bits}) AS bits FROM returned GROUP BY word) AS noted
+        ON word = {word} AND bits | {bits} = bits"""
 
 
-def _downloaded(url: str, byte_range: str) -> str:
-    fetched = f"SELECT *, capturelake_download({url}, {byte_range}, timeout) AS download FROM returned"
-    return f"SELECT *, download.content AS bytes, download.error FROM ({fetched})"
+def _joined_to(stored: str, *keys: str) -> str:
+    """Joining on a hash as well lets Spark split a hot key, as in ``relational.splittable_join``."""
+    hashes = " = ".join(f"xxhash64({', '.join(f'{side}.{key}' for key in keys)})" for side in ("returned", "held"))
+    return f"returned LEFT JOIN ({stored}) AS held ON {hashes}" + "".join(f" AND returned.{k} = held.{k}" for k in keys)
 
 
-def _replayed_bodies(service: str) -> str:
-    url = requests.replay_url.sql("url", "captured_at", service)
-    return _downloaded(f"if({HAS_ADDRESS}, {url}, NULL)", "NULL, NULL")
+def _stored_bodies() -> str:
+    bodies = f"""SELECT url, captured_at, first(body) AS bytes
+                 FROM ({_maybe_returned("capturelake_bodies", *SNAPSHOT_ADDRESS)})
+                 WHERE {HAS_ADDRESS} GROUP BY url, captured_at"""
+    error = f"nvl2(bytes, NULL, '{NOT_STORED}')"
+    return f"SELECT returned.*, bytes, {error} AS error FROM {_joined_to(bodies, *SNAPSHOT_ADDRESS)}"
 
 
-def _downloaded_ranges(service: str) -> str:
-    url = f"{quote(service.rstrip('/'))} || '/' || filename"
-    return _downloaded(f"if({HAS_POINTER}, {url}, NULL)", "byte_offset, length")
+def _stored_ranges() -> str:
+    """Grouping tells Spark that a name has one file, so it leaves the join out if no content is selected."""
+    wanted = _maybe_returned("capturelake_warcs", "filename")
+    files = f"SELECT filename, first(file_bytes) AS whole FROM ({wanted}) GROUP BY filename"
+    cut = "substring(whole, int(least(byte_offset, length(whole))) + 1, int(least(length, length(whole))))"
+    return f"""SELECT returned.*, if({HAS_POINTER.replace("filename", "returned.filename")}, {cut}, NULL) AS bytes,
+                      string(NULL) AS error
+               FROM {_joined_to(files, "filename")}"""
+
+
+def _fetched(call: str, tasks: int, *address: str) -> str:
+    spread = f"SELECT /*+ REPARTITION({tasks}, {', '.join(address)}) */ * FROM returned"
+    fetched = f"SELECT *, {call} AS answer FROM (SELECT * FROM ({spread}) SORT BY {', '.join(address)})"
+    return f"SELECT *, answer.content AS bytes, answer.error FROM ({fetched})"
+
+
+def _replayed_bodies(service: str, client: Client) -> str:
+    url = f"if({HAS_ADDRESS}, {requests.replay_url.sql(*SNAPSHOT_ADDRESS, service)}, NULL)"
+    return _fetched(f"capturelake_download({url}, NULL, NULL, {argument('timeout')})", client.tasks, *SNAPSHOT_ADDRESS)
+
+
+def _fetched_ranges(location: str, client: Client) -> str:
+    name = f"if({HAS_POINTER}, filename, NULL)"
+    if is_service(location):
+        url = f"{quote(location.rstrip('/'))} || '/' || {name}"
+        call = f"capturelake_download({url}, byte_offset, length, {argument('timeout')})"
+    else:
+        call = f"capturelake_read_range({name}, byte_offset, length)"
+    return _fetched(call, client.tasks, "filename", "byte_offset")

@@ -3,14 +3,25 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from capturelake.plans.sql_functions import call_table_function, register_data_folder
+from capturelake.plans.sql_functions import call_table_function, register_data_folder, register_table_functions
+from capturelake.sources.catalog import catalog_in
+from capturelake.sources.datasets import load
 from tests.support.brute_force.content import record, snapshot
 from tests.support.brute_force.lookups import crawl_answer, history_answer
-from tests.support.brute_force.tables import CRAWL, HISTORY, pick
+from tests.support.brute_force.tables import CRAWL, HISTORY, pick, table
 from tests.support.rows import assert_same_rows, plan_of, tuples, utc, values
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
+FILTERS = (
+    ("statuscode", "ne", "404"),
+    ("mimetype", "regex", "text/.*|unk"),
+    ("urlkey", "not_regex", ".*docs.*"),
+    ("url", "ne", "http://portal.example/"),
+    ("statuscode", "regex", "[23].."),
+)
+FILTERED = {"filters": [dict(zip(("field", "op", "operand"), entry)) for entry in FILTERS]}
+
 
 @pytest.fixture(scope="module", autouse=True)
 def registered(spark, awkward_dir):
@@ -38,6 +49,11 @@ def test_schemas_come_without_rows(spark):
     [
         ("'*.example', collapse => 'digest', max_results => 5000", {"collapses": ["digest"], "max_results": 5000}),
         ("'*.example', max_results => NULL", {"max_results": 10**9}),
+        (
+            "'*.example', collapse => 'timestamp:4', collapses => array('digest', 'statuscode'), skip_rows => 7",
+            {"collapses": ["timestamp:4", "digest", "statuscode"], "skip_rows": 7},
+        ),
+        (f"'*.example', filters => array{FILTERS}, skip_rows => 3", FILTERED | {"skip_rows": 3}),
         (
             "'*.example', latest => true, status => 404, to_ts => '2024-01-01T00:00:00Z'",
             {
@@ -62,6 +78,7 @@ def test_history_function_answers_like_a_lookup(spark, awkward_dir, arguments, l
             {"crawl_ids": ["", "CRAWL-2024-31"], "max_results": 2000},
         ),
         ("from_ts => '2021-01-01T00:00:00Z', max_results => 9", {"from_ts": utc("2021-01-01"), "max_results": 9}),
+        (f"filters => array{FILTERS}, field_names => array('url')", FILTERED),
     ],
 )
 def test_crawl_function_answers_like_a_lookup(spark, awkward_dir, arguments, lookup):
@@ -84,6 +101,12 @@ def test_debug_fills_in_the_request(spark):
         "https://history.example/search?url=portal.example%2F*&output=csv"
         "&fl=urlkey,timestamp,original,mimetype,statuscode,digest,length&limit=1&filter=statuscode%3A200"
     ]
+    narrow = call(debug=True, field_names=["url"], skip_rows=2, filters=[("url", "ne", "'")], collapses=["digest"])
+    assert values(narrow.select("request_url"))[0].endswith(
+        "&fl=original&limit=1&offset=2&filter=statuscode%3A200&filter=%21original%3A%27&collapse=digest"
+    )
+    with pytest.raises(PySparkException, match="latest must be of type BOOLEAN"):
+        plan_of(call(latest=1))
 
 
 @pytest.mark.parametrize(("function", "content"), [("history_index", "body:binary"), ("crawl_index", "file_bytes")])
@@ -105,8 +128,38 @@ def test_content_is_read_only_if_selected(spark, function, content):
         ("crawl_index('a.test', timeout => 'soon')", "soon"),
         ("crawl_index('a.test', max_results => -1)", "cannot be negative"),
         ("history_index('a.test', collapse => 'month')", "collapse must be"),
+        ("history_index('a.test', collapses => array('digest', NULL))", "collapse must be"),
+        ("history_index('a.test', collapses => array_repeat('digest', 4))", "most_collapses"),
+        ("history_index('a.test', skip_rows => -1)", "skip_rows cannot be negative"),
+        ("crawl_index('a.test', max_results => true)", "max_results must be of type BIGINT"),
+        ("crawl_index('a.test', max_results => 2.7)", "max_results must be of type BIGINT"),
+        ("crawl_index('a.test', debug => 7)", "debug must be of type BOOLEAN"),
+        ("crawl_index('a.test', to_ts => 'later')", "to_ts must be of type TIMESTAMP"),
+        ("crawl_index('a.test', field_names => array('year'))", "field_names must be among"),
+        ("crawl_index('a.test', filters => array(('url', 'regex', '(a')))", "A filter must be"),
+        ("crawl_index('a.test', filters => array(('size', 'eq', '1')))", "A filter must be"),
     ],
 )
 def test_bad_calls_are_refused_before_any_job(spark, call, message):
     with pytest.raises(PySparkException, match=message):
         plan_of(spark.sql(f"SELECT url FROM {call}"))
+
+
+@pytest.mark.parametrize("call", ["history_index('*.example', collapse => 'digest',", "crawl_index('*.example',"])
+def test_no_call_uses_one_task_or_scans_the_index_more_than_twice(spark, call):
+    for columns, scans in (("url", 1), ("response", 3)):
+        plan = plan_of(spark.sql(f"SELECT {columns} FROM {call} max_results => 1000000)"))
+        assert plan.count("FileScan") == scans and "SinglePartition" not in plan
+
+
+def test_records_may_come_from_a_folder(spark, awkward_dir, tmp_path):
+    for row in table(awkward_dir, "warc_files"):
+        (tmp_path / row["filename"]).parent.mkdir(exist_ok=True)
+        (tmp_path / row["filename"]).write_bytes(row["file_bytes"])
+    session = spark.newSession()
+    tables = (load(session, awkward_dir, name) for name in ("history_captures", "replay_bodies", "crawl_captures"))
+    register_table_functions(session, *tables, str(tmp_path), catalog_in(session, awkward_dir))
+    result = session.sql("SELECT response.body, response.error FROM crawl_index('*.example', max_results => 5000)")
+    rows = crawl_answer(awkward_dir, {"url_pattern": "*.example", "max_results": 5000})
+    expected = (record(awkward_dir, row) for row in rows)
+    assert_same_rows(result, [(parsed.get("body"), error) for parsed, error in expected])
