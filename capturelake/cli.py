@@ -39,6 +39,7 @@ JOBS = (
     lookups.look_up_crawls,
     lookups.look_up_history_live,
     lookups.look_up_crawls_live,
+    lookups.sync_history,
     lookups.look_up_history_content,
     lookups.look_up_crawl_content,
     lookups.download_latest_records,
@@ -49,6 +50,8 @@ JOBS = (
     exports.export_urls,
     exports.export_bodies,
     exports.export_warc_subset,
+    exports.pack_snapshots,
+    exports.restore_sites,
     crawl_lines.stream_crawl_lines,
     history.stream_latest_snapshots,
     history.stream_site_counts,

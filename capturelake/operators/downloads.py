@@ -1,5 +1,7 @@
 """Reading the log of a bulk download: how each download ended, and what is still to do."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,18 @@ def is_refusal(failure: str) -> str:
 
 
 def download_outcomes(attempts: DataFrame, timeout: int = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
-    """Hold each logged download against the policy: its ``attempts``, ``spent_ms`` and ``error``, null on success.
+    """Hold each logged download against the policy: its ``attempts``, ``spent_ms`` and ``error``, null on success."""
+    return policy_outcomes(attempts, ["fetch_id"], timeout, HAS_ADDRESS)
+
+
+def policy_outcomes(attempts: DataFrame, keys: Sequence[str], timeout: int, has_address: str = "true") -> DataFrame:
+    """Like :func:`download_outcomes`, for any log in which the columns ``keys`` tell the downloads apart.
 
     The log is folded into one row of fixed width per download, however often it repeats itself.
     """
     numbers = range(1, len(WAITS_MS) + 1)
-    downloads = attempts.groupBy("fetch_id").agg(
-        F.expr(f"min_by({HAS_ADDRESS}, attempt) AS has_address"),
+    downloads = attempts.groupBy(*keys).agg(
+        F.expr(f"min_by({has_address}, attempt) AS has_address"),
         *(F.expr(f"max(bigint(coalesce(elapsed_ms, 0))) FILTER (WHERE attempt = {n}) AS elapsed_{n}") for n in numbers),
         *(F.expr(f"max(failure) FILTER (WHERE attempt = {n}) AS failure_{n}") for n in numbers),
     )
@@ -48,7 +55,7 @@ def download_outcomes(attempts: DataFrame, timeout: int = DEFAULT_TIMEOUT_SECOND
             endings[is_refusal.sql("failure_1")] = ending(1, "failure_1")
     gave_up = ending(numbers[-1], f"printf({quote(GAVE_UP)}, failure_{numbers[-1]})")
     cases = " ".join(f"WHEN {condition} THEN {result}" for condition, result in endings.items())
-    return downloads.selectExpr("fetch_id", f"CASE {cases} ELSE {gave_up} END AS ending").select("fetch_id", "ending.*")
+    return downloads.selectExpr(*keys, f"CASE {cases} ELSE {gave_up} END AS ending").select(*keys, "ending.*")
 
 
 def remaining_downloads(

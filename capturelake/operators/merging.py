@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capturelake.operators.relational import hashed_groups, newest, sort_key
+from capturelake.operators.relational import hashed_groups, maybe_matching, newest, sort_key
 from capturelake.operators.selection import has_time
 from capturelake.schemas import CRAWL_COLUMNS, HISTORY_COLUMNS, SNAPSHOT_ADDRESS
+from capturelake.session import materialize
 
 # The values of a capture, in the order in which they decide between stored rows that disagree.
 _HISTORY_VALUES = ("digest", "mimetype", "statuscode", "length", "urlkey")
@@ -51,6 +52,18 @@ def merge_crawls(stored: DataFrame, received: DataFrame) -> DataFrame:
     return merged.select(*CRAWL_COLUMNS, _action(_CRAWL_VALUES).alias("action"))
 
 
+def unknown_captures(answers: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per URL and time in the ``answers`` to lookups that is not ``stored``, with its number of ``lookups``.
+
+    Lookups ask for different fields, so each field has the least value that any answer gives for it.
+    """
+    address = list(SNAPSHOT_ADDRESS)
+    values = (F.min(name).alias(name) for name in _HISTORY_VALUES)
+    lookups = F.count_distinct("lookup_id").alias("lookups")
+    found = materialize(answers.dropna(subset=address).groupBy(*address).agg(*values, lookups))
+    return found.join(maybe_matching(stored, found, address).select(*address).distinct(), address, "left_anti")
+
+
 def _side_by_side(
     stored: DataFrame,
     received: DataFrame,

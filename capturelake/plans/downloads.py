@@ -27,23 +27,30 @@ def _publish_with_failures(fetched: DataFrame, index_columns: list[str], output:
     return stored
 
 
-def fetch_snapshots(spark: SparkSession, index: str, bodies: str, output: str, client: Client = Client()) -> DataFrame:
+def fetch_snapshots(
+    spark: SparkSession, index: str, bodies: str, output: str, client: Client = Client(), recordings: str = ""
+) -> DataFrame:
     """Write every history capture with its ``response`` to ``captures``, and the failures to ``failed`` as well.
 
-    ``bodies`` is a table or the address of a replay service. Pass ``<output>/failed`` as the index of a later try.
+    ``bodies`` is a table or the address of a replay service, whose answers may be taken from ``recordings``. Pass
+    ``<output>/failed`` as the index of a later try.
     """
     captures = read_table(spark, index, "history_captures")
-    fetched = attach_snapshots(captures, open_bodies(spark, bodies, client, selective=False), **size_and_sha256("body"))
+    store = open_bodies(spark, bodies, client, selective=False, recordings=recordings)
+    fetched = attach_snapshots(captures, store, **size_and_sha256("body"))
     return _publish_with_failures(fetched, captures.columns, output)
 
 
-def fetch_records(spark: SparkSession, index: str, warcs: str, output: str, client: Client = Client()) -> DataFrame:
+def fetch_records(
+    spark: SparkSession, index: str, warcs: str, output: str, client: Client = Client(), recordings: str = ""
+) -> DataFrame:
     """Write every crawl capture with its ``warc`` and ``response`` to ``captures``, and the failures to ``failed`` too.
 
-    ``warcs`` is a table of files, a folder of files or the address of a service that answers range requests.
+    ``warcs`` is a table of files, a folder of files or the address of a service that answers range requests, whose
+    answers may be taken from ``recordings``.
     """
     captures = read_table(spark, index, "crawl_captures")
-    store = open_warcs(spark, warcs, client, selective=False)
+    store = open_warcs(spark, warcs, client, selective=False, recordings=recordings)
     record_size = F.length("record").cast("bigint")
     fetched = attach_records(captures, store, record_size=record_size, **size_and_sha256("response.body"))
     return _publish_with_failures(fetched, captures.columns, output)

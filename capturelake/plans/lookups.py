@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capturelake.functions.requests import CRAWL_SERVICE, HISTORY_SERVICE
-from capturelake.operators.content import attach_records, attach_snapshots, with_record_fields
+from capturelake.functions.requests import CRAWL_SERVICE, HISTORY_SERVICE, REPLAY_SERVICE
+from capturelake.operators.content import attach_records, attach_snapshots, decoded, size_and_sha256, with_record_fields
 from capturelake.operators.crawls import select_crawls
 from capturelake.operators.lookups import answer_crawl_lookups, answer_history_lookups
 from capturelake.operators.manifests import crawl_manifest, history_manifest
 from capturelake.operators.matching import newest_matches
+from capturelake.operators.merging import unknown_captures
 from capturelake.operators.validation import check_crawl_lookups, check_history_lookups, refused
+from capturelake.schemas import SNAPSHOT_ADDRESS
 from capturelake.session import materialize
 from capturelake.sinks.tables import publish
 from capturelake.sources.catalog import read_catalog
 from capturelake.sources.datasets import read_table, spread
-from capturelake.sources.http import Client
-from capturelake.sources.index_services import ask_crawl_service, ask_history_service
-from capturelake.sources.stores import open_bodies, open_warcs
+from capturelake.sources.http import Client, FetchError, is_service
+from capturelake.sources.index_services import answer_lines, crawl_captures_in, history_captures_in, unanswered
+from capturelake.sources.recordings import NOT_RECORDED
+from capturelake.sources.stores import open_bodies, open_index, open_warcs
 
 NO_CAPTURE = "no_capture"
 
@@ -77,19 +80,77 @@ def look_up_crawls(spark: SparkSession, lookups: str, index: str, catalog: str,
 
 
 def look_up_history_live(
-    spark: SparkSession, lookups: str, service: str, output: str, client: Client = Client()
+    spark: SparkSession, lookups: str, service: str, output: str, client: Client = Client(), recordings: str = ""
 ) -> DataFrame:
-    """Put history lookups to an index service and write its answers to ``captures``; invalid ones go to ``refused``."""
-    manifest = history_manifest(_history_lookups(spark, lookups, output), service)
-    return publish(ask_history_service(manifest, client), f"{output}/captures")
+    """Put history lookups to an index service and write its answers to ``captures``; invalid ones go to ``refused``.
+
+    A request that fails for good fails the job. With ``recordings`` the answers are taken from that table, and
+    requests that it does not hold go to ``unrecorded``.
+    """
+    manifest = materialize(history_manifest(_history_lookups(spark, lookups, output), service))
+    answers = _without_failure(answer_lines(manifest, open_index(spark, client, recordings)), output)
+    return publish(history_captures_in(answers), f"{output}/captures")
 
 
 def look_up_crawls_live(
-    spark: SparkSession, lookups: str, catalog: str, service: str, output: str, client: Client = Client()
+    spark: SparkSession,
+    lookups: str,
+    catalog: str,
+    service: str,
+    output: str,
+    client: Client = Client(),
+    recordings: str = "",
+) -> DataFrame:
+    """Put crawl lookups to an index service and write its answers to ``captures``; invalid ones go to ``refused``.
+
+    Failures and ``recordings`` are treated as for history lookups.
+    """
+    asked = _crawl_lookups(spark, lookups, output)
+    manifest = materialize(crawl_manifest(asked, read_catalog(spark, catalog, client), service))
+    answers = _without_failure(answer_lines(manifest, open_index(spark, client, recordings)), output)
+    return publish(crawl_captures_in(answers), f"{output}/captures")
+
+
+def _without_failure(answers: DataFrame, output: str) -> DataFrame:
+    """A partial index would look like a complete one, so nothing is published after a failed request."""
+    missing = unanswered(answers)
+    for failed in missing.where(F.col("error") != NOT_RECORDED).take(1):
+        raise FetchError(f"The request {failed.request_url} failed: {failed.error}")
+    publish(missing.drop("error"), f"{output}/unrecorded")
+    return answers
+
+
+def sync_history(
+    spark: SparkSession,
+    lookups: str,
+    index: str,
+    output: str,
+    index_service: str = HISTORY_SERVICE,
+    replay_service: str = REPLAY_SERVICE,
+    client: Client = Client(),
+    index_recordings: str = "",
+    content_recordings: str = "",
 ) -> DataFrame:
-    """Put crawl lookups to an index service and write its answers to ``captures``; invalid ones go to ``refused``."""
-    manifest = crawl_manifest(_crawl_lookups(spark, lookups, output), read_catalog(spark, catalog, client), service)
-    return publish(ask_crawl_service(manifest, client), f"{output}/captures")
+    """Bring a stored history up to date: ask the remote index, and download the captures that ``index`` lacks.
+
+    They go to ``captures`` with the number of ``lookups`` that found them, and their decoded content to ``bodies``.
+    Invalid lookups go to ``refused``, those without an answer to ``unanswered``, and failed downloads to ``failed``,
+    which can be the index of a later try. The result has a row for every new capture.
+    """
+    if not is_service(replay_service):
+        raise ValueError(f"Bodies are downloaded from an HTTP address, not from {replay_service}")
+    manifest = materialize(history_manifest(_history_lookups(spark, lookups, output), index_service))
+    answers = answer_lines(manifest, open_index(spark, client, index_recordings))
+    publish(unanswered(answers), f"{output}/unanswered")
+    stored = read_table(spark, index, "history_captures")
+    new = publish(unknown_captures(history_captures_in(answers), stored), f"{output}/captures")
+
+    store, address = open_bodies(spark, replay_service, client, recordings=content_recordings), list(SNAPSHOT_ADDRESS)
+    served = materialize(store.fetch(new.select(*address)).select(*address, "tries", "error", "body"))
+    content = served.where("error IS NULL").withColumn("body", decoded("body")).withColumns(size_and_sha256("body"))
+    bodies = publish(content.drop("error"), f"{output}/bodies")
+    failed = publish(new.join(served.where("error IS NOT NULL").drop("body"), address), f"{output}/failed")
+    return new.join(bodies.drop("body"), address).unionByName(failed, allowMissingColumns=True)
 
 
 def look_up_history_content(

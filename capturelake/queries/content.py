@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capturelake.functions.html import select_texts
+from capturelake.functions.requests import REPLAY_SERVICE, WARC_SERVICE
 from capturelake.operators import content, page_content
 from capturelake.operators.content import size_and_sha256
+from capturelake.operators.crawls import select_crawls
 from capturelake.operators.downloads import download_outcomes
-from capturelake.operators.selection import in_years, is_html_page, is_success
+from capturelake.operators.selection import in_years, is_html_page, is_success, on_host, url_matches, with_urlkey
 from capturelake.operators.warc_files import list_members
 from capturelake.plans import downloads
 from capturelake.schemas import RECORD_ADDRESS, SNAPSHOT_ADDRESS
 from capturelake.session import scratch_location
+from capturelake.sinks.tables import publish
 from capturelake.sources.bodies import BodyTable
+from capturelake.sources.catalog import catalog_in
 from capturelake.sources.datasets import load, locations, spread
 from capturelake.sources.http import DEFAULT_TIMEOUT_SECONDS
 from capturelake.sources.warc import WarcTable
@@ -73,6 +77,21 @@ def resume_snapshot_download(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.plan_remaining_downloads(spark, *inputs, scratch_location(spark, "remaining"))
 
 
+def live_content_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A blog's history and a domain's records in the latest crawl, downloaded as the services' recordings answer."""
+    output, (recordings,) = scratch_location(spark, "downloads"), locations(data_dir, "content_answers")
+    latest_crawl = with_urlkey(select_crawls(load(spark, data_dir, "crawl_captures"), catalog_in(spark, data_dir)))
+    publish(load(spark, data_dir, "history_captures").where(on_host("blog.portal.example")), f"{output}/pages")
+    publish(latest_crawl.where(url_matches("*.portal.example")), f"{output}/records")
+
+    history = downloads.fetch_snapshots(
+        spark, f"{output}/pages", REPLAY_SERVICE, f"{output}/history", recordings=recordings
+    )
+    crawl = downloads.fetch_records(spark, f"{output}/records", WARC_SERVICE, f"{output}/crawl", recordings=recordings)
+    columns = (*SNAPSHOT_ADDRESS, *_FETCHED)
+    return history.selectExpr("'history' AS archive", *columns).union(crawl.selectExpr("'crawl'", *columns))
+
+
 def warc_range_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crawl capture with a summary of the record in its byte range, or why that cannot be read."""
     inputs = locations(data_dir, "crawl_captures", "warc_files")

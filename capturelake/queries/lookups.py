@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from capturelake.functions.requests import CRAWL_SERVICE, HISTORY_SERVICE
 from capturelake.operators.content import size_and_sha256
 from capturelake.operators.crawls import crawls_in_period
 from capturelake.operators.matching import count_matches
@@ -9,7 +10,7 @@ from capturelake.plans import lookups
 from capturelake.plans.sql_functions import register_data_folder
 from capturelake.session import scratch_location
 from capturelake.sources.catalog import catalog_in
-from capturelake.sources.datasets import load, locations
+from capturelake.sources.datasets import load, location_of, locations
 
 _HISTORY_INPUTS = ("history_lookups", "history_captures")
 _CRAWL_INPUTS = ("crawl_lookups", "crawl_captures", "catalog_fetches")
@@ -55,6 +56,26 @@ def crawl_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.look_up_crawls(spark, *locations(data_dir, *_CRAWL_INPUTS), scratch_location(spark, "answers"))
 
 
+def live_index_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the index services of both archives answer to all lookups, taken from the recordings of their answers."""
+    output, recordings = scratch_location(spark, "answers"), location_of(data_dir, "index_answers")
+    history_inputs = location_of(data_dir, "history_lookups"), HISTORY_SERVICE
+    crawl_inputs = *locations(data_dir, "crawl_lookups", "catalog_fetches"), CRAWL_SERVICE
+    history = lookups.look_up_history_live(spark, *history_inputs, f"{output}/history", recordings=recordings)
+    crawl = lookups.look_up_crawls_live(spark, *crawl_inputs, f"{output}/crawl", recordings=recordings)
+    return history.selectExpr("'history' AS archive", "*").unionByName(
+        crawl.selectExpr("'crawl' AS archive", "*"), allowMissingColumns=True
+    )
+
+
+def history_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captures that the remote history knows and the stored one lacks, each with how its download went."""
+    inputs, output = locations(data_dir, *_HISTORY_INPUTS), scratch_location(spark, "sync")
+    answers, content = locations(data_dir, "index_answers", "content_answers")
+    synced = lookups.sync_history(spark, *inputs, output, index_recordings=answers, content_recordings=content)
+    return synced.selectExpr("url", "captured_at", "lookups", "tries AS attempts", "body_size", "body_sha256", "error")
+
+
 def lookup_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the lookups of both archives that ask for content, each with a summary of its body."""
     output = scratch_location(spark, "content")
@@ -90,3 +111,30 @@ def sql_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM crawl_index(url_pattern => '*.portal.example')
         """
     )
+
+
+def sql_filtered_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three calls of the SQL table functions with filters, collapses and an offset, each beside its request."""
+    register_data_folder(spark, data_dir)
+    columns = "url, captured_at, statuscode, request_url"
+    shown = "debug => true, field_names => array('url', 'timestamp', 'statuscode')"
+    return spark.sql(
+        rf"""
+        SELECT 'missing' AS call_name, {columns}
+        FROM history_index('*.example', filters => array(('statuscode', 'eq', '404')), max_results => 10, {shown})
+        UNION ALL
+        SELECT 'versions', {columns}
+        FROM history_index(
+            '*.portal.example',
+            filters => array(('statuscode', 'regex', '(200|301|302)'), ('mimetype', 'ne', 'application/pdf'),
+                             ('urlkey', 'not_regex', r'.*\?.*')),
+            collapses => array('timestamp:8', 'digest'), skip_rows => 50, max_results => 1000000000, {shown})
+        UNION ALL
+        SELECT 'crawled', {columns}
+        FROM crawl_index(
+            '*.example',
+            filters => array(('statuscode', 'ne', '404'), ('mimetype', 'regex', 'text/.*'),
+                             ('url', 'not_regex', '.*/docs/.*')),
+            max_results => 1000000000, {shown})
+        """
+    )

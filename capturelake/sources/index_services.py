@@ -1,40 +1,64 @@
-"""Sending request manifests to index services, and reading the answers as captures tagged by lookup.
-
-A request that still fails after its retries fails the job, because a partial index would look like a complete one.
-"""
+"""Putting request manifests to index services, and reading the answers as captures tagged by lookup."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capturelake.functions.requests import requested_fields
 from capturelake.operators.relational import splittable_join
-from capturelake.schemas import CDX_FIELDS, CRAWL_COLUMNS, HISTORY_COLUMNS
+from capturelake.schemas import CRAWL_COLUMNS, HISTORY_COLUMNS
+from capturelake.session import materialize
 from capturelake.sources.http import Client
 from capturelake.sources.index_lines import parse_crawl_lines, parse_history_lines, usable
 
+_LINES = "request_url string, line_no bigint, raw_line binary, error string"
+
+
+class IndexSource(Protocol):
+    """Anything that can answer index requests."""
+
+    def lines(self, requests: DataFrame) -> DataFrame:
+        """For each distinct ``request_url``: every ``raw_line`` with its ``line_no`` from 1, or one ``error``."""
+
+
+@dataclass(frozen=True)
+class IndexService:
+    """The services that the requests name."""
+
+    client: Client = Client()
+
+    def lines(self, requests: DataFrame) -> DataFrame:
+        def ask(request: dict) -> Iterator[tuple]:
+            url = request["request_url"]
+            content, error = self.client.download(url)
+            if error:
+                yield url, None, None, error
+            else:
+                yield from ((url, number, line, None) for number, line in enumerate(content.split(b"\n"), 1) if line)
+
+        return self.client.for_each(requests, ask, _LINES)
+
 
-def answer_lines(manifest: DataFrame, client: Client) -> DataFrame:
-    """Each manifest row with every ``raw_line`` of its answer and a ``line_no`` from 1. Equal requests go out once."""
+def answer_lines(manifest: DataFrame, source: IndexSource) -> DataFrame:
+    """Each manifest row with the lines of its answer or with its ``error``. Equal requests go out once, and now."""
+    lines = materialize(source.lines(manifest.select("request_url").distinct()))
+    return splittable_join(manifest, lines, ["request_url"])
 
-    def ask(request: dict) -> Iterator[tuple]:
-        url = request["request_url"]
-        return ((url, number, line) for number, line in enumerate(client.require(url).split(b"\n"), 1) if line)
 
-    requests = manifest.select("request_url").distinct()
-    lines = client.for_each(requests, ask, "request_url string, line_no bigint, raw_line binary")
-    # Spark would judge the answers by the size of the requests, and might broadcast them on that guess.
-    return splittable_join(manifest, lines.hint("merge"), ["request_url"])
+def unanswered(answers: DataFrame) -> DataFrame:
+    """The manifest rows among :func:`answer_lines` that got no answer, with the ``error``."""
+    return answers.where("error IS NOT NULL").drop("line_no", "raw_line")
 
 
-def ask_history_service(manifest: DataFrame, client: Client = Client()) -> DataFrame:
-    """The captures with which the history index answers a manifest; fields that were not asked for are null."""
-    asked = F.nullif(F.regexp_extract("request_url", "&fl=([^&]*)", 1), F.lit(""))
-    field_names = F.coalesce(F.split(asked, ","), F.lit(list(CDX_FIELDS)))
-    lines = answer_lines(manifest.withColumn("field_names", field_names), client)
+def history_captures_in(answers: DataFrame) -> DataFrame:
+    """The captures in answers of the history index; fields that were not asked for are null."""
+    lines = answers.where(F.isnull("error")).withColumn("field_names", requested_fields("request_url"))
     return usable(parse_history_lines(lines)).select("lookup_id", "line_no", *HISTORY_COLUMNS)
 
 
-def ask_crawl_service(manifest: DataFrame, client: Client = Client()) -> DataFrame:
-    """The captures with which the crawl index answers a manifest; fields that were not asked for are ``''`` or 0."""
-    return usable(parse_crawl_lines(answer_lines(manifest, client))).select("lookup_id", "line_no", *CRAWL_COLUMNS)
+def crawl_captures_in(answers: DataFrame) -> DataFrame:
+    """The captures in answers of the crawl index; fields that were not asked for are ``''`` or 0."""
+    return usable(parse_crawl_lines(answers.where(F.isnull("error")))).select("lookup_id", "line_no", *CRAWL_COLUMNS)

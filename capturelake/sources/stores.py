@@ -1,15 +1,26 @@
-"""Opening a content store by its location."""
+"""Opening a source of content or index answers by its location."""
 
 from pyspark.sql import SparkSession
 
 from capturelake.sources.bodies import BodyStore, BodyTable, ReplayService
 from capturelake.sources.datasets import read_table
 from capturelake.sources.http import Client, is_service
+from capturelake.sources.index_services import IndexService, IndexSource
+from capturelake.sources.recordings import RecordedIndex, RecordedReplay, RecordedWarcs
 from capturelake.sources.warc import WarcFolder, WarcService, WarcStore, WarcTable
 
 
-def open_bodies(spark: SparkSession, location: str, client: Client = Client(), selective: bool = True) -> BodyStore:
-    """A replay service for an HTTP address, else a table of bodies."""
+def open_index(spark: SparkSession, client: Client = Client(), recordings: str = "") -> IndexSource:
+    """The index services, or the table of their ``recordings`` if one is named."""
+    return RecordedIndex(read_table(spark, recordings, "index_answers")) if recordings else IndexService(client)
+
+
+def open_bodies(
+    spark: SparkSession, location: str, client: Client = Client(), selective: bool = True, recordings: str = ""
+) -> BodyStore:
+    """A replay service for an HTTP address, or its ``recordings`` if they are named; else a table of bodies."""
+    if recordings:
+        return RecordedReplay(read_table(spark, recordings, "content_answers"), location, client.timeout)
     if is_service(location):
         return ReplayService(location, client)
     return BodyTable(read_table(spark, location, "replay_bodies"), selective)
@@ -22,6 +33,10 @@ def open_held_warcs(spark: SparkSession, location: str, selective: bool = True)
     return WarcFolder(spark, location)
 
 
-def open_warcs(spark: SparkSession, location: str, client: Client = Client(), selective: bool = True) -> WarcStore:
-    """A range service for an HTTP address, else the files held at the location."""
+def open_warcs(
+    spark: SparkSession, location: str, client: Client = Client(), selective: bool = True, recordings: str = ""
+) -> WarcStore:
+    """A range service for an HTTP address, or its ``recordings`` if they are named; else the files held there."""
+    if recordings:
+        return RecordedWarcs(read_table(spark, recordings, "content_answers"), location, client.timeout)
     return WarcService(location, client) if is_service(location) else open_held_warcs(spark, location, selective)

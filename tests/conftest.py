@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from capturelake.session import build_session
 from tests.support.awkward_archive import write_awkward_archive
+from tests.support.awkward_recordings import write_awkward_recordings
 
 # With these, small inputs get the plans of large ones: several partitions per shuffle and no broadcast.
 CLUSTER_LIKE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -63,6 +64,7 @@ def sample_dir(request: pytest.FixtureRequest) -> str:
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_archive(folder)
+    write_awkward_recordings(folder)
     return str(folder)
 
 

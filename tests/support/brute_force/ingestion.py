@@ -7,7 +7,11 @@ CDX_FIELDS = "urlkey timestamp original mimetype statuscode digest length".split
 
 
 def _history_lines(data_dir):
-    for line in table(data_dir, "history_lines"):
+    return read_history_lines(table(data_dir, "history_lines"))
+
+
+def read_history_lines(lines):
+    for line in lines:
         fields = [name for name in CDX_FIELDS if name in line["field_names"]]
         tokens = [repaired(token) for token in line["raw_line"].split()]
         if tokens and len(tokens) >= len(fields):
@@ -25,7 +29,11 @@ def _text(value):
 
 
 def _crawl_lines(data_dir):
-    for line in table(data_dir, "crawl_lines"):
+    return read_crawl_lines(table(data_dir, "crawl_lines"))
+
+
+def read_crawl_lines(lines):
+    for line in lines:
         try:
             entry = json.loads(repaired(line["raw_line"]))
         except ValueError:

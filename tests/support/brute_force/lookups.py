@@ -199,9 +199,9 @@ def _period(lookup):
     return [f"{name}={lookup[f'{name}_ts']:%Y%m%d%H%M%S}" for name in ("from", "to") if lookup[f"{name}_ts"]]
 
 
-def history_requests(data_dir):
+def history_requests(data_dir, lookups=None):
     wants = {"url": ["original"], "year": ["timestamp"], "month": ["timestamp"], "response": ["timestamp", "original"]}
-    for lookup in _valid(data_dir, "history"):
+    for lookup in lookups or _valid(data_dir, "history"):
         wanted = {field for name in _listed(lookup, "field_names") for field in wants.get(name, [name])}
         parts = [f"url={_encoded(lookup['url_pattern'])}", "output=csv"]
         parts += ["fl=" + ",".join(sorted(wanted, key=CDX_FIELDS.index))] * bool(wanted) + _period(lookup)
@@ -214,10 +214,10 @@ def history_requests(data_dir):
         yield lookup["lookup_id"], "https://history.example/search?" + "&".join(parts)
 
 
-def crawl_requests(data_dir):
+def crawl_requests(data_dir, lookups=None):
     spelling = {"mimetype": "mime", "statuscode": "status"}
     signs = {"eq": "=", "ne": "!", "regex": "~", "not_regex": "!~"}
-    for lookup in _valid(data_dir, "crawl"):
+    for lookup in lookups or _valid(data_dir, "crawl"):
         asked, pointer = _listed(lookup, "field_names"), ["filename", "offset", "length"]
         names = [name for name in asked if name not in ("crawl_id", "warc", "response")]
         names += pointer * bool({*pointer, "warc", "response"} & set(asked)) + ["url"]
@@ -228,3 +228,22 @@ def crawl_requests(data_dir):
             parts.append("filter=" + _encoded(f"{signs[op]}{spelling.get(field, field)}:{operand}"))
         for crawl in _chosen_crawls(data_dir, lookup):
             yield lookup["lookup_id"], crawl, f"https://index.example/{crawl}-index?" + "&".join(parts)
+
+
+def sql_filtered_lookups(data_dir):
+    def lookup(pattern, filters, **settings):
+        unset = dict.fromkeys(("lookup_id", "from_ts", "to_ts", "latest", "skip_rows"))
+        shown = {"field_names": ["url", "timestamp", "statuscode"], "max_results": 10**9, "url_pattern": pattern}
+        entries = [dict(zip(("field", "op", "operand"), text.split())) for text in filters]
+        return unset | shown | settings | {"filters": entries}
+
+    versions = ["statuscode regex (200|301|302)", "mimetype ne application/pdf", r"urlkey not_regex .*\?.*"]
+    calls = {
+        "missing": lookup("*.example", ["statuscode eq 404"], max_results=10),
+        "versions": lookup("*.portal.example", versions, collapses=["timestamp:8", "digest"], skip_rows=50),
+        "crawled": lookup("*.example", ["statuscode ne 404", "mimetype regex text/.*", "url not_regex .*/docs/.*"]),
+    }
+    for name, ask in calls.items():
+        answer, requests = (crawl_answer, crawl_requests) if name == "crawled" else (history_answer, history_requests)
+        ((*_, request),) = requests(data_dir, [ask])
+        yield from ((name, *pick(row, "url captured_at statuscode"), request) for row in answer(data_dir, ask))

@@ -5,13 +5,16 @@ from importlib.resources import files
 import pytest
 
 from capturelake import queries
-from tests.support.brute_force import content, ingestion, lookups
+from tests.support.brute_force import content, ingestion, lookups, recordings
 from tests.support.rows import assert_same_rows, run_sql
 
 QUERIES = queries.by_name()
 STATED_IN_SQL = sorted(name for name in QUERIES if files(queries).joinpath("sql", f"{name}.sql").is_file())
 BRUTE_FORCE = {
-    name: getattr(module, name) for module in (content, ingestion, lookups) for name in QUERIES if hasattr(module, name)
+    name: getattr(module, name)
+    for module in (content, ingestion, lookups, recordings)
+    for name in QUERIES
+    if hasattr(module, name)
 }
 TESTED_BY_PROPERTIES = {
     "approx_crawl_overlap",
@@ -21,6 +24,8 @@ TESTED_BY_PROPERTIES = {
     "media_type_from_url",
     "page_change_forecast",
     "site_link_rank",
+    "site_restore",
+    "snapshot_warc_pack",
     "warc_subset_export",
 }
 
@@ -31,7 +36,9 @@ def test_no_query_goes_untested():
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_agrees_with_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(queries.equivalent_sql(name), data_dir))
+    expected = run_sql(queries.equivalent_sql(name), data_dir)
+    assert expected
+    assert_same_rows(QUERIES[name](spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("name", sorted(BRUTE_FORCE))
