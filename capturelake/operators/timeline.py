@@ -105,17 +105,19 @@ class Timelines:
             rows = rows.withColumns({"_hash": F.xxhash64("urlkey", *apart), "_day": day})
         rows = rows.withColumns({f"_own_{name}": F.expr(look.value) for name, look in looks.items()})
 
-        summaries = [look.summary(f"_own_{name}", order).alias(name) for name, look in looks.items()]
-        days = rows.where(self._is_hot()).groupBy(*groups).agg(*summaries)
-        other_days = days.select(
-            *groups, *(look.over(name, timeline, ["_day"]).alias(f"_far_{name}") for name, look in looks.items())
-        )
-
         results = {
             name: look.combine(look.over(f"_own_{name}", groups, order), F.col(f"_far_{name}"))
             for name, look in looks.items()
         }
         helpers = [f"_{side}_{name}" for side in ("own", "far") for name in looks]
+        if not self.hot_pages:
+            return rows.withColumns({f"_far_{name}": F.lit(None) for name in looks}).withColumns(results).drop(*helpers)
+
+        summaries = [look.summary(f"_own_{name}", order).alias(name) for name, look in looks.items()]
+        days = rows.where(self._is_hot()).groupBy(*groups).agg(*summaries)
+        other_days = days.select(
+            *groups, *(look.over(name, timeline, ["_day"]).alias(f"_far_{name}") for name, look in looks.items())
+        )
         return rows.join(other_days, groups, "left").withColumns(results).drop(*helpers)
 
     def _is_hot(self) -> Column:
