@@ -41,9 +41,13 @@ def bounded_sample(documents: DataFrame, size: int, per: Sequence[str] = ()) ->
     """
     if size < 1:
         raise ValueError(f"A sample holds at least one document: {size}")
-    draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
-    rows = documents.select(group_key(*per).alias("stratum"), draw.alias("draw"), *per, "text")
+    rows = documents.select(*per, "text", (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("draw"))
+    expected = 2 * size + 50
+    if not per:
+        return rows.where(F.col("draw") * rows.count() <= expected).orderBy("draw").limit(size).select("text")
+
+    rows = rows.withColumn("stratum", group_key(*per))
     counted = splittable_join(rows, materialize(rows.groupBy("stratum").count()), ["stratum"])
-    likely = counted.where(F.col("draw") * F.col("count") <= 2 * size + 50)
+    likely = counted.where(F.col("draw") * F.col("count") <= expected)
     place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw"))
     return likely.withColumn("place", place).where(F.col("place") <= size).select(*per, "text")
