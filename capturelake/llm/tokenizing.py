@@ -3,7 +3,6 @@
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,17 +18,13 @@ from capturelake.llm.batches import (
     byte_lengths,
     concatenated,
     cut_up,
-    memoized,
     readable,
     segment_numbers,
     segment_places,
 )
-
-TOKEN_ID = np.dtype("<u4")
+from capturelake.llm.byte_level import TOKEN_ID, ByteLevelVocabulary
 
 _PIECE_COLUMNS = "piece int, start bigint, length bigint, token_ids binary"
-# The tokenizer keeps some hundred bytes per token while it works.
-_BYTES_PER_CALL, _FRAGMENTS_PER_INPUT = 256 * 1024, 256
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_path: str | Path, capacity: int, end_id: int) -> DataFrame:
@@ -42,7 +37,8 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str | Path, capacity:
     if capacity < 1:
         raise ValueError(f"A piece holds at least one token: {capacity}")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    make_encoder = _fragment_encoder if _never_merges_across_words(json.loads(definition)) else _text_encoder
+    vocabulary = ByteLevelVocabulary.of(json.loads(definition))
+    make_encoder = vocabulary.encoder if vocabulary else _text_encoder
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -76,70 +72,9 @@ def _pieces(doc_ids: pa.Array, encoded: pa.Array, capacity: int, end_id: int) ->
     )
 
 
-def _never_merges_across_words(definition: dict) -> bool:
-    """Whether this is a plain byte-level BPE, whose own splitting makes every cut of :func:`_fragment_bounds`."""
-    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
-    return (
-        {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
-        and definition["normalizer"] is None
-        and model.get("type") == "BPE"
-        and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
-        and all(
-            token["content"].isascii()
-            and set(token["content"]).isdisjoint(" \n.,")
-            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
-            for token in definition["added_tokens"]
-        )
-    )
-
-
 def _text_encoder(tokenizer: Tokenizer) -> ArrayFunction:
     def encode(texts: pa.Array) -> pa.Array:
         encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return pa.array((np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings), pa.binary())
 
     return encode
-
-
-def _fragment_encoder(tokenizer: Tokenizer) -> ArrayFunction:
-    """The same ids as from whole texts, for a fraction of the work: a task tokenizes each distinct word only once."""
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-    # An added token takes no leading space. All white space beyond ASCII begins with the bytes C2 or E1 to E3.
-    added = tokenizer.get_added_tokens_decoder().values()
-    unsafe_starts = {0xC2, 0xE1, 0xE2, 0xE3, *(ord(token.content[0]) for token in added)}
-
-    def ids_of(fragments: list[str]) -> Iterator[int]:
-        inputs = [fragments[at : at + _FRAGMENTS_PER_INPUT] for at in range(0, len(fragments), _FRAGMENTS_PER_INPUT)]
-        encodings = tokenizer.encode_batch_fast(inputs, is_pretokenized=True, add_special_tokens=False)
-        return chain.from_iterable(encoding.ids for encoding in encodings)
-
-    @memoized
-    def encode_fragments(fragments: pa.Array) -> pa.Array:
-        calls = (fragments[rows].cast(pa.string()).to_pylist() for rows in bounded_slices(fragments, _BYTES_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(ids_of, calls)), TOKEN_ID)
-        return cut_up(ids, np.searchsorted(bounds_of(token_bytes[ids]), bounds_of(byte_lengths(fragments))))
-
-    def encode(texts: pa.Array) -> pa.Array:
-        data, text_bounds = concatenated(texts), bounds_of(byte_lengths(texts))
-        bounds = _fragment_bounds(data, text_bounds, unsafe_starts)
-        fragments = cut_up(data, bounds).dictionary_encode()
-        encoded = encode_fragments(fragments.dictionary).take(fragments.indices)
-        return cut_up(concatenated(encoded), bounds_of(byte_lengths(encoded))[np.searchsorted(bounds, text_bounds)])
-
-    return encode
-
-
-def _fragment_bounds(data: np.ndarray, text_bounds: np.ndarray, unsafe_starts: set[int]) -> np.ndarray:
-    """Cut between texts, before the space that leads a word, and between a letter and a stop, comma or line end."""
-    begins_word = data > ord(" ")
-    for byte in unsafe_starts:
-        begins_word &= data != byte
-    is_letter = (data | 0x20) - ord("a") < 26
-    ends_word = (data == ord(".")) | (data == ord(",")) | (data == ord("\n"))
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = (data[:-1] == ord(" ")) & begins_word[1:]
-    cuts[1:-1] |= is_letter[:-1] & ends_word[1:]
-    cuts[text_bounds] = True
-    return np.flatnonzero(cuts)
