@@ -4,6 +4,9 @@ A stage takes the session, the documents that its predecessor kept and the data
 their input with every column unchanged, whatever it is named. An empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from capturelake.llm import recipe
@@ -12,7 +15,8 @@ from capturelake.llm.mixing import mix_sources
 from capturelake.llm.near_dedup import drop_near_duplicates
 from capturelake.llm.quality import drop_low_quality
 from capturelake.llm.queries import read_documents
-from capturelake.session import Iteration
+from capturelake.session import Iteration, build_session
+from capturelake.sinks.tables import publish
 from capturelake.sources.datasets import spread
 
 
@@ -56,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = progress.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write where every piece goes to the table ``manifest``."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True)
+    options = parser.parse_args(arguments)
+    publish(run(SparkSession.getActiveSession() or build_session(), options.data_dir), f"{options.output}/manifest")
+
+
+if __name__ == "__main__":
+    main()

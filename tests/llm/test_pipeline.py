@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from capturelake.llm import queries
+from capturelake.sinks.tables import Table
 from tests.llm.corpora import words_of
 from tests.llm.test_near_dedup import plain_components, plain_fingerprint
 from tests.support.rows import tuples
@@ -21,7 +22,6 @@ QUERIES = (
     queries.page_main_texts,
     queries.near_duplicates,
     queries.language_model_scores,
-    corpus_pipeline.run,
 )
 
 
@@ -51,3 +51,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, corpus_dir, tmp_path):
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_an_empty_table_gives_no_rows(spark, empty_dir, query):
     assert tuples(query(spark, empty_dir)) == []
+
+
+def test_the_command_line_writes_an_empty_manifest_for_an_empty_table(spark, empty_dir, tmp_path):
+    corpus_pipeline.main(["--data-dir", empty_dir, "--output", str(tmp_path)])
+    assert tuples(Table(spark, f"{tmp_path}/manifest", "sequence_id bigint").read()) == []
