@@ -147,11 +147,12 @@ def with_record_fields(captures: DataFrame, store: WarcStore, **fields: Column)
         records = members.withColumns({"record": inflated["content"], "error": error})
         return _with_outcome(parse_records(records), fields, "member_length")
 
-    outcomes = _with_outcome(_read_and_parse(captures, store), fields, "member_length")
-    if _holds_bytes(outcomes):
+    blank_members = captures.selectExpr(*RECORD_ADDRESS, "0L AS member_length", "X'' AS data", "'' AS error")
+    if _holds_bytes(with_outcome(blank_members)):
         stored = store.read(wanted_ranges(captures), inflate=False)
         joined = _joined_as_stored(captures, stored, RECORD_ADDRESS, with_outcome)
     else:
+        outcomes = _with_outcome(_read_and_parse(captures, store), fields, "member_length")
         joined = splittable_join(captures, outcomes.select(*RECORD_ADDRESS, "_outcome"), RECORD_ADDRESS, "left")
     error = f"""CASE WHEN NOT {HAS_POINTER} THEN '{BAD_POINTER}'
                      WHEN _outcome IS NULL THEN '{MISSING_FILE}'

@@ -43,7 +43,7 @@ class Slices:
         """
         count = shuffle_partitions(rows.sparkSession)
         sample = prepare(partitioning_sample(rows, size))
-        points = sorted(sample.selectExpr(_row_bytes(sample, order)).toArrow()[0].to_pylist())
+        points = sorted(bytes(point) for (point,) in sample.selectExpr(_row_bytes(sample, order)).collect())
         return cls(order, sorted({points[len(points) * number // count] for number in range(1, count) if points}))
 
     def distribute(self, rows: DataFrame) -> DataFrame:

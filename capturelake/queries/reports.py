@@ -50,6 +50,8 @@ def capture_pairs(spark: SparkSession, data_dir: str, size: int = 100) -> DataFr
 
     Both sides are limited first, and meet in an equi-join on position, so the result has ``size ** 2`` rows at most.
     """
+    if not 1 <= size <= 1000:
+        raise ValueError(f"From 1 to 1000 captures of each kind can be paired, not {size}")
     captures = load(spark, data_dir, "crawl_captures")
 
     def first_with_status(status: int, side: str) -> DataFrame:
