@@ -1,5 +1,6 @@
 """Array helpers for the Arrow batches that Spark hands to Python tasks."""
 
+import gc
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from capturelake.llm.corpus import or_empty
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
 # Work on a slice of text needs some twenty times its size in memory.
-SLICE_BYTES = 6 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 _MEMO_BYTES = 48 * 1024 * 1024
 
 
@@ -31,20 +32,34 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
+def releasing(results: Iterator) -> Iterator:
+    """The results of a task, after which its memory goes back to the system.
+
+    Python workers outlive their tasks, and an idle one would keep its peak while the next kind of stage starts others.
+    """
+    yield from results
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(text: Column | str, start_task: Callable[[], ArrayFunction], result_type: str) -> Column:
     """One value per text, computed on slices of bounded size by the function that ``start_task`` makes for a task."""
 
-    @F.arrow_udf(result_type)
-    def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def per_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start_task()
         for texts in batches:
             for rows in bounded_slices(texts):
                 yield compute(texts[rows])
 
+    @F.arrow_udf(result_type)
+    def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return releasing(per_slice(batches))
+
     return per_text(readable(text))
 
 
-def bounded_slices(values: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
+def bounded_slices(values: pa.Array, size: int = _SLICE_BYTES) -> list[slice]:
     """Even ranges of rows that hold ``size`` bytes at most, besides their first value. No value is ever cut."""
     ends = np.cumsum(byte_lengths(values) + 1)
     if not len(ends):

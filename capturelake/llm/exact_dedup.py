@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from capturelake.llm.batches import releasing
 from capturelake.llm.corpus import boxed, or_empty
 from capturelake.operators.relational import splittable_join
 from capturelake.session import materialize
@@ -72,7 +73,8 @@ def _with_groups(documents: DataFrame, carried: Column, keep: Keep, normalise: N
         .sortWithinPartitions("head", "digest", "content", kept_first)
         .select("row", "content", F.monotonically_increasing_id().alias("position"))
     )
-    runs = materialize(ordered.mapInArrow(_mark_runs, ordered.schema.toNullable().add("run", "long")))
+    schema = ordered.schema.toNullable().add("run", "long")
+    runs = materialize(ordered.mapInArrow(lambda batches: releasing(_mark_runs(batches)), schema))
 
     # A range has two ends, so there are at most twice as many of these as there are partitions.
     ends = runs.where("position IS NULL").select("run", F.min("run").over(Window.partitionBy("content")).alias("group"))

@@ -21,7 +21,6 @@ from xxhash import xxh64_intdigest
 
 from capturelake.llm.backoff_automaton import BOUNDARY, BackoffAutomaton, NGrams
 from capturelake.llm.batches import (
-    SLICE_BYTES,
     bounded_slices,
     bounds_of,
     byte_lengths,
@@ -35,7 +34,7 @@ from capturelake.llm.batches import (
 )
 from capturelake.session import materialize, shuffle_partitions
 
-_TOKENS_PER_SHARD = 500_000
+_BLOCK_BYTES, _TOKENS_PER_SHARD = 6 * 1024 * 1024, 500_000
 _BLOCKS = "trained_on array<boolean>, stream binary, word_keys binary, tokens bigint, train_tokens bigint"
 _QUESTIONS = "block bigint, shard bigint, keys binary, counts binary"
 _ANSWERS = "block bigint, shard bigint, counts binary, distinct_seen bigint"
@@ -43,7 +42,7 @@ _SCORES = "trained_on boolean, n_tokens bigint, n_known bigint, unigram_score do
 
 
 def score_documents(
-    documents: DataFrame, training: Column, order: int = 3, block_bytes: int = SLICE_BYTES
+    documents: DataFrame, training: Column, order: int = 3, block_bytes: int = _BLOCK_BYTES
 ) -> DataFrame:
     """Score every row by a model of the rows for which ``training`` is true, with histories of ``order - 1`` tokens.
 

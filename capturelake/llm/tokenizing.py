@@ -19,6 +19,7 @@ from capturelake.llm.batches import (
     concatenated,
     cut_up,
     readable,
+    releasing,
     segment_numbers,
     segment_places,
 )
@@ -51,7 +52,8 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str | Path, capacity:
                 yield _pieces(batch["doc_id"][rows], encode(batch["text"][rows]), capacity, end_id)
 
     texts = documents.select("doc_id", readable("text").alias("text"))
-    return texts.mapInArrow(cut, StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE_COLUMNS)]))
+    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE_COLUMNS)])
+    return texts.mapInArrow(lambda batches: releasing(cut(batches)), schema)
 
 
 def _pieces(doc_ids: pa.Array, encoded: pa.Array, capacity: int, end_id: int) -> pa.RecordBatch:
