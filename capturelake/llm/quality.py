@@ -41,7 +41,7 @@ class QualityRules:
     repeated runs. Otherwise it is an outlier if it lies outside the ellipsoid that holds the share ``confidence`` of
     its group's estimated distribution. Estimates hold as long as the share ``coverage`` of a group is sound. A group
     of fewer than ``min_group`` different documents is judged by its language, and such a language by the whole corpus.
-    One task estimates from about ``block_size`` documents at most.
+    A block that is estimated in one piece holds about ``block_size`` documents at most.
     """
 
     min_words: int = 20
@@ -49,7 +49,7 @@ class QualityRules:
     confidence: float = 0.9999
     coverage: float = 0.75
     min_group: int = 50
-    block_size: int = 20_000
+    block_size: int = 1_000
 
     def __post_init__(self) -> None:
         if not (0.5 <= self.coverage < 1 and 0 < self.confidence < 1 and self.block_size > 0):
