@@ -1,11 +1,10 @@
 """Scoring texts with an n-gram model of the whole corpus, which no single machine has to hold.
 
-Texts are gathered in blocks of about a million tokens. Each block sends its distinct n-grams, with their counts in its
-own training texts, to the shards that own them. A shard adds the counts up and answers every block that asked. From
-the answers a block builds the part of the backoff automaton that its texts can reach, and traverses it.
+Texts are gathered in blocks of about a million tokens. Each block gives the counts of its distinct n-grams in its own
+training texts, and is told their counts in the whole corpus. From these it builds the part of the backoff automaton
+that its texts can reach, and traverses it.
 
-Nothing is pruned or broadcast, and a frequent n-gram costs one entry per block. N-grams are known by 64-bit hashes, and
-travel as one array per block and shard.
+Nothing is pruned or broadcast. N-grams are known by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -20,29 +19,24 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from capturelake.llm.backoff_automaton import BOUNDARY, BackoffAutomaton, NGrams
-from capturelake.llm.batches import (
-    bounded_slices,
-    bounds_of,
-    byte_lengths,
-    concatenated,
-    cut_up,
-    readable,
-    run_bounds,
-    segment_places,
-    segment_sums,
-    split_words,
+from capturelake.llm.batches import bounded_slices, bounds_of, readable, segment_places, segment_sums, split_words
+from capturelake.llm.count_exchange import (
+    BLOCK_COUNT,
+    QUESTIONS,
+    Tier,
+    answer_questions,
+    counts_in_key_order,
+    plan_tiers,
 )
 from capturelake.session import materialize, shuffle_partitions
 
-_BLOCK_BYTES, _TOKENS_PER_SHARD = 6 * 1024 * 1024, 500_000
+_BLOCK_BYTES = 6 * 1024 * 1024
 _BLOCKS = "trained_on array<boolean>, stream binary, word_keys binary, tokens bigint, train_tokens bigint"
-_QUESTIONS = "block bigint, shard bigint, keys binary, counts binary"
-_ANSWERS = "block bigint, shard bigint, counts binary, distinct_seen bigint"
 _SCORES = "trained_on boolean, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
 def score_documents(
-    documents: DataFrame, training: Column, order: int = 3, block_bytes: int = _BLOCK_BYTES
+    documents: DataFrame, training: Column, order: int = 3, block_bytes: int = _BLOCK_BYTES, fan_in: int = 16_384
 ) -> DataFrame:
     """Score every row by a model of the rows for which ``training`` is true, with histories of ``order - 1`` tokens.
 
@@ -50,6 +44,9 @@ def score_documents(
     ``doc_id``, ``trained_on``, ``n_tokens``, ``n_known`` (those seen in training), the log10 probabilities
     ``unigram_score`` (by add-one unigrams) and ``score`` (by the model), and the corpus's ``train_tokens``. Repeated
     rows count and are scored each time. Without any training row, all tokens are unknown and both scores are 0.
+
+    A task holds one block of about ``block_bytes`` of text, or adds up counts from about ``fan_in`` blocks at most.
+    Neither changes a score.
     """
     if order < 1:
         raise ValueError(f"The order of the model is at least 1: {order}")
@@ -57,17 +54,18 @@ def score_documents(
     id_type = texts.schema["doc_id"].dataType.simpleString()
     blocks = texts.mapInArrow(partial(_gather_blocks, block_bytes), f"doc_ids array<{id_type}>, {_BLOCKS}")
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    tokens, train_tokens = (total or 0 for total in blocks.agg(F.sum("tokens"), F.sum("train_tokens")).first())
+    totals = blocks.agg(F.count("*"), F.sum("tokens"), F.sum("train_tokens")).first()
+    block_count, tokens, train_tokens = (total or 0 for total in totals)
 
-    shards = max(tokens // _TOKENS_PER_SHARD, shuffle_partitions(documents.sparkSession))
+    tiers = plan_tiers(block_count, tokens, fan_in, shuffle_partitions(documents.sparkSession))
     # One length at a time and the longest first, so that the largest exchange is alone on the disks.
-    answers = [_corpus_counts(blocks, length, shards) for length in range(order, 0, -1)]
+    answers = [_corpus_counts(blocks, length, tiers) for length in range(order, 0, -1)]
     train_vocabulary = answers[-1].agg(F.sum("distinct_seen")).first()[0] or 0
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_block(block, counts, order, train_tokens, train_vocabulary)
 
-    paired = blocks.groupBy("block").cogroup(reduce(DataFrame.unionByName, answers).groupBy("block"))
+    paired = blocks.groupBy("block").cogroup(reduce(DataFrame.unionByName, answers).groupBy("asker"))
     scores = paired.applyInArrow(score, f"doc_id {id_type}, {_SCORES}")
     return scores.withColumn("train_tokens", F.lit(train_tokens).cast("bigint"))
 
@@ -127,14 +125,13 @@ def _gather_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Itera
             )
 
 
-def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """Per block and shard, the counts in all training texts of the block's n-grams of one length, in key order."""
-    questions = blocks.drop("doc_ids").mapInArrow(partial(_ask, length, shards), _QUESTIONS)
-    return materialize(questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)).withColumn("length", F.lit(length))
+def _corpus_counts(blocks: DataFrame, length: int, tiers: list[Tier]) -> DataFrame:
+    """What each block is told about its n-grams of one length."""
+    questions = blocks.drop("doc_ids").mapInArrow(partial(_ask, length, tiers[0]), QUESTIONS)
+    return answer_questions(questions, tiers).withColumn("length", F.lit(length))
 
 
-def _ask(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard owns a range of keys, so its answers follow those of the shard before it."""
+def _ask(length: int, tier: Tier, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, number in enumerate(batch["block"].to_pylist()):
             block = _Block.read(batch, row)
@@ -142,30 +139,15 @@ def _ask(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterato
             if not len(keys):
                 continue
             is_counted = np.concatenate([[False], np.repeat(block.trained_on, block.text_tokens)])
-            counts = np.bincount(numbers[is_counted[ends]], minlength=len(keys)).astype(np.uint32)
-            owners = (keys >> np.uint64(32)).astype(np.int64) * shards >> 32
-            bounds = run_bounds(owners)
-            asked = owners[bounds[:-1]]
-            arrays = {"keys": cut_up(keys, bounds), "counts": cut_up(counts, bounds)}
-            yield pa.record_batch({"block": np.full(len(asked), number), "shard": asked, **arrays})
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """The first answer of a shard also tells how many of its n-grams occur in training."""
-    keys, counts = questions["keys"].combine_chunks(), questions["counts"].combine_chunks()
-    _, numbers = np.unique(concatenated(keys, np.uint64), return_inverse=True)
-    totals = np.bincount(numbers, concatenated(counts, np.uint32)).astype(np.int64)
-    distinct_seen = np.zeros(len(questions), np.int64)
-    distinct_seen[0] = np.count_nonzero(totals)
-    answers = {"counts": cut_up(totals[numbers], bounds_of(byte_lengths(keys) // 8)), "distinct_seen": distinct_seen}
-    return pa.table({"block": questions["block"], "shard": questions["shard"], **answers})
+            counts = np.bincount(numbers[is_counted[ends]], minlength=len(keys)).astype(BLOCK_COUNT)
+            yield tier.questions(number, xxh64_intdigest(number.to_bytes(8, "little")), keys, counts)
 
 
 def _score_block(row: pa.Table, answers: pa.Table, order: int, train_tokens: int, train_vocabulary: int) -> pa.Table:
     block, levels = _Block.read(row, 0), []
     for length in range(1, order + 1):
-        counts = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")["counts"].combine_chunks()
-        levels.append(NGrams(*block.ngrams(length)[1:], concatenated(counts, np.int64)))
+        counts = counts_in_key_order(answers.filter(pc.equal(answers["length"], length)))
+        levels.append(NGrams(*block.ngrams(length)[1:], counts))
     weights = BackoffAutomaton(block.stream, levels, train_tokens, train_vocabulary).traverse(block.stream)
 
     word_counts, bounds = levels[0].counts[block.stream[1:]], bounds_of(block.text_tokens)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from capturelake.llm import queries
 from capturelake.llm.backoff_automaton import PRIOR_POWER, PRIOR_SCALE, BackoffAutomaton, NGrams
+from capturelake.llm.count_exchange import plan_tiers
 from capturelake.llm.language_model import score_documents
 from tests.llm.corpora import documents, is_held_out, lowered_words, prose, stored
 from tests.support.rows import tuples
@@ -58,15 +59,24 @@ def test_scores_agree_with_brute_force_and_beat_unigrams_on_held_out_text(spark,
     assert sum(row["score"] for row in held_out) > sum(row["base_score"] for row in held_out)
 
 
-@pytest.mark.parametrize(("order", "trained_below"), [(1, 20), (2, 20), (5, 20), (3, 0)])
-def test_other_orders_in_many_small_blocks(spark, order, trained_below):
+@pytest.mark.parametrize(("order", "trained_below", "fan_in"), [(1, 20, 2), (2, 20, 4), (5, 20, 100), (3, 0, 100)])
+def test_other_orders_in_many_small_blocks_and_several_tiers(spark, order, trained_below, fan_in):
     texts = [None, "a", *(prose(number % 7, 3 * number) for number in range(28))]
     table = documents(spark, enumerate(texts)).coalesce(2)
-    scored = score_documents(table, F.col("doc_id") < trained_below, order, block_bytes=900)
+    scored = score_documents(table, F.col("doc_id") < trained_below, order, block_bytes=900, fan_in=fan_in)
     found = tuples(scored.select("doc_id", "n_tokens", "n_known", "train_tokens", "unigram_score", "score"))
     assert_same_scores(found, plain_scores([(at, text, at < trained_below) for at, text in enumerate(texts)], order))
 
 
+def test_a_key_that_every_block_holds_reaches_no_desk_from_more_askers_than_allowed():
+    key, count, members = np.array([2**63], np.uint64), np.array([1]), range(5_000)
+    for tier in plan_tiers(blocks=len(members), keys=5_000_000_000, fan_in=20, least_desks=8):
+        askers = Counter(tier.questions(0, member, key, count)["desk"][0].as_py() for member in members)
+        assert max(askers.values()) <= 20
+        members = [desk // tier.ranges for desk in askers]
+    assert members == [0]
+
+
 def test_the_probabilities_from_every_state_add_up_to_one():
     # Token 4 is not trained on, so it stands for all unknown words.
     stream, trained, levels = np.array([0, 1, 2, 1, 2, 3, 0, 2, 2, 1, 0, 4, 0], np.int32), 10, []
