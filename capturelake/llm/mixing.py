@@ -39,8 +39,9 @@ class Mix:
         if self.budget < 0 or self.max_passes < 1:
             raise ValueError("The budget cannot be negative, and at least one pass must be allowed")
 
-    def draw(self, doc_id: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), doc_id), 64 - _DRAW_BITS)
+    def draw(self, doc_id: str, text: str) -> Column:
+        """The text takes part, so that documents without an id, or with the same one, are still drawn apart."""
+        return F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), doc_id, text), 64 - _DRAW_BITS)
 
 
 def named_weights(weights: Mapping[str, float]) -> Column:
@@ -57,8 +58,8 @@ def allocate_mix(documents: DataFrame, mix: Mix) -> DataFrame:
     """Per row: ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``, and its ``copies``.
 
     The words taken from a source miss its target by half a document at most. A null text has size 0, a null source is
-    a source of its own, and a source without words gives no copies. Rows that share an id, be it null, share their
-    draw and so get equally many copies.
+    a source of its own, and a source without words gives no copies. Rows that are equal in both id and text
+    count as one document there: they share their draw, and so get equally many copies.
     """
     sizes = _sizes(documents, mix)
     planned = splittable_join(sizes, _quotas(sizes, mix), ["key"])
@@ -67,7 +68,8 @@ def allocate_mix(documents: DataFrame, mix: Mix) -> DataFrame:
 
 def mix_sources(documents: DataFrame, mix: Mix) -> DataFrame:
     """Each row as often as :func:`allocate_mix` says; copies keep their id. This is a filter on the scan."""
-    rows = boxed(documents).select("row", group_key("row.source").alias("key"), mix.draw("row.doc_id").alias("draw"))
+    draw = mix.draw("row.doc_id", "row.text")
+    rows = boxed(documents).select("row", group_key("row.source").alias("key"), draw.alias("draw"))
     planned = splittable_join(rows, _quotas(_sizes(documents, mix), mix), ["key"])
     return planned.select("row", F.explode(F.array_repeat(F.lit(True), _copies()))).select("row.*")
 
@@ -78,7 +80,7 @@ def _sizes(documents: DataFrame, mix: Mix) -> DataFrame:
             "doc_id",
             F.col("source").cast("string"),
             group_key("source").alias("key"),
-            mix.draw("doc_id").alias("draw"),
+            mix.draw("doc_id", "text").alias("draw"),
             word_count("text").alias("size"),
         )
     )

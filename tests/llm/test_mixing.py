@@ -47,7 +47,7 @@ def test_every_source_comes_near_its_target(spark, corpus_dir):
 
 def test_refined_thresholds_take_what_a_sort_would_and_are_nested(spark):
     table = spark.range(60_000).selectExpr("id AS doc_id", "repeat('w ', int(1 + id % 9)) AS text", "'hot' AS source")
-    ordered = tuples(table.orderBy(Mix(F.lit(1)).draw("doc_id")).selectExpr("doc_id", "1 + doc_id % 9"))
+    ordered = tuples(table.orderBy(Mix(F.lit(1)).draw("doc_id", "text")).selectExpr("doc_id", "1 + doc_id % 9"))
     running = [0, *accumulate(size for _, size in ordered)]
     for budget in (0.3, 0.55):
         wanted = round(budget * running[-1])
@@ -56,6 +56,11 @@ def test_refined_thresholds_take_what_a_sort_would_and_are_nested(spark):
         assert_same_rows(chosen, [row[:1] for row in ordered[:best]])
 
 
+def test_documents_without_an_id_or_with_the_same_one_are_drawn_apart(spark):
+    table = spark.range(2_000).selectExpr("if(id < 999, NULL, 7L) AS doc_id", "'word ' || id AS text", "'a' AS source")
+    assert allocate_mix(table, Mix(F.lit(1), budget=0.25)).where("copies = 1").count() == 500
+
+
 def test_rows_are_repeated_by_a_filter_without_python_or_shuffle(spark):
     rows = [(number, "a b", None, ("rare", "unwanted", None)[number % 3], None) for number in range(30)]
     mixed = mix_sources(documents(spark, rows), Mix(named_weights({"rare": 1.0}), budget=9, max_passes=3))
