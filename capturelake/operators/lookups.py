@@ -3,6 +3,9 @@
 Lookups that differ at most in offset and limit are one *question*. Its matches are ranked once, as deep as any of them
 needs, and each lookup then takes its own stretch of ranks. A question may match a single page or a whole top-level
 domain, so its matches are worked on in slices and only the leading rows of each slice ever meet.
+
+Questions that differ only in their period have one *selection*. If they are many, its captures are matched once and
+ranked per aligned span of time, and each question merges the leading rows of the few spans that make up its period.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from capturelake.functions.filters import is_regex_filter, passes_filter, passes_filters
 from capturelake.functions.patterns import anchored_regex
 from capturelake.functions.requests import DEFAULT_MAX_RESULTS
+from capturelake.functions.spans import MOST_SPANS, covering_spans, enclosing_spans
 from capturelake.operators.crawls import crawl_sequence, with_chosen_crawls
 from capturelake.operators.matching import match_pages, with_scope
 from capturelake.operators.ordering import with_position
@@ -32,7 +36,10 @@ from capturelake.session import materialize, shuffle_partitions
 _SCAN_PREFIXES, _PREFIX_LENGTHS = 24, (0, 2, 6, 12, 24, 1024)
 # The most leading rows of one question that a single task may have to merge; beyond it they are counted in slices.
 _MERGE_ROWS = 2_000_000
+# Up to this many periods of one selection, it is cheaper to test each on every capture than to go through spans.
+_PERIODS_TESTED = 32
 
+_PAGING, _PERIOD, _SPAN = ("lookup_id", "max_results", "skip_rows"), ("from_ts", "to_ts"), ("span_bits", "span_start")
 # How many leading rows a lookup needs: those it skips and those it returns.
 _DEPTH = f"coalesce(try_add(skip_rows, max_results), {2**63 - 1})"
 # Ranks are handed out in blocks of two to this power, so that a lookup needs a few blocks and most of each.
@@ -61,12 +68,15 @@ def answer_history_lookups(lookups: DataFrame, captures: DataFrame) -> DataFrame
     """
     collapses = F.expr(f"transform(collapses, entry -> {collapse_parts.sql('entry')})")
     asked = materialize(_as_questions(accepted(check_history_lookups(lookups))).withColumn("collapses", collapses))
-    extent = _Extent.of(asked)
-    matches = _matches(asked, extent, captures, HISTORY_ORDER)
+    extent, (plain, periodic) = _Extent.of(asked), _split_by_periods(asked)
+    matches = _matches(plain, extent, captures, HISTORY_ORDER)
 
     runs = Runs([_nth_collapse_value(number) for number in range(extent.collapses)], HISTORY_ORDER, within=["question"])
-    order = [f"if(latest, {newest()}, 0)", PLACE]
-    ranked = _ranked(runs.inside_slices(matches), ["question"], order, extent, runs.across_slices)
+    recency = f"if(latest, {newest()}, 0)"
+    ranked = _ranked(runs.inside_slices(matches), ["question"], [recency, PLACE], extent, runs.across_slices)
+    if periodic is not None:
+        by_spans = _ranked_by_spans(periodic, extent, captures, HISTORY_ORDER, first_by=[recency])
+        ranked = ranked.unionByName(by_spans, allowMissingColumns=True)
     return _per_lookup(ranked, asked).select("lookup_id", "row_no", *HISTORY_COLUMNS)
 
 
@@ -77,11 +87,15 @@ def answer_crawl_lookups(lookups: DataFrame, captures: DataFrame, catalog: DataF
     """
     valid = accepted(check_crawl_lookups(lookups)).withColumn("skip_rows", F.lit(0).cast("bigint"))
     asked = materialize(with_chosen_crawls(_as_questions(valid), catalog))
-    extent = _Extent.of(asked)
+    extent, (plain, periodic) = _Extent.of(asked), _split_by_periods(asked)
     chosen = crawl_sequence(asked.select(F.explode("crawl_ids").alias("crawl_id")))
-    matches = _matches(asked, extent, captures.where(F.array_contains(chosen, F.col("crawl_id"))), CRAWL_ORDER)
+    captures = captures.where(F.array_contains(chosen, F.col("crawl_id")))
+    matches = _matches(plain, extent, captures, CRAWL_ORDER)
 
     ranked = _ranked(matches.withColumn(IS_EDGE, F.lit(False)), ["question", "crawl_id"], CRAWL_ORDER, extent)
+    if periodic is not None:
+        by_spans = _ranked_by_spans(periodic, extent, captures, CRAWL_ORDER, apart=["crawl_id"])
+        ranked = ranked.unionByName(by_spans, allowMissingColumns=True)
     return _per_lookup(ranked, asked).select("lookup_id", "row_no", *CRAWL_COLUMNS)
 
 
@@ -91,10 +105,30 @@ def _as_questions(lookups: DataFrame) -> DataFrame:
     prepared = f"transform(filters, f -> struct(f.field AS field, f.op AS op, {operand} AS operand))"
     filled = lookups.fillna({"max_results": DEFAULT_MAX_RESULTS, "skip_rows": 0}).where("max_results > 0")
     scoped = with_scope(filled).where("stem IS NOT NULL").drop("url_pattern", "field_names")
-    selection = scoped.drop("lookup_id", "max_results", "skip_rows").dtypes
-    settings = [F.unix_micros(name) if kind == "timestamp" else name for name, kind in selection]
-    fingerprint = F.unhex(F.substring(F.sha2(F.to_json(F.struct(*settings)), 256), 1, 32))
-    return scoped.withColumns({"question": fingerprint, "filters": F.expr(prepared)})
+    return scoped.withColumns({"question": _fingerprint(scoped.drop(*_PAGING)), "filters": F.expr(prepared)})
+
+
+def _fingerprint(settings: DataFrame) -> Column:
+    values = [F.unix_micros(name) if kind == "timestamp" else name for name, kind in settings.dtypes]
+    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*values)), 256), 1, 32))
+
+
+def _split_by_periods(asked: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Set apart, with their ``selection``, the lookups whose selection is asked for in many periods, if there are any.
+
+    Lookups with collapses are never among them, because the neighbours of a row depend on the period.
+    """
+    has_spans = F.coalesce(*_PERIOD).isNotNull()
+    if "collapses" in asked.columns:
+        has_spans &= F.zeroifnull(F.array_size("collapses")) == 0
+    marked = asked.withColumn("selection", F.when(has_spans, _fingerprint(asked.drop("question", *_PAGING, *_PERIOD))))
+    periods = marked.where(has_spans).groupBy("selection").agg(F.count_distinct("question").alias("periods"))
+    many = periods.where(F.col("periods") > _PERIODS_TESTED)
+    if many.isEmpty():
+        return asked, None
+    marked = materialize(splittable_join(marked, many, ["selection"], "left"))
+    is_plain = F.isnull("periods")
+    return marked.where(is_plain).select(asked.columns), marked.where(~is_plain).drop("periods")
 
 
 def _matches(asked: DataFrame, extent: _Extent, captures: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -126,16 +160,21 @@ def _key_prefixes(asked: DataFrame) -> list[str]:
     return [row.prefix for row in found if row.size == max(set(_PREFIX_LENGTHS) - too_fine)]
 
 
-def _matched_pages(asked: DataFrame, captures: DataFrame) -> DataFrame:
-    """Each question with the pages that can hold a match. Filters on the key are settled here, once per page."""
-    questions = asked.groupBy(*asked.drop("lookup_id", "max_results", "skip_rows").columns).agg(
+def _distinct_questions(asked: DataFrame) -> DataFrame:
+    """Each question once, with the ``depth`` and the ``block_sizes`` that its lookups need."""
+    return asked.groupBy(*asked.drop(*_PAGING).columns).agg(
         F.expr(f"max({_DEPTH}) AS depth"), F.expr(f"collect_set({_BLOCK_BITS}) AS block_sizes")
     )
+
+
+def _matched_pages(asked: DataFrame, captures: DataFrame) -> DataFrame:
+    """Each question with the pages that can hold a match. Filters on the key are settled here, once per page."""
     pages = captures.groupBy("urlkey").agg(
         F.count("*").alias("captures"), F.min("captured_at").alias("first"), F.max("captured_at").alias("last")
     )
     key_passes = f"forall(filters, f -> f.field != 'urlkey' OR {passes_filter.sql('f', fields=('urlkey',))})"
-    possible = match_pages(questions, pages).where(_in_period("first", "last")).where(f"{key_passes} IS NOT FALSE")
+    in_scope = match_pages(_distinct_questions(asked), pages)
+    possible = in_scope.where(_in_period("first", "last")).where(f"{key_passes} IS NOT FALSE")
     other_filters = F.expr("filter(filters, f -> f.field != 'urlkey')")
     return possible.drop("scope", "stem", "first", "last").withColumn("filters", other_filters)
 
@@ -163,19 +202,58 @@ def _ranked(
     leading = sliced.withColumn("rank", rank_in_slice).where(f"{IS_EDGE} OR rank <= depth").drop("rank")
 
     if extent.depth * shuffle_partitions(sliced.sparkSession) <= _MERGE_ROWS:
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*ascending(*order)))
-        ranked = decide_edges(leading.repartition(*keys)).withColumn("rank", rank.cast("bigint"))
+        ranked = decide_edges(leading.repartition(*keys)).withColumn("rank", _rank(keys, order))
     else:
         ranked = with_position(materialize(decide_edges(leading).drop(SLICE)), order, "rank", within=keys)
     return ranked.where("rank <= depth")
 
 
-def _per_lookup(ranked: DataFrame, asked: DataFrame) -> DataFrame:
+def _ranked_by_spans(
+    asked: DataFrame,
+    extent: _Extent,
+    captures: DataFrame,
+    index_order: Sequence[str],
+    first_by: Sequence[str] = (),
+    apart: Sequence[str] = (),
+) -> DataFrame:
+    """What :func:`_ranked` gives for the matches of these lookups, without pairing every question with every capture.
+
+    Each question acts as a lookup of its own, for the leading rows of its selection in each span of its period.
+    """
+    order, keys, span_keys = [*first_by, *index_order], ["question", *apart], ["question", *_SPAN]
+    as_lookup = {
+        "lookup_id": F.struct("question", "depth", "block_sizes"),
+        "question": F.col("selection"),
+        "skip_rows": F.lit(0).cast("bigint"),
+        "max_results": F.col("depth"),
+    }
+    inner = _distinct_questions(asked).withColumns(as_lookup).drop("selection", "depth", "block_sizes")
+    wants = materialize(inner.select("question", *_PAGING, F.inline(covering_spans(*_PERIOD)).alias(*_SPAN)))
+
+    timeless = inner.withColumns(dict.fromkeys(_PERIOD, F.lit(None).cast("timestamp")))
+    matches = _matches(timeless, extent, captures, index_order).withColumn(IS_EDGE, F.lit(False))
+    spanned = matches.select("*", F.inline(enclosing_spans("captured_at")).alias(*_SPAN))
+    per_span = _ranked(maybe_matching(spanned, wants, span_keys), [*span_keys, *apart], order, extent)
+    leading = _per_lookup(per_span, wants, span_keys)
+
+    gathered = leading.select("lookup_id.*", *matches.drop("question", "depth", "block_sizes", SLICE).columns)
+    if extent.depth * MOST_SPANS <= _MERGE_ROWS:
+        ranked = gathered.withColumn("rank", _rank(keys, order))
+    else:
+        ranked = with_position(materialize(gathered), order, "rank", within=keys)
+    return ranked.where("rank <= depth")
+
+
+def _rank(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*ascending(*order))).cast("bigint")
+
+
+def _per_lookup(ranked: DataFrame, asked: DataFrame, keys: Sequence[str] = ("question",)) -> DataFrame:
     """A range join of ranks and lookups through blocks, in which a row meets few lookups that do not return it."""
     blocks = f"sequence(shiftright(skip_rows, bits), shiftright({_DEPTH} - 1, bits))"
     wants = asked.withColumn("bits", F.expr(_BLOCK_BITS)).selectExpr(
-        "question", "lookup_id", "skip_rows", "max_results", "bits", f"explode({blocks}) AS block"
+        *keys, *_PAGING, "bits", f"explode({blocks}) AS block"
     )
     offers = ranked.withColumn("bits", F.explode("block_sizes")).withColumn("block", F.expr("(rank - 1) >> bits"))
-    met = splittable_join(offers, wants, ["question", "bits", "block"])
+    met = splittable_join(offers, wants, [*keys, "bits", "block"])
     return met.withColumn("row_no", F.expr("rank - skip_rows")).where("row_no BETWEEN 1 AND max_results")

@@ -1,10 +1,12 @@
 """The ways of answering lookups that the sample tables do not reach."""
 
+from datetime import timedelta
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
+from capturelake.functions.spans import MOST_SPANS, covering_spans, enclosing_spans
 from capturelake.operators.lookups import answer_crawl_lookups, answer_history_lookups
 from capturelake.operators.matching import match_pages, with_scope
 from capturelake.plans.ingest import compact_crawls
@@ -15,7 +17,7 @@ from capturelake.sources.datasets import load, location_of
 from tests.support.brute_force.lookups import crawl_answer, history_answer
 from tests.support.brute_force.parsing import key_test
 from tests.support.brute_force.tables import CRAWL, HISTORY, pick
-from tests.support.rows import assert_same_rows, frame, plan_of, write_parquet
+from tests.support.rows import assert_same_rows, frame, plan_of, utc, values, write_parquet
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -68,6 +70,51 @@ def test_paging_lookups_share_one_ranking(spark, awkward_dir):
     assert len(matched) == len(set(matched)) > 0
 
 
+def test_an_instant_shares_one_span_with_the_periods_that_hold_it_and_none_with_others(spark):
+    ticks = [-(4**20), -5, -1, 0, 1, 3, 4, 15, 16, 4**25 - 1, 4**25, 4**25 + 12_345]
+    times = [None, *(utc("1970-01-01") + timedelta(microseconds=tick) for tick in ticks)]
+    periods = [(first, last) for first in times for last in times]
+    covers = values(frame(spark, periods, "a timestamp, b timestamp").select(covering_spans("a", "b")))
+    around = values(frame(spark, zip(times), "at timestamp").select(enclosing_spans("at")))
+    for (first, last), cover in zip(periods, covers):
+        assert len(cover) <= MOST_SPANS
+        inside = [at is not None and (first or at) <= at <= (last or at) for at in times]
+        assert [sum(span in (spans or ()) for span in cover) for spans in around] == inside
+
+
+def in_many_periods(captures, selections: list[dict], most_results: int) -> list[dict]:
+    """A hundred lookups for each selection, in periods that begin and end at captures, next to them or nowhere."""
+    random, times = Random(1), sorted(values(captures.select("captured_at").dropna().distinct()))
+    bounds = [at + timedelta(microseconds=shift) for at in times[1:-1] for shift in (-1, 0, 1)]
+    asks = []
+    for number, selection in enumerate(selections * 100):
+        period = [None if random.random() < 0.15 else at for at in sorted(random.sample(bounds, 2))]
+        paging = {"max_results": random.choice([1, 7, most_results]), "skip_rows": random.choice([None, 3])}
+        asks.append(selection | paging | {"lookup_id": number, "from_ts": period[0], "to_ts": period[1]})
+    return asks
+
+
+@pytest.mark.parametrize("most_results", [50, 2**63 - 1])
+def test_history_lookups_in_many_periods_go_through_spans(spark, awkward_dir, most_results):
+    captures = load(spark, awkward_dir, "history_captures")
+    variants = [{}, {"latest": True, "filters": MANY_FILTERS[:1]}, {"collapses": ["digest"]}]
+    asks = in_many_periods(captures, [{"url_pattern": "*.example"} | variant for variant in variants], most_results)
+    answers = answer_history_lookups(frame(spark, asks, "history_lookups"), captures)
+    rows = ((ask["lookup_id"], row) for ask in asks for row in history_answer(awkward_dir, ask))
+    assert_same_rows(answers, [(ask, *pick(row, f"row_no {HISTORY}")) for ask, row in rows])
+    assert "Union" in plan_of(answers)
+
+
+def test_crawl_lookups_in_many_periods_go_through_spans(spark, awkward_dir):
+    captures = load(spark, awkward_dir, "crawl_captures")
+    selection = {"url_pattern": "*.example", "crawl_ids": values(captures.select("crawl_id").distinct())}
+    asks = in_many_periods(captures, [selection], 50)
+    answers = answer_crawl_lookups(frame(spark, asks, "crawl_lookups"), captures, catalog_in(spark, awkward_dir))
+    rows = [(ask["lookup_id"], row) for ask in asks for row in crawl_answer(awkward_dir, ask)]
+    assert_same_rows(answers, [(ask, *pick(row, f"row_no {CRAWL}")) for ask, row in rows])
+    assert rows and "span_start" in plan_of(answers)
+
+
 def test_a_thousand_lookups_still_prune_crawls_and_keys(spark, awkward_dir, configure, tmp_path):
     configure({"spark.sql.maxMetadataStringLength": "100000"})
     index = compact_crawls(spark, location_of(awkward_dir, "crawl_captures"), str(tmp_path))
