@@ -18,7 +18,7 @@ from capturelake.operators.histories import PAGE_INSTANT
 from capturelake.operators.relational import first_per, maybe_matching, splittable_join, with_column_once
 from capturelake.operators.selection import captured, is_html_page, url_matches
 from capturelake.operators.thinning import distinct_on
-from capturelake.operators.timeline import Timelines, previous
+from capturelake.operators.timeline import Timelines, previous, sum_before
 from capturelake.schemas import SNAPSHOT_ADDRESS
 from capturelake.session import materialize
 from capturelake.sources.bodies import BodyStore
@@ -71,6 +71,7 @@ def _count_line_changes(earlier: bytes, later: bytes) -> tuple[int, int, int] |
 
 
 _CHANGES = ("lines_added", "lines_removed", "size_change")
+_VERSIONS_PER_STRETCH = 64
 
 
 @F.arrow_udf(StructType([StructField(name, LongType()) for name in _CHANGES]))
@@ -80,21 +81,32 @@ def _line_changes(earlier: pa.Array, later: pa.Array) -> pa.Array:
 
 
 def line_differences(captures: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Lines added and removed, in any order, between a page's consecutive stored HTML snapshots that differ."""
+    """Lines added and removed, in any order, between a page's consecutive stored HTML snapshots that differ.
+
+    Only the first body of each version is shuffled, and as it was served. The versions of a page are compared in short
+    stretches, each of which also gets the last version of the stretch before it, so a hot page fills many tasks.
+    """
+    address, versions = list(SNAPSHOT_ADDRESS), _served_versions(captures, bodies)
+    wanted = maybe_matching(bodies, versions, address).repartition(*address).dropDuplicates(address)
+    own, of_next = (F.expr(f"(number + {ahead}) DIV {_VERSIONS_PER_STRETCH}") for ahead in (0, 1))
+    stretched = versions.join(wanted, address).withColumn("stretch", F.explode(F.sequence(own, of_next)))
+    earlier = F.lag("body").over(Window.partitionBy("urlkey", "stretch").orderBy("number"))
+    pairs = stretched.withColumn("earlier", earlier).where("earlier IS NOT NULL")
+    compared = with_column_once(pairs, "changes", _line_changes(decoded("earlier"), decoded("body")))
+    return compared.where("changes IS NOT NULL").select(*PAGE_INSTANT, "previous_at", "changes.*")
+
+
+def _served_versions(captures: DataFrame, bodies: DataFrame) -> DataFrame:
+    """The snapshots that were served with other bytes than the one at ``previous_at``, with their ``number`` from 0."""
     address = list(SNAPSHOT_ADDRESS)
     pages = captures.where(is_html_page()).where(HAS_ADDRESS).select(*PAGE_INSTANT, "url")
-    held = splittable_join(pages, bodies.select(*address).distinct(), address, "left_semi")
-    snapshots = materialize(first_per(held, PAGE_INSTANT, ["url"]))
-
-    # Bodies travel as they were served, and are decoded only where the served bytes differ.
-    wanted = maybe_matching(bodies, snapshots, address).repartition(*address).dropDuplicates(address)
-    served = snapshots.join(wanted, address)
-    pairs = Timelines.of(snapshots).look(served, earlier=previous("struct(captured_at, body)"))
-    changes = _line_changes(decoded("earlier.body"), decoded("body"))
-    compared = with_column_once(pairs.where("earlier.body != body"), "changes", changes)
-    return compared.where("changes IS NOT NULL").selectExpr(
-        *PAGE_INSTANT, "earlier.captured_at AS previous_at", "changes.*"
-    )
+    hashes = bodies.select(*address, F.unhex(F.sha2("body", 256)).alias("served")).distinct()
+    snapshots = materialize(first_per(splittable_join(pages, hashes, address), PAGE_INSTANT, ["url"]))
+
+    timelines = Timelines.of(snapshots)
+    followed = timelines.look(snapshots, previous_at=previous("captured_at"), served_before=previous("served"))
+    numbered = timelines.look(followed.where("NOT served <=> served_before"), number=sum_before("1"))
+    return materialize(numbered.select(*PAGE_INSTANT, "url", "previous_at", "number"))
 
 
 def digest_mismatches(history: DataFrame, bodies: BodyStore, crawls: DataFrame, warcs: WarcStore) -> DataFrame:
