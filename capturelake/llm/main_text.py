@@ -19,6 +19,8 @@ from capturelake.llm.page_tree import HEADINGS, LANDMARKS, PROSE, Node, parse_pa
 # A page without many links has a low threshold, which any line of text passes. So a further subtree also needs this
 # share of the best one's density sum.
 _LEAST_SHARE = 0.25
+# A part that is too short to be dense needs less than this share of its characters in links.
+_MOST_LINKED = 0.25
 
 
 def main_text(html: Column | str) -> Column:
@@ -87,4 +89,12 @@ def _completed(subtrees: set[Node], nodes: list[Node]) -> set[Node]:
             around.add(node.parent)
     beside = (node for node in nodes if node.parent in around and node.tag in PROSE and node not in around)
     prose = {node for node in beside if node.link_chars < node.chars and (node.parent.parent or node.tag in HEADINGS)}
-    return subtrees | prose | {node for node in around if node.tag == "article"}
+    return subtrees | prose | _other_parts(around, nodes) | {node for node in around if node.tag == "article"}
+
+
+def _other_parts(around: set[Node], nodes: list[Node]) -> set[Node]:
+    """The wrappers of the title and of further paragraphs, in the innermost block that has both title and content."""
+    titled = {node for node in around if "h1" in node.holds}
+    innermost = titled - {node.parent for node in titled} - {nodes[0]}
+    parts = (node for node in nodes if node.parent in innermost and node not in around)
+    return {node for node in parts if node.holds & {"h1", "p"} and node.link_chars < _MOST_LINKED * node.chars}

@@ -1,6 +1,7 @@
 """A web page as a tree of blocks, with the counts of characters, tags and links from which densities are computed.
 
 What the markup names as a menu, an advert or the like is *clutter*, and so is a list that is little more than links.
+So too is a closing section under a heading such as "3 comments".
 """
 
 import re
@@ -34,16 +35,25 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in a class, id or role that name page furniture, and words that make such a name describe a state instead.
+# The attributes that name an element, words in them that name page furniture, and words that make such a name describe
+# a state instead.
+_NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop", "aria-label"})
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored
-    subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond
+    share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 _STATE_WORDS = frozenset("category has is no tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Headings that announce what readers wrote, or other articles.
+_APPENDAGE = re.compile(
+    r"""(?: (?:\d+|one|no|reader|readers'?|user) \s (?:comment|repl(?:y|ie)|response)s? | comments | replies
+    | (?:leave|add|post) \s a \s (?:comment|reply) | (?:related|more|recent) \s (?:articles|posts|stories)
+    ) [\s:()\d]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.75
 
 
@@ -80,6 +90,7 @@ def parse_page(html: str) -> list[Node]:
             builder.start(tag, attribute_text)
     builder.end_run()
 
+    _mark_appendages(builder.nodes)
     _add_up(builder.nodes)
     found = {builder.nodes[0]: None}
     for node in builder.nodes:
@@ -164,9 +175,10 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     """The header of an article holds its title, unlike that of the page."""
     names = {tag} if tag in _FURNITURE or tag == "form" else set()
-    for attribute in attributes.keys() & {"class", "id", "role"}:
-        # The id of a heading or section is mostly made from its title.
-        if attribute != "id" or tag not in HEADINGS | {"section"} or attributes["id"] in _FURNITURE_WORDS:
+    for attribute in attributes.keys() & _NAMING_ATTRIBUTES:
+        # A label is free text, and the id of a heading or section is mostly made from its title.
+        is_phrase = attribute == "aria-label" or attribute == "id" and tag in HEADINGS | {"section"}
+        if not is_phrase or attributes[attribute].lower() in _FURNITURE_WORDS:
             for name in attributes[attribute].split():
                 words = [word.lower() for word in _NAME_WORD.findall(name)]
                 if _STATE_WORDS.isdisjoint(words):
@@ -174,6 +186,23 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
     return bool(names - {"header"} if in_article else names) and tag != "main"
 
 
+def _mark_appendages(nodes: list[Node]) -> None:
+    """Such a heading is clutter with all that follows it in its parent, unless a further section of its rank does."""
+    sections: dict[Node, list[Node]] = {}
+    for node, following in zip(nodes, [*nodes[1:], nodes[0]]):
+        section = sections.get(node.parent)
+        if node.tag in HEADINGS:
+            if node.tag != "h1" and following.parent is node and _APPENDAGE.fullmatch(following.text):
+                section = sections.setdefault(node.parent, [])
+            elif section and node.tag <= section[0].tag:
+                del sections[node.parent]
+        if section is not None:
+            section.append(node)
+    for section in sections.values():
+        for node in section:
+            node.is_clutter = True
+
+
 def _add_up(nodes: list[Node]) -> None:
     """Pass the counts up the tree, and settle on the way which nodes are clutter."""
     page_chars = sum(node.chars - node.link_chars for node in nodes)
