@@ -81,9 +81,27 @@ def counts_in_key_order(answers: pa.Table) -> np.ndarray:
     return concatenated(answers.sort_by("desk")["counts"].combine_chunks(), np.int64)
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some hashes in order, and the number of each hash among them.
+
+    Sorting values is much faster than sorting places, so each place rides in the low bits of its hash. That misplaces
+    only hashes with equal high bits, which a merge sort then mends in about one pass.
+    """
+    place_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~place_bits | np.arange(len(keys), dtype=np.uint64)) & place_bits).view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys[order]
+    is_new, numbers = np.ones(len(keys), bool), np.empty(len(keys), np.int32)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], numbers
+
+
 def _added_up(asked: pa.Table, count_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys of a desk, which of them each asked key is, and the sum of the counts of each."""
-    keys, numbers = np.unique(concatenated(asked["keys"].combine_chunks(), np.uint64), return_inverse=True)
+    keys, numbers = distinct_keys(concatenated(asked["keys"].combine_chunks(), np.uint64))
     sums = np.bincount(numbers, concatenated(asked["counts"].combine_chunks(), count_type))
     return keys, numbers, sums.astype(np.int64)
 

@@ -26,6 +26,7 @@ from capturelake.llm.count_exchange import (
     Tier,
     answer_questions,
     counts_in_key_order,
+    distinct_keys,
     plan_tiers,
 )
 from capturelake.session import materialize, shuffle_partitions
@@ -94,8 +95,8 @@ class _Block(NamedTuple):
         for _ in range(1, length):
             keys = _scrambled(np.roll(keys, 1)) ^ word_keys
         ends = 1 + np.flatnonzero(segment_places(self.text_tokens) >= length - 2)
-        keys, numbers = np.unique(keys[ends], return_inverse=True)
-        return keys, ends.astype(np.int32), numbers.astype(np.int32)
+        keys, numbers = distinct_keys(keys[ends])
+        return keys, ends.astype(np.int32), numbers
 
 
 def _scrambled(keys: np.ndarray) -> np.ndarray:
@@ -108,9 +109,9 @@ def _gather_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in batches:
         for rows in bounded_slices(batch["text"], block_bytes):
             codes, vocabulary, bounds = split_words(pc.ascii_lower(batch["text"][rows]))
-            hashes = np.array([0, *map(xxh64_intdigest, vocabulary.cast(pa.large_binary()).to_pylist())], np.uint64)
-            word_keys, numbers = np.unique(hashes, return_inverse=True)
-            stream = np.insert(numbers[1:].astype(np.int32)[codes], bounds, BOUNDARY)
+            words = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+            word_keys, numbers = distinct_keys(np.array([0, *map(xxh64_intdigest, words)], np.uint64))
+            stream = np.insert(numbers[1:][codes], bounds, BOUNDARY)
             whole, trained_on = [0, len(bounds) - 1], batch["trained_on"][rows]
             yield pa.record_batch(
                 {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from capturelake.llm import queries
 from capturelake.llm.backoff_automaton import PRIOR_POWER, PRIOR_SCALE, BackoffAutomaton, NGrams
-from capturelake.llm.count_exchange import plan_tiers
+from capturelake.llm.count_exchange import distinct_keys, plan_tiers
 from capturelake.llm.language_model import score_documents
 from tests.llm.corpora import documents, is_held_out, lowered_words, prose, stored
 from tests.support.rows import tuples
@@ -77,6 +77,12 @@ def test_a_key_that_every_block_holds_reaches_no_desk_from_more_askers_than_allo
     assert members == [0]
 
 
+@pytest.mark.parametrize(("count", "bits"), [(0, 64), (1, 64), (4_096, 64), (4_096, 20)])
+def test_keys_are_numbered_exactly_even_if_they_differ_only_in_their_low_bits(count, bits):
+    keys = np.tile(np.random.default_rng(0).integers(2**bits, size=count, dtype=np.uint64), 2)
+    assert all(map(np.array_equal, distinct_keys(keys), np.unique(keys, return_inverse=True)))
+
+
 def test_the_probabilities_from_every_state_add_up_to_one():
     # Token 4 is not trained on, so it stands for all unknown words.
     stream, trained, levels = np.array([0, 1, 2, 1, 2, 3, 0, 2, 2, 1, 0, 4, 0], np.int32), 10, []
