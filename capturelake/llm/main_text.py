@@ -5,7 +5,7 @@ characters per tag and few in links. The subtree whose children have the greates
 least density on its path from the body is the threshold that any further subtree has to reach.
 
 Markup is used as evidence too: clutter weighs as links do and is never output, and content that lies in an ``article``
-is completed to the bounds of that article.
+is completed to the bounds of that article. An article with paragraphs and the only title of the page is searched alone.
 """
 
 import math
@@ -69,7 +69,7 @@ def _dense_subtrees(nodes: list[Node]) -> set[Node]:
         if density_sum[best_below[node]] > density_sum[best_below[node.parent]]:
             best_below[node.parent] = best_below[node]
 
-    path = [best_below[body]]
+    path = [best_below[_titled_article(nodes) or body]]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(density[node] for node in path)
@@ -81,6 +81,15 @@ def _dense_subtrees(nodes: list[Node]) -> set[Node]:
     return {node for node in subtrees if density_sum[node] >= _LEAST_SHARE * density_sum[path[0]]}
 
 
+def _titled_article(nodes: list[Node]) -> Node | None:
+    """The article with paragraphs around the only title. What readers wrote beside it may well be denser."""
+    titles = [node for node in nodes if node.tag == "h1"]
+    node = titles[0] if len(titles) == 1 and titles[0].link_chars < titles[0].chars else None
+    while node and not (node.tag == "article" and "p" in node.holds):
+        node = node.parent
+    return node
+
+
 def _completed(subtrees: set[Node], nodes: list[Node]) -> set[Node]:
     """Add what is too short to be dense: the rest of an article, and headings and prose right beside the content."""
     around = set(subtrees)
