@@ -11,6 +11,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from string import punctuation
+from threading import Thread
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -64,23 +65,20 @@ def is_service(location: str) -> bool:
 def http_get(url: str, byte_range: ByteRange | None, seconds: float) -> bytes:
     """The default transport. It never decodes content, and refuses a whole file in answer to a range.
 
-    The answer is read as it arrives and given up once ``seconds`` have passed, however steadily it trickles in.
+    The request is given up once ``seconds`` have passed, wherever it stalls. A socket's timeout holds for each single
+    read only, so the answer is awaited from a thread, which hangs up at its next block if it was left behind.
     """
-    deadline = time.monotonic() + seconds
-    request = urllib.request.Request(urllib.parse.quote(url, safe=punctuation), headers={"User-Agent": "capturelake"})
-    if byte_range:
-        request.add_header("Range", f"bytes={byte_range[0]}-{sum(byte_range) - 1}")
+    answer: Future[bytes] = Future()
+
+    def receive() -> None:
+        try:
+            answer.set_result(_read_answer(url, byte_range, seconds))
+        except Exception as error:
+            answer.set_exception(error)
+
+    Thread(target=receive, daemon=True).start()
     try:
-        with urllib.request.urlopen(request, timeout=seconds) as response:
-            if byte_range and response.status != http.HTTPStatus.PARTIAL_CONTENT:
-                raise FetchError("The service ignored the byte range")
-            blocks = []
-            while block := response.read1(_BLOCK_BYTES):
-                if time.monotonic() > deadline:
-                    raise TimeoutError
-                blocks.append(block)
-            # Unlike ``read1``, this raises an error if the answer ended before its announced length.
-            return b"".join([*blocks, response.read()])
+        return answer.result(seconds)
     except urllib.error.HTTPError as error:
         raise FetchError(f"HTTP {error.code} {error.reason}") from error
     except (ValueError, http.client.InvalidURL) as error:
@@ -91,6 +89,23 @@ def http_get(url: str, byte_range: ByteRange | None, seconds: float) -> bytes:
         raise FetchError(f"connection failed: {error}") from error
 
 
+def _read_answer(url: str, byte_range: ByteRange | None, seconds: float) -> bytes:
+    deadline = time.monotonic() + seconds
+    request = urllib.request.Request(urllib.parse.quote(url, safe=punctuation), headers={"User-Agent": "capturelake"})
+    if byte_range:
+        request.add_header("Range", f"bytes={byte_range[0]}-{sum(byte_range) - 1}")
+    with urllib.request.urlopen(request, timeout=seconds) as response:
+        if byte_range and response.status != http.HTTPStatus.PARTIAL_CONTENT:
+            raise FetchError("The service ignored the byte range")
+        blocks = []
+        while block := response.read1(_BLOCK_BYTES):
+            if time.monotonic() > deadline:
+                raise TimeoutError
+            blocks.append(block)
+        # Unlike ``read1``, this raises an error if the answer ended before its announced length.
+        return b"".join([*blocks, response.read()])
+
+
 @dataclass(frozen=True)
 class Client:
     """How a job talks to a service. At most ``tasks * threads`` requests are under way, whatever the cluster's size."""
