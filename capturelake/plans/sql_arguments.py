@@ -26,8 +26,9 @@ _GIVEN_AS = {
     "STRING": ("STRING",),
     "TIMESTAMP": ("TIMESTAMP", "TIMESTAMP_NTZ", "DATE", "STRING"),
 }
-# The single values, each with its type and default.
+# The single values, each with its type and any default.
 _VALUES = {
+    "url_pattern": ("STRING", None),
     "max_results": ("BIGINT", DEFAULT_MAX_RESULTS),
     "debug": ("BOOLEAN", "false"),
     "timeout": ("BIGINT", DEFAULT_TIMEOUT_SECONDS),
@@ -52,6 +53,11 @@ def argument(name: str) -> str:
     return f"try_cast({name} AS {_VALUES[name][0]})"
 
 
+def _declared(name: str) -> str:
+    default = _VALUES[name][1]
+    return f"{name} VARIANT" if default is None else f"{name} VARIANT DEFAULT CAST({default} AS VARIANT)"
+
+
 def _preceded_by(entries: str, name: str, entry: str) -> str:
     return f"if({name} IS NULL, {entries}, concat(array({entry}), coalesce({entries}, array())))"
 
@@ -82,13 +88,12 @@ class Signature:
         return cls(("collapse", "collapses", "latest", "skip_rows"), CRAWL_FIELD_NAMES)
 
     def declaration(self) -> str:
-        values = (f"{name} VARIANT DEFAULT CAST({_VALUES[name][1]} AS VARIANT)" for name in self._used(_VALUES))
         lists = (f"{name} ARRAY<{_LISTS[name]}> DEFAULT NULL" for name in self._used(_LISTS))
-        return ", ".join(["url_pattern STRING", *values, *lists])
+        return ", ".join([*map(_declared, self._used(_VALUES)), *lists])
 
     def lookup(self) -> str:
         """Select items that give the arguments as the columns of a lookup, from which a request is built."""
-        values = self._used(["max_results", "from_ts", "to_ts", "latest", "skip_rows"])
+        values = self._used(["url_pattern", "max_results", "from_ts", "to_ts", "latest", "skip_rows"])
         items = [f"{argument(name)} AS {name}" for name in values]
         items += [f"nvl(field_names, array({quote_all(self.field_names)})) AS field_names", f"{FILTERS} AS filters"]
         return ", ".join(items + [f"{COLLAPSES} AS {name}" for name in self._used(["collapses"])])
@@ -114,7 +119,7 @@ class Signature:
         for name in self._used(["max_results", "timeout", "skip_rows"]):
             refusals[f"{argument(name)} < 0"] = quote(f"{name} cannot be negative")
         messages = {
-            f"NOT {names_a_url.sql('url_pattern')}": "A URL pattern is required",
+            f"NOT {names_a_url.sql(argument('url_pattern'))}": "A URL pattern is required",
             "debug IS NULL OR timeout IS NULL": "debug and timeout cannot be null",
             some_entry_fails("field_names", f"entry IN ({quote_all(self.field_names)})"): (
                 f"field_names must be among {', '.join(self.field_names)}"

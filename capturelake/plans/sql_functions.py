@@ -35,9 +35,9 @@ from capturelake.sources.http import NO_ADDRESS, Client, is_service
 from capturelake.sources.warc import BAD_GZIP, NO_DATA, WarcFolder
 
 _HISTORY, _CRAWL = ", ".join(HISTORY_COLUMNS), ", ".join(CRAWL_COLUMNS)
-_FROM, _TO, _LIMIT = map(argument, ("from_ts", "to_ts", "max_results"))
+_PATTERN, _FROM, _TO, _LIMIT = map(argument, ("url_pattern", "from_ts", "to_ts", "max_results"))
 
-_SCOPE = f"{pattern_scope.sql('url_pattern')} AS scope, {pattern_stem.sql('url_pattern')} AS stem"
+_SCOPE = f"{pattern_scope.sql(_PATTERN)} AS scope, {pattern_stem.sql(_PATTERN)} AS stem"
 _IS_SELECTED = f"""
     {in_scope.sql("urlkey", "scope", "stem")}
     AND (from_ts IS NULL OR captured_at >= {_FROM}) AND (to_ts IS NULL OR captured_at <= {_TO})

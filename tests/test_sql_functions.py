@@ -122,6 +122,8 @@ def test_content_is_read_only_if_selected(spark, function, content):
         ("history_index()", "url_pattern|WRONG_NUM_ARGS"),
         ("history_index('*')", "A URL pattern is required"),
         ("crawl_index(NULL)", "A URL pattern is required"),
+        ("history_index(25)", "url_pattern must be of type STRING"),
+        ("crawl_index(url_pattern => true)", "url_pattern must be of type STRING"),
         ("history_index('a.test', size => 3)", "UNRECOGNIZED_PARAMETER_NAME"),
         ("crawl_index('a.test', collapse => 'digest')", "UNRECOGNIZED_PARAMETER_NAME"),
         ("crawl_index('a.test', max_results => 'many')", "many"),
