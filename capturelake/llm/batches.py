@@ -90,6 +90,26 @@ def cut_up(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def narrowed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary per non-empty segment of unsigned numbers, with each in as few bytes as its greatest needs."""
+    numbers, sizes = numbers.astype("<u8", copy=False), np.diff(bounds)
+    limits = np.array([256**width for width in range(1, 8)], np.uint64)
+    widths = 1 + np.searchsorted(limits, np.maximum.reduceat(numbers, bounds[:-1]), side="right")
+    return cut_up(numbers.view(np.uint8)[_low_bytes(widths, sizes)], bounds_of(widths * sizes))
+
+
+def widened(segments: pa.Array, sizes: np.ndarray) -> np.ndarray:
+    """The reverse of :func:`narrowed`, given how many numbers each segment holds."""
+    numbers = np.zeros(sizes.sum(), "<u8")
+    numbers.view(np.uint8)[_low_bytes(byte_lengths(segments) // sizes, sizes)] = concatenated(segments)
+    return numbers
+
+
+def _low_bytes(widths: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A flag for every byte of segments of 64-bit numbers: whether it lies within the width of its segment."""
+    return np.repeat((np.arange(8) < widths[:, None]).view(np.uint64), sizes).view(bool)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive segments of these sizes begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

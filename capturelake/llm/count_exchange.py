@@ -2,6 +2,7 @@
 
 A block cuts its sorted keys into ranges, and sends each range with its own counts to a *desk*, which adds the counts up
 and answers all who asked. Keys travel as one array per asker and desk, and a frequent key costs one entry per asker.
+An array holds the gaps between its keys instead of the keys, and gaps and counts take only as many bytes as they need.
 
 A desk serves a *band* of a bounded number of askers. If there are several bands, their desks ask a further tier in the
 same way, with their sums. So however large the corpus and however frequent a key, a desk's group stays bounded and the
@@ -15,14 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from capturelake.llm.batches import bounds_of, byte_lengths, concatenated, cut_up, run_bounds
+from capturelake.llm.batches import bounds_of, narrowed, run_bounds, widened
 from capturelake.session import materialize
 
-QUESTIONS = "asker bigint, desk bigint, keys binary, counts binary"
-# The counts of one block fit in this type. Sums of them take 64 bits.
-BLOCK_COUNT = np.uint32
+QUESTIONS = "asker bigint, desk bigint, size bigint, first_key bigint, gaps binary, counts binary"
 
-_ANSWERS = "asker bigint, desk bigint, counts binary, distinct_seen bigint"
+_ANSWERS = "asker bigint, desk bigint, size bigint, counts binary, distinct_seen bigint"
 _KEYS_PER_DESK = 500_000
 
 
@@ -36,9 +35,18 @@ class Tier(NamedTuple):
         """The rows that ask for some sorted, distinct keys. The number ``member`` chooses the band."""
         ranges = (keys >> np.uint64(32)).astype(np.int64) * self.ranges >> 32
         bounds = run_bounds(ranges)
-        desks = member % self.bands * self.ranges + ranges[bounds[:-1]]
-        arrays = {"keys": cut_up(keys, bounds), "counts": cut_up(counts, bounds)}
-        return pa.record_batch({"asker": np.full(len(desks), asker), "desk": desks, **arrays})
+        starts, gaps = bounds[:-1], np.diff(keys, prepend=keys[0])
+        gaps[starts] = 0
+        return pa.record_batch(
+            {
+                "asker": np.full(len(starts), asker),
+                "desk": member % self.bands * self.ranges + ranges[starts],
+                "size": np.diff(bounds),
+                "first_key": keys[starts].view(np.int64),
+                "gaps": narrowed(gaps, bounds),
+                "counts": narrowed(counts, bounds),
+            }
+        )
 
 
 def plan_tiers(blocks: int, keys: int, fan_in: int, least_desks: int) -> list[Tier]:
@@ -50,35 +58,35 @@ def plan_tiers(blocks: int, keys: int, fan_in: int, least_desks: int) -> list[Ti
     return [Tier(bands, -(-desks // bands)), *higher]
 
 
-def answer_questions(questions: DataFrame, tiers: Sequence[Tier], count_type: type = BLOCK_COUNT) -> DataFrame:
-    """Per question to the first tier: its ``asker`` and ``desk``, and the total ``counts`` of its keys.
+def answer_questions(questions: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
+    """Per question to the first tier: its ``asker``, ``desk`` and ``size``, and the total ``counts`` of its keys.
 
     Over all rows, ``distinct_seen`` adds up to the number of keys whose total is not 0.
     """
 
     def answer(asked: pa.Table) -> pa.Table:
-        _, numbers, totals = _added_up(asked, count_type)
+        _, numbers, totals = _added_up(asked)
         return _answers(asked, totals[numbers], np.count_nonzero(totals))
 
     def ask_further(asked: pa.Table) -> pa.Table:
-        keys, _, sums = _added_up(asked, count_type)
+        keys, _, sums = _added_up(asked)
         desk = asked["desk"][0].as_py()
         return pa.table(tiers[1].questions(desk, desk // tiers[0].ranges, keys, sums))
 
     def pass_on(asked: pa.Table, told: pa.Table) -> pa.Table:
-        _, numbers, _ = _added_up(asked, count_type)
+        _, numbers, _ = _added_up(asked)
         return _answers(asked, counts_in_key_order(told)[numbers], told["distinct_seen"].to_numpy().sum())
 
     desks = questions.groupBy("desk")
     if len(tiers) == 1:
         return materialize(desks.applyInArrow(answer, _ANSWERS))
-    further = answer_questions(desks.applyInArrow(ask_further, QUESTIONS), tiers[1:], np.int64)
+    further = answer_questions(desks.applyInArrow(ask_further, QUESTIONS), tiers[1:])
     return materialize(desks.cogroup(further.groupBy("asker")).applyInArrow(pass_on, _ANSWERS))
 
 
 def counts_in_key_order(answers: pa.Table) -> np.ndarray:
     """All that one asker was told, as one count for each of its keys."""
-    return concatenated(answers.sort_by("desk")["counts"].combine_chunks(), np.int64)
+    return _counts(answers.sort_by("desk"))
 
 
 def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,11 +107,21 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[is_new], numbers
 
 
-def _added_up(asked: pa.Table, count_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _keys(asked: pa.Table) -> np.ndarray:
+    """The running sum of the gaps may wrap around, which the difference to each first key makes up for."""
+    sizes = asked["size"].to_numpy()
+    passed = np.cumsum(widened(asked["gaps"].combine_chunks(), sizes))
+    return passed + np.repeat(asked["first_key"].to_numpy().view(np.uint64) - passed[bounds_of(sizes)[:-1]], sizes)
+
+
+def _counts(rows: pa.Table) -> np.ndarray:
+    return widened(rows["counts"].combine_chunks(), rows["size"].to_numpy()).view(np.int64)
+
+
+def _added_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys of a desk, which of them each asked key is, and the sum of the counts of each."""
-    keys, numbers = distinct_keys(concatenated(asked["keys"].combine_chunks(), np.uint64))
-    sums = np.bincount(numbers, concatenated(asked["counts"].combine_chunks(), count_type))
-    return keys, numbers, sums.astype(np.int64)
+    keys, numbers = distinct_keys(_keys(asked))
+    return keys, numbers, np.bincount(numbers, _counts(asked)).astype(np.int64)
 
 
 def _answers(asked: pa.Table, counts: np.ndarray, distinct_seen: int) -> pa.Table:
@@ -111,7 +129,8 @@ def _answers(asked: pa.Table, counts: np.ndarray, distinct_seen: int) -> pa.Tabl
         {
             "asker": asked["asker"],
             "desk": asked["desk"],
-            "counts": cut_up(counts, bounds_of(byte_lengths(asked["keys"]) // 8)),
+            "size": asked["size"],
+            "counts": narrowed(counts, bounds_of(asked["size"].to_numpy())),
             "distinct_seen": np.pad([distinct_seen], (0, len(asked) - 1)),
         }
     )

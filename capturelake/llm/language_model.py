@@ -21,7 +21,6 @@ from xxhash import xxh64_intdigest
 from capturelake.llm.backoff_automaton import BOUNDARY, BackoffAutomaton, NGrams
 from capturelake.llm.batches import bounded_slices, bounds_of, readable, segment_places, segment_sums, split_words
 from capturelake.llm.count_exchange import (
-    BLOCK_COUNT,
     QUESTIONS,
     Tier,
     answer_questions,
@@ -140,7 +139,7 @@ def _ask(length: int, tier: Tier, batches: Iterator[pa.RecordBatch]) -> Iterator
             if not len(keys):
                 continue
             is_counted = np.concatenate([[False], np.repeat(block.trained_on, block.text_tokens)])
-            counts = np.bincount(numbers[is_counted[ends]], minlength=len(keys)).astype(BLOCK_COUNT)
+            counts = np.bincount(numbers[is_counted[ends]], minlength=len(keys))
             yield tier.questions(number, xxh64_intdigest(number.to_bytes(8, "little")), keys, counts)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from capturelake.llm import queries
 from capturelake.llm.backoff_automaton import PRIOR_POWER, PRIOR_SCALE, BackoffAutomaton, NGrams
+from capturelake.llm.batches import bounds_of, byte_lengths, narrowed, widened
 from capturelake.llm.count_exchange import distinct_keys, plan_tiers
 from capturelake.llm.language_model import score_documents
 from tests.llm.corpora import documents, is_held_out, lowered_words, prose, stored
@@ -83,6 +84,15 @@ def test_keys_are_numbered_exactly_even_if_they_differ_only_in_their_low_bits(co
     assert all(map(np.array_equal, distinct_keys(keys), np.unique(keys, return_inverse=True)))
 
 
+def test_numbers_travel_in_the_fewest_bytes_and_arrive_unchanged():
+    segments = [[0], [255, 1], [0, 256, 7], [2**48 - 1], [2**56], [3, 2**64 - 1]]
+    numbers, sizes = np.array(sum(segments, []), np.uint64), np.array(list(map(len, segments)))
+    sent = narrowed(numbers, bounds_of(sizes))
+    assert (byte_lengths(sent) / sizes).tolist() == [1, 1, 2, 6, 8, 8]
+    assert np.array_equal(widened(sent, sizes), numbers)
+    assert len(widened(sent[:0], sizes[:0])) == 0
+
+
 def test_the_probabilities_from_every_state_add_up_to_one():
     # Token 4 is not trained on, so it stands for all unknown words.
     stream, trained, levels = np.array([0, 1, 2, 1, 2, 3, 0, 2, 2, 1, 0, 4, 0], np.int32), 10, []
