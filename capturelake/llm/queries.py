@@ -19,6 +19,7 @@ from capturelake.llm.mixing import allocate_mix
 from capturelake.llm.near_dedup import find_near_duplicates
 from capturelake.llm.personal_data import find_personal_data
 from capturelake.llm.quality import judge_quality
+from capturelake.llm.substring_dedup import remove_repeated_passages
 from capturelake.llm.vocabularies import read_pieces, tokenizer_file
 from capturelake.sources.datasets import load, location_of, spread
 
@@ -100,6 +101,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("doc_id", "NOT trained_on AS held_out", *counts, "unigram_score AS base_score", "score")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to runs of 35 words that occur twice, and a digest of those that it keeps."""
+    cleaned = remove_repeated_passages(_spread_documents(spark, data_dir), window=35)
+    single_spaced = F.trim(F.regexp_replace("text", r"[\t-\r]\s*| \s+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_documents(spark, data_dir), "doc_id")
 
