@@ -2,29 +2,37 @@
 
 The method is that of Li, Wang and Yang, "VGRAM: Improving Performance of Approximate Queries on String Collections
 Using Variable-Length Grams" (2007). A gram grows for as long as it is frequent, so that no list of the index is long
-without need. Each word knows how many of its grams one edit can affect at most. A word that is near it is thus on all
-of its other lists, and on at least one of any lists that are one more than that bound. Only so many of its shortest
-lists are merged. Whatever they propose is looked up in the long ones, and what is on enough of them is verified.
+without need. Each word knows which of its grams an edit at each place affects, and so the most that any edit can. A
+word that is near it is missing from at most that many of its lists.
+
+Merging the lists of a word starts from the shortest, and takes at most one more than that bound to find two that no
+edit affects both of. Only those two are read. The words on them are looked up in the other lists through a bit mask of
+their grams, and those that reach the bound are verified.
 
 Lists are kept per length of word and place of the gram. A gram covers at most half of the shorter word of a pair, with
 its two end marks. So no edit affects all grams, and every word is found through the index, however short it is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
+from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from capturelake.operators.relational import splittable_join
 from capturelake.session import materialize
 
 _START, _END = "\x02", "\x03"
-_LIST = ["length", "place", "gram"]
-# One bit per gram. A bit that another word's mask lacks stands for at least one list that this word is not on.
-_MASK = "aggregate(grams, 0L, (bits, gram) -> bits | shiftleft(1L, hash(gram) & 63))"
+_GRAMS = "array<struct<place: int, text: string, frequency: bigint>>"
+_DECOMPOSED = f"word string, length int, grams {_GRAMS}, affected int, merged {_GRAMS}"
+
+Gram = tuple[int, str, int]
 
 
 @dataclass(frozen=True)
@@ -39,18 +47,26 @@ class GramSettings:
     longest: int = 8
     frequency: int = 100
     dictionary_size: int = 200_000
-    part_size: int = 2_000
+    part_size: int = 20_000
 
     def __post_init__(self) -> None:
         if not (1 <= self.shortest < self.longest and self.dictionary_size >= 0 and self.part_size >= 1):
             raise ValueError("Grams need a range of positive lengths, and a part of a list at least one word")
 
 
+class Decomposition(NamedTuple):
+    """A word's grams as place, text and frequency, the most that one edit affects, and the lists to be ``merged``."""
+
+    grams: list[Gram]
+    affected: int
+    merged: list[Gram]
+
+
 @dataclass(frozen=True)
 class GramDictionary:
-    """The inner nodes of a pruned trie of grams. With a gram it holds all its parts of at least ``shortest``."""
+    """The inner nodes of a pruned trie of grams, with their frequencies. With a gram it holds all of its parts."""
 
-    frequent: frozenset[str]
+    frequent: Mapping[str, int]
     shortest: int
     longest: int
 
@@ -64,29 +80,43 @@ class GramDictionary:
         counts = placed.groupBy(F.expr("substring(marked, place, size) AS gram")).count()
         # A part of a gram is at least as frequent and shorter, so it comes first in this order.
         ranked = counts.where(F.col("count") > settings.frequency).orderBy(F.desc("count"), F.length("gram"), "gram")
-        frequent = ranked.limit(settings.dictionary_size).select("gram").toArrow()["gram"]
-        return cls(frozenset(frequent.to_pylist()), settings.shortest, settings.longest)
+        return cls(dict(ranked.limit(settings.dictionary_size).collect()), settings.shortest, settings.longest)
 
-    def decompose(self, word: str, length: int) -> tuple[list[int], list[str], int]:
-        """The places and grams by which a word meets those of ``length``, and the most that one edit affects.
+    def decompose(self, word: str, length: int) -> Decomposition:
+        """How a word meets those of ``length``, which is its own or one less. A rare gram has the frequency 0.
 
         At each place the gram is extended while it is frequent, and left out if the one before already covers it. That
         depends on its own characters and, unless it is of full length, on the one before: only there can an edit hurt.
         """
         marked, longest = f"{_START}{word}{_END}", min(self.longest, length // 2 + 1)
         shortest = min(self.shortest, longest)
-        places, grams, changes, covered = [], [], [0] * (len(marked) + 1), 0
+        grams, exposed, changes, covered = [], [], [0] * (len(marked) + 1), 0
         for place in range(len(marked) - shortest + 1):
             end, limit = max(place + shortest, covered), min(place + longest, len(marked))
-            while end < limit and marked[place:end] in self.frequent:
+            while (frequency := self.frequent.get(text := marked[place:end], 0)) and end < limit:
                 end += 1
             if end > covered:
-                places.append(place)
-                grams.append(marked[place:end])
-                changes[max(place - (end - place < longest), 0)] += 1
+                start, covered = max(place - (end - place < longest), 0), end
+                grams.append((place, text, frequency))
+                exposed.append((frequency, start, end, grams[-1]))
+                changes[start] += 1
                 changes[end] -= 1
-                covered = end
-        return places, grams, max(accumulate(changes))
+
+        # An edit spares the first of the two grams if it comes after that, and otherwise spares and shifts the second.
+        first, (place, *second) = _rarest_apart(exposed)
+        return Decomposition(grams, max(accumulate(changes)), [first, (place + length - len(word), *second)])
+
+
+def _rarest_apart(exposed: list[tuple[int, int, int, Gram]]) -> tuple[Gram, Gram]:
+    """Take grams from the rarest on, each with where an edit affects it, until two have no such place in common."""
+    ranked = sorted(exposed, key=itemgetter(0))
+    ends_first = starts_last = ranked[0]
+    for entry in ranked:
+        ends_first = entry if entry[2] < ends_first[2] else ends_first
+        starts_last = entry if entry[1] > starts_last[1] else starts_last
+        if ends_first[2] <= starts_last[1]:
+            break
+    return ends_first[3], starts_last[3]
 
 
 def near_pairs(words: DataFrame, settings: GramSettings = GramSettings()) -> DataFrame:
@@ -95,40 +125,40 @@ def near_pairs(words: DataFrame, settings: GramSettings = GramSettings()) -> Dat
 
 
 def candidate_pairs(words: DataFrame, settings: GramSettings = GramSettings()) -> DataFrame:
-    """The pairs that share enough grams to be near, some repeatedly. ``other`` is shorter, or as long and less."""
-    decomposed = materialize(_decomposed(words, GramDictionary.of(words, settings)))
-    entries = decomposed.selectExpr("* EXCEPT (places)", "inline(arrays_zip(places, grams)) AS (place, gram)")
-    postings = entries.where("length = length(word)")
-    sizes = materialize(postings.groupBy(*_LIST).agg(F.count("*").alias("size")))
-
-    parts = F.ceil(F.col("size") / settings.part_size)
-    listed = splittable_join(postings, sizes, _LIST).select(
-        *_LIST,
-        F.pmod(F.xxhash64("word"), parts).alias("part"),
-        F.col("word").alias("other"),
-        *(F.col(name).alias(f"other_{name}") for name in ("grams", "mask", "affected")),
+    """The pairs that share enough grams to be near, some twice. ``other`` is shorter, or as long and less.
+
+    A bit that one word's mask has and the other's lacks stands for at least one lost gram. The same test on pairs of
+    neighbouring letters, of which an edit affects two, spares most verifications where grams are long and few.
+    """
+    letter_pairs = "transform(sequence(1, length(word) + 1), place -> substring(' ' || word || ' ', place, 2))"
+    masks = {"gram_mask": _mask("grams.text"), "pair_mask": _mask(letter_pairs)}
+    decomposed = materialize(_decomposed(words, GramDictionary.of(words, settings)).withColumns(masks))
+
+    facts, parts = ("word", "affected", *masks), f"(frequency DIV {settings.part_size} + 1)"
+    listed = decomposed.where("length = length(word)").selectExpr(*facts, "length", "inline(grams)").selectExpr(
+        f"xxhash64(length, place, text, pmod(xxhash64(word), {parts})) AS list",
+        *(f"{name} AS other_{name}" for name in facts),
     )
-    merging = _shortest_lists(entries, sizes).join(decomposed.drop("places"), ["word", "length"])
-    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-    asking = merging.selectExpr("* EXCEPT (lists)", "inline(lists)").withColumn("part", every_part)
-    return splittable_join(asking, listed, [*_LIST, "part"]).where(
-        """bit_count(mask & ~other_mask) <= affected AND bit_count(other_mask & ~mask) <= other_affected
-           AND (length < length(word) OR other < word)
-           AND size(array_except(grams, other_grams)) <= affected"""
-    ).select("word", "other")
+    merged = decomposed.selectExpr(*facts, "length", "inline(merged)")
+    asking = merged.withColumn("part", F.expr(f"explode(sequence(0, {parts} - 1))")).selectExpr(
+        "xxhash64(length, place, text, part) AS list", *facts
+    )
+    reaching = splittable_join(asking, listed, ["list"]).where(
+        """bit_count(pair_mask & ~other_pair_mask) <= 2 AND bit_count(other_pair_mask & ~pair_mask) <= 2
+           AND bit_count(gram_mask & ~other_gram_mask) <= affected
+           AND bit_count(other_gram_mask & ~gram_mask) <= other_affected
+           AND if(length(other_word) = length(word), other_word < word, length(other_word) < length(word))"""
+    )
+    return reaching.selectExpr("word", "other_word AS other")
+
+
+def _mask(texts: str) -> Column:
+    return F.expr(f"aggregate({texts}, 0L, (bits, text) -> bits | shiftleft(1L, hash(text) & 63))")
 
 
 def _decomposed(words: DataFrame, dictionary: GramDictionary) -> DataFrame:
     """Every word twice: as it meets the words of its own ``length``, and those that are one code point shorter."""
-    row_type = pa.struct(
-        {
-            "word": pa.string(),
-            "length": pa.int32(),
-            "places": pa.list_(pa.int32()),
-            "grams": pa.list_(pa.string()),
-            "affected": pa.int32(),
-        }
-    )
+    row_type = to_arrow_type(StructType.fromDDL(_DECOMPOSED))
 
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,24 +166,4 @@ def _decomposed(words: DataFrame, dictionary: GramDictionary) -> DataFrame:
             rows = [(word, length, *dictionary.decompose(word, length)) for word, length in wanted if length >= 0]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    schema = "word string, length int, places array<int>, grams array<string>, affected int"
-    return words.select("word").mapInArrow(decompose, schema).withColumn("mask", F.expr(_MASK))
-
-
-def _shortest_lists(entries: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per word and length, the non-empty ``lists`` of its rarest grams, of which it takes one more than are affected.
-
-    In a shorter word, a gram stands at the same place or at the one before.
-    """
-    shifted = entries.selectExpr(
-        "word", "length", "affected", "gram", "place AS own", "explode(sequence(place, place - length(word) + length))"
-    ).withColumnRenamed("col", "place")
-    found = F.collect_list(F.when(F.col("size") > 0, F.struct("place", "gram", "size")))
-    per_gram = (
-        splittable_join(shifted, sizes, _LIST, "left")
-        .repartition("word", "length")
-        .groupBy("word", "length", "affected", "own")
-        .agg(F.struct(F.zeroifnull(F.sum("size")).alias("cost"), found.alias("lists")).alias("choice"))
-    )
-    rarest = F.expr("flatten(slice(sort_array(collect_list(choice)), 1, affected + 1).lists) AS lists")
-    return per_gram.groupBy("word", "length", "affected").agg(rarest).drop("affected")
+    return words.select("word").mapInArrow(decompose, _DECOMPOSED)
