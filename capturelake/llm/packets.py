@@ -6,6 +6,7 @@ So a packet holds hundreds of records at any size of corpus: one shuffle serves
 thirty trillion. Records are combined before every shuffle, so a hot key reaches a group once from each of its senders.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,8 @@ from capturelake.llm.batches import run_bounds
 
 PACKETS = "group bigint, packet binary"
 
+_LEAST_PACKET_RECORDS = 256
+
 RecordFunction = Callable[[np.ndarray], np.ndarray]
 
 
@@ -29,9 +32,13 @@ class GroupSizes:
     records: int = 2**21
     fan_out_bits: int = 12
 
-    def steps(self, total: int, least_groups: int) -> tuple[int, ...]:
-        """How many bits of the group are settled after each shuffle of ``total`` records."""
-        bits = (max(-(-total // self.records), least_groups, 2) - 1).bit_length()
+    def steps(self, total: int, cores: int) -> tuple[int, ...]:
+        """How many bits of the group are settled after each shuffle of ``total`` records.
+
+        Every core gets a group, unless the groups would then send each other packets of next to nothing.
+        """
+        worthwhile = min(cores, math.isqrt(total // _LEAST_PACKET_RECORDS))
+        bits = (max(-(-total // self.records), worthwhile, 2) - 1).bit_length()
         shuffles = -(-bits // self.fan_out_bits)
         return tuple(bits * done // shuffles for done in range(1, shuffles + 1))
 

@@ -32,7 +32,7 @@ from capturelake.llm.batches import (
 )
 from capturelake.llm.packets import PACKETS, Grouping, GroupSizes
 from capturelake.operators.relational import splittable_join
-from capturelake.session import Iteration, shuffle_partitions
+from capturelake.session import Iteration
 
 # The address of a window is the number of its passage followed by its place there, which bounds a passage's words.
 _PLACE_BITS = 12
@@ -92,7 +92,7 @@ def _repeated_passages(texts: DataFrame, lengths: list[int], sizes: GroupSizes)
         windows = passages.agg(F.sum(F.col("words") - length + 1)).first()[0]
         if not windows:
             return passages
-        steps = sizes.steps(windows, 2 * shuffle_partitions(texts.sparkSession))
+        steps = sizes.steps(windows, texts.sparkSession.sparkContext.defaultParallelism)
         breaks = _breaks(passages, length, window, steps)
         stretches = survivors.advance(_unbroken(passages.drop("text"), breaks, length, window))
         passages = passages.select("passage", "text").join(stretches.hint("merge"), "passage").selectExpr(
