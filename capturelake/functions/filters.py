@@ -13,14 +13,19 @@ def is_regex_filter(entry: str) -> str:
     return f"{entry}.op IN ('regex', 'not_regex')"
 
 
+@sql_expression
+def field_text(entry: str, fields: tuple[str, ...] = FILTER_FIELDS) -> str:
+    """The text of a row that a filter tests."""
+    return f"CASE {entry}.field {' '.join(f'WHEN {quote(name)} THEN string({name})' for name in fields)} END"
+
+
 @sql_expression
 def passes_filter(entry: str, anchored: bool = True, fields: tuple[str, ...] = FILTER_FIELDS) -> str:
     """Whether a row passes a valid filter, if there is one. A null value passes none.
 
     ``anchored`` says that regular expressions were already rewritten to match only a whole text.
     """
-    text = f"CASE {entry}.field {' '.join(f'WHEN {quote(name)} THEN string({name})' for name in fields)} END"
-    start, end = quote(r"\A(?:"), quote(r")\z")
+    text, start, end = field_text.sql(entry, fields), quote(r"\A(?:"), quote(r")\z")
     regex = f"{entry}.operand" if anchored else f"concat({start}, {entry}.operand, {end})"
     fits = f"if({is_regex_filter.sql(entry)}, regexp_instr({text}, {regex}) > 0, {text} = {entry}.operand)"
     return f"{entry} IS NULL OR ({entry}.op IN ('eq', 'regex')) = {fits}"

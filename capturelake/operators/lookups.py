@@ -6,31 +6,42 @@ domain, so its matches are worked on in slices and only the leading rows of each
 
 Questions that differ only in their period have one *selection*. If they are many, its captures are matched once and
 ranked per aligned span of time, and each question merges the leading rows of the few spans that make up its period.
+A scope that still has more than a few questions is *crowded*. Those go through an inverted index and stop as soon as
+their limit is filled; see :mod:`capturelake.operators.frontier`. So no capture meets many questions without need.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capturelake.functions.filters import is_regex_filter, passes_filter, passes_filters
+from capturelake.functions.filters import FILTER_FIELDS, is_regex_filter, passes_filter, passes_filters
+from capturelake.functions.guarded_patterns import SECONDS_PER_TEXT, is_risky_filter, passes_guarded_filters
 from capturelake.functions.patterns import anchored_regex
 from capturelake.functions.requests import DEFAULT_MAX_RESULTS
 from capturelake.functions.spans import MOST_SPANS, covering_spans, enclosing_spans
 from capturelake.operators.crawls import crawl_sequence, with_chosen_crawls
+from capturelake.operators.frontier import ranked_by_frontier
 from capturelake.operators.matching import match_pages, with_scope
 from capturelake.operators.ordering import with_position
-from capturelake.operators.relational import ascending, first_n_per, maybe_matching, newest, splittable_join
+from capturelake.operators.relational import (
+    ascending,
+    fingerprint,
+    first_n_per,
+    maybe_matching,
+    newest,
+    splittable_join,
+)
 from capturelake.operators.runs import IS_EDGE, PLACE, Runs
 from capturelake.operators.selection import with_urlkey
 from capturelake.operators.slices import SLICE, Slices
 from capturelake.operators.thinning import collapse_parts, collapse_value
 from capturelake.operators.validation import accepted, check_crawl_lookups, check_history_lookups
 from capturelake.schemas import CRAWL_COLUMNS, CRAWL_ORDER, HISTORY_COLUMNS, HISTORY_ORDER
-from capturelake.session import materialize, shuffle_partitions
+from capturelake.session import materialize, materialize_with, shuffle_partitions
 
 # The scan is told this many key prefixes at most, cut to the greatest of these lengths at which they are so few.
 _SCAN_PREFIXES, _PREFIX_LENGTHS = 24, (0, 2, 6, 12, 24, 1024)
@@ -38,6 +49,8 @@ _SCAN_PREFIXES, _PREFIX_LENGTHS = 24, (0, 2, 6, 12, 24, 1024)
 _MERGE_ROWS = 2_000_000
 # Up to this many periods of one selection, it is cheaper to test each on every capture than to go through spans.
 _PERIODS_TESTED = 32
+# Up to this many questions on one scope, it is cheaper to pair each with every capture than to build lists.
+_QUESTIONS_PAIRED = 16
 
 _PAGING, _PERIOD, _SPAN = ("lookup_id", "max_results", "skip_rows"), ("from_ts", "to_ts"), ("span_bits", "span_start")
 # How many leading rows a lookup needs: those it skips and those it returns.
@@ -46,38 +59,62 @@ _DEPTH = f"coalesce(try_add(skip_rows, max_results), {2**63 - 1})"
 _BLOCK_BITS = "least(int(log2(max_results)), 62)"
 
 
-class _Extent(NamedTuple):
+@dataclass(frozen=True)
+class _Extent:
     """The most that any one of a set of lookups asks for. The plan is built to fit."""
 
     filters: int
+    risky_filters: int
     collapses: int
     depth: int
 
-    @classmethod
-    def of(cls, asked: DataFrame) -> "_Extent":
-        collapses = "array_size(collapses)" if "collapses" in asked.columns else "0"
-        greatest = (f"coalesce(max({value}), 0)" for value in ("array_size(filters)", collapses, _DEPTH))
-        return cls(*asked.selectExpr(*greatest).first())
+
+@dataclass(frozen=True)
+class _Search:
+    """How lookups are put to the ``captures`` of one archive, of which only those ``in_reach`` can matter.
+
+    Matches are ranked by ``first_by`` and then in the index ``order``, separately for each value of ``apart``.
+    """
+
+    captures: DataFrame
+    in_reach: Column
+    extent: _Extent
+    order: Sequence[str]
+    first_by: Sequence[str] = ()
+    apart: Sequence[str] = ()
+
+    def reachable(self, rows: DataFrame) -> DataFrame:
+        return with_urlkey(rows).where(self.in_reach)
+
+    def selected(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose capture lies in the question's period and passes its filters."""
+        pairs = pairs.where(_in_period("captured_at", "captured_at"))
+        pairs = pairs.where(passes_filters("filters", self.extent.filters))
+        if not self.extent.risky_filters:
+            return pairs
+        verdict = passes_guarded_filters("risky_filters", 10 * SECONDS_PER_TEXT)
+        return pairs.where(F.coalesce(verdict, F.expr("raise_error('Unsafe filters: ' || to_json(risky_filters))")))
+
+    def ranked(self, matches: DataFrame) -> DataFrame:
+        """The leading matches of each question that its collapses leave, with their ``rank``."""
+        keys = ["question", *self.apart]
+        if not self.extent.collapses:
+            return _ranked(matches.withColumn(IS_EDGE, F.lit(False)), keys, [*self.first_by, *self.order], self.extent)
+        runs = Runs([_nth_collapse_value(number) for number in range(self.extent.collapses)], self.order, keys)
+        return _ranked(runs.inside_slices(matches), keys, [*self.first_by, PLACE], self.extent, runs.across_slices)
 
 
 def answer_history_lookups(lookups: DataFrame, captures: DataFrame) -> DataFrame:
     """The captures that each valid history lookup returns, with its ``lookup_id`` and a ``row_no`` from 1.
 
     A lookup selects by URL pattern, filters and period, applies its collapses in turn along the index order, puts the
-    newest first if it asks for that, and then skips and limits.
+    newest first if it asks for that, and then skips and limits. A regular expression that takes too long fails the
+    job; :func:`unsafe_lookups` finds those beforehand.
     """
     collapses = F.expr(f"transform(collapses, entry -> {collapse_parts.sql('entry')})")
-    asked = materialize(_as_questions(accepted(check_history_lookups(lookups))).withColumn("collapses", collapses))
-    extent, (plain, periodic) = _Extent.of(asked), _split_by_periods(asked)
-    matches = _matches(plain, extent, captures, HISTORY_ORDER)
-
-    runs = Runs([_nth_collapse_value(number) for number in range(extent.collapses)], HISTORY_ORDER, within=["question"])
-    recency = f"if(latest, {newest()}, 0)"
-    ranked = _ranked(runs.inside_slices(matches), ["question"], [recency, PLACE], extent, runs.across_slices)
-    if periodic is not None:
-        by_spans = _ranked_by_spans(periodic, extent, captures, HISTORY_ORDER, first_by=[recency])
-        ranked = ranked.unionByName(by_spans, allowMissingColumns=True)
-    return _per_lookup(ranked, asked).select("lookup_id", "row_no", *HISTORY_COLUMNS)
+    asked = _as_questions(accepted(check_history_lookups(lookups))).withColumn("collapses", collapses)
+    answers = _answers(asked, lambda _: captures, HISTORY_ORDER, first_by=[f"if(latest, {newest()}, 0)"])
+    return answers.selectExpr("lookup_id", "row_no", *HISTORY_COLUMNS)
 
 
 def answer_crawl_lookups(lookups: DataFrame, captures: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -85,32 +122,89 @@ def answer_crawl_lookups(lookups: DataFrame, captures: DataFrame, catalog: DataF
 
     The limit of a lookup holds for each of its crawls. Crawls that no lookup chooses are not read.
     """
+
+    def of_chosen_crawls(asked: DataFrame) -> DataFrame:
+        chosen = crawl_sequence(asked.select(F.explode("crawl_ids").alias("crawl_id")))
+        return captures.where(F.array_contains(chosen, F.col("crawl_id")))
+
     valid = accepted(check_crawl_lookups(lookups)).withColumn("skip_rows", F.lit(0).cast("bigint"))
-    asked = materialize(with_chosen_crawls(_as_questions(valid), catalog))
-    extent, (plain, periodic) = _Extent.of(asked), _split_by_periods(asked)
-    chosen = crawl_sequence(asked.select(F.explode("crawl_ids").alias("crawl_id")))
-    captures = captures.where(F.array_contains(chosen, F.col("crawl_id")))
-    matches = _matches(plain, extent, captures, CRAWL_ORDER)
+    answers = _answers(with_chosen_crawls(_as_questions(valid), catalog), of_chosen_crawls, CRAWL_ORDER, ["crawl_id"])
+    return answers.selectExpr("lookup_id", "row_no", *CRAWL_COLUMNS)
+
+
+def has_risky_filter() -> Column:
+    """Whether a lookup has a regular expression whose form does not bound the time that it takes."""
+    return F.expr(f"exists(filters, f -> {is_risky_filter.sql('f')})")
 
-    ranked = _ranked(matches.withColumn(IS_EDGE, F.lit(False)), ["question", "crawl_id"], CRAWL_ORDER, extent)
-    if periodic is not None:
-        by_spans = _ranked_by_spans(periodic, extent, captures, CRAWL_ORDER, apart=["crawl_id"])
-        ranked = ranked.unionByName(by_spans, allowMissingColumns=True)
-    return _per_lookup(ranked, asked).select("lookup_id", "row_no", *CRAWL_COLUMNS)
+
+def unsafe_lookups(valid: DataFrame, captures: DataFrame) -> DataFrame:
+    """The ``lookup_id`` of each lookup with a risky expression that cannot be decided in time somewhere in its scope.
+
+    Each distinct expression is tried once per scope, and a task that gives it up does not try it again.
+    """
+    risky = F.expr(f"explode(filter(filters, f -> {is_risky_filter.sql('f')})) AS risky")
+    tests, keys = with_scope(valid).select("lookup_id", "scope", "stem", risky), ["scope", "stem", "risky"]
+    texts = with_urlkey(captures).select(*FILTER_FIELDS).distinct()
+    given_up = match_pages(tests.select(*keys).distinct(), texts).where(passes_guarded_filters("array(risky)").isNull())
+    return splittable_join(tests, given_up.select(*keys).distinct(), keys).select("lookup_id").distinct()
+
+
+def _answers(
+    asked: DataFrame,
+    captures_for: Callable[[DataFrame], DataFrame],
+    order: Sequence[str],
+    apart: Sequence[str] = (),
+    first_by: Sequence[str] = (),
+) -> DataFrame:
+    """Send each question the cheapest way, and hand the ranks out to its lookups."""
+    lists = ("filters", "risky_filters", "collapses" if "collapses" in asked.columns else "array()")
+    greatest = (f"coalesce(max({value}), 0)" for value in (*(f"array_size({name})" for name in lists), _DEPTH))
+    asked, extent = materialize_with(asked, *greatest)
+    prefixes, most_lookups = _survey(asked)
+    in_reach = reduce(or_, map(F.col("urlkey").startswith, prefixes), F.lit(False))
+    search = _Search(captures_for(asked), in_reach, _Extent(*extent), order, first_by, apart)
+
+    plain, periodic = _split_by_periods(asked) if most_lookups > _PERIODS_TESTED else (asked, None)
+    paired, crowded = _split_by_crowding(plain) if most_lookups > _QUESTIONS_PAIRED else (plain, None)
+    ways = ((paired, _ranked_in_pairs), (crowded, _ranked_in_lists), (periodic, _ranked_by_spans))
+    kept = ["question", "block_sizes", "rank", *apart, *order]
+    rankings = [way(part, search).selectExpr(*kept) for part, way in ways if part is not None]
+    return _per_lookup(reduce(DataFrame.union, rankings), asked)
 
 
 def _as_questions(lookups: DataFrame) -> DataFrame:
     """Fill in defaults, prepare filters and scope, and give lookups with an equal selection the same ``question``."""
     operand = f"if({is_regex_filter.sql('f')}, {anchored_regex.sql('f.operand')}, f.operand)"
-    prepared = f"transform(filters, f -> struct(f.field AS field, f.op AS op, {operand} AS operand))"
+    harmless = f"filter(filters, f -> NOT {is_risky_filter.sql('f')})"
+    prepared = {
+        "filters": F.expr(f"transform({harmless}, f -> struct(f.field AS field, f.op AS op, {operand} AS operand))"),
+        "risky_filters": F.expr(f"filter(filters, f -> {is_risky_filter.sql('f')})"),
+    }
     filled = lookups.fillna({"max_results": DEFAULT_MAX_RESULTS, "skip_rows": 0}).where("max_results > 0")
     scoped = with_scope(filled).where("stem IS NOT NULL").drop("url_pattern", "field_names")
-    return scoped.withColumns({"question": _fingerprint(scoped.drop(*_PAGING)), "filters": F.expr(prepared)})
+    return scoped.withColumns({"question": fingerprint(scoped.drop(*_PAGING)), **prepared})
+
 
+def _survey(asked: DataFrame) -> tuple[list[str], int]:
+    """In one pass: a few texts with one of which every wanted key starts, and a bound on the lookups of any scope.
 
-def _fingerprint(settings: DataFrame) -> Column:
-    values = [F.unix_micros(name) if kind == "timestamp" else name for name, kind in settings.dtypes]
-    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*values)), 256), 1, 32))
+    The fewer the sites, the longer the texts are.
+    """
+    sized = asked.selectExpr("stem", f"explode(array{_PREFIX_LENGTHS}) AS size")
+    prefixes = sized.groupBy("size", F.expr("left(stem, size) AS prefix")).count()
+    found = first_n_per(prefixes, ["size"], ["-count"], _SCAN_PREFIXES + 1, "place").collect()
+    too_fine = {row.size for row in found if row.place > _SCAN_PREFIXES}
+    most_lookups = max((row["count"] for row in found if row.size == _PREFIX_LENGTHS[-1]), default=0)
+    return [row.prefix for row in found if row.size == max(set(_PREFIX_LENGTHS) - too_fine)], most_lookups
+
+
+def _split_by_crowding(asked: DataFrame) -> list[DataFrame | None]:
+    """The lookups on scopes with few questions and those on crowded ones; None in place of no lookups."""
+    crowding = (F.count_distinct("question") > _QUESTIONS_PAIRED).alias("is_crowded")
+    scopes = asked.groupBy("scope", "stem").agg(crowding)
+    kinds, marked = ("NOT is_crowded", "is_crowded"), splittable_join(asked, scopes, ["scope", "stem"])
+    marked, found = materialize_with(marked, *(f"count_if({kind})" for kind in kinds))
+    return [marked.where(kind).select(asked.columns) if count else None for kind, count in zip(kinds, found)]
 
 
 def _split_by_periods(asked: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -121,7 +215,7 @@ def _split_by_periods(asked: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     has_spans = F.coalesce(*_PERIOD).isNotNull()
     if "collapses" in asked.columns:
         has_spans &= F.zeroifnull(F.array_size("collapses")) == 0
-    marked = asked.withColumn("selection", F.when(has_spans, _fingerprint(asked.drop("question", *_PAGING, *_PERIOD))))
+    marked = asked.withColumn("selection", F.when(has_spans, fingerprint(asked.drop("question", *_PAGING, *_PERIOD))))
     periods = marked.where(has_spans).groupBy("selection").agg(F.count_distinct("question").alias("periods"))
     many = periods.where(F.col("periods") > _PERIODS_TESTED)
     if many.isEmpty():
@@ -131,33 +225,38 @@ def _split_by_periods(asked: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return marked.where(is_plain).select(asked.columns), marked.where(~is_plain).drop("periods")
 
 
-def _matches(asked: DataFrame, extent: _Extent, captures: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each question with the captures that lie in its scope and period and pass its filters, sliced along ``order``.
+def _ranked_in_pairs(asked: DataFrame, search: _Search) -> DataFrame:
+    return search.ranked(_matches(asked, search))
+
+
+def _ranked_in_lists(asked: DataFrame, search: _Search) -> DataFrame:
+    questions = _per_crawl(_distinct_questions(asked))
+    captures = search.reachable(search.captures).select(*search.apart, *search.order)
+    return ranked_by_frontier(questions, captures, search.order, lambda pairs: search.ranked(search.selected(pairs)))
+
+
+def _matches(asked: DataFrame, search: _Search) -> DataFrame:
+    """Each question with the captures that lie in its scope and period and pass its filters, in ordered slices.
 
     Questions first meet the pages. Only the captures of matched pages are then shuffled, into slices, and the matches
     of each page are sent to its slices. So a hot page is spread out, and the result is partitioned by ``SLICE``.
     """
-    in_reach = reduce(or_, map(F.col("urlkey").startswith, _key_prefixes(asked)), F.lit(False))
-    matched, keys = materialize(_matched_pages(asked, with_urlkey(captures).where(in_reach))), ["urlkey"]
-    if "crawl_ids" in matched.columns:
-        matched, keys = matched.withColumn("crawl_id", F.explode("crawl_ids")).drop("crawl_ids"), ["urlkey", "crawl_id"]
+    matched = _per_crawl(materialize(_matched_pages(asked, search.reachable(search.captures))))
+    keys = ["urlkey", *search.apart]
 
     def wanted(rows: DataFrame) -> DataFrame:
-        return maybe_matching(with_urlkey(rows).where(in_reach), matched, keys)
+        return maybe_matching(search.reachable(rows), matched, keys)
 
     size = matched.select("urlkey", "captures").distinct().agg(F.sum("captures")).first()[0] or 0
-    slices = Slices.of(captures, order, wanted, size)
-    met = slices.distribute(wanted(captures)).join(slices.replicate(matched.drop("captures")), [*keys, SLICE])
-    return met.where(_in_period("captured_at", "captured_at")).where(passes_filters("filters", extent.filters))
+    slices = Slices.of(search.captures, search.order, wanted, size)
+    met = slices.distribute(wanted(search.captures)).join(slices.replicate(matched.drop("captures")), [*keys, SLICE])
+    return search.selected(met)
 
 
-def _key_prefixes(asked: DataFrame) -> list[str]:
-    """A few texts such that every wanted key starts with one of them; the fewer the sites, the longer they are."""
-    sized = asked.select("stem", F.explode(F.lit(list(_PREFIX_LENGTHS))).alias("size"))
-    prefixes = sized.select("size", F.left("stem", "size").alias("prefix")).distinct()
-    found = first_n_per(prefixes, ["size"], ["prefix"], _SCAN_PREFIXES + 1, "place").collect()
-    too_fine = {row.size for row in found if row.place > _SCAN_PREFIXES}
-    return [row.prefix for row in found if row.size == max(set(_PREFIX_LENGTHS) - too_fine)]
+def _per_crawl(questions: DataFrame) -> DataFrame:
+    if "crawl_ids" not in questions.columns:
+        return questions
+    return questions.withColumn("crawl_id", F.explode("crawl_ids")).drop("crawl_ids")
 
 
 def _distinct_questions(asked: DataFrame) -> DataFrame:
@@ -208,19 +307,13 @@ def _ranked(
     return ranked.where("rank <= depth")
 
 
-def _ranked_by_spans(
-    asked: DataFrame,
-    extent: _Extent,
-    captures: DataFrame,
-    index_order: Sequence[str],
-    first_by: Sequence[str] = (),
-    apart: Sequence[str] = (),
-) -> DataFrame:
+def _ranked_by_spans(asked: DataFrame, search: _Search) -> DataFrame:
     """What :func:`_ranked` gives for the matches of these lookups, without pairing every question with every capture.
 
     Each question acts as a lookup of its own, for the leading rows of its selection in each span of its period.
     """
-    order, keys, span_keys = [*first_by, *index_order], ["question", *apart], ["question", *_SPAN]
+    extent, apart, order = search.extent, search.apart, [*search.first_by, *search.order]
+    keys, span_keys = ["question", *apart], ["question", *_SPAN]
     as_lookup = {
         "lookup_id": F.struct("question", "depth", "block_sizes"),
         "question": F.col("selection"),
@@ -231,7 +324,7 @@ def _ranked_by_spans(
     wants = materialize(inner.select("question", *_PAGING, F.inline(covering_spans(*_PERIOD)).alias(*_SPAN)))
 
     timeless = inner.withColumns(dict.fromkeys(_PERIOD, F.lit(None).cast("timestamp")))
-    matches = _matches(timeless, extent, captures, index_order).withColumn(IS_EDGE, F.lit(False))
+    matches = _matches(timeless, search).withColumn(IS_EDGE, F.lit(False))
     spanned = matches.select("*", F.inline(enclosing_spans("captured_at")).alias(*_SPAN))
     per_span = _ranked(maybe_matching(spanned, wants, span_keys), [*span_keys, *apart], order, extent)
     leading = _per_lookup(per_span, wants, span_keys)

@@ -3,6 +3,8 @@
 An *order* is a sequence of column names or SQL expressions, each ascending with nulls last, as in an index.
 """
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -16,7 +18,6 @@ _SAMPLES_PER_PARTITION = 100
 _LARGEST_SAMPLE = 200_000
 # A Bloom filter has at most two to this power words of 64 bits, which is 64 MB with their numbers.
 _FILTER_WORD_BITS = 22
-_LEAST_ROWS_PER_SALT = 10_000
 
 
 def ascending(*order: str) -> list[Column]:
@@ -34,6 +35,12 @@ def sort_key(*order: str) -> Column:
     return F.expr(f"struct({', '.join(f'isnull({value}), {value}' for value in order)})")
 
 
+def fingerprint(settings: DataFrame) -> Column:
+    """Sixteen bytes that stand for the values in all columns of ``settings``."""
+    values = [F.unix_micros(name) if kind == "timestamp" else name for name, kind in settings.dtypes]
+    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*values)), 256), 1, 32))
+
+
 def partitioning_sample(rows: DataFrame, size: int | None = None) -> DataFrame:
     """Enough random rows to see how a table would fill the shuffle partitions; their number does not grow with it.
 
@@ -117,31 +124,33 @@ def filter_bits(*keys: str) -> str:
     return " | ".join(f"shiftleft(1L, shiftright(hash({', '.join(keys)}), {shift}) & 63)" for shift in (0, 6, 12))
 
 
-def maybe_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def maybe_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """All rows whose keys occur in ``wanted``, and a few others, picked out without shuffling any of them.
 
     The keys are broadcast as a Bloom filter of bounded size, so the plan is the same for any number of them. It lets
-    about one in forty other rows pass at thirty million keys, and more from there on.
+    about one in forty other rows pass at thirty million keys, and more from there on. With ``left_anti`` the result
+    is just the rows that do not pass.
     """
     words = wanted.groupBy(filter_word(*keys).alias("_word")).agg(F.bit_or(filter_bits(*keys)).alias("_bits"))
     is_noted = f"_word = {filter_word.sql(*keys)} AND _bits | {filter_bits.sql(*keys)} = _bits"
-    return rows.join(F.broadcast(words), F.expr(is_noted), "left_semi")
+    return rows.join(F.broadcast(words), F.expr(is_noted), how)
 
 
 def join_bulky(rows: DataFrame, bulky: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join one row of ``bulky`` per key, shuffling it once both to remove its repeats and to join.
 
-    Adaptive execution cannot split such a join, so keys that would overfill a partition are salted. There are fewer of
-    them than partitions.
+    Adaptive execution cannot split such a join, so keys that fill half a partition or more in a sample are salted.
     """
-    share = rows.agg(F.count("*")).scalar() / shuffle_partitions(rows.sparkSession)
-    salts = F.ceil(F.col("count") / F.greatest(share, F.lit(_LEAST_ROWS_PER_SALT))).cast("int").alias("_salts")
-    hot = rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).count().select(_KEY_HASH, salts).where("_salts > 1")
+    sampled = Counter(partitioning_sample(rows.select(F.xxhash64(*keys))).toArrow()[0].to_pylist())
+    half_partition = sampled.total() / shuffle_partitions(rows.sparkSession) / 2
+    hot = {key: math.ceil(seen / half_partition) for key, seen in sampled.items() if 2 * seen > _SAMPLES_PER_PARTITION}
+    salts = f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})[{_KEY_HASH}]"
+    salts = f"if({_KEY_HASH} IN ({', '.join(f'{key}L' for key in hot)}), {salts}, 1)" if hot else "1"
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.withColumn(_KEY_HASH, F.xxhash64(*keys)).join(F.broadcast(hot), _KEY_HASH, "left")
-        return marked.fillna(1, "_salts").withColumn("_salt", F.expr(salt)).drop("_salts")
+        return side.withColumn(_KEY_HASH, F.xxhash64(*keys)).withColumn("_salt", F.expr(salt))
 
     on = [_KEY_HASH, *keys, "_salt"]
-    unique = salted(bulky, "explode(sequence(0, _salts - 1))").repartition(*on).dropDuplicates(on)
-    return salted(rows, "spark_partition_id() % _salts").join(unique.hint("merge"), on, "left").drop(_KEY_HASH, "_salt")
+    unique = salted(bulky, f"explode(sequence(0, {salts} - 1))").repartition(*on).dropDuplicates(on)
+    joined = salted(rows, f"spark_partition_id() % {salts}").join(unique.hint("merge"), on, "left")
+    return joined.drop(_KEY_HASH, "_salt")

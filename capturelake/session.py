@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from capturelake import storage
 
@@ -81,6 +82,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written_to(rows, scratch_location(rows.sparkSession, "step"))
 
 
+def materialize_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """:func:`materialize`, and the values of some SQL aggregates taken on the way instead of by another job."""
+    observation = Observation()
+    named = (F.expr(aggregate).alias(f"value_{number}") for number, aggregate in enumerate(aggregates))
+    return materialize(rows.observe(observation, *named)), list(observation.get.values())
+
+
 class Iteration:
     """The state of a loop in the shared folder, where each step frees the one that it supersedes."""
 
