@@ -3,7 +3,8 @@
 Do this last, after selecting, thinning and limiting: each distinct page or record that is left is read exactly once.
 The ``with_..._fields`` functions take the values that the caller wants from the content and work them out where it is
 read, so that the bodies never enter the join back to the captures. If the bytes themselves are wanted, they are joined
-as they are stored and inflated afterwards. Either way no inflated content is shuffled.
+as they are stored and inflated afterwards. Either way no inflated content is shuffled, and with a bucketed store none
+is shuffled at all: the captures go to it.
 
 A capture whose content cannot be had keeps its row, with null fields and an ``error``. A field may use those before
 it; one whose name starts with an underscore is only a step on the way and is not returned.
@@ -18,9 +19,10 @@ from capturelake.functions.compression import TOO_LARGE, compression_of, inflate
 from capturelake.functions.records import record_fields
 from capturelake.operators.relational import join_bulky, splittable_join, with_column_once
 from capturelake.schemas import RECORD_ADDRESS, SNAPSHOT_ADDRESS
-from capturelake.sources.bodies import BodyStore
+from capturelake.sources.bodies import BodyBuckets, BodyStore
 from capturelake.sources.http import NO_ADDRESS
-from capturelake.sources.warc import BAD_GZIP, WarcStore
+from capturelake.sources.warc import WarcStore, WarcTable
+from capturelake.sources.warc_blocks import BAD_GZIP, WarcBlocks
 
 NOT_STORED, BAD_POINTER, MISSING_FILE = "Not stored", "bad_pointer", "missing_file"
 
@@ -80,14 +82,20 @@ def _holds_bytes(outcomes: DataFrame) -> bool:
 
 
 def _joined_as_stored(
-    captures: DataFrame, stored: DataFrame, address: tuple[str, ...], with_outcome: Callable[[DataFrame], DataFrame]
+    captures: DataFrame,
+    address: tuple[str, ...],
+    attach: Callable[[DataFrame], DataFrame],
+    with_outcome: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The captures with their ``_outcome``, worked out after the join; it is null where nothing is stored."""
-    packed = captures.select(*address, F.struct("*").alias("_capture"))
-    met = join_bulky(packed, stored.withColumn("_is_stored", F.lit(True)), address)
+    met = attach(captures.select(*address, F.struct("*").alias("_capture")))
     return with_outcome(met).selectExpr("_capture.*", "if(_is_stored, _outcome, NULL) AS _outcome")
 
 
+def _shuffled_to(rows: DataFrame, stored: DataFrame, address: tuple[str, ...]) -> DataFrame:
+    return join_bulky(rows, stored.withColumn("_is_stored", F.lit(True)), address)
+
+
 def _unpacked(joined: DataFrame, error: str, fields: dict[str, Column]) -> DataFrame:
     values = {name: F.expr(f"if(({error}) IS NULL, _outcome.{name}, NULL)") for name in _returned(fields)}
     return joined.withColumns({**values, "error": F.expr(error)}).drop("_outcome")
@@ -100,11 +108,16 @@ def with_snapshot_fields(captures: DataFrame, store: BodyStore, **fields: Column
         error = F.coalesce("error", F.when(_is_too_large(_inflated("body")), TOO_LARGE))
         return _with_outcome(served.withColumns({"body": decoded("body"), "error": error}), fields)
 
-    fetched = store.fetch(captures.where(HAS_ADDRESS).select(*SNAPSHOT_ADDRESS).distinct())
-    outcomes = with_outcome(fetched).select(*SNAPSHOT_ADDRESS, "_outcome")
-    if _holds_bytes(outcomes):
-        joined = _joined_as_stored(captures, fetched, SNAPSHOT_ADDRESS, with_outcome)
+    def attach(rows: DataFrame) -> DataFrame:
+        if isinstance(store, BodyBuckets):
+            return store.attach_to(rows)
+        return _shuffled_to(rows, store.fetch(addresses), SNAPSHOT_ADDRESS)
+
+    addresses = captures.where(HAS_ADDRESS).select(*SNAPSHOT_ADDRESS).distinct()
+    if _holds_bytes(_with_outcome(addresses.selectExpr("*", "X'' AS body", "'' AS error"), fields)):
+        joined = _joined_as_stored(captures, SNAPSHOT_ADDRESS, attach, with_outcome)
     else:
+        outcomes = with_outcome(store.fetch(addresses)).select(*SNAPSHOT_ADDRESS, "_outcome")
         joined = splittable_join(captures, outcomes.dropDuplicates(list(SNAPSHOT_ADDRESS)), SNAPSHOT_ADDRESS, "left")
     error = f"""CASE WHEN NOT {HAS_ADDRESS} THEN '{NO_ADDRESS}'
                      WHEN _outcome IS NULL THEN '{NOT_STORED}'
@@ -147,10 +160,16 @@ def with_record_fields(captures: DataFrame, store: WarcStore, **fields: Column)
         records = members.withColumns({"record": inflated["content"], "error": error})
         return _with_outcome(parse_records(records), fields, "member_length")
 
+    def attach(rows: DataFrame) -> DataFrame:
+        ranges = wanted_ranges(captures)
+        ready = store.prepared_for(ranges) if isinstance(store, WarcTable) else store
+        if isinstance(ready, WarcBlocks):
+            return ready.attach_to(rows)
+        return _shuffled_to(rows, ready.read(ranges, inflate=False), RECORD_ADDRESS)
+
     blank_members = captures.selectExpr(*RECORD_ADDRESS, "0L AS member_length", "X'' AS data", "'' AS error")
     if _holds_bytes(with_outcome(blank_members)):
-        stored = store.read(wanted_ranges(captures), inflate=False)
-        joined = _joined_as_stored(captures, stored, RECORD_ADDRESS, with_outcome)
+        joined = _joined_as_stored(captures, RECORD_ADDRESS, attach, with_outcome)
     else:
         outcomes = _with_outcome(_read_and_parse(captures, store), fields, "member_length")
         joined = splittable_join(captures, outcomes.select(*RECORD_ADDRESS, "_outcome"), RECORD_ADDRESS, "left")

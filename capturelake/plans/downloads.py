@@ -32,8 +32,8 @@ def fetch_snapshots(
 ) -> DataFrame:
     """Write every history capture with its ``response`` to ``captures``, and the failures to ``failed`` as well.
 
-    ``bodies`` is a table or the address of a replay service, whose answers may be taken from ``recordings``. Pass
-    ``<output>/failed`` as the index of a later try.
+    ``bodies`` is a table, a bucketed store, or the address of a replay service, whose answers may be taken from
+    ``recordings``. Pass ``<output>/failed`` as the index of a later try.
     """
     captures = read_table(spark, index, "history_captures")
     store = open_bodies(spark, bodies, client, selective=False, recordings=recordings)
@@ -46,11 +46,11 @@ def fetch_records(
 ) -> DataFrame:
     """Write every crawl capture with its ``warc`` and ``response`` to ``captures``, and the failures to ``failed`` too.
 
-    ``warcs`` is a table of files, a folder of files or the address of a service that answers range requests, whose
-    answers may be taken from ``recordings``.
+    ``warcs`` is a table or folder of files, a store of blocks, or the address of a service that answers range requests,
+    whose answers may be taken from ``recordings``.
     """
     captures = read_table(spark, index, "crawl_captures")
-    store = open_warcs(spark, warcs, client, selective=False, recordings=recordings)
+    store = open_warcs(spark, warcs, client, recordings)
     record_size = F.length("record").cast("bigint")
     fetched = attach_records(captures, store, record_size=record_size, **size_and_sha256("response.body"))
     return _publish_with_failures(fetched, captures.columns, output)

@@ -13,7 +13,7 @@ from capturelake.operators.crawls import select_crawls
 from capturelake.operators.downloads import download_outcomes
 from capturelake.operators.selection import in_years, is_html_page, is_success, on_host, url_matches, with_urlkey
 from capturelake.operators.warc_files import list_members
-from capturelake.plans import downloads
+from capturelake.plans import downloads, stores
 from capturelake.schemas import RECORD_ADDRESS, SNAPSHOT_ADDRESS
 from capturelake.session import scratch_location
 from capturelake.sinks.tables import publish
@@ -38,7 +38,7 @@ _BODY_SIZE = "bigint(length(response.body))"
 
 
 def _crawls_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, WarcTable]:
-    return load(spark, data_dir, "crawl_captures"), WarcTable(load(spark, data_dir, "warc_files"), selective=False)
+    return load(spark, data_dir, "crawl_captures"), WarcTable(load(spark, data_dir, "warc_files"))
 
 
 def decode_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,14 @@ def snapshot_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetched.select("urlkey", *SNAPSHOT_ADDRESS, *_FETCHED)
 
 
+def bucketed_snapshot_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``snapshot_fetch``, from a bucketed store of the bodies that is built and then read in place."""
+    (index, bodies), output = locations(data_dir, "history_captures", "replay_bodies"), scratch_location(spark, "store")
+    stores.store_bodies(spark, bodies, output)
+    fetched = downloads.fetch_snapshots(spark, index, f"{output}/bodies", output)
+    return fetched.select("urlkey", *SNAPSHOT_ADDRESS, *_FETCHED)
+
+
 def historic_snapshot_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display URL, date and content size of the successful snapshots of four chosen years."""
     years = in_years(1997, 1997) | in_years(2000, 2000) | in_years(2010, 2010) | in_years(2020, 2020)
@@ -99,6 +107,20 @@ def warc_range_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetched.selectExpr(*_CRAWL_CAPTURE, "record_size", *_VERSIONS, *_FETCHED)
 
 
+def warc_block_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``warc_range_fetch``, from a store of the files' blocks that is built and then read in place."""
+    (index, warcs), output = locations(data_dir, "crawl_captures", "warc_files"), scratch_location(spark, "store")
+    stores.store_warc_blocks(spark, warcs, output)
+    fetched = downloads.fetch_records(spark, index, f"{output}/blocks", output)
+    return fetched.selectExpr(*_CRAWL_CAPTURE, "record_size", *_VERSIONS, *_FETCHED)
+
+
+def shared_content_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each capture of both archives: whether one store of all held content serves it, or it is to be downloaded."""
+    inputs = locations(data_dir, "history_captures", "replay_bodies", "crawl_captures", "warc_files")
+    return stores.store_shared_content(spark, *inputs, scratch_location(spark, "store"))
+
+
 def warc_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions, HTTP status and body of every readable record."""
     summary = size_and_sha256("response.body")

@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from capturelake import storage
 from capturelake.functions.times import time_digits
-from capturelake.session import materialize
+from capturelake.sinks.staging import last_complete, replacing
+from capturelake.sinks.tables import MARK_SUCCESS
 
 WARC_FILE_BYTES = 128 * 1024 * 1024
 
@@ -39,30 +40,16 @@ _CSV_OPTIONS = {
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 2_000_000) -> None:
     """Make ``folder`` hold just these rows, as UTF-8 CSV files with a header line that any tool can read.
 
-    Files have fixed names, and the rows are dealt over at least as many as an earlier export wrote. So a new export
-    takes the place of the old one file by file.
+    An earlier export stays whole until the new one is complete; see :mod:`capturelake.sinks.staging`.
     """
-    spark, rows = rows.sparkSession, materialize(rows)
-    root, header = storage.full_uri(spark, folder), ",".join(rows.columns)
-    earlier = storage.child_names(spark, folder, f"export-{'[0-9]' * 6}.csv")
-    file_count = max(1, math.ceil(rows.count() / rows_per_file), *(int(name[7:13]) + 1 for name in earlier))
-
-    def write(lines: Iterator[dict]) -> Iterator[tuple]:
-        file_system, base = FileSystem.from_uri(root)
-        for number, group in groupby(lines, lambda row: row["file"]):
-            _write_whole(file_system, f"{base}/export-{number:06}.csv", (row["line"] + b"\n" for row in group))
-            yield (number,)
-
-    line = F.to_csv(F.struct("*"), _CSV_OPTIONS).cast("binary")
-    lines = rows.select(F.pmod(F.xxhash64(*rows.columns), file_count), F.lit(False), line)
-    headers = spark.range(file_count).select("id", F.lit(True), F.lit(header.encode()))
-    dealt = headers.union(lines).toDF("file", "is_header", "line").repartition("file")
-    storage.flat_map_rows(dealt.sortWithinPartitions("file", F.desc("is_header")), write, "file bigint").count()
+    writer = rows.write.options(**_CSV_OPTIONS, **dict.fromkeys(MARK_SUCCESS, False), maxRecordsPerFile=rows_per_file)
+    with replacing(rows.sparkSession, folder, own_files="part-*.csv,export-*.csv") as staged:
+        writer.csv(staged)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows that :func:`write_csv` wrote."""
-    return spark.read.options(**_CSV_OPTIONS).csv(folder, schema)
+    """The rows of the last export that :func:`write_csv` completed."""
+    return spark.read.options(**_CSV_OPTIONS).csv(last_complete(spark, folder), schema)
 
 
 def write_body_files(snapshots: DataFrame, folder: str) -> DataFrame:
@@ -71,7 +58,7 @@ def write_body_files(snapshots: DataFrame, folder: str) -> DataFrame:
     A name holds the time, a readable trace of the URL and a SHA-256 of the exact address, so names can neither collide
     nor lead out of the folder.
     """
-    root = storage.full_uri(snapshots.sparkSession, folder)
+    root = storage.task_uri(snapshots.sparkSession, folder)
     address_hash = F.sha2(F.concat_ws(" ", F.unix_micros("captured_at"), "url"), 256)
     named = snapshots.withColumns({"hash": address_hash, "digits": time_digits("captured_at")})
 
@@ -89,7 +76,7 @@ def write_body_files(snapshots: DataFrame, folder: str) -> DataFrame:
 
 def write_named_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to its ``file_path`` below ``folder``."""
-    root = storage.full_uri(files.sparkSession, folder)
+    root = storage.task_uri(files.sparkSession, folder)
 
     def write(rows: Iterator[dict]) -> Iterator[tuple]:
         file_system, base = FileSystem.from_uri(root)
@@ -108,7 +95,7 @@ def write_warc_files(
     The columns ``identity`` tell the records apart, and the files of one set of records share a subfolder. ``members``
     is read twice, first only for their ``member_length``.
     """
-    root = storage.full_uri(members.sparkSession, folder)
+    root = storage.task_uri(members.sparkSession, folder)
     identity_hash = F.xxhash64(*identity, "member_length")
     total_bytes, fingerprint = members.agg(F.sum("member_length"), F.hex(F.bit_xor(identity_hash))).first()
     file_count = math.ceil((total_bytes or 1) / file_bytes)

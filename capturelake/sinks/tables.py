@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from capturelake import storage
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 # What a version does to those before it.
 _REPLACE, _REPLACE_PARTITIONS, _APPEND = "replace", "partitions", "append"
 # Followed by a number: the version holds the rows of all versions since that one.
@@ -51,6 +53,9 @@ class Table:
     def was_last_written_as(self, tag: str | None) -> bool:
         return tag in map(_tag_of, self.live_versions()[:1]) if tag else False
 
+    def last_tag(self) -> str:
+        return _tag_of(self._required_versions()[0])
+
     def exists(self) -> bool:
         return bool(self.live_versions())
 
@@ -85,14 +90,16 @@ class Table:
         return list(filter(self._is_complete, original))
 
     def read(self) -> DataFrame:
-        versions = self.live_versions()
-        if not versions:
-            raise FileNotFoundError(f"No complete write to {self.location} was found")
-        return self._read(versions)
+        return self._read(self._required_versions())
 
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.exists() else self.spark.createDataFrame([], self.schema).limit(0)
 
+    def _required_versions(self) -> list[str]:
+        if not (versions := self.live_versions()):
+            raise FileNotFoundError(f"No complete write to {self.location} was found")
+        return versions
+
     def _read(self, versions: list[str]) -> DataFrame:
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         reader = self.spark.read.schema(schema).option("basePath", self.location)
@@ -133,8 +140,10 @@ class Table:
 
     def _save(self, rows: DataFrame, mode: str, tag: str) -> None:
         number = 1 + max(map(_number_of, self._started_versions()), default=0)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.location}/version={number:010}-{mode}-{tag}", partitionBy=self.partition)
+        self._store(rows, f"{self.location}/version={number:010}-{mode}-{tag}", tag)
+
+    def _store(self, rows: DataFrame, folder: str, tag: str) -> None:
+        rows.write.options(**MARK_SUCCESS).parquet(folder, partitionBy=self.partition)
 
 
 def _number_of(version: str) -> int:

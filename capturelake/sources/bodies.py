@@ -1,15 +1,16 @@
-"""Where the bodies of history captures come from: a stored table or a replay service."""
+"""Where the bodies of history captures come from: a plain table, a bucketed store or a replay service."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capturelake.functions.requests import REPLAY_SERVICE, replay_url
 from capturelake.operators.relational import maybe_matching
-from capturelake.schemas import SNAPSHOT_ADDRESS
+from capturelake.schemas import SNAPSHOT_ADDRESS, TABLES
+from capturelake.sinks.buckets import BucketedTable
 from capturelake.sources.http import Attempt, Client
 
 _DOWNLOAD_SCHEMA = (
@@ -44,6 +45,25 @@ class BodyTable:
         return wanted.selectExpr(*SNAPSHOT_ADDRESS, "body", "string(NULL) AS error")
 
 
+@dataclass(frozen=True)
+class BodyBuckets:
+    """Bodies as they were served, bucketed by address. Captures go to their bodies, and only their buckets are read."""
+
+    spark: SparkSession
+    location: str
+
+    @property
+    def table(self) -> BucketedTable:
+        return BucketedTable(self.spark, self.location, TABLES["replay_bodies"], keys=SNAPSHOT_ADDRESS)
+
+    def fetch(self, addresses: DataFrame) -> DataFrame:
+        return self.attach_to(addresses).where("_is_stored").drop("_is_stored")
+
+    def attach_to(self, rows: DataFrame) -> DataFrame:
+        """Add whether each row's address ``_is_stored``, its ``body`` and an ``error``, which is always null."""
+        return self.table.attach_to(rows).selectExpr("*", "string(NULL) AS error", "body IS NOT NULL AS _is_stored")
+
+
 @dataclass(frozen=True)
 class ReplayService:
     """A service that replays a capture at ``<service>/<time>id_/<url>``."""

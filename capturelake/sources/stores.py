@@ -2,12 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-from capturelake.sources.bodies import BodyStore, BodyTable, ReplayService
+from capturelake.sinks.buckets import is_bucketed
+from capturelake.sources.bodies import BodyBuckets, BodyStore, BodyTable, ReplayService
 from capturelake.sources.datasets import read_table
 from capturelake.sources.http import Client, is_service
 from capturelake.sources.index_services import IndexService, IndexSource
 from capturelake.sources.recordings import RecordedIndex, RecordedReplay, RecordedWarcs
 from capturelake.sources.warc import WarcFolder, WarcService, WarcStore, WarcTable
+from capturelake.sources.warc_blocks import WarcBlocks
 
 
 def open_index(spark: SparkSession, client: Client = Client(), recordings: str = "") -> IndexSource:
@@ -18,25 +20,27 @@ def open_index(spark: SparkSession, client: Client = Client(), recordings: str =
 def open_bodies(
     spark: SparkSession, location: str, client: Client = Client(), selective: bool = True, recordings: str = ""
 ) -> BodyStore:
-    """A replay service for an HTTP address, or its ``recordings`` if they are named; else a table of bodies."""
+    """A replay service for an HTTP address, or its ``recordings`` if they are named; else stored bodies."""
     if recordings:
         return RecordedReplay(read_table(spark, recordings, "content_answers"), location, client.timeout)
     if is_service(location):
         return ReplayService(location, client)
+    if is_bucketed(spark, location):
+        return BodyBuckets(spark, location)
     return BodyTable(read_table(spark, location, "replay_bodies"), selective)
 
 
-def open_held_warcs(spark: SparkSession, location: str, selective: bool = True) -> WarcTable | WarcFolder:
+def open_held_warcs(spark: SparkSession, location: str) -> WarcTable | WarcFolder:
     """A table of files for a location that ends in ``.parquet``, else a folder of files."""
     if location.rstrip("/").endswith(".parquet"):
-        return WarcTable(read_table(spark, location, "warc_files"), selective)
+        return WarcTable(read_table(spark, location, "warc_files"))
     return WarcFolder(spark, location)
 
 
-def open_warcs(
-    spark: SparkSession, location: str, client: Client = Client(), selective: bool = True, recordings: str = ""
-) -> WarcStore:
-    """A range service for an HTTP address, or its ``recordings`` if they are named; else the files held there."""
+def open_warcs(spark: SparkSession, location: str, client: Client = Client(), recordings: str = "") -> WarcStore:
+    """A range service for an HTTP address, or its ``recordings`` if they are named; else the blocks or files there."""
     if recordings:
         return RecordedWarcs(read_table(spark, recordings, "content_answers"), location, client.timeout)
-    return WarcService(location, client) if is_service(location) else open_held_warcs(spark, location, selective)
+    if is_service(location):
+        return WarcService(location, client)
+    return WarcBlocks(spark, location) if is_bucketed(spark, location) else open_held_warcs(spark, location)

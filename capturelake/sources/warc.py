@@ -20,17 +20,24 @@ from pyspark.sql.types import StructType
 
 from capturelake.functions.compression import TOO_LARGE, Inflated, first_stream
 from capturelake.operators.relational import maybe_matching
-from capturelake.session import shuffle_partitions
+from capturelake.session import scratch_location, shuffle_partitions
 from capturelake.sources.http import DOWNLOAD_SCHEMA, Client
-from capturelake.storage import SOURCE_FILE, bounded_arrays, flat_map_rows, full_uri
-
-NO_DATA, BAD_GZIP = "no_data", "bad_gzip"
+from capturelake.sources.warc_blocks import (
+    BAD_GZIP,
+    BLOCK_ADDRESS,
+    BLOCK_BYTES,
+    BLOCK_SCHEMA,
+    NO_DATA,
+    WarcBlocks,
+    block_of,
+)
+from capturelake.storage import SOURCE_FILE, bounded_arrays, flat_map_rows, task_uri
 
 _READ_SCHEMA = "filename string, byte_offset bigint, member_length bigint, data binary, error string"
 _SCAN_SCHEMA = "filename string, byte_offset bigint, length bigint, record binary, record_size bigint"
 
 _MEMBER_START = b"\x1f\x8b\x08"
-_BLOCK_BYTES = 16 * 1024
+_READ_BYTES = 16 * 1024
 _BUFFER_BYTES = 1024 * 1024
 # Ranges that start within this many bytes of a file are read together. It bounds the list that one row holds.
 _SPAN_BYTES = 32 * 1024 * 1024
@@ -51,17 +58,30 @@ class WarcStore(Protocol):
 
 @dataclass(frozen=True)
 class WarcTable:
-    """A table with one row of ``filename`` and ``file_bytes`` per file.
+    """A table with one row of ``filename`` and ``file_bytes`` per file. No file is ever shuffled.
 
-    If the wanted ranges are few enough, they go to the files and no file is shuffled; else only the wanted files are.
-    Set ``selective`` to false when most files are wanted, to save counting the ranges.
+    Ranges that are known to be ``few`` are broadcast to the files. For more, the members that they need are first put
+    into a table of blocks; build that once with ``store-warc-blocks`` if the files are read more than once.
     """
 
     files: DataFrame
-    selective: bool = True
+    few: bool = False
+
+    def prepared_for(self, ranges: DataFrame) -> "WarcTable | WarcBlocks":
+        """Count the ranges, and give the store from which so many are best read."""
+        if self.few or ranges.count() <= _MOST_BROADCAST_RANGES:
+            return WarcTable(self.files, few=True)
+        spark, first = self.files.sparkSession, block_of("0")
+        wanted = ranges.select("filename", F.explode(F.array(first, block_of("byte_offset"))).alias("block"))
+        cut = WarcTable(maybe_matching(self.files, ranges, ["filename"])).blocks()
+        store = WarcBlocks(spark, scratch_location(spark, "blocks"))
+        store.table.add(maybe_matching(cut, wanted, BLOCK_ADDRESS))
+        return store
 
     def read(self, ranges: DataFrame, inflate: bool = True) -> DataFrame:
         """A file meets the list of its ranges, not each range, and only the part that they cover goes to Python."""
+        if not self.few:
+            return self.prepared_for(ranges).read(ranges, inflate)
 
         def read_spans(spans: Iterator[dict]) -> Iterator[tuple]:
             for span in spans:
@@ -69,22 +89,23 @@ class WarcTable:
 
         covered = f"""substring(file_bytes, int(least(start, {_LARGEST_VALUE})) + 1,
                                 int(least(last_start - start + longest, {_LARGEST_VALUE})))"""
-        spans, files = _spans(ranges), self.files
-        if self.selective and ranges.count() <= _MOST_BROADCAST_RANGES:
-            spans = F.broadcast(spans)
-        elif self.selective:
-            files = maybe_matching(files, ranges, ["filename"])
-        cut = spans.join(files, "filename").withColumn("bytes", F.expr(covered))
+        cut = self.files.join(F.broadcast(_spans(ranges)), "filename").withColumn("bytes", F.expr(covered))
         return flat_map_rows(cut.select("filename", "start", "ranges", "bytes"), read_spans, _READ_SCHEMA)
 
+    def blocks(self) -> DataFrame:
+        """The files as rows for :class:`WarcBlocks`."""
+        return self._per_file(_blocks, BLOCK_SCHEMA)
+
     def scan(self, past_damage: bool = False) -> DataFrame:
         """Every member of every file; see :func:`_walk`."""
+        return self._per_file(lambda file, name: _walk(file, name, past_damage), _SCAN_SCHEMA)
 
-        def walk_files(files: Iterator[dict]) -> Iterator[tuple]:
+    def _per_file(self, convert: Callable[[BinaryIO, str], Iterator[tuple]], schema: str) -> DataFrame:
+        def convert_all(files: Iterator[dict]) -> Iterator[tuple]:
             for file in files:
-                yield from _walk(io.BytesIO(file["file_bytes"]), file["filename"], past_damage)
+                yield from convert(io.BytesIO(file["file_bytes"]), file["filename"])
 
-        return flat_map_rows(self.files.select("filename", "file_bytes"), walk_files, _SCAN_SCHEMA)
+        return flat_map_rows(self.files.select("filename", "file_bytes"), convert_all, schema)
 
 
 @dataclass(frozen=True)
@@ -95,7 +116,7 @@ class WarcFolder:
     location: str
 
     def read(self, ranges: DataFrame, inflate: bool = True) -> DataFrame:
-        root = full_uri(self.spark, self.location)
+        root = task_uri(self.spark, self.location)
 
         def read_spans(spans: Iterator[dict]) -> Iterator[tuple]:
             for file, span in _opened(root, spans):
@@ -105,24 +126,18 @@ class WarcFolder:
 
     def scan(self, past_damage: bool = False) -> DataFrame:
         """Every member of every file; see :func:`_walk`."""
-        root = full_uri(self.spark, self.location)
-
-        def walk_files(files: Iterator[dict]) -> Iterator[tuple]:
-            for file, row in _opened(root, files):
-                yield from _walk(file, row["filename"], past_damage)
+        return self._per_file(lambda file, name: _walk(file, name, past_damage), _SCAN_SCHEMA)
 
-        listing = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
-        path = f"regexp_replace({SOURCE_FILE}, '^[^/]*(//[^/]*)?', '')"
-        folder = unquote(urlsplit(root).path).rstrip("/") + "/"
-        names = listing.selectExpr(f"substr({path}, {len(folder) + 1}) AS filename")
-        return flat_map_rows(self._spread(names, "filename"), walk_files, _SCAN_SCHEMA)
+    def blocks(self) -> DataFrame:
+        """The files as rows for :class:`WarcBlocks`."""
+        return self._per_file(_blocks, BLOCK_SCHEMA)
 
     def as_udf(self) -> Callable[..., Column]:
         """For SQL: the stored member at a file name, offset and length as ``content``, or an ``error``.
 
         Both are null if the folder does not hold the file.
         """
-        root, result = full_uri(self.spark, self.location), StructType.fromDDL(DOWNLOAD_SCHEMA)
+        root, result = task_uri(self.spark, self.location), StructType.fromDDL(DOWNLOAD_SCHEMA)
 
         def members(ranges: list[dict]) -> Iterator[tuple]:
             for filename, of_file in groupby(ranges, lambda wanted: wanted["filename"] or ""):
@@ -139,6 +154,19 @@ class WarcFolder:
         # Spark would evaluate a deterministic function once for a filter and again for the result.
         return read_ranges.asNondeterministic()
 
+    def _per_file(self, convert: Callable[[BinaryIO, str], Iterator[tuple]], schema: str) -> DataFrame:
+        root = task_uri(self.spark, self.location)
+
+        def convert_all(files: Iterator[dict]) -> Iterator[tuple]:
+            for file, row in _opened(root, files):
+                yield from convert(file, row["filename"])
+
+        listing = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+        path = f"regexp_replace({SOURCE_FILE}, '^[^/]*(//[^/]*)?', '')"
+        folder = unquote(urlsplit(root).path).rstrip("/") + "/"
+        names = listing.selectExpr(f"substr({path}, {len(folder) + 1}) AS filename")
+        return flat_map_rows(self._spread(names, "filename"), convert_all, schema)
+
     def _spread(self, work: DataFrame, *keys: str) -> DataFrame:
         """Small rows stand for large reads here, so Spark must not merge partitions by their size."""
         return work.repartition(shuffle_partitions(self.spark), *keys)
@@ -212,7 +240,7 @@ def _opened(root: str, rows: Iterator[dict]) -> Iterator[tuple[BinaryIO, dict]]:
 
 def _member_at(file: BinaryIO, start: int, end: int, keep: bool = True) -> Inflated | None:
     file.seek(start)
-    return first_stream((file.read(min(_BLOCK_BYTES, end - at)) for at in range(start, end, _BLOCK_BYTES)), keep=keep)
+    return first_stream((file.read(min(_READ_BYTES, end - at)) for at in range(start, end, _READ_BYTES)), keep=keep)
 
 
 def _read_span(file: BinaryIO, span: dict, inflate: bool, origin: int = 0) -> Iterator[tuple]:
@@ -245,7 +273,7 @@ def _walk(file: BinaryIO, filename: str, past_damage: bool) -> Iterator[tuple]:
             length = member.compressed_size
             yield filename, offset, length, member.content, member.size
         elif past_damage:
-            length = _next_member(file, offset + 1, size) - offset
+            length = next((start for start, _ in _sound_members(file, offset + 1, size)), size) - offset
             yield filename, offset, length, None, None
         else:
             yield filename, offset, None, None, None
@@ -253,12 +281,22 @@ def _walk(file: BinaryIO, filename: str, past_damage: bool) -> Iterator[tuple]:
         offset += length
 
 
-def _next_member(file: BinaryIO, start: int, size: int) -> int:
-    """Where the first sound member from ``start`` on begins; ``size`` if there is none."""
-    for block_start in range(start, size, _BLOCK_BYTES):
-        file.seek(block_start)
-        block, found = file.read(_BLOCK_BYTES + len(_MEMBER_START) - 1), -1
-        while (found := block.find(_MEMBER_START, found + 1)) >= 0:
-            if _member_at(file, block_start + found, size, keep=False):
-                return block_start + found
-    return size
+def _sound_members(file: BinaryIO, start: int, size: int) -> Iterator[tuple[int, int]]:
+    """The offset and length of every sound member from ``start`` on, wherever it lies, even inside another."""
+    for piece_start in range(start, size, _READ_BYTES):
+        file.seek(piece_start)
+        piece, found = file.read(_READ_BYTES + len(_MEMBER_START) - 1), -1
+        while (found := piece.find(_MEMBER_START, found + 1)) >= 0:
+            if member := _member_at(file, piece_start + found, size, keep=False):
+                yield piece_start + found, member.compressed_size
+
+
+def _blocks(file: BinaryIO, filename: str) -> Iterator[tuple]:
+    size, block, members = file.seek(0, io.SEEK_END), 0, {}
+    for offset, length in _sound_members(file, 0, size):
+        if offset // BLOCK_BYTES > block:
+            yield filename, block, size, members
+            block, members = offset // BLOCK_BYTES, {}
+        file.seek(offset)
+        members[offset] = file.read(length)
+    yield filename, block, size, members

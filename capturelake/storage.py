@@ -12,6 +12,11 @@ from pyspark.sql.types import StructType
 # SQL for the location of the file that a row was read from, without percent-encoding.
 SOURCE_FILE = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
+# Hadoop's names for the kinds of storage that PyArrow can open, each with PyArrow's.
+_ARROW_SCHEMES = {
+    **{scheme: scheme for scheme in ("file", "hdfs", "s3", "gs", "abfs", "abfss")},
+    **{"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"},
+}
 _BATCH_BYTES = 16 * 1024 * 1024
 _BATCH_ROWS = 10_000
 
@@ -49,10 +54,24 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
-def full_uri(spark: SparkSession, location: str) -> str:
-    """The location with its scheme, so that a task finds the same place as Spark's own readers and writers."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and its whole path."""
     file_system, path = resolve(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return file_system.makeQualified(path).toString()
+
+
+def task_uri(spark: SparkSession, location: str) -> str:
+    """The address under which a task that opens files by itself finds the same place as Spark's readers and writers."""
+    file_system, path = resolve(spark, location)
+    return as_arrow_uri(file_system.makeQualified(path).toUri().toASCIIString())
+
+
+def as_arrow_uri(uri: str) -> str:
+    """A Hadoop address as PyArrow spells it. One that PyArrow cannot open is refused now, not during a job."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"Tasks cannot open {uri} by themselves; use a table, or one of {', '.join(_ARROW_SCHEMES)}")
+    return f"{_ARROW_SCHEMES[scheme]}:{rest.replace('.blob.core.', '.dfs.core.', 1) if 'wasb' in scheme else rest}"
 
 
 def bounded_arrays(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.StructArray]:
@@ -61,7 +80,7 @@ def bounded_arrays(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.Str
     pending, size = [], 0
     for row in rows:
         pending.append(row)
-        size += sum(len(value) for value in row if isinstance(value, bytes))
+        size += _bytes_in(row)
         if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
             yield pa.array(pending, row_type)
             pending, size = [], 0
@@ -69,6 +88,17 @@ def bounded_arrays(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.Str
         yield pa.array(pending, row_type)
 
 
+def _bytes_in(values: Iterable) -> int:
+    """The size of the texts and binaries among some values, and in the lists and maps among them."""
+    size = 0
+    for value in values:
+        if isinstance(value, bytes | str):
+            size += len(value)
+        elif isinstance(value, list | dict):
+            size += _bytes_in(value.values() if isinstance(value, dict) else value)
+    return size
+
+
 def flat_map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through ``convert``, for work that reads, writes or downloads bytes."""
     columns = StructType.fromDDL(schema)

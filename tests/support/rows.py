@@ -1,5 +1,7 @@
 """Building small DataFrames and comparing results."""
 
+import os
+import re
 from collections import Counter
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -76,3 +78,22 @@ def assert_same_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; the final one if the DataFrame has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(rows: DataFrame) -> list[str]:
+    """The names of the columns with binaries in each shuffle of the plan, but for the buffers of aggregates."""
+    names, nodes = [], [rows._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            names += re.findall(r"(\w+):(?:map<bigint,)?binary", node.schema().catalogString())
+    return sorted(name for name in names if name != "buf")
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Overwrite files with zeros, but keep their size and time, so that a test fails just if any of them is read."""
+    for file in files:
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
