@@ -1,45 +1,58 @@
 """Jobs for tables of lookups: checking them, writing their requests, answering them and fetching their content."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capturelake.functions.requests import CRAWL_SERVICE, HISTORY_SERVICE, REPLAY_SERVICE
 from capturelake.operators.content import attach_records, attach_snapshots, decoded, size_and_sha256, with_record_fields
 from capturelake.operators.crawls import select_crawls
-from capturelake.operators.lookups import answer_crawl_lookups, answer_history_lookups
+from capturelake.operators.lookups import answer_crawl_lookups, answer_history_lookups, has_risky_filter, unsafe_lookups
 from capturelake.operators.manifests import crawl_manifest, history_manifest
 from capturelake.operators.matching import newest_matches
 from capturelake.operators.merging import unknown_captures
-from capturelake.operators.validation import check_crawl_lookups, check_history_lookups, refused
-from capturelake.schemas import SNAPSHOT_ADDRESS
+from capturelake.operators.validation import accepted, check_crawl_lookups, check_history_lookups, refused
+from capturelake.schemas import CRAWL_COLUMNS, HISTORY_COLUMNS, SNAPSHOT_ADDRESS
 from capturelake.session import materialize
 from capturelake.sinks.tables import publish
 from capturelake.sources.catalog import read_catalog
 from capturelake.sources.datasets import read_table, spread
-from capturelake.sources.http import Client, FetchError, is_service
-from capturelake.sources.index_services import answer_lines, crawl_captures_in, history_captures_in, unanswered
+from capturelake.sources.http import Client, is_service
+from capturelake.sources.index_lines import usable
+from capturelake.sources.index_services import answer_lines, parse_crawl_answers, parse_history_answers, unanswered
 from capturelake.sources.recordings import NOT_RECORDED
 from capturelake.sources.stores import open_bodies, open_index, open_warcs
+from capturelake.sources.transport import FetchError
 
-NO_CAPTURE = "no_capture"
+NO_CAPTURE, UNSAFE_FILTER = "no_capture", "unsafe_filter"
 
 
 def _read_lookups(spark: SparkSession, lookups: str, archive: str) -> DataFrame:
     return spread(read_table(spark, lookups, f"{archive}_lookups"), "lookup_id")
 
 
-def _history_lookups(spark: SparkSession, lookups: str, output: str) -> DataFrame:
+def _history_lookups(spark: SparkSession, lookups: str, output: str, captures: DataFrame | None = None) -> DataFrame:
     """Read history lookups, and set those that will be refused aside."""
-    table = _read_lookups(spark, lookups, "history")
-    publish(refused(check_history_lookups(table)), f"{output}/refused")
-    return table
+    return _screened(_read_lookups(spark, lookups, "history"), check_history_lookups, output, captures)
 
 
-def _crawl_lookups(spark: SparkSession, lookups: str, output: str) -> DataFrame:
+def _crawl_lookups(spark: SparkSession, lookups: str, output: str, captures: DataFrame | None = None) -> DataFrame:
     """Read crawl lookups, and set those that will be refused aside."""
-    table = _read_lookups(spark, lookups, "crawl")
-    publish(refused(check_crawl_lookups(table)), f"{output}/refused")
-    return table
+    return _screened(_read_lookups(spark, lookups, "crawl"), check_crawl_lookups, output, captures)
+
+
+def _screened(
+    lookups: DataFrame, check: Callable[[DataFrame], DataFrame], output: str, captures: DataFrame | None
+) -> DataFrame:
+    """Write the invalid lookups to ``refused``. Those with a filter that is unsafe on ``captures`` go there too."""
+    checked = check(lookups)
+    if captures is not None and not lookups.where(has_risky_filter()).isEmpty():
+        unsafe = materialize(unsafe_lookups(accepted(checked), captures))
+        checked = checked.unionByName(lookups.join(unsafe, "lookup_id").withColumn("problem", F.lit(UNSAFE_FILTER)))
+        lookups = lookups.join(unsafe, "lookup_id", "left_anti")
+    publish(refused(checked), f"{output}/refused")
+    return lookups
 
 
 def validate_lookups(spark: SparkSession, history_lookups: str, crawl_lookups: str, output: str) -> DataFrame:
@@ -67,16 +80,23 @@ def write_crawl_requests(
 
 
 def look_up_history(spark: SparkSession, lookups: str, index: str, output: str) -> DataFrame:
-    """Answer history lookups from a stored index into the table ``captures``; invalid ones go to ``refused``."""
-    asked = _history_lookups(spark, lookups, output)
-    return publish(answer_history_lookups(asked, read_table(spark, index, "history_captures")), f"{output}/captures")
+    """Answer history lookups from a stored index into the table ``captures``.
+
+    Invalid ones go to ``refused``, and so do those with a regular expression that cannot be matched in bounded time.
+    """
+    captures = read_table(spark, index, "history_captures")
+    asked = _history_lookups(spark, lookups, output, captures)
+    return publish(answer_history_lookups(asked, captures), f"{output}/captures")
 
 
 def look_up_crawls(spark: SparkSession, lookups: str, index: str, catalog: str, output: str) -> DataFrame:
-    """Answer crawl lookups from a stored index into the table ``captures``; invalid ones go to ``refused``."""
-    asked = _crawl_lookups(spark, lookups, output)
-    answers = answer_crawl_lookups(asked, read_table(spark, index, "crawl_captures"), read_catalog(spark, catalog))
-    return publish(answers, f"{output}/captures")
+    """Answer crawl lookups from a stored index into the table ``captures``.
+
+    Invalid ones go to ``refused``, and so do those with a regular expression that cannot be matched in bounded time.
+    """
+    captures = read_table(spark, index, "crawl_captures")
+    asked = _crawl_lookups(spark, lookups, output, captures)
+    return publish(answer_crawl_lookups(asked, captures, read_catalog(spark, catalog)), f"{output}/captures")
 
 
 def look_up_history_live(
@@ -84,12 +104,12 @@ def look_up_history_live(
 ) -> DataFrame:
     """Put history lookups to an index service and write its answers to ``captures``; invalid ones go to ``refused``.
 
-    A request that fails for good fails the job. With ``recordings`` the answers are taken from that table, and
-    requests that it does not hold go to ``unrecorded``.
+    Lines that give no capture go to ``skipped``, and a request that fails for good fails the job. With ``recordings``
+    the answers are taken from that table, and requests that it does not hold go to ``unrecorded``.
     """
     manifest = materialize(history_manifest(_history_lookups(spark, lookups, output), service))
     answers = _without_failure(answer_lines(manifest, open_index(spark, client, recordings)), output)
-    return publish(history_captures_in(answers), f"{output}/captures")
+    return _publish_lines(parse_history_answers(answers), HISTORY_COLUMNS, output)
 
 
 def look_up_crawls_live(
@@ -103,12 +123,18 @@ def look_up_crawls_live(
 ) -> DataFrame:
     """Put crawl lookups to an index service and write its answers to ``captures``; invalid ones go to ``refused``.
 
-    Failures and ``recordings`` are treated as for history lookups.
+    Malformed lines, failures and ``recordings`` are treated as for history lookups.
     """
     asked = _crawl_lookups(spark, lookups, output)
     manifest = materialize(crawl_manifest(asked, read_catalog(spark, catalog, client), service))
     answers = _without_failure(answer_lines(manifest, open_index(spark, client, recordings)), output)
-    return publish(crawl_captures_in(answers), f"{output}/captures")
+    return _publish_lines(parse_crawl_answers(answers), CRAWL_COLUMNS, output)
+
+
+def _publish_lines(parsed: DataFrame, columns: tuple[str, ...], output: str) -> DataFrame:
+    malformed = parsed.where("problem IS NOT NULL").select("lookup_id", "request_url", "line_no", "raw_line", "problem")
+    publish(malformed, f"{output}/skipped")
+    return publish(usable(parsed).select("lookup_id", "line_no", *columns), f"{output}/captures")
 
 
 def _without_failure(answers: DataFrame, output: str) -> DataFrame:
@@ -143,7 +169,7 @@ def sync_history(
     answers = answer_lines(manifest, open_index(spark, client, index_recordings))
     publish(unanswered(answers), f"{output}/unanswered")
     stored = read_table(spark, index, "history_captures")
-    new = publish(unknown_captures(history_captures_in(answers), stored), f"{output}/captures")
+    new = publish(unknown_captures(usable(parse_history_answers(answers)), stored), f"{output}/captures")
 
     store, address = open_bodies(spark, replay_service, client, recordings=content_recordings), list(SNAPSHOT_ADDRESS)
     served = materialize(store.fetch(new.select(*address)).select(*address, "tries", "error", "body"))
@@ -157,8 +183,9 @@ def look_up_history_content(
     spark: SparkSession, lookups: str, index: str, bodies: str, output: str, client: Client = Client()
 ) -> DataFrame:
     """Answer the history lookups that ask for ``response``, with the bodies of just the captures that they return."""
-    asked = _history_lookups(spark, lookups, output).where(F.array_contains("field_names", "response"))
-    answers = materialize(answer_history_lookups(asked, read_table(spark, index, "history_captures")))
+    captures = read_table(spark, index, "history_captures")
+    asked = _history_lookups(spark, lookups, output, captures).where(F.array_contains("field_names", "response"))
+    answers = materialize(answer_history_lookups(asked, captures))
     return publish(attach_snapshots(answers, open_bodies(spark, bodies, client)), f"{output}/captures")
 
 
@@ -166,8 +193,10 @@ def look_up_crawl_content(
     spark: SparkSession, lookups: str, index: str, catalog: str, warcs: str, output: str, client: Client = Client()
 ) -> DataFrame:
     """Answer the crawl lookups that ask for ``response`` or ``warc``, with the records of just what they return."""
-    asked = _crawl_lookups(spark, lookups, output).where("arrays_overlap(field_names, array('response', 'warc'))")
-    answers = answer_crawl_lookups(asked, read_table(spark, index, "crawl_captures"), read_catalog(spark, catalog))
+    captures = read_table(spark, index, "crawl_captures")
+    wants_content = "arrays_overlap(field_names, array('response', 'warc'))"
+    asked = _crawl_lookups(spark, lookups, output, captures).where(wants_content)
+    answers = answer_crawl_lookups(asked, captures, read_catalog(spark, catalog))
     return publish(attach_records(materialize(answers), open_warcs(spark, warcs, client)), f"{output}/captures")
 
 

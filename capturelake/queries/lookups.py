@@ -6,7 +6,7 @@ from capturelake.functions.requests import CRAWL_SERVICE, HISTORY_SERVICE
 from capturelake.operators.content import size_and_sha256
 from capturelake.operators.crawls import crawls_in_period
 from capturelake.operators.matching import count_matches
-from capturelake.plans import lookups
+from capturelake.plans import harvests, lookups
 from capturelake.plans.sql_functions import register_data_folder
 from capturelake.session import scratch_location
 from capturelake.sources.catalog import catalog_in
@@ -76,6 +76,12 @@ def history_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return synced.selectExpr("url", "captured_at", "lookups", "tries AS attempts", "body_size", "body_sha256", "error")
 
 
+def history_index_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far paging through the recorded answers of the history service gets for each lookup, and where to resume."""
+    asked, recordings = locations(data_dir, "history_lookups", "index_answers")
+    return harvests.harvest_history(spark, asked, scratch_location(spark, "harvest"), recordings=recordings)
+
+
 def lookup_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the lookups of both archives that ask for content, each with a summary of its body."""
     output = scratch_location(spark, "content")

@@ -1,24 +1,21 @@
-"""Requests to archive services from inside tasks: the transport, the retry policy and the cap on load."""
+"""Requests to archive services from inside tasks: the retry policy, the cap on load, and answers read as streams."""
 
-import http.client
 import time
-import urllib.error
-import urllib.parse
-import urllib.request
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
-from string import punctuation
-from threading import Thread
+from itertools import islice
 from typing import NamedTuple
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from capturelake.sources.transport import ByteRange, FetchError, KeptAlive, TokenBuckets, Transport
 from capturelake.storage import bounded_arrays, flat_map_rows
 
 # The download policy: the wait before each of the five attempts, the time allowed for all of them together, the
@@ -31,15 +28,8 @@ TIMED_OUT = "Timeout after %ds (limit: %ds)"
 GAVE_UP = f"Failed after {len(WAITS_MS)} retries: %s"
 
 DOWNLOAD_SCHEMA = "content binary, error string"
-_BLOCK_BYTES = 256 * 1024
-
-ByteRange = tuple[int, int]
-# Takes a URL, an optional (offset, length) and the seconds allowed. Returns the bytes or raises FetchError.
-Transport = Callable[[str, ByteRange | None, float], bytes]
-
-
-class FetchError(Exception):
-    """One attempt at a request failed."""
+# How many rows of one answer a thread reads before it hands them on.
+_ROWS_PER_TURN = 1_000
 
 
 class Attempt(NamedTuple):
@@ -62,87 +52,87 @@ def is_service(location: str) -> bool:
     return location.startswith(("http://", "https://"))
 
 
-def http_get(url: str, byte_range: ByteRange | None, seconds: float) -> bytes:
-    """The default transport. It never decodes content, and refuses a whole file in answer to a range.
-
-    The request is given up once ``seconds`` have passed, wherever it stalls. A socket's timeout holds for each single
-    read only, so the answer is awaited from a thread, which hangs up at its next block if it was left behind.
-    """
-    answer: Future[bytes] = Future()
-
-    def receive() -> None:
-        try:
-            answer.set_result(_read_answer(url, byte_range, seconds))
-        except Exception as error:
-            answer.set_exception(error)
-
-    Thread(target=receive, daemon=True).start()
-    try:
-        return answer.result(seconds)
-    except urllib.error.HTTPError as error:
-        raise FetchError(f"HTTP {error.code} {error.reason}") from error
-    except (ValueError, http.client.InvalidURL) as error:
-        raise FetchError("Invalid URL") from error
-    except TimeoutError as error:
-        raise FetchError("read timeout") from error
-    except (OSError, http.client.HTTPException) as error:
-        raise FetchError(f"connection failed: {error}") from error
-
-
-def _read_answer(url: str, byte_range: ByteRange | None, seconds: float) -> bytes:
-    deadline = time.monotonic() + seconds
-    request = urllib.request.Request(urllib.parse.quote(url, safe=punctuation), headers={"User-Agent": "capturelake"})
-    if byte_range:
-        request.add_header("Range", f"bytes={byte_range[0]}-{sum(byte_range) - 1}")
-    with urllib.request.urlopen(request, timeout=seconds) as response:
-        if byte_range and response.status != http.HTTPStatus.PARTIAL_CONTENT:
-            raise FetchError("The service ignored the byte range")
-        blocks = []
-        while block := response.read1(_BLOCK_BYTES):
-            if time.monotonic() > deadline:
-                raise TimeoutError
-            blocks.append(block)
-        # Unlike ``read1``, this raises an error if the answer ended before its announced length.
-        return b"".join([*blocks, response.read()])
-
-
 @dataclass(frozen=True)
 class Client:
-    """How a job talks to a service. At most ``tasks * threads`` requests are under way, whatever the cluster's size."""
+    """How a job talks to a service, whatever the size of the cluster.
+
+    At most ``tasks * threads`` requests are under way. With a ``rate``, each host gets at most so many per second,
+    retries included; the tasks share that evenly.
+    """
 
     timeout: int = DEFAULT_TIMEOUT_SECONDS
     tasks: int = 8
     threads: int = 4
-    transport: Transport = http_get
+    rate: float | None = None
+    transport: Transport = field(default_factory=KeptAlive)
     clock: Callable[[], float] = time.monotonic
     sleep: Callable[[float], None] = time.sleep
+    buckets: TokenBuckets = field(default_factory=TokenBuckets, repr=False)
+
+    def __post_init__(self) -> None:
+        if min(self.tasks, self.threads) < 1 or self.rate is not None and self.rate <= 0:
+            raise ValueError("Tasks, threads and any rate must be positive")
 
     def download(
         self, url: str, byte_range: ByteRange | None = None, log: Callable[[Attempt], None] = lambda attempt: None
     ) -> Download:
         """Fetch under the download policy, reporting each attempt to ``log``. A failure is returned, not raised."""
+        blocks: list[bytes] = []
+        try:
+            for block in self._attempts(url, byte_range, log):
+                if block is None:
+                    blocks.clear()
+                else:
+                    blocks.append(block)
+        except FetchError as error:
+            return Download(None, str(error))
+        return Download(b"".join(blocks), None)
+
+    def stream(self, url: str) -> Iterator[bytes]:
+        """An answer of any size, block by block, under the download policy. A failure is raised, also halfway.
+
+        A further attempt passes over what was given already, after making sure that it has not changed.
+        """
+        given = given_sum = seen = seen_sum = 0
+        for block in self._attempts(url, None, lambda attempt: None):
+            if block is None:
+                seen = seen_sum = 0
+                continue
+            known, fresh = block[: given - seen], block[given - seen :]
+            seen, seen_sum = seen + len(known), crc32(known, seen_sum)
+            if fresh and seen_sum != given_sum:
+                break
+            if fresh:
+                given, given_sum = seen, seen_sum = seen + len(fresh), crc32(fresh, seen_sum)
+                yield fresh
+        if (seen, seen_sum) != (given, given_sum):
+            raise FetchError("The answer changed between two attempts")
+
+    def _attempts(
+        self, url: str, byte_range: ByteRange | None, log: Callable[[Attempt], None]
+    ) -> Iterator[bytes | None]:
+        """The blocks of each attempt, after a None that begins it, until one succeeds or the policy stops."""
         deadline = self.clock() + self.timeout
         failures: list[str] = []
         while (seconds_left := deadline - self.clock()) > 0:
             self.sleep(WAITS_MS[len(failures)] / 1000)
-            outcome = self._attempt(url, byte_range, seconds_left, log)
-            if outcome.error is None:
-                return outcome
-            failures.append(outcome.error)
+            if self.rate:
+                self.sleep(queued := self.buckets.take(url, self.rate / self.tasks, self.clock))
+                deadline += queued
+            started_at, start, failure = datetime.now(UTC), self.clock(), None
+            yield None
+            try:
+                answer = self.transport(url, byte_range, seconds_left)
+                yield from [answer] if isinstance(answer, bytes) else answer
+            except FetchError as error:
+                failure = str(error) or "Refused"
+            log(Attempt(started_at, int(1000 * (self.clock() - start)), failure))
+            if failure is None:
+                return
+            failures.append(failure)
             if verdict := _final_error(failures):
-                return Download(None, verdict)
-        return Download(None, TIMED_OUT % (self.timeout - seconds_left, self.timeout))
-
-    def _attempt(
-        self, url: str, byte_range: ByteRange | None, seconds: float, log: Callable[[Attempt], None]
-    ) -> Download:
-        started_at, start = datetime.now(UTC), self.clock()
-        try:
-            outcome = Download(self.transport(url, byte_range, seconds), None)
-        except FetchError as error:
-            outcome = Download(None, str(error) or "Refused")
-        log(Attempt(started_at, int(1000 * (self.clock() - start)), outcome.error))
-        return outcome
+                raise FetchError(verdict)
+        raise FetchError(TIMED_OUT % (self.timeout - seconds_left, self.timeout))
 
     def require(self, url: str) -> bytes:
         """Like :meth:`download`, for an answer without which the job cannot go on."""
@@ -151,12 +141,25 @@ class Client:
             raise FetchError(f"The request {url} failed: {error}")
         return content
 
-    def for_each(self, requests: DataFrame, handle: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
-        """Run ``handle``, which makes the request for one row, on every row of ``requests``."""
+    def for_each(self, requests: DataFrame, handle: Callable[[dict], Iterator[tuple]], schema: str) -> DataFrame:
+        """Run the generator ``handle``, which makes the requests for one row, on every row of ``requests``.
+
+        Threads advance their generators a few rows at a time, so a task's memory does not grow with any answer.
+        """
+
+        def take_turn(results: Iterator[tuple]) -> tuple[Iterator[tuple], list[tuple]]:
+            return results, list(islice(results, _ROWS_PER_TURN))
 
         def handle_all(rows: Iterator[dict]) -> Iterator[tuple]:
-            for results in self._in_threads(lambda request: list(handle(request)), rows):
-                yield from results
+            waiting = map(handle, rows)
+            with ThreadPoolExecutor(self.threads) as pool:
+                under_way = {pool.submit(take_turn, results) for results in islice(waiting, self.threads)}
+                while under_way:
+                    finished, under_way = wait(under_way, return_when=FIRST_COMPLETED)
+                    for results, taken in map(Future.result, finished):
+                        if following := results if len(taken) == _ROWS_PER_TURN else next(waiting, None):
+                            under_way.add(pool.submit(take_turn, following))
+                        yield from taken
 
         return flat_map_rows(requests.repartition(self.tasks, *requests.columns), handle_all, schema)
 

@@ -1,6 +1,6 @@
 """Putting request manifests to index services, and reading the answers as captures tagged by lookup."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,42 +9,71 @@ from pyspark.sql import functions as F
 
 from capturelake.functions.requests import requested_fields
 from capturelake.operators.relational import splittable_join
-from capturelake.schemas import CRAWL_COLUMNS, HISTORY_COLUMNS
-from capturelake.session import materialize
+from capturelake.session import materialize_with
 from capturelake.sources.http import Client
-from capturelake.sources.index_lines import parse_crawl_lines, parse_history_lines, usable
+from capturelake.sources.index_lines import parse_crawl_lines, parse_history_lines
+from capturelake.sources.transport import FetchError
 
-_LINES = "request_url string, line_no bigint, raw_line binary, error string"
+# A page has one row per line, and one more without a line that has the number of its ``lines`` or else its ``error``.
+PAGE_LINES = "request_url string, line_no bigint, raw_line binary, lines bigint, error string"
 
 
 class IndexSource(Protocol):
     """Anything that can answer index requests."""
 
-    def lines(self, requests: DataFrame) -> DataFrame:
-        """For each distinct ``request_url``: every ``raw_line`` with its ``line_no`` from 1, or one ``error``."""
+    def pages(self, runs: DataFrame) -> DataFrame:
+        """Ask the ``request_urls`` of each run in turn, until one fails or has fewer lines than the ``page_size``.
+
+        The rows of :data:`PAGE_LINES` come with the run's ``first_url``, which tells runs apart, and with how many
+        pages ``ahead`` of that they are. Lines count from 1, blank ones too. A page that fails has none. The answers
+        are stored before they are returned, so that no later step asks again.
+        """
 
 
 @dataclass(frozen=True)
 class IndexService:
-    """The services that the requests name."""
+    """The services that the requests name. Answers are split into lines as they arrive, so they may be of any size."""
 
     client: Client = Client()
 
-    def lines(self, requests: DataFrame) -> DataFrame:
-        def ask(request: dict) -> Iterator[tuple]:
-            url = request["request_url"]
-            content, error = self.client.download(url)
-            if error:
-                yield url, None, None, error
-            else:
-                yield from ((url, number, line, None) for number, line in enumerate(content.split(b"\n"), 1) if line)
-
-        return self.client.for_each(requests, ask, _LINES)
+    def pages(self, runs: DataFrame) -> DataFrame:
+        def ask(run: dict) -> Iterator[tuple]:
+            for ahead, url in enumerate(run["request_urls"]):
+                page, count = (run["first_url"], ahead, url), 0
+                try:
+                    for count, line in enumerate(_split_lines(self.client.stream(url)), 1):
+                        yield *page, count, line, None, None
+                except FetchError as error:
+                    yield *page, None, None, None, str(error)
+                    return
+                yield *page, None, None, count, None
+                if count < run["page_size"]:
+                    return
+
+        received = self.client.for_each(runs, ask, f"first_url string, ahead int, {PAGE_LINES}")
+        received, (failures,) = materialize_with(received, "count(error)")
+        if not failures:
+            return received
+        failed = received.where("error IS NOT NULL")
+        return splittable_join(received, failed, ["first_url", "ahead"], "left_anti").unionByName(failed)
+
+
+def _split_lines(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    unfinished: list[bytes] = []
+    for block in blocks:
+        *ended, rest = block.split(b"\n")
+        if ended:
+            ended[0], unfinished = b"".join([*unfinished, ended[0]]), []
+            yield from ended
+        unfinished.append(rest)
+    if any(unfinished):
+        yield b"".join(unfinished)
 
 
 def answer_lines(manifest: DataFrame, source: IndexSource) -> DataFrame:
     """Each manifest row with the lines of its answer or with its ``error``. Equal requests go out once, and now."""
-    lines = materialize(source.lines(manifest.select("request_url").distinct()))
+    runs = manifest.selectExpr("request_url AS first_url", "array(request_url) AS request_urls", "0 AS page_size")
+    lines = source.pages(runs.distinct()).where("lines IS NULL").select("request_url", "line_no", "raw_line", "error")
     return splittable_join(manifest, lines, ["request_url"])
 
 
@@ -53,12 +82,12 @@ def unanswered(answers: DataFrame) -> DataFrame:
     return answers.where("error IS NOT NULL").drop("line_no", "raw_line")
 
 
-def history_captures_in(answers: DataFrame) -> DataFrame:
-    """The captures in answers of the history index; fields that were not asked for are null."""
-    lines = answers.where(F.isnull("error")).withColumn("field_names", requested_fields("request_url"))
-    return usable(parse_history_lines(lines)).select("lookup_id", "line_no", *HISTORY_COLUMNS)
+def parse_history_answers(answers: DataFrame) -> DataFrame:
+    """The lines in answers of the history index, parsed; fields that were not asked for are null."""
+    lines = answers.where(F.isnull("error"))
+    return parse_history_lines(lines.withColumn("field_names", requested_fields("request_url")))
 
 
-def crawl_captures_in(answers: DataFrame) -> DataFrame:
-    """The captures in answers of the crawl index; fields that were not asked for are ``''`` or 0."""
-    return usable(parse_crawl_lines(answers.where(F.isnull("error")))).select("lookup_id", "line_no", *CRAWL_COLUMNS)
+def parse_crawl_answers(answers: DataFrame) -> DataFrame:
+    """The lines in answers of the crawl index, parsed; fields that were not asked for are ``''`` or 0."""
+    return parse_crawl_lines(answers.where(F.isnull("error")))

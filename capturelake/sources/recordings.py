@@ -28,25 +28,39 @@ class RecordedIndex:
 
     answers: DataFrame
 
-    def lines(self, requests: DataFrame) -> DataFrame:
+    def pages(self, runs: DataFrame) -> DataFrame:
+        """All pages of a run are looked up at once, and those behind its last are dropped."""
+        requests = runs.selectExpr("first_url", "page_size", "posexplode(request_urls) AS (ahead, request_url)")
+        answered = self._answered(requests).selectExpr(
+            *requests.columns,
+            f"nvl2(answer, answer.failure, '{NOT_RECORDED}') AS error",
+            "if(answer.failure IS NULL, split(decode(answer.body, 'ISO-8859-1'), '\\n'), NULL) AS pieces",
+            "bigint(array_size(pieces) - int(element_at(pieces, -1) = '')) AS lines",
+        )
+        last = F.expr("min(if(lines >= page_size, NULL, ahead)) OVER (PARTITION BY first_url)")
+        read = answered.withColumn("last", last).where("ahead <= last IS NOT FALSE")
+        rows = read.withColumn("number", F.expr("explode(sequence(0, zeroifnull(lines)))")).selectExpr(
+            "first_url",
+            "ahead",
+            "request_url",
+            "nullif(number, 0) AS line_no",
+            "encode(get(pieces, int(number) - 1), 'ISO-8859-1') AS raw_line",
+            "if(number = 0, lines, NULL) AS lines",
+            "error",
+        )
+        return materialize(rows)
+
+    def _answered(self, requests: DataFrame) -> DataFrame:
         """A service files a request under its decoded parameters, sorted by name and otherwise in their order."""
         parts = "split(substr(request_url, instr(request_url, '?') + 1), '&')"
         named = "(part, place) -> struct(substring_index(part, '=', 1) AS name, place, url_decode(part) AS text)"
         filed = requests.selectExpr(
-            "request_url",
+            "*",
             "substring_index(request_url, '?', 1) AS endpoint",
             f"sort_array(transform({parts}, {named})).text AS params",
         )
         last = self.answers.groupBy(*_INDEX_REQUEST).agg(F.expr("max_by(struct(failure, body), answer_id) AS answer"))
-        lines = "if(answer.failure IS NULL, split(decode(answer.body, 'ISO-8859-1'), '\\n'), NULL)"
-        answered = filed.join(last, _INDEX_REQUEST, "left").selectExpr(
-            "request_url", f"nvl2(answer, answer.failure, '{NOT_RECORDED}') AS error", f"{lines} AS lines"
-        )
-        return (
-            answered.select("request_url", "error", F.posexplode_outer("lines").alias("place", "line"))
-            .where("error IS NOT NULL OR line != ''")
-            .selectExpr("request_url", "place + 1L AS line_no", "encode(line, 'ISO-8859-1') AS raw_line", "error")
-        )
+        return filed.join(last, _INDEX_REQUEST, "left")
 
 
 @dataclass(frozen=True)

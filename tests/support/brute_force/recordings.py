@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from urllib.parse import unquote_plus
 
@@ -68,6 +69,28 @@ def history_sync(data_dir):
         yield url, time, len(finders), attempts, *summary(body and decoded(body)[1]), error
 
 
+def history_index_harvest(data_dir):
+    recorded = sorted(table(data_dir, "index_answers"), key=by("answer_id"))
+    answers = {(row["endpoint"], tuple(row["params"])): row for row in recorded}
+    for lookup_id, first_url in lookups.history_requests(data_dir):
+        before, size, offset, after = re.fullmatch(r"(.*&limit=-?(\d+))(?:&offset=(\d+))?(.*)", first_url).groups()
+        listed = [part[3:].split(",") for part in filed_under(first_url)[1] if part.startswith("fl=")]
+        pages, lines, outcome = 0, [], None
+        while int(size) and not outcome:
+            skip = int(offset or 0) + pages * int(size)
+            url = f"{before}&offset={skip}{after}" if skip else before + after
+            answer = answers.get(filed_under(url))
+            if not answer or answer["failure"] is not None:
+                outcome = "failed" if answer else "unanswered"
+            else:
+                page = re.findall(rb"([^\n]*)\n|([^\n]+)", answer["body"])
+                pages, lines = pages + 1, lines + list(map(b"".join, page))
+                outcome, url = ("complete", None) if len(page) < int(size) else (None, url)
+        parsed = list(read_history_lines({"raw_line": line, "field_names": [*listed, CDX_FIELDS][0]} for line in lines))
+        if outcome:
+            yield lookup_id, outcome, pages, len(parsed), len(lines) - len(parsed), url
+
+
 def live_content_fetch(data_dir):
     download = _downloader(data_dir)
     for row in table(data_dir, "history_captures"):

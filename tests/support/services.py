@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark import cloudpickle
 
-from capturelake.sources.http import ByteRange, FetchError
+from capturelake.sources.transport import ByteRange, FetchError
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
