@@ -37,6 +37,21 @@ def with_position(rows: DataFrame, order: Sequence[str], position: str, within:
     return numbered.select(*rows.columns, F.expr("_serial + _shift").alias(position))
 
 
+def with_floor(rows: DataFrame, marks: DataFrame, key: str) -> DataFrame:
+    """Add the other columns of the mark with the greatest ``key`` that is not above the row's; null if there is none.
+
+    Both tables are sorted into the same slices. Only the last mark of each slice is passed on to the later ones.
+    """
+    others = [name for name in marks.columns if name != key]
+    both = rows.unionByName(marks.select(key, F.struct(key, *others).alias("_mark")), allowMissingColumns=True)
+    sliced = materialize(Slices.of(both, [key, "isnull(_mark)"]).distribute(both))
+    earlier = F.max("_mark").over(Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1))
+    carried = sliced.groupBy(SLICE).agg(F.max("_mark").alias("_mark")).select(SLICE, earlier.alias("_earlier"))
+    floor = F.coalesce(F.max("_mark").over(Window.partitionBy(SLICE).orderBy(key)), "_earlier")
+    floored = sliced.join(F.broadcast(carried), SLICE).withColumn("_floor", floor).where("_mark IS NULL")
+    return floored.select(*rows.columns, *(f"_floor.{name}" for name in others))
+
+
 def take_ordered(
     rows: DataFrame, limit: int, order: Sequence[str] = INDEX_ORDER, skip: int = 0, position: str = "row_no"
 ) -> DataFrame:

@@ -10,8 +10,9 @@ from capturelake.operators.merging import identifies_history_capture, merge_craw
 from capturelake.operators.ordering import sorted_in_slices
 from capturelake.operators.selection import has_time, with_calendar, with_urlkey
 from capturelake.operators.warc_files import describe_ranges, index_responses, unreadable_ranges
-from capturelake.schemas import CDX_FIELDS, CRAWL_COLUMNS, HISTORY_COLUMNS, INDEX_ORDER
+from capturelake.schemas import CDX_FIELDS, CRAWL_COLUMNS, HISTORY_COLUMNS, INDEX_ORDER, TABLES
 from capturelake.session import materialize
+from capturelake.sinks.published_index import PublishedIndex
 from capturelake.sinks.tables import Table, publish
 from capturelake.sources.catalog import read_catalog
 from capturelake.sources.datasets import crawl_index_table, read_table, spread
@@ -104,6 +105,46 @@ def merge_history_lines(
     return publish(merged.sortWithinPartitions("urlkey", "captured_at"), f"{output}/captures")
 
 
+def publish_history(
+    spark: SparkSession,
+    index: str,
+    output: str,
+    block_lines: int = PublishedIndex.block_lines,
+    file_lines: int = PublishedIndex.file_lines,
+) -> DataFrame:
+    """Publish a history index as sorted CDX files with the table ``directory`` of their blocks, which is returned.
+
+    Of the rows of one URL and time, the one loaded last counts. Rows that lack key, URL or time go to ``set_aside``.
+    """
+    stored = read_table(spark, index, "history_captures")
+    no_lines = parse_history_lines(spark.createDataFrame([], TABLES["history_lines"]).limit(0))
+    _set_aside(stored, no_lines, identifies_history_capture(), f"{output}/set_aside")
+    published = PublishedIndex(spark, output, block_lines, file_lines)
+    published.replace(merge_history(stored, usable(no_lines)))
+    return published.directory()
+
+
+def update_published_history(
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    text_files: bool = False,
+    fields: Sequence[str] = tuple(CDX_FIELDS),
+    block_lines: int = PublishedIndex.block_lines,
+    file_lines: int = PublishedIndex.file_lines,
+) -> DataFrame:
+    """Merge history lines into the publication at ``output``, rewriting only the files whose lines change.
+
+    Lines that lack key, URL or time go to ``set_aside``. The new ``directory`` is returned.
+    """
+    parsed = materialize(_parsed_history_lines(spark, lines, text_files, fields))
+    no_rows = spark.createDataFrame([], TABLES["history_captures"]).limit(0)
+    _set_aside(no_rows, parsed, identifies_history_capture(), f"{output}/set_aside")
+    published = PublishedIndex(spark, output, block_lines, file_lines)
+    published.update(usable(parsed).where(identifies_history_capture()))
+    return published.directory()
+
+
 def merge_crawl_lines(spark: SparkSession, index: str, lines: str, output: str, text_files: bool = False) -> DataFrame:
     """Merge crawl lines into the table ``captures``, which is divided by crawl and has one row per capture.
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from capturelake.plans import ingest
 from capturelake.schemas import CRAWL_COLUMNS, HISTORY_COLUMNS
 from capturelake.session import scratch_location
+from capturelake.sinks.published_index import PublishedIndex
 from capturelake.sources.datasets import load, location_of, locations
 from capturelake.sources.index_lines import repair_lines
 
@@ -52,3 +53,12 @@ def repair_text(spark: SparkSession, data_dir: str) -> DataFrame:
         for archive in ("history", "crawl")
     )
     return repair_lines(history.unionByName(crawl)).drop("raw_line")
+
+
+def history_index_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history published as sorted files and updated with the new lines: each line with its block."""
+    (index, lines), output = locations(data_dir, "history_captures", "history_lines"), scratch_location(spark, "cdx")
+    ingest.publish_history(spark, index, output)
+    directory = ingest.update_published_history(spark, lines, output)
+    blocks = directory.select("filename", "block_offset", "block_length", "first_key", "last_key")
+    return PublishedIndex(spark, output).lines(blocks)
