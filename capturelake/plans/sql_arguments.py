@@ -1,7 +1,8 @@
 """The parameters of the SQL table functions: their declaration, their checks, and the lookup that they stand for.
 
-Spark casts an argument to the declared type without complaint, so that ``true`` would pass for a limit of 1. Single
-values are therefore declared as variants, which keep the type that they were given with.
+Spark casts an argument to the declared type without complaint, so that ``true`` would pass for a limit of 1, and
+``404.0`` for a text that no status has. Single values and the entries of lists are therefore declared as variants,
+which keep the type that they were given with.
 """
 
 from collections.abc import Iterable
@@ -49,26 +50,29 @@ _LISTS = {
 
 
 def argument(name: str) -> str:
-    """A single value as its proper type."""
-    return f"try_cast({name} AS {_VALUES[name][0]})"
+    """A value or a list as its proper type."""
+    return f"try_cast({name} AS {_VALUES[name][0] if name in _VALUES else f'ARRAY<{_LISTS[name]}>'})"
 
 
 def _declared(name: str) -> str:
+    if name in _LISTS:
+        return f"{name} ARRAY<{_LISTS[name].replace('STRING', 'VARIANT')}> DEFAULT NULL"
     default = _VALUES[name][1]
     return f"{name} VARIANT" if default is None else f"{name} VARIANT DEFAULT CAST({default} AS VARIANT)"
 
 
-def _preceded_by(entries: str, name: str, entry: str) -> str:
-    return f"if({name} IS NULL, {entries}, concat(array({entry}), coalesce({entries}, array())))"
+def _preceded_by(entries: str, **short_forms: str) -> str:
+    given = (f"if({name} IS NULL, array(), array({entry}))" for name, entry in short_forms.items())
+    return f"concat({', '.join(given)}, coalesce({argument(entries)}, array()))"
 
 
 # The lists, with the values that are short for one of their entries put in front.
 FILTERS = _preceded_by(
-    _preceded_by("filters", "media_type", "struct('mimetype' AS field, 'eq' AS op, string(media_type) AS operand)"),
-    "status",
-    "struct('statuscode' AS field, 'eq' AS op, string(status) AS operand)",
+    "filters",
+    status="struct('statuscode' AS field, 'eq' AS op, string(status) AS operand)",
+    media_type="struct('mimetype' AS field, 'eq' AS op, string(media_type) AS operand)",
 )
-COLLAPSES = _preceded_by("collapses", "collapse", "string(collapse)")
+COLLAPSES = _preceded_by("collapses", collapse="string(collapse)")
 
 
 @dataclass(frozen=True)
@@ -77,25 +81,24 @@ class Signature:
 
     unused: tuple[str, ...]
     field_names: tuple[str, ...]
-    most_collapses: int = 0
 
     @classmethod
-    def of_history(cls, most_collapses: int) -> "Signature":
-        return cls(("crawl_ids",), HISTORY_FIELD_NAMES, most_collapses)
+    def of_history(cls) -> "Signature":
+        return cls(("crawl_ids",), HISTORY_FIELD_NAMES)
 
     @classmethod
     def of_crawls(cls) -> "Signature":
         return cls(("collapse", "collapses", "latest", "skip_rows"), CRAWL_FIELD_NAMES)
 
     def declaration(self) -> str:
-        lists = (f"{name} ARRAY<{_LISTS[name]}> DEFAULT NULL" for name in self._used(_LISTS))
-        return ", ".join([*map(_declared, self._used(_VALUES)), *lists])
+        return ", ".join(map(_declared, self._used([*_VALUES, *_LISTS])))
 
     def lookup(self) -> str:
         """Select items that give the arguments as the columns of a lookup, from which a request is built."""
         values = self._used(["url_pattern", "max_results", "from_ts", "to_ts", "latest", "skip_rows"])
         items = [f"{argument(name)} AS {name}" for name in values]
-        items += [f"nvl(field_names, array({quote_all(self.field_names)})) AS field_names", f"{FILTERS} AS filters"]
+        field_names = f"nvl({argument('field_names')}, array({quote_all(self.field_names)}))"
+        items += [f"{field_names} AS field_names", f"{FILTERS} AS filters"]
         return ", ".join(items + [f"{COLLAPSES} AS {name}" for name in self._used(["collapses"])])
 
     def checked(self, query: str, width: int) -> str:
@@ -116,20 +119,23 @@ class Signature:
             is_mistyped = f"schema_of_variant({name}) NOT IN ({quote_all(_GIVEN_AS[_VALUES[name][0]])})"
             message = f"'{name} must be of type {_VALUES[name][0]}, not ' || to_json({name})"
             refusals[f"{is_mistyped} OR {name} IS NOT NULL AND {argument(name)} IS NULL"] = message
+        for name in self._used(_LISTS):
+            texts = "filters.field || filters.op || filters.operand" if name == "filters" else name
+            is_mistyped = f"exists({texts}, entry -> schema_of_variant(entry) != 'STRING')"
+            refusals[is_mistyped] = f"'{name} must hold values of type STRING, not ' || to_json({name})"
         for name in self._used(["max_results", "timeout", "skip_rows"]):
             refusals[f"{argument(name)} < 0"] = quote(f"{name} cannot be negative")
         messages = {
             f"NOT {names_a_url.sql(argument('url_pattern'))}": "A URL pattern is required",
             "debug IS NULL OR timeout IS NULL": "debug and timeout cannot be null",
-            some_entry_fails("field_names", f"entry IN ({quote_all(self.field_names)})"): (
+            some_entry_fails(argument("field_names"), f"entry IN ({quote_all(self.field_names)})"): (
                 f"field_names must be among {', '.join(self.field_names)}"
             ),
-            some_entry_fails("filters", is_valid_filter.sql("entry")): (
+            some_entry_fails(argument("filters"), is_valid_filter.sql("entry")): (
                 "A filter must be (url, urlkey, mimetype or statuscode; eq, ne, regex or not_regex; a valid operand)"
             ),
         }
         if self._used(["collapses"]):
             is_malformed = some_entry_fails(COLLAPSES, is_valid_collapse.sql("entry"))
             messages[is_malformed] = "A collapse must be field or field:N"
-            messages[f"size({COLLAPSES}) > {self.most_collapses}"] = "Register with a greater most_collapses for these"
         return refusals | {applies: quote(message) for applies, message in messages.items()}

@@ -12,70 +12,102 @@ Each function is a chain of three named queries. ``returned`` has the captures,
 error, and the last one decodes. The first two come in one form for each kind of source.
 """
 
+from collections.abc import Sequence
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from capturelake.functions import requests
+from capturelake.functions.cdx_lines import as_field, cdx_line, line_fields, line_prefixes
 from capturelake.functions.compression import TOO_LARGE, compression_of, inflate_body, inflate_member
 from capturelake.functions.expression import quote, quote_all
 from capturelake.functions.filters import passes_filters
 from capturelake.functions.records import record_fields
-from capturelake.functions.times import utc_month, utc_year
+from capturelake.functions.times import time_digits, utc_month, utc_year
 from capturelake.functions.urls import in_scope, pattern_scope, pattern_stem
 from capturelake.operators.content import BAD_POINTER, HAS_ADDRESS, HAS_POINTER, MISSING_FILE, NOT_STORED
 from capturelake.operators.crawls import catalog_entries, chosen_crawl_ids
 from capturelake.operators.relational import filter_bits, filter_word
 from capturelake.operators.selection import with_urlkey
-from capturelake.operators.thinning import collapse_parts, collapse_value
-from capturelake.plans.sql_arguments import COLLAPSES, Signature, argument
-from capturelake.schemas import CRAWL_COLUMNS, CRAWL_ORDER, HISTORY_COLUMNS, HISTORY_ORDER, SNAPSHOT_ADDRESS
+from capturelake.operators.thinning import collapse_parts
+from capturelake.plans.sql_arguments import COLLAPSES, FILTERS, Signature, argument
+from capturelake.plans.sql_ranking import collapse_function, collapsed, limited
+from capturelake.schemas import (
+    CRAWL_COLUMNS,
+    CRAWL_ORDER,
+    HISTORY_COLUMNS,
+    HISTORY_INDEX,
+    HISTORY_ORDER,
+    SNAPSHOT_ADDRESS,
+)
+from capturelake.sinks.buckets import BUCKET, BucketedTable
+from capturelake.sinks.published_index import PublishedIndex
 from capturelake.sources import index_lines
+from capturelake.sources.bodies import BodyBuckets
 from capturelake.sources.catalog import catalog_in
 from capturelake.sources.datasets import load
 from capturelake.sources.http import NO_ADDRESS, Client, is_service
-from capturelake.sources.warc import BAD_GZIP, NO_DATA, WarcFolder
+from capturelake.sources.index_blocks import needed_lines
+from capturelake.sources.warc import WarcFolder
+from capturelake.sources.warc_blocks import BAD_GZIP, BLOCK_ADDRESS, BLOCK_BYTES, NO_DATA, WarcBlocks
 
 _HISTORY, _CRAWL = ", ".join(HISTORY_COLUMNS), ", ".join(CRAWL_COLUMNS)
 _PATTERN, _FROM, _TO, _LIMIT = map(argument, ("url_pattern", "from_ts", "to_ts", "max_results"))
+_SKIP, _LATEST = f"nvl({argument('skip_rows')}, 0)", argument("latest")
 
-_SCOPE = f"{pattern_scope.sql(_PATTERN)} AS scope, {pattern_stem.sql(_PATTERN)} AS stem"
+_SCOPE = f"{pattern_scope.sql(_PATTERN)} AS scope, {pattern_stem.sql(_PATTERN)} AS stem, {argument('filters')} AS tests"
 _IS_SELECTED = f"""
     {in_scope.sql("urlkey", "scope", "stem")}
     AND (from_ts IS NULL OR captured_at >= {_FROM}) AND (to_ts IS NULL OR captured_at <= {_TO})
     AND (status IS NULL OR statuscode = {argument("status")})
     AND (media_type IS NULL OR mimetype = {argument("media_type")})
-    AND {passes_filters.sql("filters", anchored=False)}"""
+    AND {passes_filters.sql("tests", anchored=False)}"""
+
+
+HistorySource = DataFrame | PublishedIndex | str
+BodySource = DataFrame | BodyBuckets | str
+WarcSource = DataFrame | WarcBlocks | str
 
 
 def register_table_functions(
     spark: SparkSession,
-    history: DataFrame | str,
-    bodies: DataFrame | str,
+    history: HistorySource,
+    bodies: BodySource,
     crawls: DataFrame | str,
-    warcs: DataFrame | str,
+    warcs: WarcSource,
     catalog: DataFrame,
     client: Client = Client(),
-    most_collapses: int = 3,
 ) -> None:
     """Register ``history_index(...)`` and ``crawl_index(...)``, with the catalog as it is now.
 
-    Each source is a table or the address of a service; ``warcs`` may also be a folder of files. Both functions take
-    ``url_pattern`` and, by name, ``max_results`` (100; null lifts the limit of a stored index), ``from_ts``, ``to_ts``,
-    ``filters`` or their short forms ``status`` and ``media_type``, the ``field_names`` to ask a service for,
-    ``timeout`` (180 seconds per download) and ``debug``, which fills the last column ``request_url``. ``crawl_index``
-    also takes ``crawl_ids``. ``history_index`` also takes ``latest``, ``skip_rows``, and one ``collapse`` or a list of
-    ``collapses``, for which the function is built with ``most_collapses`` passes.
+    Each source is a table or the address of a service. The history may also be a published index, the content a
+    bucketed store, and ``warcs`` a folder of files. Both functions take ``url_pattern`` and, by name, ``max_results``
+    (100; null lifts the limit of a stored index), ``from_ts``, ``to_ts``, ``filters`` or their short forms ``status``
+    and ``media_type``, the ``field_names`` to ask a service for, ``timeout`` (180 seconds per download) and ``debug``,
+    which fills the last column ``request_url``. ``crawl_index`` also takes ``crawl_ids``. ``history_index`` also takes
+    ``latest``, ``skip_rows``, and one ``collapse`` or a list of any number of ``collapses``.
     """
+    register_history_function(spark, history, bodies, client)
     crawls = with_urlkey(crawls) if isinstance(crawls, DataFrame) else crawls
-    for name, source in {"history": history, "bodies": bodies, "crawls": crawls, "warcs": warcs}.items():
-        if isinstance(source, DataFrame):
-            source.createOrReplaceTempView(f"capturelake_{name}")
+    _register_sources(spark, crawls=crawls, warcs=warcs)
     if isinstance(warcs, str) and not is_service(warcs):
         spark.udf.register("capturelake_read_range", WarcFolder(spark, warcs).as_udf())
-    spark.udf.register("capturelake_inflate_body", inflate_body)
     spark.udf.register("capturelake_inflate_member", inflate_member)
+    _create(spark, "crawl_index", _crawl_function(Signature.of_crawls(), crawls, warcs, catalog, client))
+
+
+def register_history_function(
+    spark: SparkSession, index: HistorySource, bodies: BodySource = requests.REPLAY_SERVICE, client: Client = Client()
+) -> None:
+    """Register ``history_index(...)`` alone."""
+    # Spark resolves a statement level by level, and by default gives up on one that is nested as deeply as these.
+    passes = "spark.sql.analyzer.maxIterations"
+    spark.conf.set(passes, max(int(spark.conf.get(passes)), 300))
+    _register_sources(spark, history=index, bodies=bodies)
+    spark.udf.register("capturelake_inflate_body", inflate_body)
     spark.udf.register("capturelake_download", client.as_udf())
-    spark.sql(_history_function(Signature.of_history(most_collapses), history, bodies, client))
-    spark.sql(_crawl_function(Signature.of_crawls(), crawls, warcs, _chosen_crawls(catalog), client))
+    _create(spark, "capturelake_collapse", collapse_function(HISTORY_INDEX))
+    _create(spark, "history_index", _history_function(Signature.of_history(), index, bodies, client))
 
 
 def register_data_folder(spark: SparkSession, data_dir: str) -> None:
@@ -98,16 +130,35 @@ def call_table_function(spark: SparkSession, function: str, url_pattern: str, **
     return rows if arguments.get("debug") else rows.drop("request_url")
 
 
-def _history_function(signature: Signature, index: DataFrame | str, bodies: DataFrame | str, client: Client) -> str:
-    is_stored = isinstance(index, DataFrame)
+def _create(spark: SparkSession, name: str, statement: str) -> None:
+    """A function finds its sources by name at each call, so a session creates it anew only if its text has changed."""
+    setting, digest = f"capturelake.functions.{name}", sha256(statement.encode()).hexdigest()
+    if spark.conf.get(setting, None) != digest or not spark.catalog.functionExists(name):
+        spark.sql(statement)
+        spark.conf.set(setting, digest)
+
+
+def _register_sources(spark: SparkSession, **sources: HistorySource | BodySource | WarcSource) -> None:
+    for name, source in sources.items():
+        if isinstance(source, PublishedIndex):
+            spark.udf.register("capturelake_needed_lines", needed_lines(source.root()))
+            source.directory().createOrReplaceTempView(f"capturelake_{name}")
+        elif isinstance(source, BodyBuckets | WarcBlocks):
+            source.table.in_buckets().createOrReplaceTempView(f"capturelake_{name}")
+        elif isinstance(source, DataFrame):
+            source.createOrReplaceTempView(f"capturelake_{name}")
+
+
+def _history_function(signature: Signature, index: HistorySource, bodies: BodySource, client: Client) -> str:
+    is_stored = not isinstance(index, str)
     request = requests.history_request_url.sql(requests.HISTORY_SERVICE if is_stored else index)
-    returned = _stored_history(signature) if is_stored else _asked_history(signature, request)
+    returned = _stored_history(index) if is_stored else _asked_history(signature, request)
     error = f"""CASE WHEN NOT {HAS_ADDRESS} THEN '{NO_ADDRESS}'
                      WHEN inflated.size > 0 AND inflated.content IS NULL THEN '{TOO_LARGE}' ELSE error END"""
     return f"""
         CREATE OR REPLACE TEMPORARY FUNCTION history_index({signature.declaration()}) RETURNS TABLE RETURN
         WITH returned AS ({signature.checked(returned, len(HISTORY_COLUMNS))}),
-             served AS ({_stored_bodies() if isinstance(bodies, DataFrame) else _replayed_bodies(bodies, client)})
+             served AS ({_replayed_bodies(bodies, client) if isinstance(bodies, str) else _stored_bodies(bodies)})
         SELECT url, captured_at, urlkey, mimetype, statuscode, digest, length,
                struct(nvl2(inflated.size, inflated.content, bytes) AS body, {error} AS error) AS response,
                {utc_year.sql("captured_at")} AS year, {utc_month.sql("captured_at")} AS month,
@@ -118,19 +169,20 @@ def _history_function(signature: Signature, index: DataFrame | str, bodies: Data
 
 
 def _crawl_function(
-    signature: Signature, index: DataFrame | str, warcs: DataFrame | str, chosen: str, client: Client
+    signature: Signature, index: DataFrame | str, warcs: WarcSource, catalog: DataFrame, client: Client
 ) -> str:
     is_stored = isinstance(index, DataFrame)
     service = requests.CRAWL_SERVICE if is_stored else index
     request = requests.crawl_request_url.sql("crawl_id", requests.crawl_request_query.sql(), service)
-    returned = _stored_crawls(chosen) if is_stored else _asked_crawls(signature, request, chosen)
+    chosen, latest = _chosen_crawls(catalog)
+    returned = _stored_crawls(chosen, latest) if is_stored else _asked_crawls(signature, request, chosen)
     error = f"""CASE WHEN NOT {HAS_POINTER} THEN '{BAD_POINTER}' WHEN bytes IS NULL THEN nvl(error, '{MISSING_FILE}')
                      WHEN bytes = X'' THEN '{NO_DATA}' WHEN inflated.size IS NULL THEN '{BAD_GZIP}'
                      WHEN inflated.content IS NULL THEN '{TOO_LARGE}' END"""
     return f"""
         CREATE OR REPLACE TEMPORARY FUNCTION crawl_index({signature.declaration()}) RETURNS TABLE RETURN
         WITH returned AS ({signature.checked(returned, len(CRAWL_COLUMNS))}),
-             served AS ({_stored_ranges() if isinstance(warcs, DataFrame) else _fetched_ranges(warcs, client)})
+             served AS ({_fetched_ranges(warcs, client) if isinstance(warcs, str) else _stored_ranges(warcs)})
         SELECT {_CRAWL}, nvl2(inflated.content, warc, NULL) AS warc,
                struct(response.body, response.headers, response.http_version, {error} AS error) AS response,
                if({argument("debug")}, {request}, NULL) AS request_url
@@ -138,102 +190,52 @@ def _crawl_function(
               FROM (SELECT *, capturelake_inflate_member(bytes) AS inflated, {signature.lookup()} FROM served))"""
 
 
-def _chosen_crawls(catalog: DataFrame) -> str:
-    """The catalog is one small document, so it is written into the function and no call has to read it."""
+def _chosen_crawls(catalog: DataFrame) -> tuple[str, str]:
+    """The crawls of a call, and the latest. The catalog is one small document, so it is written into the function."""
     entries = catalog_entries(catalog)
-    text, kind = entries.selectExpr("to_json(entries, map('timeZone', 'UTC'))").first()[0], entries.dtypes[0][1]
-    return chosen_crawl_ids.sql(f"from_json({quote(text)}, {quote(kind)})", "crawl_ids", _FROM, _TO)
-
-
-def _stored_history(signature: Signature) -> str:
-    passes = range(signature.most_collapses)
-    parts = "".join(f", {collapse_parts.sql(f'get({COLLAPSES}, {number})')} AS collapse_{number}" for number in passes)
-    collapses_any = f"coalesce(size({COLLAPSES}), 0) > 0"
-    order = (f"if({argument('latest')}, -unix_micros(captured_at), 0)", *HISTORY_ORDER)
-    return f"""
-        WITH scoped AS (SELECT {_HISTORY}, {_SCOPE} FROM capturelake_history),
-             selected AS (SELECT {_HISTORY} FROM scoped WHERE {_IS_SELECTED}),
-             to_collapse AS (SELECT * {parts} FROM selected WHERE {collapses_any}),
-             collapsed AS (
-                 SELECT {_HISTORY} FROM ({_collapsed("to_collapse", passes)})
-                 UNION ALL SELECT * FROM selected WHERE NOT {collapses_any})
-        SELECT {_HISTORY} FROM ({_limited("collapsed", "''", order, f"nvl({argument('skip_rows')}, 0)")})"""
-
-
-def _stored_crawls(chosen: str) -> str:
-    return f"""
-        WITH scoped AS (SELECT *, {_SCOPE} FROM capturelake_crawls),
-             selected AS (SELECT urlkey, {_CRAWL} FROM scoped
-                          WHERE {_IS_SELECTED} AND array_contains({chosen}, crawl_id))
-        SELECT {_CRAWL} FROM ({_limited("selected", "crawl_id", CRAWL_ORDER, "0")})"""
+    of_latest = "filter(entries, entry -> entry.is_latest).crawl_id"
+    text, latest = entries.selectExpr("to_json(entries, map('timeZone', 'UTC'))", of_latest).first()
+    parsed = f"from_json({quote(text)}, {quote(entries.dtypes[0][1])})"
+    return chosen_crawl_ids.sql(parsed, argument("crawl_ids"), _FROM, _TO), quote_all(latest) or "NULL"
 
 
-def _nulls_last(order: tuple[str, ...]) -> str:
-    return ", ".join(f"{value} NULLS LAST" for value in order)
-
-
-def _sliced(source: str, order: tuple[str, ...]) -> str:
-    """The rows with a ``slice`` that follows the order. Copies of one row may fill several slices."""
-    range_key = ", ".join(f"isnull({value}), {value}" for value in order)
+def _stored_history(index: DataFrame | PublishedIndex) -> str:
+    is_table = isinstance(index, DataFrame)
+    captures, order = ("capturelake_history", HISTORY_ORDER) if is_table else (_published_captures(), [cdx_line.sql()])
+    dated = f"(SELECT *, if({_LATEST}, -unix_micros(captured_at), 0) AS recency FROM thinned)"
     return f"""
-        SELECT * EXCEPT (range_key), spark_partition_id() AS slice
-        FROM (SELECT /*+ REPARTITION_BY_RANGE(range_key) */ *
-              FROM (SELECT *, struct({range_key}, spark_partition_id()) AS range_key FROM {source}))"""
-
-
-def _collapsed(source: str, passes: range) -> str:
-    """The collapses work inside slices and then on their edges, as in :mod:`capturelake.operators.runs`."""
-    in_slice = f"(PARTITION BY slice ORDER BY {_nulls_last(HISTORY_ORDER)})"
-    among_edges = "(PARTITION BY if(is_edge, -1, slice) ORDER BY place)"
-    values = "".join(
-        f", struct(nvl2(collapse_{n}.field, {collapse_value.sql(f'collapse_{n}')}, string(place)) AS text) AS value_{n}"
-        for n in passes
-    )
-    rows = f"""SELECT *, 0 AS passed, false AS dropped, false AS is_edge {values}
-               FROM (SELECT *, shiftleft(bigint(slice), 32) + row_number() OVER {in_slice} AS place
-                     FROM ({_sliced(source, HISTORY_ORDER)}))"""
-
-    def judged(rows: str, neighbours: str, number: int, is_decidable: str) -> str:
-        repeats = f"value_{number} <=> before"
-        return f"""SELECT * EXCEPT (before, at_edge, passed, dropped, is_edge), is_edge OR at_edge AS is_edge,
-                          dropped OR passed = {number} AND {is_decidable} AND {repeats} AS dropped,
-                          passed + int(passed = {number} AND {is_decidable} AND NOT {repeats}) AS passed
-                   FROM (SELECT *, {neighbours} FROM ({rows}))"""
-
-    for number in passes:
-        value = f"if(passed >= {number}, value_{number}, NULL)"
-        before, after = (f"{way}({value}) IGNORE NULLS OVER {in_slice}" for way in ("lag", "lead"))
-        neighbours = f"{before} AS before, passed >= {number} AND ({before} IS NULL OR {after} IS NULL) AS at_edge"
-        rows = f"SELECT * FROM ({judged(rows, neighbours, number, 'before IS NOT NULL')}) WHERE is_edge OR NOT dropped"
-    for number in passes:
-        before = f"lag(if(is_edge AND passed >= {number}, value_{number}, NULL)) IGNORE NULLS OVER {among_edges}"
-        rows = judged(rows, f"{before} AS before, false AS at_edge", number, "NOT dropped")
-    return f"SELECT * FROM ({rows}) WHERE NOT dropped"
-
-
-def _limited(source: str, group: str, order: tuple[str, ...], skip: str) -> str:
-    """Offset and limit within each ``group``, at any depth without a task that sees more than one slice.
-
-    Every input partition gives its leading rows, and these are numbered in ordered slices. The last row of a slice
-    knows its size. Only those rows meet, to learn how many lie before their slices, and they carry that back.
-    """
-    by = _nulls_last(order)
+        WITH selected AS (SELECT {_HISTORY} FROM (SELECT {_HISTORY}, {_SCOPE} FROM {captures}) WHERE {_IS_SELECTED}),
+             thinned AS ({collapsed("selected", HISTORY_COLUMNS, order, COLLAPSES)})
+        {limited(dated, HISTORY_COLUMNS, "''", ["recency", *order], _SKIP, _LIMIT)}"""
+
+
+def _published_captures() -> str:
+    """The captures in those blocks of the key range and period that are needed; see ``sources.index_blocks``."""
+    first_second = f"timestamp_micros(unix_micros({_FROM}) + 999999)"
+    lookup = f"""struct({line_prefixes.sql("scope", "field")} AS prefixes, {FILTERS} AS filters,
+                        {time_digits.sql(first_second)} AS least_time, {time_digits.sql(_TO)} AS greatest_time,
+                        transform({COLLAPSES}, entry -> {collapse_parts.sql("entry")}) AS collapses,
+                        {_LATEST} AS latest, try_add({_SKIP}, {_LIMIT}) AS depth)"""
+    prefixes = (f"lookup.prefixes[{number}]" for number in range(3))
+    in_range = (f"last_line >= {prefix} AND left(first_line, length({prefix})) <= {prefix}" for prefix in prefixes)
+    scoped = f"SELECT *, {as_field.sql('stem')} AS field FROM (SELECT *, {_SCOPE} FROM capturelake_history)"
+    blocks = f"""
+        SELECT * FROM (SELECT *, {lookup} AS lookup FROM ({scoped}))
+        WHERE ({" OR ".join(in_range)})
+              AND (greatest_time < lookup.least_time OR least_time > lookup.greatest_time) IS NOT TRUE
+        ORDER BY if(lookup.latest AND size(lookup.collapses) = 0, greatest_time, NULL) DESC, first_line"""
+    read = "capturelake_needed_lines(struct(filename, block_offset, block_length, greatest_time), to_json(lookup))"
+    lines = f"SELECT explode(needed) AS line FROM (SELECT {read} AS needed FROM ({blocks}))"
+    return f"(SELECT {', '.join(line_fields('line'))} FROM ({lines}))"
+
+
+def _stored_crawls(chosen: str, latest: str) -> str:
+    names_none = "crawl_ids IS NULL AND from_ts IS NULL AND to_ts IS NULL"
+    is_chosen = f"if({names_none}, crawl_id IN ({latest}), array_contains({chosen}, crawl_id))"
     return f"""
-        WITH salted AS (SELECT *, {group} AS part, spark_partition_id() AS salt FROM {source}),
-        leading_rows AS (
-            SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY part, salt ORDER BY {by}) AS near FROM salted)
-            WHERE near <= int(least(try_add({skip}, {_LIMIT}), {2**31 - 1}))
-        ), numbered AS (
-            SELECT *, row_number() OVER in_slice AS place, lead(slice) OVER in_slice IS NULL AS is_last
-            FROM ({_sliced("leading_rows", ("part", *order))})
-            WINDOW in_slice AS (PARTITION BY part, slice ORDER BY {by})
-        ), told AS (
-            SELECT *, sum(if(is_last, place, NULL)) OVER (PARTITION BY part, if(is_last, -1, slice) ORDER BY slice)
-                      - place AS earlier
-            FROM numbered
-        )
-        SELECT * FROM (SELECT *, max(earlier) OVER (PARTITION BY part, slice) + place - {skip} AS row_no FROM told)
-        WHERE row_no >= 1 AND (max_results IS NULL OR row_no <= {_LIMIT})"""
+        WITH selected AS (SELECT urlkey, {_CRAWL} FROM (SELECT *, {_SCOPE} FROM capturelake_crawls)
+                          WHERE {_IS_SELECTED} AND {is_chosen})
+        {limited("selected", CRAWL_COLUMNS, "crawl_id", CRAWL_ORDER, "0", _LIMIT)}"""
 
 
 def _answer_lines(lookups: str, request: str) -> str:
@@ -260,37 +262,62 @@ def _asked_crawls(signature: Signature, request: str, chosen: str) -> str:
     return f"SELECT {_CRAWL} FROM ({parsed}) WHERE problem IS NULL"
 
 
-def _maybe_returned(table: str, *keys: str) -> str:
-    """The rows that a returned capture may want, picked out at the scan as by ``relational.maybe_matching``."""
+def _maybe_wanted(view: str, wanted: str, keys: Sequence[str], table: BucketedTable | None = None) -> str:
+    """The rows of a view that may have a wanted key, picked out at the scan as by ``relational.maybe_matching``.
+
+    Of a bucketed ``table`` only the wanted buckets are read, as long as Spark can tell that ``wanted`` is repeatable.
+    It cannot for a call with collapses or a great depth.
+    """
     word, bits = filter_word.sql(*keys), filter_bits.sql(*keys)
+    if table:
+        buckets = f"(SELECT collect_set({table.bucket_of_keys()}) FROM {wanted})"
+        view = f"(SELECT * FROM {view} WHERE array_contains({buckets}, {BUCKET}))"
     return f"""
-        SELECT /*+ BROADCAST(noted) */ * FROM {table}
-        LEFT SEMI JOIN (SELECT {word} AS word, bit_or({bits}) AS bits FROM returned GROUP BY word) AS noted
+        SELECT /*+ BROADCAST(noted) */ * FROM {view}
+        LEFT SEMI JOIN (SELECT {word} AS word, bit_or({bits}) AS bits FROM {wanted} GROUP BY word) AS noted
         ON word = {word} AND bits | {bits} = bits"""
 
 
-def _joined_to(stored: str, *keys: str) -> str:
-    """Joining on a hash as well lets Spark split a hot key, as in ``relational.splittable_join``."""
-    hashes = " = ".join(f"xxhash64({', '.join(f'{side}.{key}' for key in keys)})" for side in ("returned", "held"))
-    return f"returned LEFT JOIN ({stored}) AS held ON {hashes}" + "".join(f" AND returned.{k} = held.{k}" for k in keys)
+def _joined(wanted: str, stored: str, keys: Sequence[str]) -> str:
+    """Joining on a hash as well lets Spark split a hot key, as in ``relational.splittable_join``.
+
+    ``stored`` is always grouped by the keys. So Spark knows that it adds no rows, and leaves it out if it is not used.
+    """
+    hashes = " = ".join(f"xxhash64({', '.join(f'{side}.{key}' for key in keys)})" for side in ("wanted", "held"))
+    equal = " AND ".join(f"wanted.{key} = held.{key}" for key in keys)
+    return f"{wanted} AS wanted LEFT JOIN ({stored}) AS held ON {hashes} AND {equal}"
 
 
-def _stored_bodies() -> str:
-    bodies = f"""SELECT url, captured_at, first(body) AS bytes
-                 FROM ({_maybe_returned("capturelake_bodies", *SNAPSHOT_ADDRESS)})
-                 WHERE {HAS_ADDRESS} GROUP BY url, captured_at"""
+def _stored_bodies(bodies: DataFrame | BodyBuckets) -> str:
+    table = bodies.table if isinstance(bodies, BodyBuckets) else None
+    held = f"""SELECT url, captured_at, first(body) AS bytes
+               FROM ({_maybe_wanted("capturelake_bodies", "returned", SNAPSHOT_ADDRESS, table)})
+               WHERE {HAS_ADDRESS} GROUP BY url, captured_at"""
     error = f"nvl2(bytes, NULL, '{NOT_STORED}')"
-    return f"SELECT returned.*, bytes, {error} AS error FROM {_joined_to(bodies, *SNAPSHOT_ADDRESS)}"
+    return f"SELECT wanted.*, bytes, {error} AS error FROM {_joined('returned', held, SNAPSHOT_ADDRESS)}"
 
 
-def _stored_ranges() -> str:
-    """Grouping tells Spark that a name has one file, so it leaves the join out if no content is selected."""
-    wanted = _maybe_returned("capturelake_warcs", "filename")
+def _stored_ranges(warcs: DataFrame | WarcBlocks) -> str:
+    if isinstance(warcs, WarcBlocks):
+        return _ranges_in_blocks(warcs.table)
+    wanted = _maybe_wanted("capturelake_warcs", "returned", ["filename"])
     files = f"SELECT filename, first(file_bytes) AS whole FROM ({wanted}) GROUP BY filename"
     cut = "substring(whole, int(least(byte_offset, length(whole))) + 1, int(least(length, length(whole))))"
-    return f"""SELECT returned.*, if({HAS_POINTER.replace("filename", "returned.filename")}, {cut}, NULL) AS bytes,
-                      string(NULL) AS error
-               FROM {_joined_to(files, "filename")}"""
+    return f"""SELECT *, if({HAS_POINTER}, {cut}, NULL) AS bytes, string(NULL) AS error
+               FROM (SELECT wanted.*, whole FROM {_joined("returned", files, ["filename"])})"""
+
+
+def _ranges_in_blocks(table: BucketedTable) -> str:
+    """A range meets the first block of its file, which tells the file's size, and then its own."""
+    own = f"byte_offset DIV {BLOCK_BYTES}"
+    needed = f"(SELECT filename, explode(array(0L, {own})) AS block FROM returned)"
+    blocks = f"""SELECT filename, block, first(file_size) AS file_size, first(members) AS members
+                 FROM ({_maybe_wanted("capturelake_warcs", needed, BLOCK_ADDRESS, table)}) GROUP BY filename, block"""
+    with_first = _joined("(SELECT *, 0L AS block FROM returned)", blocks, BLOCK_ADDRESS)
+    sized = f"(SELECT wanted.* EXCEPT (block), file_size, {own} AS block FROM {with_first})"
+    error = f"CASE WHEN byte_offset >= file_size THEN '{NO_DATA}' WHEN byte_offset < file_size THEN '{BAD_GZIP}' END"
+    return f"""SELECT *, if({HAS_POINTER} AND length(member) <= length, member, NULL) AS bytes, {error} AS error
+               FROM (SELECT wanted.*, members[byte_offset] AS member FROM {_joined(sized, blocks, BLOCK_ADDRESS)})"""
 
 
 def _fetched(call: str, tasks: int, *address: str) -> str:

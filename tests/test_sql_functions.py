@@ -1,9 +1,19 @@
 """The SQL table functions over stored tables."""
 
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
+from random import Random
+
 import pytest
 from pyspark.errors import PySparkException
 
-from capturelake.plans.sql_functions import call_table_function, register_data_folder, register_table_functions
+from capturelake.plans.sql_functions import (
+    call_table_function,
+    register_data_folder,
+    register_history_function,
+    register_table_functions,
+)
 from capturelake.sources.catalog import catalog_in
 from capturelake.sources.datasets import load
 from tests.support.brute_force.content import record, snapshot
@@ -20,6 +30,7 @@ FILTERS = (
     ("url", "ne", "http://portal.example/"),
     ("statuscode", "regex", "[23].."),
 )
+COLLAPSES = ("timestamp", "length", "timestamp:6", "original", "digest", "mimetype:6", "statuscode")
 FILTERED = {"filters": [dict(zip(("field", "op", "operand"), entry)) for entry in FILTERS]}
 
 
@@ -53,6 +64,10 @@ def test_schemas_come_without_rows(spark):
             "'*.example', collapse => 'timestamp:4', collapses => array('digest', 'statuscode'), skip_rows => 7",
             {"collapses": ["timestamp:4", "digest", "statuscode"], "skip_rows": 7},
         ),
+        (
+            f"'*.example', collapses => array{COLLAPSES}, latest => true, skip_rows => 2, max_results => 1000",
+            {"collapses": COLLAPSES, "latest": True, "skip_rows": 2, "max_results": 1000},
+        ),
         (f"'*.example', filters => array{FILTERS}, skip_rows => 3", FILTERED | {"skip_rows": 3}),
         (
             "'*.example', latest => true, status => 404, to_ts => '2024-01-01T00:00:00Z'",
@@ -131,7 +146,10 @@ def test_content_is_read_only_if_selected(spark, function, content):
         ("crawl_index('a.test', max_results => -1)", "cannot be negative"),
         ("history_index('a.test', collapse => 'month')", "collapse must be"),
         ("history_index('a.test', collapses => array('digest', NULL))", "collapse must be"),
-        ("history_index('a.test', collapses => array_repeat('digest', 4))", "most_collapses"),
+        ("history_index('a.test', collapses => array(4))", "collapses must hold values of type STRING"),
+        ("crawl_index('a.test', crawl_ids => array(1))", "crawl_ids must hold values of type STRING"),
+        ("crawl_index('a.test', field_names => array(true))", "field_names must hold values of type STRING"),
+        ("history_index('a.test', filters => array(('statuscode', 'eq', 404.0)))", "filters must hold values of type"),
         ("history_index('a.test', skip_rows => -1)", "skip_rows cannot be negative"),
         ("crawl_index('a.test', max_results => true)", "max_results must be of type BIGINT"),
         ("crawl_index('a.test', max_results => 2.7)", "max_results must be of type BIGINT"),
@@ -154,6 +172,32 @@ def test_no_call_uses_one_task_or_scans_the_index_more_than_twice(spark, call):
         assert plan.count("FileScan") == scans and "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize(
+    ("call", "shuffles"),
+    [
+        ("history_index('*.example')", 0),
+        ("crawl_index('*.example')", 2),
+        ("history_index('*.example', collapse => 'digest')", 4),
+        (f"history_index('*.example', collapses => array{COLLAPSES})", 4),
+    ],
+)
+def test_a_call_pays_only_for_what_it_uses(spark, call, shuffles):
+    assert plan_of(spark.sql(f"SELECT url FROM {call}")).count("Exchange") == shuffles
+
+
+def test_runs_are_collapsed_across_chunks_and_partitions(spark):
+    session, random = spark.newSession(), Random(0)
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    varying = ((f"{n:05}", random.choice("aab"), n // 9_000 % 2, random.choice("xy")) for n in range(40_000))
+    rows = [("test,a)/", None, *row) for row in varying]
+    register_history_function(session, frame(session, rows, "history_captures"))
+    for places, names in (((5, 3), ["digest", "mimetype"]), ((3, 5, 4), ["mimetype", "digest", "statuscode"])):
+        kept = reduce(lambda left, place: [next(run) for _, run in groupby(left, itemgetter(place))], places, rows)
+        found = call_table_function(session, "history_index", "a.test", collapses=names, max_results=10**6)
+        assert_same_rows(found.select("url"), [row[2:3] for row in kept])
+
+
 def test_records_may_come_from_a_folder(spark, awkward_dir, tmp_path):
     for row in table(awkward_dir, "warc_files"):
         (tmp_path / row["filename"]).parent.mkdir(exist_ok=True)
