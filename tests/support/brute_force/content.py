@@ -1,8 +1,10 @@
 import re
+import unicodedata
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
-from itertools import pairwise
+from html import unescape
+from itertools import groupby, pairwise
 from urllib.parse import urljoin
 
 from capturelake.queries import equivalent_sql
@@ -260,6 +262,31 @@ def snapshot_diffs(data_dir):
                 yield *page, *times, (new - old).total(), (old - new).total(), growth
 
 
+def _visible_words(body):
+    html = body.decode("utf-8" if body.decode(errors="replace").encode() == body else "latin-1")
+    tag = r"""<[/]?[a-z](?:[^>=]|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+>?"""
+    hidden = rf"<!--(?:-?>|.*?(?:--!?>|\Z))|(?=<(script|style)[\s/>]){tag}.*?(?=</\1[\s/>]|\Z)|{tag}|<[!?/][^>]*>?"
+    text = unescape(re.sub(hidden, " ", html, flags=re.DOTALL | re.IGNORECASE | re.ASCII))
+    runs = groupby(text, lambda letter: unicodedata.category(letter).startswith(("L", "M", "Nd")))
+    return {"".join(run).lower() for is_word, run in runs if is_word}
+
+
+def _is_stored(data_dir, capture):
+    return snapshot(data_dir, capture)[1] is None
+
+
+def page_text_index(data_dir):
+    stored = (row for row in filter(is_html_page, table(data_dir, "history_captures")) if _is_stored(data_dir, row))
+    for (page,), rows in grouped(sorted(stored, key=by("captured_at url")), "urlkey").items():
+        bodies = ((time, snapshot(data_dir, same[0])[0]) for (time,), same in grouped(rows, "captured_at").items())
+        texts = [(time, _visible_words(body)) for time, body in bodies if not re.search(b"[\0-\x08\x0e-\x1f]", body)]
+        times = [*(time for time, _ in texts), None]
+        for word in set().union(*(words for _, words in texts)):
+            for has_word, (*run,) in groupby(range(len(texts)), lambda number: word in texts[number][1]):
+                if has_word:
+                    yield word, page, times[run[0]], times[run[-1]], times[run[-1] + 1], len(run)
+
+
 def site_link_graph(data_dir):
     links = set()
     for row in filter(is_html_page, readable_captures(data_dir)):
@@ -320,3 +347,6 @@ def redirect_chains(data_dir):
             yield *start, "resolved", page[1], len(seen), pages[page]["statuscode"]
         else:
             yield *start, "dangling", page[1], len(seen), None
+
+
+bucketed_snapshot_fetch, warc_block_fetch = snapshot_fetch, warc_range_fetch
