@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from capturelake import queries
-from capturelake.plans import downloads, exports, ingest, lookups
+from capturelake.plans import downloads, exports, harvests, ingest, lookups, searches, stores, takedowns
 from capturelake.session import build_session
 from capturelake.sinks.tables import publish
 from capturelake.sources.http import Client
@@ -30,6 +30,8 @@ JOBS = (
     ingest.load_catalog,
     ingest.merge_history_lines,
     ingest.merge_crawl_lines,
+    ingest.publish_history,
+    ingest.update_published_history,
     ingest.compact_history,
     ingest.compact_crawls,
     lookups.validate_lookups,
@@ -40,9 +42,13 @@ JOBS = (
     lookups.look_up_history_live,
     lookups.look_up_crawls_live,
     lookups.sync_history,
+    harvests.harvest_history,
     lookups.look_up_history_content,
     lookups.look_up_crawl_content,
     lookups.download_latest_records,
+    stores.store_bodies,
+    stores.store_warc_blocks,
+    stores.store_shared_content,
     downloads.fetch_snapshots,
     downloads.fetch_records,
     downloads.plan_remaining_downloads,
@@ -52,6 +58,11 @@ JOBS = (
     exports.export_warc_subset,
     exports.pack_snapshots,
     exports.restore_sites,
+    searches.index_page_words,
+    searches.search_page_words,
+    searches.summarize_index,
+    searches.search_index,
+    takedowns.take_down,
     crawl_lines.stream_crawl_lines,
     history.stream_latest_snapshots,
     history.stream_site_counts,
@@ -65,6 +76,7 @@ _BUNDLES = {
         "timeout": (int, "seconds allowed for one download with its retries"),
         "tasks": (int, "tasks that talk to a service"),
         "threads": (int, "requests under way per task"),
+        "rate": (float, "the most requests per second to one host"),
     },
     Pace: {
         "interval": (str, "keep running and look for new files this often, such as '10 minutes'"),

@@ -1,13 +1,15 @@
 """Exports, each returned as it reads back from the files that were written."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from capturelake.operators.content import size_and_sha256, with_record_fields
 from capturelake.operators.relational import splittable_join
 from capturelake.plans import exports
+from capturelake.plans.takedowns import take_down
 from capturelake.session import scratch_location
-from capturelake.sources.datasets import locations
-from capturelake.sources.warc import WarcFolder
+from capturelake.sources.datasets import load, locations
+from capturelake.sources.warc import WarcFolder, WarcTable
 
 
 def export_capture_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +61,17 @@ def site_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = locations(data_dir, "history_captures", "replay_bodies")
     pages = exports.restore_sites(spark, *inputs, "2025-01-01", scratch_location(spark, "export"))
     return pages.select("urlkey", "url", "captured_at", "file_path", "local_targets", "missing_targets")
+
+
+def archive_takedown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive without a top-level domain, a host and a page: each remaining row, and a hash of its content."""
+    patterns = ("*.invalid", "blog.portal.example/*", "portal.example/about")
+    cleaned = take_down(spark, data_dir, scratch_location(spark, "takedown"), patterns)
+    files, digest = WarcTable(load(spark, cleaned, "warc_files")), F.sha2("record", 256)
+    remaining = with_record_fields(load(spark, cleaned, "crawl_captures"), files, content_sha256=digest).selectExpr(
+        "'crawl_captures' AS source", "url", "captured_at", "filename", "byte_offset", "length", "content_sha256"
+    )
+    for name, content in (("history_captures", "NULL"), ("replay_bodies", "sha2(body, 256)")):
+        columns = f"'{name}' AS source", "url", "captured_at", f"{content} AS content_sha256"
+        remaining = remaining.unionByName(load(spark, cleaned, name).selectExpr(*columns), allowMissingColumns=True)
+    return remaining

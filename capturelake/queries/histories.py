@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from capturelake.functions.times import Instant
 from capturelake.operators import forecasts, histories, page_content
 from capturelake.operators.selection import with_urlkey
+from capturelake.operators.survival import survival_by_cohort
+from capturelake.plans.searches import index_page_words
+from capturelake.session import scratch_location
 from capturelake.sources.bodies import BodyTable
-from capturelake.sources.datasets import load
+from capturelake.sources.datasets import load, locations
 
 PROJECT_COUNTERS = {
     "stars": "#stars",
@@ -78,6 +81,17 @@ def dead_page_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.vanished_pages(_history(spark, data_dir))
 
 
+def page_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each year's new pages, the share that is still on the web at each year of age."""
+    return survival_by_cohort(_history(spark, data_dir))
+
+
+def page_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full-text index of the stored snapshots: each word with the pages and periods in which it stood there."""
+    inputs = locations(data_dir, "history_captures", "replay_bodies")
+    return index_page_words(spark, *inputs, scratch_location(spark, "words"))
+
+
 def page_change_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each visit since 2024, how likely the page was to have changed, as learned from the visits before 2024."""
     return forecasts.forecast_changes(_history(spark, data_dir), learn_before="2024-01-01")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from capturelake.functions.times import utc_year
 from capturelake.functions.urls import site_of
 from capturelake.operators import comparison, estimates
+from capturelake.operators.endpoints import endpoint_inventory
 from capturelake.operators.ordering import take_ordered
 from capturelake.operators.relational import newest, splittable_join
 from capturelake.operators.selection import has_time, in_years, is_success, url_matches
@@ -91,3 +92,8 @@ def approx_frequent_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_crawl_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how far the pages of any two crawls overlap, for choosing crawls that add the most."""
     return estimates.crawl_overlaps(load(spark, data_dir, "crawl_captures"))
+
+
+def site_endpoint_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site's addresses in both archives as path templates, with their parameters and a working example."""
+    return endpoint_inventory(load(spark, data_dir, "history_captures"), load(spark, data_dir, "crawl_captures"))

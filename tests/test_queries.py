@@ -21,8 +21,11 @@ TESTED_BY_PROPERTIES = {
     "approx_distinct_pages",
     "approx_frequent_digests",
     "approx_length_quantiles",
+    "archive_takedown",
+    "history_index_publish",
     "media_type_from_url",
     "page_change_forecast",
+    "shared_content_store",
     "site_link_rank",
     "site_restore",
     "snapshot_warc_pack",
