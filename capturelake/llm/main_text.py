@@ -4,8 +4,8 @@ The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text
 characters per tag and few in links. The subtree whose children have the greatest sum of densities is content, and the
 least density on its path from the body is the threshold that any further subtree has to reach.
 
-Markup is used as evidence too: clutter weighs as links do and is never output, and content that lies in an ``article``
-is completed to the bounds of that article. An article with paragraphs and the only title of the page is searched alone.
+Inside the content, only text of no density at all is left out: that which is nothing but links, or weighs as links do.
+Markup enters through those weights alone; see :mod:`capturelake.llm.page_tree`.
 """
 
 import math
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from capturelake.llm.batches import map_texts
-from capturelake.llm.page_tree import HEADINGS, LANDMARKS, PROSE, Node, parse_page
+from capturelake.llm.page_tree import HEADINGS, PROSE, Node, parse_page
 
 # A page without many links has a low threshold, which any line of text passes. So a further subtree also needs this
 # share of the best one's density sum.
@@ -38,30 +38,25 @@ def _extract_all(pages: pa.Array) -> pa.Array:
 
 def _extract(html: str) -> str:
     nodes = parse_page(html)
-    content = _completed(_dense_subtrees(nodes), nodes)
+    density = {node: _composite_density(node, nodes[0]) for node in nodes}
+    content = _completed(_dense_subtrees(nodes, density), nodes)
     for node in nodes:
         if node.parent in content:
             content.add(node)
-    return "\n".join(node.text for node in nodes if node.text and node in content)
+    return "\n".join(node.text for node in nodes if node.text and node in content and density[node] > 0)
 
 
 def _composite_density(node: Node, body: Node) -> float:
-    """Characters per tag, weighted by how much fewer links the node has than the page. No divisor is less than 1."""
-    chars, linked, tags = node.chars + node.clutter_chars, node.link_chars + node.clutter_chars, max(node.tags, 1)
-    if not chars:
+    """Characters per tag, weighted by how much fewer links the node has than the page. Nothing but links gives 0."""
+    chars, linked, tags = node.chars, node.link_chars, max(node.tags, 1)
+    if linked >= chars:
         return 0.0
-    page_share = max(body.link_chars + body.clutter_chars, 1) / (body.chars + body.clutter_chars)
-    base = math.log(chars / max(chars - linked, 1) * linked + page_share * chars + math.e)
-    return chars / tags * math.log(chars / max(linked, 1) * tags / max(node.links, 1), base)
+    base = math.log(chars / (chars - linked) * linked + max(body.link_chars, 1) / body.chars * chars + math.e)
+    return chars / tags * math.log(chars / max(linked, 0.5) * tags / max(node.links, 1), base)
 
 
-def _dense_subtrees(nodes: list[Node]) -> set[Node]:
-    """Descend through the nodes that reach the threshold, and take from each its subtree of the greatest sum.
-
-    If the best subtree of all lies in an article or main element, the descent begins there instead of at the body.
-    """
-    body = nodes[0]
-    density = {node: _composite_density(node, body) for node in nodes}
+def _dense_subtrees(nodes: list[Node], density: dict[Node, float]) -> set[Node]:
+    """Descend through the nodes that reach the threshold, and take from each its subtree of the greatest sum."""
     density_sum, best_below = dict.fromkeys(nodes, 0.0), {node: node for node in nodes}
     for node in nodes[1:]:
         density_sum[node.parent] += density[node]
@@ -69,11 +64,10 @@ def _dense_subtrees(nodes: list[Node]) -> set[Node]:
         if density_sum[best_below[node]] > density_sum[best_below[node.parent]]:
             best_below[node.parent] = best_below[node]
 
-    path = [best_below[_titled_article(nodes) or body]]
+    path = [best_below[nodes[0]]]
     while path[-1].parent:
         path.append(path[-1].parent)
-    threshold = min(density[node] for node in path)
-    reached = {next((node for node in path if node.tag in LANDMARKS), body)}
+    threshold, reached = min(density[node] for node in path), {nodes[0]}
     for node in nodes:
         if node.parent in reached and density[node] >= threshold:
             reached.add(node)
@@ -81,24 +75,20 @@ def _dense_subtrees(nodes: list[Node]) -> set[Node]:
     return {node for node in subtrees if density_sum[node] >= _LEAST_SHARE * density_sum[path[0]]}
 
 
-def _titled_article(nodes: list[Node]) -> Node | None:
-    """The article with paragraphs around the only title. What readers wrote beside it may well be denser."""
-    titles = [node for node in nodes if node.tag == "h1"]
-    node = titles[0] if len(titles) == 1 and titles[0].link_chars < titles[0].chars else None
-    while node and not (node.tag == "article" and "p" in node.holds):
-        node = node.parent
-    return node
-
-
 def _completed(subtrees: set[Node], nodes: list[Node]) -> set[Node]:
-    """Add what is too short to be dense: the rest of an article, and headings and prose right beside the content."""
+    """Add what is too short to be dense: headings and prose right beside the content."""
     around = set(subtrees)
     for node in nodes[:0:-1]:
         if node in around:
             around.add(node.parent)
-    beside = (node for node in nodes if node.parent in around and node.tag in PROSE and node not in around)
-    prose = {node for node in beside if node.link_chars < node.chars and (node.parent.parent or node.tag in HEADINGS)}
-    return subtrees | prose | _other_parts(around, nodes) | {node for node in around if node.tag == "article"}
+    beside = {node for node in nodes if node.parent in around and (node.text or node.tag in PROSE)} - around
+    prose = {node for node in beside if _may_complete(node) and (node.parent.parent or node.tag in HEADINGS)}
+    return subtrees | prose | _other_parts(around, nodes)
+
+
+def _may_complete(node: Node) -> bool:
+    """Right beside the title any prose will do. Elsewhere it must be less than half links."""
+    return 2 * node.link_chars < node.chars or node.parent.has_title
 
 
 def _other_parts(around: set[Node], nodes: list[Node]) -> set[Node]:

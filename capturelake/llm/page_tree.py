@@ -1,7 +1,8 @@
 """A web page as a tree of blocks, with the counts of characters, tags and links from which densities are computed.
 
-What the markup names as a menu, an advert or the like is *clutter*, and so is a list that is little more than links.
-So too is a closing section under a heading such as "3 comments".
+Markup removes no visible text here. It only lowers weights, by letting a share of a block's characters and tags count
+as links: all of them where it plainly names a menu, an advert or the like, and most of them where it only hints at
+that.
 """
 
 import re
@@ -13,11 +14,11 @@ from capturelake.functions.html import VOID_TAGS, decode_text, markup_tokens, pa
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 PROSE = HEADINGS | frozenset("p blockquote pre ul ol dl table figure section".split())
-LANDMARKS = frozenset({"article", "main"})
 
 _TEXT = "#text"
+_LANDMARKS = frozenset({"article", "main"})
 _FURNITURE = frozenset("nav menu header footer aside dialog".split())
-_BLOCKS = PROSE | LANDMARKS | _FURNITURE | frozenset(
+_BLOCKS = PROSE | _LANDMARKS | _FURNITURE | frozenset(
     """address br caption center dd details div dt fieldset figcaption form hr li summary
     tbody td tfoot th thead tr""".split()
 )
@@ -35,8 +36,8 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# The attributes that name an element, words in them that name page furniture, and words that make such a name describe
-# a state instead.
+# The attributes that name an element, words in them that name page furniture, words that leave such a name what it is,
+# and words that make it describe a state instead.
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop", "aria-label"})
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
@@ -44,40 +45,44 @@ _FURNITURE_WORDS = frozenset(
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond
     share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box buttons container global icons inner item left links list main outer page
+    panel post posts primary reader right secondary section site slot stories top unit user wrap wrapper""".split()
+)
 _STATE_WORDS = frozenset("category has is no tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Headings that announce what readers wrote, or other articles.
+# Headings that announce what readers wrote, or other articles. A bare one might also name a topic.
 _APPENDAGE = re.compile(
-    r"""(?: (?:\d+|one|no|reader|readers'?|user) \s (?:comment|repl(?:y|ie)|response)s? | comments | replies
+    r"""(?: (?:\d+|one|no|reader|readers'?|user) \s (?:comment|repl(?:y|ie)|response)s? | (?P<bare>comments|replies)
     | (?:leave|add|post) \s a \s (?:comment|reply) | (?:related|more|recent) \s (?:articles|posts|stories)
     ) [\s:()\d]*""",
     re.IGNORECASE | re.VERBOSE,
 )
-_MENU_LINKS, _MENU_LINK_SHARE = 3, 0.75
+_NAMED, _HINTED = 1.0, 0.75
 
 
 @dataclass(eq=False, repr=False)
 class Node:
     """A block element, or a run of ``text`` and inline elements between blocks.
 
-    Counts cover all that lies below the node. Characters in clutter are counted apart from the others.
+    Counts cover all that lies below the node. The ``discount`` is the share of it that counts as links in any case.
     """
 
     tag: str
     parent: "Node | None"
     text: str = ""
-    is_clutter: bool = False
+    discount: float = 0
     chars: int = 0
-    link_chars: int = 0
-    clutter_chars: int = 0
+    link_chars: float = 0
     tags: int = 0
-    links: int = 0
+    links: float = 0
+    has_title: bool = False
     holds: set[str] = field(default_factory=set)
 
 
 def parse_page(html: str) -> list[Node]:
-    """The body, then in page order the nodes with text that neither are clutter nor lie in it."""
+    """The body, then in page order the nodes with text."""
     builder = _TreeBuilder()
     for text, tag, attribute_text in markup_tokens(html):
         if text:
@@ -90,13 +95,11 @@ def parse_page(html: str) -> list[Node]:
             builder.start(tag, attribute_text)
     builder.end_run()
 
-    _mark_appendages(builder.nodes)
-    _add_up(builder.nodes)
-    found = {builder.nodes[0]: None}
-    for node in builder.nodes:
-        if node.chars and not node.is_clutter and node.parent in found:
-            found[node] = None
-    return list(found)
+    _discount_appendages(builder.nodes)
+    _add_up_sizes(builder.nodes)
+    _pass_discounts_down(builder.nodes)
+    _add_up_weights(builder.nodes)
+    return [node for node in builder.nodes if node.chars or not node.parent]
 
 
 class _Open(NamedTuple):
@@ -115,12 +118,15 @@ class _TreeBuilder:
         self._open, self._open_tags = [_Open("", self.nodes[0])], Counter()
         self._parts: list[str] = []
         self._link_chars = self._tags = self._links = 0
+        self._has_own_words = False
 
     def add_text(self, text: str) -> None:
         if not self._open[-1].is_unread:
             self._parts.append(decode_text(text))
             if self._open[-1].in_link:
                 self._link_chars += len(self._parts[-1].strip())
+            elif not self._has_own_words:
+                self._has_own_words = any(map(str.isalnum, self._parts[-1]))
 
     def start(self, tag: str, attribute_text: str) -> None:
         if tag in _BLOCKS:
@@ -134,15 +140,13 @@ class _TreeBuilder:
 
         _, block, in_link, in_article, is_unread = self._open[-1]
         attributes = parse_attributes(attribute_text) if attribute_text else {}
-        is_link, is_furniture = tag == "a" and "href" in attributes, _is_furniture(tag, attributes, in_article)
+        is_link = tag == "a" and "href" in attributes
         is_unread = is_unread or tag in _UNREAD or _is_hidden(attributes)
         if tag in _BLOCKS:
-            block = Node(tag, block, is_clutter=is_furniture)
+            block = Node(tag, block, discount=_named_discount(tag, attributes, in_article))
             self.nodes.append(block)
-        else:
-            is_unread = is_unread or is_furniture
         self._links += is_link
-        self._open.append(_Open(tag, block, in_link or is_link, in_article or tag == "article", is_unread))
+        self._open.append(_Open(tag, block, in_link or is_link, in_article or tag in _LANDMARKS, is_unread))
         self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -160,64 +164,88 @@ class _TreeBuilder:
             return
         block = self._open[-1].block
         if text := " ".join("".join(self._parts).split()):
-            counts = {"link_chars": min(self._link_chars, len(text)), "tags": self._tags, "links": self._links}
-            self.nodes.append(Node(_TEXT, block, text, chars=len(text), **counts))
+            run = Node(_TEXT, block, text, chars=len(text), tags=self._tags, links=self._links)
+            if self._has_own_words:
+                run.link_chars = min(self._link_chars, len(text) - 1)
+            elif self._link_chars:
+                # What stands between the links of a menu belongs to them, but titles often link to themselves.
+                run.discount = _HINTED if block.tag in HEADINGS else _NAMED
+            self.nodes.append(run)
         else:
             block.tags += self._tags
             block.links += self._links
-        self._parts, self._link_chars, self._tags, self._links = [], 0, 0, 0
+        self._parts, self._link_chars, self._tags, self._links, self._has_own_words = [], 0, 0, 0, False
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "style" in attributes and bool(_INVISIBLE.search(attributes["style"]))
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """The header of an article holds its title, unlike that of the page."""
-    names = {tag} if tag in _FURNITURE or tag == "form" else set()
-    for attribute in attributes.keys() & _NAMING_ATTRIBUTES:
+def _named_discount(tag: str, attributes: dict[str, str], in_article: bool) -> float:
+    """``ad-slot`` names furniture, ``social-policy`` only hints at it, and the header of an article holds its title."""
+    furniture = _FURNITURE_WORDS - {"header"} if in_article and attributes else _FURNITURE_WORDS
+    discount = _NAMED * (tag == "form" or tag in _FURNITURE and not (in_article and tag == "header"))
+    for attribute in attributes.keys() & _NAMING_ATTRIBUTES if tag != "main" else ():
         # A label is free text, and the id of a heading or section is mostly made from its title.
-        is_phrase = attribute == "aria-label" or attribute == "id" and tag in HEADINGS | {"section"}
-        if not is_phrase or attributes[attribute].lower() in _FURNITURE_WORDS:
+        is_title = attribute == "id" and tag in HEADINGS | {"section"}
+        if not (is_title or attribute == "aria-label") or attributes[attribute].lower() in furniture:
             for name in attributes[attribute].split():
-                words = [word.lower() for word in _NAME_WORD.findall(name)]
-                if _STATE_WORDS.isdisjoint(words):
-                    names |= _FURNITURE_WORDS.intersection(words)
-    return bool(names - {"header"} if in_article else names) and tag != "main"
+                words = {word.lower() for word in _NAME_WORD.findall(name)}
+                if words & furniture and not words & _STATE_WORDS:
+                    is_plain = words - furniture <= _LAYOUT_WORDS and not (is_title and in_article)
+                    discount = max(discount, _NAMED if is_plain else _HINTED)
+    return discount
 
 
-def _mark_appendages(nodes: list[Node]) -> None:
-    """Such a heading is clutter with all that follows it in its parent, unless a further section of its rank does."""
-    sections: dict[Node, list[Node]] = {}
+def _discount_appendages(nodes: list[Node]) -> None:
+    """Such a heading is discounted with all that follows it in its parent, unless another section of its rank does."""
+    sections: dict[Node, tuple[float, list[Node]]] = {}
     for node, following in zip(nodes, [*nodes[1:], nodes[0]]):
-        section = sections.get(node.parent)
         if node.tag in HEADINGS:
-            if node.tag != "h1" and following.parent is node and _APPENDAGE.fullmatch(following.text):
-                section = sections.setdefault(node.parent, [])
-            elif section and node.tag <= section[0].tag:
+            if node.tag != "h1" and following.parent is node and (found := _APPENDAGE.fullmatch(following.text)):
+                sections.setdefault(node.parent, (_HINTED if found["bare"] == found[0] else _NAMED, []))
+            elif node.parent in sections and node.tag <= sections[node.parent][1][0].tag:
                 del sections[node.parent]
-        if section is not None:
-            section.append(node)
-    for section in sections.values():
+        if node.parent in sections:
+            sections[node.parent][1].append(node)
+    for discount, section in sections.values():
         for node in section:
-            node.is_clutter = True
+            node.discount = max(node.discount, discount)
 
 
-def _add_up(nodes: list[Node]) -> None:
-    """Pass the counts up the tree, and settle on the way which nodes are clutter."""
-    page_chars = sum(node.chars - node.link_chars for node in nodes)
+def _add_up_sizes(nodes: list[Node]) -> None:
+    page_chars = sum((node.chars - node.link_chars) * (1 - node.discount) for node in nodes)
+    for node in nodes[:0:-1]:
+        # A form or a layout class such as "sidebar-left" may wrap the whole page.
+        if node.discount and node.tag not in _FURNITURE:
+            node.discount *= not ("main" in node.holds or {"h1", "p"} <= node.holds and 2 * node.chars > page_chars)
+        node.parent.chars += node.chars
+        if node.discount < _NAMED:
+            node.parent.has_title |= node.tag == "h1"
+            node.parent.holds |= node.holds | {node.tag} & {"h1", "p", "main"}
+
+
+def _pass_discounts_down(nodes: list[Node]) -> None:
+    """An ``article`` with paragraphs and the only title is a hint too, against all that lies outside it."""
+    for node in nodes[1:]:
+        node.discount = max(node.discount, node.parent.discount)
+    titles = {node.parent for node in nodes if node.text and node.parent.tag == "h1" and not node.discount}
+    article = titles.pop() if len(titles) == 1 else None
+    while article and not (article.tag == "article" and "p" in article.holds):
+        article = article.parent
+    inside = {article}
+    for node in nodes if article else ():
+        if node.parent in inside:
+            inside.add(node)
+        elif node.text:
+            node.discount = max(node.discount, _HINTED)
+
+
+def _add_up_weights(nodes: list[Node]) -> None:
+    for node in nodes:
+        node.links += node.discount * (node.tags - node.links)
+        node.link_chars += node.discount * (len(node.text) - node.link_chars)
     for node in nodes[:0:-1]:
-        parent = node.parent
-        if node.is_clutter and node.tag not in _FURNITURE:
-            # A form or a layout class such as "sidebar-left" may wrap the whole page.
-            is_page = {"h1", "p"} <= node.holds and 2 * (node.chars + node.clutter_chars) > page_chars
-            node.is_clutter = not (is_page or "main" in node.holds)
-        if node.links >= _MENU_LINKS and node.link_chars >= _MENU_LINK_SHARE * node.chars:
-            node.is_clutter = node.is_clutter or not (node.holds or node.tag in (_TEXT, "p", *LANDMARKS))
-        parent.tags += node.tags + (node.tag != _TEXT)
-        parent.clutter_chars += node.clutter_chars + node.is_clutter * node.chars
-        if not node.is_clutter:
-            parent.chars += node.chars
-            parent.link_chars += node.link_chars
-            parent.links += node.links
-            parent.holds |= node.holds | {node.tag} & {"h1", "p", "main"}
+        node.parent.link_chars += node.link_chars
+        node.parent.tags += node.tags + (node.tag != _TEXT)
+        node.parent.links += node.links + (node.tag != _TEXT) * node.discount
