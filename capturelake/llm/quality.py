@@ -1,36 +1,44 @@
 """Rejecting documents whose statistics are far from what is usual for their language and source.
 
 "Usual" is a minimum-covariance-determinant estimate, which junk cannot pull towards itself. Every document takes part
-in it: a large group is dealt at random into blocks of bounded size, which are estimated apart and then averaged.
+in it. A group that fits one block is estimated in one task. A larger one is dealt into blocks, and each step of the
+same search surveys them all, so the size of a block changes no estimate.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capturelake.llm import robust_covariance
 from capturelake.llm.corpus import boxed, group_key
-from capturelake.llm.robust_covariance import chi_square_quantile, minimum_covariance_determinant
+from capturelake.llm.robust_covariance import Ellipsoid, chi_square_quantile, minimum_covariance_determinant
 from capturelake.llm.text_statistics import text_statistics
 from capturelake.operators.relational import splittable_join, with_column_once
-from capturelake.session import materialize
+from capturelake.session import materialize, materialize_with
+from capturelake.storage import flat_map_rows
 
-# The coordinates of a document: a transform that evens out the variance of a statistic, and the least difference in it
-# that matters, which becomes its unit. Two extra lines keep one repeated line in a short text from weighing much.
+_WORDS, _CHARS, _LINES = "(stats.n_words + 1)", "(stats.word_chars + 1)", "(stats.n_lines + 2)"
+# The coordinates of a document, each with what it is counted over. Its transform gives it a standard error of one half
+# over the root of that count, and the error in a text of the corpus's typical size is its unit.
 _FEATURES = (
-    ("ln((stats.word_chars + 1) / (stats.n_words + 1))", 0.10),
-    ("asin(sqrt(stats.n_symbols / (stats.word_chars + 1)))", 0.04),
-    ("asin(sqrt(stats.n_capitals / (stats.word_chars + 1)))", 0.08),
-    ("asin(sqrt(stats.n_letterless / (stats.n_words + 1)))", 0.10),
-    ("asin(sqrt(stats.n_dup_lines / (stats.n_lines + 2)))", 0.13),
-    ("asin(sqrt(stats.n_repeat_words / (stats.n_words + 1)))", 0.20),
-    ("asin(sqrt(stats.n_echoes / (stats.n_words + 1)))", 0.10),
+    (f"ln({_CHARS} / {_WORDS}) / 2", _CHARS),
+    (f"asin(sqrt(stats.n_symbols / {_CHARS}))", _CHARS),
+    (f"asin(sqrt(stats.n_capitals / {_CHARS}))", _CHARS),
+    (f"asin(sqrt(stats.n_letterless / {_WORDS}))", _WORDS),
+    (f"asin(sqrt(stats.n_echoes / {_WORDS}))", _WORDS),
+    (f"asin(sqrt(stats.n_dup_lines / {_LINES}))", _LINES),
+    (f"asin(sqrt(stats.n_repeat_words / {_WORDS}))", _LINES),
 )
 _DIMENSIONS = len(_FEATURES)
-# The groups that have estimates, from the most specific.
-_SCOPES = (("row.lang", "row.source"), ("row.lang",), ())
+# The groups that have estimates, from the widest.
+_SCOPES = ((), ("row.lang",), ("row.lang", "row.source"))
+# The surveys of so many large groups come to the driver at once, a quarter of a megabyte each.
+_SEARCHES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -39,21 +47,21 @@ class QualityRules:
 
     It fails the base rule with fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of them in
     repeated runs. Otherwise it is an outlier if it lies outside the ellipsoid that holds the share ``confidence`` of
-    its group's estimated distribution. Estimates hold as long as the share ``coverage`` of a group is sound. A group
-    of fewer than ``min_group`` different documents is judged by its language, and such a language by the whole corpus.
-    A block that is estimated in one piece holds about ``block_size`` documents at most.
+    its group's estimated distribution. Estimates hold as long as the share ``coverage`` of a group is sound. That of
+    a source leans on its language's, and that on the whole corpus's, the more the fewer different documents it has: by
+    half at ``trusted_size``, and hardly at all from twice as many. A task holds about ``block_size`` documents at most.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     confidence: float = 0.9999
     coverage: float = 0.75
-    min_group: int = 50
-    block_size: int = 1_000
+    trusted_size: int = 20
+    block_size: int = 20_000
 
     def __post_init__(self) -> None:
-        if not (0.5 <= self.coverage < 1 and 0 < self.confidence < 1 and self.block_size > 0):
-            raise ValueError("Coverage must lie in [0.5, 1) and confidence in (0, 1), and blocks cannot be empty")
+        if not (0.5 <= self.coverage < 1 and 0 < self.confidence < 1 and min(self.trusted_size, self.block_size) > 0):
+            raise ValueError("Coverage must lie in [0.5, 1) and confidence in (0, 1), and the sizes must be positive")
 
     def base_failed(self) -> Column:
         words, repeated = F.col("stats.n_words"), F.col("stats.n_repeat_words")
@@ -65,18 +73,19 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
     Null and blank texts have no words and fail the base rule; whatever fails it has a null distance. A null language
     or source is a group like any other. Repeated rows get the same verdict, and documents with equal statistics count
-    once in the estimates, so that a mass of copies does not become the norm.
+    once in the estimates, so that a mass of copies does not become the norm. A text that is shorter than is typical is
+    measured less exactly, and its distance is lowered to match.
     """
     measured = _measure(documents)
-    judged = _with_verdicts(measured, _estimates(measured, rules), rules)
+    judged = _with_verdicts(measured, *_norms(measured, rules), rules)
     return judged.select("row.doc_id", "stats.*", rules.base_failed().alias("base_failed"), "distance", "kept")
 
 
 def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps. Texts are measured a second time, so that none is shuffled."""
-    estimates = _estimates(_measure(documents), rules)
+    norms = _norms(_measure(documents), rules)
     measured = with_column_once(boxed(documents), "stats", text_statistics("row.text"))
-    return _with_verdicts(measured, estimates, rules).where("kept").select("row.*")
+    return _with_verdicts(measured, *norms, rules).where("kept").select("row.*")
 
 
 def _measure(documents: DataFrame) -> DataFrame:
@@ -84,51 +93,98 @@ def _measure(documents: DataFrame) -> DataFrame:
     return materialize(documents.select(row, text_statistics("text").alias("stats")))
 
 
-def _point() -> Column:
-    return F.array(*(F.expr(f"{transform} / {unit}D") for transform, unit in _FEATURES))
+def _point(typical: dict[str, float]) -> Column:
+    return F.array(*(F.expr(f"{transform} * {2 * typical[count] ** 0.5}D") for transform, count in _FEATURES))
 
 
-def _estimates(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """One ``estimate`` per ``scope`` that is large enough: its centre and its inverse scatter, row by row."""
-    scopes = F.array(*(group_key(*columns) for columns in _SCOPES))
-    distinct = measured.where(~rules.base_failed()).select(scopes.alias("scopes"), _point().alias("point")).distinct()
-    points = distinct.select(F.posexplode("scopes").alias("level", "scope"), "point")
-    is_corpus = F.col("level") == len(_SCOPES) - 1
-    sizes = points.groupBy("level", "scope").count().where(is_corpus | (F.col("count") >= rules.min_group))
+def _norms(measured: DataFrame, rules: QualityRules) -> tuple[dict[str, float], DataFrame]:
+    """The typical counts of a text, and for the ``scope`` of each source its ``centre`` and ``inverse`` scatter."""
+    counts, scopes = (_WORDS, _CHARS, _LINES), F.array(*(group_key(*columns) for columns in _SCOPES))
+    distinct = measured.where(~rules.base_failed()).select(scopes.alias("scopes"), "stats").distinct()
+    distinct, means = materialize_with(distinct, *(f"nvl(round(exp(avg(ln({count})))), 1)" for count in counts))
+    typical = dict(zip(counts, means))
+    fits = _fits(distinct.select(F.explode("scopes").alias("scope"), _point(typical).alias("point")), rules)
 
-    block = F.pmod(F.xxhash64("point"), F.ceil(F.col("count") / rules.block_size))
-    sized = splittable_join(points, materialize(sizes), ["level", "scope"])
-    fits = sized.select("level", "scope", block.alias("block"), "point").groupBy("scope", "block").applyInArrow(
-        lambda rows: _estimate_block(rows, rules.coverage),
-        "level int, scope string, centre array<double>, inverse array<double>",
-    )
+    sources = distinct.select("scopes").distinct()
+    for level in range(len(_SCOPES)):
+        of_level = fits.select("scope", F.struct("count", "fit").alias(f"level_{level}"))
+        sources = splittable_join(sources.withColumn("scope", F.col("scopes")[level]), of_level, ["scope"])
 
-    def average(name: str, size: int) -> str:
-        return f"array({', '.join(f'avg({name}[{place}])' for place in range(size))}) AS {name}"
+    def blend(rows: Iterator[dict]) -> Iterator[tuple]:
+        for row in rows:
+            centre, scatter = _blended([row[f"level_{level}"] for level in range(len(_SCOPES))], rules.trusted_size)
+            yield row["scope"], centre.tolist(), np.linalg.inv(scatter).ravel().tolist()
 
-    estimate = F.expr(f"struct({average('centre', _DIMENSIONS)}, {average('inverse', _DIMENSIONS**2)})")
-    return materialize(fits.groupBy("level", "scope").agg(estimate.alias("estimate")))
+    norms = flat_map_rows(sources, blend, "scope string, centre array<double>, inverse array<double>")
+    return typical, materialize(norms)
 
 
-def _estimate_block(block: pa.Table, coverage: float) -> pa.Table:
-    points = block["point"].combine_chunks().flatten().to_numpy().reshape(-1, _DIMENSIONS)
-    centre, scatter = minimum_covariance_determinant(points[np.lexsort(points.T)], coverage)
-    fit = {"centre": [centre], "inverse": [np.linalg.inv(scatter).ravel()]}
-    return pa.table({"level": block["level"][:1], "scope": block["scope"][:1], **fit})
+def _fits(points: DataFrame, rules: QualityRules) -> DataFrame:
+    """The ``count`` and the ``fit`` of each ``scope``. A block of a large group first gives its points instead."""
 
+    def fit_or_pack(block: pa.Table) -> pa.Table:
+        matrix = block["point"].combine_chunks().flatten().to_numpy().reshape(-1, _DIMENSIONS)
+        is_whole = block["count"][0].as_py() <= rules.block_size
+        data = np.vstack(minimum_covariance_determinant(matrix, rules.coverage)) if is_whole else matrix
+        return block.select(["scope", "count"])[:1].append_column("fit", [[data.tobytes()]])
 
-def _with_verdicts(measured: DataFrame, estimates: DataFrame, rules: QualityRules) -> DataFrame:
-    names = [f"estimate_{level}" for level in range(len(_SCOPES) - 1)]
-    for level, name in enumerate(names):
-        of_level = estimates.where(F.col("level") == level).select("scope", F.col("estimate").alias(name))
-        scoped = measured.withColumn("scope", group_key(*_SCOPES[level]))
-        measured = splittable_join(scoped, of_level, ["scope"], "left")
-    of_corpus = estimates.where(F.col("level") == len(names)).select("estimate").scalar()
-    estimated = measured.select("row", "stats", F.coalesce(*names, of_corpus).alias("estimate"))
+    sized = splittable_join(points, materialize(points.groupBy("scope").count()), ["scope"])
+    dealt = sized.withColumn("block", F.pmod(F.xxhash64("point"), F.ceil(F.col("count") / rules.block_size)))
+    schema = "scope string, count bigint, fit binary"
+    blocks = materialize(dealt.groupBy("scope", "block").applyInArrow(fit_or_pack, schema))
+    fits, parts = (blocks.where((F.col("count") <= rules.block_size) == is_whole) for is_whole in (True, False))
 
-    placed = with_column_once(estimated, "away", F.zip_with(_point(), "estimate.centre", lambda own, mean: own - mean))
+    large = parts.select("scope", "count").distinct().coalesce(1).toLocalIterator()
+    while counts := dict(islice(large, _SEARCHES_AT_ONCE)):
+        found = _searched_in_parts(parts.selectExpr("scope", "fit AS points"), list(counts), rules.coverage)
+        columns = [list(counts), list(counts.values()), [np.vstack(fit).tobytes() for fit in found]]
+        fits = fits.union(points.sparkSession.createDataFrame(pa.table(columns, names=fits.columns)))
+    return fits
+
+
+def _searched_in_parts(parts: DataFrame, scopes: list[str], coverage: float) -> list[Ellipsoid]:
+    """Run the searches of some large groups side by side, with one job for each step."""
+    searches = [robust_covariance.search(coverage, _DIMENSIONS) for _ in scopes]
+    states = list(map(next, searches))
+    while wanted := {scopes[n]: (n, state) for n, state in enumerate(states) if not isinstance(state, Ellipsoid)}:
+
+        def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for scope, points in (row for batch in batches for row in zip(*batch.columns)):
+                number, ellipsoids = wanted[scope.as_py()]
+                moments = robust_covariance.survey(_matrix(points.as_py()), ellipsoids).ravel()
+                cells = np.flatnonzero(moments)
+                yield pa.record_batch({"number": np.full_like(cells, number), "cell": cells, "sum": moments[cells]})
+
+        surveyed = parts.where(F.col("scope").isin(*wanted)).mapInArrow(survey, "number long, cell long, sum double")
+        numbers, cells, sums = map(np.asarray, surveyed.groupBy("number", "cell").sum("sum").toArrow().columns)
+        for number, ellipsoids in wanted.values():
+            moments = np.zeros(robust_covariance.survey_shape(ellipsoids))
+            moments.flat[cells[numbers == number]] = sums[numbers == number]
+            states[number] = searches[number].send(moments)
+    return states
+
+
+def _matrix(data: bytes) -> np.ndarray:
+    return np.frombuffer(data).reshape(-1, _DIMENSIONS)
+
+
+def _blended(levels: list[dict], trusted_size: int) -> Ellipsoid:
+    """From the widest group on, the moments of a mixture of each estimate with the blend of those before it."""
+    centre, scatter = np.split(_matrix(levels[0]["fit"]), [1])
+    for level in levels[1:]:
+        own_centre, own_scatter = np.split(_matrix(level["fit"]), [1])
+        weight, shift = 1 - 0.5 ** (level["count"] / trusted_size) ** 2, own_centre - centre
+        scatter = weight * own_scatter + (1 - weight) * (scatter + weight * shift.T @ shift)
+        centre = centre + weight * shift
+    return Ellipsoid(centre[0], scatter)
+
+
+def _with_verdicts(measured: DataFrame, typical: dict[str, float], norms: DataFrame, rules: QualityRules) -> DataFrame:
+    estimated = splittable_join(measured.withColumn("scope", group_key(*_SCOPES[-1])), norms, ["scope"], "left")
+    placed = with_column_once(estimated, "away", F.zip_with(_point(typical), "centre", lambda own, mean: own - mean))
     axes = range(_DIMENSIONS)
-    squared = " + ".join(f"away[{i}] * away[{j}] * estimate.inverse[{i * _DIMENSIONS + j}]" for i in axes for j in axes)
-    distance = F.when(~rules.base_failed(), F.round(F.sqrt(F.expr(squared)), 6))
+    squared = " + ".join(f"away[{i}] * away[{j}] * inverse[{i * _DIMENSIONS + j}]" for i in axes for j in axes)
+    exactness = f"least({_WORDS} / {typical[_WORDS]}D, 1)"
+    distance = F.when(~rules.base_failed(), F.expr(f"round(sqrt(({squared}) * {exactness}), 6)"))
     limit = chi_square_quantile(rules.confidence, _DIMENSIONS) ** 0.5
     return placed.withColumn("distance", distance).withColumn("kept", (F.col("distance") <= limit).eqNullSafe(True))

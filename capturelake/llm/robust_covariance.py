@@ -1,19 +1,31 @@
-"""The minimum covariance determinant of one block of points.
+"""The minimum covariance determinant of a group of points that may lie in any number of parts.
 
-It follows Rousseeuw and Van Driessen, "A Fast Algorithm for the Minimum Covariance Determinant Estimator" (1999). As in
-the regularized form by Boudt et al. (2020), the identity is added to every covariance. So a coordinate on which most
-points agree cannot make it singular, and a difference of less than one unit never counts for much.
+The concentration steps are those of Rousseeuw and Van Driessen, "A Fast Algorithm for the Minimum Covariance
+Determinant Estimator" (1999). They start from the covariance of all points and from a ball, instead of from random
+subsets.
+
+Coordinates are in units of the error with which they were measured. No direction is taken to vary less than that, which
+keeps a scatter regular where all points agree, and leaves it as it is wherever they really differ.
+
+The search never sees a point. It asks for a *survey*: the moments of the points in thin shells around some ellipsoids.
+The surveys of parts add up to that of the whole, so an estimate is the same however its group is divided.
 """
 
 import math
+from collections.abc import Generator, Sequence
+from itertools import pairwise
 from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
 
-_RANDOM_STARTS = 10
-_TRIAL_STEPS, _FINALISTS, _FINAL_STEPS = 2, 2, 100
+from capturelake.llm.batches import run_bounds
+
+# Eight shells to each doubling of the squared distance, which is 1 at the outside of the middle one.
+_SHELLS, _SHELLS_PER_DOUBLING = 256, 8
 _REWEIGHTING_CONFIDENCE = 0.975
+# Steps go on while they lower the logarithm of the determinant by more than this.
+_TOLERANCE = 0.01
 
 
 class Ellipsoid(NamedTuple):
@@ -23,10 +35,11 @@ class Ellipsoid(NamedTuple):
     scatter: np.ndarray
 
     @classmethod
-    def around(cls, points: np.ndarray, inflation: float = 1.0) -> "Ellipsoid":
-        centre = points.mean(axis=0)
-        covariance = (points - centre).T @ (points - centre) / len(points)
-        return cls(centre, inflation * covariance + np.eye(len(centre)))
+    def of(cls, moments: np.ndarray, inflation: float = 1.0) -> "Ellipsoid":
+        """From the sums of products of the points, each with a 1 put in front."""
+        means = moments / moments[0, 0]
+        variances, axes = np.linalg.eigh(inflation * (means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])))
+        return cls(means[0, 1:], axes * np.maximum(variances, 1) @ axes.T)
 
     def squared_distances(self, points: np.ndarray) -> np.ndarray:
         offsets = points - self.centre
@@ -35,42 +48,78 @@ class Ellipsoid(NamedTuple):
     def log_determinant(self) -> float:
         return np.linalg.slogdet(self.scatter)[1]
 
+    def as_ball(self) -> "Ellipsoid":
+        return Ellipsoid(self.centre, np.eye(len(self.centre)) * self.scatter.diagonal().mean())
 
-def chi_square_quantile(probability: float, dimensions: int) -> float:
-    """By the cube-root approximation of Wilson and Hilferty."""
-    return dimensions * max(_cube_root_law(dimensions).inv_cdf(probability), 0) ** 3
 
+# Yields the ellipsoids to survey, is sent their survey, and at last yields its estimate by itself.
+Search = Generator[list[Ellipsoid] | Ellipsoid, np.ndarray, None]
 
-def minimum_covariance_determinant(points: np.ndarray, coverage: float) -> Ellipsoid:
+
+def survey(points: np.ndarray, ellipsoids: Sequence[Ellipsoid]) -> np.ndarray:
+    """For each ellipsoid and each shell around it, the moments of the points that lie there."""
+    lifted = np.column_stack([np.ones(len(points)), points])
+    moments = np.zeros(survey_shape(ellipsoids))
+    for shells, ellipsoid in zip(moments, ellipsoids):
+        steps = np.ceil(_SHELLS_PER_DOUBLING * np.log2(np.maximum(ellipsoid.squared_distances(points), 1e-30)))
+        numbers = np.clip(steps + _SHELLS // 2, 0, _SHELLS - 1).astype(np.uint8)
+        order = np.argsort(numbers, kind="stable")
+        for start, stop in pairwise(run_bounds(numbers[order])):
+            inside = lifted[order[start:stop]]
+            shells[numbers[order[start]]] = inside.T @ inside
+    return moments
+
+
+def survey_shape(ellipsoids: Sequence[Ellipsoid]) -> tuple[int, ...]:
+    return len(ellipsoids), _SHELLS, len(ellipsoids[0].centre) + 1, len(ellipsoids[0].centre) + 1
+
+
+def search(coverage: float, dimensions: int) -> Search:
     """Find the share ``coverage`` of the points with the least scatter, then refit on all points that lie near it."""
-    count, dimensions = points.shape
-    size = math.ceil(coverage * count)
-    random = np.random.default_rng(0)
-    starts = [Ellipsoid(np.median(points, axis=0), np.eye(dimensions)), Ellipsoid.around(points)]
-    starts += [Ellipsoid.around(points[random.choice(count, dimensions + 1)]) for _ in range(_RANDOM_STARTS)]
+    (everything,) = yield [Ellipsoid(np.zeros(dimensions), np.eye(dimensions))]
+    whole = Ellipsoid.of(everything.sum(axis=0))
+    fits, is_ball = [whole, whole.as_ball()], True
+    while True:
+        cores = [_innermost(shells, coverage) for shells in (yield fits)]
+        refits = [Ellipsoid.of(core) for core in cores]
+        # The ball keeps its shape until it has found the bulk of the points.
+        was_ball = is_ball
+        if is_ball := is_ball and _has_shrunk(fits[1], refits[1].as_ball()):
+            refits[1] = refits[1].as_ball()
+        if not (was_ball or any(map(_has_shrunk, fits, refits))):
+            break
+        fits = refits
+
+    core = cores[np.argmin([fit.log_determinant() for fit in refits])]
+    raw = Ellipsoid.of(core, _consistency(coverage, dimensions))
+    (shells,) = yield [Ellipsoid(raw.centre, raw.scatter * chi_square_quantile(_REWEIGHTING_CONFIDENCE, dimensions))]
+    near = shells[: _SHELLS // 2 + 1].sum(axis=0)
+    yield Ellipsoid.of(near, _consistency(_REWEIGHTING_CONFIDENCE, dimensions))
+
+
+def minimum_covariance_determinant(points: np.ndarray, coverage: float) -> Ellipsoid:
+    """The result of :func:`search` on points that are all at hand."""
+    steps = search(coverage, points.shape[1])
+    wanted = next(steps)
+    while not isinstance(wanted, Ellipsoid):
+        wanted = steps.send(survey(points, wanted))
+    return wanted
 
-    trials = sorted((_concentrate(fit, points, size, _TRIAL_STEPS) for fit in starts), key=Ellipsoid.log_determinant)
-    finals = (_concentrate(fit, points, size, _FINAL_STEPS) for fit in trials[:_FINALISTS])
-    core = _nearest(min(finals, key=Ellipsoid.log_determinant), points, size)
 
-    distances = Ellipsoid.around(core, _consistency(coverage, dimensions)).squared_distances(points)
-    near = points[distances <= chi_square_quantile(_REWEIGHTING_CONFIDENCE, dimensions)]
-    return Ellipsoid.around(near, _consistency(_REWEIGHTING_CONFIDENCE, dimensions))
+def chi_square_quantile(probability: float, dimensions: int) -> float:
+    """By the cube-root approximation of Wilson and Hilferty."""
+    return dimensions * max(_cube_root_law(dimensions).inv_cdf(probability), 0) ** 3
 
 
-def _nearest(fit: Ellipsoid, points: np.ndarray, size: int) -> np.ndarray:
-    return points[np.argpartition(fit.squared_distances(points), size - 1)[:size]]
+def _innermost(shells: np.ndarray, share: float) -> np.ndarray:
+    """The moments of the nearest ``share`` of the points. Those of the last shell that it needs each count in part."""
+    counts = shells[:, 0, 0]
+    missing = math.ceil(share * counts.sum()) - (np.cumsum(counts) - counts)
+    return np.tensordot(np.clip(missing / np.maximum(counts, 1), 0, 1), shells, 1)
 
 
-def _concentrate(start: Ellipsoid, points: np.ndarray, size: int, steps: int) -> Ellipsoid:
-    """Refit on the nearest points again and again, which never raises the determinant."""
-    fit = Ellipsoid.around(_nearest(start, points, size))
-    for _ in range(steps):
-        refit = Ellipsoid.around(_nearest(fit, points, size))
-        if refit.log_determinant() >= fit.log_determinant() - 1e-9:
-            break
-        fit = refit
-    return fit
+def _has_shrunk(fit: Ellipsoid, refit: Ellipsoid) -> bool:
+    return refit.log_determinant() < fit.log_determinant() - _TOLERANCE
 
 
 def _cube_root_law(dimensions: int) -> NormalDist:

@@ -83,11 +83,15 @@ def _in_repeated_window(words: Words) -> np.ndarray:
         hashes *= _ODD_MULTIPLIER
         hashes += codes[step : step + windows]
     ordered = np.sort(hashes)
-    proposed = pd.Index(hashes).isin(ordered[1:][ordered[1:] == ordered[:-1]])
+    proposed = pd.Index(hashes).isin(np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))
     starts = np.flatnonzero(proposed & (owners[:windows] == owners[_WINDOW - 1 :]))
 
-    contents = pd.DataFrame({"owner": owners[starts], **{step: codes[starts + step] for step in range(_WINDOW)}})
-    repeated = starts[contents.duplicated(keep=False).to_numpy()]
+    # Windows are numbered word by word, which needs one number per window however repetitive the text is.
+    names = owners[starts]
+    del owners, codes, hashes, ordered
+    for step in range(_WINDOW):
+        names = pd.factorize(names << 32 | words.codes[starts + step], size_hint=1024)[0]
+    repeated = starts[np.bincount(names)[names] > 1]
     for step in range(_WINDOW):
         covered[repeated + step] = True
     return covered

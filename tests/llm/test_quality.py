@@ -1,6 +1,7 @@
 """Counts against SQL, the robust estimate against exhaustive search, and verdicts against labels."""
 
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pytest
@@ -9,8 +10,8 @@ from capturelake.llm import queries
 from capturelake.llm.quality import QualityRules, drop_low_quality, judge_quality
 from capturelake.llm.robust_covariance import Ellipsoid, chi_square_quantile, minimum_covariance_determinant
 from capturelake.llm.text_statistics import STATISTICS, text_statistics
-from tests.llm.corpora import documents, per_text, prose, run_sql, stored
-from tests.support.rows import assert_same_rows, plan_of, values
+from tests.llm.corpora import documents, per_text, prose, run_sql, stored, words_of, write_corpus
+from tests.support.rows import assert_same_rows, plan_of, tuples, values
 
 
 def test_counts_agree_with_sql_and_verdicts_with_labels(spark, corpus_dir, sample_dir):
@@ -48,7 +49,7 @@ def test_the_estimate_ignores_a_fifth_of_the_points_lying_far_away():
 def test_the_estimate_rests_on_the_subset_that_exhaustive_search_finds():
     random = np.random.default_rng(2)
     points = np.vstack([random.uniform(-9, 9, (9, 2)), random.uniform(100, 900, (3, 2))])
-    subsets = (Ellipsoid.around(points[list(chosen)]) for chosen in combinations(range(12), 9))
+    subsets = (Ellipsoid(np.mean(chosen, axis=0), np.cov(np.transpose(chosen))) for chosen in combinations(points, 9))
     best = min(subsets, key=Ellipsoid.log_determinant)
     assert minimum_covariance_determinant(points, coverage=0.75).centre == pytest.approx(best.centre)
 
@@ -73,3 +74,24 @@ def test_each_group_is_judged_by_its_own_norm_however_large_and_copied(spark):
     assert_same_rows(kept.drop("n_chars"), [row for row in rows if row[0] < 2000])
     assert "hashpartitioning" not in plan_of(kept)
     assert set(values(judge_quality(table).where("kept").select("doc_id"))) == {row[0] for row in rows if row[0] < 2000}
+
+
+def listing(seed: int, shouted: float, numbers: float) -> str:
+    """Prose with these shares of its words in capitals and replaced by numbers."""
+    words = words_of(prose(seed, 1000).lower())
+    words[: int(1000 * shouted)] = map(str.upper, words[: int(1000 * shouted)])
+    words[1000 - int(1000 * numbers) :] = map(str, range(10_000, 10_000 + int(1000 * numbers)))
+    return " ".join(words)
+
+
+def test_a_broken_correlation_is_rejected_though_each_statistic_is_usual_and_blocks_change_nothing(spark, tmp_path):
+    shares = [Random(seed).uniform(0.02, 0.4) for seed in range(200)]
+    rows = [(seed, listing(seed, share, share), "en", "lists", 0) for seed, share in enumerate(shares)]
+    # It lies nearer to the centre than many sound texts do, so no ball could hold those and leave it out.
+    data_dir = write_corpus(tmp_path, [*rows, (-1, listing(-1, 0.3, 0.1), "en", "lists", 0)])
+    verdicts = tuples(queries.quality_verdicts(spark, data_dir).select("doc_id", "distance", "kept"))
+    assert [doc_id for doc_id, _, kept in verdicts if not kept] == [-1]
+
+    in_blocks = judge_quality(queries.read_documents(spark, data_dir), QualityRules(block_size=30))
+    distances = {doc_id: distance for doc_id, distance, _ in verdicts}
+    assert dict(tuples(in_blocks.select("doc_id", "distance"))) == pytest.approx(distances, abs=2e-6)
