@@ -21,18 +21,15 @@ from capturelake.llm.batches import (
     map_texts,
     memoized,
     readable,
-    run_bounds,
     segment_sums,
     split_words,
 )
 from capturelake.llm.corpus import bounded_sample
-from capturelake.llm.segmentations import PieceTrie, lattices
+from capturelake.llm.segmentations import PieceTrie, expected_piece_counts, word_log_likelihoods
 from capturelake.session import materialize
 
 UNDETERMINED = "und"
 
-# A model has a probability per piece and language and travels with every task, so its languages are bounded.
-MAX_LANGUAGES = 500
 _LATTICE_CELLS = 400_000
 _TRAINING_PARTITIONS = 8
 # Every piece gets a share of this much probability in every language, whether it was seen there or not.
@@ -58,11 +55,8 @@ class LanguageIdentifier:
 
     def word_log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """A row per word and a column per language."""
-        totals = np.zeros((len(words), len(self.languages)), np.float32)
-        for owners, lattice in lattices(_spaced(words), self.trie, _LATTICE_CELLS // min(len(self.languages), 20)):
-            bounds = run_bounds(owners)
-            totals[owners[bounds[:-1]]] += segment_sums(lattice.log_likelihoods(self.log_probabilities), bounds)
-        return totals
+        size = _LATTICE_CELLS // min(len(self.languages), 20)
+        return word_log_likelihoods(_spaced(words), self.trie, self.log_probabilities, size)
 
     def _start_task(self) -> ArrayFunction:
         width = len(self.languages)
@@ -88,17 +82,22 @@ class LanguageIdentifier:
 
 
 def train_language_identifier(
-    labelled: DataFrame, pieces: Sequence[bytes], documents_per_language: int = 2_000, iterations: int = 3
+    labelled: DataFrame,
+    pieces: Sequence[bytes],
+    documents_per_language: int = 2_000,
+    iterations: int = 3,
+    max_languages: int = 500,
 ) -> LanguageIdentifier:
     """Learn the probabilities of ``pieces`` by expectation maximisation from the ``text`` and ``lang`` of documents.
 
     Each language is fitted on at most ``documents_per_language`` whole documents, chosen by hash; its prior counts all
-    of them. Rows with a null language or text teach nothing, and a repeated row counts each time.
+    of them. Rows with a null language or text teach nothing, and a repeated row counts each time. The model has a
+    probability per piece and language and travels with every task, so more than ``max_languages`` labels are an error.
     """
     labelled = labelled.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset=["lang", "text"])
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
+    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"The column lang has more than {max_languages} values")
     languages, trie = list(sizes), PieceTrie(pieces)
 
     sample = bounded_sample(labelled, documents_per_language, ["lang"]).select("lang", readable("text").alias("text"))
@@ -147,7 +146,6 @@ def _expect_pieces(
         for language in batch["language"].unique().to_pylist():
             own = batch.filter(pc.equal(batch["language"], language))
             model, occurrences = log_probabilities[:, language].astype(np.float64), own["occurrences"].to_numpy()
-            for owners, lattice in lattices(_spaced(own["word"]), trie, _LATTICE_CELLS):
-                expected[language] += lattice.expected_counts(model, occurrences[owners])
+            expected[language] += expected_piece_counts(_spaced(own["word"]), occurrences, trie, model, _LATTICE_CELLS)
     language, piece = np.nonzero(expected)
     yield pa.record_batch({"language": language.astype(np.int32), "piece": piece, "uses": expected[language, piece]})

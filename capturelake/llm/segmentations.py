@@ -12,14 +12,15 @@ from capturelake.llm.batches import (
     bounds_of,
     byte_lengths,
     concatenated,
-    cut_up,
     run_bounds,
     segment_numbers,
     segment_places,
 )
 
-# A longer word is read in runs of this many bytes, which bounds the steps of a pass. No piece spans two runs.
-RUN_BYTES = 1024
+# A longer word is worked on in runs of this many bytes, which bounds the steps of a pass and changes no result.
+_RUN_BYTES = 1024
+# The logarithm of a probability of 0, kept finite so that differences are defined.
+_NEVER = -1e30
 
 
 class PieceTrie:
@@ -37,6 +38,7 @@ class PieceTrie:
         self._branches = pd.Index(list(branches), np.int64)
         self.piece_at = np.full(len(branches) + 1, -1)
         self.piece_at[ends] = np.arange(len(ends))
+        self.longest = max(map(len, self.pieces))
 
     def descend(self, nodes: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
         """The child of each node by its byte. The root is 0, which also stands for no child."""
@@ -54,22 +56,23 @@ class Edges(NamedTuple):
 class Lattice:
     """All pieces that occur in some runs of bytes, as edges between the places in each run.
 
-    Nodes are numbered by place first and then by run, longest first, so each step works on neighbouring memory.
+    Nodes are numbered by place first and then by run, longest first, so each step works on neighbouring memory. With
+    ``own_bytes``, pieces start only in so many first bytes of a run, and the rest is there for them to reach into.
     """
 
-    def __init__(self, runs: pa.Array, trie: PieceTrie):
-        lengths = byte_lengths(runs)
+    def __init__(self, runs: pa.Array, trie: PieceTrie, own_bytes: int | None = None):
+        self.lengths = lengths = byte_lengths(runs)
         order = np.argsort(-lengths, kind="stable")
         reaching = np.cumsum(np.bincount(lengths)[::-1])[::-1]
         first_node, place, rank = bounds_of(reaching), segment_numbers(reaching), segment_places(reaching)
         self.run_of = order[rank]
-        self.first = np.argsort(order)
+        self.first_node, self.first = first_node, np.argsort(order)
         self.last = first_node[lengths] + self.first
 
         is_inner = place < lengths[self.run_of]
         byte_after = concatenated(runs).take(bounds_of(lengths)[self.run_of] + place, mode="clip")
         following = first_node[place + 1] + rank
-        sources = heads = np.flatnonzero(is_inner)
+        sources = heads = np.flatnonzero(is_inner & (place < (own_bytes or len(reaching))))
         nodes, by_place = np.zeros(len(sources), np.int64), [[] for _ in reaching]
         while len(sources):
             nodes, heads = trie.descend(nodes, byte_after[heads]), following[heads]
@@ -88,36 +91,129 @@ class Lattice:
 
         ``log_probabilities`` has a row per piece and may have a column per model, as the result then has.
         """
-        return self._sweep(self.first, self.steps, log_probabilities)[self.last]
+        return self.sweep(self.first, 0, log_probabilities)[self.last]
 
     def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often one model expects each piece to be used, if every run occurs as often as its weight says."""
-        forward = self._sweep(self.first, self.steps, log_probabilities)
-        turned = [Edges(targets, sources, pieces) for sources, targets, pieces in reversed(self.steps)]
-        backward = self._sweep(self.last, turned, log_probabilities)
+        forward = self.sweep(self.first, 0, log_probabilities)
+        backward = self.sweep(self.last, np.log(weights) - forward[self.last], log_probabilities, backwards=True)
+        return self.uses(forward, backward, log_probabilities)
+
+    def uses(self, forward: np.ndarray, backward: np.ndarray, log_probabilities: np.ndarray) -> np.ndarray:
+        """For each piece, the summed weight of the paths through its edges."""
         sources, targets, pieces = map(np.concatenate, zip(*self.steps))
-        runs = self.run_of[sources]
-        shares = np.exp(forward[sources] + log_probabilities[pieces] + backward[targets] - forward[self.last][runs])
-        return np.bincount(pieces, shares * weights[runs], len(log_probabilities))
-
-    def _sweep(self, origins: np.ndarray, steps: list[Edges], log_probabilities: np.ndarray) -> np.ndarray:
-        totals = np.full((len(self.run_of), *log_probabilities.shape[1:]), -np.inf, log_probabilities.dtype)
-        totals[origins] = 0
-        for sources, targets, pieces in steps:
+        weights = np.exp(forward[sources] + log_probabilities[pieces] + backward[targets])
+        return np.bincount(pieces, weights, len(log_probabilities))
+
+    def sweep(
+        self, origins: np.ndarray, values: np.ndarray | int, log_probabilities: np.ndarray, backwards: bool = False
+    ) -> np.ndarray:
+        """For each node, the log of the summed weight of all paths from ``origins``, which start with ``values``."""
+        totals = np.full((len(self.run_of), *log_probabilities.shape[1:]), _NEVER, log_probabilities.dtype)
+        totals[origins] = values
+        for *ends, pieces in reversed(self.steps) if backwards else self.steps:
+            sources, targets = reversed(ends) if backwards else ends
             arriving = totals.take(sources, axis=0) + log_probabilities.take(pieces, axis=0)
             totals[targets] = _log_sum(totals.take(targets, axis=0), arriving)
         return totals
 
+    def nodes_from(self, places: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``count`` places from the given one on each run has, and the nodes there."""
+        wanted = places[:, None] + np.arange(count)
+        exists = wanted <= self.lengths[:, None]
+        return exists, self.first_node[wanted[exists]] + self.first[np.nonzero(exists)[0]]
+
+
+class _LongWords:
+    """Words that are cut into runs without losing any segmentation.
+
+    A segmentation enters a run at the first place where one of its pieces ends, which may be some bytes in. All runs
+    work out side by side how likely each entry leads to each entry of the next. Chaining that gives the forward values.
+    """
 
-def lattices(words: pa.Array, trie: PieceTrie, size: int) -> Iterator[tuple[np.ndarray, Lattice]]:
-    """Lattices over about ``size`` bytes of the words at a time, each with the word that each of its runs is from."""
-    lengths = byte_lengths(words)
-    counts = -(-lengths // RUN_BYTES)
-    owners = segment_numbers(counts)
-    run_lengths = np.minimum(lengths[owners] - segment_places(counts) * RUN_BYTES, RUN_BYTES)
-    runs = cut_up(concatenated(words), bounds_of(run_lengths))
-    for rows in bounded_slices(runs, size):
-        yield owners[rows], Lattice(runs[rows], trie)
+    def __init__(self, words: pa.Array, trie: PieceTrie, log_probabilities: np.ndarray, size: int):
+        texts, self._trie, self._size = words.cast(pa.binary()).to_pylist(), trie, size
+        starts = [range(0, len(text), _RUN_BYTES) for text in texts]
+        reach = _RUN_BYTES + trie.longest
+        self._runs = pa.array(text[at : at + reach] for text, own in zip(texts, starts) for at in own)
+        self._bounds, self._model = bounds_of(list(map(len, starts))), log_probabilities
+        self._transfers, entries = [], 1
+        for _, lattice, (_, exits) in self._lattices():
+            reached = np.searchsorted(lattice.first_node, max(edges.targets[-1] for edges in lattice.steps), "right")
+            entries = max(entries, reached - _RUN_BYTES)
+            self._transfers += list(np.stack([self._leaving(lattice, entry, *exits) for entry in range(entries)], 1))
+
+    def log_likelihoods(self) -> np.ndarray:
+        return np.array([self._forward(runs)[-1][0] for runs in map(range, self._bounds, self._bounds[1:])])
+
+    def expected_counts(self, weights: np.ndarray) -> np.ndarray:
+        before, after, counts = [], [], np.zeros(len(self._model))
+        for runs, weight in zip(map(range, self._bounds, self._bounds[1:]), weights):
+            *entering, (total, *_) = self._forward(runs)
+            leaving = [self._only_first(np.log(weight) - total)]
+            for run in runs[:0:-1]:
+                leaving.append(self._only_first(_NEVER))
+                leaving[-1][: len(self._transfers[run])] = np.logaddexp.reduce(self._transfers[run] + leaving[-2], 1)
+            before += entering
+            after += leaving[::-1]
+        for rows, lattice, ((is_entry, entries), (is_exit, exits)) in self._lattices():
+            forward = lattice.sweep(entries, np.array(before[rows])[is_entry], self._model)
+            backward = lattice.sweep(exits, np.array(after[rows])[is_exit], self._model, backwards=True)
+            counts += lattice.uses(forward, backward, self._model)
+        return counts
+
+    def _lattices(self) -> Iterator[tuple[slice, Lattice, list[tuple[np.ndarray, np.ndarray]]]]:
+        """Some runs at a time, with the nodes at which each is entered and those at which it is left."""
+        for rows in bounded_slices(self._runs, self._size):
+            lattice = Lattice(self._runs[rows], self._trie, _RUN_BYTES)
+            ends = (np.minimum(lattice.lengths, place) for place in (0, _RUN_BYTES))
+            yield rows, lattice, [lattice.nodes_from(places, self._trie.longest) for places in ends]
+
+    def _leaving(self, lattice: Lattice, entry: int, is_exit: np.ndarray, exits: np.ndarray) -> np.ndarray:
+        _, origins = lattice.nodes_from(np.full(len(is_exit), entry), 1)
+        weights = np.full((*is_exit.shape, *self._model.shape[1:]), _NEVER, self._model.dtype)
+        weights[is_exit] = lattice.sweep(origins, 0, self._model)[exits]
+        return weights
+
+    def _forward(self, runs: range) -> list[np.ndarray]:
+        """The forward values at the entries of each run of a word, and behind its last."""
+        values = [self._only_first(0)]
+        for transfer in self._transfers[runs.start : runs.stop]:
+            values.append(np.logaddexp.reduce(values[-1][: len(transfer), None] + transfer, axis=0))
+        return values
+
+    def _only_first(self, value: float) -> np.ndarray:
+        values = np.full((self._trie.longest, *self._model.shape[1:]), _NEVER)
+        values[0] = value
+        return values
+
+
+def word_log_likelihoods(words: pa.Array, trie: PieceTrie, log_probabilities: np.ndarray, size: int) -> np.ndarray:
+    """:meth:`Lattice.log_likelihoods` for words of any length, over about ``size`` of their bytes at a time."""
+    totals = np.zeros((len(words), *log_probabilities.shape[1:]), log_probabilities.dtype)
+    batches, long = _by_length(words, size)
+    for rows in batches:
+        totals[rows] = Lattice(words.take(rows), trie).log_likelihoods(log_probabilities)
+    if len(long):
+        totals[long] = _LongWords(words.take(long), trie, log_probabilities, size).log_likelihoods()
+    return totals
+
+
+def expected_piece_counts(
+    words: pa.Array, weights: np.ndarray, trie: PieceTrie, log_probabilities: np.ndarray, size: int
+) -> np.ndarray:
+    """:meth:`Lattice.expected_counts` for words of any length, over about ``size`` of their bytes at a time."""
+    batches, long = _by_length(words, size)
+    counts = sum(Lattice(words.take(rows), trie).expected_counts(log_probabilities, weights[rows]) for rows in batches)
+    if len(long):
+        counts += _LongWords(words.take(long), trie, log_probabilities, size).expected_counts(weights[long])
+    return counts
+
+
+def _by_length(words: pa.Array, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The numbers of the words that fit one run, in batches, and of those that do not."""
+    short, long = (np.flatnonzero((byte_lengths(words) > _RUN_BYTES) == is_long) for is_long in (False, True))
+    return [short[rows] for rows in bounded_slices(words.take(short), size)], long
 
 
 def _log_sum(first: np.ndarray, finite: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from capturelake.llm import queries
 from capturelake.llm.corpus import bounded_sample
 from capturelake.llm.language_id import train_language_identifier
-from capturelake.llm.segmentations import Lattice, PieceTrie
+from capturelake.llm.segmentations import Lattice, PieceTrie, expected_piece_counts, word_log_likelihoods
 from tests.llm.corpora import documents, is_held_out, per_text, prose, stored
 from tests.support.rows import assert_same_rows, tuples
 
@@ -37,6 +38,18 @@ def test_lattices_sum_over_all_segmentations():
     assert lattice.expected_counts(models[:, 0], weights) == pytest.approx(uses)
 
 
+@pytest.mark.parametrize("size", [1_500, 100_000])
+def test_long_words_get_the_sums_of_an_uncut_lattice(size):
+    trie, random = PieceTrie([b"ab", b"aba", b"bab", b"aa", b"abab", b"a" * 9]), Random(0)
+    words = [bytes(random.choices(b"aab", k=length)) for length in (3, 1024, 1025, 1027, 2048, 3000)] + [b"a" * 3000]
+    models = np.log(np.random.default_rng(0).dirichlet(np.ones(len(trie.pieces)), 2)).T
+    words, weights = pa.array(words), np.arange(1, len(words) + 1)
+    uncut = Lattice(words, trie)
+    assert word_log_likelihoods(words, trie, models, size) == pytest.approx(uncut.log_likelihoods(models), rel=1e-12)
+    counts = expected_piece_counts(words, weights, trie, models[:, 0], size)
+    assert counts == pytest.approx(uncut.expected_counts(models[:, 0], weights))
+
+
 def test_held_out_documents_get_their_language(spark, corpus_dir, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"})
     predicted, rows = queries.predicted_languages(spark, corpus_dir).toArrow(), stored(corpus_dir)
