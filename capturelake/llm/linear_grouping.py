@@ -11,8 +11,8 @@ from typing import NamedTuple
 import numpy as np
 
 _TOLERANCE = 1e-7
-# The linear programme is feasible throughout, so stopping it costs some room at worst, never a piece.
-_MAX_PRICINGS, _RELATIVE_GAP = 200, 1e-4
+# The linear programme is solved once it is sure to be within this share of its optimum.
+_RELATIVE_GAP = 1e-4
 
 
 class Layout(NamedTuple):
@@ -21,12 +21,23 @@ class Layout(NamedTuple):
     slots: tuple[tuple[int, int], ...]
     sequences: int
 
+    def plus(self, length: int, times: int, sequences: int) -> "Layout":
+        """Some of the sequences with further pieces."""
+        return Layout(tuple((Counter(dict(self.slots)) + Counter({length: times})).items()), sequences)
 
-def plan_layouts(histogram: Mapping[int, int], capacity: int, groups: int, small_share: float) -> list[Layout]:
+    def separates(self, copies: int) -> bool:
+        """Whether so many pieces of one length, dealt out one after another, all get different sequences."""
+        return not 0 < self.sequences < copies or all(times == 1 for _, times in self.slots)
+
+
+def plan_layouts(
+    histogram: Mapping[int, int], capacity: int, groups: int, small_share: float, copies: int = 1
+) -> list[Layout]:
     """Layouts with exactly one slot for each piece in ``histogram``, which counts the pieces by length.
 
     Lengths above ``small_share`` of the capacity are large. They are rounded up to the greatest of their group, and
-    packed almost optimally as those few sizes. Pieces that fill a sequence need no group.
+    packed almost optimally as those few sizes. Pieces that fill a sequence need no group. Every layout separates
+    ``copies`` pieces.
     """
     large = sorted((item for item in histogram.items() if capacity * small_share < item[0] < capacity), reverse=True)
     members = _equal_groups(large, groups)
@@ -36,10 +47,11 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int, groups: int, small
     layouts, unplaced = [], Counter(histogram)
     for configuration, sequences in _best_configurations(sizes, demands, capacity):
         layouts += _substitute(np.repeat(sizes, configuration).tolist(), sequences, members)
+    layouts = [layout for layout in layouts if layout.separates(copies)]
     for slots, sequences in layouts:
         for length, times in slots:
             unplaced[length] -= times * sequences
-    return _best_fit(layouts, unplaced, capacity)
+    return _best_fit(layouts, unplaced, capacity, copies)
 
 
 def _take(queue: deque, wanted: int) -> Iterator[tuple[int, int]]:
@@ -70,8 +82,10 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
         return
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))
-    usage = inverse @ demands
-    for _ in range(_MAX_PRICINGS):
+    usage, visited = inverse @ demands, set()
+    # Only rounding or a degenerate circle can lead back to a basis, and then there is no better one to be found.
+    while (state := hash(basis.tobytes())) not in visited:
+        visited.add(state)
         prices = inverse.sum(axis=0)
         candidates = _most_valuable(sizes, prices, capacity)
         if (candidates @ prices).max() <= 1 + _RELATIVE_GAP:
@@ -121,28 +135,34 @@ def _substitute(rounded: list[int], sequences: int, members: Mapping[int, deque]
     layouts = [Layout((), sequences)]
     for size in rounded:
         layouts = [
-            Layout((*layout.slots, (length, 1)), count)
+            layout.plus(length, 1, count)
             for layout in layouts
             for length, count in _take(members[size], layout.sequences)
         ]
     return layouts
 
 
-def _best_fit(layouts: list[Layout], unplaced: Mapping[int, int], capacity: int) -> list[Layout]:
+def _best_fit(layouts: list[Layout], unplaced: Mapping[int, int], capacity: int, copies: int) -> list[Layout]:
     """Put each piece, longest first, where it leaves the least room; open a sequence only if it fits in none."""
     by_room = defaultdict(list)
     for layout in layouts:
         by_room[capacity - sum(length * times for length, times in layout.slots)].append(layout)
     for length, left in sorted(unplaced.items(), reverse=True):
-        room = length
+        room, passed_over = length, []
         while left:
             while room < capacity and not by_room.get(room):
                 room += 1
-            slots, available = by_room[room].pop() if room < capacity else Layout((), left)
-            times = min(room // length, left)
-            filled = min(available, left // times)
-            by_room[room - length * times].append(Layout((*slots, (length, times)), filled))
-            if slots and filled < available:
-                by_room[room].append(Layout(slots, available - filled))
-            left -= filled * times
+            layout = by_room[room].pop() if room < capacity else Layout((), left)
+            times = min(room // length, max(left // copies, 1)) if layout.sequences >= copies else 1
+            filled = layout.plus(length, times, min(layout.sequences, left // times))
+            rest = Layout(layout.slots, layout.sequences - filled.sequences)
+            if not (filled.separates(copies) and rest.separates(copies)):
+                passed_over.append((room, layout))
+                continue
+            by_room[room - length * times].append(filled)
+            if rest.slots and rest.sequences:
+                by_room[room].append(rest)
+            left -= filled.sequences * times
+        for room, layout in passed_over:
+            by_room[room].append(layout)
     return [layout for room in sorted(by_room) for layout in by_room[room]]

@@ -12,32 +12,39 @@ from capturelake.llm.corpus import boxed
 from capturelake.llm.linear_grouping import Layout, plan_layouts
 from capturelake.session import materialize
 
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "times", "first_sequence", "first_offset")
+_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "sequences", "first_sequence", "first_offset")
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, groups: int = 512, small_share: float = 1 / 3, salt_size: int = 1_000
+    pieces: DataFrame,
+    capacity: int,
+    groups: int = 512,
+    small_share: float = 1 / 3,
+    salt_size: int = 1_000,
+    copies: int = 1,
 ) -> DataFrame:
     """Add the ``sequence_id`` and the ``offset`` of each piece, replacing any columns of these names.
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is an error. Each
-    sequence is filled from offset 0 without gaps, and repeated rows each get a place of their own. More ``groups``
-    round less and plan longer. The pieces of a frequent length are numbered in parts of about ``salt_size``.
+    sequence is filled from offset 0 without gaps, and repeated rows each get a place of their own. As long as a piece
+    has at most ``copies`` rows, no two of them share a sequence, where a model could copy one from the other. More
+    ``groups`` round less and plan longer. The pieces of a frequent length are numbered in parts of about ``salt_size``.
     """
-    if not (groups > 0 and salt_size > 0 and 0 < small_share < 1):
-        raise ValueError("Groups and salt size must be positive, and the share of small pieces between 0 and 1")
+    if not (min(groups, salt_size, copies) > 0 and 0 < small_share < 1):
+        raise ValueError("Groups, salt size and copies must be positive, and the small share between 0 and 1")
     rows = materialize(boxed(pieces.drop("sequence_id", "offset")).selectExpr("row", "bigint(row.length) AS length"))
     histogram = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
 
     # The slots are bounded like the layouts: by the capacity and the groups.
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_layouts(histogram, capacity, groups, small_share)))
+    slots = pieces.sparkSession.createDataFrame(_slots(plan_layouts(histogram, capacity, groups, small_share, copies)))
     placed = _with_rank(rows, histogram, salt_size).join(F.broadcast(slots), "length")
+    # The rows of one piece have neighbouring ranks, and a layout deals its ranks out to its sequences in turn.
     return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
         "row.*",
-        "first_sequence + (rank - first_rank) DIV times AS sequence_id",
-        "first_offset + (rank - first_rank) % times * length AS offset",
+        "first_sequence + (rank - first_rank) % sequences AS sequence_id",
+        "first_offset + (rank - first_rank) DIV sequences * length AS offset",
     )
 
 
@@ -62,7 +69,7 @@ def _slots(layouts: list[Layout]) -> pa.Table:
         for length, times in slots:
             first_rank = ranks.get(length, 0)
             ranks[length] = first_rank + times * sequences
-            rows.append((length, first_rank, ranks[length], times, sequence, offset))
+            rows.append((length, first_rank, ranks[length], sequences, sequence, offset))
             offset += length * times
         sequence += sequences
     return pa.Table.from_struct_array(pa.array(rows, pa.struct([(name, pa.int64()) for name in _SLOT_COLUMNS])))

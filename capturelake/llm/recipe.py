@@ -8,17 +8,18 @@ from capturelake.llm.packing import pack_pieces
 from capturelake.llm.tokenizing import cut_into_pieces
 from capturelake.llm.vocabularies import tokenizer_file
 
-KEPT_COPY = "largest"
+KEPT_COPY, MAX_PASSES = "largest", 2
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT = "byte_bpe_50k.json", 2048, 0
 
 
 def source_mix() -> Mix:
     """One and a half times the corpus, with sources weighing 3, 1 and 2 in turn and none taken more than twice."""
-    return Mix(rotating_weights([3, 1, 2]), budget=1.5, max_passes=2)
+    return Mix(rotating_weights([3, 1, 2]), budget=1.5, max_passes=MAX_PASSES)
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
+def packing_manifest(documents: DataFrame, copies: int = 1) -> DataFrame:
     """Where each piece of each document goes, with the CRC-32 of its token ids in place of the ids."""
     pieces = cut_into_pieces(documents, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+    digested = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pack_pieces(digested, SEQUENCE_TOKENS, copies=copies)

@@ -73,8 +73,9 @@ def test_plans_hold_each_piece_once_within_the_capacity(seed):
     random = Random(seed)
     capacity, scale = random.choice([1, 7, 100, 512]), random.choice([3, 1000, 10**11])
     histogram = {random.randint(1, capacity): random.randint(1, scale) for _ in range(random.randrange(60))}
-    placed = Counter()
-    for slots, sequences in plan_layouts(histogram, capacity, random.choice([1, 5, 64]), random.choice([0.1, 0.34])):
+    placed, settings, copies = Counter(), (random.choice([1, 5, 64]), random.choice([0.1, 0.34])), 1 + seed % 3
+    for slots, sequences in plan_layouts(histogram, capacity, *settings, copies):
+        assert len(dict(slots)) == len(slots) and (sequences >= copies or set(dict(slots).values()) == {1})
         assert sequences > 0 and 0 < sum(length * times for length, times in slots) <= capacity
         for length, times in slots:
             placed[length] += times * sequences
