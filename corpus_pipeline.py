@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that its predecessor kept and the data folder. All but the last return rows of
-their input with every column unchanged, whatever it is named. An empty table stays empty.
+their input with every column unchanged, whatever it is named. An empty table stays empty. Very long texts are read
+whole, one to a task at a time, which then needs some tens of bytes of memory for each of their bytes.
 """
 
 import argparse
@@ -41,8 +42,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeated or not, its place in a sequence. A null text is just the end token."""
-    return recipe.packing_manifest(spread(docs, "doc_id"))
+    """Give every piece of every row its place, and its repeat another sequence. A null text is just the end token."""
+    return recipe.packing_manifest(spread(docs, "doc_id"), copies=recipe.MAX_PASSES)
 
 
 STAGES = [
