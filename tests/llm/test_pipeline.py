@@ -46,6 +46,9 @@ def test_the_decisions_of_every_stage_take_effect(spark, corpus_dir, tmp_path):
 
     assert set(mixed) <= set(distinct) and max(Counter(mixed).values()) == 2
     assert Counter(doc_id for doc_id, piece, *_ in pieces if piece == 0) == Counter(row[0] for row in mixed)
+    places = [(doc_id, piece, sequence) for doc_id, piece, *_, sequence, _ in pieces if doc_id is not None]
+    assert len(set(places)) == len(places)
+    assert len({row[-2] for row in pieces}) <= 1.001 * sum(row[3] for row in pieces) / 2048 + 2
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
