@@ -15,13 +15,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capturelake.llm.score_heaps import ScoreHeaps
 from capturelake.llm.strassen import inner_products
 from capturelake.operators.relational import first_n_per
-from capturelake.session import materialize, shuffle_partitions
+from capturelake.session import materialize, materialize_with, shuffle_partitions
 
 _FOUND = ("anchor_id", "positive_id", "positive_score", "negative_id", "negative_score")
 _SCORES = np.iinfo(np.int64)
@@ -75,11 +75,10 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, mining: Mining
     shorter than others, even empty ones, are filled up with zeros. Rows that share an id count as one, the least by
     label as text and then by vector. No rows give no rows. Scores that might not fit 64 bits are an error.
     """
-    extent = Observation()
     squared_norm = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
-    facts = ("count(1)", "count_if(is_anchor)", "max(size(vector))", f"max({squared_norm}) AS top_score")
-    rows = materialize(_quantised(embeddings, is_anchor, mining.scale).observe(extent, *map(F.expr, facts)))
-    row_count, anchor_count, dimensions, top_score = (value or 0 for value in extent.get.values())
+    facts = ("count(1)", "count_if(is_anchor)", "max(size(vector))", f"max({squared_norm})")
+    rows, extent = materialize_with(_quantised(embeddings, is_anchor, mining.scale), *facts)
+    row_count, anchor_count, dimensions, top_score = (value or 0 for value in extent)
     if top_score >= 2**62:
         raise ValueError(f"Scores of up to {top_score:.3g} do not fit 64 bits; scale the vectors down")
 

@@ -28,7 +28,7 @@ SHAPES = {
 }
 RANDOM = "random"
 
-_CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
+_TOKEN_CHARACTER = r"[A-Za-z0-9+/_-]"
 # The characters that the models tell apart. Symbol 0 is the edge of a token, and the last one any other character.
 _CHARACTERS = string.ascii_letters + string.digits + "+/_-"
 _SYMBOLS = len(_CHARACTERS) + 2
@@ -105,14 +105,17 @@ def labelled_samples(spark: SparkSession, words: Sequence[str], per_label: int =
     return spark.createDataFrame(pa.table({"token": tokens, "is_random": np.arange(len(tokens)) >= per_label}))
 
 
-def find_secrets(text: Column | str, model: RandomnessModel, min_log_ratio: float = 10.0) -> Column:
+def find_secrets(
+    text: Column | str, model: RandomnessModel, min_log_ratio: float = 10.0, min_length: int = 16
+) -> Column:
     """An array of spans: ``kind``, ``start`` and exclusive ``end`` in code points, and the model's ``score``.
 
-    Every match of a known shape is reported whatever its score. A token of 16 or more characters that none of them
-    covers is added as ``random`` if it scores at least ``min_log_ratio``. Spans are ordered by start, then by kind as
-    in :data:`SHAPES`. A null or empty text has none.
+    Every match of a known shape is reported whatever its score. A token of ``min_length`` or more characters that none
+    of them covers is added as ``random`` if it scores at least ``min_log_ratio``. Spans are ordered by start, then by
+    kind as in :data:`SHAPES`. A null or empty text has none. A lower ``min_length`` finds shorter keys, and takes more
+    rare words for such.
     """
-    scan = partial(_scan, model, min_log_ratio)
+    scan = partial(_scan, model, min_log_ratio, min_length)
     return map_texts(text, lambda: scan, "array<struct<kind: string, start: bigint, end: bigint, score: double>>")
 
 
@@ -151,7 +154,7 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
             yield row, match
 
 
-def _scan(model: RandomnessModel, min_log_ratio: float, texts: pa.Array) -> pa.Array:
+def _scan(model: RandomnessModel, min_log_ratio: float, min_length: int, texts: pa.Array) -> pa.Array:
     def scored(pattern: str, group: int = 0, least: int = 0) -> Iterator[tuple[int, int, int, float]]:
         found = [(row, match) for row, match in _matches(texts, pattern) if len(match[group]) >= least]
         scores = model.score(pa.array([match[group] for _, match in found], pa.string()))
@@ -161,7 +164,7 @@ def _scan(model: RandomnessModel, min_log_ratio: float, texts: pa.Array) -> pa.A
     for kind, shape in SHAPES.items():
         for row, *span in scored(*shape):
             spans[row].append((kind, *span))
-    for row, start, end, score in scored(_CANDIDATE):
+    for row, start, end, score in scored(f"{_TOKEN_CHARACTER}{{{max(min_length, 1)},}}"):
         if score >= min_log_ratio:
             spans[row].append((RANDOM, start, end, score))
     return pa.array([list(_without_covered(found)) for found in spans], pa.list_(_SPAN))
