@@ -36,7 +36,7 @@ _SCORES = "trained_on boolean, n_tokens bigint, n_known bigint, unigram_score do
 
 
 def score_documents(
-    documents: DataFrame, training: Column, order: int = 3, block_bytes: int = _BLOCK_BYTES, fan_in: int = 16_384
+    documents: DataFrame, training: Column, order: int = 3, block_bytes: int = _BLOCK_BYTES, fan_in: int = 1_024
 ) -> DataFrame:
     """Score every row by a model of the rows for which ``training`` is true, with histories of ``order - 1`` tokens.
 

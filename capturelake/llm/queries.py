@@ -98,7 +98,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a trigram model that has not seen the seventh that is held out."""
     scored = score_documents(_spread_documents(spark, data_dir), training=~in_fold(7, 2))
     counts = ["n_tokens", "n_known", "train_tokens"]
-    return scored.selectExpr("doc_id", "NOT trained_on AS held_out", *counts, "unigram_score AS base_score", "score")
+    scores = ["unigram_score AS base_score", "score", "score / n_tokens AS score_per_token"]
+    return scored.selectExpr("doc_id", "NOT trained_on AS held_out", *counts, *scores)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Iterator
+from inspect import signature
 
 import numpy as np
 import pytest
@@ -78,6 +79,17 @@ def test_a_key_that_every_block_holds_reaches_no_desk_from_more_askers_than_allo
     assert members == [0]
 
 
+@pytest.mark.parametrize("gigabytes", [3, 30, 52, 1_000, 100_000])
+def test_the_rows_of_an_exchange_grow_in_step_with_the_corpus(gigabytes):
+    def rows_per_gigabyte(size: float) -> float:
+        blocks, fan_in = round(320 * size), signature(score_documents).parameters["fan_in"].default
+        tiers = plan_tiers(blocks, round(267e6 * size), fan_in, least_desks=8)
+        askers = [blocks, *(tier.bands for tier in tiers)]
+        return max(count * tier.ranges for count, tier in zip(askers, tiers)) / size
+
+    assert rows_per_gigabyte(gigabytes) <= 10 * rows_per_gigabyte(0.5)
+
+
 @pytest.mark.parametrize(("count", "bits"), [(0, 64), (1, 64), (4_096, 64), (4_096, 20)])
 def test_keys_are_numbered_exactly_even_if_they_differ_only_in_their_low_bits(count, bits):
     keys = np.tile(np.random.default_rng(0).integers(2**bits, size=count, dtype=np.uint64), 2)
