@@ -23,12 +23,13 @@ from pyspark.sql.types import StructType
 from capturelake.llm.batches import (
     bounded_slices,
     bounds_of,
+    byte_lengths,
+    concatenated,
     readable,
     releasing,
     run_bounds,
     segment_numbers,
     segment_places,
-    split_words,
 )
 from capturelake.llm.packets import PACKETS, Grouping, GroupSizes
 from capturelake.operators.relational import splittable_join
@@ -42,6 +43,7 @@ _PASSAGE_NUMBER = f"shiftleft(bigint(spark_partition_id()), 28) + (monotonically
 _REPEATED = np.uint64(2**64 - 1)
 _SHORT_NAME = np.uint64(2**64 - 2**16)
 _ODD, _OTHER_ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _SENDER_BYTES = 6 * 1024 * 1024
 
 _RESULT = "text string, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>"
@@ -148,34 +150,54 @@ def _breaks(passages: DataFrame, length: int, window: int, steps: tuple[int, ...
 
 def _named_windows(passages: pa.RecordBatch, length: int, lanes: int) -> np.ndarray:
     """One record per window: its name in ``lanes`` numbers, then its address."""
-    words = split_words(passages["text"])
-    digests = b"".join(map(xxhash.xxh3_128_digest, words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)))
-    counts = np.diff(words.bounds) - length + 1
+    ended = pc.binary_join_element_wise(passages["text"], "", " ")
+    data = np.append(concatenated(ended), np.zeros(8, np.uint8))
+    ends = np.flatnonzero(data == 0x20)
+    bounds = np.searchsorted(ends, bounds_of(byte_lengths(ended)))
+    counts = np.diff(bounds) - length + 1
     places = segment_places(counts)
-    starts = np.repeat(words.bounds[:-1], counts) + places
+    firsts = np.repeat(bounds[:-1], counts) + places
 
-    records = np.empty((len(starts), lanes + 1), np.uint64)
+    records = np.empty((len(firsts), lanes + 1), np.uint64)
     for lane in range(lanes):
-        records[:, lane] = _doubled(np.frombuffer(digests, np.uint64)[lane::2][words.codes], length)[starts]
+        records[:, lane] = _doubled(_word_names(data, ends, seed=lane), length)[firsts]
     if lanes == 1:
         records[:, 0] &= _SHORT_NAME
     records[:, -1] = np.repeat(passages["passage"].to_numpy() << _PLACE_BITS, counts) + places
     return records
 
 
+def _word_names(data: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+    """A hash of each word, which ends at a space. All are read eight bytes at a time, but for very long ones."""
+    starts, eights = np.append(0, ends[:-1] + 1), np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    sizes, unfinished = ends - starts, np.arange(len(ends))
+    names = _mixed(sizes.astype(np.uint64) + np.uint64(seed << 40))
+    for read in range(0, 32, 8):
+        chunks = eights[starts[unfinished] + read] & _LOW_BYTES[np.minimum(sizes[unfinished] - read, 8)]
+        names[unfinished] = _mixed(names[unfinished] * _ODD + chunks)
+        unfinished = unfinished[sizes[unfinished] > read + 8]
+    for word in unfinished:
+        names[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]], seed)
+    return names
+
+
 def _doubled(names: np.ndarray, length: int) -> np.ndarray:
     """From the names of single words, those of the ``length`` words that begin at each."""
     covered = 1
     while covered < length:
         step = min(covered, length - covered)
-        names = names[:-step] * _ODD + names[step:]
-        names ^= names >> np.uint64(32)
-        names *= _OTHER_ODD
-        names ^= names >> np.uint64(29)
-        covered += step
+        names, covered = _mixed(names[:-step] * _ODD + names[step:]), covered + step
     return names
 
 
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Let every bit affect all others, in place. No two numbers give the same result."""
+    numbers ^= numbers >> np.uint64(32)
+    numbers *= _OTHER_ODD
+    numbers ^= numbers >> np.uint64(29)
+    return numbers
+
+
 def _once_per_name(records: np.ndarray) -> np.ndarray:
     """The distinct names in order. Only one that had a single record keeps what that said."""
     records = records.take(np.argsort(records[:, 0]), axis=0)
