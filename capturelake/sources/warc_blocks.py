@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capturelake.functions.compression import TOO_LARGE, inflate_member
-from capturelake.operators.relational import splittable_join
+from capturelake.operators.relational import splittable_join, with_column_once
 from capturelake.sinks.buckets import BucketedTable
 
 NO_DATA, BAD_GZIP = "no_data", "bad_gzip"
@@ -51,10 +51,11 @@ class WarcBlocks:
         first_blocks = rows.select("filename").distinct().withColumn("block", block_of("0"))
         sizes = self.table.attach_to(first_blocks).selectExpr("filename", "file_size AS _size")
         addressed = splittable_join(rows, sizes, ["filename"], "left").withColumn("block", block_of("byte_offset"))
-        return self.table.attach_to(addressed).selectExpr(
+        # The member is taken out at once. Otherwise each row would drag its whole block on to where it is inflated.
+        return with_column_once(self.table.attach_to(addressed), "data", F.expr("members[byte_offset]")).selectExpr(
             *rows.columns,
             "_size IS NOT NULL AS _is_stored",
-            "members[byte_offset] AS data",
+            "data",
             "bigint(length(data)) AS member_length",
             f"CASE WHEN byte_offset >= _size THEN '{NO_DATA}' WHEN data IS NULL THEN '{BAD_GZIP}' END AS error",
         )
