@@ -54,7 +54,7 @@ def test_scores_agree_with_brute_force_and_beat_unigrams_on_held_out_text(spark,
     rows = [(row["doc_id"], row["text"], not is_held_out(row["doc_id"], 7)) for row in stored(corpus_dir)]
     scored = queries.language_model_scores(spark, corpus_dir).toArrow().sort_by("score")
     expected = sorted(plain_scores(rows, order=3), key=lambda row: row[-1])
-    assert_same_scores(tuples(scored.drop_columns("held_out")), iter(expected))
+    assert_same_scores(tuples(scored.drop_columns(["held_out", "score_per_token"])), iter(expected))
 
     held_out = [row for row in scored.to_pylist() if row["held_out"]]
     assert {row["doc_id"] for row in held_out} == {doc_id for doc_id, _, is_trained in rows if not is_trained}
