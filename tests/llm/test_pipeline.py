@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from capturelake.llm import queries
+from capturelake.llm.linear_grouping import plan_layouts
 from capturelake.sinks.tables import Table
 from tests.llm.corpora import words_of
 from tests.llm.test_near_dedup import plain_components, plain_fingerprint
@@ -48,7 +49,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, corpus_dir, tmp_path):
     assert Counter(doc_id for doc_id, piece, *_ in pieces if piece == 0) == Counter(row[0] for row in mixed)
     places = [(doc_id, piece, sequence) for doc_id, piece, *_, sequence, _ in pieces if doc_id is not None]
     assert len(set(places)) == len(places)
-    assert len({row[-2] for row in pieces}) <= 1.001 * sum(row[3] for row in pieces) / 2048 + 2
+    unconstrained = plan_layouts(Counter(row[3] for row in pieces), 2048, 512, 1 / 3)
+    assert len({row[-2] for row in pieces}) <= 1.001 * sum(layout.sequences for layout in unconstrained) + 2
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
