@@ -1,9 +1,9 @@
 """Grouping records of a few bytes each, which travel in packets because a Spark row would outweigh any one of them.
 
 A *record* is a row of unsigned 64-bit numbers. The leading bits of its key name its group, and there are enough groups
-for each to fit a task. One shuffle settles at most twelve of those bits and leaves the rest as the sender had them.
-So a packet holds hundreds of records at any size of corpus: one shuffle serves eight billion records, two serve
-thirty trillion. Records are combined before every shuffle, so a hot key reaches a group once from each of its senders.
+for each to fit a task. One shuffle settles at most fourteen of those bits and leaves the rest as the sender had them.
+So packets do not shrink to single records as a corpus grows: one shuffle serves eight billion records, two serve over a
+hundred trillion. Records are combined before every shuffle, so a hot key reaches a group once from each of its senders.
 """
 
 import math
@@ -29,8 +29,8 @@ RecordFunction = Callable[[np.ndarray], np.ndarray]
 class GroupSizes:
     """About how many ``records`` a task holds at most, and into how many groups one sender splits its own."""
 
-    records: int = 2**21
-    fan_out_bits: int = 12
+    records: int = 2**19
+    fan_out_bits: int = 14
 
     def steps(self, total: int, cores: int) -> tuple[int, ...]:
         """How many bits of the group are settled after each shuffle of ``total`` records.

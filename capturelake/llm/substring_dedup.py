@@ -44,7 +44,6 @@ _REPEATED = np.uint64(2**64 - 1)
 _SHORT_NAME = np.uint64(2**64 - 2**16)
 _ODD, _OTHER_ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
-_SENDER_BYTES = 6 * 1024 * 1024
 
 _RESULT = "text string, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>"
 
@@ -104,7 +103,7 @@ def _repeated_passages(texts: DataFrame, lengths: list[int], sizes: GroupSizes)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in bounded_slices(batch["text"], _SENDER_BYTES))
+    return (batch[rows] for batch in batches for rows in bounded_slices(batch["text"]))
 
 
 def _first_passages(texts: pa.RecordBatch, window: int) -> pa.RecordBatch:

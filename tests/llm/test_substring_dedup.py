@@ -77,4 +77,4 @@ def test_each_level_doubles_the_length():
 @pytest.mark.parametrize(("records", "shuffles"), [(0, 1), (10**8, 1), (8 * 10**9, 1), (3 * 10**13, 2)])
 def test_no_group_and_no_fan_out_grows_with_the_corpus(records, shuffles):
     steps = GroupSizes().steps(records, cores=16)
-    assert len(steps) == shuffles and max(np.diff([0, *steps])) <= 12 and records >> steps[-1] <= 2**21
+    assert len(steps) == shuffles and max(np.diff([0, *steps])) <= 14 and records >> steps[-1] <= 2**19
