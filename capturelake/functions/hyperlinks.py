@@ -6,44 +6,38 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType
 
+from capturelake.functions.expression import quote, sql_expression
 from capturelake.functions.html import ATTRIBUTE, WHITE_SPACE, parse_attributes, scan_markup
 
-_WEB_URL = re.compile("https?://", re.ASCII | re.IGNORECASE)
-_SCHEME = re.compile("[A-Za-z][A-Za-z0-9+.-]*:")
-_BASE_PARTS = re.compile(r"([^/]*//[^/?#]*)([^?#]*)(\?[^#]*)?")
-_REFERENCE_PARTS = re.compile(r"([^?#]*)(\?[^#]*)?")
+_WEB_URL, _SCHEME = quote("(?i)^https?://"), quote("^[A-Za-z][A-Za-z0-9+.-]*+:")
+_BASE_PARTS = quote(r"^([^/]*//[^/?#]*)(([^?#]*/)?[^?#]*)(\?[^#]*)?")
+_REFERENCE_PARTS = quote(r"^([^?#]*)(\?[^#]*)?")
+_DOT_STEP, _LAST_DOT_STEP = quote(r"/\.\.?(/|\z)"), quote(r"/\.\.?\z")
 _INVALID_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def resolve_link(page_url: str, href: str) -> str | None:
-    """The web address that an ``href`` names, by RFC 3986 and without encoding anything; None if it names none."""
-    if _WEB_URL.match(href):
-        return href
-    if href.startswith("//"):
-        return f"https:{href}"
-    if _SCHEME.match(href) or not _WEB_URL.match(page_url):
-        return None
-    origin, base_path, base_query = _BASE_PARTS.match(page_url).groups("")
-    path, query = _REFERENCE_PARTS.match(href).groups("")
-    if not path:
-        return origin + base_path + (query or base_query)
+@sql_expression
+def link_url(page_url: str, href: str) -> str:
+    """The web address that an ``href`` names, by RFC 3986 and without encoding anything; null if it names none."""
+    origin, base_path, folder, base_query = (f"regexp_extract({page_url}, {_BASE_PARTS}, {n})" for n in range(1, 5))
+    path, query = (f"regexp_extract({href}, {_REFERENCE_PARTS}, {n})" for n in (1, 2))
+    whole_path = f"if(startswith({href}, '/'), '', '/' || substr({folder}, 2)) || {path}"
+    return f"""CASE
+        WHEN {href} RLIKE {_WEB_URL} THEN {href}
+        WHEN startswith({href}, '//') THEN 'https:' || {href}
+        WHEN {href} RLIKE {_SCHEME} OR NOT {page_url} RLIKE {_WEB_URL} THEN NULL
+        WHEN {path} = '' THEN {origin} || {base_path} || if({query} = '', {base_query}, {query})
+        ELSE {origin} || {_without_dot_steps(f"({whole_path})")} || {query} END"""
 
-    steps = (path if path.startswith("/") else f"{base_path.rpartition('/')[0]}/{path}").split("/")[1:]
-    kept: list[str] = []
-    for step in steps + [""] * (steps[-1] in (".", "..")):
-        if step == "..":
-            del kept[-1:]
-        elif step != ".":
-            kept.append(step)
-    return f"{origin}/{'/'.join(kept)}{query}"
 
-
-@F.arrow_udf(StringType())
-def link_url(page_urls: pa.Array, hrefs: pa.Array) -> pa.Array:
-    """:func:`resolve_link` for each row."""
-    return pa.array(map(resolve_link, page_urls.to_pylist(), hrefs.to_pylist()), pa.string())
+def _without_dot_steps(path: str) -> str:
+    steps = f"split(substr(regexp_replace({path}, {_LAST_DOT_STEP}, '$0/'), 2), '/')"
+    walk = """(kept, step) -> CASE step
+        WHEN '.' THEN kept WHEN '..' THEN slice(kept, 1, greatest(size(kept) - 1, 0)) ELSE kept || array(step) END"""
+    kept = f"aggregate({steps}, CAST(array() AS array<string>), {walk})"
+    return f"if({path} RLIKE {_DOT_STEP}, '/' || array_join({kept}, '/'), {path})"
 
 
 def _pieces_with_new_links(html: str, targets: Mapping[str, str]) -> Iterator[str]:

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from capturelake.functions.hyperlinks import resolve_link
+from capturelake.functions.hyperlinks import link_url
 from capturelake.plans.exports import pack_snapshots, restore_sites
 from capturelake.queries.exports import site_restore, snapshot_warc_pack
 from capturelake.sinks.tables import Table
@@ -26,8 +26,9 @@ from tests.support.rows import assert_same_rows, tuples, utc, write_parquet
         ("g//h/../é?y/../x", "http://a/b/c/g//é?y/../x"), ("HTTP://g", "HTTP://g"), ("mailto:g", None),
     ],
 )
-def test_links_are_resolved_by_the_standard(href, expected):
-    assert resolve_link("http://a/b/c/d;p?q", href) == expected
+def test_links_are_resolved_by_the_standard(spark, href, expected):
+    link = spark.sql("SELECT 'http://a/b/c/d;p?q' AS url, :href AS href", {"href": href})
+    assert link.select(link_url("url", "href")).first()[0] == expected
 
 
 def test_restored_pages_agree_with_brute_force(spark, data_dir):
