@@ -8,10 +8,11 @@ Questions that differ only in their period have one *selection*. If they are man
 ranked per aligned span of time, and each question merges the leading rows of the few spans that make up its period.
 A scope that still has more than a few questions is *crowded*. Those go through an inverted index and stop as soon as
 their limit is filled; see :mod:`capturelake.operators.frontier`. So no capture meets many questions without need.
+The other questions stop near their limit too if their scopes are huge; see :mod:`capturelake.operators.horizons`.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -25,6 +26,7 @@ from capturelake.functions.requests import DEFAULT_MAX_RESULTS
 from capturelake.functions.spans import MOST_SPANS, covering_spans, enclosing_spans
 from capturelake.operators.crawls import crawl_sequence, with_chosen_crawls
 from capturelake.operators.frontier import ranked_by_frontier
+from capturelake.operators.horizons import can_have_horizon, in_wanted_periods, within_horizons
 from capturelake.operators.matching import match_pages, with_scope
 from capturelake.operators.ordering import with_position
 from capturelake.operators.relational import (
@@ -51,6 +53,8 @@ _MERGE_ROWS = 2_000_000
 _PERIODS_TESTED = 32
 # Up to this many questions on one scope, it is cheaper to pair each with every capture than to build lists.
 _QUESTIONS_PAIRED = 16
+# Up to this many captures, it is cheaper to rank them all than to find horizons first, from one capture in so many.
+_RANKED_WHOLE, _SAMPLED_ONE_IN = 2_000_000, 128
 
 _PAGING, _PERIOD, _SPAN = ("lookup_id", "max_results", "skip_rows"), ("from_ts", "to_ts"), ("span_bits", "span_start")
 # How many leading rows a lookup needs: those it skips and those it returns.
@@ -226,7 +230,20 @@ def _split_by_periods(asked: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
 
 def _ranked_in_pairs(asked: DataFrame, search: _Search) -> DataFrame:
-    return search.ranked(_matches(asked, search))
+    return _ranked_to_horizons(_matched_pages(asked, search), search)
+
+
+def _ranked_to_horizons(matched: DataFrame, search: _Search, size: int | None = None) -> DataFrame:
+    """Rank the ``size`` captures of some matched pages. If they are many, a sample's answers bound the work."""
+    size = _captures_on(matched) if size is None else size
+    if size <= _RANKED_WHOLE:
+        return search.ranked(_matches(matched, search, size))
+    captures = search.reachable(search.captures)
+    sample = replace(search, captures=captures.sample(1 / _SAMPLED_ONE_IN, seed=size))
+    from_sample = _ranked_to_horizons(matched.where(can_have_horizon(matched)), sample, size // _SAMPLED_ONE_IN)
+    near = materialize(within_horizons(matched, from_sample, ["question", *search.apart]))
+    narrowed = replace(search, captures=materialize(_of_pages(in_wanted_periods(captures, near), near, search)))
+    return search.ranked(_matches(near, narrowed, narrowed.captures.count()))
 
 
 def _ranked_in_lists(asked: DataFrame, search: _Search) -> DataFrame:
@@ -235,22 +252,24 @@ def _ranked_in_lists(asked: DataFrame, search: _Search) -> DataFrame:
     return ranked_by_frontier(questions, captures, search.order, lambda pairs: search.ranked(search.selected(pairs)))
 
 
-def _matches(asked: DataFrame, search: _Search) -> DataFrame:
+def _matches(matched: DataFrame, search: _Search, size: int) -> DataFrame:
     """Each question with the captures that lie in its scope and period and pass its filters, in ordered slices.
 
-    Questions first meet the pages. Only the captures of matched pages are then shuffled, into slices, and the matches
-    of each page are sent to its slices. So a hot page is spread out, and the result is partitioned by ``SLICE``.
+    Only the captures of the ``matched`` pages, about ``size``, are shuffled, into slices, and the questions of each
+    page are sent to its slices. So a hot page is spread out, and the result is partitioned by ``SLICE``.
     """
-    matched = _per_crawl(materialize(_matched_pages(asked, search.reachable(search.captures))))
-    keys = ["urlkey", *search.apart]
+    slices = Slices.of(search.captures, search.order, lambda sample: _of_pages(sample, matched, search), size)
+    questions = slices.replicate(matched.drop("captures", "last"))
+    captures = slices.distribute(_of_pages(search.captures, matched, search))
+    return search.selected(captures.join(questions, ["urlkey", *search.apart, SLICE]))
+
+
+def _of_pages(captures: DataFrame, matched: DataFrame, search: _Search) -> DataFrame:
+    return maybe_matching(search.reachable(captures), matched, ["urlkey", *search.apart])
 
-    def wanted(rows: DataFrame) -> DataFrame:
-        return maybe_matching(search.reachable(rows), matched, keys)
 
-    size = matched.select("urlkey", "captures").distinct().agg(F.sum("captures")).first()[0] or 0
-    slices = Slices.of(search.captures, search.order, wanted, size)
-    met = slices.distribute(wanted(search.captures)).join(slices.replicate(matched.drop("captures")), [*keys, SLICE])
-    return search.selected(met)
+def _captures_on(matched: DataFrame) -> int:
+    return matched.select("urlkey", "captures").distinct().agg(F.sum("captures")).first()[0] or 0
 
 
 def _per_crawl(questions: DataFrame) -> DataFrame:
@@ -266,16 +285,16 @@ def _distinct_questions(asked: DataFrame) -> DataFrame:
     )
 
 
-def _matched_pages(asked: DataFrame, captures: DataFrame) -> DataFrame:
+def _matched_pages(asked: DataFrame, search: _Search) -> DataFrame:
     """Each question with the pages that can hold a match. Filters on the key are settled here, once per page."""
-    pages = captures.groupBy("urlkey").agg(
+    pages = search.reachable(search.captures).groupBy("urlkey").agg(
         F.count("*").alias("captures"), F.min("captured_at").alias("first"), F.max("captured_at").alias("last")
     )
     key_passes = f"forall(filters, f -> f.field != 'urlkey' OR {passes_filter.sql('f', fields=('urlkey',))})"
     in_scope = match_pages(_distinct_questions(asked), pages)
     possible = in_scope.where(_in_period("first", "last")).where(f"{key_passes} IS NOT FALSE")
     other_filters = F.expr("filter(filters, f -> f.field != 'urlkey')")
-    return possible.drop("scope", "stem", "first", "last").withColumn("filters", other_filters)
+    return _per_crawl(materialize(possible.drop("scope", "stem", "first").withColumn("filters", other_filters)))
 
 
 def _in_period(first: str, last: str) -> str:
@@ -324,7 +343,8 @@ def _ranked_by_spans(asked: DataFrame, search: _Search) -> DataFrame:
     wants = materialize(inner.select("question", *_PAGING, F.inline(covering_spans(*_PERIOD)).alias(*_SPAN)))
 
     timeless = inner.withColumns(dict.fromkeys(_PERIOD, F.lit(None).cast("timestamp")))
-    matches = _matches(timeless, search).withColumn(IS_EDGE, F.lit(False))
+    matched = _matched_pages(timeless, search)
+    matches = _matches(matched, search, _captures_on(matched)).withColumn(IS_EDGE, F.lit(False))
     spanned = matches.select("*", F.inline(enclosing_spans("captured_at")).alias(*_SPAN))
     per_span = _ranked(maybe_matching(spanned, wants, span_keys), [*span_keys, *apart], order, extent)
     leading = _per_lookup(per_span, wants, span_keys)

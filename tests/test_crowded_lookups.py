@@ -1,4 +1,4 @@
-"""Many different lookups on one scope, and lookups with regular expressions that could run for ever."""
+"""Many different lookups on one scope, few on a huge one, and those with expressions that could run for ever."""
 
 from datetime import timedelta
 from random import Random
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from capturelake.functions.guarded_patterns import guarded_matcher, is_risky_filter, respelled
 from capturelake.operators import frontier
 from capturelake.operators.lookups import answer_crawl_lookups, answer_history_lookups
+from capturelake.operators.slices import Slices
 from capturelake.plans.lookups import look_up_history
 from capturelake.sinks.tables import Table
 from capturelake.sources.catalog import catalog_in
@@ -49,7 +50,16 @@ def random_lookups(captures: list[dict], count: int) -> list[dict]:
     return lookups
 
 
-def test_crowded_history_lookups_agree_with_brute_force(spark, awkward_dir, cluster_like):
+def use_horizons(monkeypatch: pytest.MonkeyPatch, ranked_whole: int, one_in: int) -> None:
+    """Make a small index count as huge, and no scope as crowded."""
+    for name, value in {"_RANKED_WHOLE": ranked_whole, "_SAMPLED_ONE_IN": one_in, "_QUESTIONS_PAIRED": 1000}.items():
+        monkeypatch.setattr(f"capturelake.operators.lookups.{name}", value)
+
+
+@pytest.mark.parametrize("way", ["lists", "horizons"])
+def test_crowded_history_lookups_agree_with_brute_force(spark, awkward_dir, cluster_like, monkeypatch, way):
+    if way == "horizons":
+        use_horizons(monkeypatch, len(table(awkward_dir, "history_captures")) // 3, one_in=2)
     asks = random_lookups(table(awkward_dir, "history_captures"), 150)
     captures = load(spark, awkward_dir, "history_captures")
     answers = answer_history_lookups(frame(spark, asks, "history_lookups"), captures)
@@ -57,7 +67,10 @@ def test_crowded_history_lookups_agree_with_brute_force(spark, awkward_dir, clus
     assert_same_rows(answers, [(ask, *pick(row, f"row_no {HISTORY}")) for ask, row in rows])
 
 
-def test_crowded_crawl_lookups_agree_with_brute_force(spark, awkward_dir):
+@pytest.mark.parametrize("way", ["lists", "horizons"])
+def test_crowded_crawl_lookups_agree_with_brute_force(spark, awkward_dir, monkeypatch, way):
+    if way == "horizons":
+        use_horizons(monkeypatch, len(table(awkward_dir, "crawl_captures")) // 3, one_in=3)
     asks = random_lookups(table(awkward_dir, "crawl_captures"), 60)
     captures = load(spark, awkward_dir, "crawl_captures")
     answers = answer_crawl_lookups(frame(spark, asks, "crawl_lookups"), captures, catalog_in(spark, awkward_dir))
@@ -87,6 +100,30 @@ def test_lookups_meet_only_as_many_captures_as_fill_their_limits(spark, monkeypa
     assert len(pairs) == 2 and sum(pairs) < 1.1 * len(rows)
 
 
+def test_lone_lookups_on_a_huge_scope_shuffle_few_of_its_captures(spark, monkeypatch):
+    shuffled, distribute = [], Slices.distribute
+
+    def counted(slices, rows):
+        shuffled.append(rows.count())
+        return distribute(slices, rows)
+
+    monkeypatch.setattr(Slices, "distribute", counted)
+    use_horizons(monkeypatch, ranked_whole=2000, one_in=32)
+    times = [utc("2024-01-01") + timedelta(seconds=n) for n in range(30_000)]
+    keys = [f"test,a)/{n % 1000 if n % 3 else ''}" for n in range(len(times))]
+    rows = [(keys[n], time, "u", f"t{n % 2}", 200, None, n) for n, time in enumerate(times)]
+    kinds = [
+        ({}, [0, 3, 6]),
+        ({"latest": True, "skip_rows": 1}, [29_998, 29_997, 29_996]),
+        ({"filters": [condition("mimetype", "regex", ".1")]}, [3, 9, 15]),
+        ({"collapses": ["timestamp:12"]}, [0, 60, 120]),
+    ]
+    asks = [{"lookup_id": n, "url_pattern": "*.test", "max_results": 3, **ask} for n, (ask, _) in enumerate(kinds)]
+    answers = answer_history_lookups(frame(spark, asks, "history_lookups"), frame(spark, rows, "history_captures"))
+    assert_same_rows(answers.select("lookup_id", "length"), [(n, m) for n, kind in enumerate(kinds) for m in kind[1]])
+    assert len(shuffled) == 2 and sum(shuffled) < len(rows) / 5
+
+
 @pytest.mark.parametrize(
     ("patterns", "risky"),
     [
