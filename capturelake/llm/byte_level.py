@@ -2,7 +2,8 @@
 
 Such a tokenizer never merges across the start of a word. Texts are therefore cut into fragments at places where it
 would cut too, and a task encodes each distinct fragment once. A fragment that is one plain word needs no further
-splitting, so it goes straight to the quicker merging of ``tiktoken``, with the tokenizer's own merges.
+splitting, so it goes straight to the quicker merging of ``tiktoken``, with the tokenizer's own merges. One that is too
+long for a single call is encoded in windows.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from capturelake.llm.batches import (
     cut_up,
     memoized,
 )
+from capturelake.llm.windowed_encoding import encode_in_windows
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -78,9 +80,14 @@ class ByteLevelVocabulary:
         def encode_fragments(fragments: pa.Array) -> pa.Array:
             texts, lengths = fragments.cast(pa.string()), byte_lengths(fragments)
             is_word = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-            words, others = (np.flatnonzero((is_word & (lengths <= _LONGEST_PLAIN_WORD)) == kind) for kind in (1, 0))
-            lists = chain(map(word_ids, _in_calls(texts.take(words))), map(other_ids, _in_calls(texts.take(others))))
-            ids, order = np.fromiter(chain.from_iterable(lists), TOKEN_ID), np.concatenate([words, others])
+            is_word, is_long = is_word & (lengths <= _LONGEST_PLAIN_WORD), lengths > _BYTES_PER_CALL
+            words, others, long_ones = map(np.flatnonzero, (is_word, ~is_word & ~is_long, is_long))
+            lists = chain(
+                map(word_ids, _in_calls(texts.take(words))),
+                map(other_ids, _in_calls(texts.take(others))),
+                (encode_in_windows(tokenizer, texts[row].as_py()) for row in long_ones),
+            )
+            ids, order = np.fromiter(chain.from_iterable(lists), TOKEN_ID), np.concatenate([words, others, long_ones])
             bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds_of(lengths[order]))
             return cut_up(ids, bounds).take(np.argsort(order, kind="stable"))
 

@@ -33,7 +33,8 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str | Path, capacity:
 
     A piece has ``doc_id``, its number ``piece`` from 0, the ids before it ``start``, its ``length``, and ``token_ids``
     as little-endian unsigned 32-bit numbers. A null or empty text gives one piece that holds the end id, and a repeated
-    row gives its pieces again. ``tokenizer_path`` is a JSON file of the ``tokenizers`` library.
+    row gives its pieces again. ``tokenizer_path`` is a JSON file of the ``tokenizers`` library. With a plain byte-level
+    BPE, a very long text needs memory for little more than itself and its ids, even if it has no space.
     """
     if capacity < 1:
         raise ValueError(f"A piece holds at least one token: {capacity}")
