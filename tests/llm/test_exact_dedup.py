@@ -1,11 +1,14 @@
-"""Groups of equal texts against SQL, also where one group fills many partitions."""
+"""Groups of equal texts against SQL and a dictionary, also where one group fills many partitions."""
+
+from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from capturelake.llm import queries
 from capturelake.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, fold_case_and_space
-from tests.llm.corpora import documents, run_sql
+from tests.llm.corpora import documents, run_sql, stored
 from tests.support.rows import assert_same_rows, values
 
 
@@ -15,6 +18,20 @@ def test_groups_agree_with_sql(spark, corpus_dir):
     assert_same_rows(queries.exact_duplicates(spark, corpus_dir), expected)
 
 
+def test_groups_agree_with_a_dictionary_of_whole_texts(spark, corpus_dir):
+    groups = defaultdict(list)
+    for row in stored(corpus_dir):
+        groups[row["text"] or ""].append(row["doc_id"])
+    expected = [
+        (doc_id, max(set(ids) - {None}, default=None), len(ids), sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    ]
+    found = queries.exact_duplicates(spark, corpus_dir)
+    assert_same_rows(found.select("doc_id", "keep_id", "group_size", "text_sha256"), expected)
+    assert_same_rows(found.where("kept").select("doc_id", "text_sha256"), {(row[1], row[3]) for row in expected})
+
+
 def test_a_hot_text_and_a_common_beginning_are_spread_over_the_tasks(spark, cluster_like):
     text = "repeat('the same long beginning ', 9) || if(id % 2 = 0, 'hot', string(id DIV 4))"
     found = find_exact_duplicates(spark.range(8000).selectExpr("id AS doc_id", f"{text} AS text"))

@@ -2,6 +2,8 @@
 
 import json
 from collections import Counter, defaultdict
+from functools import cache
+from itertools import product
 from random import Random
 from zlib import crc32
 
@@ -82,6 +84,22 @@ def test_plans_hold_each_piece_once_within_the_capacity(seed):
     assert placed == histogram
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_plans_are_within_one_sequence_of_an_exhaustive_search(seed):
+    random = Random(seed)
+    histogram = {length: random.randint(1, 4) for length in random.sample(range(12, 70), 5)}
+    choices = product(*(range(count + 1) for count in histogram.values()))
+    fillings = [taken for taken in choices if 0 < np.dot(taken, list(histogram)) <= 100]
+
+    @cache
+    def fewest(left: tuple[int, ...]) -> int:
+        rests = (tuple(had - used for had, used in zip(left, taken)) for taken in fillings)
+        return min((1 + fewest(rest) for rest in rests if min(rest) >= 0), default=0)
+
+    planned = sum(layout.sequences for layout in plan_layouts(histogram, 100, groups=64, small_share=0.1))
+    assert 0 <= planned - fewest(tuple(histogram.values())) <= 1
+
+
 def test_configurations_reach_an_optimum_that_best_fit_alone_misses():
     histogram = {510: 6000, 270: 6000, 260: 6000, 230: 12_000}
     assert sum(layout.sequences for layout in plan_layouts(histogram, 1000, groups=5, small_share=0.2)) == 9000

@@ -4,6 +4,7 @@ Every credential here is made up for the test.
 """
 
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -53,6 +54,22 @@ def test_known_shapes_in_random_text(spark, model):
     assert {span[0] for spans in found for span in spans} == set(RULES)
 
 
+def test_scores_are_the_log_ratio_of_two_plain_markov_models(spark, english):
+    def steps(token: str) -> list[str]:
+        return [f"^^{token}"[at : at + 3] for at in range(len(token))]
+
+    def probability(label: bool, gram: str) -> float:
+        shorter = probability(label, gram[1:]) if len(gram) > 1 else 1 / 68
+        return (grams[label, gram] + 30 * shorter) / (contexts[label, gram[:-1]] + 30)
+
+    samples = labelled_samples(spark, english, per_label=300)
+    seen = [(label, step[cut:]) for token, label in samples.collect() for step in steps(token) for cut in range(3)]
+    grams, contexts = Counter(seen), Counter((label, gram[:-1]) for label, gram in seen)
+    tokens = ["", "x", *(row.token for row in labelled_samples(spark, english, per_label=100, seed=2).collect())]
+    expected = [sum(math.log(probability(True, s) / probability(False, s)) for s in steps(token)) for token in tokens]
+    assert train_randomness_model(samples).score(pa.array(tokens)) == pytest.approx(expected, abs=0.01)
+
+
 def test_accuracy_on_other_keys_and_other_words(spark, english, model):
     held_out = labelled_samples(spark, english[1::2], per_label=3000, seed=1).toArrow()
     flagged, is_random = model.score(held_out["token"].combine_chunks()) >= 10, held_out["is_random"].to_numpy()
