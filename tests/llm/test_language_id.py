@@ -13,7 +13,7 @@ from capturelake.llm.corpus import bounded_sample
 from capturelake.llm.language_id import train_language_identifier
 from capturelake.llm.segmentations import Lattice, PieceTrie, expected_piece_counts, word_log_likelihoods
 from tests.llm.corpora import documents, is_held_out, per_text, prose, stored
-from tests.support.rows import assert_same_rows, tuples
+from tests.support.rows import assert_same_rows, frame, tuples
 
 
 def segmentations(word: bytes, pieces: list[bytes]) -> Iterator[list[int]]:
@@ -38,6 +38,29 @@ def test_lattices_sum_over_all_segmentations():
     assert lattice.expected_counts(models[:, 0], weights) == pytest.approx(uses)
 
 
+def test_predictions_are_the_posterior_of_a_model_trained_on_listed_segmentations(spark):
+    labelled = [("abab aab", "x"), ("ABA ab", "x"), ("bab bb ba", "y")]
+    rows = frame(spark, [(n, *row) for n, row in enumerate(labelled)], "doc_id bigint, text string, lang string")
+    identifier = train_language_identifier(rows, [b"ab", b"aba", b"bab", b" a", b" b", b"bb"], iterations=2)
+    pieces, texts = identifier.trie.pieces, ["a", "b", "ab ba", " Ba\taba\n", "bba a"]
+
+    def spellings(text: str) -> list[list[list[int]]]:
+        return [list(segmentations(f" {word}".encode(), pieces)) for word in text.lower().split()]
+
+    def joint(language: str) -> list[float]:
+        own, model = [text for text, label in labelled if label == language], np.full(len(pieces), 1 / len(pieces))
+        for _ in range(2):
+            uses = np.zeros(len(pieces))
+            for ways in spellings(" ".join(own)):
+                for way in ways:
+                    np.add.at(uses, way, model[way].prod() / sum(model[other].prod() for other in ways))
+            model = 0.99 * uses / uses.sum() + 0.01 / len(pieces)
+        return [len(own) * math.prod(sum(model[way].prod() for way in ways) for ways in spellings(t)) for t in texts]
+
+    expected = [("xy"[int(y > x)], pytest.approx(max(x, y) / (x + y), rel=1e-4)) for x, y in zip(*map(joint, "xy"))]
+    assert list(map(tuple, per_text(spark, identifier.identify("text"), texts))) == expected
+
+
 @pytest.mark.parametrize("size", [1_500, 100_000])
 def test_long_words_get_the_sums_of_an_uncut_lattice(size):
     trie, random = PieceTrie([b"ab", b"aba", b"bab", b"aa", b"abab", b"a" * 9]), Random(0)
