@@ -28,6 +28,7 @@ JOBS = (
     ingest.ingest_crawls,
     ingest.index_warc_files,
     ingest.load_catalog,
+    ingest.range_history,
     ingest.merge_history_lines,
     ingest.merge_crawl_lines,
     ingest.publish_history,

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capturelake.functions.expression import sql_expression
+from capturelake.functions.urls import url_key
 from capturelake.operators.relational import hashed_groups, maybe_matching, newest, sort_key
 from capturelake.operators.selection import has_time
 from capturelake.schemas import CRAWL_COLUMNS, HISTORY_COLUMNS, SNAPSHOT_ADDRESS
@@ -23,6 +25,16 @@ def identifies_history_capture() -> Column:
     return F.col("urlkey").isNotNull() & F.col("url").isNotNull() & has_time()
 
 
+@sql_expression
+def history_point() -> str:
+    """A short text that identifies a history capture and sorts nearly as the index does.
+
+    Its key is worked out from the URL, so that a line which corrects the stored key still meets its capture.
+    """
+    time = f"lpad(hex(unix_micros(captured_at) ^ {-(2**63)}), 16, '0')"
+    return f"concat_ws(' ', left({url_key.sql('url')}, 200), {time}, left(sha2(url, 256), 32))"
+
+
 def merge_history(stored: DataFrame, received: DataFrame) -> DataFrame:
     """One row per URL and time, with the ``action`` taken and the ``loaded_at`` of its last change.
 

@@ -1,17 +1,21 @@
 """Building and keeping up stored indexes: from raw lines or WARC files, by merging new lines, and by compacting."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capturelake import storage
 from capturelake.operators.crawls import crawl_sequence
-from capturelake.operators.merging import identifies_history_capture, merge_crawls, merge_history
+from capturelake.operators.merging import history_point, identifies_history_capture, merge_crawls, merge_history
 from capturelake.operators.ordering import sorted_in_slices
+from capturelake.operators.relational import maybe_matching
 from capturelake.operators.selection import has_time, with_calendar, with_urlkey
 from capturelake.operators.warc_files import describe_ranges, index_responses, unreadable_ranges
-from capturelake.schemas import CDX_FIELDS, CRAWL_COLUMNS, HISTORY_COLUMNS, INDEX_ORDER, TABLES
+from capturelake.schemas import CDX_FIELDS, CRAWL_COLUMNS, HISTORY_COLUMNS, INDEX_ORDER, SNAPSHOT_ADDRESS, TABLES
 from capturelake.session import materialize
+from capturelake.sinks.key_ranges import RANGE, RangedTable
 from capturelake.sinks.published_index import PublishedIndex
 from capturelake.sinks.tables import Table, publish
 from capturelake.sources.catalog import read_catalog
@@ -85,6 +89,22 @@ def load_catalog(spark: SparkSession, downloads: str, output: str) -> DataFrame:
     return publish(read_catalog(spark, downloads), f"{output}/catalog")
 
 
+def ranged_history(spark: SparkSession, location: str, range_rows: int = RangedTable.range_rows) -> RangedTable:
+    """A merged history index. Each row has the ``action`` and the ``merge_id`` of the merge that last changed it."""
+    schema = f"{TABLES['history_captures']}, action string, merge_id string, {RANGE} string"
+    return RangedTable(spark, location, schema, point=history_point.sql(), range_rows=range_rows)
+
+
+def range_history(spark: SparkSession, index: str, output: str, range_rows: int = RangedTable.range_rows) -> DataFrame:
+    """Write a history index as ``captures``, one row per capture and ready for merges in place; return its manifest.
+
+    Rows that lack key, URL or time go to ``set_aside``.
+    """
+    table = ranged_history(spark, f"{output}/captures", range_rows)
+    table.build(_distinct_captures(spark, index, output).withColumn("merge_id", F.lit(uuid4().hex)))
+    return table.manifest()
+
+
 def merge_history_lines(
     spark: SparkSession,
     index: str,
@@ -92,17 +112,29 @@ def merge_history_lines(
     output: str,
     text_files: bool = False,
     fields: Sequence[str] = tuple(CDX_FIELDS),
+    range_rows: int = RangedTable.range_rows,
 ) -> DataFrame:
     """Merge history lines and the stored ``index`` into the table ``captures``, with one row per capture.
 
-    Rows and lines that lack key, URL or time go to ``set_aside``. To merge in place, pass ``<output>/captures`` as
-    the index.
+    The table is cut into ranges of keys with about ``range_rows`` rows. To merge in place, pass ``<output>/captures``
+    as the index: only the ranges that the lines fall into are then read, and only those that change are written.
+    The result says what this run did to each capture. Rows and lines that lack key, URL or time go to ``set_aside``.
     """
+    table, merge_id = ranged_history(spark, f"{output}/captures", range_rows), F.lit(uuid4().hex)
     stored = read_table(spark, index, "history_captures")
-    parsed = _parsed_history_lines(spark, lines, text_files, fields)
-    _set_aside(stored, parsed, identifies_history_capture(), f"{output}/set_aside")
-    merged = merge_history(stored, usable(parsed))
-    return publish(merged.sortWithinPartitions("urlkey", "captured_at"), f"{output}/captures")
+    parsed = materialize(_parsed_history_lines(spark, lines, text_files, fields))
+    received = usable(parsed).where(identifies_history_capture())
+    is_output = storage.qualified(spark, index) == storage.qualified(spark, table.location)
+    in_place = is_output and table.is_divided_by(RANGE)
+
+    _set_aside(stored.limit(0) if in_place else stored, parsed, identifies_history_capture(), f"{output}/set_aside")
+    if in_place:
+        known = maybe_matching(table.around(received.select(*SNAPSHOT_ADDRESS)), received, SNAPSHOT_ADDRESS)
+        table.upsert(merge_history(known, received).where("action != 'kept'").withColumn("merge_id", merge_id))
+    else:
+        table.build(merge_history(stored, received).withColumn("merge_id", merge_id))
+    action = F.when(F.col("merge_id") == merge_id, F.col("action")).otherwise("kept")
+    return table.read().select(*HISTORY_COLUMNS, action.alias("action"), "loaded_at")
 
 
 def publish_history(
@@ -116,11 +148,8 @@ def publish_history(
 
     Of the rows of one URL and time, the one loaded last counts. Rows that lack key, URL or time go to ``set_aside``.
     """
-    stored = read_table(spark, index, "history_captures")
-    no_lines = parse_history_lines(spark.createDataFrame([], TABLES["history_lines"]).limit(0))
-    _set_aside(stored, no_lines, identifies_history_capture(), f"{output}/set_aside")
     published = PublishedIndex(spark, output, block_lines, file_lines)
-    published.replace(merge_history(stored, usable(no_lines)))
+    published.replace(_distinct_captures(spark, index, output))
     return published.directory()
 
 
@@ -175,6 +204,14 @@ def compact_crawls(spark: SparkSession, index: str, output: str) -> DataFrame:
     return publish(sorted_in_slices(captures, ["crawl_id", *INDEX_ORDER]), f"{output}/captures", partition="crawl_id")
 
 
+def _distinct_captures(spark: SparkSession, index: str, output: str) -> DataFrame:
+    """A history index as a merge without lines leaves it."""
+    stored = read_table(spark, index, "history_captures")
+    no_lines = parse_history_lines(spark.createDataFrame([], TABLES["history_lines"]).limit(0))
+    _set_aside(stored, no_lines, identifies_history_capture(), f"{output}/set_aside")
+    return merge_history(stored, usable(no_lines))
+
+
 def _set_aside(stored: DataFrame, parsed: DataFrame, is_identified: Column, location: str) -> None:
     """Keep the stored rows and the lines that cannot take part in a merge; only lines have a ``line_id``.
 

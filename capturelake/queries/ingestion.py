@@ -40,6 +40,13 @@ def history_index_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*HISTORY_COLUMNS, "action")
 
 
+def history_range_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history cut into ranges of keys, after a merge in place that writes only the ranges that change."""
+    (index, lines), output = locations(data_dir, "history_captures", "history_lines"), scratch_location(spark, "ranges")
+    ingest.range_history(spark, index, output)
+    return ingest.merge_history_lines(spark, f"{output}/captures", lines, output).select(*HISTORY_COLUMNS, "action")
+
+
 def crawl_index_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored crawl index after the new lines are upserted, with what happened to each capture."""
     inputs = locations(data_dir, "crawl_captures", "crawl_lines")

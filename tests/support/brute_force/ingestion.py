@@ -93,6 +93,9 @@ def history_index_merge(data_dir):
     )
 
 
+history_range_merge = history_index_merge
+
+
 def crawl_index_merge(data_dir):
     order = by("filename byte_offset length digest mimetype statuscode")
     stored = table(data_dir, "crawl_captures")
