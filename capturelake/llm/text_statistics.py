@@ -6,15 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from capturelake.llm.batches import (
-    Words,
-    byte_lengths,
-    map_texts,
-    segment_numbers,
-    segment_places,
-    segment_sums,
-    split_words,
-)
+from capturelake.llm.batches import Words, byte_lengths, map_texts, segment_numbers, segment_sums, split_words
 
 STATISTICS = (
     "n_words", "word_chars", "n_symbols", "n_capitals", "n_letterless",
@@ -23,7 +15,8 @@ STATISTICS = (
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW = 8
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_ODD_MULTIPLIER = np.uint32(0x9E3779B1)
+_STRETCH = 2**18
 
 
 def text_statistics(text: Column | str) -> Column:
@@ -42,7 +35,6 @@ def text_statistics(text: Column | str) -> Column:
 def _count(texts: pa.Array) -> pa.Array:
     words = split_words(texts)
     lines, distinct_lines = _line_counts(texts)
-    is_echo = (words.codes == np.roll(words.codes, 1)) & (segment_places(np.diff(words.bounds)) > 0)
 
     def over_words(per_word: pa.Array) -> np.ndarray:
         return segment_sums(per_word.to_numpy(zero_copy_only=False)[words.codes], words.bounds)
@@ -56,7 +48,7 @@ def _count(texts: pa.Array) -> pa.Array:
         "n_lines": lines,
         "n_dup_lines": lines - distinct_lines,
         "n_repeat_words": segment_sums(_in_repeated_window(words), words.bounds),
-        "n_echoes": segment_sums(is_echo, words.bounds),
+        "n_echoes": segment_sums(_echoes(words), words.bounds),
     }
     return pa.StructArray.from_arrays([counts[name] for name in STATISTICS], STATISTICS)
 
@@ -71,27 +63,53 @@ def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.bincount(owners, minlength=len(texts)), np.bincount(distinct >> 32, minlength=len(texts))
 
 
+def _echoes(words: Words) -> np.ndarray:
+    is_echo = np.append(words.codes == np.roll(words.codes, 1), False)
+    is_echo[words.bounds] = False
+    return is_echo[:-1]
+
+
 def _in_repeated_window(words: Words) -> np.ndarray:
     """Flag the words of windows that their text holds twice. Hashes propose windows; their words decide."""
     covered = np.zeros(len(words.codes), bool)
     windows = len(words.codes) - _WINDOW + 1
     if windows < 2:
         return covered
-    owners, codes = segment_numbers(np.diff(words.bounds)), words.codes.astype(np.uint64)
-    hashes = owners[:windows].astype(np.uint64)
-    for step in range(_WINDOW):
-        hashes *= _ODD_MULTIPLIER
-        hashes += codes[step : step + windows]
-    ordered = np.sort(hashes)
-    proposed = pd.Index(hashes).isin(np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))
-    starts = np.flatnonzero(proposed & (owners[:windows] == owners[_WINDOW - 1 :]))
-
-    # Windows are numbered word by word, which needs one number per window however repetitive the text is.
-    names = owners[starts]
-    del owners, codes, hashes, ordered
+    columns = [words.codes[step : step + windows] for step in range(_WINDOW)]
+    is_repeated, names = _proposed_windows(columns, words.bounds)
+    for column in columns:
+        names <<= 32
+        names |= column[is_repeated]
+        _renumber(names)
+    is_repeated[is_repeated] = (np.bincount(names) > 1)[names]
     for step in range(_WINDOW):
-        names = pd.factorize(names << 32 | words.codes[starts + step], size_hint=1024)[0]
-    repeated = starts[np.bincount(names)[names] > 1]
-    for step in range(_WINDOW):
-        covered[repeated + step] = True
+        covered[step : step + windows] |= is_repeated
     return covered
+
+
+def _proposed_windows(columns: list[np.ndarray], bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows lie in one text and share their hash with another, and the number of the text of each such."""
+    owners = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint32), np.diff(bounds))
+    hashes = owners[: len(columns[0])].copy()
+    for column in columns:
+        hashes *= _ODD_MULTIPLIER
+        hashes += column.view(np.uint32)
+    proposed = pd.Index(hashes, copy=False).isin(_repeated_values(hashes))
+    proposed &= owners[: len(hashes)] == owners[_WINDOW - 1 :]
+    del hashes
+    owners = owners[: len(proposed)][proposed]
+    return proposed, owners.astype(np.int64)
+
+
+def _repeated_values(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    is_repeat = ordered[1:] == ordered[:-1]
+    return ordered[1:][is_repeat > np.append(False, is_repeat[:-1])]
+
+
+def _renumber(names: np.ndarray) -> None:
+    """Replace names by their ranks among the distinct ones, in place and in stretches so that few are ever copied."""
+    stretches = np.array_split(names, len(names) // _STRETCH + 1)
+    distinct = np.unique(np.concatenate([pd.unique(stretch) for stretch in stretches]))
+    for stretch in stretches:
+        stretch[:] = np.searchsorted(distinct, stretch)
