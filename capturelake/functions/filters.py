@@ -4,7 +4,8 @@ from capturelake.functions.expression import quote, sql_expression
 
 FILTER_FIELDS = ("url", "urlkey", "mimetype", "statuscode")
 
-_SPELLED_OUT = 4
+# So many filters of a list get an expression of their own.
+SPELLED_OUT = 4
 
 
 @sql_expression
@@ -37,7 +38,7 @@ def passes_filters(entries: str, most: int | None = None, anchored: bool = True)
 
     The first ones are spelled out, because a loop over the array would keep the test out of generated code.
     """
-    spelled_out = _SPELLED_OUT if most is None else min(most, _SPELLED_OUT)
+    spelled_out = SPELLED_OUT if most is None else min(most, SPELLED_OUT)
     tests = [passes_filter.sql(f"get({entries}, {number})", anchored) for number in range(spelled_out)]
     if spelled_out != most:
         every = f"forall({entries}, f -> {passes_filter.sql('f', anchored)})"

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from capturelake.functions.expression import quote, sql_expression
-from capturelake.functions.filters import field_text, is_regex_filter
+from capturelake.functions.filters import SPELLED_OUT, field_text, is_regex_filter, passes_filter, passes_filters
 
 SECONDS_PER_TEXT = 1.0
 
@@ -73,6 +73,34 @@ def guarded_matcher(seconds: float) -> Callable[[str, str], bool | None]:
 
 def passes_guarded_filters(entries: str, seconds: float = SECONDS_PER_TEXT) -> Column:
     """Whether a row passes a list of regex filters; null if one of them could not be decided in ``seconds``."""
+    return guard_udf(seconds)(_as_tests(entries))
+
+
+@sql_expression
+def passes_in_time(entries: str, guard: str) -> str:
+    """Whether a row passes a list of filters, of which the risky ones go to the registered :func:`guard_udf` ``guard``.
+
+    One that cannot be decided fails the statement. For a short constant list without risky filters, Spark folds the
+    choice while it plans, and no row goes to Python.
+    """
+    is_risky = is_risky_filter.sql("f")
+    leading = (is_risky_filter.sql(f"get({entries}, {number})") for number in range(SPELLED_OUT))
+    may_be_risky = f"{' OR '.join(leading)} OR size({entries}) > {SPELLED_OUT}"
+    risky = f"filter({entries}, f -> {is_risky})"
+    passes_risky = f"coalesce({guard}({_as_tests.sql(risky)}), raise_error('Unsafe filters: ' || to_json({risky})))"
+    passes_others = f"forall({entries}, f -> if({is_risky}, true, {passes_filter.sql('f', anchored=False)}))"
+    passes_all = passes_filters.sql(entries, SPELLED_OUT, anchored=False)
+    return f"if({may_be_risky}, {passes_others} AND {passes_risky}, {passes_all})"
+
+
+@sql_expression
+def _as_tests(entries: str) -> str:
+    test = f"struct(f.operand AS pattern, {field_text.sql('f')} AS text, f.op = 'regex' AS keeps)"
+    return f"transform({entries}, f -> {test})"
+
+
+def guard_udf(seconds: float = SECONDS_PER_TEXT) -> Callable[..., Column]:
+    """A function of an array of ``pattern``, ``text`` and whether a match ``keeps`` the row; null if it gives up."""
 
     @F.arrow_udf("boolean")
     def passes_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -86,5 +114,4 @@ def passes_guarded_filters(entries: str, seconds: float = SECONDS_PER_TEXT) -> C
 
         return (pa.array([verdict(tests or []) for tests in batch.to_pylist()], pa.bool_()) for batch in batches)
 
-    test = f"struct(f.operand AS pattern, {field_text.sql('f')} AS text, f.op = 'regex' AS keeps)"
-    return passes_all(F.expr(f"transform({entries}, f -> {test})"))
+    return passes_all

@@ -21,7 +21,7 @@ from capturelake.functions import requests
 from capturelake.functions.cdx_lines import as_field, cdx_line, line_fields, line_prefixes
 from capturelake.functions.compression import TOO_LARGE, compression_of, inflate_body, inflate_member
 from capturelake.functions.expression import quote, quote_all
-from capturelake.functions.filters import passes_filters
+from capturelake.functions.guarded_patterns import guard_udf, passes_in_time
 from capturelake.functions.records import record_fields
 from capturelake.functions.times import time_digits, utc_month, utc_year
 from capturelake.functions.urls import in_scope, pattern_scope, pattern_stem
@@ -61,7 +61,7 @@ _IS_SELECTED = f"""
     AND (from_ts IS NULL OR captured_at >= {_FROM}) AND (to_ts IS NULL OR captured_at <= {_TO})
     AND (status IS NULL OR statuscode = {argument("status")})
     AND (media_type IS NULL OR mimetype = {argument("media_type")})
-    AND {passes_filters.sql("tests", anchored=False)}"""
+    AND {passes_in_time.sql("tests", "capturelake_guard")}"""
 
 
 HistorySource = DataFrame | PublishedIndex | str
@@ -86,6 +86,8 @@ def register_table_functions(
     and ``media_type``, the ``field_names`` to ask a service for, ``timeout`` (180 seconds per download) and ``debug``,
     which fills the last column ``request_url``. ``crawl_index`` also takes ``crawl_ids``. ``history_index`` also takes
     ``latest``, ``skip_rows``, and one ``collapse`` or a list of any number of ``collapses``.
+
+    A regular expression that cannot be decided on a stored capture within a second fails the statement.
     """
     register_history_function(spark, history, bodies, client)
     crawls = with_urlkey(crawls) if isinstance(crawls, DataFrame) else crawls
@@ -106,6 +108,7 @@ def register_history_function(
     _register_sources(spark, history=index, bodies=bodies)
     spark.udf.register("capturelake_inflate_body", inflate_body)
     spark.udf.register("capturelake_download", client.as_udf())
+    spark.udf.register("capturelake_guard", guard_udf())
     _create(spark, "capturelake_collapse", collapse_function(HISTORY_INDEX))
     _create(spark, "history_index", _history_function(Signature.of_history(), index, bodies, client))
 

@@ -199,6 +199,31 @@ def test_runs_are_collapsed_across_chunks_and_partitions(spark):
         assert_same_rows(found.select("url"), [row[2:3] for row in kept])
 
 
+@pytest.mark.parametrize("harmless", [FILTERS[:1], FILTERS])
+def test_risky_expressions_are_answered_beside_others(spark, awkward_dir, harmless):
+    filters = (*harmless, ("urlkey", "regex", "(?:[a-z]+,)+portal[),].*"), ("mimetype", "not_regex", "(?:u|n|k)+"))
+    asked = [dict(zip(("field", "op", "operand"), entry)) for entry in filters]
+    rows = list(history_answer(awkward_dir, {"url_pattern": "*.example", "filters": asked}))
+    found = call_table_function(spark, "history_index", "*.example", filters=filters)
+    assert rows
+    assert_same_rows(found.select(HISTORY.split()), [pick(row, HISTORY) for row in rows])
+
+
+def test_harmless_expressions_stay_in_the_jvm(spark):
+    found = call_table_function(spark, "crawl_index", "*.example", filters=FILTERS[:4])
+    assert "Python" not in plan_of(found.select("url"))
+
+
+def test_a_hostile_expression_fails_its_statement_instead_of_hanging(spark):
+    session = spark.newSession()
+    rows = [("test,a)/", None, "a" * 5_000 + "!b"), ("test,b)/", None, "ab")]
+    register_history_function(session, frame(session, rows, "history_captures"))
+    hostile = [("url", "regex", "(a|aa|.a)+b")]
+    assert values(call_table_function(session, "history_index", "b.test", filters=hostile).select("url")) == ["ab"]
+    with pytest.raises(PySparkException, match="Unsafe filters"):
+        call_table_function(session, "history_index", "a.test", filters=hostile).select("url").collect()
+
+
 def test_records_may_come_from_a_folder(spark, awkward_dir, tmp_path):
     for row in table(awkward_dir, "warc_files"):
         (tmp_path / row["filename"]).parent.mkdir(exist_ok=True)
