@@ -55,6 +55,9 @@ _HISTORY, _CRAWL = ", ".join(HISTORY_COLUMNS), ", ".join(CRAWL_COLUMNS)
 _PATTERN, _FROM, _TO, _LIMIT = map(argument, ("url_pattern", "from_ts", "to_ts", "max_results"))
 _SKIP, _LATEST = f"nvl({argument('skip_rows')}, 0)", argument("latest")
 
+# A call whose limit allows so many ranges at most has them broadcast to the scan of a plain table of WARC files.
+_BROADCAST_RANGES = 100_000
+
 _SCOPE = f"{pattern_scope.sql(_PATTERN)} AS scope, {pattern_stem.sql(_PATTERN)} AS stem, {argument('filters')} AS tests"
 _IS_SELECTED = f"""
     {in_scope.sql("urlkey", "scope", "stem")}
@@ -177,15 +180,16 @@ def _crawl_function(
     is_stored = isinstance(index, DataFrame)
     service = requests.CRAWL_SERVICE if is_stored else index
     request = requests.crawl_request_url.sql("crawl_id", requests.crawl_request_query.sql(), service)
-    chosen, latest = _chosen_crawls(catalog)
+    chosen, latest, listed = _chosen_crawls(catalog)
     returned = _stored_crawls(chosen, latest) if is_stored else _asked_crawls(signature, request, chosen)
+    served = _fetched_ranges(warcs, client) if isinstance(warcs, str) else _stored_ranges(warcs, listed)
     error = f"""CASE WHEN NOT {HAS_POINTER} THEN '{BAD_POINTER}' WHEN bytes IS NULL THEN nvl(error, '{MISSING_FILE}')
                      WHEN bytes = X'' THEN '{NO_DATA}' WHEN inflated.size IS NULL THEN '{BAD_GZIP}'
                      WHEN inflated.content IS NULL THEN '{TOO_LARGE}' END"""
     return f"""
         CREATE OR REPLACE TEMPORARY FUNCTION crawl_index({signature.declaration()}) RETURNS TABLE RETURN
         WITH returned AS ({signature.checked(returned, len(CRAWL_COLUMNS))}),
-             served AS ({_fetched_ranges(warcs, client) if isinstance(warcs, str) else _stored_ranges(warcs)})
+             served AS ({served})
         SELECT {_CRAWL}, nvl2(inflated.content, warc, NULL) AS warc,
                struct(response.body, response.headers, response.http_version, {error} AS error) AS response,
                if({argument("debug")}, {request}, NULL) AS request_url
@@ -193,13 +197,17 @@ def _crawl_function(
               FROM (SELECT *, capturelake_inflate_member(bytes) AS inflated, {signature.lookup()} FROM served))"""
 
 
-def _chosen_crawls(catalog: DataFrame) -> tuple[str, str]:
-    """The crawls of a call, and the latest. The catalog is one small document, so it is written into the function."""
+def _chosen_crawls(catalog: DataFrame) -> tuple[str, str, int]:
+    """The crawls of a call, the latest, and how many are listed.
+
+    The catalog is one small document, so it is written into the function.
+    """
     entries = catalog_entries(catalog)
     of_latest = "filter(entries, entry -> entry.is_latest).crawl_id"
-    text, latest = entries.selectExpr("to_json(entries, map('timeZone', 'UTC'))", of_latest).first()
+    as_json = "to_json(entries, map('timeZone', 'UTC'))"
+    text, latest, listed = entries.selectExpr(as_json, of_latest, "size(entries)").first()
     parsed = f"from_json({quote(text)}, {quote(entries.dtypes[0][1])})"
-    return chosen_crawl_ids.sql(parsed, argument("crawl_ids"), _FROM, _TO), quote_all(latest) or "NULL"
+    return chosen_crawl_ids.sql(parsed, argument("crawl_ids"), _FROM, _TO), quote_all(latest) or "NULL", listed
 
 
 def _stored_history(index: DataFrame | PublishedIndex) -> str:
@@ -300,13 +308,35 @@ def _stored_bodies(bodies: DataFrame | BodyBuckets) -> str:
     return f"SELECT wanted.*, bytes, {error} AS error FROM {_joined('returned', held, SNAPSHOT_ADDRESS)}"
 
 
-def _stored_ranges(warcs: DataFrame | WarcBlocks) -> str:
+def _stored_ranges(warcs: DataFrame | WarcBlocks, listed_crawls: int) -> str:
+    """For a plain table, the arguments decide which of two branches is left in the plan."""
     if isinstance(warcs, WarcBlocks):
         return _ranges_in_blocks(warcs.table)
+    are_few = f"{_LIMIT} <= {_BROADCAST_RANGES} DIV greatest(size(crawl_ids), {listed_crawls}, 1)"
+    return f"""SELECT *, string(NULL) AS error
+               FROM (SELECT * FROM ({_ranges_cut_at_scan()}) WHERE {are_few}
+                     UNION ALL SELECT * FROM ({_ranges_of_joined_files()}) WHERE ({are_few}) IS NOT TRUE)"""
+
+
+def _range_of(whole: str) -> str:
+    return f"substring({whole}, int(least(byte_offset, length({whole}))) + 1, int(least(length, length({whole}))))"
+
+
+def _ranges_cut_at_scan() -> str:
+    """The ranges go to the files, and only what they cut out is shuffled."""
+    keys = ("filename", "byte_offset", "length")
+    address = ", ".join(keys)
+    cut = f"""SELECT /*+ BROADCAST(ranges) */ {address}, {_range_of("file_bytes")} AS bytes FROM capturelake_warcs
+              JOIN (SELECT DISTINCT {address} FROM returned WHERE {HAS_POINTER}) AS ranges USING (filename)"""
+    held = f"SELECT {address}, first(bytes) AS bytes FROM ({cut}) GROUP BY {address}"
+    return f"SELECT wanted.*, bytes FROM {_joined('returned', held, keys)}"
+
+
+def _ranges_of_joined_files() -> str:
     wanted = _maybe_wanted("capturelake_warcs", "returned", ["filename"])
     files = f"SELECT filename, first(file_bytes) AS whole FROM ({wanted}) GROUP BY filename"
-    cut = "substring(whole, int(least(byte_offset, length(whole))) + 1, int(least(length, length(whole))))"
-    return f"""SELECT *, if({HAS_POINTER}, {cut}, NULL) AS bytes, string(NULL) AS error
+    cut = f"if({HAS_POINTER}, {_range_of('whole')}, NULL)"
+    return f"""SELECT {_CRAWL}, {cut} AS bytes
                FROM (SELECT wanted.*, whole FROM {_joined("returned", files, ["filename"])})"""
 
 

@@ -235,3 +235,16 @@ def test_records_may_come_from_a_folder(spark, awkward_dir, tmp_path):
     rows = crawl_answer(awkward_dir, {"url_pattern": "*.example", "max_results": 5000})
     expected = (record(awkward_dir, row) for row in rows)
     assert_same_rows(result, [(parsed.get("body"), error) for parsed, error in expected])
+
+
+def test_a_limited_call_cuts_its_ranges_where_the_files_are_read(spark):
+    plan = plan_of(spark.sql("SELECT response FROM crawl_index('*.example')"))
+    assert "partial_first(bytes" in plan and "first(file_bytes" not in plan
+
+
+def test_a_call_without_a_limit_broadcasts_no_ranges(spark, awkward_dir):
+    result = spark.sql("SELECT response.body, response.error FROM crawl_index('*.example', max_results => NULL)")
+    assert "first(bytes" not in plan_of(result)
+    rows = crawl_answer(awkward_dir, {"url_pattern": "*.example", "max_results": 10**9})
+    expected = (record(awkward_dir, row) for row in rows)
+    assert_same_rows(result, [(parsed.get("body"), error) for parsed, error in expected])
