@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator, Mapping
-from urllib.parse import quote
+from urllib.parse import quote as percent_encoded
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -50,7 +50,8 @@ def _pieces_with_new_links(html: str, targets: Mapping[str, str]) -> Iterator[st
             href = parse_attributes(_INVALID_BYTE.sub("?", written[0]))["href"].strip(WHITE_SPACE)
             if href in targets and written.lastindex > 1:
                 _, mark, fragment = href.partition("#")
-                yield html[copied : written.start(written.lastindex)] + targets[href] + mark + quote(fragment, "%")
+                yield html[copied : written.start(written.lastindex)]
+                yield targets[href] + mark + percent_encoded(fragment, "%")
                 copied = written.end(written.lastindex)
     yield html[copied:]
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from capturelake.functions.hyperlinks import link_url
+from capturelake.functions.hyperlinks import link_url, rewrite_links
 from capturelake.plans.exports import pack_snapshots, restore_sites
 from capturelake.queries.exports import site_restore, snapshot_warc_pack
 from capturelake.sinks.tables import Table
@@ -15,7 +15,7 @@ from tests.support.awkward_archive import member
 from tests.support.brute_force.content import linked_keys, snapshot
 from tests.support.brute_force.parsing import decoded, digest_of, inflated, parse_record, site_of, summary, url_key
 from tests.support.brute_force.tables import by, grouped, newest_first, pick, table
-from tests.support.rows import assert_same_rows, tuples, utc, write_parquet
+from tests.support.rows import assert_same_rows, frame, tuples, utc, values, write_parquet
 
 
 @pytest.mark.parametrize(
@@ -31,6 +31,14 @@ def test_links_are_resolved_by_the_standard(spark, href, expected):
     assert link.select(link_url("url", "href")).first()[0] == expected
 
 
+def test_a_rewritten_link_keeps_its_fragment_in_a_form_that_cannot_end_the_attribute(spark):
+    targets = [{"href": href, "path": "../p.html"} for href in ("b", "b#x y'%20é")]
+    page = "<a href=b><a href='b#x y&#39;%20é'><a href=c#d>".encode()
+    pages = frame(spark, [(page, targets)], "page binary, targets array<struct<href: string, path: string>>")
+    expected = b"<a href=../p.html><a href='../p.html#x%20y%27%20%C3%A9'><a href=c#d>"
+    assert values(pages.select(rewrite_links("page", "targets"))) == [expected]
+
+
 def test_restored_pages_agree_with_brute_force(spark, data_dir):
     usable = (
         row | {"body": body}
