@@ -80,6 +80,15 @@ def test_a_restored_copy_can_be_browsed(spark, tmp_path):
     assert tuples(Table(spark, f"{tmp_path}/missing", "target string").read()) == [("test,a)/lost",)]
 
 
+def test_a_site_whose_pages_link_to_each_other_is_restored(spark, tmp_path):
+    served = {"http://a.test/": b"<a href=b#top><a href=/lost>", "http://a.test/b": b'<a href="/">'}
+    time, (index, bodies) = utc("2024-01-01"), locations(str(tmp_path), "history_captures", "replay_bodies")
+    write_parquet(Path(index), [(url_key(url), time, url, "text/html", 200) for url in served], "history_captures")
+    write_parquet(Path(bodies), [(url, time, body) for url, body in served.items()], "replay_bodies")
+    restored = site_restore(spark, str(tmp_path)).select("urlkey", "local_targets", "missing_targets")
+    assert_same_rows(restored, [("test,a)/", 1, 1), ("test,a)/b", 1, 0)])
+
+
 def packed_bodies(data_dir: str) -> dict[tuple, bytes]:
     captured = {pick(row, "captured_at url") for row in table(data_dir, "history_captures")}
     stored = {pick(row, "captured_at url"): decoded(row["body"])[1] for row in table(data_dir, "replay_bodies")}
