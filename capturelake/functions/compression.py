@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from capturelake.functions.expression import sql_expression
-from capturelake.storage import bounded_arrays
+from capturelake.storage import bounded_arrays, python_values
 
 # The error for a sound stream whose content no Spark row can hold.
 TOO_LARGE = "too_large"
 
 _GZIP_ONLY = zlib.MAX_WBITS | 16
 _GZIP_OR_ZLIB = zlib.MAX_WBITS | 32
+_GZIP_START, _ZLIB_STARTS = b"\x1f\x8b", (b"\x78\x01", b"\x78\x9c", b"\x78\xda")
 _ROW_BYTES = 2_000_000_000
 _STEP_BYTES = 16 * 1024 * 1024
 _INFLATED = StructType([StructField("content", BinaryType()), StructField("size", LongType())])
@@ -58,14 +59,20 @@ def first_stream(blocks: Iterable[bytes], wbits: int = _GZIP_ONLY, keep: bool =
 @sql_expression
 def compression_of(body: str) -> str:
     """``gzip`` or ``zlib`` by the body's first two bytes; null for any other body."""
-    magic = f"substring({body}, 1, 2)"
-    return f"CASE WHEN {magic} = X'1F8B' THEN 'gzip' WHEN {magic} IN (X'7801', X'789C', X'78DA') THEN 'zlib' END"
+    magic, zlib_starts = f"substring({body}, 1, 2)", ", ".join(f"X'{start.hex()}'" for start in _ZLIB_STARTS)
+    return f"CASE WHEN {magic} = X'{_GZIP_START.hex()}' THEN 'gzip' WHEN {magic} IN ({zlib_starts}) THEN 'zlib' END"
+
+
+def decoded_bytes(body: bytes) -> bytes:
+    """The body inflated once if it was served compressed; any other, and one that cannot be inflated, as it is."""
+    stream = first_stream([body], _GZIP_OR_ZLIB) if body.startswith((_GZIP_START, *_ZLIB_STARTS)) else None
+    return body if stream is None or stream.content is None else stream.content
 
 
 def _inflate_each(batches: Iterator[pa.Array], wbits: int) -> Iterator[pa.Array]:
     """A small batch can hold a great deal, so the results leave in arrays that are bounded by their inflated size."""
     for values in batches:
-        streams = (first_stream([value], wbits) if value else None for value in values.to_pylist())
+        streams = (first_stream([value], wbits) if value else None for value in python_values(values))
         yield from bounded_arrays((stream[:2] if stream else (None, None) for stream in streams), _INFLATED)
 
 

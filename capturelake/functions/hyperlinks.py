@@ -1,6 +1,5 @@
 """Where the links of an archived page lead, and pointing them somewhere else."""
 
-import re
 from collections.abc import Iterator, Mapping
 from urllib.parse import quote as percent_encoded
 
@@ -9,13 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from capturelake.functions.expression import quote, sql_expression
-from capturelake.functions.html import ATTRIBUTE, WHITE_SPACE, parse_attributes, scan_markup
+from capturelake.functions.html import ATTRIBUTE, INVALID_BYTE, WHITE_SPACE, parse_attributes, scan_markup
 
 _WEB_URL, _SCHEME = quote("(?i)^https?://"), quote("^[A-Za-z][A-Za-z0-9+.-]*+:")
 _BASE_PARTS = quote(r"^([^/]*//[^/?#]*)(([^?#]*/)?[^?#]*)(\?[^#]*)?")
 _REFERENCE_PARTS = quote(r"^([^?#]*)(\?[^#]*)?")
 _DOT_STEP, _LAST_DOT_STEP = quote(r"/\.\.?(/|\z)"), quote(r"/\.\.?\z")
-_INVALID_BYTE = re.compile("[\udc80-\udcff]")
 
 
 @sql_expression
@@ -47,7 +45,7 @@ def _pieces_with_new_links(html: str, targets: Mapping[str, str]) -> Iterator[st
             continue
         attributes = ATTRIBUTE.finditer(html, *markup.span(3))
         if written := next((found for found in attributes if found[1].lower() == "href"), None):
-            href = parse_attributes(_INVALID_BYTE.sub("?", written[0]))["href"].strip(WHITE_SPACE)
+            href = parse_attributes(INVALID_BYTE.sub("?", written[0]))["href"].strip(WHITE_SPACE)
             if href in targets and written.lastindex > 1:
                 _, mark, fragment = href.partition("#")
                 yield html[copied : written.start(written.lastindex)]

@@ -7,9 +7,8 @@ from capturelake.functions.digests import is_known_digest
 from capturelake.functions.html import link_targets
 from capturelake.functions.hyperlinks import link_url
 from capturelake.functions.requests import REPLAY_SERVICE, replay_url
-from capturelake.functions.text import repair_utf8
 from capturelake.functions.urls import resolve_url, site_of, url_key
-from capturelake.operators.content import decoded, readable_with_fields
+from capturelake.operators.content import readable_with_fields
 from capturelake.operators.graphs import chain_ends, connected_components
 from capturelake.operators.histories import nearest_captures, vanished_pages
 from capturelake.operators.relational import first_per, maybe_matching, splittable_join, with_column_once
@@ -24,8 +23,8 @@ REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 def page_links(captures: DataFrame, store: WarcStore) -> DataFrame:
     """The distinct absolute links of archived HTML pages, from the key ``source`` to the key ``target``."""
     pages = captures.where(is_html_page()).select("url", *RECORD_ADDRESS, "length").distinct()
-    hrefs = F.filter(link_targets(repair_utf8("_html")), lambda href: href.rlike("(?i)^(https?:)?//"))
-    parsed = readable_with_fields(pages, store, _html=decoded("response.body"), hrefs=hrefs)
+    hrefs = F.filter(link_targets("response.body"), lambda href: href.rlike("(?i)^(https?:)?//"))
+    parsed = readable_with_fields(pages, store, hrefs=hrefs)
     links = with_urlkey(parsed.where("size(hrefs) > 0")).selectExpr("urlkey AS source", "explode(hrefs) AS href")
     absolute = links.withColumn("href", F.expr("if(startswith(href, '//'), 'https:' || href, href)"))
     return with_column_once(absolute, "target", url_key("href")).select("source", "target").dropna().distinct()
@@ -46,7 +45,7 @@ def repair_dead_links(
     """
     pages = captures.where(is_html_page() & has_time()).groupBy("url", *RECORD_ADDRESS, "length")
     seen = pages.agg(F.min("captured_at").alias("captured_at"))
-    parsed = readable_with_fields(seen, store, _html=decoded("response.body"), hrefs=link_targets(repair_utf8("_html")))
+    parsed = readable_with_fields(seen, store, hrefs=link_targets("response.body"))
     hrefs = with_urlkey(parsed).selectExpr("urlkey AS from_urlkey", "url", "captured_at", "explode(hrefs) AS href")
     links = with_column_once(hrefs.withColumn("link", link_url("url", "href")), "urlkey", url_key("link"))
 

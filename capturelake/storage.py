@@ -17,7 +17,7 @@ _ARROW_SCHEMES = {
     **{scheme: scheme for scheme in ("file", "hdfs", "s3", "gs", "abfs", "abfss")},
     **{"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"},
 }
-_BATCH_BYTES = 16 * 1024 * 1024
+_BATCH_BYTES = 1024 * 1024
 _BATCH_ROWS = 10_000
 
 
@@ -74,6 +74,13 @@ def as_arrow_uri(uri: str) -> str:
     return f"{_ARROW_SCHEMES[scheme]}:{rest.replace('.blob.core.', '.dfs.core.', 1) if 'wasb' in scheme else rest}"
 
 
+def python_values(batch: pa.Array | pa.RecordBatch) -> Iterator:
+    """The values or rows of a batch as Python objects, a part at a time, so that it is never held twice."""
+    step = max(len(batch) * _BATCH_BYTES // max(batch.nbytes, _BATCH_BYTES), 1)
+    for start in range(0, len(batch), step):
+        yield from batch.slice(start, step).to_pylist()
+
+
 def bounded_arrays(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.StructArray]:
     """The rows as Arrow arrays that are bounded in bytes, so that memory does not grow with their number."""
     row_type = pa.struct(list(to_arrow_schema(schema)))
@@ -104,7 +111,7 @@ def flat_map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[
     columns = StructType.fromDDL(schema)
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = convert(row for batch in batches for row in batch.to_pylist())
+        results = convert(row for batch in batches for row in python_values(batch))
         return map(pa.RecordBatch.from_struct_array, bounded_arrays(results, columns))
 
     return rows.mapInArrow(convert_batches, columns)
