@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from capturelake.functions.expression import sql_expression
-from capturelake.session import shuffle_partitions
+from capturelake.session import materialize, shuffle_partitions
 
 _KEY_HASH = "_key_hash"
 _SAMPLES_PER_PARTITION = 100
@@ -41,12 +41,13 @@ def fingerprint(settings: DataFrame) -> Column:
     return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*values)), 256), 1, 32))
 
 
-def partitioning_sample(rows: DataFrame, size: int | None = None) -> DataFrame:
+def partitioning_sample(rows: DataFrame, size: int | None = None, partitions: int = 0) -> DataFrame:
     """Enough random rows to see how a table would fill the shuffle partitions; their number does not grow with it.
 
-    If only ``size`` of the rows will be shuffled, the sample is made to hold enough of those.
+    If only ``size`` of the rows will be shuffled, the sample is made to hold enough of those. ``partitions`` is
+    for a shuffle that does not use the session's number of them.
     """
-    wanted = min(shuffle_partitions(rows.sparkSession) * _SAMPLES_PER_PARTITION, _LARGEST_SAMPLE)
+    wanted = min((partitions or shuffle_partitions(rows.sparkSession)) * _SAMPLES_PER_PARTITION, _LARGEST_SAMPLE)
     return rows.sample(wanted / max(rows.count() if size is None else size, wanted), seed=0)
 
 
@@ -136,6 +137,13 @@ def maybe_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how:
     return rows.join(F.broadcast(words), F.expr(is_noted), how)
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A materialized anti-join, which evaluates ``rows`` once and shuffles only those that may have an unwanted key."""
+    marked = materialize(maybe_matching(rows, unwanted, keys, "left").drop("_bits"))
+    cleared = materialize(marked.where("_word IS NOT NULL").join(unwanted.select(*keys), list(keys), "left_anti"))
+    return marked.where("_word IS NULL").unionByName(cleared).drop("_word")
+
+
 def join_bulky(rows: DataFrame, bulky: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join one row of ``bulky`` per key, shuffling it once both to remove its repeats and to join.
 

@@ -5,11 +5,12 @@ run per slice without a second shuffle, and another table can be sent to the sli
 """
 
 import json
+import math
 from base64 import b64encode
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capturelake.operators.relational import partitioning_sample
@@ -41,10 +42,8 @@ class Slices:
         ``prepare`` can add a costly column of the order to the sample alone. If it also filters, ``size`` says how many
         of all rows it would keep at most.
         """
-        count = shuffle_partitions(rows.sparkSession)
         sample = prepare(partitioning_sample(rows, size))
-        points = sorted(bytes(point) for (point,) in sample.selectExpr(_row_bytes(sample, order)).collect())
-        return cls(order, sorted({points[len(points) * number // count] for number in range(1, count) if points}))
+        return cls(order, _even_cuts(sample, _row_bytes(sample, order), shuffle_partitions(rows.sparkSession)))
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Give each row its ``SLICE`` and send it to that slice's partition."""
@@ -68,6 +67,24 @@ class Slices:
         return f"coalesce(aggregate(array({strides}), 0, {advance}), 0)"
 
 
+def slices_by_size(rows: DataFrame, key: str, slice_rows: int) -> tuple[Column, int]:
+    """The slice of a row and the number of slices, for slices of about ``slice_rows`` along a unique, non-null text.
+
+    It follows from the ``key`` alone, so every pass over the rows finds each of them in the same slice.
+    """
+    size, key_bytes = rows.count(), f"binary({key})"
+    count = math.ceil(size / slice_rows)
+    cuts = _even_cuts(partitioning_sample(rows.select(key), size, count), key_bytes, count) if count > 1 else []
+    # The array of one element gives the bytes a name, so that they are made once and not at each step of the search.
+    number = f"transform(array({key_bytes}), point -> {Slices([key], cuts)._cuts_before('point')})[0]"
+    return F.expr(f"coalesce({number}, 0)"), len(cuts) + 1
+
+
+def _even_cuts(sample: DataFrame, point: str, count: int) -> list[bytes]:
+    points = sorted(bytes(value) for (value,) in sample.selectExpr(point).collect())
+    return sorted({points[len(points) * number // count] for number in range(1, count) if points})
+
+
 def _row_bytes(rows: DataFrame, order: Sequence[str]) -> str:
     """Copies of one row are told apart by their input partition, so that they too can fill several slices."""
     return _sortable_bytes(rows, [*order, "spark_partition_id()"])

@@ -1,6 +1,6 @@
 """Sorted tables that are cut into ranges of keys, so that an upsert rewrites only the ranges in which a row changes.
 
-Each range is one folder with one Parquet file, and a *manifest* tells where it begins. New rows are sorted in among
+Each range is one folder of sorted Parquet files, and a *manifest* tells where it begins. New rows are sorted in among
 those beginnings to find their range, so neither the manifest nor the rows are broadcast. A range that has doubled is
 split evenly when it is next written. Its first part keeps the name and so supersedes it, like any replaced partition.
 
@@ -11,12 +11,13 @@ is an ordinary table.
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capturelake.functions.expression import quote_all
-from capturelake.operators.ordering import with_floor, with_position
-from capturelake.operators.relational import first_per, splittable_join
+from capturelake.operators.ordering import with_floor
+from capturelake.operators.relational import without_keys
+from capturelake.operators.slices import SLICE, slices_by_size
 from capturelake.session import materialize
 from capturelake.sinks.tables import MARK_SUCCESS, Table
 
@@ -34,29 +35,32 @@ class RangedTable(Table):
     """A table with one row per ``point``, which is SQL for a non-null text that both identifies and orders a row.
 
     The schema ends with the text column ``key_range``. A range has at least ``range_rows`` rows, unless it is the only
-    one, and at most twice as many.
+    one, and at most twice as many. Tasks sort and write consecutive slices of about ``file_rows`` rows, so a large
+    range consists of several files that do not overlap.
     """
 
     point: str
     range_rows: int = 2_000_000
+    file_rows: int = 250_000
     partition: str = RANGE
 
     def __post_init__(self) -> None:
         if self.range_rows < 1:
             raise ValueError(f"A range holds at least one row: {self.range_rows}")
+        if self.file_rows < 1:
+            raise ValueError(f"A file holds at least one row: {self.file_rows}")
 
     def build(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows``, of which no two have the same point."""
-        self.replace(self._split(self._with_point(rows).withColumn(RANGE, F.lit(_FIRST_RANGE))))
+        self.replace(self._split(materialize(self._with_point(rows).withColumn(RANGE, F.lit(_FIRST_RANGE)))))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, of which no two have the same point, in place of any stored rows with their points."""
         routed = materialize(self._routed(rows))
         if routed.isEmpty():
             return
-        stored = self._with_point(self._ranges_of(routed)).withColumn("_is_stored", F.lit(True))
-        both = stored.unionByName(routed.withColumn("_is_stored", F.lit(False)))
-        self.replace_partitions(self._split(first_per(both, [_POINT], ["_is_stored"]).drop("_is_stored")))
+        staying = without_keys(self._with_point(self._ranges_of(routed)), routed, [_POINT])
+        self.replace_partitions(self._split(staying.unionByName(routed)))
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the ranges into which ``rows`` fall. No other file is opened."""
@@ -82,17 +86,38 @@ class RangedTable(Table):
         return self.read().where(f"{RANGE} IN ({names})" if names else "false")
 
     def _split(self, rows: DataFrame) -> DataFrame:
-        """Cut whole ranges into even parts. Rows are counted in slices, so one range may have received them all."""
-        rows = materialize(rows)
-        sizes = rows.groupBy(RANGE).agg(F.count("*").alias("_rows"))
-        placed = splittable_join(with_position(rows, [_POINT], "_position", within=[RANGE]), sizes, [RANGE])
-        part = f"(CAST(_position - 1 AS decimal(19)) * greatest(_rows DIV {self.range_rows}, 1)) DIV _rows"
-        new_name = f"'r' || left(sha2(concat_ws(' ', '{uuid4().hex}', {RANGE}, {part}), 256), 24)"
-        return placed.withColumn(RANGE, F.expr(f"if({part} = 0, {RANGE}, {new_name})")).drop("_rows", "_position")
+        """Cut whole, materialized ranges into even parts with a single shuffle; one range may hold all the rows.
+
+        The rows that a range has in each slice are counted first, so a slice knows their ``_position`` in the range.
+        Those counts are broadcast, at most one per file. ``_at_edge`` marks the slices in which a part begins or ends.
+        """
+
+        def part(position: str) -> str:
+            return f"(CAST({position} AS decimal(19)) * greatest(_rows DIV {self.range_rows}, 1)) DIV _rows"
+
+        slice_number, slices = slices_by_size(rows, _POINT, self.file_rows)
+        sliced = rows.withColumn(SLICE, slice_number)
+        sizes = sliced.groupBy(SLICE, RANGE).agg(F.count("*").alias("_size")).selectExpr(
+            "*",
+            f"sum(_size) OVER (PARTITION BY {RANGE} ORDER BY {SLICE}) - _size AS _before",
+            f"sum(_size) OVER (PARTITION BY {RANGE}) AS _rows",
+        )
+        at_edge = F.expr(f"_before = 0 OR {part('_before - 1')} != {part('_before + _size')}")
+        sizes = materialize(sizes.withColumn("_at_edge", at_edge).drop("_size"))
+
+        dealt = sliced.join(F.broadcast(sizes), [SLICE, RANGE]).repartitionById(slices, SLICE)
+        in_slice = F.row_number().over(Window.partitionBy(SLICE, RANGE, "_at_edge").orderBy(_POINT))
+        placed = dealt.withColumn("_position", F.col("_before") + in_slice - 1)
+        new_name = f"'r' || left(sha2(concat_ws(' ', '{uuid4().hex}', {RANGE}, {part('_position')}), 256), 24)"
+        named = placed.withColumn(RANGE, F.expr(f"if({part('_position')} = 0, {RANGE}, {new_name})"))
+        return named.select(*rows.columns, "_position", "_at_edge")
 
     def _store(self, rows: DataFrame, folder: str, tag: str) -> None:
-        rows.groupBy(RANGE, F.lit(folder.rpartition("/")[2]).alias("written_in")).agg(
-            F.min(_POINT).alias("first_point"), F.max(_POINT).alias("last_point"), F.count("*").alias("rows")
+        # Spark applies this filter before the shuffle, so the manifest costs only the points of those slices.
+        rows.where("_at_edge").groupBy(RANGE, F.lit(folder.rpartition("/")[2]).alias("written_in")).agg(
+            F.min(_POINT).alias("first_point"),
+            F.max(_POINT).alias("last_point"),
+            F.expr("max(_position) - min(_position) + 1 AS rows"),
         ).write.parquet(f"{folder}/{_MANIFEST_FOLDER}")
-        files = rows.repartition(RANGE).sortWithinPartitions(RANGE, _POINT).drop(_POINT)
+        files = rows.drop("_position", "_at_edge").sortWithinPartitions(RANGE, _POINT).drop(_POINT)
         files.write.options(**MARK_SUCCESS).parquet(folder, mode="append", partitionBy=RANGE)
