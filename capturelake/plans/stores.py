@@ -31,9 +31,9 @@ def store_bodies(spark: SparkSession, bodies: str, output: str, buckets: int = 0
 
 def store_warc_blocks(spark: SparkSession, warcs: str, output: str, buckets: int = 0) -> DataFrame:
     """Add a table or folder of WARC files to the store ``blocks``, which any job that reads records takes instead."""
-    table = WarcBlocks(spark, f"{output}/blocks").table
-    table.add(open_held_warcs(spark, warcs).blocks(), buckets)
-    return table.read()
+    store = WarcBlocks(spark, f"{output}/blocks")
+    store.add(open_held_warcs(spark, warcs).blocks(), buckets)
+    return store.table.read()
 
 
 def content_store(spark: SparkSession, location: str) -> BucketedTable:

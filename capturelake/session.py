@@ -73,6 +73,14 @@ def configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def at_most(spark: SparkSession, key: str, size: int) -> Iterator[None]:
+    """Like :func:`configured`, for a setting in bytes. One that is already lower stays."""
+    to_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    with configured(spark, key, f"{min(size, to_bytes(spark.conf.get(key)))}b"):
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 

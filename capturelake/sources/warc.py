@@ -8,7 +8,8 @@ import errno
 import io
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice
+from tempfile import SpooledTemporaryFile
 from typing import BinaryIO, Protocol
 from urllib.parse import unquote, urlsplit
 
@@ -28,6 +29,7 @@ from capturelake.sources.warc_blocks import (
     BLOCK_BYTES,
     BLOCK_SCHEMA,
     NO_DATA,
+    PIECE_BYTES,
     WarcBlocks,
     block_of,
 )
@@ -39,6 +41,8 @@ _SCAN_SCHEMA = "filename string, byte_offset bigint, length bigint, record binar
 _MEMBER_START = b"\x1f\x8b\x08"
 _READ_BYTES = 16 * 1024
 _BUFFER_BYTES = 1024 * 1024
+# A worker keeps a larger file on its local disk while it goes through it.
+_HELD_FILE_BYTES = 8 * 1024 * 1024
 # Ranges that start within this many bytes of a file are read together. It bounds the list that one row holds.
 _SPAN_BYTES = 32 * 1024 * 1024
 _MOST_BROADCAST_RANGES = 300_000
@@ -75,7 +79,7 @@ class WarcTable:
         wanted = ranges.select("filename", F.explode(F.array(first, block_of("byte_offset"))).alias("block"))
         cut = WarcTable(maybe_matching(self.files, ranges, ["filename"])).blocks()
         store = WarcBlocks(spark, scratch_location(spark, "blocks"))
-        store.table.add(maybe_matching(cut, wanted, BLOCK_ADDRESS))
+        store.add(maybe_matching(cut, wanted, BLOCK_ADDRESS))
         return store
 
     def read(self, ranges: DataFrame, inflate: bool = True) -> DataFrame:
@@ -101,11 +105,22 @@ class WarcTable:
         return self._per_file(lambda file, name: _walk(file, name, past_damage), _SCAN_SCHEMA)
 
     def _per_file(self, convert: Callable[[BinaryIO, str], Iterator[tuple]], schema: str) -> DataFrame:
-        def convert_all(files: Iterator[dict]) -> Iterator[tuple]:
-            for file in files:
-                yield from convert(io.BytesIO(file["file_bytes"]), file["filename"])
-
-        return flat_map_rows(self.files.select("filename", "file_bytes"), convert_all, schema)
+        """Each file is sent in consecutive pieces within its task, so a worker's memory does not follow its size."""
+
+        def convert_all(rows: Iterator[dict]) -> Iterator[tuple]:
+            for first in rows:
+                with SpooledTemporaryFile(_HELD_FILE_BYTES) as file:
+                    file.write(first["piece"])
+                    for row in islice(rows, first["further"]):
+                        file.write(row["piece"])
+                    yield from convert(file, first["filename"])
+
+        piece = f"substring(whole, n * {PIECE_BYTES} + 1, {PIECE_BYTES})"
+        pieces = f"transform(sequence(0, further), n -> {piece})"
+        # The array of one element gives the bytes a name, so that they are taken out of their row only once.
+        cut = f"transform(array(coalesce(file_bytes, X'')), whole -> {pieces})[0]"
+        sized = self.files.withColumn("further", F.expr(f"int(greatest(length(file_bytes) - 1, 0) DIV {PIECE_BYTES})"))
+        return flat_map_rows(sized.selectExpr("filename", "further", f"explode({cut}) AS piece"), convert_all, schema)
 
 
 @dataclass(frozen=True)

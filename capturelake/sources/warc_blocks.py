@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from capturelake.functions.compression import TOO_LARGE, inflate_member
 from capturelake.operators.relational import splittable_join, with_column_once
+from capturelake.session import at_most
 from capturelake.sinks.buckets import BucketedTable
 
 NO_DATA, BAD_GZIP = "no_data", "bad_gzip"
 
 BLOCK_BYTES = 256 * 1024
+# Whole files go to Python in pieces of this size.
+PIECE_BYTES = 1024 * 1024
 BLOCK_ADDRESS = ("filename", "block")
 # Every file has a block 0, which tells its size; any other block is stored only if a member starts in it.
 BLOCK_SCHEMA = "filename string, block bigint, file_size bigint, members map<bigint, binary>"
@@ -37,12 +40,18 @@ class WarcBlocks:
     def table(self) -> BucketedTable:
         return BucketedTable(self.spark, self.location, BLOCK_SCHEMA, keys=BLOCK_ADDRESS)
 
+    def add(self, blocks: DataFrame, buckets: int = 0) -> None:
+        """Store the blocks that are not held yet. The workers that cut them are sent about one piece at a time."""
+        with at_most(self.spark, "spark.sql.execution.arrow.maxBytesPerBatch", PIECE_BYTES):
+            self.table.add(blocks, buckets)
+
     def read(self, ranges: DataFrame, inflate: bool = True) -> DataFrame:
         found = self.attach_to(ranges).where("_is_stored")
         error = F.expr(f"if(member_length > length, '{BAD_GZIP}', error)")
         data = F.when(error.isNull(), F.col("data"))
         if inflate:
-            data = inflate_member(data)["content"]
+            # A later filter on the error would otherwise inflate every member again, in a second Python worker.
+            found, data = with_column_once(found, "data", inflate_member(data)["content"]), F.col("data")
             error = F.coalesce(error, F.when(data.isNull(), TOO_LARGE))
         return found.select("filename", "byte_offset", "member_length", data.alias("data"), error.alias("error"))
 
