@@ -1,6 +1,7 @@
 """Building and keeping up stored indexes: from raw lines or WARC files, by merging new lines, and by compacting."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from capturelake.operators.relational import maybe_matching
 from capturelake.operators.selection import has_time, with_calendar, with_urlkey
 from capturelake.operators.warc_files import describe_ranges, index_responses, unreadable_ranges
 from capturelake.schemas import CDX_FIELDS, CRAWL_COLUMNS, HISTORY_COLUMNS, INDEX_ORDER, SNAPSHOT_ADDRESS, TABLES
-from capturelake.session import materialize
+from capturelake.session import at_most, materialize
 from capturelake.sinks.key_ranges import RANGE, RangedTable
 from capturelake.sinks.published_index import PublishedIndex
 from capturelake.sinks.tables import Table, publish
@@ -30,6 +31,13 @@ from capturelake.sources.index_lines import (
 )
 from capturelake.sources.stores import open_held_warcs
 
+_MERGE_SPLIT_BYTES = 32 * 1024 * 1024
+
+
+def _in_small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """In a merge each task sorts all that it reads, and an index in memory is about ten times as large as its files."""
+    return at_most(spark, "spark.sql.files.maxPartitionBytes", _MERGE_SPLIT_BYTES)
+
 
 def _parsed_history_lines(spark: SparkSession, lines: str, text_files: bool, fields: Sequence[str]) -> DataFrame:
     raw = read_history_files(spark, lines, fields) if text_files else read_table(spark, lines, "history_lines")
@@ -101,7 +109,8 @@ def range_history(spark: SparkSession, index: str, output: str, range_rows: int
     Rows that lack key, URL or time go to ``set_aside``.
     """
     table = ranged_history(spark, f"{output}/captures", range_rows)
-    table.build(_distinct_captures(spark, index, output).withColumn("merge_id", F.lit(uuid4().hex)))
+    with _in_small_splits(spark):
+        table.build(_distinct_captures(spark, index, output).withColumn("merge_id", F.lit(uuid4().hex)))
     return table.manifest()
 
 
@@ -128,11 +137,12 @@ def merge_history_lines(
     in_place = is_output and table.is_divided_by(RANGE)
 
     _set_aside(stored.limit(0) if in_place else stored, parsed, identifies_history_capture(), f"{output}/set_aside")
-    if in_place:
-        known = maybe_matching(table.around(received.select(*SNAPSHOT_ADDRESS)), received, SNAPSHOT_ADDRESS)
-        table.upsert(merge_history(known, received).where("action != 'kept'").withColumn("merge_id", merge_id))
-    else:
-        table.build(merge_history(stored, received).withColumn("merge_id", merge_id))
+    with _in_small_splits(spark):
+        if in_place:
+            known = maybe_matching(table.around(received.select(*SNAPSHOT_ADDRESS)), received, SNAPSHOT_ADDRESS)
+            table.upsert(merge_history(known, received).where("action != 'kept'").withColumn("merge_id", merge_id))
+        else:
+            table.build(merge_history(stored, received).withColumn("merge_id", merge_id))
     action = F.when(F.col("merge_id") == merge_id, F.col("action")).otherwise("kept")
     return table.read().select(*HISTORY_COLUMNS, action.alias("action"), "loaded_at")
 

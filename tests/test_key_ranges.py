@@ -1,7 +1,9 @@
 """Tables in ranges of keys: upserts against a dictionary, which files they touch, and what a stopped one leaves."""
 
+from dataclasses import replace
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
 from capturelake.plans import ingest
@@ -42,6 +44,24 @@ def test_a_flooded_range_is_split_and_a_stopped_write_does_not_count(spark, clus
     assert_holds(table, expected)
 
 
+def test_large_ranges_are_written_by_several_tasks_in_sorted_files(spark, cluster_like, tmp_path):
+    table = replace(ranged(spark, tmp_path), range_rows=200, file_rows=40)
+    expected = {f"k{number:03}é": 0 for number in range(700)}
+    changes = {"": 1, "k000é": 1, **{f"k350{number}": 1 for number in range(450)}}
+    table.build(frame(spark, list(expected.items()), ROW))
+    table.upsert(frame(spark, list(changes.items()), ROW))
+    assert_same_rows(table.read().drop("key_range"), (expected | changes).items())
+
+    files, names = sorted(table.read().inputFiles()), []
+    for entry in table.manifest().sort("first_point").collect():
+        held = [pq.read_table(file)["name"].to_pylist() for file in files if f"={entry.key_range}/" in file]
+        in_range = [name for of_file in held for name in of_file]
+        assert (in_range[0], in_range[-1], len(in_range)) == (entry.first_point, entry.last_point, entry.rows)
+        assert 200 <= entry.rows <= 400 and max(map(len, held)) <= 41
+        names += in_range
+    assert names == sorted(expected | changes)
+
+
 def test_a_range_without_rows_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="at least one row"):
         RangedTable(spark, str(tmp_path), ROW, point="name", range_rows=0)
