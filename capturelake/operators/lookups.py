@@ -78,6 +78,7 @@ class _Search:
     """How lookups are put to the ``captures`` of one archive, of which only those ``in_reach`` can matter.
 
     Matches are ranked by ``first_by`` and then in the index ``order``, separately for each value of ``apart``.
+    Once a search ``is_narrowed``, its captures have been picked out by page and need no such filter again.
     """
 
     captures: DataFrame
@@ -86,6 +87,10 @@ class _Search:
     order: Sequence[str]
     first_by: Sequence[str] = ()
     apart: Sequence[str] = ()
+    is_narrowed: bool = False
+
+    def narrowed_to(self, captures: DataFrame) -> "_Search":
+        return replace(self, captures=materialize(captures), is_narrowed=True)
 
     def reachable(self, rows: DataFrame) -> DataFrame:
         return with_urlkey(rows).where(self.in_reach)
@@ -205,8 +210,9 @@ def _survey(asked: DataFrame) -> tuple[list[str], int]:
 def _split_by_crowding(asked: DataFrame) -> list[DataFrame | None]:
     """The lookups on scopes with few questions and those on crowded ones; None in place of no lookups."""
     crowding = (F.count_distinct("question") > _QUESTIONS_PAIRED).alias("is_crowded")
-    scopes = asked.groupBy("scope", "stem").agg(crowding)
-    kinds, marked = ("NOT is_crowded", "is_crowded"), splittable_join(asked, scopes, ["scope", "stem"])
+    crowded = asked.groupBy("scope", "stem").agg(crowding).where("is_crowded")
+    # In an outer join Spark may broadcast the few crowded scopes, but never the lookups.
+    kinds, marked = ("is_crowded IS NULL", "is_crowded"), splittable_join(asked, crowded, ["scope", "stem"], "left")
     marked, found = materialize_with(marked, *(f"count_if({kind})" for kind in kinds))
     return [marked.where(kind).select(asked.columns) if count else None for kind, count in zip(kinds, found)]
 
@@ -238,11 +244,13 @@ def _ranked_to_horizons(matched: DataFrame, search: _Search, size: int | None =
     size = _captures_on(matched) if size is None else size
     if size <= _RANKED_WHOLE:
         return search.ranked(_matches(matched, search, size))
-    captures = search.reachable(search.captures)
-    sample = replace(search, captures=captures.sample(1 / _SAMPLED_ONE_IN, seed=size))
-    from_sample = _ranked_to_horizons(matched.where(can_have_horizon(matched)), sample, size // _SAMPLED_ONE_IN)
+    captures, boundable = search.reachable(search.captures), matched.where(can_have_horizon(matched))
+    sample = search.narrowed_to(_of_pages(captures.sample(1 / _SAMPLED_ONE_IN, seed=size), boundable, search, size))
+    sample_size = size // _SAMPLED_ONE_IN
+    sampled = maybe_matching(boundable, sample.captures, ["urlkey", *search.apart], most_keys=sample_size)
+    from_sample = _ranked_to_horizons(sampled, sample, sample_size)
     near = materialize(within_horizons(matched, from_sample, ["question", *search.apart]))
-    narrowed = replace(search, captures=materialize(_of_pages(in_wanted_periods(captures, near), near, search)))
+    narrowed = search.narrowed_to(_of_pages(in_wanted_periods(captures, near), near, search, min(size, near.count())))
     return search.ranked(_matches(near, narrowed, narrowed.captures.count()))
 
 
@@ -258,14 +266,18 @@ def _matches(matched: DataFrame, search: _Search, size: int) -> DataFrame:
     Only the captures of the ``matched`` pages, about ``size``, are shuffled, into slices, and the questions of each
     page are sent to its slices. So a hot page is spread out, and the result is partitioned by ``SLICE``.
     """
-    slices = Slices.of(search.captures, search.order, lambda sample: _of_pages(sample, matched, search), size)
+
+    def wanted(captures: DataFrame) -> DataFrame:
+        return captures if search.is_narrowed else _of_pages(captures, matched, search, size)
+
+    slices = Slices.of(search.captures, search.order, wanted, size)
     questions = slices.replicate(matched.drop("captures", "last"))
-    captures = slices.distribute(_of_pages(search.captures, matched, search))
+    captures = slices.distribute(wanted(search.captures))
     return search.selected(captures.join(questions, ["urlkey", *search.apart, SLICE]))
 
 
-def _of_pages(captures: DataFrame, matched: DataFrame, search: _Search) -> DataFrame:
-    return maybe_matching(search.reachable(captures), matched, ["urlkey", *search.apart])
+def _of_pages(captures: DataFrame, matched: DataFrame, search: _Search, most_pages: int) -> DataFrame:
+    return maybe_matching(search.reachable(captures), matched, ["urlkey", *search.apart], most_keys=most_pages)
 
 
 def _captures_on(matched: DataFrame) -> int:
@@ -286,13 +298,20 @@ def _distinct_questions(asked: DataFrame) -> DataFrame:
 
 
 def _matched_pages(asked: DataFrame, search: _Search) -> DataFrame:
-    """Each question with the pages that can hold a match. Filters on the key are settled here, once per page."""
+    """Each question with the pages that can hold a match. Filters on the key are settled here, once per page.
+
+    A question on crawls is put only to those that hold the page, so there are never more wanted pages than captures.
+    """
+    crawls = [F.collect_set("crawl_id").alias("held_in")] if "crawl_ids" in asked.columns else []
     pages = search.reachable(search.captures).groupBy("urlkey").agg(
-        F.count("*").alias("captures"), F.min("captured_at").alias("first"), F.max("captured_at").alias("last")
+        F.count("*").alias("captures"), F.min("captured_at").alias("first"), F.max("captured_at").alias("last"), *crawls
     )
     key_passes = f"forall(filters, f -> f.field != 'urlkey' OR {passes_filter.sql('f', fields=('urlkey',))})"
     in_scope = match_pages(_distinct_questions(asked), pages)
     possible = in_scope.where(_in_period("first", "last")).where(f"{key_passes} IS NOT FALSE")
+    if crawls:
+        shared = possible.withColumn("crawl_ids", F.array_intersect("crawl_ids", "held_in")).drop("held_in")
+        possible = shared.where("size(crawl_ids) > 0")
     other_filters = F.expr("filter(filters, f -> f.field != 'urlkey')")
     return _per_crawl(materialize(possible.drop("scope", "stem", "first").withColumn("filters", other_filters)))
 

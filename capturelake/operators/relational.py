@@ -18,6 +18,8 @@ _SAMPLES_PER_PARTITION = 100
 _LARGEST_SAMPLE = 200_000
 # A Bloom filter has at most two to this power words of 64 bits, which is 64 MB with their numbers.
 _FILTER_WORD_BITS = 22
+# One that is made for a number of keys has at least two to this power, and a word for every so many keys.
+_LEAST_WORD_BITS, _KEYS_PER_WORD = 12, 7
 
 
 def ascending(*order: str) -> list[Column]:
@@ -114,9 +116,9 @@ def splittable_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 
 @sql_expression
-def filter_word(*keys: str) -> str:
+def filter_word(*keys: str, word_bits: int = _FILTER_WORD_BITS) -> str:
     """The number of the word in which a Bloom filter notes a key."""
-    return f"shiftright(xxhash64({', '.join(keys)}), {64 - _FILTER_WORD_BITS})"
+    return f"shiftright(xxhash64({', '.join(keys)}), {64 - word_bits})"
 
 
 @sql_expression
@@ -125,15 +127,22 @@ def filter_bits(*keys: str) -> str:
     return " | ".join(f"shiftleft(1L, shiftright(hash({', '.join(keys)}), {shift}) & 63)" for shift in (0, 6, 12))
 
 
-def maybe_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+def maybe_matching(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi", most_keys: int | None = None
+) -> DataFrame:
     """All rows whose keys occur in ``wanted``, and a few others, picked out without shuffling any of them.
 
     The keys are broadcast as a Bloom filter of bounded size, so the plan is the same for any number of them. It lets
     about one in forty other rows pass at thirty million keys, and more from there on. With ``left_anti`` the result
     is just the rows that do not pass.
+
+    If ``wanted`` is known to hold ``most_keys`` at most, the filter is made just large enough for that rate. A bound
+    that is too low only lets more of the other rows pass.
     """
-    words = wanted.groupBy(filter_word(*keys).alias("_word")).agg(F.bit_or(filter_bits(*keys)).alias("_bits"))
-    is_noted = f"_word = {filter_word.sql(*keys)} AND _bits | {filter_bits.sql(*keys)} = _bits"
+    needed = _FILTER_WORD_BITS if most_keys is None else (most_keys // _KEYS_PER_WORD).bit_length()
+    word = filter_word.sql(*keys, word_bits=min(max(needed, _LEAST_WORD_BITS), _FILTER_WORD_BITS))
+    words = wanted.groupBy(F.expr(word).alias("_word")).agg(F.bit_or(filter_bits(*keys)).alias("_bits"))
+    is_noted = f"_word = {word} AND _bits | {filter_bits.sql(*keys)} = _bits"
     return rows.join(F.broadcast(words), F.expr(is_noted), how)
 
 
